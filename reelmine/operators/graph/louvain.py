@@ -210,5 +210,5 @@ def _weigh_moves(
         quality="sum(CAST(quality AS DECIMAL(38, 6)))",
         promise=f"double(sum(CAST(gain AS DECIMAL(38, 6)))) * 2 / pow({total_degree}D, 2)",
         n_willing="count_if(may_move)",
-        keenest="max_by(vertex, struct(gain, vertex)) FILTER (WHERE gain > 0)",
+        keenest="max_by(vertex, if(gain > 0, struct(gain, vertex), NULL))",
     )
