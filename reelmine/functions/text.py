@@ -23,7 +23,8 @@ def lower_case(text: Column) -> Column:
 
 def bit_string(line: str) -> Column:
     """One character per space-separated token: ``1`` for the token ``1``, else ``0``."""
-    return F.expr(f"array_join(transform(split({line}, ' '), t -> if(t = '1', '1', '0')), '')")
+    other_token = r"r' (?![01](?: |\z))[^ ]*'"
+    return F.expr(f"replace(regexp_replace(concat(' ', {line}), {other_token}, '0'), ' ', '')")
 
 
 def count_ones(bits: str) -> Column:

@@ -10,15 +10,15 @@ from reelmine.operators.graph.components import Graph
 from reelmine.operators.graph.cuts import best_cut, with_levels
 from reelmine.operators.graph.louvain import louvain
 from reelmine.operators.graph.partitions import modularity
-from reelmine.operators.sets import memberships
 from reelmine.operators.similarity.overlap import MIN_COMMON, cooccurrence_graph
-from reelmine.plans.staging import stage, write_table
+from reelmine.operators.similarity.table import SetTable
+from reelmine.plans.staging import write_table
 from reelmine.sources.readers import read_interactions
 from reelmine.sources.writers import write_communities, write_scored_pairs
 
 
 def _user_graph(spark: SparkSession, ratings_path: str, min_common: int) -> Graph:
-    baskets = stage(memberships(read_interactions(spark, ratings_path, False), "user_id", "movie_id"))
+    baskets = SetTable.of(read_interactions(spark, ratings_path, False), "user_id", "movie_id")
     return Graph.of(cooccurrence_graph(baskets, min_common).select("a", "b"))
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import SparkSession
 from reelmine.jobs.output import JobOutput
 from reelmine.operators.itemsets.mining import frequent_itemsets
 from reelmine.operators.itemsets.support import count_baskets, support_for_share, to_baskets
-from reelmine.operators.sets import memberships
 from reelmine.operators.similarity.minhash import similar_sets
 from reelmine.operators.similarity.overlap import jaccard_pairs
+from reelmine.operators.similarity.table import SetTable
 from reelmine.plans.staging import stage, write_table
 from reelmine.sources.readers import read_interactions
 from reelmine.sources.writers import write_itemsets, write_scored_pairs, write_sorted_csv
@@ -50,7 +50,7 @@ def similar_movies(
     rows: int = 2,
 ) -> JobOutput:
     """Movies with nearly the same audience, found by MinHash and verified exactly."""
-    audiences = stage(memberships(read_interactions(spark, ratings_path, False), "movie_id", "user_id"))
+    audiences = SetTable.of(read_interactions(spark, ratings_path, False), "movie_id", "user_id")
     found = similar_sets(audiences, threshold, bands, rows).toDF("movie_a", "movie_b", "similarity")
     pairs = write_table(found, f"{output}/table")
     write_scored_pairs(pairs, f"{output}/text")
@@ -61,7 +61,7 @@ def all_similar_movies(
     spark: SparkSession, ratings_path: str, output: str, threshold: float = 0.5
 ) -> JobOutput:
     """Every pair of movies with nearly the same audience, as ground truth for the search."""
-    audiences = stage(memberships(read_interactions(spark, ratings_path, False), "movie_id", "user_id"))
+    audiences = SetTable.of(read_interactions(spark, ratings_path, False), "movie_id", "user_id")
     found = jaccard_pairs(audiences, threshold).toDF("movie_a", "movie_b", "n_common", "similarity")
     pairs = write_table(found, f"{output}/table")
     ids = ["movie_a", "movie_b"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.text import bit_string, count_ones
 from reelmine.plans.ordering import running_totals, top_per_group
+from reelmine.plans.skew import parallelism
 
 WINDOW = 1000
 # Feeds are cut into segments of this many bits, so that a long feed is spread over many tasks.
@@ -56,27 +57,37 @@ def cut_segments(numbered: DataFrame, window: int) -> DataFrame:
     )
     joined = "array_join(sort_array(collect_list(struct(seq, piece))).piece, '')"
     ends_here = f"(seq - 1) DIV {SEGMENT_BITS} = segment"
-    return (
-        pieces.groupBy("feed_id", "segment", "start", "seq_total")
-        .agg(
-            F.expr(f"start + {SEGMENT_BITS} >= seq_total AS is_last"),
-            F.expr(f"lpad({joined}, {window} + least({SEGMENT_BITS}, seq_total - start), '0') bits"),
-            F.expr(f"collect_list(struct(line_no, seq)) FILTER (WHERE {ends_here}) AS line_ends"),
-        )
-        .drop("seq_total")
+    n_own = f"least({SEGMENT_BITS}, max(seq_total - start))"
+    return pieces.groupBy("feed_id", "segment").agg(
+        F.expr("max(start) AS start"),
+        F.expr(f"max(seq_total - start) <= {SEGMENT_BITS} AS is_last"),
+        F.expr(f"lpad({joined}, {window} + {n_own}, '0') AS bits"),
+        F.expr(f"collect_list(struct(line_no, seq)) FILTER (WHERE {ends_here}) AS line_ends"),
     )
 
 
 def sliding_counts(lines: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``feed_id, seq, actual``: the ones among the last ``window`` bits, at every position."""
-    in_segment = "PARTITION BY feed_id, start ORDER BY index"
+    """``feed_id, seq, actual``: the ones among the last ``window`` bits, at every position.
+
+    From the count at the start of its segment, each step adds the bit that enters the window and
+    takes away the one that leaves.
+    """
+    steps = f"arrays_zip(split(substr(bits, {window + 1}), ''), split(bits, ''))"
+    so_far = "PARTITION BY feed_id, segment ORDER BY seq ROWS UNBOUNDED PRECEDING"
     return (
         cut_segments(number_runs(bit_runs(lines)), window)
-        .selectExpr("feed_id", "start", "posexplode(split(bits, '')) AS (index, bit)")
-        .selectExpr("feed_id", "start", "index", f"count_if(bit = '1') OVER ({in_segment}) AS ones")
-        .selectExpr("*", f"ones - lag(ones, {window}) OVER ({in_segment}) AS actual")
-        .where(f"index >= {window}")
-        .selectExpr("feed_id", f"start + index + 1 - {window} AS seq", "actual")
+        .repartition(parallelism(lines.sparkSession), "feed_id", "segment")
+        .withColumn("at_start", count_ones(f"left(bits, {window})"))
+        .selectExpr("*", f"posexplode({steps}) AS (index, step)")
+        .selectExpr(
+            "feed_id",
+            "segment",
+            "at_start",
+            "start + index + 1 AS seq",
+            "int(step.`0` = '1') - int(step.`1` = '1') AS change",
+        )
+        .where("change IS NOT NULL")
+        .selectExpr("feed_id", "seq", f"at_start + sum(change) OVER ({so_far}) AS actual")
     )
 
 

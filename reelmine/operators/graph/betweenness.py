@@ -24,7 +24,7 @@ from reelmine.plans.staging import scratch_path, scratch_scope, stage, stage_cou
 # Roots times edges for one task. A component with more is copied to several tasks, each of which
 # takes a share of its roots.
 TASK_WORK = 1_000_000
-MIN_TASK_ROOTS = 16
+MIN_TASK_ROOTS = 64
 # Roots times edges that a task searches in one vectorised batch; small enough for its caches.
 BATCH_WORK = 250_000
 # Roots times edges per shuffle partition in one batch of the search with joins.
@@ -38,9 +38,9 @@ def edge_betweenness(graph: Graph) -> DataFrame:
 
 def rooted_betweenness(graph: Graph, n_roots: int, seed: int = 0) -> DataFrame:
     """`edge_betweenness` estimated from one uniform sample of roots in the whole graph."""
-    drawn = graph.components.orderBy(sampling_priority("vertex", seed)).limit(n_roots)
+    drawn = graph.vertices.orderBy(sampling_priority("vertex", seed)).limit(n_roots)
     roots, n_drawn = stage_counted(drawn.selectExpr("vertex AS root"))
-    scale = graph.components.count() / max(n_drawn, 1)
+    scale = graph.n_vertices / max(n_drawn, 1)
     credits = _credits(graph, roots, f"least(n_vertices, {n_roots})")
     return credits.selectExpr("a", "b", f"credit / 2 * {scale}D AS betweenness")
 
@@ -50,7 +50,7 @@ def sampled_betweenness(graph: Graph, roots_per_component: int = 100, seed: int
 
     It is exact in a component with no more vertices than ``roots_per_component``.
     """
-    shuffled = graph.components.withColumn("priority", sampling_priority("vertex", seed))
+    shuffled = graph.vertices.withColumn("priority", sampling_priority("vertex", seed))
     drawn = top_per_group(shuffled, "component", "priority", roots_per_component)
     n_roots = f"least(n_vertices, {roots_per_component})"
     credits = _credits(graph, stage(drawn.selectExpr("vertex AS root")), n_roots)

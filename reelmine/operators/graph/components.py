@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.plans.skew import lookup_join, parallelism
-from reelmine.plans.staging import stage, stage_measured
+from reelmine.plans.staging import stage, stage_counted, stage_measured
 
 # The most edges that a task joins up in memory at a time.
 BLOCK_EDGES = 1_000_000
@@ -36,7 +36,7 @@ def smallest_reachable(n_vertices: int, a: np.ndarray, b: np.ndarray) -> np.ndar
 
 
 def _local_trees(edges: DataFrame) -> DataFrame:
-    """``layer, vertex, root`` for the components within each block of ``layer, a, b`` rows."""
+    """``layer, vertex, root, degree`` within each block of ``layer, a, b`` rows."""
     block_edges = BLOCK_EDGES
 
     def trees(block: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +45,10 @@ def _local_trees(edges: DataFrame) -> DataFrame:
         for layer in np.unique(layers):
             ids, a, b = number_vertices(table.filter(layers == layer))
             roots = ids[smallest_reachable(len(ids), a, b)]
-            yield pa.record_batch({"layer": np.full(len(ids), layer), "vertex": ids, "root": roots})
+            degrees = np.bincount(np.concatenate([a, b]))
+            yield pa.record_batch(
+                {"layer": np.full(len(ids), layer), "vertex": ids, "root": roots, "degree": degrees}
+            )
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, n_edges = [], 0
@@ -58,7 +61,7 @@ def _local_trees(edges: DataFrame) -> DataFrame:
         if block:
             yield from trees(block)
 
-    return edges.mapInArrow(contract, "layer INT, vertex BIGINT, root BIGINT")
+    return edges.mapInArrow(contract, "layer INT, vertex BIGINT, root BIGINT, degree BIGINT")
 
 
 def _components(edges: DataFrame, depth: int) -> DataFrame:
@@ -70,22 +73,36 @@ def _components(edges: DataFrame, depth: int) -> DataFrame:
     """
     anchor = F.expr(f"least(xxhash64({depth}, a), xxhash64({depth}, b))")
     arranged = edges.repartitionByRange(parallelism(edges.sparkSession), "layer", anchor, "a", "b")
+    blocks_of_vertex = "PARTITION BY layer, vertex ORDER BY root"
+    all_blocks = f"{blocks_of_vertex} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     trees, measured = stage_measured(
         _local_trees(arranged.sortWithinPartitions("layer", anchor)).selectExpr(
-            "*", "min(root) OVER (PARTITION BY layer, vertex) AS first_root"
+            "layer",
+            "vertex",
+            "root",
+            f"row_number() OVER ({blocks_of_vertex}) = 1 AS is_first",
+            f"min(root) OVER ({all_blocks}) AS first_root",
+            f"sum(degree) OVER ({all_blocks}) AS degree",
         ),
         n_links="count_if(root != first_root)",
     )
     links = trees.where("root != first_root").selectExpr("layer", "first_root AS a", "root AS b")
+    members = trees.where("is_first").selectExpr(
+        "vertex", "degree", "struct(layer, first_root AS vertex) AS tree"
+    )
+    by_tree = ["struct(layer, vertex) AS tree", "root"]
     if measured["n_links"] <= BLOCK_EDGES:
-        merged = _local_trees(links.repartition(1))
+        merged = _local_trees(links.repartition(1)).selectExpr(*by_tree)
+        labelled = members.join(F.broadcast(merged), "tree", "left")
     else:
-        merged = _components(stage(links.distinct()), depth + 1)
-    merged = stage(merged.selectExpr("struct(layer, vertex AS root) AS tree", "root"))
-    members = trees.selectExpr("vertex", "struct(layer, first_root AS root) AS tree").distinct()
-    return lookup_join(members, "left", tree=merged).selectExpr(
-        "tree.layer", "vertex", "coalesce(root, tree.root) AS root"
-    )
+        merged = _components(stage(links.distinct()), depth + 1).selectExpr(*by_tree)
+        labelled = lookup_join(members, "left", tree=stage(merged))
+    return labelled.selectExpr("tree.layer", "vertex", "coalesce(root, tree.vertex) root", "degree")
+
+
+def _components_and_degrees(edges: DataFrame) -> DataFrame:
+    layered = edges.selectExpr("0 AS layer", "bigint(a) AS a", "bigint(b) AS b")
+    return _components(layered, 0).selectExpr("vertex", "root AS component", "degree")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -93,8 +110,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Rows may repeat and come in either order. A vertex without edges is given as ``a = b``.
     """
-    layered = edges.selectExpr("0 AS layer", "bigint(a) AS a", "bigint(b) AS b")
-    return _components(layered, 0).selectExpr("vertex", "root AS component")
+    return _components_and_degrees(edges).drop("degree")
 
 
 def strong_link_components(links: DataFrame, min_weight: float) -> DataFrame:
@@ -138,32 +154,32 @@ def threshold_sweep(edges: DataFrame, weight: str, thresholds: Sequence[int]) ->
 class Graph:
     """Stored edges, each with its ``component`` and that one's ``n_vertices`` and ``n_edges``.
 
+    ``vertices`` has ``vertex, component, degree``, and ``largest`` is the most edges in a component.
+
     Paths and communities never leave a component. Operators use that to hand every component of
     a checked size to a task, and to treat only the larger ones with joins.
     """
 
     edges: DataFrame
-    components: DataFrame
+    vertices: DataFrame
+    n_vertices: int
     n_edges: int
     largest: int
 
     @classmethod
     def of(cls, edges: DataFrame) -> Graph:
         edges = stage(edges)
-        components = stage(connected_components(edges))
-        labelled = lookup_join(edges, a=components.toDF("a", "component"))
-        sizes = (
-            labelled.selectExpr("component", "true AS is_edge")
-            .union(components.selectExpr("component", "false"))
-            .groupBy("component")
-            .agg(F.expr("count_if(NOT is_edge) AS n_vertices"), F.expr("count_if(is_edge) n_edges"))
+        vertices, n_vertices = stage_counted(_components_and_degrees(edges))
+        sizes = vertices.groupBy("component").agg(
+            F.expr("count(*) AS n_vertices"), F.expr("sum(degree) DIV 2 AS n_edges")
         )
+        labelled = lookup_join(edges, a=vertices.selectExpr("vertex AS a", "component"))
         stored, measured = stage_measured(
             lookup_join(labelled, component=sizes),
             n_edges="count(*)",
             largest="coalesce(max(n_edges), 0)",
         )
-        return cls(stored, components, **measured)
+        return cls(stored, vertices, n_vertices, **measured)
 
     def solve(
         self,

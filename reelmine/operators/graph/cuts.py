@@ -8,6 +8,7 @@ give the modularity of every cut without labelling any of them.
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,8 +42,7 @@ def with_levels(graph: Graph, betweenness: DataFrame) -> Graph:
     levels = betweenness.selectExpr(
         "a", "b", "bigint(floor(CAST(betweenness AS DECIMAL(30, 6)) * 1000)) AS level"
     )
-    edges = stage(graph.edges.join(levels, ["a", "b"]))
-    return Graph(edges, graph.components, graph.n_edges, graph.largest)
+    return replace(graph, edges=stage(graph.edges.join(levels, ["a", "b"])))
 
 
 def cut_profile(graph: Graph) -> DataFrame:
@@ -62,7 +62,7 @@ def best_cut(graph: Graph) -> DataFrame:
     """The partition of the cut with the highest modularity, the finer one on a tie."""
     best = _cuts(graph).orderBy(F.desc("score"), F.desc("step")).first()
     if best is None or best.level is None:
-        return graph.components.toDF("vertex", "community")
+        return graph.vertices.selectExpr("vertex", "component AS community")
     cut_level = best.level
 
     def split(edges: pa.Table) -> pa.Table:
@@ -84,7 +84,7 @@ def best_cut(graph: Graph) -> DataFrame:
 
 def _cuts(graph: Graph) -> DataFrame:
     """Like `cut_profile`, with the modularity as an exact ``score``, multiplied by ``4 m ** 2``."""
-    clusters = degrees(graph.edges)
+    clusters = graph.vertices.select("vertex", "degree")
     lowest, highest = -(2**63), 2**63 - 1
     # Two artificial levels frame the log: the vertices appear at the first, and the cut at the
     # last removes nothing.

@@ -23,7 +23,7 @@ from reelmine.plans.skew import lookup_join
 from reelmine.plans.staging import stage, stage_measured
 
 # A component of up to this many edges is optimised inside a task, a larger one with joins.
-TASK_EDGES = 100_000
+TASK_EDGES = 500_000
 # A level of joins ends after this many sweeps, or when moves promise less modularity than this.
 MAX_SWEEPS = 12
 MIN_SWEEP_GAIN = 0.002
@@ -145,8 +145,14 @@ def _move_with_joins(edges: DataFrame, total_degree: float, seed: int) -> DataFr
     vertices moves in a sweep, and a sweep that does not raise modularity is repeated with half
     the share. The single best move is always made, which guarantees progress.
     """
-    arcs = both_directions(edges.where("a != b")).toDF("vertex", "neighbour", "weight")
     singletons = stage(degrees(edges, "weight").selectExpr("*", "vertex AS community"))
+    # An arc of weight 0 to itself puts a vertex's own community among its choices.
+    arcs = both_directions(edges.where("a != b")).toDF("vertex", "neighbour", "weight")
+    arcs = stage(
+        lookup_join(arcs, vertex=singletons.drop("community")).union(
+            singletons.selectExpr("vertex", "vertex AS neighbour", "0D", "degree")
+        )
+    )
     state, standing = _weigh_moves(arcs, singletons, total_degree, seed)
     share, n_sweeps = 1.0, 0
     for attempt in count():
@@ -175,35 +181,32 @@ def _weigh_moves(
     ``quality`` is the modularity up to a constant and a factor, and ``promise`` what the moves
     would add to the modularity if each were made alone.
     """
-    volumes = labels.groupBy(F.expr("community AS target")).agg(F.expr("sum(degree) AS volume"))
-    ties = (
-        lookup_join(arcs, neighbour=labels.selectExpr("vertex neighbour", "community AS target"))
-        .select("vertex", "target", "weight")
-        .union(labels.selectExpr("vertex", "community", "0D"))
-        .groupBy("vertex", "target")
-        .agg(F.expr("sum(weight) AS weight"))
+    volumes = labels.groupBy("community").agg(F.expr("sum(degree) AS volume"))
+    targets = lookup_join(labels, community=volumes).selectExpr(
+        "vertex AS neighbour", "community AS target", "volume"
     )
-    others = "(volume - if(target = community, degree, 0))"
-    preference = f"struct(pull, target = community, xxhash64({seed}L, target))"
+    pull = f"sum(weight) * {total_degree}D - degree * (volume - if(is_own, degree, 0))"
+    option = "struct(target, pull, volume)"
     choices = (
-        lookup_join(ties, vertex=labels, target=volumes)
-        .selectExpr("*", f"weight * {total_degree}D - degree * {others} AS pull")
-        .groupBy("vertex", "degree", "community")
+        arcs.join(targets, "neighbour")
+        .groupBy("vertex", "degree", "target", "volume")
+        .agg(F.expr("bool_or(vertex = neighbour) AS is_own"), F.expr(f"{pull} AS pull"))
+        .groupBy("vertex", "degree")
         .agg(
-            F.expr(f"max_by(struct(target, pull, volume), {preference}) AS best"),
-            F.expr("max(if(target = community, struct(pull, volume), NULL)) AS own"),
+            F.expr(f"max_by({option}, struct(pull, is_own, xxhash64({seed}L, target))) AS best"),
+            F.expr(f"max(if(is_own, {option}, NULL)) AS own"),
         )
     )
     # Two lone vertices that choose each other would only swap, so the lighter one alone moves.
-    towards_heavier = "best.volume > degree OR best.volume = degree AND best.target < community"
+    towards_heavier = "best.volume > degree OR best.volume = degree AND best.target < own.target"
     state = choices.selectExpr(
         "vertex",
         "degree",
-        "community",
+        "own.target AS community",
         "best.target",
         "best.pull - own.pull AS gain",
         f"best.pull > own.pull AND (own.volume > degree OR {towards_heavier}) AS may_move",
-        "own.pull - degree * degree AS quality",
+        "own.pull AS quality",
     )
     return stage_measured(
         state,

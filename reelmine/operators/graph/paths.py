@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.operators.graph.components import Graph, number_vertices, per_component
-from reelmine.operators.graph.partitions import degrees
 from reelmine.operators.sets import both_directions
 from reelmine.plans.skew import lookup_join, tiled_join
 from reelmine.plans.staging import stage, stage_counted
@@ -98,9 +97,7 @@ def search_with_joins(edges: DataFrame, roots: DataFrame) -> list[DataFrame]:
 def best_connected(graph: Graph) -> DataFrame:
     """``root``: each component's vertex of highest degree, the smallest one on a tie."""
     return stage(
-        degrees(graph.edges)
-        .join(graph.components, "vertex")
-        .groupBy("component")
+        graph.vertices.groupBy("component")
         .agg(F.expr("min_by(vertex, struct(-degree, vertex)) AS root"))
         .select("root")
     )

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.plans.skew import parallelism
+from reelmine.plans.blocks import by_block
 
 # Basket members and candidate sets that one task holds at a time.
 CHUNK_ROWS = 2_000_000
@@ -62,9 +62,9 @@ def itemset_schema(baskets: DataFrame) -> str:
     return f"items ARRAY<{baskets.schema['item'].dataType.simpleString()}>, support BIGINT"
 
 
-def in_chunks(baskets: DataFrame, n_chunks: int) -> DataFrame:
-    """Adds ``chunk``, which all the rows of a basket share."""
-    return baskets.selectExpr("*", f"int(pmod(xxhash64(basket), {n_chunks})) AS chunk")
+def chunk_of_basket(n_chunks: int) -> str:
+    """SQL for the chunk that all the rows of a basket share."""
+    return f"pmod(hash(basket), {n_chunks})"
 
 
 def _count_in_chunk(rows: pa.Table, candidates: pa.Table) -> pa.Table:
@@ -74,7 +74,7 @@ def _count_in_chunk(rows: pa.Table, candidates: pa.Table) -> pa.Table:
         for items in candidates["items"].to_pylist()
     ]
     return (
-        candidates.drop_columns(["chunk", "batch", "items"])
+        candidates.drop_columns(["block", "items"])
         .append_column("items", candidates["items"].cast(pa.list_(rows["item"].type)))
         .append_column("support", pa.array(supports, pa.int64()))
     )
@@ -88,20 +88,18 @@ def count_in_chunks(
     Every candidate visits every chunk, so this suits candidates whose items are all common.
     ``n_rows`` and ``n_candidates`` are upper bounds on the sizes of the two inputs.
     """
-    tasks = parallelism(baskets.sparkSession)
-    n_chunks = max(math.ceil(n_rows / CHUNK_ROWS), min(tasks, math.ceil(n_rows / 10_000)), 1)
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    n_chunks = max(math.ceil(n_rows / CHUNK_ROWS), cores)
     n_batches = max(math.ceil(n_candidates / CHUNK_CANDIDATES), 1)
-    rows = in_chunks(baskets, n_chunks).selectExpr(
-        "*", f"explode(sequence(0, {n_batches - 1})) AS batch"
+    last_block = n_chunks * n_batches - 1
+    first_of_batch = f"pmod(hash(items), {n_batches}) * {n_chunks}"
+    rows = baskets.selectExpr(
+        "*", f"explode(sequence({chunk_of_basket(n_chunks)}, {last_block}, {n_chunks})) AS block"
     )
     visits = candidates.selectExpr(
-        "*",
-        f"explode(sequence(0, {n_chunks - 1})) AS chunk",
-        f"int(pmod(xxhash64(items), {n_batches})) AS batch",
-    )
-    row_groups, visit_groups = (
-        side.repartition(tasks, "chunk", "batch").groupBy("chunk", "batch") for side in (rows, visits)
+        "*", f"explode(sequence({first_of_batch}, {first_of_batch} + {n_chunks - 1})) AS block"
     )
+    row_groups, visit_groups = (by_block(side).groupBy("block") for side in (rows, visits))
     schema = f"{candidates.schema.toNullable().toDDL()}, support BIGINT"
     counts = row_groups.cogroup(visit_groups).applyInArrow(_count_in_chunk, schema)
     return counts.groupBy(*candidates.columns).agg(F.expr("sum(support) AS support"))

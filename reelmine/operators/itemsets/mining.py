@@ -16,6 +16,8 @@ from reelmine.operators.itemsets import chunks
 from reelmine.operators.itemsets.chunks import itemset_schema, itemset_table, mine_rows
 from reelmine.operators.itemsets.support import baskets_holding, frequent_items
 from reelmine.operators.similarity.overlap import overlapping_pairs
+from reelmine.operators.similarity.table import SetTable
+from reelmine.plans.blocks import map_blocks
 from reelmine.plans.skew import lookup_join, parallelism, tiled_join
 from reelmine.plans.staging import stage, stage_counted, stage_measured
 
@@ -70,9 +72,9 @@ def _singletons(first: _FirstLevel) -> DataFrame:
 
 
 def _son(first: _FirstLevel) -> DataFrame:
-    tasks = parallelism(first.rows.sparkSession)
+    cores = first.rows.sparkSession.sparkContext.defaultParallelism
     most_chunks = first.min_support // SON_MIN_LOCAL_SUPPORT
-    n_chunks = max(math.ceil(first.n_rows / chunks.CHUNK_ROWS), min(tasks, most_chunks), 2)
+    n_chunks = max(math.ceil(first.n_rows / chunks.CHUNK_ROWS), min(cores, most_chunks), 2)
     if first.n_items > SON_MAX_ITEMS or n_chunks > most_chunks:
         return _apriori(first)
 
@@ -80,16 +82,12 @@ def _son(first: _FirstLevel) -> DataFrame:
     local_support = math.ceil(first.min_support / n_chunks)
     too_many = SON_MAX_CANDIDATES + 1
 
-    def mine_chunk(rows: pa.Table) -> pa.Table:
-        return itemset_table(islice(mine_rows(rows, local_support), too_many), rows)
+    def mine_chunk(rows: pa.Table) -> list[pa.Table]:
+        return [itemset_table(islice(mine_rows(rows, local_support), too_many), rows)]
 
+    chunked = first.rows.selectExpr("*", f"{chunks.chunk_of_basket(n_chunks)} AS block")
     candidates, n_candidates = stage_counted(
-        chunks.in_chunks(first.rows, n_chunks)
-        .repartition(tasks, "chunk")
-        .groupBy("chunk")
-        .applyInArrow(mine_chunk, itemset_schema(first.rows))
-        .select("items")
-        .distinct()
+        map_blocks(chunked, mine_chunk, itemset_schema(first.rows)).select("items").distinct()
     )
     if n_candidates >= too_many:
         return _apriori(first)
@@ -158,8 +156,7 @@ def _apriori(first: _FirstLevel) -> DataFrame:
 
 
 def _frequent_pairs(rows: DataFrame, first: _FirstLevel) -> DataFrame:
-    members = rows.selectExpr("item AS set_id", "basket AS element")
-    pairs = overlapping_pairs(members, first.min_support)
+    pairs = overlapping_pairs(SetTable.of(rows, "item", "basket"), first.min_support)
     for side in "ab":
         ranked = first.items.selectExpr(f"item AS {side}", f"struct(support, item) AS ranked_{side}")
         pairs = pairs.join(ranked, side)

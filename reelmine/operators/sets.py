@@ -1,8 +1,4 @@
-"""Families of sets, stored as one ``set_id, element`` row per member.
-
-A user's movies and a movie's audience are both such sets. They stay in rows because one set may
-be far too large for an array.
-"""
+"""Sets as ``set_id, element`` rows, such as a user's movies or a movie's users, and pairs."""
 
 from __future__ import annotations
 
@@ -10,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.plans.ordering import running_totals
-from reelmine.plans.skew import lookup_join, tiled_join
 
 
 def memberships(df: DataFrame, set_id: str, element: str) -> DataFrame:
@@ -19,25 +14,13 @@ def memberships(df: DataFrame, set_id: str, element: str) -> DataFrame:
     return named.where("set_id IS NOT NULL AND element IS NOT NULL").distinct()
 
 
-def set_sizes(members: DataFrame) -> DataFrame:
-    """``set_id, size``."""
-    return members.groupBy("set_id").agg(F.expr("count(*) AS size"))
-
-
-def large_sets(members: DataFrame, min_size: int) -> DataFrame:
-    """The members of the sets that have ``min_size`` elements or more."""
-    large = set_sizes(members).where(f"size >= {min_size}").select("set_id")
-    return lookup_join(members, set_id=large)
-
-
 def collect_sets(members: DataFrame) -> DataFrame:
     """``set_id, size, elements`` with each set as one ascending array.
 
     For output only, where every set is known to fit in a value. See `collect_blocks` otherwise.
     """
-    return members.groupBy("set_id").agg(
-        F.expr("count(*) AS size"), F.expr("sort_array(collect_list(element)) AS elements")
-    )
+    sets = members.groupBy("set_id").agg(F.expr("sort_array(collect_list(element)) AS elements"))
+    return sets.selectExpr("set_id", "bigint(size(elements)) AS size", "elements")
 
 
 def collect_blocks(members: DataFrame, block_size: int = 1000) -> DataFrame:
@@ -69,29 +52,3 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     """Every ``a, b`` row as it is and with the two swapped, in one pass over ``pairs``."""
     others = [name for name in pairs.columns if name not in ("a", "b")]
     return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", *others)
-
-
-def with_set_sizes(pairs: DataFrame, members: DataFrame, how: str = "inner") -> DataFrame:
-    """Adds ``size_a`` and ``size_b`` to pairs of set ids."""
-    sizes = set_sizes(members)
-    return lookup_join(pairs, how, a=sizes.toDF("a", "size_a"), b=sizes.toDF("b", "size_b"))
-
-
-def shared_elements(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """One row, with its ``element``, for everything that the sets of a pair have in common.
-
-    ``pairs`` comes from `with_set_sizes`. The smaller set is walked and each of its elements is
-    looked up in the larger, so a pair with a huge set costs no more than its small side. Any
-    further column ``x`` of ``members`` is returned as ``walked_x`` and ``probed_x``.
-    """
-    values = [name for name in members.columns if name not in ("set_id", "element")]
-
-    def side(role: str) -> DataFrame:
-        renamed = (f"{name} AS {role}_{name}" for name in values)
-        return members.selectExpr(f"set_id AS {role}", "element", *renamed)
-
-    oriented = pairs.selectExpr(
-        "*", "if(size_a <= size_b, a, b) AS walked", "if(size_a <= size_b, b, a) AS probed"
-    )
-    walked = tiled_join(oriented, side("walked"), "walked")
-    return walked.join(side("probed"), ["probed", "element"]).drop("walked", "probed")

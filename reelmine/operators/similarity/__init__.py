@@ -1,5 +1,4 @@
 """Overlap and Jaccard similarity between sets, exact or by MinHash.
 
-Every operator takes ``members`` as `reelmine.operators.sets.memberships` returns them and reads
-them more than once, so pass a stored table.
+The operators work on a `reelmine.operators.similarity.table.SetTable`.
 """

@@ -2,69 +2,102 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.sets import both_directions, set_sizes, shared_elements, with_set_sizes
+from reelmine.operators.sets import both_directions
 from reelmine.operators.similarity.overlap import overlapping_pairs
+from reelmine.operators.similarity.table import SetTable
+from reelmine.plans.blocks import block_count, dense_codes, map_blocks, run_starts
 from reelmine.plans.ordering import top_per_group
 from reelmine.plans.skew import lookup_join
 from reelmine.plans.staging import stage
 
-_SIZED_PAIR = ["a", "b", "size_a", "size_b"]
-_SIMILARITY = "try_divide(n_common, size_a + size_b - n_common) AS similarity"
-
 
-def _count_shared(sized_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    shared = shared_elements(sized_pairs, members)
-    return shared.groupBy(*_SIZED_PAIR).agg(F.expr("count(*) AS n_common"))
+def smaller_first(pairs: DataFrame, table: SetTable) -> DataFrame:
+    """Adds ``size_a, size_b`` to ``a, b`` pairs, and the ``x, y, size_y`` to intersect them by."""
+    sizes = {end: table.sets.selectExpr(f"set_id AS {end}", f"size AS known_{end}") for end in "ab"}
+    return lookup_join(pairs, "left", **sizes).selectExpr(
+        *pairs.columns,
+        "coalesce(known_a, 0) AS size_a",
+        "coalesce(known_b, 0) AS size_b",
+        "if(size_a <= size_b, a, b) AS x",
+        "if(size_a <= size_b, b, a) AS y",
+        "greatest(size_a, size_b) AS size_y",
+    )
 
 
-def score_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
+def score_pairs(pairs: DataFrame, table: SetTable) -> DataFrame:
     """``a, b, size_a, size_b, n_common, similarity`` for each of the distinct ``pairs``.
 
     An unknown set is empty, and the similarity of two empty sets is null.
     """
-    sized = with_set_sizes(pairs, members, "left").fillna(0, ["size_a", "size_b"])
-    sized = stage(sized.select(*_SIZED_PAIR))
-    counted = sized.join(_count_shared(sized, members), _SIZED_PAIR, "left")
-    return counted.fillna(0, "n_common").selectExpr("*", _SIMILARITY)
-
-
-def verify_pairs(sized_pairs: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """``a, b, similarity`` for the ``a, b, size_a, size_b`` rows that reach the threshold."""
-    close_in_size = f"least(size_a, size_b) / greatest(size_a, size_b) >= {threshold}D"
+    sized, pair = stage(smaller_first(pairs, table)), ["a", "b", "size_a", "size_b"]
     return (
-        _count_shared(stage(sized_pairs.where(close_in_size)), members)
-        .selectExpr("a", "b", _SIMILARITY)
-        .where(f"similarity >= {threshold}D")
+        table.intersect(sized)
+        .selectExpr(*pair, "size(shared) AS n")
+        .union(sized.selectExpr(*pair, "0"))
+        .groupBy(*pair)
+        .agg(F.expr("sum(n) AS n_common"))
+        .selectExpr("*", "try_divide(n_common, size_a + size_b - n_common) AS similarity")
     )
 
 
-def nearest_sets(members: DataFrame, k: int = 5) -> DataFrame:
+def nearest_sets(table: SetTable, k: int = 5) -> DataFrame:
     """``a, rank, b, similarity``: every set's ``k`` most similar overlapping sets, exactly.
 
     Ties go to the smaller id. Pairs that share two or more elements come from the overlap join.
-    A set that shares just one element with ``a`` ranks below every smaller set that holds the
-    element too, so only the ``k + 1`` smallest holders of each element need to be tried.
+    A set that shares just one element with ``a`` ranks below every smaller set that overlaps
+    ``a`` at all, so of those only the ``k`` smallest can matter.
     """
-    sized = lookup_join(members, set_id=set_sizes(members))
-    smallest_holders = top_per_group(sized, "element", "size, set_id", k + 1).selectExpr(
-        "element", "set_id AS b", "size AS size_b"
-    )
-    sharing_one = (
-        lookup_join(sized, element=stage(smallest_holders))
-        .where("set_id != b")
-        .selectExpr("set_id AS a", "b", "1 / (size + size_b - 1) AS similarity")
-    )
-    sharing_more = both_directions(overlapping_pairs(members, 2).drop("n_common"))
+    sharing_more = both_directions(overlapping_pairs(table, 2).drop("n_common"))
     candidates = (
-        sharing_one.union(sharing_more).groupBy("a", "b").agg(F.expr("max(similarity) similarity"))
+        _smallest_neighbours(table, k)
+        .union(sharing_more)
+        .groupBy("a", "b")
+        .agg(F.expr("max(similarity) AS similarity"))
     )
     nearest = top_per_group(candidates, "a", "similarity DESC, b", k)
     return nearest.select("a", "rank", "b", "similarity")
 
 
+def _smallest_neighbours(table: SetTable, k: int) -> DataFrame:
+    """``a, b, similarity`` for the smallest sets that overlap ``a``, as if in one element.
+
+    They are among the ``k + 1`` smallest holders of its elements, so nothing is paired up.
+    """
+    holders = (
+        top_per_group(table.members("size"), "element", "size, set_id", k + 1)
+        .groupBy("element")
+        .agg(F.expr("collect_list(struct(size, set_id)) AS holders"))
+        .where("size(holders) > 1")
+    )
+    n_blocks = block_count(holders.sparkSession, table.approximate_rows * k)
+    offers = lookup_join(table.members("size", "part"), element=stage(holders)).selectExpr(
+        "set_id", "size", "holders", f"pmod(hash(set_id, part), {n_blocks}) AS block"
+    )
+
+    def keep_smallest(rows: pa.Table) -> Iterator[pa.Table]:
+        offered = pa.Table.from_struct_array(pc.list_flatten(rows["holders"]))
+        a, owners = dense_codes(rows["set_id"].to_numpy())
+        b, others = dense_codes(offered["size"].to_numpy(), offered["set_id"].to_numpy())
+        pairs = np.sort(a[pc.list_parent_indices(rows["holders"]).to_numpy()] * len(others) + b)
+        a, b = np.divmod(pairs[run_starts(pairs)], len(others))
+        early = np.arange(len(a)) - run_starts(a)[a] <= k
+        a, b = rows.select(["set_id", "size"]).take(owners[a[early]]), offered.take(others[b[early]])
+        similarity = 1 / (a["size"].to_numpy() + b["size"].to_numpy() - 1)
+        yield pa.table({"a": a["set_id"], "b": b["set_id"], "similarity": similarity})
+
+    id_type = dict(offers.dtypes)["set_id"]
+    schema = f"a {id_type}, b {id_type}, similarity DOUBLE"
+    return map_blocks(offers, keep_smallest, schema).where("a != b")
+
+
 def pair_precision_recall(found: DataFrame, truth: DataFrame) -> DataFrame:
     """``tp, fp, fn, precision, recall`` of one set of ``a < b`` pairs against another."""
     sides = (

@@ -1,6 +1,6 @@
 """Exact self-joins of sets on their overlap.
 
-Joining memberships on the element would pair up everyone who holds a popular one. So each set
+Joining sets on their elements would pair up everyone who holds a popular one. So each set
 *defers* its most popular elements: it keeps them out of the join, but never so many that they
 alone could reach the required overlap. Every qualifying pair thus still meets on some rarer
 element (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). The join counts those, and the
@@ -9,157 +9,104 @@ deferred elements are then looked up for the pairs that can still qualify. No pa
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.sets import set_sizes
-from reelmine.plans.ordering import top_per_group
-from reelmine.plans.skew import lookup_join, tiled_join
-from reelmine.plans.staging import stage
+from reelmine.operators.similarity.pairing import Requirement, meetings
+from reelmine.operators.similarity.table import MASKS, SetTable
 
 # The shared elements that link two sets in a co-occurrence graph, by default.
 MIN_COMMON = 9
-# An element held by at most this many sets is cheaper to join on than to look up afterwards.
-POPULAR_ABOVE = 64
 # The most elements that one set defers; its others, popular or not, take part in the join.
 MAX_DEFERRED = 32
 
 
-@dataclass(frozen=True)
-class _Requirement:
-    """How many elements two sets must share, as SQL over their sizes in exact arithmetic."""
-
-    min_common: int = 1
-    min_jaccard: Fraction = Fraction(0)
-
-    def _at_least(self, size: str, share: Fraction) -> str:
-        p, q = share.as_integer_ratio()
-        return f"greatest({self.min_common}, ({p} * ({size}) + {q - 1}) DIV {q})"
-
-    def between(self, size: str, other_size: str) -> str:
-        return self._at_least(f"{size} + {other_size}", self.min_jaccard / (1 + self.min_jaccard))
-
-    def with_any_larger(self, size: str) -> str:
-        return self.between(size, size)
-
-    def with_any_smaller(self, size: str) -> str:
-        return self._at_least(size, self.min_jaccard)
-
-
-def overlapping_pairs(members: DataFrame, min_common: int) -> DataFrame:
+def overlapping_pairs(table: SetTable, min_common: int) -> DataFrame:
     """``a < b, n_common, similarity`` for all sets that share ``min_common`` elements or more."""
     if min_common < 1:
         raise ValueError("min_common must be at least 1")
-    return _overlap_join(members, _Requirement(min_common=min_common))
+    return _overlap_join(table, Requirement(min_common))
 
 
-def cooccurrence_graph(members: DataFrame, min_common: int = MIN_COMMON) -> DataFrame:
+def cooccurrence_graph(table: SetTable, min_common: int = MIN_COMMON) -> DataFrame:
     """The edges ``a < b, n_common`` between sets that share ``min_common`` elements or more."""
-    return overlapping_pairs(members, min_common).drop("similarity")
+    return overlapping_pairs(table, min_common).drop("similarity")
 
 
-def jaccard_pairs(members: DataFrame, threshold: float = 0.5) -> DataFrame:
+def jaccard_pairs(table: SetTable, threshold: float = 0.5) -> DataFrame:
     """``a < b, n_common, similarity`` for all sets whose Jaccard similarity reaches a threshold."""
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    share = Fraction(threshold).limit_denominator(1_000_000)
-    return _overlap_join(members, _Requirement(min_jaccard=share))
+    return _overlap_join(table, Requirement.of_jaccard(threshold))
 
 
-def _overlap_join(members: DataFrame, required: _Requirement) -> DataFrame:
-    profiles = stage(_profiles(members, required))
-    candidates = _count_joined(members, profiles, required)
-    return (
-        _add_deferred(candidates, members, profiles)
-        .where(f"n_common >= {required.between('size_x', 'size_y')}")
-        .selectExpr(
-            "least(x, y) AS a",
-            "greatest(x, y) AS b",
-            "n_common",
-            "n_common / (size_x + size_y - n_common) AS similarity",
-        )
+def qualifying(counted: DataFrame, required: Requirement) -> DataFrame:
+    """``a < b, n_common, similarity`` from ``x, y, size_x, size_y, n_common`` where it suffices."""
+    return counted.where(f"n_common >= {required.between('size_x', 'size_y')}").selectExpr(
+        "least(x, y) AS a",
+        "greatest(x, y) AS b",
+        "n_common",
+        "n_common / (size_x + size_y - n_common) AS similarity",
     )
 
 
-def _profiles(members: DataFrame, required: _Requirement) -> DataFrame:
-    """Each set's ``size`` and ``popular`` elements, most popular first, and how many it defers.
-
-    A set can defer more as the smaller side of a pair (``defer_x``) than as the larger
-    (``defer_y``).
-    """
-    popularity = (
-        members.groupBy("element")
-        .agg(F.expr("count(*) AS holders"))
-        .where(f"holders > {POPULAR_ABOVE}")
+def _overlap_join(table: SetTable, required: Requirement) -> DataFrame:
+    # A set defers from its head, and can defer more as the smaller side of a pair than as the
+    # larger. The few sets that are split into parts have no head.
+    parts = table.parts.where(f"size >= {required.min_common}").selectExpr(
+        "*",
+        f"if(is_split, 0, least(n_popular, {MAX_DEFERRED})) AS n_head",
+        f"int(least(n_head, {required.between('size', 'size')} - 1)) AS defer_x",
+        f"int(least(n_head, {required.with_any_smaller('size')} - 1)) AS defer_y",
     )
-    held = lookup_join(members, element=popularity)
-    popular = (
-        top_per_group(held, "set_id", "holders DESC, element DESC", MAX_DEFERRED)
-        .groupBy("set_id")
-        .agg(F.expr("sort_array(collect_list(struct(holders, element)), false) AS popular"))
+    described = ["set_id", "size", *MASKS, "defer_x", "defer_y"]
+    entries = (
+        parts.selectExpr(*described, "posexplode(elements) AS (place, element)")
+        .where("place >= defer_y")
+        .selectExpr(*described, "element", "place >= defer_x AS as_x")
     )
-    n_popular = "coalesce(array_size(popular), 0)"
-    return (
-        set_sizes(members)
-        .where(f"size >= {required.min_common}")
-        .join(popular, "set_id", "left")
-        .selectExpr(
-            "*",
-            f"int(least({n_popular}, {required.with_any_larger('size')} - 1)) AS defer_x",
-            f"int(least({n_popular}, {required.with_any_smaller('size')} - 1)) AS defer_y",
-        )
+    candidates = meetings(entries, ["element"], table.approximate_rows, required).where(
+        f"n_meetings + n_deferred >= {required.between('size_x', 'size_y')}"
     )
+    return qualifying(_add_deferred(candidates, parts, required), required)
 
 
-def _count_joined(members: DataFrame, profiles: DataFrame, required: _Requirement) -> DataFrame:
-    """``x, y, n_joined`` for the pairs, smaller set first, that can still qualify."""
-    joining = stage(
-        lookup_join(members, set_id=profiles)
-        .selectExpr("*", "nullif(array_position(popular.element, element), 0) AS place")
-        .drop("popular")
-        .where("place IS NULL OR place > defer_y")
-    )
-    smaller = joining.where("place IS NULL OR place > defer_x").selectExpr(
-        "element", "set_id AS x", "size AS size_x", "defer_x"
-    )
-    larger = joining.selectExpr("element", "set_id AS y", "size AS size_y", "defer_y")
-    needed = required.between("size_x", "size_y")
-    return (
-        tiled_join(smaller, larger, "element")
-        .where(f"(size_x < size_y OR size_x = size_y AND x < y) AND size_x >= {needed}")
-        .groupBy("x", "y", F.expr(f"{needed} - greatest(defer_x, defer_y) AS least_joined"))
-        .agg(F.expr("count(*) AS n_joined"))
-        .where("n_joined >= least_joined")
+def _add_deferred(candidates: DataFrame, parts: DataFrame, required: Requirement) -> DataFrame:
+    """Completes ``n_common`` with the deferred elements that the other set holds.
+
+    Those are in the other set's head, unless it has more popular elements than that, in which
+    case they are looked up. The joins read plain shuffles on both sides, which lets adaptive
+    execution split their hot keys.
+    """
+    heads = parts.where("is_first").selectExpr(
+        "set_id", "slice(elements, 1, n_head)", "is_split OR n_popular > n_head", "defer_x", "defer_y"
     )
+    for side, unused in (("x", "defer_y"), ("y", "defer_x")):
+        named = heads.toDF(side, f"head_{side}", f"more_{side}", "defer_x", "defer_y")
+        candidates = candidates.join(named.drop(unused), side)
 
+    def found(side: str, other: str) -> str:
+        in_head = f"size(array_intersect(slice(head_{side}, 1, defer_{side}), head_{other}))"
+        return f"if(defer_{side} = 0 OR size(head_{other}) = 0, 0, {in_head})"
 
-def _add_deferred(candidates: DataFrame, members: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Completes ``n_common``.
+    def sought(side: str, other: str) -> str:
+        unseen = f"array_except(slice(head_{side}, 1, defer_{side}), head_{other})"
+        return f"if(more_{other}, {unseen}, array()) AS in_{other}"
 
-    Both sets defer from the top of the same order, so every shared element that the join missed
-    was deferred by the set whose deferred run reaches further down. These joins read plain
-    shuffles on both sides, which lets adaptive execution split their hot keys.
-    """
-    for side in "xy":
-        profile = profiles.selectExpr(
-            f"set_id AS {side}",
-            f"size AS size_{side}",
-            f"slice(popular.element, 1, defer_{side}) AS deferred_{side}",
-            f"get(popular, defer_{side} - 1) AS reach_{side}",
-        )
-        candidates = candidates.join(profile, side)
-    x_reaches_further = "reach_y IS NULL OR reach_x <= reach_y"
-    pair = ["x", "y", "size_x", "size_y", "n_joined"]
-    lookups = candidates.selectExpr(
-        *pair,
-        f"if({x_reaches_further}, y, x) AS set_id",
-        f"explode_outer(if({x_reaches_further}, deferred_x, deferred_y)) AS element",
+    # Both sets defer from the top of one order, so what one of them finds includes the other's.
+    in_heads = f"greatest({found('x', 'y')}, {found('y', 'x')})"
+    needed = required.between("size_x", "size_y")
+    pair = ["x", "y", "size_x", "size_y", "n_known"]
+    lookups = (
+        candidates.selectExpr("*", f"n_meetings + {in_heads} AS n_known")
+        .where(f"n_known + if(more_x OR more_y, n_deferred, 0) >= {needed}")
+        .selectExpr(*pair, sought("x", "y"), sought("y", "x"))
+        .selectExpr(*pair, "in_y", "posexplode_outer(concat(in_y, in_x)) AS (place, element)")
+        .selectExpr(*pair, "if(place < size(in_y), y, x) AS set_id", "element")
+    )
+    beyond_heads = parts.where("n_popular > n_head").selectExpr(
+        "set_id", "explode(slice(elements, n_head + 1, n_popular - n_head)) AS element", "true held"
     )
     return (
-        lookups.join(members.selectExpr("*", "true AS found"), ["set_id", "element"], "left")
+        lookups.join(beyond_heads, ["set_id", "element"], "left")
         .groupBy(*pair)
-        .agg(F.expr("n_joined + count(found) AS n_common"))
+        .agg(F.expr("n_known + count(held) AS n_common"))
     )

@@ -1,0 +1,198 @@
+"""Sets stored as arrays of bounded length, ready to be compared."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmine.plans.blocks import block_count, dense_codes, map_blocks, run_starts
+from reelmine.plans.staging import stage
+
+# A set with more rows than this is split into parts of about this size.
+PART_ROWS = 100_000
+# An element held by more sets than this is popular.
+POPULAR_ABOVE = 64
+# Popular elements and large sets are spotted in this share of the rows. A miss costs time only.
+CENSUS_SHARE = 1 / 8
+# Only this many of them, the heaviest, are collected and sent to the tasks.
+MAX_HEAVY = 250_000
+# A set of up to this many elements is copied to every pair it is in. Larger ones are looked up.
+COPIED_UP_TO = 128
+
+# Four 64-bit words in which every element of a set raises one bit.
+MASKS = tuple(f"mask_{word}" for word in range(4))
+
+
+def overlap_bound(side: str, other: str) -> str:
+    """SQL for the most that two sets can share, from columns named like ``size_x, mask_0_x``.
+
+    A bit raised by one set alone stands for an element the other lacks (the bitmap filter of
+    Sandes, Teodoro and Melo, 2020).
+    """
+    alone = " - ".join(f"bit_count({mask}_{side} & ~{mask}_{other})" for mask in MASKS)
+    return f"size_{side} - {alone}"
+
+
+@dataclass(frozen=True)
+class SetTable:
+    """One stored row per set, or per ``part`` of a very large set (``is_split``).
+
+    ``elements`` starts with its ``n_popular`` popular ones, in an order that all sets share.
+    ``size`` and the `MASKS` describe the whole set. If elements have values, ``values`` runs
+    parallel to ``elements`` and ``total`` is their sum over the whole set.
+    """
+
+    parts: DataFrame
+    approximate_rows: int
+
+    @classmethod
+    def of(cls, df: DataFrame, set_id: str, element: str, value: str | None = None) -> SetTable:
+        """Collects rows into sets, dropping nulls and repeats. An element has one value."""
+        values = [f"double({value}) AS value"] if value else []
+        rows = df.selectExpr(f"{set_id} AS set_id", f"{element} AS element", *values).where(
+            "set_id IS NOT NULL AND element IS NOT NULL"
+        )
+        n_rows, large, popular = _census(rows)
+        if not len(large):
+            parts = _collect(rows.selectExpr("*", "0 AS part"), n_rows, popular)
+            return cls(stage(parts.selectExpr("*", "false is_split", "true is_first")), n_rows)
+
+        large = F.broadcast(df.sparkSession.createDataFrame(pa.table({"digest": large})))
+        is_large = F.expr("xxhash64(set_id) = digest")
+        large_rows = stage(rows.join(large, is_large, "left_semi").distinct())
+        wholes = F.broadcast(stage(_describe_wholes(large_rows)))
+        parted = large_rows.join(wholes, "set_id").selectExpr(*rows.columns, f"{_part('element')} part")
+        parts = _collect(
+            rows.join(large, is_large, "left_anti").selectExpr("*", "0 AS part").union(parted),
+            n_rows,
+            popular,
+        )
+        described = parts.join(wholes, "set_id", "left").selectExpr(
+            *(
+                f"coalesce(whole_{name}, {name}) AS {name}" if f"whole_{name}" in wholes.columns else name
+                for name in parts.columns
+            ),
+            "whole_size IS NOT NULL AS is_split",
+            f"whole_size IS NULL OR part = {_part('least_element')} AS is_first",
+        )
+        return cls(stage(described), n_rows)
+
+    @property
+    def sets(self) -> DataFrame:
+        """One row of `parts` per set."""
+        return self.parts.where("is_first")
+
+    def at_least(self, size: int) -> SetTable:
+        """The sets that have ``size`` elements or more."""
+        return SetTable(self.parts.where(f"size >= {size}"), self.approximate_rows)
+
+    def members(self, *columns: str) -> DataFrame:
+        """``set_id, element`` for every member, with any other columns of `parts`."""
+        return self.parts.selectExpr("set_id", *columns, "explode(elements) AS element")
+
+    def intersect(self, pairs: DataFrame) -> DataFrame:
+        """Adds ``shared``, common elements, to pairs of a smaller set ``x`` and a larger ``y``.
+
+        ``pairs`` also needs ``size_y``. A pair's elements may come in any number of rows. Only
+        ``x`` is ever read in full, so a pair with a huge set costs no more than its small side.
+        Values are passed on in ``elements_x, values_x, elements_y, values_y``. Both joins read
+        plain shuffles on both sides, which lets adaptive execution split their hot keys.
+        """
+        arrays = [name for name in ("elements", "values") if name in self.parts.columns]
+
+        def side(name: str) -> DataFrame:
+            renamed = (f"{array} AS {array}_{name}" for array in arrays)
+            return self.parts.selectExpr(f"set_id AS {name}", f"size AS size_{name}", *renamed)
+
+        def in_pieces(rows: DataFrame, name: str, *kept: str) -> DataFrame:
+            """One piece per row if ``y`` is small, else one per element, with that as ``probe``."""
+            probes = f"if(size_y > {COPIED_UP_TO}, elements_{name}, NULL)"
+            piece = "if(place IS NULL, {0}, array({0}[place])) AS {0}"
+            return rows.selectExpr("*", f"posexplode_outer({probes}) AS (place, probe)").selectExpr(
+                *kept, f"probe AS probe_{name}", *(piece.format(f"{array}_{name}") for array in arrays)
+            )
+
+        smaller = in_pieces(pairs.join(side("x").drop("size_x"), "x"), "x", *pairs.columns)
+        larger = in_pieces(side("y"), "y", "y AS holder")
+        return smaller.join(larger, F.expr("y = holder AND probe_x <=> probe_y")).selectExpr(
+            "* EXCEPT (holder, probe_x, probe_y)", "array_intersect(elements_y, elements_x) AS shared"
+        )
+
+
+def _census(rows: DataFrame) -> tuple[int, pa.ChunkedArray, pa.ChunkedArray]:
+    """Roughly the number of rows, and the hashes of large sets and of popular elements."""
+    least = f"CASE kind WHEN 0 THEN 0 WHEN 1 THEN {PART_ROWS} ELSE {POPULAR_ABOVE} END"
+    heavy = (
+        rows.sample(float(CENSUS_SHARE), seed=0)
+        .selectExpr("posexplode(array(0L, xxhash64(set_id), xxhash64(element))) AS (kind, digest)")
+        .groupBy("kind", "digest")
+        .agg(F.expr(f"count(*) / {CENSUS_SHARE}D AS n_rows"))
+        .where(f"n_rows > {least}")
+        .orderBy(F.desc("n_rows"), "kind")
+        .limit(MAX_HEAVY)
+        .toArrow()
+    )
+    everything, large, popular = (heavy.filter(pc.field("kind") == kind) for kind in range(3))
+    return int(everything["n_rows"].to_numpy().sum()), large["digest"], popular["digest"]
+
+
+def _part(element: str) -> str:
+    return f"int(pmod(hash({element}), ceil(whole_size / {PART_ROWS})))"
+
+
+def _describe_wholes(rows: DataFrame) -> DataFrame:
+    """What `_collect_block` works out per part, for sets that no single task sees whole."""
+    bit = "if((xxhash64(element) >> 6 & 3) = {word}, shiftleft(1L, int(xxhash64(element) & 63)), 0L)"
+    masks = (f"bit_or({bit.format(word=word)}) AS whole_{mask}" for word, mask in enumerate(MASKS))
+    totals = ["sum(value) AS whole_total"] if "value" in rows.columns else []
+    aggregates = ["count(*) AS whole_size", "min(element) AS least_element", *masks, *totals]
+    return rows.groupBy("set_id").agg(*map(F.expr, aggregates))
+
+
+def _collect(rows: DataFrame, n_rows: int, popular: pa.ChunkedArray) -> DataFrame:
+    types = dict(rows.dtypes)
+    schema = ", ".join(
+        [
+            f"set_id {types['set_id']}, part INT, size BIGINT, n_popular INT",
+            f"elements ARRAY<{types['element']}>",
+            *(f"{mask} BIGINT" for mask in MASKS),
+            *(["total DOUBLE, values ARRAY<DOUBLE>"] if "value" in types else []),
+        ]
+    )
+    block = f"pmod(hash(set_id, part), {block_count(rows.sparkSession, n_rows)}) AS block"
+    blocked = rows.selectExpr("*", "xxhash64(element) AS digest", block)
+    return map_blocks(blocked, lambda table: _collect_block(table, popular), schema)
+
+
+def _collect_block(rows: pa.Table, popular: pa.ChunkedArray) -> Iterator[pa.Table]:
+    rank = pc.index_in(rows["digest"], popular).fill_null(len(popular)).to_numpy()
+    owner, _ = dense_codes(rows["set_id"].to_numpy(), rows["part"].to_numpy())
+    element, _ = dense_codes(rank, rows["element"].to_numpy())
+    _, distinct = dense_codes(owner * len(rows) + element)
+    rows, starts = rows.take(distinct).combine_chunks(), run_starts(owner[distinct])
+    offsets = np.append(starts, len(rows))
+
+    def listed(name: str) -> pa.ListArray:
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), rows[name].chunk(0))
+
+    digest = rows["digest"].to_numpy()
+    columns = {
+        "set_id": rows["set_id"].take(starts),
+        "part": rows["part"].take(starts),
+        "size": np.diff(offsets),
+        "n_popular": np.add.reduceat(rank[distinct] < len(popular), starts, dtype=np.int32),
+        "elements": listed("element"),
+    }
+    for word, mask in enumerate(MASKS):
+        bits = np.where((digest >> 6 & 3) == word, 1 << (digest & 63), 0)
+        columns[mask] = np.bitwise_or.reduceat(bits, starts)
+    if "value" in rows.column_names:
+        columns["total"] = np.add.reduceat(rows["value"].to_numpy(), starts)
+        columns["values"] = listed("value")
+    yield pa.table(columns)

@@ -1,4 +1,4 @@
-"""Ranks and running totals that never sort a whole group in one task."""
+"""Ranks and running totals that never sort a large group in one task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmine.plans.skew import fits_broadcast
 from reelmine.plans.staging import stage
 
 
@@ -37,11 +38,18 @@ def running_totals(df: DataFrame, key: str | None, order: str, **values: str) ->
     The rows are cut into even, ordered slices, which splits a hot group over many tasks. Each
     slice is summed alone and then raised by the totals of the slices before it. Only the first
     and last key of a slice can reach into another, so the broadcast table of those totals has
-    at most two rows per slice.
+    at most two rows per slice. An input that is small enough to broadcast needs no slices.
     """
     if key is None:
         whole = df.selectExpr("*", "0 AS _whole")
         return running_totals(whole, "_whole", order, **values).drop("_whole")
+    if fits_broadcast(df):
+        so_far = f"PARTITION BY {key} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+        return df.selectExpr(
+            "*",
+            *(f"sum({value}) OVER ({so_far}) AS {name}" for name, value in values.items()),
+            *(f"sum({value}) OVER (PARTITION BY {key}) {name}_total" for name, value in values.items()),
+        )
 
     sliced = stage(df.repartitionByRange(key, order).selectExpr("*", "spark_partition_id() _slice"))
     earlier_slices = f"PARTITION BY {key} ORDER BY _slice ROWS UNBOUNDED PRECEDING"

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmine.operators.sets import canonical_pairs, memberships, strongest_links
-from reelmine.plans.staging import stage
+from reelmine.operators.sets import canonical_pairs, strongest_links
+from reelmine.operators.similarity.table import SetTable
 from reelmine.sources.readers import read_table
 
 # Common table expressions: the distinct pairs, their mean ratings, and the held-out split.
@@ -22,14 +22,14 @@ requested AS (
 training AS (SELECT * FROM rated ANTI JOIN requested USING (user_id, movie_id))"""
 
 
-def user_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's movies, as stored memberships."""
-    return stage(memberships(read_table(spark, data_dir, "ratings"), "user_id", "movie_id"))
+def user_sets(spark: SparkSession, data_dir: str) -> SetTable:
+    """Each user's movies."""
+    return SetTable.of(read_table(spark, data_dir, "ratings"), "user_id", "movie_id")
 
 
-def movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's users, as stored memberships."""
-    return stage(memberships(read_table(spark, data_dir, "ratings"), "movie_id", "user_id"))
+def movie_sets(spark: SparkSession, data_dir: str) -> SetTable:
+    """Each movie's users."""
+    return SetTable.of(read_table(spark, data_dir, "ratings"), "movie_id", "user_id")
 
 
 def linked_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -326,7 +326,7 @@ def community_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     """Number and modularity of the components, the best cut and the Louvain communities."""
     graph = _user_graph(spark, data_dir)
     side_by_side = (
-        graph.components.join(cuts.best_cut(_with_levels(graph)).toDF("vertex", "cut"), "vertex")
+        graph.vertices.join(cuts.best_cut(_with_levels(graph)).toDF("vertex", "cut"), "vertex")
         .join(louvain.louvain(graph).toDF("vertex", "louvain"), "vertex")
         .selectExpr("vertex", "array(component, cut, louvain) AS communities")
     )

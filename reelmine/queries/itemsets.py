@@ -11,7 +11,7 @@ from reelmine.operators.itemsets import analysis, mining, support
 from reelmine.operators.posts import flatten_posts
 from reelmine.operators.sets import memberships
 from reelmine.plans.staging import scratch_path, stage
-from reelmine.queries.common import PAIRS_CTE, movie_sets, user_sets
+from reelmine.queries.common import PAIRS_CTE
 from reelmine.sources.readers import read_table, table_path
 from reelmine.sources.writers import format_itemsets
 
@@ -47,7 +47,7 @@ FREQUENT_MOVIE_SETS_CTE = _frequent_sql(MOVIE_BASKETS_CTE, _relative_support_sql
 
 
 def _movie_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_sets(spark, data_dir).toDF("basket", "item")
+    return stage(support.to_baskets(read_table(spark, data_dir, "ratings"), "user_id", "movie_id"))
 
 
 def _mine_by_share(baskets: DataFrame, at_least: int = MIN_SUPPORT) -> tuple[DataFrame, int]:
@@ -188,7 +188,7 @@ WHERE confidence >= 0.5"""
 
 def maximal_user_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups in `frequent_user_sets` that lie in no larger one, with the movies they share."""
-    baskets = movie_sets(spark, data_dir).toDF("basket", "item")
+    baskets = stage(support.to_baskets(read_table(spark, data_dir, "ratings"), "movie_id", "user_id"))
     itemsets = stage(mining.frequent_itemsets(baskets, MIN_SUPPORT).where("size(items) > 1"))
     groups = (
         support.itemset_baskets(baskets, analysis.maximal_itemsets(itemsets))

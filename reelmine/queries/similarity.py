@@ -8,7 +8,6 @@ from reelmine.functions.hashing import MINHASH_COEFFICIENTS, MINHASH_MODULUS, af
 from reelmine.jobs import patterns
 from reelmine.operators.ratings import training_set
 from reelmine.operators.recommend.item_based import audience_weights
-from reelmine.operators.sets import large_sets
 from reelmine.operators.similarity import banding, jaccard, minhash, overlap
 from reelmine.plans.staging import scratch_path, stage, write_table
 from reelmine.queries.common import (
@@ -114,7 +113,7 @@ WITH {AUDIENCES_CTE} SELECT movie_a, movie_b, n_bands FROM pairs_candidates WHER
 def lsh_band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates made and similar pairs found when signatures are cut into 12, 6, 4 or 3 bands."""
     audiences = movie_sets(spark, data_dir)
-    signatures = stage(minhash.minhash_signatures(audiences, affine_hashes()))
+    signatures = stage(minhash.minhash_signatures(audiences.members(), affine_hashes()))
     return banding.sweep_bands(signatures, stage(overlap.jaccard_pairs(audiences)), BAND_COUNTS)
 
 
@@ -195,7 +194,7 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     MinHash buckets of users are dominated by hits, so the exact join is the cheaper search here,
     and it misses nothing.
     """
-    active = stage(large_sets(user_sets(spark, data_dir), ACTIVE_USER_MOVIES))
+    active = user_sets(spark, data_dir).at_least(ACTIVE_USER_MOVIES)
     return name_pair(overlap.jaccard_pairs(active).drop("n_common"), "user")
 
 

@@ -43,7 +43,7 @@ def test_a_hot_key_is_spread_over_tasks(spark, beyond_limits):
     assert max(per_task.values()) < 3600 / 3
 
 
-def test_running_totals_cross_slices(spark):
+def test_running_totals_cross_slices(spark, any_size):
     rng = random.Random(4)
     data = sorted((rng.choice([5, 5, rng.randrange(9)]), n, rng.randrange(-3, 9)) for n in range(400))
     expected = []

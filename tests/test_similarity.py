@@ -5,6 +5,7 @@ import pytest
 
 from reelmine.functions.hashing import affine_hashes
 from reelmine.operators.similarity import banding, jaccard, minhash, overlap
+from reelmine.operators.similarity.table import SetTable
 from tests import brute_force
 from tests.helpers import EDGES, assert_rows, frame, members_of, skewed_sets
 
@@ -13,6 +14,17 @@ OVERLAPS = brute_force.overlaps(SETS)
 SIGNATURES = {name: brute_force.signature(elements) for name, elements in SETS.items()}
 
 
+def table_of(spark, sets):
+    """The sets, given with repeated rows and nulls."""
+    rows = members_of(spark, {name: [*sets[name]] * (1 + name % 3) + [None] for name in sets} | {None: [1]})
+    return SetTable.of(rows, "set_id", "element")
+
+
+@pytest.fixture
+def table(spark, any_size):
+    return table_of(spark, SETS)
+
+
 @pytest.fixture
 def members(spark):
     return members_of(spark, SETS)
@@ -23,17 +35,17 @@ def agreeing(a, b, bands=6):
 
 
 @pytest.mark.parametrize("min_common", [1, 3, 6])
-def test_overlap_join_misses_nothing(members, any_size, min_common):
+def test_overlap_join_misses_nothing(table, min_common):
     expected = [row for row in OVERLAPS if row[2] >= min_common]
     assert any(row[2] == min_common for row in expected)
-    assert_rows(overlap.overlapping_pairs(members, min_common), expected)
+    assert_rows(overlap.overlapping_pairs(table, min_common), expected)
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
-def test_jaccard_join_misses_nothing(members, any_size, threshold):
+def test_jaccard_join_misses_nothing(table, threshold):
     expected = [row for row in OVERLAPS if row[3] >= threshold]
     assert any(row[3] == threshold for row in expected)
-    assert_rows(overlap.jaccard_pairs(members, threshold), expected)
+    assert_rows(overlap.jaccard_pairs(table, threshold), expected)
 
 
 def test_an_element_held_by_every_set_is_not_expanded(spark):
@@ -41,24 +53,25 @@ def test_an_element_held_by_every_set_is_not_expanded(spark):
     members = spark.range(200_000).selectExpr(
         "id AS set_id", "explode(array(-1L, id DIV 2)) AS element"
     )
-    assert overlap.overlapping_pairs(members, 2).count() == 100_000
-    assert overlap.jaccard_pairs(members).count() == 100_000
+    table = SetTable.of(members, "set_id", "element")
+    assert overlap.overlapping_pairs(table, 2).count() == 100_000
+    assert overlap.jaccard_pairs(table).count() == 100_000
 
 
-def test_thresholds_are_checked(members):
+def test_thresholds_are_checked(table):
     with pytest.raises(ValueError):
-        overlap.jaccard_pairs(members, 0)
+        overlap.jaccard_pairs(table, 0)
     with pytest.raises(ValueError):
-        overlap.overlapping_pairs(members, 0)
+        overlap.overlapping_pairs(table, 0)
 
 
-def test_given_pairs_are_scored_even_without_members(spark, members, any_size):
+def test_given_pairs_are_scored_even_without_members(spark, table):
     pairs = [(1, 900), (1, 901), (903, 905), (2, 7777), (7777, 8888)]
     expected = []
     for a, b in pairs:
         x, y = SETS.get(a, set()), SETS.get(b, set())
         expected.append((a, b, len(x), len(y), len(x & y), brute_force.jaccard(x, y) if x else None))
-    assert_rows(jaccard.score_pairs(frame(spark, pairs, EDGES), members), expected)
+    assert_rows(jaccard.score_pairs(frame(spark, pairs, EDGES), table), expected)
 
 
 @pytest.mark.parametrize("n_elements", [4, 24])
@@ -69,7 +82,7 @@ def test_nearest_sets_are_exact(spark, any_size, n_elements):
     for a, own in sets.items():
         others = [(-brute_force.jaccard(own, sets[b]), b) for b in sets if b != a and own & sets[b]]
         expected += [(a, rank, b, -score) for rank, (score, b) in enumerate(sorted(others)[:3], 1)]
-    assert_rows(jaccard.nearest_sets(members_of(spark, sets), k=3), expected)
+    assert_rows(jaccard.nearest_sets(table_of(spark, sets), k=3), expected)
 
 
 def test_precision_and_recall(spark):
@@ -89,9 +102,9 @@ def test_banding_finds_every_agreeing_pair(members, any_size):
     assert_rows(candidates.select("a", "b", "n_bands"), expected)
 
 
-def test_candidates_are_verified_exactly(members, any_size):
+def test_candidates_are_verified_exactly(table):
     expected = [(a, b, score) for a, b, _, score in OVERLAPS if score >= 0.5 and agreeing(a, b)]
-    assert_rows(minhash.similar_sets(members, hashes=affine_hashes()), expected)
+    assert_rows(minhash.similar_sets(table, hashes=affine_hashes()), expected)
 
 
 def test_seeded_search_finds_most_pairs_and_all_copies(spark):
@@ -102,7 +115,7 @@ def test_seeded_search_finds_most_pairs_and_all_copies(spark):
         for n in range(4)
     }
     truth = {(a, b, score) for a, b, _, score in brute_force.overlaps(sets) if score >= 0.5}
-    found = set(map(tuple, minhash.similar_sets(members_of(spark, sets)).collect()))
+    found = set(map(tuple, minhash.similar_sets(table_of(spark, sets)).collect()))
     assert {pair for pair in truth if pair[2] == 1} <= found <= truth
     assert len(found) >= 0.75 * len(truth)
 
@@ -122,7 +135,7 @@ def test_sketches_estimate_large_sets_and_know_small_ones(spark):
     sets = {n: set(range(150 * n, 150 * n + 3000)) for n in range(20)}
     sets.update({20: sets[0], 21: {1, 2, 3}, 22: {2, 3, 4}})
     pairs = [(0, n) for n in range(1, 21)] + [(21, 22), (21, 99)]
-    rows = minhash.estimate_jaccard(frame(spark, pairs, EDGES), members_of(spark, sets)).collect()
+    rows = minhash.estimate_jaccard(frame(spark, pairs, EDGES), table_of(spark, sets)).collect()
     errors = {(a, b): abs(estimate - brute_force.jaccard(sets[a], sets[b])) for a, b, estimate in rows}
     assert sorted(errors) == pairs[:-1]
     assert errors[0, 20] == errors[21, 22] == 0
