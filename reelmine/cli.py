@@ -13,7 +13,7 @@ from reelmine.jobs import averages, communities, ingest, patterns, recommenders
 from reelmine.jobs.output import JobOutput
 from reelmine.operators.recommend.evaluation import METRICS
 from reelmine.plans.staging import scratch_scope
-from reelmine.sources import streams
+from reelmine.sources import schemas, streams
 from reelmine.streaming import feeds, posts, ratings
 from reelmine.streaming.job import StreamJob
 
@@ -34,9 +34,9 @@ BATCH_JOBS = {
     "louvain-communities": communities.louvain_communities,
 }
 
-_read_ratings = partial(streams.read_stream, schema=streams.RATING_SCHEMA)
-_read_requests = partial(streams.read_stream, schema=streams.REQUEST_SCHEMA)
-_read_post_lines = partial(streams.read_stream, schema=streams.POST_LINE_SCHEMA)
+_read_ratings = partial(streams.read_stream, schema=schemas.RATINGS)
+_read_requests = partial(streams.read_stream, schema=schemas.PAIRS)
+_read_post_lines = partial(streams.read_stream, schema=schemas.POST_LINES)
 STREAM_JOBS = {
     "stream-averages": (ratings.MovieAverages, _read_ratings),
     "stream-signatures": (ratings.MovieSignatures, _read_ratings),

@@ -61,14 +61,15 @@ def _credits(graph: Graph, roots: DataFrame | None, most_roots: str) -> DataFram
     """``a, b, n_vertices, credit`` for every edge; ``most_roots`` bounds a component's roots."""
 
     def in_tasks(edges: DataFrame) -> DataFrame:
+        cores = edges.sparkSession.sparkContext.defaultParallelism
         roots_per_task = f"greatest({TASK_WORK} / n_edges, {MIN_TASK_ROOTS})"
         copies = (
             paths.mark_roots(edges, roots)
-            .selectExpr("*", f"ceil({most_roots} / {roots_per_task}) AS n_shards")
+            .selectExpr("*", f"least(ceil({most_roots} / {roots_per_task}), {cores}) AS n_shards")
             .selectExpr("*", "explode(sequence(0L, n_shards - 1)) AS shard")
         )
         schema = "a BIGINT, b BIGINT, n_vertices BIGINT, credit DOUBLE"
-        return per_component(copies, _credit_shard, schema, "shard")
+        return per_component(copies, _credit_shard, schema, shard="shard")
 
     def with_joins(edges: DataFrame) -> DataFrame:
         credits = _credit_with_joins(edges, paths.roots_within(edges, roots))

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.plans.blocks import by_block
 from reelmine.plans.skew import lookup_join, parallelism
 from reelmine.plans.staging import stage, stage_counted, stage_measured
 
@@ -195,8 +196,8 @@ class Graph:
 
 
 def per_component(
-    edges: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str, *keys: str
+    edges: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str, shard: str = "0"
 ) -> DataFrame:
-    """Runs ``function`` on the edges of each component, and of each value of any further keys."""
-    spread = edges.repartition(parallelism(edges.sparkSession), "component", *keys)
-    return spread.groupBy("component", *keys).applyInArrow(function, schema)
+    """Runs ``function`` on the edges of each component. Its shards, if any, go to different tasks."""
+    placed = edges.selectExpr("*", f"int((hash(component) >> 1) + {shard}) AS block")
+    return by_block(placed).groupBy("block", "component").applyInArrow(function, schema)

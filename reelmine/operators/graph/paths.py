@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelmine.operators.graph.components import Graph, number_vertices, per_component
 from reelmine.operators.sets import both_directions
+from reelmine.plans.blocks import run_starts
 from reelmine.plans.skew import lookup_join, tiled_join
 from reelmine.plans.staging import stage, stage_counted
 
@@ -40,21 +41,38 @@ class Search:
         self.roots = np.unique(tails[is_root])
 
     def levels(self, roots: np.ndarray, n_paths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Yields ``parent state, child state, edge`` per depth, and fills ``n_paths`` by state."""
+        """Yields ``parent state, child state, edge`` per depth, and fills ``n_paths`` by state.
+
+        Each depth is found from the frontier or from the unreached states, whichever have fewer
+        arcs (Beamer, Asanovic and Patterson, 2012).
+        """
         frontier = np.arange(len(roots)) * len(self.ids) + roots
         n_paths[frontier] = 1
-        while len(frontier):
-            vertices = frontier % len(self.ids)
-            fan_out = self._degrees[vertices]
-            owner = np.repeat(np.arange(len(frontier)), fan_out)
-            arcs = np.arange(len(owner)) + (self._ends[vertices] - np.cumsum(fan_out))[owner]
-            children = (frontier - vertices)[owner] + self._heads[arcs]
-            unseen = np.flatnonzero(n_paths[children] == 0)
-            parents, children = frontier[owner[unseen]], children[unseen]
+        unreached_arcs = len(roots) * len(self._heads)
+        while True:
+            frontier_arcs = self._degrees[frontier % len(self.ids)].sum()
+            unreached_arcs -= frontier_arcs
+            if not unreached_arcs:
+                return
+            if frontier_arcs <= unreached_arcs:
+                parents, children, edges = self._step(frontier, n_paths, to_reached=False)
+            else:
+                unreached = np.flatnonzero(n_paths == 0)
+                children, parents, edges = self._step(unreached, n_paths, to_reached=True)
             np.add.at(n_paths, children, n_paths[parents])
-            yield parents, children, self._edges[arcs[unseen]]
-            ordered = np.sort(children)
-            frontier = ordered[np.diff(ordered, prepend=-1) > 0]
+            yield parents, children, edges
+            frontier = np.sort(children)
+            frontier = frontier[run_starts(frontier)]
+
+    def _step(self, states: np.ndarray, n_paths: np.ndarray, to_reached: bool) -> tuple:
+        """``state, neighbouring state, edge`` for the arcs to reached, or to unreached, states."""
+        vertices = states % len(self.ids)
+        fan_out = self._degrees[vertices]
+        arcs = np.repeat(self._ends[vertices] - np.cumsum(fan_out), fan_out)
+        arcs += np.arange(len(arcs))
+        others = np.repeat(states - vertices, fan_out) + self._heads[arcs]
+        kept = np.flatnonzero((n_paths[others] > 0) == to_reached)
+        return np.repeat(states, fan_out)[kept], others[kept], self._edges[arcs[kept]]
 
 
 def mark_roots(edges: DataFrame, roots: DataFrame | None) -> DataFrame:

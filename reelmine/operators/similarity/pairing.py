@@ -65,38 +65,50 @@ def meetings(
     (elements that the set keeps out as either side), and ``as_x``, which is false if the entry
     counts for the larger side only. ``x`` is the smaller set. Pairs whose sizes or masks rule the
     requirement out never leave the task in which they meet.
+    """
+    blocked = _assign_blocks(entries, keys, block_count(entries.sparkSession, n_entries))
+    id_type = dict(entries.dtypes)["set_id"]
+    schema = f"x {id_type}, y {id_type}, size_x BIGINT, size_y BIGINT, n_deferred INT, n BIGINT"
+    return (
+        map_blocks(blocked, lambda block: _meet(block, keys, required), schema)
+        .groupBy("x", "y", "size_x", "size_y", "n_deferred")
+        .agg(F.expr("sum(n) AS n_meetings"))
+    )
+
 
-    The sets under a crowded key are dealt into groups, and each pair of groups meets in a block
-    of its own, so no task holds more of them than two groups.
+def _assign_blocks(entries: DataFrame, keys: Sequence[str], n_blocks: int) -> DataFrame:
+    """Adds ``block``, ``tile`` and ``as_y``.
+
+    Ordinary keys share blocks. A crowded key is cut into a grid of tiles, each a block of its
+    own, and an entry is copied along its row as ``x`` and down its column as ``y``.
     """
-    crowded = (
+    per_tile = f"{_CENSUS_ONE_IN} / {skew.TILE_ROWS}"
+    grids = (
         entries.where(f"pmod(xxhash64(set_id), {_CENSUS_ONE_IN}) = 0")
         .groupBy(*keys)
-        .agg(F.expr(f"int(ceil(count(*) * {_CENSUS_ONE_IN} / {skew.TILE_ROWS})) AS n_groups"))
-        .where("n_groups > 1")
-        .orderBy(F.desc("n_groups"))
+        .agg(
+            F.expr(f"int(ceil(count_if(as_x) * {per_tile})) AS x_tiles"),
+            F.expr(f"int(ceil(count(*) * {per_tile})) AS y_tiles"),
+        )
+        .where("y_tiles > 1")
+        .orderBy(F.desc("y_tiles"))
         .limit(skew.MAX_HOT_KEYS)
     )
-    place = f"hash({', '.join(keys)}, least(own, other), greatest(own, other))"
-    n_blocks = block_count(entries.sparkSession, n_entries)
-    blocked = (
-        entries.join(F.broadcast(crowded), list(keys), "left")
-        .selectExpr(
-            "*",
-            "pmod(hash(set_id), coalesce(n_groups, 1)) AS own",
-            "explode(sequence(0, coalesce(n_groups, 1) - 1)) AS other",
-        )
+    height, width = "greatest(x_tiles, 1)", "greatest(y_tiles, 1)"
+    row = f"pmod(hash(set_id, 0) + if(copy < {height}, copy, 0L), {height})"
+    column = f"pmod(hash(set_id, 1) + greatest(copy + 1L - {height}, 0), {width})"
+    place = f"hash({', '.join(keys)}, tile)"
+    return (
+        entries.join(F.broadcast(grids), list(keys), "left")
+        .selectExpr("*", f"explode(sequence(0, {height} + if(as_x, {width}, 1) - 2)) AS copy")
         .selectExpr(
-            "* EXCEPT (n_groups)", f"if(n_groups IS NULL, pmod({place}, {n_blocks}), {place}) block"
+            "* EXCEPT (x_tiles, y_tiles, copy, as_x)",
+            f"as_x AND copy = 0 OR copy >= {height} AS as_x",
+            f"copy < {height} AS as_y",
+            f"{row} * {width} + {column} AS tile",
+            f"if(y_tiles IS NULL, pmod({place}, {n_blocks}), {place}) AS block",
         )
     )
-    id_type = dict(entries.dtypes)["set_id"]
-    schema = f"x {id_type}, y {id_type}, size_x BIGINT, size_y BIGINT, n_deferred INT, n BIGINT"
-    return (
-        map_blocks(blocked, lambda block: _meet(block, keys, required), schema)
-        .groupBy("x", "y", "size_x", "size_y", "n_deferred")
-        .agg(F.expr("sum(n) AS n_meetings"))
-    )
 
 
 def _meet(entries: pa.Table, keys: Sequence[str], required: Requirement) -> Iterator[pa.Table]:
@@ -106,17 +118,16 @@ def _meet(entries: pa.Table, keys: Sequence[str], required: Requirement) -> Iter
     size, defer_x, defer_y, *masks = (
         sets[name].to_numpy() for name in ("size", "defer_x", "defer_y", *MASKS)
     )
-    own, other = entries["own"].to_numpy(), entries["other"].to_numpy()
-    tile, _ = dense_codes(*(entries[key].to_numpy() for key in keys), own + other, abs(own - other))
-    listed = np.sort((2 * tile + (own < other)) * n_sets + rank)
+    tile, _ = dense_codes(*(entries[name].to_numpy() for name in (*keys, "tile")))
+    listed = np.sort((tile * n_sets + rank)[entries["as_y"].to_numpy()])
 
     askers = np.flatnonzero(entries["as_x"].to_numpy())
     askers = askers[np.argsort(rank[askers])]
-    opposite, ranks = ((2 * tile + (own > other)) * n_sets)[askers], rank[askers]
+    tiles, ranks = tile[askers] * n_sets, rank[askers]
     p, q = required.min_jaccard.as_integer_ratio()
     too_large = np.searchsorted(size * p, size * q, side="right")
-    first = np.searchsorted(listed, opposite + ranks, side="right")
-    n_partners = np.searchsorted(listed, opposite + too_large[ranks]) - first
+    first = np.searchsorted(listed, tiles + ranks, side="right")
+    n_partners = np.searchsorted(listed, tiles + too_large[ranks]) - first
 
     batch_starts = run_starts(np.cumsum(n_partners) // _BATCH_MEETINGS)
     for batch in np.split(np.arange(len(askers)), batch_starts[1:]):

@@ -48,8 +48,8 @@ def dense_codes(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     codes = np.unique(columns[0], return_inverse=True)[1]
     for column in columns[1:]:
-        values, inner = np.unique(column, return_inverse=True)
-        if len(values) > 1:
+        if (column != column[0]).any():
+            values, inner = np.unique(column, return_inverse=True)
             codes = np.unique(codes * len(values) + inner, return_inverse=True)[1]
     examples = np.empty(codes.max() + 1, dtype=np.int64)
     examples[codes] = np.arange(len(codes))

@@ -10,7 +10,7 @@ from reelmine.plans.staging import scratch_path, stage
 from reelmine.queries.feeds import TOKENS_CTE
 from reelmine.queries.posts import FLAT_POSTS_CTE, leading_hashtags_sql
 from reelmine.queries.similarity import MINHASH_SIGNATURES_SQL
-from reelmine.sources import streams
+from reelmine.sources import schemas, streams
 from reelmine.sources.readers import read_table, table_path
 from reelmine.sources.replay import split_into_deliveries
 from reelmine.streaming import feeds, posts, ratings
@@ -19,17 +19,9 @@ from reelmine.streaming.job import StreamJob
 
 HISTORY_DELIVERIES = 2
 
-_SCHEMAS = {
-    "ratings": streams.RATING_SCHEMA,
-    "heldout_pairs": streams.REQUEST_SCHEMA,
-    "bit_lines": streams.BIT_LINE_SCHEMA,
-    "post_lines": streams.POST_LINE_SCHEMA,
-    "posts": streams.POST_SCHEMA,
-}
-
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return streams.read_stream(spark, table_path(data_dir, table), _SCHEMAS[table])
+    return streams.read_stream(spark, table_path(data_dir, table), schemas.TABLES[table])
 
 
 def _catch_up(job: type[StreamJob], stream: DataFrame, *arguments: str) -> DataFrame:

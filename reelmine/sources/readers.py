@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.sources.lines import parse_interactions, parse_ratings, parse_tags, well_formed
+from reelmine.sources.schemas import TABLES
 
 _CSV_NAME = re.compile(r"\.(csv|txt)(\.\w+)?/*$", re.IGNORECASE)
 _PARQUET_NAME = re.compile(r"\.parquet/*$", re.IGNORECASE)
@@ -20,7 +21,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` from a folder of Parquet tables."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_csv(

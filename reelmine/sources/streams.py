@@ -5,17 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmine.sources import schemas
 from reelmine.sources.filesystem import is_file
 
-RATING_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at BIGINT"
-REQUEST_SCHEMA = "user_id BIGINT, movie_id BIGINT"
-BIT_LINE_SCHEMA = "feed_id BIGINT, line_no BIGINT, raw_line STRING"
-POST_LINE_SCHEMA = "line_id BIGINT, raw_line STRING"
-POST_SCHEMA = (
-    "post_id BIGINT, text STRING, extended_tweet STRUCT<full_text: STRING>, "
-    "entities STRUCT<hashtags: ARRAY<STRUCT<text: STRING>>>"
-)
-
 # Formats that deliver bare lines in a column named ``value``.
 _LINE_FORMATS = ("text", "socket")
 
@@ -44,7 +36,7 @@ def read_bit_stream(
     which orders the pieces that the lines come in. A socket cannot replay lines after a restart.
     """
     if format not in _LINE_FORMATS:
-        return read_stream(spark, source, BIT_LINE_SCHEMA, format, **options)
+        return read_stream(spark, source, schemas.BIT_LINES, format, **options)
     lines = read_stream(spark, source, None, format, **options)
     file_order = ("file_modification_time", "file_path", "file_block_start")
     arrival = "0" if format == "socket" else ", ".join(f"_metadata.{name}" for name in file_order)
@@ -58,7 +50,7 @@ def read_post_stream(
     if format == "json":
         format = "text"
     if format not in _LINE_FORMATS:
-        return read_stream(spark, source, POST_SCHEMA, format, **options)
+        return read_stream(spark, source, schemas.POSTS, format, **options)
     lines = read_stream(spark, source, None, format, **options)
     parsed = parse_posts(lines.selectExpr("value AS raw_line"))
     return parsed.where("post IS NOT NULL").select("post.*")
@@ -73,7 +65,7 @@ def parse_posts(lines: DataFrame) -> DataFrame:
     """
     envelope = F.from_json(
         F.expr("""concat('{"posts":[', raw_line, '],"complete":true}')"""),
-        f"posts ARRAY<STRUCT<{POST_SCHEMA}>>, complete BOOLEAN",
+        f"posts ARRAY<STRUCT<{schemas.POSTS}>>, complete BOOLEAN",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     is_post = "complete AND size(posts) = 1 AND get(posts, 0).post_id IS NOT NULL"

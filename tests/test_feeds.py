@@ -5,7 +5,7 @@ from itertools import accumulate
 import pytest
 
 from reelmine.operators.feeds import bits, dgim, histogram
-from reelmine.sources.streams import BIT_LINE_SCHEMA
+from reelmine.sources import schemas
 from tests import brute_force
 from tests.helpers import assert_rows, frame, odd_bit_lines
 
@@ -15,7 +15,7 @@ BITS = brute_force.feed_bits(LINES)
 
 @pytest.fixture
 def lines(spark):
-    return frame(spark, random.Random(2).sample(LINES, len(LINES)), BIT_LINE_SCHEMA)
+    return frame(spark, random.Random(2).sample(LINES, len(LINES)), schemas.BIT_LINES)
 
 
 def positions(feeds, window):
@@ -27,7 +27,7 @@ def positions(feeds, window):
 
 
 def test_a_trace_by_hand(spark):
-    lines = frame(spark, [(1, 1, " ".join("1" * 7 + "0" * 8))], BIT_LINE_SCHEMA)
+    lines = frame(spark, [(1, 1, " ".join("1" * 7 + "0" * 8))], schemas.BIT_LINES)
     trace = {row.seq: (row.estimate, row.actual) for row in dgim.position_estimates(lines, 8).collect()}
     expected = {1: (1, 1), 3: (2, 3), 6: (5, 6), 7: (5, 7), 11: (5, 4), 12: (2, 3), 15: (0, 0)}
     assert expected.items() <= trace.items()
@@ -52,7 +52,7 @@ def test_a_feed_of_several_full_size_segments(spark):
         for number in range(200)
     ]
     expected = positions(brute_force.feed_bits(rows), 1000)[699::700]
-    estimates = dgim.line_estimates(frame(spark, rows, BIT_LINE_SCHEMA))
+    estimates = dgim.line_estimates(frame(spark, rows, schemas.BIT_LINES))
     assert_rows(estimates.drop("line_no"), expected)
 
 

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from reelmine.operators import posts
-from reelmine.sources.streams import POST_SCHEMA
+from reelmine.sources import schemas
 from tests import brute_force
 from tests.helpers import assert_rows, frame, odd_posts
 
@@ -19,7 +19,7 @@ MATCHES = {
 
 @pytest.fixture
 def flat(spark):
-    return posts.flatten_posts(frame(spark, POSTS, POST_SCHEMA))
+    return posts.flatten_posts(frame(spark, POSTS, schemas.POSTS))
 
 
 @pytest.fixture
@@ -31,7 +31,7 @@ def test_flattening_keeps_every_post(spark, flat):
     expected = [(key, body, len(body), len(body.encode()), tags) for key, body, tags in FLAT]
     assert_rows(flat, expected)
     hollow = [(1, "x", {"full_text": None}, {"hashtags": None}), (2, None, None, {"hashtags": [None]})]
-    assert_rows(posts.flatten_posts(frame(spark, hollow, POST_SCHEMA)), [(1, "x", 1, 1, []), (2, "", 0, 0, [])])
+    assert_rows(posts.flatten_posts(frame(spark, hollow, schemas.POSTS)), [(1, "x", 1, 1, []), (2, "", 0, 0, [])])
 
 
 def test_terms_match_literally_in_any_case(flat, terms, any_size):

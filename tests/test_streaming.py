@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelmine.operators.recommend.als import FactorModel
-from reelmine.sources import streams
+from reelmine.sources import schemas, streams
 from reelmine.sources.replay import split_into_deliveries
 from reelmine.streaming import feeds, posts, ratings
 from reelmine.streaming.tables import BatchTable, KeyedTable
@@ -63,7 +63,7 @@ def test_movie_averages(deliver, any_size):
     for _, movie, rating, _ in RATINGS:
         stars[movie] += [rating] * (rating is not None)
     del stars[None]
-    job = deliver(ratings.MovieAverages, streams.RATING_SCHEMA, thirds(RATINGS))
+    job = deliver(ratings.MovieAverages, schemas.RATINGS, thirds(RATINGS))
     expected = [(movie, len(x), statistics.fmean(x) if x else None) for movie, x in stars.items()]
     assert_rows(job.result(), expected)
 
@@ -73,7 +73,7 @@ def test_movie_signatures(deliver):
     for user, movie, *_ in RATINGS:
         if None not in (user, movie):
             audiences[movie].add(user)
-    job = deliver(ratings.MovieSignatures, streams.RATING_SCHEMA, thirds(RATINGS))
+    job = deliver(ratings.MovieSignatures, schemas.RATINGS, thirds(RATINGS))
     expected = [(movie, brute_force.signature(users)) for movie, users in audiences.items()]
     assert_rows(job.result(), expected)
 
@@ -83,19 +83,19 @@ def test_requests_are_answered_once_each(spark, deliver, tmp_path):
     model = FactorModel(frame(spark, vectors, "kind STRING, id BIGINT, factors ARRAY<DOUBLE>"), 1)
     model.save(f"{tmp_path}/model")
     requests = [[(1, 1), (1, 2), (None, 1)], [(1, 1), (1, 1), (9, 1)], [(1, 3), (1, 9)]]
-    job = deliver(ratings.RequestScoring, streams.REQUEST_SCHEMA, requests, model_path=f"{tmp_path}/model")
+    job = deliver(ratings.RequestScoring, schemas.PAIRS, requests, model_path=f"{tmp_path}/model")
     known = [(1, 1, 3, True, 3.0), (1, 2, 1, True, 5.0), (1, 3, 1, True, 0.0)]
     assert_rows(job.result(), [*known, (9, 1, 1, False, None), (1, 9, 1, False, None)])
 
 
 def test_bits_are_numbered_across_batches(deliver):
-    job = deliver(feeds.BitTokens, streams.BIT_LINE_SCHEMA, lines_in_order())
+    job = deliver(feeds.BitTokens, schemas.BIT_LINES, lines_in_order())
     expected = [(feed, seq, bit) for feed, bits in BITS.items() for seq, bit in enumerate(bits, 1)]
     assert_rows(job.result(), expected)
 
 
 def test_buckets_alone_carry_a_feed_on(deliver, any_size):
-    job = deliver(feeds.WindowBuckets, streams.BIT_LINE_SCHEMA, lines_in_order(), window=WINDOW)
+    job = deliver(feeds.WindowBuckets, schemas.BIT_LINES, lines_in_order(), window=WINDOW)
     final = {feed: brute_force.dgim(bits, WINDOW)[-1][0] for feed, bits in BITS.items()}
     assert_rows(job.result(), [(feed, *bucket) for feed in final for bucket in final[feed]])
 
@@ -107,7 +107,7 @@ def test_window_counts_are_reported_for_feeds_with_new_lines(deliver, any_size):
             report = (feed, len(bits), *brute_force.dgim(bits, WINDOW)[-1][1:])
             reports += [(batch_id, *report)] * (latest.get(feed) != report)
             latest[feed] = report
-    job = deliver(feeds.WindowCounts, streams.BIT_LINE_SCHEMA, deliveries, window=WINDOW)
+    job = deliver(feeds.WindowCounts, schemas.BIT_LINES, deliveries, window=WINDOW)
     assert_rows(job.result(), latest.values())
     assert_rows(job.reports.history(), reports)
 
@@ -131,7 +131,7 @@ def test_bare_text_lines_count_in_order_of_arrival(spark, tmp_path):
 
 def test_late_lines_take_their_place(deliver):
     shuffled = random.Random(7).sample(LINES * 2, 2 * len(LINES))
-    job = deliver(feeds.LateLineWindow, streams.BIT_LINE_SCHEMA, thirds(shuffled), window=WINDOW)
+    job = deliver(feeds.LateLineWindow, schemas.BIT_LINES, thirds(shuffled), window=WINDOW)
     expected = [
         (feed, lines[-1][0], len(BITS[feed][-WINDOW:]), sum(BITS[feed][-WINDOW:]))
         for feed, lines in brute_force.feed_lines(LINES).items()
@@ -147,7 +147,7 @@ def test_json_lines_are_stored_or_quarantined(deliver):
     # Made-up notices and a cut-off line, as a live feed would mix them in.
     others = [(-1, '{"limit":{"track":1}}'), (-2, as_json(POSTS[0])[:-1])]
     lines = [*others, (-3, ""), (-4, "  "), *enumerate(map(as_json, POSTS))]
-    job = deliver(posts.PostIngest, streams.POST_LINE_SCHEMA, thirds(lines))
+    job = deliver(posts.PostIngest, schemas.POST_LINES, thirds(lines))
     expected = [(n, key, body, len(body.encode()), tags) for n, (key, body, tags) in enumerate(FLAT)]
     assert_rows(job.result(), expected)
     assert_rows(job.quarantine.history().drop("batch_id"), others)
@@ -155,14 +155,14 @@ def test_json_lines_are_stored_or_quarantined(deliver):
 
 def test_running_stats_count_every_delivery(deliver):
     kept = [post for post in FLAT if "#" in post[1] or "california" in post[1].lower()]
-    job = deliver(posts.RunningStats, streams.POST_SCHEMA, thirds(POSTS))
+    job = deliver(posts.RunningStats, schemas.POSTS, thirds(POSTS))
     mean_chars = statistics.fmean(len(body) for _, body, _ in kept)
     assert_rows(job.result(), [(len(kept), brute_force.mean_bytes(kept), mean_chars)])
     assert job.reports.history().count() == 3
 
 
 def test_hashtag_counts_and_their_leaders(deliver, any_size):
-    job = deliver(posts.HashtagCounts, streams.POST_SCHEMA, [POSTS[:70], POSTS[70:71], POSTS[71:]])
+    job = deliver(posts.HashtagCounts, schemas.POSTS, [POSTS[:70], POSTS[70:71], POSTS[71:]])
     assert_rows(job.result(), Counter(tag for *_, tags in FLAT for tag in tags).items())
     leaders = [
         (batch_id, *leader)
@@ -173,7 +173,7 @@ def test_hashtag_counts_and_their_leaders(deliver, any_size):
 
 
 def test_a_streamed_sample_equals_one_taken_at_once(deliver):
-    job = deliver(posts.PostSample, streams.POST_SCHEMA, thirds(POSTS), size=10)
+    job = deliver(posts.PostSample, schemas.POSTS, thirds(POSTS), size=10)
     expected = [(slot, *post[:2]) for slot, post in enumerate(brute_force.sample(FLAT, 10), 1)]
     assert_rows(job.result(), expected)
     assert job.samples.history().count() == 30
@@ -182,7 +182,7 @@ def test_a_streamed_sample_equals_one_taken_at_once(deliver):
 def test_sample_reports(deliver):
     kept = [post for post in FLAT if "games" in post[1].lower()]
     drawn = brute_force.sample(kept, 10)
-    job = deliver(posts.SampleReport, streams.POST_SCHEMA, [[], *thirds(POSTS)], size=10)
+    job = deliver(posts.SampleReport, schemas.POSTS, [[], *thirds(POSTS)], size=10)
     figures = len(kept), brute_force.mean_bytes(drawn)
     assert_rows(job.result(), [(*leader, *figures) for leader in brute_force.leading_hashtags(drawn)])
     assert job.reports.history().count() == 4
