@@ -12,6 +12,7 @@ from reelmine.operators.graph.louvain import louvain
 from reelmine.operators.graph.partitions import modularity
 from reelmine.operators.similarity.overlap import MIN_COMMON, cooccurrence_graph
 from reelmine.operators.similarity.table import SetTable
+from reelmine.plans.concurrency import concurrently
 from reelmine.plans.staging import write_table
 from reelmine.sources.readers import read_interactions
 from reelmine.sources.writers import write_communities, write_scored_pairs
@@ -25,9 +26,13 @@ def _user_graph(spark: SparkSession, ratings_path: str, min_common: int) -> Grap
 def _publish(graph: Graph, partition: DataFrame, output: str) -> JobOutput:
     stored = write_table(partition.toDF("user_id", "community"), f"{output}/table")
     partition = stored.toDF("vertex", "community")
-    write_communities(partition, f"{output}/text")
-    report = modularity(graph.edges, partition).select("n_communities", "modularity")
-    return JobOutput(stored, write_report(report, output))
+    quality = modularity(graph.edges, partition).select("n_communities", "modularity")
+    report, _ = concurrently(
+        stored.sparkSession,
+        lambda: write_report(quality, output),
+        lambda: write_communities(partition, f"{output}/text"),
+    )
+    return JobOutput(stored, report)
 
 
 def betweenness(

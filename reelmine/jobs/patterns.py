@@ -6,16 +6,16 @@ from pyspark.sql import SparkSession
 
 from reelmine.jobs.output import JobOutput
 from reelmine.operators.itemsets.mining import frequent_itemsets
-from reelmine.operators.itemsets.support import count_baskets, support_for_share, to_baskets
+from reelmine.operators.itemsets.support import items_and_basket_count, support_for_share
 from reelmine.operators.similarity.minhash import similar_sets
 from reelmine.operators.similarity.overlap import jaccard_pairs
 from reelmine.operators.similarity.table import SetTable
-from reelmine.plans.staging import stage, write_table
+from reelmine.plans.staging import write_table
 from reelmine.sources.readers import read_interactions
 from reelmine.sources.writers import write_itemsets, write_scored_pairs, write_sorted_csv
 
-# The basket and item columns of each case: sets of movies, and groups of users.
-CASES = {1: ("user_id", "movie_id"), 2: ("movie_id", "user_id")}
+# The item and basket columns of each case: sets of movies, and groups of users.
+CASES = {1: ("movie_id", "user_id"), 2: ("user_id", "movie_id")}
 
 
 def frequent_sets(
@@ -33,10 +33,13 @@ def frequent_sets(
     """
     if case not in CASES:
         raise ValueError("case must be 1, for sets of movies, or 2, for groups of users")
-    baskets = stage(to_baskets(read_interactions(spark, ratings_path, False), *CASES[case]))
+    ratings = read_interactions(spark, ratings_path, with_rating=False)
     if min_share:
-        support = support_for_share(count_baskets(baskets), min_share, support)
-    itemsets = write_table(frequent_itemsets(baskets, support, method), f"{output}/table")
+        items, n_baskets = items_and_basket_count(ratings, *CASES[case])
+        support = support_for_share(n_baskets, min_share, support)
+    else:
+        items = SetTable.of(ratings, *CASES[case])
+    itemsets = write_table(frequent_itemsets(items, support, method), f"{output}/table")
     write_itemsets(itemsets, f"{output}/text")
     return JobOutput(itemsets)
 

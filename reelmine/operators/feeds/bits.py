@@ -58,7 +58,8 @@ def cut_segments(numbered: DataFrame, window: int) -> DataFrame:
     joined = "array_join(sort_array(collect_list(struct(seq, piece))).piece, '')"
     ends_here = f"(seq - 1) DIV {SEGMENT_BITS} = segment"
     n_own = f"least({SEGMENT_BITS}, max(seq_total - start))"
-    return pieces.groupBy("feed_id", "segment").agg(
+    spread = pieces.repartition(parallelism(numbered.sparkSession), "feed_id", "segment")
+    return spread.groupBy("feed_id", "segment").agg(
         F.expr("max(start) AS start"),
         F.expr(f"max(seq_total - start) <= {SEGMENT_BITS} AS is_last"),
         F.expr(f"lpad({joined}, {window} + {n_own}, '0') AS bits"),
@@ -76,7 +77,6 @@ def sliding_counts(lines: DataFrame, window: int = WINDOW) -> DataFrame:
     so_far = "PARTITION BY feed_id, segment ORDER BY seq ROWS UNBOUNDED PRECEDING"
     return (
         cut_segments(number_runs(bit_runs(lines)), window)
-        .repartition(parallelism(lines.sparkSession), "feed_id", "segment")
         .withColumn("at_start", count_ones(f"left(bits, {window})"))
         .selectExpr("*", f"posexplode({steps}) AS (index, step)")
         .selectExpr(

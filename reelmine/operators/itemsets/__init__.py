@@ -1,5 +1,6 @@
 """Frequent itemsets over baskets.
 
-``baskets`` has one distinct ``basket, item`` row per member and should be a stored table. Support
-is an absolute number of baskets. Itemsets are returned as ``items`` (ascending) and ``support``.
+Baskets are held in vertical form: ``items`` is a `reelmine.operators.similarity.table.SetTable`
+with one set per item, whose elements are the baskets that hold it. Support is an absolute number
+of baskets. Itemsets are returned as ``items`` (ascending) and ``support``.
 """

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmine.operators.itemsets.chunks import count_in_chunks
 from reelmine.operators.itemsets.mining import candidate_itemsets
+from reelmine.operators.itemsets.support import basket_rows
+from reelmine.operators.similarity.table import SetTable
 from reelmine.plans.skew import lookup_join
 from reelmine.plans.staging import stage_counted
 
@@ -39,7 +41,7 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float
     ).where(f"confidence >= {min_confidence}D")
 
 
-def level_counts(itemsets: DataFrame, baskets: DataFrame) -> DataFrame:
+def level_counts(itemsets: DataFrame, items: SetTable) -> DataFrame:
     """``size, n_candidates, n_frequent`` as textbook A-Priori would meet them.
 
     ``n`` frequent sets with the same prefix make ``n (n - 1) / 2`` candidates, so the candidates
@@ -51,7 +53,7 @@ def level_counts(itemsets: DataFrame, baskets: DataFrame) -> DataFrame:
     tallies = siblings.selectExpr(
         """stack(2, size(prefix) + 1, 0L, n,
                     size(prefix) + 2, n * (n - 1) DIV 2, 0L) AS (size, n_candidates, n_frequent)"""
-    ).union(baskets.select("item").distinct().selectExpr("1", "1L", "0L"))
+    ).union(items.sets.selectExpr("1", "1L", "0L"))
     return (
         tallies.groupBy("size")
         .agg(F.expr("sum(n_candidates) AS n_candidates"), F.expr("sum(n_frequent) AS n_frequent"))
@@ -59,7 +61,7 @@ def level_counts(itemsets: DataFrame, baskets: DataFrame) -> DataFrame:
     )
 
 
-def counted_candidates(itemsets: DataFrame, baskets: DataFrame, size: int) -> DataFrame:
+def counted_candidates(itemsets: DataFrame, items: SetTable, size: int) -> DataFrame:
     """``items, all_subsets_frequent, support`` for every candidate of a size, frequent or not."""
     level = itemsets.where(f"size(items) = {size - 1}")
     subsets = (
@@ -72,6 +74,6 @@ def counted_candidates(itemsets: DataFrame, baskets: DataFrame, size: int) -> Da
         .groupBy("items")
         .agg(F.expr(f"count(*) = {size} AS all_subsets_frequent"))
     )
-    singles = itemsets.where("size(items) = 1").selectExpr("items[0] AS item")
-    rows, n_rows = stage_counted(lookup_join(baskets, item=singles))
-    return count_in_chunks(rows, n_rows, candidates, n_candidates)
+    singles = itemsets.where("size(items) = 1")
+    least, n_rows = singles.selectExpr("coalesce(min(support), 1)", "coalesce(sum(support), 0)").first()
+    return count_in_chunks(basket_rows(items, least), n_rows, candidates, n_candidates)

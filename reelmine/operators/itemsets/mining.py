@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmine.operators.itemsets import chunks
 from reelmine.operators.itemsets.chunks import itemset_schema, itemset_table, mine_rows
-from reelmine.operators.itemsets.support import baskets_holding, frequent_items
+from reelmine.operators.itemsets.support import basket_rows, baskets_holding, frequent_items
 from reelmine.operators.similarity.overlap import overlapping_pairs
 from reelmine.operators.similarity.table import SetTable
 from reelmine.plans.blocks import map_blocks
@@ -33,16 +33,23 @@ FP_GROWTH_MAX_ITEMS = 100_000
 
 @dataclass(frozen=True)
 class _FirstLevel:
-    """The frequent ``items`` with their support, and the basket ``rows`` that hold them."""
+    """The frequent ``items``, their number, and the number of basket rows that hold them."""
 
-    items: DataFrame
-    rows: DataFrame
+    items: SetTable
     n_items: int
     n_rows: int
     min_support: int
 
+    @property
+    def rows(self) -> DataFrame:
+        return basket_rows(self.items)
 
-def frequent_itemsets(baskets: DataFrame, min_support: int, method: str = "son") -> DataFrame:
+    @property
+    def supports(self) -> DataFrame:
+        return frequent_items(self.items, self.min_support)
+
+
+def frequent_itemsets(items: SetTable, min_support: int, method: str = "son") -> DataFrame:
     """``items, support`` for every non-empty set in ``min_support`` baskets or more.
 
     All methods give the same rows:
@@ -59,16 +66,14 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, method: str = "son")
         raise ValueError("min_support must be at least 1")
     if method not in _METHODS:
         raise ValueError(f"method must be one of {', '.join(_METHODS)}")
-    items, measured = stage_measured(
-        frequent_items(baskets, min_support), n_items="count(*)", n_rows="coalesce(sum(support), 0)"
-    )
-    rows = lookup_join(baskets, item=items.select("item"))
-    first = _FirstLevel(items, rows, min_support=min_support, **measured)
+    supports = frequent_items(items, min_support)
+    n_items, n_rows = supports.selectExpr("count(*)", "coalesce(sum(support), 0)").first()
+    first = _FirstLevel(items.at_least(min_support), n_items, n_rows, min_support)
     return _METHODS[method](first) if first.n_items > 1 else _singletons(first)
 
 
 def _singletons(first: _FirstLevel) -> DataFrame:
-    return first.items.selectExpr("array(item) AS items", "support")
+    return first.supports.selectExpr("array(item) AS items", "support")
 
 
 def _son(first: _FirstLevel) -> DataFrame:
@@ -136,8 +141,8 @@ def _apriori(first: _FirstLevel) -> DataFrame:
     given prefix depend only on the baskets of that prefix. As soon as those fit in a task, the
     task finishes the branch, and only the heavy prefixes go on to another level of joins.
     """
-    rows = stage(first.rows)
-    pairs = _frequent_pairs(rows, first)
+    rows = first.rows
+    pairs = _frequent_pairs(first)
     found = [_singletons(first)]
     level = pairs
     while True:
@@ -155,10 +160,10 @@ def _apriori(first: _FirstLevel) -> DataFrame:
         level = _next_level(rows, branches.where(f"NOT {fits_a_task}"), pairs, first.min_support)
 
 
-def _frequent_pairs(rows: DataFrame, first: _FirstLevel) -> DataFrame:
-    pairs = overlapping_pairs(SetTable.of(rows, "item", "basket"), first.min_support)
+def _frequent_pairs(first: _FirstLevel) -> DataFrame:
+    pairs = overlapping_pairs(first.items, first.min_support)
     for side in "ab":
-        ranked = first.items.selectExpr(f"item AS {side}", f"struct(support, item) AS ranked_{side}")
+        ranked = first.supports.selectExpr(f"item AS {side}", f"struct(support, item) AS ranked_{side}")
         pairs = pairs.join(ranked, side)
     return stage(
         pairs.selectExpr("sort_array(array(ranked_a, ranked_b)) AS items", "n_common AS support")
@@ -216,17 +221,16 @@ _METHODS = {"son": _son, "apriori": _apriori, "fpgrowth": _fp_growth}
 
 
 def sampled_itemsets(
-    baskets: DataFrame, n_baskets: int, min_support: int, sample_size: int = 200_000, seed: int = 0
+    rows: DataFrame, n_baskets: int, min_support: int, sample_size: int = 200_000, seed: int = 0
 ) -> DataFrame:
     """``items, support_estimate`` for the sets that look frequent in a sample of the baskets.
 
-    The relative standard error is one over the square root of a set's support in the sample:
-    about 3% for a set in one basket of 200 at the default size. Fewer baskets are used whole.
+    ``rows`` are raw ``basket, item`` rows, of which only the sample is shuffled. The relative
+    standard error is one over the square root of a set's support in the sample: about 3% for a
+    set in one basket of 200 at the default size. Fewer baskets than that size are used whole.
     """
     share = min(1.0, sample_size / max(n_baskets, 1))
-    sample = baskets
-    if share < 1:
-        drawn = f"shiftrightunsigned(xxhash64('sample', {seed}L, basket), 1) < {int(share * 2**63)}"
-        sample = stage(baskets.where(drawn))
+    lot = f"shiftrightunsigned(xxhash64('sample', {seed}L, basket), 2)"
+    sample = SetTable.of(rows.where(f"{lot} < {int(share * 2**62)}"), "item", "basket")
     itemsets = frequent_itemsets(sample, math.ceil(min_support * share))
     return itemsets.selectExpr("items", f"support / {share}D AS support_estimate")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.operators.itemsets import chunks
-from reelmine.operators.sets import memberships
+from reelmine.operators.similarity.table import SetTable
+from reelmine.plans.concurrency import concurrently
 from reelmine.plans.skew import lookup_join, tiled_join
 from reelmine.plans.staging import stage, stage_measured
 
@@ -17,14 +19,23 @@ from reelmine.plans.staging import stage, stage_measured
 COMMON_PER_CHUNK = 64
 
 
-def to_baskets(df: DataFrame, basket: str, item: str) -> DataFrame:
-    """The distinct ``basket, item`` rows of two columns, without nulls."""
-    return memberships(df, basket, item).toDF("basket", "item")
+def basket_rows(items: SetTable, min_support: int = 1) -> DataFrame:
+    """``basket, item`` for the items in ``min_support`` baskets or more."""
+    return items.at_least(min_support).members().selectExpr("element AS basket", "set_id AS item")
 
 
-def count_baskets(baskets: DataFrame) -> int:
-    """The number of different baskets."""
-    return baskets.select("basket").distinct().count()
+def count_baskets(df: DataFrame, item: str, basket: str) -> int:
+    """The number of different baskets that have an item, from raw rows."""
+    filled = df.where(f"{item} IS NOT NULL AND {basket} IS NOT NULL")
+    return filled.select(basket).distinct().count()
+
+
+def items_and_basket_count(df: DataFrame, item: str, basket: str) -> tuple[SetTable, int]:
+    """The vertical form of raw rows, and `count_baskets` of them."""
+    items, n_baskets = concurrently(
+        df.sparkSession, partial(SetTable.of, df, item, basket), partial(count_baskets, df, item, basket)
+    )
+    return items, n_baskets
 
 
 def support_for_share(n_baskets: int, share: float, at_least: int) -> int:
@@ -32,22 +43,21 @@ def support_for_share(n_baskets: int, share: float, at_least: int) -> int:
     return max(at_least, math.ceil(Fraction(str(share)) * n_baskets))
 
 
-def frequent_items(baskets: DataFrame, min_support: int) -> DataFrame:
+def frequent_items(items: SetTable, min_support: int) -> DataFrame:
     """``item, support`` for the items in ``min_support`` baskets or more."""
-    supports = baskets.groupBy("item").agg(F.expr("count(*) AS support"))
-    return supports.where(f"support >= {min_support}")
+    return items.at_least(min_support).sets.selectExpr("set_id AS item", "size AS support")
 
 
-def baskets_holding(baskets: DataFrame, anchors: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_id, basket`` for every basket that holds all the items of a set.
+def baskets_holding(rows: DataFrame, anchors: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set_id, basket`` for every basket of the `basket_rows` that holds all the items of a set.
 
     ``wanted`` lists the ``set_id, item`` members. ``anchors`` gives each set's ``size`` and one
     ``item`` of it, best the rarest: only the baskets of that item are examined.
     """
-    examined = tiled_join(baskets, anchors.select("set_id", "size", "item"), "item").drop("item")
+    examined = tiled_join(rows, anchors.select("set_id", "size", "item"), "item").drop("item")
     return (
         examined.join(wanted.select("set_id", "item"), "set_id")
-        .join(baskets, ["basket", "item"], "left_semi")
+        .join(rows, ["basket", "item"], "left_semi")
         .groupBy("set_id", "size", "basket")
         .agg(F.expr("count(*) AS n_held"))
         .where("n_held = size")
@@ -67,42 +77,41 @@ def _describe_sets(wanted: DataFrame, supports: DataFrame) -> DataFrame:
     )
 
 
-def itemset_baskets(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
+def itemset_baskets(items: SetTable, itemsets: DataFrame) -> DataFrame:
     """``items, basket`` for every basket that holds one of the distinct ``itemsets``."""
     wanted = stage(itemsets.selectExpr("items AS set_id", "explode(items) AS item"))
-    anchors = _describe_sets(wanted, frequent_items(baskets, 1))
-    return baskets_holding(baskets, stage(anchors), wanted).toDF("items", "basket")
+    anchors = _describe_sets(wanted, frequent_items(items, 1))
+    return baskets_holding(basket_rows(items), stage(anchors), wanted).toDF("items", "basket")
 
 
-def itemset_support(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
+def itemset_support(items: SetTable, wanted: DataFrame) -> DataFrame:
     """``set_id, size, support`` for sets given as distinct ``set_id, item`` rows.
 
     Equal sets, recognised by a 192-bit digest, are counted once. A set with a rare item is
     checked against that item's baskets only. A set of common items would touch a large share of
     all baskets that way, and is counted with bitsets instead.
     """
-    supports, measured = stage_measured(frequent_items(baskets, 1), n_rows="sum(support)")
-    n_rows = measured["n_rows"] or 0
-    common_from = COMMON_PER_CHUNK * max(1, math.ceil(n_rows / chunks.CHUNK_ROWS))
+    common_from = COMMON_PER_CHUNK * max(1, math.ceil(items.n_members / chunks.CHUNK_ROWS))
     is_common = f"item_support >= {common_from}"
-    sets, measured = stage_measured(_describe_sets(wanted, supports), n=f"count_if({is_common})")
+    sets, measured = stage_measured(
+        _describe_sets(wanted, frequent_items(items, 1)), n_common=f"count_if({is_common})"
+    )
     distinct = sets.groupBy("digest", "size", "item_support").agg(
         F.expr("min(set_id) AS set_id"), F.expr("min(item) AS item")
     )
 
     by_lookup = (
-        baskets_holding(baskets, distinct.where(f"NOT {is_common}"), wanted)
+        baskets_holding(basket_rows(items), distinct.where(f"NOT {is_common}"), wanted)
         .groupBy("set_id")
         .agg(F.expr("count(*) AS support"))
     )
-    common_items = supports.where(f"support >= {common_from}").select("item")
     common_sets = (
         lookup_join(wanted, set_id=distinct.where(is_common).select("set_id"))
         .groupBy("set_id")
         .agg(F.expr("sort_array(collect_list(item)) AS items"))
     )
     by_bitsets = chunks.count_in_chunks(
-        lookup_join(baskets, item=common_items), n_rows, common_sets, measured["n"]
+        basket_rows(items, common_from), items.n_members, common_sets, measured["n_common"]
     )
 
     counted = by_lookup.union(by_bitsets.drop("items")).join(sets, "set_id")

@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.plans.concurrency import concurrently
 from reelmine.plans.skew import lookup_join, tiled_join
-from reelmine.plans.staging import stage_measured
+from reelmine.plans.staging import stage, stage_measured
 
 # Buckets are split until a signature is compared with no more than this many others on average.
 LARGE_BUCKET = 500
@@ -98,14 +99,16 @@ def sweep_bands(
     distinct = signatures.groupBy("signature").agg(
         F.expr("min(set_id) AS set_id"), F.expr("count(*) AS copies")
     )
+    similar, counts = concurrently(
+        signatures.sparkSession, lambda: stage(similar), lambda: _pair_counts(distinct, length)
+    )
     true_pairs = lookup_join(
         similar,
         a=signatures.selectExpr("set_id AS a", "signature AS signature_a"),
         b=signatures.selectExpr("set_id AS b", "signature AS signature_b"),
     )
     tallies = (
-        _pair_counts(distinct, length)
-        .selectExpr("'bucket' AS kind", "fixed", "earlier", "n_pairs")
+        counts.selectExpr("'bucket' AS kind", "fixed", "earlier", "n_pairs")
         .union(distinct.selectExpr("'equal'", "0L", "0L", "copies * (copies - 1) DIV 2"))
         .union(true_pairs.selectExpr("'similar'", _agreement(length), "0L", "1L"))
         .groupBy("kind", "fixed", "earlier")

@@ -19,31 +19,28 @@ from reelmine.plans.skew import lookup_join
 from reelmine.plans.staging import stage
 
 
-def smaller_first(pairs: DataFrame, table: SetTable) -> DataFrame:
-    """Adds ``size_a, size_b`` to ``a, b`` pairs, and the ``x, y, size_y`` to intersect them by."""
-    sizes = {end: table.sets.selectExpr(f"set_id AS {end}", f"size AS known_{end}") for end in "ab"}
-    return lookup_join(pairs, "left", **sizes).selectExpr(
-        *pairs.columns,
-        "coalesce(known_a, 0) AS size_a",
-        "coalesce(known_b, 0) AS size_b",
-        "if(size_a <= size_b, a, b) AS x",
-        "if(size_a <= size_b, b, a) AS y",
-        "greatest(size_a, size_b) AS size_y",
-    )
-
-
 def score_pairs(pairs: DataFrame, table: SetTable) -> DataFrame:
     """``a, b, size_a, size_b, n_common, similarity`` for each of the distinct ``pairs``.
 
     An unknown set is empty, and the similarity of two empty sets is null.
     """
-    sized, pair = stage(smaller_first(pairs, table)), ["a", "b", "size_a", "size_b"]
+    sizes = {end: table.sets.selectExpr(f"set_id AS {end}", f"size AS known_{end}") for end in "ab"}
+    sized = stage(
+        lookup_join(pairs, "left", **sizes).selectExpr(
+            "a",
+            "b",
+            "coalesce(known_a, 0) AS size_a",
+            "coalesce(known_b, 0) AS size_b",
+            "if(size_a <= size_b, a, b) AS x",
+            "if(size_a <= size_b, b, a) AS y",
+            "greatest(size_a, size_b) AS size_y",
+        )
+    )
+    with_empty_set = sized.where("size_a = 0 OR size_b = 0").selectExpr("*", "0L AS n_shared")
     return (
-        table.intersect(sized)
-        .selectExpr(*pair, "size(shared) AS n")
-        .union(sized.selectExpr(*pair, "0"))
-        .groupBy(*pair)
-        .agg(F.expr("sum(n) AS n_common"))
+        table.count_shared(sized)
+        .union(with_empty_set)
+        .selectExpr("a", "b", "size_a", "size_b", "n_shared AS n_common")
         .selectExpr("*", "try_divide(n_common, size_a + size_b - n_common) AS similarity")
     )
 
@@ -77,7 +74,7 @@ def _smallest_neighbours(table: SetTable, k: int) -> DataFrame:
         .agg(F.expr("collect_list(struct(size, set_id)) AS holders"))
         .where("size(holders) > 1")
     )
-    n_blocks = block_count(holders.sparkSession, table.approximate_rows * k)
+    n_blocks = block_count(holders.sparkSession, table.n_members * k)
     offers = lookup_join(table.members("size", "part"), element=stage(holders)).selectExpr(
         "set_id", "size", "holders", f"pmod(hash(set_id, part), {n_blocks}) AS block"
     )

@@ -3,29 +3,24 @@
 Joining sets on their elements would pair up everyone who holds a popular one. So each set
 *defers* its most popular elements: it keeps them out of the join, but never so many that they
 alone could reach the required overlap. Every qualifying pair thus still meets on some rarer
-element (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). The join counts those, and the
-deferred elements are then looked up for the pairs that can still qualify. No pair is lost.
+element (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). The join counts a pair's rare
+elements, and the popular ones are then intersected if it can still qualify. No pair is lost.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmine.operators.similarity.pairing import Requirement, meetings
-from reelmine.operators.similarity.table import MASKS, SetTable
+from reelmine.operators.similarity.table import MASKS, POPULAR_BOUND, SetTable
 
 # The shared elements that link two sets in a co-occurrence graph, by default.
 MIN_COMMON = 9
-# The most elements that one set defers; its others, popular or not, take part in the join.
-MAX_DEFERRED = 32
 
 
 def overlapping_pairs(table: SetTable, min_common: int) -> DataFrame:
     """``a < b, n_common, similarity`` for all sets that share ``min_common`` elements or more."""
-    if min_common < 1:
-        raise ValueError("min_common must be at least 1")
-    return _overlap_join(table, Requirement(min_common))
+    return _overlap_join(table, Requirement.of_overlap(min_common))
 
 
 def cooccurrence_graph(table: SetTable, min_common: int = MIN_COMMON) -> DataFrame:
@@ -38,75 +33,40 @@ def jaccard_pairs(table: SetTable, threshold: float = 0.5) -> DataFrame:
     return _overlap_join(table, Requirement.of_jaccard(threshold))
 
 
-def qualifying(counted: DataFrame, required: Requirement) -> DataFrame:
-    """``a < b, n_common, similarity`` from ``x, y, size_x, size_y, n_common`` where it suffices."""
-    return counted.where(f"n_common >= {required.between('size_x', 'size_y')}").selectExpr(
-        "least(x, y) AS a",
-        "greatest(x, y) AS b",
-        "n_common",
-        "n_common / (size_x + size_y - n_common) AS similarity",
-    )
-
-
-def _overlap_join(table: SetTable, required: Requirement) -> DataFrame:
-    # A set defers from its head, and can defer more as the smaller side of a pair than as the
-    # larger. The few sets that are split into parts have no head.
-    parts = table.parts.where(f"size >= {required.min_common}").selectExpr(
-        "*",
-        f"if(is_split, 0, least(n_popular, {MAX_DEFERRED})) AS n_head",
-        f"int(least(n_head, {required.between('size', 'size')} - 1)) AS defer_x",
-        f"int(least(n_head, {required.with_any_smaller('size')} - 1)) AS defer_y",
-    )
-    described = ["set_id", "size", *MASKS, "defer_x", "defer_y"]
+def candidate_pairs(table: SetTable, required: Requirement) -> DataFrame:
+    """The `meetings` that include every qualifying pair, with its rare elements as ``weight``."""
+    # A set can defer more as the smaller side of a pair than as the larger. The few sets that are
+    # split into parts defer nothing.
+    deferrable = "if(is_split, 0, n_popular)"
+    described = ["set_id", "size", "popular", *MASKS]
     entries = (
-        parts.selectExpr(*described, "posexplode(elements) AS (place, element)")
+        table.at_least(required.min_common)
+        .parts.selectExpr(
+            "*",
+            f"{POPULAR_BOUND} AS popular",
+            f"least({deferrable}, {required.between('size', 'size')} - 1) AS defer_x",
+            f"least({deferrable}, {required.with_any_smaller('size')} - 1) AS defer_y",
+        )
+        .selectExpr("*", "posexplode(elements) AS (place, element)")
         .where("place >= defer_y")
-        .selectExpr(*described, "element", "place >= defer_x AS as_x")
+        .selectExpr(*described, "element", "place >= defer_x AS as_x", "place >= n_popular counts")
     )
-    candidates = meetings(entries, ["element"], table.approximate_rows, required).where(
-        f"n_meetings + n_deferred >= {required.between('size_x', 'size_y')}"
+    return meetings(entries, ["element"], table.n_members, required).where(
+        f"weight + least(popular_x, popular_y) >= {required.between('size_x', 'size_y')}"
     )
-    return qualifying(_add_deferred(candidates, parts, required), required)
-
 
-def _add_deferred(candidates: DataFrame, parts: DataFrame, required: Requirement) -> DataFrame:
-    """Completes ``n_common`` with the deferred elements that the other set holds.
 
-    Those are in the other set's head, unless it has more popular elements than that, in which
-    case they are looked up. The joins read plain shuffles on both sides, which lets adaptive
-    execution split their hot keys.
-    """
-    heads = parts.where("is_first").selectExpr(
-        "set_id", "slice(elements, 1, n_head)", "is_split OR n_popular > n_head", "defer_x", "defer_y"
-    )
-    for side, unused in (("x", "defer_y"), ("y", "defer_x")):
-        named = heads.toDF(side, f"head_{side}", f"more_{side}", "defer_x", "defer_y")
-        candidates = candidates.join(named.drop(unused), side)
-
-    def found(side: str, other: str) -> str:
-        in_head = f"size(array_intersect(slice(head_{side}, 1, defer_{side}), head_{other}))"
-        return f"if(defer_{side} = 0 OR size(head_{other}) = 0, 0, {in_head})"
-
-    def sought(side: str, other: str) -> str:
-        unseen = f"array_except(slice(head_{side}, 1, defer_{side}), head_{other})"
-        return f"if(more_{other}, {unseen}, array()) AS in_{other}"
-
-    # Both sets defer from the top of one order, so what one of them finds includes the other's.
-    in_heads = f"greatest({found('x', 'y')}, {found('y', 'x')})"
-    needed = required.between("size_x", "size_y")
-    pair = ["x", "y", "size_x", "size_y", "n_known"]
-    lookups = (
-        candidates.selectExpr("*", f"n_meetings + {in_heads} AS n_known")
-        .where(f"n_known + if(more_x OR more_y, n_deferred, 0) >= {needed}")
-        .selectExpr(*pair, sought("x", "y"), sought("y", "x"))
-        .selectExpr(*pair, "in_y", "posexplode_outer(concat(in_y, in_x)) AS (place, element)")
-        .selectExpr(*pair, "if(place < size(in_y), y, x) AS set_id", "element")
-    )
-    beyond_heads = parts.where("n_popular > n_head").selectExpr(
-        "set_id", "explode(slice(elements, n_head + 1, n_popular - n_head)) AS element", "true held"
-    )
-    return (
-        lookups.join(beyond_heads, ["set_id", "element"], "left")
-        .groupBy(*pair)
-        .agg(F.expr("n_known + count(held) AS n_common"))
+def qualifying(counted: DataFrame, n_common: str, required: Requirement) -> DataFrame:
+    """``a < b, n_common, similarity`` for the `meetings` whose overlap, given as SQL, suffices."""
+    return counted.where(f"{n_common} >= {required.between('size_x', 'size_y')}").selectExpr(
+        "least(x, y) AS a",
+        "greatest(x, y) AS b",
+        f"bigint({n_common}) AS n_common",
+        "n_common / (size_x + size_y - n_common) AS similarity",
     )
+
+
+def _overlap_join(table: SetTable, required: Requirement) -> DataFrame:
+    popular = table.at_least(required.min_common).popular_only()
+    counted = popular.count_shared(candidate_pairs(table, required), "popular_y")
+    return qualifying(counted, "weight + n_shared", required)

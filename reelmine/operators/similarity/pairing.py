@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ _CENSUS_ONE_IN = 16
 # Meetings that a task screens at a time.
 _BATCH_MEETINGS = 500_000
 
+_DESCRIPTION = ("size", "popular")
+
 
 @dataclass(frozen=True)
 class Requirement:
@@ -28,6 +31,12 @@ class Requirement:
     min_common: int = 1
     min_jaccard: Fraction = Fraction(0)
 
+    @classmethod
+    def of_overlap(cls, min_common: int) -> Requirement:
+        if min_common < 1:
+            raise ValueError("min_common must be at least 1")
+        return cls(min_common)
+
     @classmethod
     def of_jaccard(cls, threshold: float) -> Requirement:
         if not 0 < threshold <= 1:
@@ -59,20 +68,21 @@ class Requirement:
 def meetings(
     entries: DataFrame, keys: Sequence[str], n_entries: int, required: Requirement
 ) -> DataFrame:
-    """``x, y, size_x, size_y, n_deferred, n_meetings`` for the sets that share values of ``keys``.
+    """``x, y``, their ``size`` and ``popular``, and ``weight`` for sets that share ``keys``.
 
-    An entry has the keys, a ``set_id`` with its ``size`` and masks, ``defer_x`` and ``defer_y``
-    (elements that the set keeps out as either side), and ``as_x``, which is false if the entry
-    counts for the larger side only. ``x`` is the smaller set. Pairs whose sizes or masks rule the
-    requirement out never leave the task in which they meet.
+    An entry has the keys, a ``set_id`` with its ``size``, number of ``popular`` elements and
+    masks, and two flags. ``as_x`` is false if the entry serves the larger side only, ``x`` being
+    the smaller set. ``weight`` counts a pair's meetings under keys for which ``counts`` is true.
+    Pairs whose sizes or masks rule the requirement out never leave the task in which they meet.
     """
     blocked = _assign_blocks(entries, keys, block_count(entries.sparkSession, n_entries))
     id_type = dict(entries.dtypes)["set_id"]
-    schema = f"x {id_type}, y {id_type}, size_x BIGINT, size_y BIGINT, n_deferred INT, n BIGINT"
+    described = [f"{name}_{side}" for name in _DESCRIPTION for side in "xy"]
+    numbers = ", ".join(f"{name} BIGINT" for name in (*described, "weight"))
     return (
-        map_blocks(blocked, lambda block: _meet(block, keys, required), schema)
-        .groupBy("x", "y", "size_x", "size_y", "n_deferred")
-        .agg(F.expr("sum(n) AS n_meetings"))
+        map_blocks(blocked, partial(_meet, keys, required), f"x {id_type}, y {id_type}, {numbers}")
+        .groupBy("x", "y", *described)
+        .agg(F.expr("sum(weight) AS weight"))
     )
 
 
@@ -111,19 +121,18 @@ def _assign_blocks(entries: DataFrame, keys: Sequence[str], n_blocks: int) -> Da
     )
 
 
-def _meet(entries: pa.Table, keys: Sequence[str], required: Requirement) -> Iterator[pa.Table]:
+def _meet(keys: Sequence[str], required: Requirement, entries: pa.Table) -> Iterator[pa.Table]:
     """Sets are ranked by size, so the partners of an entry are one range of the sorted entries."""
     rank, examples = dense_codes(entries["size"].to_numpy(), entries["set_id"].to_numpy())
     sets, n_sets = entries.take(examples), len(examples)
-    size, defer_x, defer_y, *masks = (
-        sets[name].to_numpy() for name in ("size", "defer_x", "defer_y", *MASKS)
-    )
+    size, *masks = (sets[name].to_numpy() for name in ("size", *MASKS))
     tile, _ = dense_codes(*(entries[name].to_numpy() for name in (*keys, "tile")))
     listed = np.sort((tile * n_sets + rank)[entries["as_y"].to_numpy()])
 
     askers = np.flatnonzero(entries["as_x"].to_numpy())
     askers = askers[np.argsort(rank[askers])]
     tiles, ranks = tile[askers] * n_sets, rank[askers]
+    counts = entries["counts"].to_numpy()[askers]
     p, q = required.min_jaccard.as_integer_ratio()
     too_large = np.searchsorted(size * p, size * q, side="right")
     first = np.searchsorted(listed, tiles + ranks, side="right")
@@ -131,23 +140,18 @@ def _meet(entries: pa.Table, keys: Sequence[str], required: Requirement) -> Iter
 
     batch_starts = run_starts(np.cumsum(n_partners) // _BATCH_MEETINGS)
     for batch in np.split(np.arange(len(askers)), batch_starts[1:]):
-        counts = n_partners[batch]
-        x = np.repeat(ranks[batch], counts)
-        y = listed[np.repeat(first[batch] + counts - np.cumsum(counts), counts) + np.arange(len(x))]
-        y %= n_sets
+        fan_out = n_partners[batch]
+        x = np.repeat(ranks[batch], fan_out)
+        partners = np.repeat(first[batch] + fan_out - np.cumsum(fan_out), fan_out)
+        y = listed[partners + np.arange(len(x))] % n_sets
         spare = size[x] - required.overlaps(size[x] + size[y])
         for mask in masks:
             spare -= np.bitwise_count((mask[x] & ~mask[y]).view(np.uint64))
-        pairs = np.sort((x * n_sets + y)[spare >= 0])
-        starts = run_starts(pairs)
-        x, y = np.divmod(pairs[starts], n_sets)
-        yield pa.table(
-            {
-                "x": sets["set_id"].take(x),
-                "y": sets["set_id"].take(y),
-                "size_x": size[x],
-                "size_y": size[y],
-                "n_deferred": np.maximum(defer_x[x], defer_y[y]),
-                "n": np.diff(starts, append=len(pairs)),
-            }
-        )
+        # The lowest bit of a meeting says whether it counts, and the others name the pair.
+        met = np.sort((2 * (x * n_sets + y) + np.repeat(counts[batch], fan_out))[spare >= 0])
+        starts = run_starts(met >> 1)
+        ends = dict(zip("xy", np.divmod(met[starts] >> 1, n_sets)))
+        columns = {side: sets["set_id"].take(end) for side, end in ends.items()}
+        for name in _DESCRIPTION:
+            columns |= {f"{name}_{side}": sets[name].take(end) for side, end in ends.items()}
+        yield pa.table({**columns, "weight": np.add.reduceat(met & 1, starts)})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.plans.blocks import block_count, dense_codes, map_blocks, run_starts
-from reelmine.plans.staging import stage
+from reelmine.plans.staging import stage, stage_measured
 
 # A set with more rows than this is split into parts of about this size.
 PART_ROWS = 100_000
@@ -23,10 +23,13 @@ CENSUS_SHARE = 1 / 8
 # Only this many of them, the heaviest, are collected and sent to the tasks.
 MAX_HEAVY = 250_000
 # A set of up to this many elements is copied to every pair it is in. Larger ones are looked up.
+# It must not exceed PART_ROWS.
 COPIED_UP_TO = 128
 
 # Four 64-bit words in which every element of a set raises one bit.
 MASKS = tuple(f"mask_{word}" for word in range(4))
+# SQL for the most popular elements that the whole set of a part can have.
+POPULAR_BOUND = "if(is_split, size, n_popular)"
 
 
 def overlap_bound(side: str, other: str) -> str:
@@ -46,10 +49,15 @@ class SetTable:
     ``elements`` starts with its ``n_popular`` popular ones, in an order that all sets share.
     ``size`` and the `MASKS` describe the whole set. If elements have values, ``values`` runs
     parallel to ``elements`` and ``total`` is their sum over the whole set.
+
+    ``n_members``, ``largest`` and ``most_popular`` are upper bounds on the total size of the sets,
+    on the size of one, and on its number of popular elements.
     """
 
     parts: DataFrame
-    approximate_rows: int
+    n_members: int
+    largest: int
+    most_popular: int
 
     @classmethod
     def of(cls, df: DataFrame, set_id: str, element: str, value: str | None = None) -> SetTable:
@@ -61,7 +69,7 @@ class SetTable:
         n_rows, large, popular = _census(rows)
         if not len(large):
             parts = _collect(rows.selectExpr("*", "0 AS part"), n_rows, popular)
-            return cls(stage(parts.selectExpr("*", "false is_split", "true is_first")), n_rows)
+            return cls._store(parts.selectExpr("*", "false AS is_split", "true AS is_first"))
 
         large = F.broadcast(df.sparkSession.createDataFrame(pa.table({"digest": large})))
         is_large = F.expr("xxhash64(set_id) = digest")
@@ -81,7 +89,17 @@ class SetTable:
             "whole_size IS NOT NULL AS is_split",
             f"whole_size IS NULL OR part = {_part('least_element')} AS is_first",
         )
-        return cls(stage(described), n_rows)
+        return cls._store(described)
+
+    @classmethod
+    def _store(cls, parts: DataFrame) -> SetTable:
+        stored, measured = stage_measured(
+            parts,
+            n_members="coalesce(sum(size(elements)), 0)",
+            largest="coalesce(max(size), 0)",
+            most_popular=f"coalesce(max({POPULAR_BOUND}), 0)",
+        )
+        return cls(stored, **measured)
 
     @property
     def sets(self) -> DataFrame:
@@ -90,39 +108,61 @@ class SetTable:
 
     def at_least(self, size: int) -> SetTable:
         """The sets that have ``size`` elements or more."""
-        return SetTable(self.parts.where(f"size >= {size}"), self.approximate_rows)
+        return replace(self, parts=self.parts.where(f"size >= {size}"))
+
+    def popular_only(self) -> SetTable:
+        """The same sets with just their popular elements, for `intersect`."""
+        parts = self.parts.selectExpr(
+            "set_id", f"{POPULAR_BOUND} AS size", "slice(elements, 1, n_popular) AS elements"
+        )
+        return replace(self, parts=parts, largest=self.most_popular)
 
     def members(self, *columns: str) -> DataFrame:
         """``set_id, element`` for every member, with any other columns of `parts`."""
         return self.parts.selectExpr("set_id", *columns, "explode(elements) AS element")
 
-    def intersect(self, pairs: DataFrame) -> DataFrame:
+    def intersect(self, pairs: DataFrame, size_y: str = "size_y") -> DataFrame:
         """Adds ``shared``, common elements, to pairs of a smaller set ``x`` and a larger ``y``.
 
-        ``pairs`` also needs ``size_y``. A pair's elements may come in any number of rows. Only
-        ``x`` is ever read in full, so a pair with a huge set costs no more than its small side.
-        Values are passed on in ``elements_x, values_x, elements_y, values_y``. Both joins read
-        plain shuffles on both sides, which lets adaptive execution split their hot keys.
+        ``size_y`` names the column with the size of ``y``. A pair's elements come in one row or
+        more. Only ``x`` is ever read in full, so a pair with a huge set costs no more than its
+        small side. Values are passed on in ``elements_x, values_x, elements_y, values_y``. Both
+        joins read plain shuffles on both sides, which lets adaptive execution split hot keys.
         """
         arrays = [name for name in ("elements", "values") if name in self.parts.columns]
 
-        def side(name: str) -> DataFrame:
+        def side(name: str, *others: str) -> DataFrame:
             renamed = (f"{array} AS {array}_{name}" for array in arrays)
-            return self.parts.selectExpr(f"set_id AS {name}", f"size AS size_{name}", *renamed)
+            return self.parts.selectExpr(f"set_id AS {name}", *renamed, *others)
 
         def in_pieces(rows: DataFrame, name: str, *kept: str) -> DataFrame:
             """One piece per row if ``y`` is small, else one per element, with that as ``probe``."""
-            probes = f"if(size_y > {COPIED_UP_TO}, elements_{name}, NULL)"
+            probes = f"if({size_y} > {COPIED_UP_TO}, elements_{name}, NULL)"
             piece = "if(place IS NULL, {0}, array({0}[place])) AS {0}"
+            pieces = (piece.format(f"{array}_{name}") for array in arrays)
             return rows.selectExpr("*", f"posexplode_outer({probes}) AS (place, probe)").selectExpr(
-                *kept, f"probe AS probe_{name}", *(piece.format(f"{array}_{name}") for array in arrays)
+                *kept, f"probe AS probe_{name}", *pieces
             )
 
-        smaller = in_pieces(pairs.join(side("x").drop("size_x"), "x"), "x", *pairs.columns)
-        larger = in_pieces(side("y"), "y", "y AS holder")
-        return smaller.join(larger, F.expr("y = holder AND probe_x <=> probe_y")).selectExpr(
-            "* EXCEPT (holder, probe_x, probe_y)", "array_intersect(elements_y, elements_x) AS shared"
-        )
+        with_x = pairs.join(side("x"), "x")
+        if self.largest <= COPIED_UP_TO:
+            with_both = with_x.join(side("y"), "y")
+        else:
+            holders = in_pieces(side("y", f"size AS {size_y}"), "y", "y AS holder")
+            with_both = (
+                in_pieces(with_x, "x", *pairs.columns)
+                .join(holders, F.expr("y = holder AND probe_x <=> probe_y"), "left")
+                .drop("holder", "probe_x", "probe_y")
+            )
+        shared = "coalesce(array_intersect(elements_y, elements_x), array()) AS shared"
+        return with_both.selectExpr("*", shared)
+
+    def count_shared(self, pairs: DataFrame, size_y: str = "size_y") -> DataFrame:
+        """Like `intersect`, but adds just ``n_shared`` to each of the distinct ``pairs``."""
+        counts = self.intersect(pairs, size_y).selectExpr(*pairs.columns, "size(shared) n_shared")
+        if self.largest <= COPIED_UP_TO:
+            return counts
+        return counts.groupBy(*pairs.columns).agg(F.expr("sum(n_shared) AS n_shared"))
 
 
 def _census(rows: DataFrame) -> tuple[int, pa.ChunkedArray, pa.ChunkedArray]:

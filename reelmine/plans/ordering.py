@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmine.plans.skew import fits_broadcast
+from reelmine.plans.skew import estimated_bytes
 from reelmine.plans.staging import stage
 
+# Adaptive execution would merge the slices of an input this small into one again.
+UNSLICED_BYTES = 1 << 20
+
 
 def top_rows(df: DataFrame, order: Sequence[Column | str], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in the given order, numbered from 1."""
@@ -38,12 +41,12 @@ def running_totals(df: DataFrame, key: str | None, order: str, **values: str) ->
     The rows are cut into even, ordered slices, which splits a hot group over many tasks. Each
     slice is summed alone and then raised by the totals of the slices before it. Only the first
     and last key of a slice can reach into another, so the broadcast table of those totals has
-    at most two rows per slice. An input that is small enough to broadcast needs no slices.
+    at most two rows per slice.
     """
     if key is None:
         whole = df.selectExpr("*", "0 AS _whole")
         return running_totals(whole, "_whole", order, **values).drop("_whole")
-    if fits_broadcast(df):
+    if estimated_bytes(df) <= UNSLICED_BYTES:
         so_far = f"PARTITION BY {key} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
         return df.selectExpr(
             "*",

@@ -29,10 +29,15 @@ def parallelism(spark: SparkSession) -> int:
     return int(configured) if configured else spark.sparkContext.defaultParallelism
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size of ``df``: from the files for a stored table, pessimistic for a join."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return limit >= 0 and estimated_bytes(df) <= limit
 
 
 def _heaviest(loads: DataFrame, keys: Sequence[str], above: int) -> DataFrame:

@@ -10,8 +10,9 @@ from reelmine.jobs.patterns import frequent_sets
 from reelmine.operators.itemsets import analysis, mining, support
 from reelmine.operators.posts import flatten_posts
 from reelmine.operators.sets import memberships
+from reelmine.operators.similarity.table import SetTable
 from reelmine.plans.staging import scratch_path, stage
-from reelmine.queries.common import PAIRS_CTE
+from reelmine.queries.common import PAIRS_CTE, movie_sets, user_sets
 from reelmine.sources.readers import read_table, table_path
 from reelmine.sources.writers import format_itemsets
 
@@ -46,15 +47,17 @@ frequent(items, baskets) AS (
 FREQUENT_MOVIE_SETS_CTE = _frequent_sql(MOVIE_BASKETS_CTE, _relative_support_sql(MIN_SUPPORT))
 
 
-def _movie_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(support.to_baskets(read_table(spark, data_dir, "ratings"), "user_id", "movie_id"))
+def _mine_by_share(
+    rows: DataFrame, item: str, basket: str, at_least: int
+) -> tuple[DataFrame, SetTable, int]:
+    """The stored frequent sets, the items they were mined from, and the number of baskets."""
+    items, n_baskets = support.items_and_basket_count(rows, item, basket)
+    threshold = support.support_for_share(n_baskets, MIN_SHARE, at_least)
+    return stage(mining.frequent_itemsets(items, threshold)), items, n_baskets
 
 
-def _mine_by_share(baskets: DataFrame, at_least: int = MIN_SUPPORT) -> tuple[DataFrame, int]:
-    """The stored frequent sets and the number of baskets."""
-    n_baskets = support.count_baskets(baskets)
-    threshold = support.support_for_share(n_baskets, MIN_SHARE, at_least)
-    return stage(mining.frequent_itemsets(baskets, threshold)), n_baskets
+def _mine_movies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SetTable, int]:
+    return _mine_by_share(read_table(spark, data_dir, "ratings"), "movie_id", "user_id", MIN_SUPPORT)
 
 
 def _listed(itemsets: DataFrame, *columns: str) -> DataFrame:
@@ -98,10 +101,11 @@ FROM frequent GROUP BY 1"""
 
 def frequent_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that 120 or more users rated, with their share of all users."""
-    baskets = support.to_baskets(read_table(spark, data_dir, "ratings"), "user_id", "movie_id")
-    n_baskets = baskets.selectExpr("count(DISTINCT basket)").scalar()
-    movies = support.frequent_items(baskets, FIXED_SUPPORT).toDF("movie_id", "support")
-    return movies.withColumn("share", F.col("support") / n_baskets)
+    ratings = read_table(spark, data_dir, "ratings")
+    movies, n_users = support.items_and_basket_count(ratings, "movie_id", "user_id")
+    return support.frequent_items(movies, FIXED_SUPPORT).selectExpr(
+        "item AS movie_id", "support", f"try_divide(support, {n_users}) AS share"
+    )
 
 
 FREQUENT_MOVIES_SQL = f"""
@@ -112,7 +116,7 @@ FROM pairs GROUP BY movie_id HAVING count(*) >= {FIXED_SUPPORT}"""
 
 def low_support_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of movies that 120 users rated together, however many users there are."""
-    itemsets = mining.frequent_itemsets(_movie_baskets(spark, data_dir), FIXED_SUPPORT)
+    itemsets = mining.frequent_itemsets(movie_sets(spark, data_dir), FIXED_SUPPORT)
     return _listed(itemsets, "support")
 
 
@@ -123,17 +127,16 @@ LOW_SUPPORT_MOVIE_SETS_SQL = (
 
 def sampled_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of `frequent_movie_sets` from a sample of about 200,000 users."""
-    baskets = _movie_baskets(spark, data_dir)
-    n_baskets = support.count_baskets(baskets)
+    baskets = read_table(spark, data_dir, "ratings").selectExpr("user_id basket", "movie_id item")
+    n_baskets = support.count_baskets(baskets, "item", "basket")
     threshold = support.support_for_share(n_baskets, MIN_SHARE, MIN_SUPPORT)
     return _listed(mining.sampled_itemsets(baskets, n_baskets, threshold), "support_estimate")
 
 
 def candidate_movie_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triples that frequent pairs of movies give rise to, each with its exact support."""
-    baskets = _movie_baskets(spark, data_dir)
-    itemsets, _ = _mine_by_share(baskets)
-    return analysis.counted_candidates(itemsets, baskets, size=3).selectExpr(
+    itemsets, movies, _ = _mine_movies(spark, data_dir)
+    return analysis.counted_candidates(itemsets, movies, size=3).selectExpr(
         "items[0] AS movie_a",
         "items[1] AS movie_b",
         "items[2] AS movie_c",
@@ -152,9 +155,8 @@ LEFT JOIN twos bc ON bc.a = ab.b AND bc.b = ac.b"""
 
 def apriori_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates and frequent sets of movies per size, as a help in choosing a support."""
-    baskets = _movie_baskets(spark, data_dir)
-    itemsets, _ = _mine_by_share(baskets)
-    return analysis.level_counts(itemsets, baskets)
+    itemsets, movies, _ = _mine_movies(spark, data_dir)
+    return analysis.level_counts(itemsets, movies)
 
 
 APRIORI_LEVEL_COUNTS_SQL = f"""{FREQUENT_MOVIE_SETS_CTE},
@@ -169,7 +171,7 @@ FROM candidates LEFT JOIN frequent USING (items) GROUP BY 1"""
 
 def movie_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules "who rated these movies also rated that one" that hold at least half the time."""
-    itemsets, n_baskets = _mine_by_share(_movie_baskets(spark, data_dir))
+    itemsets, _, n_baskets = _mine_movies(spark, data_dir)
     rules = analysis.association_rules(itemsets, n_baskets, min_confidence=0.5)
     return rules.withColumn("antecedent", itemset_text("antecedent"))
 
@@ -188,10 +190,10 @@ WHERE confidence >= 0.5"""
 
 def maximal_user_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups in `frequent_user_sets` that lie in no larger one, with the movies they share."""
-    baskets = stage(support.to_baskets(read_table(spark, data_dir, "ratings"), "movie_id", "user_id"))
-    itemsets = stage(mining.frequent_itemsets(baskets, MIN_SUPPORT).where("size(items) > 1"))
+    users = user_sets(spark, data_dir).at_least(MIN_SUPPORT)
+    itemsets = stage(mining.frequent_itemsets(users, MIN_SUPPORT).where("size(items) > 1"))
     groups = (
-        support.itemset_baskets(baskets, analysis.maximal_itemsets(itemsets))
+        support.itemset_baskets(users, analysis.maximal_itemsets(itemsets))
         .groupBy("items")
         .agg(F.expr("count(*) AS support"), F.expr("sort_array(collect_list(basket)) AS movie_ids"))
     )
@@ -208,7 +210,7 @@ WHERE len(items) > 1 AND NOT EXISTS (
 def candidate_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every given set of movies, the number of users who rated all of them."""
     wanted = memberships(read_table(spark, data_dir, "candidate_sets"), "set_id", "movie_id")
-    return support.itemset_support(_movie_baskets(spark, data_dir), wanted.toDF("set_id", "item"))
+    return support.itemset_support(movie_sets(spark, data_dir), wanted.toDF("set_id", "item"))
 
 
 CANDIDATE_SET_SUPPORT_SQL = f"""
@@ -226,8 +228,7 @@ def frequent_hashtag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of hashtags that one in 200 of the posts with hashtags carry together."""
     posts = flatten_posts(read_table(spark, data_dir, "posts"))
     tagged = posts.selectExpr("post_id", "explode(hashtags) AS hashtag")
-    baskets = stage(support.to_baskets(tagged, "post_id", "hashtag"))
-    itemsets, _ = _mine_by_share(baskets, MIN_HASHTAG_SUPPORT)
+    itemsets, *_ = _mine_by_share(tagged, "hashtag", "post_id", MIN_HASHTAG_SUPPORT)
     return itemsets.selectExpr("array_join(items, ' ') AS itemset", "size(items) AS size", "support")
 
 

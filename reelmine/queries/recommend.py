@@ -14,6 +14,7 @@ from reelmine.operators.ratings import PAIR, HoldOut, average_repeats
 from reelmine.operators.recommend import als, evaluation, item_based, user_based
 from reelmine.operators.recommend.evaluation import FACTOR_MODEL_BASELINE, NEIGHBOURHOOD_BASELINE
 from reelmine.operators.recommend.top_movies import recommend_top_movies
+from reelmine.plans.concurrency import concurrently
 from reelmine.plans.staging import scratch_path, stage, write_table
 from reelmine.queries.common import RATED_CTE, TRAINING_CTE, link_weights, name_pair
 from reelmine.queries.files import MOVIE_WEIGHTS_FILE_SQL
@@ -262,10 +263,10 @@ def als_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RMSE of the three recommenders and of a constant guess on the same held-out ratings."""
     split = _hold_out(spark, data_dir)
+    predictors = {"user_based": _by_users, "item_based": _by_movies, "als": _by_factors}
+    predictions = concurrently(
+        spark, *(lambda predict=predict: stage(predict(split)) for predict in predictors.values())
+    )
     return evaluation.compare_predictors(
-        split.actual,
-        split.training,
-        user_based=_by_users(split),
-        item_based=_by_movies(split),
-        als=_by_factors(split),
+        split.actual, split.training, **dict(zip(predictors, predictions))
     )

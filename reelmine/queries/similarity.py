@@ -9,6 +9,7 @@ from reelmine.jobs import patterns
 from reelmine.operators.ratings import training_set
 from reelmine.operators.recommend.item_based import audience_weights
 from reelmine.operators.similarity import banding, jaccard, minhash, overlap
+from reelmine.plans.concurrency import concurrently
 from reelmine.plans.staging import scratch_path, stage, write_table
 from reelmine.queries.common import (
     PAIRS_CTE,
@@ -114,7 +115,7 @@ def lsh_band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates made and similar pairs found when signatures are cut into 12, 6, 4 or 3 bands."""
     audiences = movie_sets(spark, data_dir)
     signatures = stage(minhash.minhash_signatures(audiences.members(), affine_hashes()))
-    return banding.sweep_bands(signatures, stage(overlap.jaccard_pairs(audiences)), BAND_COUNTS)
+    return banding.sweep_bands(signatures, overlap.jaccard_pairs(audiences), BAND_COUNTS)
 
 
 LSH_BAND_SWEEP_SQL = f"""
@@ -152,9 +153,12 @@ def lsh_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     training = training_set(
         read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "heldout_pairs")
     )
-    return jaccard.pair_precision_recall(
-        audience_weights(stage(training)), overlap.jaccard_pairs(movie_sets(spark, data_dir))
+    found, truth = concurrently(
+        spark,
+        lambda: audience_weights(stage(training)),
+        lambda: overlap.jaccard_pairs(movie_sets(spark, data_dir)),
     )
+    return jaccard.pair_precision_recall(found, truth)
 
 
 LSH_PRECISION_RECALL_SQL = f"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmine.plans.concurrency import concurrently
 from reelmine.streaming.feeds import WindowCounts
 from reelmine.streaming.posts import SampleReport
 
@@ -17,8 +18,11 @@ class ReportHistory:
 
     def catch_up(self, lines: DataFrame, posts: DataFrame, restart_dir: str) -> None:
         """Adds the reports for whatever has arrived on the two streams since the last run."""
-        self.bits.catch_up(lines, f"{restart_dir}/bits")
-        self.posts.catch_up(posts, f"{restart_dir}/posts")
+        concurrently(
+            lines.sparkSession,
+            lambda: self.bits.catch_up(lines, f"{restart_dir}/bits"),
+            lambda: self.posts.catch_up(posts, f"{restart_dir}/posts"),
+        )
 
     def read(self) -> DataFrame:
         """One row per ``stream``, ``batch_id`` and, for bits, ``feed_id``.

@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 
 from reelmine.operators.itemsets import analysis, mining, support
+from reelmine.operators.similarity.table import SetTable
 from tests import brute_force
 from tests.helpers import RATINGS, SIXTEEN_RATINGS, assert_rows, frame, members_of, skewed_sets
 
@@ -15,8 +16,8 @@ METHODS = ["son", "apriori", "fpgrowth"]
 
 
 @pytest.fixture
-def baskets(spark):
-    return members_of(spark, BASKETS).toDF("basket", "item")
+def baskets(spark, any_size):
+    return SetTable.of(members_of(spark, BASKETS).toDF("basket", "item"), "item", "basket")
 
 
 @pytest.fixture
@@ -39,10 +40,6 @@ def test_every_method_finds_every_set(baskets, method):
     assert_rows(mining.frequent_itemsets(baskets, MIN_SUPPORT, method), FREQUENT.items())
 
 
-def test_heavy_prefixes_are_mined_level_by_level(baskets, beyond_limits):
-    assert_rows(mining.frequent_itemsets(baskets, MIN_SUPPORT), FREQUENT.items())
-
-
 def test_son_hands_over_when_candidates_abound(baskets, monkeypatch):
     monkeypatch.setattr(mining, "SON_MAX_CANDIDATES", 5)
     assert_rows(mining.frequent_itemsets(baskets, MIN_SUPPORT, "son"), FREQUENT.items())
@@ -50,7 +47,7 @@ def test_son_hands_over_when_candidates_abound(baskets, monkeypatch):
 
 def test_groups_of_users_by_hand(spark):
     rows = frame(spark, SIXTEEN_RATINGS * 2 + [(None, 100, 1.0), (4, None, 1.0)], RATINGS)
-    groups = mining.frequent_itemsets(support.to_baskets(rows, "movie_id", "user_id"), 3)
+    groups = mining.frequent_itemsets(SetTable.of(rows, "user_id", "movie_id"), 3)
     expected = [[1], [2], [3], [5], [1, 2], [1, 3], [1, 5], [2, 5], [3, 5], [1, 2, 5], [1, 3, 5]]
     assert sorted(row["items"] for row in groups.collect()) == sorted(expected)
 
@@ -60,7 +57,7 @@ def test_text_items_are_sorted_by_their_bytes(spark, method):
     words = ["a", "B", "～", "🎮"]
     rows = frame(spark, [(n, word) for n in range(40) for word in words], "basket INT, item STRING")
     expected = brute_force.frequent_itemsets([words] * 40, 20)
-    assert_rows(mining.frequent_itemsets(rows, 20, method), expected.items())
+    assert_rows(mining.frequent_itemsets(SetTable.of(rows, "item", "basket"), 20, method), expected.items())
 
 
 def test_a_support_above_the_basket_count_gives_nothing(baskets):
@@ -72,7 +69,7 @@ def test_a_share_is_rounded_up_exactly():
     assert supports == [20, 20, 21, 29, 35 * 10**9]
 
 
-def test_support_of_given_sets(spark, baskets, any_size):
+def test_support_of_given_sets(spark, baskets):
     rng, items = random.Random(6), sorted(set().union(*BASKETS.values()))
     wanted = {n: set(rng.sample(items, rng.randint(1, 4))) for n in range(40)}
     wanted.update({40: wanted[0], 41: {0, 12345}, 42: set(items), 43: {0}, 44: {0}, 45: {77}})
@@ -80,7 +77,7 @@ def test_support_of_given_sets(spark, baskets, any_size):
     assert_rows(counted, [(n, len(items), len(holders(items))) for n, items in wanted.items()])
 
 
-def test_maximal_sets_and_their_baskets(baskets, itemsets, any_size):
+def test_maximal_sets_and_their_baskets(baskets, itemsets):
     maximal = [x for x in FREQUENT if not any(set(x) < set(y) for y in FREQUENT)]
     held = support.itemset_baskets(baskets, analysis.maximal_itemsets(itemsets))
     assert_rows(held, [(items, basket) for items in maximal for basket in holders(items)])
@@ -104,7 +101,7 @@ def test_level_counts(baskets, itemsets):
     assert_rows(analysis.level_counts(itemsets, baskets), expected)
 
 
-def test_candidates_are_counted_whether_frequent_or_not(baskets, itemsets, any_size):
+def test_candidates_are_counted_whether_frequent_or_not(baskets, itemsets):
     expected = [
         (items, all(pair in FREQUENT for pair in combinations(items, 2)), len(holders(items)))
         for items in candidates(3)
