@@ -113,13 +113,14 @@ def _run_stream(
     option: list[str],
     interval: str | None,
     catch_up: bool,
+    show: bool,
     **arguments,
 ) -> None:
     stream = read(spark, source, format=format, **dict(each.split("=", 1) for each in option))
     if catch_up:
         job(spark, **arguments).catch_up(stream, restart_dir).show(truncate=False)
     else:
-        job(spark, **arguments).start(stream, restart_dir, interval).awaitTermination()
+        job(spark, **arguments).start(stream, restart_dir, interval, show).awaitTermination()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -141,9 +142,10 @@ def build_parser() -> argparse.ArgumentParser:
         _add_parameters(command, job)
         command.add_argument("restart_dir", help="folder that lets the job resume after a stop")
         command.add_argument("--format", default="parquet", help="parquet, json, text, socket ...")
-        command.add_argument("--option", action="append", default=[], help="source option, key=value")
+        command.add_argument("--option", action="append", default=[], help="source key=value")
         command.add_argument("--interval", help=f"time between batches ({job.default_interval})")
-        command.add_argument("--catch-up", action="store_true", help="stop when nothing new is left")
+        command.add_argument("--catch-up", action="store_true", help="stop when nothing is new")
+        command.add_argument("--show", action="store_true", help="print results after each batch")
         command.set_defaults(run=partial(_run_stream, job, read))
     return parser
 

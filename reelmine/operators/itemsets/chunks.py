@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.plans.blocks import by_block
+from reelmine.plans.blocks import block_count, by_block
 
 # Basket members and candidate sets that one task holds at a time.
-CHUNK_ROWS = 2_000_000
+CHUNK_ROWS = 500_000
 CHUNK_CANDIDATES = 100_000
 
 
@@ -88,8 +88,7 @@ def count_in_chunks(
     Every candidate visits every chunk, so this suits candidates whose items are all common.
     ``n_rows`` and ``n_candidates`` are upper bounds on the sizes of the two inputs.
     """
-    cores = baskets.sparkSession.sparkContext.defaultParallelism
-    n_chunks = max(math.ceil(n_rows / CHUNK_ROWS), cores)
+    n_chunks = block_count(baskets.sparkSession, n_rows, CHUNK_ROWS)
     n_batches = max(math.ceil(n_candidates / CHUNK_CANDIDATES), 1)
     last_block = n_chunks * n_batches - 1
     first_of_batch = f"pmod(hash(items), {n_batches}) * {n_chunks}"

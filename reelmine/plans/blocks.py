@@ -19,9 +19,10 @@ from reelmine.plans.skew import parallelism
 BLOCK_ROWS = 1_000_000
 
 
-def block_count(spark: SparkSession, n_rows: int) -> int:
-    """Enough blocks to keep each within `BLOCK_ROWS` and every core busy."""
-    return max(math.ceil(n_rows / BLOCK_ROWS), spark.sparkContext.defaultParallelism)
+def block_count(spark: SparkSession, n_rows: int, block_rows: int | None = None) -> int:
+    """Enough blocks to keep every core busy and each within its rows, `BLOCK_ROWS` by default."""
+    needed = math.ceil(n_rows / (block_rows or BLOCK_ROWS))
+    return max(needed, spark.sparkContext.defaultParallelism)
 
 
 def by_block(df: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ HOT_KEY_ROWS = 50_000
 TILE_ROWS = 1_000
 # The list of hot keys is broadcast, so it is limited to the heaviest ones. A key that misses the
 # list is joined unsplit; with this many heavier keys, it holds only a sliver of the work.
-MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 100_000
 
 TILE = ("_row", "_column")
 
@@ -44,9 +44,14 @@ def _heaviest(loads: DataFrame, keys: Sequence[str], above: int) -> DataFrame:
     return loads.where(f"_load > {above}").orderBy(F.desc("_load"), *keys).limit(MAX_HOT_KEYS)
 
 
+def _row_hash(df: DataFrame) -> str:
+    """SQL for a hash that a retried task repeats. Floats are left out, as sums of them may not."""
+    exact = (name for name, kind in df.dtypes if "double" not in kind and "float" not in kind)
+    return f"xxhash64({', '.join(exact)})"
+
+
 def _own_part(df: DataFrame, parts: str) -> str:
-    """The part a row belongs to. It depends on the row alone, so a retried task agrees."""
-    return f"pmod(xxhash64({', '.join(df.columns)}), coalesce({parts}, 1))"
+    return f"pmod({_row_hash(df)}, coalesce({parts}, 1))"
 
 
 def _every_part(parts: str) -> str:
@@ -89,7 +94,7 @@ def tiled_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     the sides are joined tile by tile.
     """
     if fits_broadcast(right):
-        dealt = left.repartition(parallelism(left.sparkSession), *left.columns)
+        dealt = left.repartition(parallelism(left.sparkSession), F.expr(_row_hash(left)))
         return dealt.join(F.broadcast(right), list(keys))
     left_tiles, right_tiles = cut_into_tiles(left, right, keys, TILE_ROWS)
     return left_tiles.join(right_tiles, [*keys, *TILE]).drop(*TILE)

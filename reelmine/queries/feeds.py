@@ -29,6 +29,11 @@ SELECT feed_id, seq,
 FROM tokens"""
 
 
+def dgim_position_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The DGIM estimate, the exact count and the error after every single bit of every feed."""
+    return dgim.position_estimates(read_table(spark, data_dir, "bit_lines"))
+
+
 def dgim_line_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DGIM estimate, the exact count and the error after every line of every feed."""
     return dgim.line_estimates(read_table(spark, data_dir, "bit_lines"))

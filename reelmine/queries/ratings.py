@@ -32,6 +32,18 @@ SELECT tag, avg(rating) AS rating_avg FROM movie_tags JOIN ratings USING (movie_
 WHERE tag <> '' GROUP BY ALL"""
 
 
+def tag_rating_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each tag of a movie meets each of its ratings: what a tag's average is made of."""
+    return ratings.tag_ratings(
+        read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movie_tags")
+    )
+
+
+TAG_RATING_PAIRINGS_SQL = """
+SELECT movie_id, tag, rating, count(*) AS n FROM movie_tags JOIN ratings USING (movie_id)
+WHERE tag <> '' GROUP BY ALL"""
+
+
 def tag_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of stars behind each tag's average."""
     return ratings.tag_distribution(

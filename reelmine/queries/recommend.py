@@ -47,6 +47,27 @@ def _weighted_means_cte(weights: str, weight: str, ratings: str = "training") ->
     JOIN {ratings} USING (movie_id) GROUP BY user_id, asked)"""
 
 
+def _user_based_sql(min_common: int) -> str:
+    return f"""
+WITH {TRAINING_CTE}, {FALLBACK_CTE},
+deviations AS (
+    SELECT user_id AS rater, movie_id,
+           rating - (sum(rating) OVER own - rating) / nullif(count(*) OVER own - 1, 0) AS d
+    FROM training WINDOW own AS (PARTITION BY user_id)),
+votes AS (SELECT * FROM requested JOIN deviations USING (movie_id) WHERE d IS NOT NULL),
+weights AS (
+    SELECT met.user_id, rater, {_PEARSON} AS w
+    FROM (SELECT DISTINCT user_id, rater FROM votes) met
+    JOIN training x ON x.user_id = met.user_id
+    JOIN training y ON y.user_id = rater AND y.movie_id = x.movie_id
+    GROUP BY 1, 2 HAVING count(*) >= {min_common}),
+shifts AS (
+    SELECT user_id, movie_id, sum(w * d) / sum(abs(w)) AS shift
+    FROM votes JOIN weights USING (user_id, rater) WHERE abs(w) >= 1e-9 GROUP BY ALL)
+SELECT user_id, movie_id, round(least(greatest(mean + coalesce(shift, 0), 0), 5), 9) AS prediction
+FROM fallback LEFT JOIN shifts USING (user_id, movie_id)"""
+
+
 def _error_report_sql(predictions_sql: str) -> str:
     baselines = ", ".join(f"('{name}', {x}::DOUBLE)" for name, x in NEIGHBOURHOOD_BASELINE.items())
     return f"""
@@ -134,23 +155,18 @@ def user_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(recommenders.user_based, spark, data_dir)
 
 
-USER_BASED_PREDICTIONS_SQL = f"""
-WITH {TRAINING_CTE}, {FALLBACK_CTE},
-deviations AS (
-    SELECT user_id AS rater, movie_id,
-           rating - (sum(rating) OVER own - rating) / nullif(count(*) OVER own - 1, 0) AS d
-    FROM training WINDOW own AS (PARTITION BY user_id)),
-votes AS (SELECT * FROM requested JOIN deviations USING (movie_id) WHERE d IS NOT NULL),
-weights AS (
-    SELECT met.user_id, rater, {_PEARSON} AS w
-    FROM (SELECT DISTINCT user_id, rater FROM votes) met
-    JOIN training x ON x.user_id = met.user_id
-    JOIN training y ON y.user_id = rater AND y.movie_id = x.movie_id GROUP BY 1, 2),
-shifts AS (
-    SELECT user_id, movie_id, sum(w * d) / sum(abs(w)) AS shift
-    FROM votes JOIN weights USING (user_id, rater) WHERE abs(w) >= 1e-9 GROUP BY ALL)
-SELECT user_id, movie_id, round(least(greatest(mean + coalesce(shift, 0), 0), 5), 9) AS prediction
-FROM fallback LEFT JOIN shifts USING (user_id, movie_id)"""
+USER_BASED_PREDICTIONS_SQL = _user_based_sql(min_common=1)
+
+
+def user_based_stored_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the weights of users who share nine training movies, and predicts from those alone."""
+    split = _hold_out(spark, data_dir)
+    weights = user_based.pearson_similarity(split.training)
+    stored = write_table(weights, scratch_path(spark, "user-weights"))
+    return user_based.predict_user_based(split.training, split.requested, stored)
+
+
+USER_BASED_STORED_WEIGHTS_SQL = _user_based_sql(min_common=9)
 
 
 def user_based_error_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,10 +65,14 @@ def parse_posts(lines: DataFrame) -> DataFrame:
     """
     envelope = F.from_json(
         F.expr("""concat('{"posts":[', raw_line, '],"complete":true}')"""),
-        f"posts ARRAY<STRUCT<{schemas.POSTS}>>, complete BOOLEAN",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+        f"posts ARRAY<STRUCT<{schemas.POSTS}>>, complete BOOLEAN, damaged STRING",
+        {
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+            "columnNameOfCorruptRecord": "damaged",
+        },
     )
-    is_post = "complete AND size(posts) = 1 AND get(posts, 0).post_id IS NOT NULL"
+    is_post = "damaged IS NULL AND complete AND size(posts) = 1 AND posts[0].post_id IS NOT NULL"
     return lines.select("*", F.inline(F.array(envelope))).selectExpr(
-        *lines.columns, f"if({is_post}, get(posts, 0), NULL) AS post"
+        *lines.columns, f"if({is_post}, posts[0], NULL) AS post"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelmine.plans.staging import scratch_scope
 
@@ -33,25 +33,31 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The answer for everything stored so far."""
 
-    def start(self, stream: DataFrame, restart_dir: str, interval: str | None = None) -> StreamingQuery:
-        """Follows the stream in the background, with one batch per interval."""
-        return self._start(stream, restart_dir, processingTime=interval or self.default_interval)
+    def start(
+        self, stream: DataFrame, restart_dir: str, interval: str | None = None, show: bool = False
+    ) -> StreamingQuery:
+        """Follows the stream in the background, with one batch per interval.
+
+        With ``show``, the first rows of the `result` are printed after every batch.
+        """
+        writer = self._writer(stream, restart_dir, show)
+        return writer.trigger(processingTime=interval or self.default_interval).start()
 
     def catch_up(self, stream: DataFrame, restart_dir: str) -> DataFrame:
         """Processes what has arrived since the last run, stops, and returns the `result`."""
-        self._start(stream, restart_dir, availableNow=True).awaitTermination()
+        self._writer(stream, restart_dir).trigger(availableNow=True).start().awaitTermination()
         return self.result()
 
-    def _start(self, stream: DataFrame, restart_dir: str, **trigger: str | bool) -> StreamingQuery:
-        def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+    def _writer(self, stream: DataFrame, restart_dir: str, show: bool = False) -> DataStreamWriter:
+        def handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(batch.sparkSession):
                 self.store(batch, batch_id)
+            if show:
+                self.result().show(truncate=False)
 
         return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(store_and_tidy)
+            .foreachBatch(handle)
             .option("checkpointLocation", restart_dir)
-            .trigger(**trigger)
-            .start()
         )

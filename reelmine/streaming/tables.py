@@ -84,11 +84,13 @@ class KeyedTable(BatchTable):
             changed = self._newest(self.read(batch_id).selectExpr("0 AS batch_id", "*").union(newer))
         return self.append(batch_id, changed)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those as they were before the given batch."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before the given batch; only for the keys in ``matching``."""
         before = self.n_batches() if before is None else before
         batch_ids = range(max(before - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL, before)
         rows = self._batches(batch_ids)
+        if matching is not None:
+            rows = rows.join(matching.select(*self._keys).distinct(), self._keys, "left_semi")
         return self._newest(rows) if len(batch_ids) > 1 else rows.drop("batch_id")
 
     def _newest(self, rows: DataFrame) -> DataFrame:

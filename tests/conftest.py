@@ -21,7 +21,7 @@ TINY_LIMITS = {
     "operators.itemsets.chunks.CHUNK_ROWS": 40,
     "operators.itemsets.chunks.CHUNK_CANDIDATES": 7,
     "operators.itemsets.support.COMMON_PER_CHUNK": 2,
-    "operators.recommend.als.MLLIB_MAX_RATINGS_PER_ID": 2,
+    "operators.recommend.als.MLLIB_BLOCK_RATINGS": 2,
     "operators.recommend.top_movies.BLOCK_SIZE": 6,
     "operators.graph.components.BLOCK_EDGES": 12,
     "operators.graph.paths.TASK_EDGES": 10,
@@ -57,7 +57,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.001"))
 
 
 @pytest.fixture

@@ -144,15 +144,15 @@ def test_only_whole_json_objects_are_posts(spark):
         '{"text":"\\ud83c\\udfae\\n","other":[1],"post_id":9007199254740993}': (2**53 + 1, "🎮\n"),
         ' {"post_id":2,"entities":null} ': (2, None),
     }
+    whole = '{"post_id":5,"other":[1],"text":"a\\"b","entities":{"hashtags":[{"text":"c"}]}}'
     others = [
         "",
         '{"limit":{"track":3}}',
         '{"delete":{"post_id":4}}',
         '{"post_id":null}',
-        '{"post_id":5',
-        '{"post_id":5,"text":"cut',
-        '{"post_id":5,"entities":{"hashtags":[',
-        '{"post_id":5,"other":[1',
+        *(whole[:end] for end in range(1, len(whole))),
+        '{"post_id":5,"text":bare}',
+        '{"post_id":5,"text":"\\x"}',
         '{"post_id":5}}',
         '{"post_id":5} trailing',
         '{"post_id":5},{"post_id":6}',

@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import accumulate, groupby
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -88,7 +89,7 @@ def test_an_existing_table_is_never_overwritten(spark, tmp_path):
 
 
 def cluster_session(**settings):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
