@@ -40,7 +40,8 @@ def affine_hashes(
     The value is reduced before it is multiplied, so no 64-bit id overflows.
     """
     return [
-        F.expr(f"pmod({a}L * pmod({column}, {modulus}L) + {b}, {modulus}L)") for a, b in coefficients
+        F.expr(f"pmod({a}L * pmod({column}, {modulus}L) + {b}, {modulus}L)")
+        for a, b in coefficients
     ]
 
 

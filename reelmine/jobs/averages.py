@@ -14,7 +14,9 @@ from reelmine.sources.writers import write_sorted_csv
 
 def movie_averages(spark: SparkSession, ratings_path: str, output: str) -> JobOutput:
     """The mean rating of every movie, as CSV in ascending order of movie."""
-    averages = write_table(ratings.movie_averages(read_ratings(spark, ratings_path)), f"{output}/table")
+    averages = write_table(
+        ratings.movie_averages(read_ratings(spark, ratings_path)), f"{output}/table"
+    )
     write_sorted_csv(averages.toDF("movieId", "rating_avg"), f"{output}/csv", "movieId")
     return JobOutput(averages)
 

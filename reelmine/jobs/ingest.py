@@ -31,7 +31,9 @@ def _load(parsed: DataFrame, output: str) -> JobOutput:
     )
     table = write_table(well_formed(counted), f"{output}/table")
     figures = (f"{value}L AS {name}" for name, value in tally.get.items())
-    return JobOutput(table, write_report(parsed.sparkSession.range(0, 1, 1, 1).selectExpr(*figures), output))
+    return JobOutput(
+        table, write_report(parsed.sparkSession.range(0, 1, 1, 1).selectExpr(*figures), output)
+    )
 
 
 class AverageStore:
@@ -59,7 +61,9 @@ class AverageStore:
         version = self._table.n_batches()
         stored = self._table.read(version)
         applied = stored.where("kind = 'file'").selectExpr("id AS file_id")
-        files, n_files = stage_counted(lines.select("file_id").distinct().join(applied, "file_id", "anti"))
+        files, n_files = stage_counted(
+            lines.select("file_id").distinct().join(applied, "file_id", "anti")
+        )
         if not n_files:
             return 0
         ratings = well_formed(parse_ratings(without_headers(lookup_join(lines, file_id=files))))
@@ -84,12 +88,18 @@ class AverageStore:
     @staticmethod
     def _totals(ratings: DataFrame, delivered: str) -> DataFrame:
         return movie_totals(ratings.where("rating IS NOT NULL")).selectExpr(
-            "'movie' AS kind", "movie_id AS id", "n_ratings", f"{delivered} n_delivered", "rating_sum"
+            "'movie' AS kind",
+            "movie_id AS id",
+            "n_ratings",
+            f"{delivered} AS n_delivered",
+            "rating_sum",
         )
 
 
-def refresh_averages(spark: SparkSession, ratings_path: str, lines_path: str, store: str) -> JobOutput:
-    """Merges new deliveries into stored movie averages. The history is read on the first run only."""
+def refresh_averages(
+    spark: SparkSession, ratings_path: str, lines_path: str, store: str
+) -> JobOutput:
+    """Merges new deliveries into stored movie averages. Only the first run reads the history."""
     averages = AverageStore(spark, store)
     if not averages.has_history():
         averages.store_history(read_ratings(spark, ratings_path))

@@ -29,7 +29,9 @@ def number_runs(runs: DataFrame) -> DataFrame:
 def explode_runs(numbered: DataFrame) -> DataFrame:
     """``feed_id, seq, bit`` for every bit."""
     return numbered.selectExpr(
-        "feed_id", "seq - octet_length(bits) AS start", "posexplode(split(bits, '')) AS (index, bit)"
+        "feed_id",
+        "seq - octet_length(bits) AS start",
+        "posexplode(split(bits, '')) AS (index, bit)",
     ).selectExpr("feed_id", "start + index + 1 AS seq", "int(bit = '1') AS bit")
 
 

@@ -94,7 +94,7 @@ def _trace(segment: _Segment, stale: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _final_buckets(segment: _Segment, stale: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ends and sizes, oldest first. A size has two buckets where ``covered + 1`` has its bit set."""
+    """Ends and sizes, oldest first. A size has two buckets if ``covered + 1`` has its bit set."""
     digits = int(segment.covered(stale)[-1]) + 1
     powers = np.arange(digits.bit_length() - 1)[::-1]
     sizes = np.repeat(1 << powers, 1 + (digits >> powers & 1))
@@ -143,7 +143,9 @@ def _chain(maps: DataFrame, longest: int) -> DataFrame:
     walk = "(states, next) -> array_append(states, next[element_at(states, -1)])"
     return (
         chains.selectExpr(
-            "feed_id", "segment", f"posexplode(aggregate(maps, array(entry), {walk})) AS (step, entry)"
+            "feed_id",
+            "segment",
+            f"posexplode(aggregate(maps, array(entry), {walk})) AS (step, entry)",
         )
         .where("step > 0")
         .selectExpr("feed_id", f"segment * {CHAIN_LENGTH} + step AS segment", "entry")
@@ -166,7 +168,13 @@ def _with_entry_states(segments: DataFrame, window: int) -> DataFrame:
 
 def _traces(lines: DataFrame, window: int, *kept: str) -> DataFrame:
     segments = cut_segments(number_runs(bit_runs(lines)), window).selectExpr(
-        "feed_id", "segment", "start", "is_last", "bits", "if(segment = 0, 0L, NULL) stale", *kept
+        "feed_id",
+        "segment",
+        "start",
+        "is_last",
+        "bits",
+        "if(segment = 0, 0L, NULL) AS stale",
+        *kept,
     )
     return _run_segments(_with_entry_states(segments, window), window, _trace, "estimate", "actual")
 
@@ -175,7 +183,9 @@ def position_estimates(lines: DataFrame, window: int = WINDOW) -> DataFrame:
     """``feed_id, seq, estimate, actual, error_pct`` after every bit."""
     return (
         _traces(lines, window)
-        .selectExpr("feed_id", "start", "posexplode(arrays_zip(estimate, actual)) AS (index, counts)")
+        .selectExpr(
+            "feed_id", "start", "posexplode(arrays_zip(estimate, actual)) AS (index, counts)"
+        )
         .selectExpr("feed_id", "start + index + 1 AS seq", "counts.*")
         .selectExpr("*", f"{_ERROR_PCT} AS error_pct")
     )
@@ -230,7 +240,9 @@ def advance_summaries(summaries: DataFrame, runs: DataFrame, window: int = WINDO
         "aggregate(buckets.size, 0L, (total, size) -> total + size) AS covered",
     ).withColumn("carried_stale", F.col("covered") - count_ones("lead_in"))
     continues = "segment = 0 AND lead_in IS NOT NULL"
-    segments = lookup_join(cut_segments(number_runs(runs), window), "left", feed_id=carried).selectExpr(
+    segments = lookup_join(
+        cut_segments(number_runs(runs), window), "left", feed_id=carried
+    ).selectExpr(
         "feed_id",
         "segment",
         "is_last",
@@ -242,7 +254,9 @@ def advance_summaries(summaries: DataFrame, runs: DataFrame, window: int = WINDO
     last = (
         _with_entry_states(segments, window)
         .where("is_last")
-        .selectExpr("*", f"start + length(bits) - {window} AS n_bits", f"right(bits, {window}) tail")
+        .selectExpr(
+            "*", f"start + length(bits) - {window} AS n_bits", f"right(bits, {window}) AS tail"
+        )
     )
     buckets = "zip_with(ends, sizes, (end, size) -> struct(start + end AS end_seq, size AS size))"
     return (

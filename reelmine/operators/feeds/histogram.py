@@ -55,5 +55,7 @@ def window_estimates(lines: DataFrame, windows: Sequence[int]) -> DataFrame:
     return (
         summarise_feeds(lines, max(windows))
         .selectExpr("*", f"explode(array({', '.join(map(str, windows))})) AS window_size")
-        .select("feed_id", "window_size", "n_bits", bucket_estimate("window_size").alias("estimate"))
+        .select(
+            "feed_id", "window_size", "n_bits", bucket_estimate("window_size").alias("estimate")
+        )
     )

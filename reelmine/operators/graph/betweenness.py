@@ -32,7 +32,7 @@ JOIN_BATCH_WORK = 20_000_000
 
 
 def edge_betweenness(graph: Graph) -> DataFrame:
-    """``a, b, betweenness``: over all pairs of vertices, the share of shortest paths on the edge."""
+    """``a, b, betweenness``: the edge's share of the shortest paths, summed over all pairs."""
     return _credits(graph, None, "n_vertices").selectExpr("a", "b", "credit / 2 AS betweenness")
 
 
@@ -108,7 +108,7 @@ def _credit_with_joins(edges: DataFrame, roots: DataFrame) -> DataFrame:
             own_roots = roots.where(f"pmod(xxhash64(root), {n_batches}) = {batch}")
             for shares in _pass_back(edges, paths.search_with_joins(edges, own_roots)):
                 total = total.union(shares)
-            total = write_table(total.groupBy("a", "b").agg(F.expr("sum(credit) credit")), path)
+            total = write_table(total.groupBy("a", "b").agg(F.expr("sum(credit) AS credit")), path)
     return total
 
 
@@ -123,9 +123,13 @@ def _pass_back(edges: DataFrame, levels: list[DataFrame]) -> list[DataFrame]:
             .selectExpr("root", "vertex", "neighbour AS parent", "per_path * n_paths AS credit")
         )
         crossings.append(
-            shares.selectExpr("least(vertex, parent) AS a", "greatest(vertex, parent) AS b", "credit")
+            shares.selectExpr(
+                "least(vertex, parent) AS a", "greatest(vertex, parent) AS b", "credit"
+            )
+        )
+        below = shares.groupBy("root", F.expr("parent AS vertex")).agg(
+            F.expr("sum(credit) AS below")
         )
-        below = shares.groupBy("root", F.expr("parent AS vertex")).agg(F.expr("sum(credit) below"))
         children = parents.join(below, ["root", "vertex"], "left").selectExpr(
             "root", "vertex", "(1 + coalesce(below, 0)) / n_paths AS per_path"
         )

@@ -51,7 +51,7 @@ def _local_trees(edges: DataFrame) -> DataFrame:
                 {"layer": np.full(len(ids), layer), "vertex": ids, "root": roots, "degree": degrees}
             )
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, n_edges = [], 0
         for batch in batches:
             block.append(batch)
@@ -62,11 +62,11 @@ def _local_trees(edges: DataFrame) -> DataFrame:
         if block:
             yield from trees(block)
 
-    return edges.mapInArrow(contract, "layer INT, vertex BIGINT, root BIGINT, degree BIGINT")
+    return edges.mapInArrow(shrink, "layer INT, vertex BIGINT, root BIGINT, degree BIGINT")
 
 
 def _components(edges: DataFrame, depth: int) -> DataFrame:
-    """Contracts blocks of edges to their trees, then finds the components of the trees.
+    """Reduces blocks of edges to their trees, then finds the components of the trees.
 
     Edges are arranged by whichever end hashes lower, so a block sees whole neighbourhoods while
     a hub is still split by range. Two trees are linked if they share a vertex. The graph of trees
@@ -98,7 +98,9 @@ def _components(edges: DataFrame, depth: int) -> DataFrame:
     else:
         merged = _components(stage(links.distinct()), depth + 1).selectExpr(*by_tree)
         labelled = lookup_join(members, "left", tree=stage(merged))
-    return labelled.selectExpr("tree.layer", "vertex", "coalesce(root, tree.vertex) root", "degree")
+    return labelled.selectExpr(
+        "tree.layer", "vertex", "coalesce(root, tree.vertex) AS root", "degree"
+    )
 
 
 def _components_and_degrees(edges: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def strong_link_components(links: DataFrame, min_weight: float) -> DataFrame:
-    """`connected_components` of raw ``a, b, weight`` rows, of which weak ones give only vertices."""
+    """`connected_components` of raw ``a, b, weight`` rows; weak ones give only vertices."""
     is_edge = f"a IS NOT NULL AND b IS NOT NULL AND weight >= {min_weight}D"
     edges = links.selectExpr(
         f"stack(2, a, if({is_edge}, b, a), if({is_edge}, NULL, b), b) AS (a, b)"
@@ -140,12 +142,12 @@ def threshold_sweep(edges: DataFrame, weight: str, thresholds: Sequence[int]) ->
     layered = layered.where(f"{weight} >= layer").select("layer", "a", "b")
     sizes = _components(layered, 0).groupBy("layer", "root").agg(F.expr("count(*) AS size"))
     tallies = ", ".join(
-        f"""struct({threshold} AS threshold,
-                   coalesce(sum(size) FILTER (WHERE layer = {threshold}), 0) AS n_vertices,
-                   count_if(layer = {threshold} AND size IS NULL) AS n_edges,
-                   count_if(layer = {threshold} AND size IS NOT NULL) AS n_components,
-                   coalesce(max(size) FILTER (WHERE layer = {threshold}), 0) AS largest_component)"""
-        for threshold in thresholds
+        f"""struct({layer} AS threshold,
+                   coalesce(sum(size) FILTER (WHERE layer = {layer}), 0) AS n_vertices,
+                   count_if(layer = {layer} AND size IS NULL) AS n_edges,
+                   count_if(layer = {layer} AND size IS NOT NULL) AS n_components,
+                   coalesce(max(size) FILTER (WHERE layer = {layer}), 0) AS largest_component)"""
+        for layer in thresholds
     )
     rows = sizes.drop("root").union(layered.selectExpr("layer", "NULL"))
     return rows.selectExpr(f"array({tallies}) AS tallies").selectExpr("inline(tallies)")
@@ -155,7 +157,7 @@ def threshold_sweep(edges: DataFrame, weight: str, thresholds: Sequence[int]) ->
 class Graph:
     """Stored edges, each with its ``component`` and that one's ``n_vertices`` and ``n_edges``.
 
-    ``vertices`` has ``vertex, component, degree``, and ``largest`` is the most edges in a component.
+    ``vertices`` has ``vertex, component, degree``. ``largest`` is the most edges in a component.
 
     Paths and communities never leave a component. Operators use that to hand every component of
     a checked size to a task, and to treat only the larger ones with joins.
@@ -188,7 +190,7 @@ class Graph:
         small: Callable[[DataFrame], DataFrame],
         large: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
-        """Applies ``small`` to the components of up to ``task_edges`` edges, ``large`` to the rest."""
+        """Applies ``small`` to components of up to ``task_edges`` edges, ``large`` to the rest."""
         result = small(self.edges.where(f"n_edges <= {task_edges}"))
         if self.largest <= task_edges:
             return result
@@ -198,6 +200,6 @@ class Graph:
 def per_component(
     edges: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str, shard: str = "0"
 ) -> DataFrame:
-    """Runs ``function`` on the edges of each component. Its shards, if any, go to different tasks."""
+    """Runs ``function`` on the edges of each component, or of each ``shard`` of one."""
     placed = edges.selectExpr("*", f"int((hash(component) >> 1) + {shard}) AS block")
     return by_block(placed).groupBy("block", "component").applyInArrow(function, schema)

@@ -68,7 +68,9 @@ def best_cut(graph: Graph) -> DataFrame:
     def split(edges: pa.Table) -> pa.Table:
         ids, a, b = number_vertices(edges)
         kept = edges["level"].to_numpy() < cut_level
-        return pa.table({"vertex": ids, "community": ids[smallest_reachable(len(ids), a[kept], b[kept])]})
+        return pa.table(
+            {"vertex": ids, "community": ids[smallest_reachable(len(ids), a[kept], b[kept])]}
+        )
 
     def split_with_joins(edges: DataFrame) -> DataFrame:
         kept = edges.where(f"level < {cut_level}").select("a", "b")
@@ -173,7 +175,9 @@ def _merge_by_halves(edges: DataFrame, clusters: DataFrame, m: int) -> DataFrame
     ).first()
     middle = max(low, min(median, high - 1))
     vertices = degrees(edges).selectExpr("vertex AS a", "vertex AS b")
-    groups = stage(connected_components(edges.where(f"level <= {middle}").drop("level").union(vertices)))
+    groups = stage(
+        connected_components(edges.where(f"level <= {middle}").drop("level").union(vertices))
+    )
     merged = stage(
         groups.join(clusters, "vertex")
         .groupBy("component")
@@ -190,8 +194,12 @@ def _merge_by_halves(edges: DataFrame, clusters: DataFrame, m: int) -> DataFrame
 
     grouped = lookup_join(edges, **{end: groups.toDF(end, f"group_{end}") for end in "ab"})
     # An edge within a group is inner by the middle level, so lowering it changes no merge.
-    within = grouped.where("group_a = group_b").selectExpr("a", "b", f"least(level, {middle}) level")
-    between = grouped.where("group_a != group_b").selectExpr("group_a a", "group_b b", "level")
+    within = grouped.where("group_a = group_b").selectExpr(
+        "a", "b", f"least(level, {middle}) AS level"
+    )
+    between = grouped.where("group_a != group_b").selectExpr(
+        "group_a AS a", "group_b AS b", "level"
+    )
     return stage(
         _merge_log(Graph.of(within), clusters, m).union(
             _merge_log(Graph.of(between), merged.selectExpr("component AS vertex", "degree"), m)

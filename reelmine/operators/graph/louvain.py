@@ -161,7 +161,9 @@ def _move_with_joins(edges: DataFrame, total_degree: float, seed: int) -> DataFr
             break
         lot = f"pmod(xxhash64({seed}L, {attempt}, vertex), 1000003) / 1000003D"
         moves = f"vertex = {standing['keenest']} OR may_move AND {lot} < {share * 0.75}D"
-        labels = state.selectExpr("vertex", "degree", f"if({moves}, target, community) AS community")
+        labels = state.selectExpr(
+            "vertex", "degree", f"if({moves}, target, community) AS community"
+        )
         trial, outcome = _weigh_moves(arcs, labels, total_degree, seed)
         if outcome["quality"] > standing["quality"]:
             state, standing, n_sweeps = trial, outcome, n_sweeps + 1

@@ -47,13 +47,12 @@ def _community_totals(edges: DataFrame, labels: DataFrame, weight: str) -> DataF
 
 
 def _quality(totals: GroupedData) -> DataFrame:
+    by_chance = "sum(pow(degree, 2)) / pow(sum(degree), 2)"
     return totals.agg(
         F.expr("count(*) AS n_communities"),
         F.expr("coalesce(sum(degree), 0) / 2 AS total_weight"),
         F.expr("coalesce(sum(inner_degree), 0) / 2 AS inner_weight"),
-        F.expr(
-            "sum(inner_degree) / sum(degree) - sum(pow(degree, 2)) / pow(sum(degree), 2) modularity"
-        ),
+        F.expr(f"sum(inner_degree) / sum(degree) - {by_chance} AS modularity"),
     )
 
 

@@ -149,7 +149,9 @@ def shortest_paths(graph: Graph, roots: DataFrame) -> DataFrame:
 
     def with_joins(edges: DataFrame) -> DataFrame:
         levels = enumerate(search_with_joins(edges, roots_within(edges, roots)))
-        return reduce(DataFrame.union, (level.selectExpr("*", f"{n} depth") for n, level in levels))
+        return reduce(
+            DataFrame.union, (level.selectExpr("*", f"{n} AS depth") for n, level in levels)
+        )
 
     states = stage(graph.solve(TASK_EDGES, in_tasks, with_joins))
     parents = (

@@ -30,7 +30,9 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float
     rules = lookup_join(
         _without_each_item(itemsets),
         rest=itemsets.selectExpr("items AS rest", "support AS rest_support"),
-        item=itemsets.where("size(items) = 1").selectExpr("items[0] AS item", "support AS item_support"),
+        item=itemsets.where("size(items) = 1").selectExpr(
+            "items[0] AS item", "support AS item_support"
+        ),
     )
     return rules.selectExpr(
         "rest AS antecedent",
@@ -75,5 +77,7 @@ def counted_candidates(itemsets: DataFrame, items: SetTable, size: int) -> DataF
         .agg(F.expr(f"count(*) = {size} AS all_subsets_frequent"))
     )
     singles = itemsets.where("size(items) = 1")
-    least, n_rows = singles.selectExpr("coalesce(min(support), 1)", "coalesce(sum(support), 0)").first()
+    least, n_rows = singles.selectExpr(
+        "coalesce(min(support), 1)", "coalesce(sum(support), 0)"
+    ).first()
     return count_in_chunks(basket_rows(items, least), n_rows, candidates, n_candidates)

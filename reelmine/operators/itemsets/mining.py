@@ -106,7 +106,7 @@ def _fp_growth(first: _FirstLevel) -> DataFrame:
     arrays, n_baskets = stage_counted(
         first.rows.groupBy("basket").agg(F.expr("collect_list(item) AS items"))
     )
-    # MLlib takes a share and rounds up; half a basket less keeps float error off the threshold.
+    # MLlib takes the ceiling of a share; half a basket less keeps float error off the threshold.
     model = FPGrowth(
         minSupport=(first.min_support - 0.5) / n_baskets,
         numPartitions=parallelism(arrays.sparkSession),
@@ -163,7 +163,9 @@ def _apriori(first: _FirstLevel) -> DataFrame:
 def _frequent_pairs(first: _FirstLevel) -> DataFrame:
     pairs = overlapping_pairs(first.items, first.min_support)
     for side in "ab":
-        ranked = first.supports.selectExpr(f"item AS {side}", f"struct(support, item) AS ranked_{side}")
+        ranked = first.supports.selectExpr(
+            f"item AS {side}", f"struct(support, item) AS ranked_{side}"
+        )
         pairs = pairs.join(ranked, side)
     return stage(
         pairs.selectExpr("sort_array(array(ranked_a, ranked_b)) AS items", "n_common AS support")

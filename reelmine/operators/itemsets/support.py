@@ -33,7 +33,9 @@ def count_baskets(df: DataFrame, item: str, basket: str) -> int:
 def items_and_basket_count(df: DataFrame, item: str, basket: str) -> tuple[SetTable, int]:
     """The vertical form of raw rows, and `count_baskets` of them."""
     items, n_baskets = concurrently(
-        df.sparkSession, partial(SetTable.of, df, item, basket), partial(count_baskets, df, item, basket)
+        df.sparkSession,
+        partial(SetTable.of, df, item, basket),
+        partial(count_baskets, df, item, basket),
     )
     return items, n_baskets
 

@@ -27,7 +27,9 @@ _TERM_KEY_LENGTH = 3
 
 def flatten_posts(posts: DataFrame, *kept: str) -> DataFrame:
     """``post_id, body, n_chars, n_bytes, hashtags`` for every row. Works on streams too."""
-    flat = posts.select(*kept, "post_id", post_body().alias("body"), post_hashtags().alias("hashtags"))
+    flat = posts.select(
+        *kept, "post_id", post_body().alias("body"), post_hashtags().alias("hashtags")
+    )
     return flat.selectExpr(
         *kept,
         "post_id",
@@ -60,9 +62,9 @@ def match_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
     if len(few) <= MAX_INLINE_TERMS:
         tried = lowered.withColumn("term", F.explode(F.lit(few).cast("ARRAY<STRING>")))
     else:
-        pieces = f"""array_distinct(flatten(transform(
-            sequence(1, length(lowered)),
-            start -> transform(sequence(1, {_TERM_KEY_LENGTH}), n -> substr(lowered, start, n)))))"""
+        from_start = f"transform(sequence(1, {_TERM_KEY_LENGTH}), n -> substr(lowered, start, n))"
+        everywhere = f"transform(sequence(1, length(lowered)), start -> {from_start})"
+        pieces = f"array_distinct(flatten({everywhere}))"
         tried = tiled_join(
             lowered.selectExpr("*", f"explode({pieces}) AS piece"),
             stage(wanted.selectExpr("term", f"left(term, {_TERM_KEY_LENGTH}) AS piece")),
@@ -138,7 +140,9 @@ def estimate_hashtag_shares(
     posts: DataFrame, k: int = 10_000, min_share: float = 0.01, seed: int = 0
 ) -> DataFrame:
     """``hashtag, share_estimate``: the share of a sample of ``k`` posts that carry the hashtag."""
-    sample, n_posts = stage_counted(uniform_sample(posts.select("post_id", "hashtags"), "post_id", k, seed))
+    sample, n_posts = stage_counted(
+        uniform_sample(posts.select("post_id", "hashtags"), "post_id", k, seed)
+    )
     return (
         hashtag_counts(sample.selectExpr("array_distinct(hashtags) AS hashtags"))
         .selectExpr("hashtag", f"n / {max(n_posts, 1)} AS share_estimate")

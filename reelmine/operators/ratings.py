@@ -88,7 +88,9 @@ def _mark_heldout(ratings: DataFrame, heldout: DataFrame) -> DataFrame:
     return (
         ratings.selectExpr(*PAIR, "rating", "false AS is_heldout")
         .union(heldout.selectExpr(*PAIR, "NULL", "true"))
-        .where("user_id IS NOT NULL AND movie_id IS NOT NULL AND (rating IS NOT NULL OR is_heldout)")
+        .where(
+            "user_id IS NOT NULL AND movie_id IS NOT NULL AND (rating IS NOT NULL OR is_heldout)"
+        )
         .groupBy(*PAIR)
         .agg(F.expr("avg(rating) AS rating"), F.expr("bool_or(is_heldout) AS is_heldout"))
     )

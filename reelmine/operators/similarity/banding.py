@@ -23,7 +23,9 @@ LARGE_BUCKET = 500
 
 def _agreement(length: int) -> str:
     """SQL for the bit mask of the positions at which two signatures are equal."""
-    return " + ".join(f"if(signature_a[{n}] = signature_b[{n}], {1 << n}L, 0L)" for n in range(length))
+    return " + ".join(
+        f"if(signature_a[{n}] = signature_b[{n}], {1 << n}L, 0L)" for n in range(length)
+    )
 
 
 def _split(rows: DataFrame) -> DataFrame:

@@ -86,7 +86,9 @@ def _smallest_neighbours(table: SetTable, k: int) -> DataFrame:
         pairs = np.sort(a[pc.list_parent_indices(rows["holders"]).to_numpy()] * len(others) + b)
         a, b = np.divmod(pairs[run_starts(pairs)], len(others))
         early = np.arange(len(a)) - run_starts(a)[a] <= k
-        a, b = rows.select(["set_id", "size"]).take(owners[a[early]]), offered.take(others[b[early]])
+        a, b = rows.select(["set_id", "size"]).take(owners[a[early]]), offered.take(
+            others[b[early]]
+        )
         similarity = 1 / (a["size"].to_numpy() + b["size"].to_numpy() - 1)
         yield pa.table({"a": a["set_id"], "b": b["set_id"], "similarity": similarity})
 

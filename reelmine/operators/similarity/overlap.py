@@ -49,7 +49,9 @@ def candidate_pairs(table: SetTable, required: Requirement) -> DataFrame:
         )
         .selectExpr("*", "posexplode(elements) AS (place, element)")
         .where("place >= defer_y")
-        .selectExpr(*described, "element", "place >= defer_x AS as_x", "place >= n_popular counts")
+        .selectExpr(
+            *described, "element", "place >= defer_x AS as_x", "place >= n_popular AS counts"
+        )
     )
     return meetings(entries, ["element"], table.n_members, required).where(
         f"weight + least(popular_x, popular_y) >= {required.between('size_x', 'size_y')}"

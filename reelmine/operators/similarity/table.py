@@ -67,32 +67,11 @@ class SetTable:
             "set_id IS NOT NULL AND element IS NOT NULL"
         )
         n_rows, large, popular = _census(rows)
-        if not len(large):
+        if len(large):
+            parts = _collect_and_split(rows, n_rows, popular, large)
+        else:
             parts = _collect(rows.selectExpr("*", "0 AS part"), n_rows, popular)
-            return cls._store(parts.selectExpr("*", "false AS is_split", "true AS is_first"))
-
-        large = F.broadcast(df.sparkSession.createDataFrame(pa.table({"digest": large})))
-        is_large = F.expr("xxhash64(set_id) = digest")
-        large_rows = stage(rows.join(large, is_large, "left_semi").distinct())
-        wholes = F.broadcast(stage(_describe_wholes(large_rows)))
-        parted = large_rows.join(wholes, "set_id").selectExpr(*rows.columns, f"{_part('element')} part")
-        parts = _collect(
-            rows.join(large, is_large, "left_anti").selectExpr("*", "0 AS part").union(parted),
-            n_rows,
-            popular,
-        )
-        described = parts.join(wholes, "set_id", "left").selectExpr(
-            *(
-                f"coalesce(whole_{name}, {name}) AS {name}" if f"whole_{name}" in wholes.columns else name
-                for name in parts.columns
-            ),
-            "whole_size IS NOT NULL AS is_split",
-            f"whole_size IS NULL OR part = {_part('least_element')} AS is_first",
-        )
-        return cls._store(described)
-
-    @classmethod
-    def _store(cls, parts: DataFrame) -> SetTable:
+            parts = parts.selectExpr("*", "false AS is_split", "true AS is_first")
         stored, measured = stage_measured(
             parts,
             n_members="coalesce(sum(size(elements)), 0)",
@@ -159,7 +138,9 @@ class SetTable:
 
     def count_shared(self, pairs: DataFrame, size_y: str = "size_y") -> DataFrame:
         """Like `intersect`, but adds just ``n_shared`` to each of the distinct ``pairs``."""
-        counts = self.intersect(pairs, size_y).selectExpr(*pairs.columns, "size(shared) n_shared")
+        counts = self.intersect(pairs, size_y).selectExpr(
+            *pairs.columns, "size(shared) AS n_shared"
+        )
         if self.largest <= COPIED_UP_TO:
             return counts
         return counts.groupBy(*pairs.columns).agg(F.expr("sum(n_shared) AS n_shared"))
@@ -182,14 +163,43 @@ def _census(rows: DataFrame) -> tuple[int, pa.ChunkedArray, pa.ChunkedArray]:
     return int(everything["n_rows"].to_numpy().sum()), large["digest"], popular["digest"]
 
 
-def _part(element: str) -> str:
-    return f"int(pmod(hash({element}), ceil(whole_size / {PART_ROWS})))"
+def _collect_and_split(
+    rows: DataFrame, n_rows: int, popular: pa.ChunkedArray, large: pa.ChunkedArray
+) -> DataFrame:
+    """`_collect`, with the ``large`` sets freed of repeats and salted into parts first.
+
+    Both broadcast tables have one row per large set, so at most `MAX_HEAVY`.
+    """
+
+    def part_of(element: str) -> str:
+        return f"int(pmod(hash({element}), ceil(whole_size / {PART_ROWS})))"
+
+    digests = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"digest": large})))
+    is_large = F.expr("xxhash64(set_id) = digest")
+    large_rows = stage(rows.join(digests, is_large, "left_semi").distinct())
+    wholes = F.broadcast(stage(_describe_wholes(large_rows)))
+    parted = (
+        rows.join(digests, is_large, "left_anti")
+        .selectExpr("*", "0 AS part")
+        .union(large_rows.join(wholes, "set_id").selectExpr(*rows.columns, part_of("element")))
+    )
+    parts = _collect(parted, n_rows, popular)
+    of_whole_set = [name for name in parts.columns if f"whole_{name}" in wholes.columns]
+    return (
+        parts.join(wholes, "set_id", "left")
+        .withColumns({name: F.expr(f"coalesce(whole_{name}, {name})") for name in of_whole_set})
+        .selectExpr(
+            *parts.columns,
+            "whole_size IS NOT NULL AS is_split",
+            f"whole_size IS NULL OR part = {part_of('least_element')} AS is_first",
+        )
+    )
 
 
 def _describe_wholes(rows: DataFrame) -> DataFrame:
     """What `_collect_block` works out per part, for sets that no single task sees whole."""
-    bit = "if((xxhash64(element) >> 6 & 3) = {word}, shiftleft(1L, int(xxhash64(element) & 63)), 0L)"
-    masks = (f"bit_or({bit.format(word=word)}) AS whole_{mask}" for word, mask in enumerate(MASKS))
+    word, bit = "(xxhash64(element) >> 6 & 3)", "shiftleft(1L, int(xxhash64(element) & 63))"
+    masks = (f"bit_or(if({word} = {n}, {bit}, 0)) AS whole_{mask}" for n, mask in enumerate(MASKS))
     totals = ["sum(value) AS whole_total"] if "value" in rows.columns else []
     aggregates = ["count(*) AS whole_size", "min(element) AS least_element", *masks, *totals]
     return rows.groupBy("set_id").agg(*map(F.expr, aggregates))

@@ -21,8 +21,8 @@ BLOCK_ROWS = 1_000_000
 
 def block_count(spark: SparkSession, n_rows: int, block_rows: int | None = None) -> int:
     """Enough blocks to keep every core busy and each within its rows, `BLOCK_ROWS` by default."""
-    needed = math.ceil(n_rows / (block_rows or BLOCK_ROWS))
-    return max(needed, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(n_rows / (cores * (block_rows or BLOCK_ROWS))))
 
 
 def by_block(df: DataFrame) -> DataFrame:

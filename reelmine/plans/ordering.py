@@ -51,10 +51,15 @@ def running_totals(df: DataFrame, key: str | None, order: str, **values: str) ->
         return df.selectExpr(
             "*",
             *(f"sum({value}) OVER ({so_far}) AS {name}" for name, value in values.items()),
-            *(f"sum({value}) OVER (PARTITION BY {key}) {name}_total" for name, value in values.items()),
+            *(
+                f"sum({value}) OVER (PARTITION BY {key}) AS {name}_total"
+                for name, value in values.items()
+            ),
         )
 
-    sliced = stage(df.repartitionByRange(key, order).selectExpr("*", "spark_partition_id() _slice"))
+    sliced = stage(
+        df.repartitionByRange(key, order).selectExpr("*", "spark_partition_id() AS _slice")
+    )
     earlier_slices = f"PARTITION BY {key} ORDER BY _slice ROWS UNBOUNDED PRECEDING"
     spanning = (
         sliced.groupBy(key, "_slice")

@@ -10,7 +10,8 @@ from reelmine.sources.readers import read_table
 LONG_WINDOWS = (100, 10_000, 1_000_000)
 
 TOKENS_CTE = """tokens AS (
-    SELECT feed_id, line_no, row_number() OVER (PARTITION BY feed_id ORDER BY line_no, place) AS seq,
+    SELECT feed_id, line_no,
+           row_number() OVER (PARTITION BY feed_id ORDER BY line_no, place) AS seq,
            (token = '1')::INT AS "bit"
     FROM (SELECT feed_id, line_no, unnest(parts) AS token, generate_subscripts(parts, 1) AS place
           FROM (SELECT DISTINCT feed_id, line_no, string_split(raw_line, ' ') AS parts

@@ -32,7 +32,8 @@ rating_values AS (
     FROM rating_fields),
 parsed_ratings AS (
     SELECT file_id, line_no, user_id, movie_id, rating, rated_at,
-           CASE WHEN len(f) <> 4 OR list_count(f) > list_count([user_id, movie_id, rating, rated_at])
+           CASE WHEN len(f) <> 4
+                  OR list_count(f) > list_count([user_id, movie_id, rating, rated_at])
                 THEN raw_line END AS malformed_line
     FROM rating_values),
 loaded_ratings AS (

@@ -27,7 +27,8 @@ edges AS MATERIALIZED (
     SELECT x.{vertex} AS a, y.{vertex} AS b, count(*) AS n_common
     FROM linkable x JOIN linkable y USING ({shared}) WHERE x.{vertex} < y.{vertex}
     GROUP BY 1, 2 HAVING count(*) >= 9),
-arcs AS MATERIALIZED (SELECT unnest([a, b]) AS vertex, unnest([b, a]) AS other, n_common FROM edges),
+arcs AS MATERIALIZED (
+    SELECT unnest([a, b]) AS vertex, unnest([b, a]) AS other, n_common FROM edges),
 degrees AS (SELECT vertex, count(*) AS degree FROM arcs GROUP BY ALL)"""
 
 
@@ -66,7 +67,8 @@ cuts AS (
     SELECT cut, row_number() OVER (ORDER BY cut DESC NULLS FIRST) - 1 AS step
     FROM (SELECT DISTINCT nullif(level, 0) AS cut FROM together)),
 terms AS (
-    SELECT level, sum(if(n_common IS NULL, 0, 2 * m) - x.degree * y.degree) AS score, 4 * m * m AS unit
+    SELECT level, sum(if(n_common IS NULL, 0, 2 * m) - x.degree * y.degree) AS score,
+           4 * m * m AS unit
     FROM together JOIN degrees x USING (vertex) JOIN degrees y ON y.vertex = root
     LEFT JOIN arcs ON arcs.vertex = together.vertex AND other = root,
     (SELECT count(*) AS m FROM edges) GROUP BY level, m),
@@ -149,7 +151,9 @@ FROM components GROUP BY component, size"""
 
 def movie_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The components of the editors' links once those weaker than 0.25 are removed."""
-    links = read_table(spark, data_dir, "movie_links").selectExpr("movie_a a", "movie_b b", "weight")
+    links = read_table(spark, data_dir, "movie_links").selectExpr(
+        "movie_a AS a", "movie_b AS b", "weight"
+    )
     found = components.strong_link_components(links, MIN_LINK_WEIGHT)
     return components.with_component_sizes(found).withColumnRenamed("vertex", "movie_id")
 
@@ -178,7 +182,8 @@ thresholds AS (SELECT unnest({list(SHARED_MOVIE_THRESHOLDS)}) AS min_common),
 reach(min_common, root, vertex) AS (
     SELECT min_common, vertex, vertex FROM arcs JOIN thresholds ON n_common >= min_common
     UNION
-    SELECT min_common, root, other FROM reach JOIN arcs USING (vertex) WHERE n_common >= min_common),
+    SELECT min_common, root, other FROM reach JOIN arcs USING (vertex)
+    WHERE n_common >= min_common),
 members AS (SELECT min_common, vertex, min(root) AS root, count(*) AS size FROM reach GROUP BY ALL)
 SELECT min_common, count(vertex) AS n_users,
        (SELECT count(*) FROM edges WHERE n_common >= thresholds.min_common) AS n_edges,
@@ -240,7 +245,8 @@ def betweenness_cut_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BETWEENNESS_CUT_PROFILE_SQL = f"""{CUTS_CTE},
-absorbed AS (SELECT vertex, min(level) FILTER (root < vertex) AS at_level FROM together GROUP BY ALL)
+absorbed AS (
+    SELECT vertex, min(level) FILTER (root < vertex) AS at_level FROM together GROUP BY ALL)
 SELECT step, cut AS level,
        (SELECT count(*) FROM absorbed WHERE at_level IS NULL OR at_level >= cut) AS n_communities,
        round(score / unit, 12) AS modularity

@@ -23,8 +23,10 @@ MIN_HASHTAG_SUPPORT = 5
 # The support for sets of movies when it is not tied to the number of baskets.
 FIXED_SUPPORT = 120
 
-MOVIE_BASKETS_CTE = f"{PAIRS_CTE}, members AS (SELECT user_id AS basket, movie_id AS item FROM pairs)"
-USER_BASKETS_CTE = f"{PAIRS_CTE}, members AS (SELECT movie_id AS basket, user_id AS item FROM pairs)"
+MOVIE_BASKETS_CTE = f"""{PAIRS_CTE},
+members AS (SELECT user_id AS basket, movie_id AS item FROM pairs)"""
+USER_BASKETS_CTE = f"""{PAIRS_CTE},
+members AS (SELECT movie_id AS basket, user_id AS item FROM pairs)"""
 _ITEMSET_TEXT = "'(' || array_to_string(items, ', ') || ')'"
 _LISTING = f"SELECT {_ITEMSET_TEXT} AS itemset, len(items)::INT AS size, len(baskets) AS support"
 
@@ -57,7 +59,9 @@ def _mine_by_share(
 
 
 def _mine_movies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SetTable, int]:
-    return _mine_by_share(read_table(spark, data_dir, "ratings"), "movie_id", "user_id", MIN_SUPPORT)
+    return _mine_by_share(
+        read_table(spark, data_dir, "ratings"), "movie_id", "user_id", MIN_SUPPORT
+    )
 
 
 def _listed(itemsets: DataFrame, *columns: str) -> DataFrame:
@@ -127,7 +131,9 @@ LOW_SUPPORT_MOVIE_SETS_SQL = (
 
 def sampled_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of `frequent_movie_sets` from a sample of about 200,000 users."""
-    baskets = read_table(spark, data_dir, "ratings").selectExpr("user_id basket", "movie_id item")
+    baskets = read_table(spark, data_dir, "ratings").selectExpr(
+        "user_id AS basket", "movie_id AS item"
+    )
     n_baskets = support.count_baskets(baskets, "item", "basket")
     threshold = support.support_for_share(n_baskets, MIN_SHARE, MIN_SUPPORT)
     return _listed(mining.sampled_itemsets(baskets, n_baskets, threshold), "support_estimate")
@@ -177,7 +183,8 @@ def movie_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOVIE_ASSOCIATION_RULES_SQL = f"""{FREQUENT_MOVIE_SETS_CTE},
-rules AS (SELECT items AS whole, unnest(items) AS consequent, len(baskets) AS support FROM frequent),
+rules AS (
+    SELECT items AS whole, unnest(items) AS consequent, len(baskets) AS support FROM frequent),
 shares AS (
     SELECT item AS consequent, count(*) / (SELECT count(DISTINCT basket) FROM members) AS share
     FROM members GROUP BY item)
@@ -229,7 +236,9 @@ def frequent_hashtag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = flatten_posts(read_table(spark, data_dir, "posts"))
     tagged = posts.selectExpr("post_id", "explode(hashtags) AS hashtag")
     itemsets, *_ = _mine_by_share(tagged, "hashtag", "post_id", MIN_HASHTAG_SUPPORT)
-    return itemsets.selectExpr("array_join(items, ' ') AS itemset", "size(items) AS size", "support")
+    return itemsets.selectExpr(
+        "array_join(items, ' ') AS itemset", "size(items) AS size", "support"
+    )
 
 
 HASHTAG_BASKETS_CTE = """members AS (

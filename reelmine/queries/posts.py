@@ -14,7 +14,8 @@ FLAT_POSTS_CTE = """flat AS (
     FROM posts)"""
 MATCHES_CTE = f"""{FLAT_POSTS_CTE},
 matches AS (
-    SELECT * FROM flat JOIN (SELECT DISTINCT lower(term) AS term FROM tracked_terms WHERE term <> '')
+    SELECT * FROM flat
+    JOIN (SELECT DISTINCT lower(term) AS term FROM tracked_terms WHERE term <> '')
     ON contains(lower(body), term))"""
 
 
@@ -87,5 +88,6 @@ SAMPLED_HASHTAG_SHARES_SQL = f"""
 WITH {FLAT_POSTS_CTE},
 drawn AS (SELECT * FROM (SELECT DISTINCT * FROM flat) ORDER BY md5('0:' || post_id) LIMIT 10000)
 SELECT hashtag, count(DISTINCT post_id) / any_value(n_posts) AS share_estimate
-FROM (SELECT post_id, unnest(hashtags) AS hashtag, (SELECT count(*) FROM drawn) AS n_posts FROM drawn)
+FROM (SELECT post_id, unnest(hashtags) AS hashtag, (SELECT count(*) FROM drawn) AS n_posts
+      FROM drawn)
 GROUP BY hashtag HAVING share_estimate >= 0.01"""

@@ -76,7 +76,8 @@ errors AS (
     SELECT abs(round(rating - prediction, 9)) AS error
     FROM predictions JOIN rated USING (user_id, movie_id)),
 measured AS (
-    SELECT 'error_' || least(floor(error), 4)::INT AS metric, count(*) AS value FROM errors GROUP BY 1
+    SELECT 'error_' || least(floor(error), 4)::INT AS metric, count(*) AS value
+    FROM errors GROUP BY 1
     UNION ALL SELECT 'rmse', sqrt(avg(error * error)) FROM errors)
 SELECT *, if(value < baseline, 'less', 'more') AS status,
        (SELECT count(*) FROM predictions) AS n_requested, (SELECT count(*) FROM errors) AS n_scored
@@ -242,8 +243,8 @@ def item_based_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 ITEM_BASED_TOP_MOVIES_SQL = f"""
 WITH {RATED_CTE}, {audiences_cte("rated")},
 {_weighted_means_cte("rated_similar", "similarity", "rated")}
-SELECT user_id,
-       row_number() OVER (PARTITION BY user_id ORDER BY round(value, 9) DESC, movie_id)::INT AS rank,
+SELECT user_id, row_number() OVER (
+           PARTITION BY user_id ORDER BY round(value, 9) DESC, movie_id)::INT AS rank,
        movie_id, round(value, 9) AS prediction
 FROM weighted ANTI JOIN rated USING (user_id, movie_id) QUALIFY rank <= 10"""
 

@@ -30,7 +30,7 @@ LINKS_CTE = """links AS (
 
 
 def audiences_cte(table: str) -> str:
-    """SQL for the ``<table>_sizes``, ``_overlaps``, ``_similar``, ``_hashes`` and ``_candidates``."""
+    """SQL for the overlaps, signatures and candidates of a table's movies, named after it."""
     hashes = ", ".join(f"({n}, {a}, {b})" for n, (a, b) in enumerate(MINHASH_COEFFICIENTS))
     modulus = MINHASH_MODULUS
     return f"""
@@ -71,7 +71,9 @@ FROM {found} f FULL JOIN {truth} t ON f.movie_a = t.movie_a AND f.movie_b = t.mo
 
 def _signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signatures straight from the ratings: repeats do not change a minimum, so they stay in."""
-    rows = read_table(spark, data_dir, "ratings").selectExpr("movie_id set_id", "user_id element")
+    rows = read_table(spark, data_dir, "ratings").selectExpr(
+        "movie_id AS set_id", "user_id AS element"
+    )
     return minhash.minhash_signatures(rows.dropna(), affine_hashes())
 
 
@@ -144,7 +146,9 @@ SELECT *, n_common / nullif(n_a + n_b - n_common, 0) AS similarity FROM (
 
 def estimated_link_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience overlap of linked movies, estimated from 256 hashes per movie."""
-    estimates = minhash.estimate_jaccard(linked_movies(spark, data_dir), movie_sets(spark, data_dir))
+    estimates = minhash.estimate_jaccard(
+        linked_movies(spark, data_dir), movie_sets(spark, data_dir)
+    )
     return name_pair(estimates, "movie")
 
 
@@ -184,8 +188,8 @@ def nearest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAREST_MOVIES_SQL = f"""
 WITH {AUDIENCES_CTE}
-SELECT movie_id,
-       row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, neighbour_id)::INT AS rank,
+SELECT movie_id, row_number() OVER (
+           PARTITION BY movie_id ORDER BY similarity DESC, neighbour_id)::INT AS rank,
        neighbour_id, similarity
 FROM (SELECT unnest([movie_a, movie_b]) AS movie_id, unnest([movie_b, movie_a]) AS neighbour_id,
              similarity FROM pairs_overlaps)
@@ -205,7 +209,8 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 SIMILAR_USERS_SQL = f"""
 WITH {PAIRS_CTE},
 active AS (
-    SELECT *, count(*) OVER (PARTITION BY user_id) AS n FROM pairs QUALIFY n >= {ACTIVE_USER_MOVIES})
+    SELECT *, count(*) OVER (PARTITION BY user_id) AS n FROM pairs
+    QUALIFY n >= {ACTIVE_USER_MOVIES})
 SELECT x.user_id AS user_a, y.user_id AS user_b, count(*) / (x.n + y.n - count(*)) AS similarity
 FROM active x JOIN active y USING (movie_id) WHERE x.user_id < y.user_id
 GROUP BY x.user_id, y.user_id, x.n, y.n HAVING similarity >= 0.5"""

@@ -18,10 +18,15 @@ from reelmine.streaming.history import ReportHistory
 from reelmine.streaming.job import StreamJob
 
 HISTORY_DELIVERIES = 2
+# A long backlog is taken in batches of this much input per core, so that a stop loses little work.
+BATCH_BYTES_PER_CORE = 256 << 20
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return streams.read_stream(spark, table_path(data_dir, table), schemas.TABLES[table])
+    """Stored bit lines are in no order, so only a single batch keeps the order of each feed."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    options = {} if table == "bit_lines" else {"maxBytesPerTrigger": str(batch_bytes)}
+    return streams.read_stream(spark, table_path(data_dir, table), schemas.TABLES[table], **options)
 
 
 def _catch_up(job: type[StreamJob], stream: DataFrame, *arguments: str) -> DataFrame:
@@ -84,7 +89,8 @@ def stream_late_line_window(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LATE_LINE_WINDOW_SQL = f"""
 WITH {TOKENS_CTE}
 SELECT feed_id, max(line_no) AS last_line_no, count(*) AS window_bits, sum("bit")::BIGINT AS actual
-FROM (SELECT * FROM tokens QUALIFY seq > max(seq) OVER (PARTITION BY feed_id) - 1000) GROUP BY ALL"""
+FROM (SELECT * FROM tokens QUALIFY seq > max(seq) OVER (PARTITION BY feed_id) - 1000)
+GROUP BY ALL"""
 
 
 def stream_post_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,5 +163,7 @@ def stream_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     for number in range(HISTORY_DELIVERIES):
         for table, parts in deliveries.items():
             parts[number].write.parquet(table_path(inbox, table), mode="append")
-        history.catch_up(*(_stream(spark, inbox, table) for table in deliveries), f"{folder}/restart")
+        history.catch_up(
+            *(_stream(spark, inbox, table) for table in deliveries), f"{folder}/restart"
+        )
     return history.read()

@@ -40,7 +40,9 @@ def _evaluate_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 def _read_numbers(texts: DataFrame, readers: dict[str, Callable[[str], Column]]) -> DataFrame:
     """Reads every ``<name>_text`` into ``<name>`` and keeps unreadable lines for repair."""
-    typed = _evaluate_once(texts, {name: read(f"trim({name}_text)") for name, read in readers.items()})
+    typed = _evaluate_once(
+        texts, {name: read(f"trim({name}_text)") for name, read in readers.items()}
+    )
     readable = " AND ".join(f"({name} IS NOT NULL OR trim({name}_text) = '')" for name in readers)
     return typed.selectExpr(
         "*", f"if(size(fields) = 4 AND {readable}, NULL, raw_line) AS malformed_line"

@@ -55,7 +55,9 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
 def _read(
     spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame], **types: str
 ) -> DataFrame:
-    rows = spark.read.parquet(path) if _is_parquet(spark, path) else parse(read_csv_lines(spark, path))
+    rows = spark.read.parquet(path) if _is_parquet(spark, path) else parse(
+        read_csv_lines(spark, path)
+    )
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))
 
 

@@ -104,4 +104,6 @@ def format_communities(partition: DataFrame) -> DataFrame:
 def write_communities(partition: DataFrame, path: str) -> None:
     """Writes one bracketed member list per community, ordered by smallest member."""
     lines = _community_parts(partition).orderBy("key", "part")
-    lines.selectExpr("concat(if(part = 0, '[', ''), listed, if(is_last, ']', ','))").write.text(path)
+    lines.selectExpr("concat(if(part = 0, '[', ''), listed, if(is_last, ']', ','))").write.text(
+        path
+    )

@@ -32,7 +32,9 @@ def _new_runs(lines: DataFrame, positions: DataFrame) -> DataFrame:
     if "line_no" in lines.columns:
         runs = lookup_join(bits.bit_runs(lines), "left", feed_id=last_lines)
         return runs.where("last_line_no IS NULL OR line_no > last_line_no").drop("last_line_no")
-    ordered = stage(lines.withColumn("arrival", F.expr("struct(arrival, monotonically_increasing_id())")))
+    ordered = stage(
+        lines.withColumn("arrival", F.expr("struct(arrival, monotonically_increasing_id())"))
+    )
     runs = bits.bit_runs(running_totals(ordered, "feed_id", "arrival", line_no="1"))
     return lookup_join(runs, "left", feed_id=last_lines).selectExpr(
         "feed_id", "line_no + coalesce(last_line_no, 0) AS line_no", "bits"
@@ -92,7 +94,9 @@ class WindowCounts(StreamJob):
     ):
         report = "feed_id BIGINT, n_bits BIGINT, estimate BIGINT, actual BIGINT"
         self.reports = BatchTable(spark, f"{output}/reports", report)
-        self.summaries = KeyedTable(spark, f"{output}/summaries", f"{_SUMMARY}, tail STRING", "feed_id")
+        self.summaries = KeyedTable(
+            spark, f"{output}/summaries", f"{_SUMMARY}, tail STRING", "feed_id"
+        )
         self._window = window
         self._least_bits = window if warm_up else 0
 
@@ -132,7 +136,8 @@ class LateLineWindow(StreamJob):
         kept = self.windows.read(batch_id, matching=batch).selectExpr("feed_id", "inline(runs)")
         merged = bits.last_window(runs.union(kept), self._window)
         self.windows.upsert(
-            batch_id, merged.groupBy("feed_id").agg(F.expr("collect_list(struct(line_no, bits)) runs"))
+            batch_id,
+            merged.groupBy("feed_id").agg(F.expr("collect_list(struct(line_no, bits)) AS runs")),
         )
 
     def result(self) -> DataFrame:

@@ -34,6 +34,10 @@ class ReportHistory:
             "'bits' AS stream", "batch_id", "feed_id", "n_bits AS n_seen", "estimate", "actual"
         )
         posts = self.posts.reports.history().selectExpr(
-            "'posts' AS stream", "batch_id", "n_seen", "avg_length", "top_hashtags.hashtag top_hashtags"
+            "'posts' AS stream",
+            "batch_id",
+            "n_seen",
+            "avg_length",
+            "top_hashtags.hashtag AS top_hashtags",
         )
         return bits.unionByName(posts, allowMissingColumns=True)

@@ -29,7 +29,9 @@ class PostIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         self.posts = BatchTable(spark, f"{output}/posts", f"line_id BIGINT, {_POST}")
-        self.quarantine = BatchTable(spark, f"{output}/quarantine", "line_id BIGINT, raw_line STRING")
+        self.quarantine = BatchTable(
+            spark, f"{output}/quarantine", "line_id BIGINT, raw_line STRING"
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_posts(stream.where(r"raw_line RLIKE r'\S'"))
@@ -96,7 +98,9 @@ class PostSample(StreamJob):
 
     default_interval = "1 second"
 
-    def __init__(self, spark: SparkSession, output: str, size: int = posts.SAMPLE_SIZE, seed: int = 0):
+    def __init__(
+        self, spark: SparkSession, output: str, size: int = posts.SAMPLE_SIZE, seed: int = 0
+    ):
         self.samples = BatchTable(spark, f"{output}/samples", _POST)
         self._size, self._seed = size, seed
 
@@ -110,7 +114,9 @@ class PostSample(StreamJob):
     def result(self) -> DataFrame:
         """``slot, post_id, body`` in the order of drawing."""
         order = [sampling_priority("post_id", self._seed)]
-        return top_rows(self.samples.read(), order, self._size, "slot").select("slot", "post_id", "body")
+        return top_rows(self.samples.read(), order, self._size, "slot").select(
+            "slot", "post_id", "body"
+        )
 
 
 class SampleReport(PostSample):

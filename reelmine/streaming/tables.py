@@ -33,7 +33,9 @@ class BatchTable:
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Stores a batch and returns its stored rows."""
         if self._finished(str(batch_id + 1)):
-            raise RuntimeError(f"{self._path} is past batch {batch_id}; use its own restart folder.")
+            raise RuntimeError(
+                f"{self._path} is past batch {batch_id}; use its own restart folder."
+            )
         folder = f"{self._path}/{batch_id}/{uuid.uuid4().hex}"
         rows.selectExpr(f"{batch_id}L AS batch_id", *self._columns).write.parquet(folder)
         return self._load([folder]).drop("batch_id")
@@ -78,10 +80,12 @@ class KeyedTable(BatchTable):
         self._keys = list(keys)
 
     def upsert(self, batch_id: int, changed: DataFrame) -> DataFrame:
-        """Replaces or inserts rows by key, and returns stored rows that include the changed ones."""
+        """Replaces or inserts rows by key. Returns stored rows that include the changed ones."""
         if batch_id and batch_id % SNAPSHOT_INTERVAL == 0:
             newer = changed.selectExpr("1 AS batch_id", *self._columns)
-            changed = self._newest(self.read(batch_id).selectExpr("0 AS batch_id", "*").union(newer))
+            changed = self._newest(
+                self.read(batch_id).selectExpr("0 AS batch_id", "*").union(newer)
+            )
         return self.append(batch_id, changed)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:

@@ -30,7 +30,9 @@ def signature(elements):
 
 def agreeing_bands(x, y, bands):
     rows = len(x) // bands
-    return sum(x[start : start + rows] == y[start : start + rows] for start in range(0, len(x), rows))
+    return sum(
+        x[start : start + rows] == y[start : start + rows] for start in range(0, len(x), rows)
+    )
 
 
 def frequent_itemsets(baskets, min_support):

@@ -36,6 +36,11 @@ TINY_LIMITS = {
     "operators.posts.MAX_INLINE_TERMS": 2,
     "streaming.tables.SNAPSHOT_INTERVAL": 2,
 }
+# No broadcast joins. Generating code for these long plans would take longer than running them.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.wholeStage": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +53,8 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
@@ -65,9 +72,11 @@ def beyond_limits(spark, monkeypatch):
     """Nothing is small enough to broadcast or to fit in a task."""
     for name, value in TINY_LIMITS.items():
         monkeypatch.setattr(f"reelmine.{name}", value)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name, value in LARGE_DATA_SETTINGS.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name in LARGE_DATA_SETTINGS:
+        spark.conf.unset(name)
 
 
 @pytest.fixture(params=["within_limits", "beyond_limits"])

@@ -80,7 +80,9 @@ def assert_rows(actual, expected):
     """Compares rows in any order, and floats to nine digits."""
     actual = actual.collect() if hasattr(actual, "collect") else actual
     actual, expected = (sorted(map(_plain, side), key=_sort_key) for side in (actual, expected))
-    differences = [(left, right) for left, right in zip(actual, expected) if not _close(left, right)]
+    differences = [
+        (left, right) for left, right in zip(actual, expected) if not _close(left, right)
+    ]
     assert not differences, f"{len(differences)} rows differ, first {differences[:3]}"
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 

@@ -118,8 +118,12 @@ def test_a_feed_of_json_posts(run, tmp_path, capsys):
 def test_each_delivered_file_is_applied_once(spark, tmp_path):
     first = [(1, 1, HEADER), (1, 2, "1,10,5,0"), (1, 3, ",20,7.5,0"), (1, 4, "1,10,,0")]
     second = [(2, 1, HEADER), (2, 2, "1,10,3,0"), (3, 1, HEADER)]
-    AverageStore(spark, str(tmp_path)).store_history(frame(spark, [(1, 10, 1.0), (1, 30, None)], RATINGS))
+    AverageStore(spark, str(tmp_path)).store_history(
+        frame(spark, [(1, 10, 1.0), (1, 30, None)], RATINGS)
+    )
     merges = [first, first, first + second, second]
-    applied = [AverageStore(spark, str(tmp_path)).merge(frame(spark, rows, LINES)) for rows in merges]
+    applied = [
+        AverageStore(spark, str(tmp_path)).merge(frame(spark, rows, LINES)) for rows in merges
+    ]
     assert applied == [1, 0, 2, 0]
     assert_rows(AverageStore(spark, str(tmp_path)).averages(), [(10, 3, 2, 3.0), (20, 1, 1, 7.5)])

@@ -28,7 +28,9 @@ def positions(feeds, window):
 
 def test_a_trace_by_hand(spark):
     lines = frame(spark, [(1, 1, " ".join("1" * 7 + "0" * 8))], schemas.BIT_LINES)
-    trace = {row.seq: (row.estimate, row.actual) for row in dgim.position_estimates(lines, 8).collect()}
+    trace = {
+        row.seq: (row.estimate, row.actual) for row in dgim.position_estimates(lines, 8).collect()
+    }
     expected = {1: (1, 1), 3: (2, 3), 6: (5, 6), 7: (5, 7), 11: (5, 4), 12: (2, 3), 15: (0, 0)}
     assert expected.items() <= trace.items()
 

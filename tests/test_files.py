@@ -66,7 +66,11 @@ def test_column_types_widen(spark):
     second = [("string", 1), ("double", 1), ("int", 1), ("int", 1)]
     assert_rows(
         types,
-        [(file, n, *entry) for file, row in ((1, first), (2, second)) for n, entry in enumerate(row, 1)],
+        [
+            (file, n, *entry)
+            for file, row in ((1, first), (2, second))
+            for n, entry in enumerate(row, 1)
+        ],
     )
 
 
@@ -99,7 +103,9 @@ def test_awkward_text_survives_sorted_csv(spark, tmp_path, single_file):
     parts = [part.read_text().splitlines() for part in part_files(tmp_path / "csv")]
     read_back = [row["tag"] for part in parts for row in csv.DictReader(part)]
     assert read_back == sorted(tags, key=str.encode, reverse=True)
-    assert_rows(readers.read_csv(spark, f"{tmp_path}/csv", "tag STRING, value DOUBLE"), df.collect())
+    assert_rows(
+        readers.read_csv(spark, f"{tmp_path}/csv", "tag STRING, value DOUBLE"), df.collect()
+    )
 
 
 def test_scored_pairs_round_trip_exactly(spark, tmp_path):
@@ -107,7 +113,9 @@ def test_scored_pairs_round_trip_exactly(spark, tmp_path):
     df = frame(spark, reversed(pairs), "x BIGINT, y BIGINT, weight DOUBLE")
     writers.write_scored_pairs(df, f"{tmp_path}/pairs")
     assert written_text(tmp_path / "pairs").splitlines()[1] == "9, 40, 0.3333333333333333"
-    assert sorted(map(tuple, readers.read_pair_scores(spark, f"{tmp_path}/pairs").collect())) == pairs
+    assert sorted(
+        map(tuple, readers.read_pair_scores(spark, f"{tmp_path}/pairs").collect())
+    ) == pairs
     assert writers.format_scored_pairs(df, True).first().line == f"(10, {2**62}, -0.1)"
 
 
@@ -162,4 +170,6 @@ def test_only_whole_json_objects_are_posts(spark):
     ]
     parsed = parse_posts(numbered(spark, [*posts, *others]))
     assert parsed.count() == len(posts) + len(others)
-    assert_rows(parsed.where("post IS NOT NULL").select("post.post_id", "post.text"), posts.values())
+    assert_rows(
+        parsed.where("post IS NOT NULL").select("post.post_id", "post.text"), posts.values()
+    )

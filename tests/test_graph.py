@@ -54,7 +54,9 @@ def test_seven_vertices_by_hand(spark):
     assert_rows(betweenness.edge_betweenness(graph), scores)
     best = cuts.best_cut(leveled(graph))
     assert_rows(best, [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 4), (7, 4)])
-    assert partitions.modularity(graph.edges, best).first().modularity == pytest.approx(0.364198, 1e-5)
+    assert partitions.modularity(graph.edges, best).first().modularity == pytest.approx(
+        0.364198, 1e-5
+    )
 
 
 def test_components_of_chains_hubs_and_loners(spark, any_size):
@@ -66,7 +68,9 @@ def test_components_of_chains_hubs_and_loners(spark, any_size):
 
 
 def test_weak_links_give_only_vertices(spark):
-    rows = [(1, 2, 0.25), (2, 3, 0.2), (4, None, 1.0), (None, 5, 1.0), (6, 7, None), (None, None, 1.0)]
+    rows = [
+        (1, 2, 0.25), (2, 3, 0.2), (4, None, 1.0), (None, 5, 1.0), (6, 7, None), (None, None, 1.0)
+    ]
     found = components.strong_link_components(frame(spark, rows, f"{EDGES}, weight DOUBLE"), 0.25)
     alone = [(vertex, vertex, 1) for vertex in range(3, 8)]
     assert_rows(components.with_component_sizes(found), [(1, 1, 2), (2, 1, 2), *alone])
@@ -79,7 +83,9 @@ def test_threshold_sweep(spark, any_size):
     for threshold in (1, 3, 4, 9):
         kept = [edge for edge in edges if edge[2] >= threshold]
         sizes = Counter(brute_force.components(kept).values())
-        expected.append((threshold, sizes.total(), len(kept), len(sizes), max([0, *sizes.values()])))
+        expected.append(
+            (threshold, sizes.total(), len(kept), len(sizes), max([0, *sizes.values()]))
+        )
     sweep = components.threshold_sweep(frame(spark, edges, WEIGHTED), "weight", (1, 3, 4, 9))
     assert_rows(sweep, expected)
 
@@ -128,7 +134,9 @@ def test_betweenness_from_roots_drawn_per_component(mixed):
     ids=["mixed", "clique", "kite"],
 )
 def test_cuts(spark, any_size, edges):
-    levels = {edge: math.floor(1000 * score) for edge, score in brute_force.betweenness(edges).items()}
+    levels = {
+        edge: math.floor(1000 * score) for edge, score in brute_force.betweenness(edges).items()
+    }
     steps = [
         (brute_force.modularity(edges, label), step, level, label)
         for step, (level, label) in enumerate(brute_force.cuts(levels))

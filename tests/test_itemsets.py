@@ -57,7 +57,9 @@ def test_text_items_are_sorted_by_their_bytes(spark, method):
     words = ["a", "B", "～", "🎮"]
     rows = frame(spark, [(n, word) for n in range(40) for word in words], "basket INT, item STRING")
     expected = brute_force.frequent_itemsets([words] * 40, 20)
-    assert_rows(mining.frequent_itemsets(SetTable.of(rows, "item", "basket"), 20, method), expected.items())
+    assert_rows(
+        mining.frequent_itemsets(SetTable.of(rows, "item", "basket"), 20, method), expected.items()
+    )
 
 
 def test_a_support_above_the_basket_count_gives_nothing(baskets):
@@ -89,7 +91,9 @@ def test_association_rules(itemsets, any_size):
         for item in items:
             rest = tuple(other for other in items if other != item)
             if rest and (confidence := n / FREQUENT[rest]) >= 0.5:
-                expected.append((rest, item, n, confidence, confidence * len(BASKETS) / FREQUENT[item,]))
+                expected.append(
+                    (rest, item, n, confidence, confidence * len(BASKETS) / FREQUENT[item,])
+                )
     assert_rows(analysis.association_rules(itemsets, len(BASKETS), 0.5), expected)
 
 

@@ -46,7 +46,9 @@ def test_a_hot_key_is_spread_over_tasks(spark, beyond_limits):
 
 def test_running_totals_cross_slices(spark, any_size):
     rng = random.Random(4)
-    data = sorted((rng.choice([5, 5, rng.randrange(9)]), n, rng.randrange(-3, 9)) for n in range(400))
+    data = sorted(
+        (rng.choice([5, 5, rng.randrange(9)]), n, rng.randrange(-3, 9)) for n in range(400)
+    )
     expected = []
     for _, group in groupby(data, key=lambda row: row[0]):
         group = list(group)

@@ -30,8 +30,13 @@ def terms(spark):
 def test_flattening_keeps_every_post(spark, flat):
     expected = [(key, body, len(body), len(body.encode()), tags) for key, body, tags in FLAT]
     assert_rows(flat, expected)
-    hollow = [(1, "x", {"full_text": None}, {"hashtags": None}), (2, None, None, {"hashtags": [None]})]
-    assert_rows(posts.flatten_posts(frame(spark, hollow, schemas.POSTS)), [(1, "x", 1, 1, []), (2, "", 0, 0, [])])
+    hollow = [
+        (1, "x", {"full_text": None}, {"hashtags": None}), (2, None, None, {"hashtags": [None]})
+    ]
+    assert_rows(
+        posts.flatten_posts(frame(spark, hollow, schemas.POSTS)),
+        [(1, "x", 1, 1, []), (2, "", 0, 0, [])],
+    )
 
 
 def test_terms_match_literally_in_any_case(flat, terms, any_size):
@@ -50,11 +55,16 @@ def test_filtering_keeps_a_row_once(flat):
 
 
 def test_leading_hashtags(flat):
-    assert_rows(posts.leading_hashtags(posts.hashtag_counts(flat)), brute_force.leading_hashtags(FLAT))
+    assert_rows(
+        posts.leading_hashtags(posts.hashtag_counts(flat)), brute_force.leading_hashtags(FLAT)
+    )
 
 
 def test_samples_are_uniform_and_differ_by_seed(spark):
-    samples = [{row.id for row in posts.uniform_sample(spark.range(10_000), "id", 2000, seed).collect()} for seed in (0, 1)]
+    samples = [
+        {row.id for row in posts.uniform_sample(spark.range(10_000), "id", 2000, seed).collect()}
+        for seed in (0, 1)
+    ]
     assert 300 < len(samples[0] & samples[1]) < 500
     assert all(150 < n < 250 for n in Counter(key // 1000 for key in samples[0]).values())
 

@@ -49,7 +49,9 @@ STATEMENTS = {
 def result(request, spark, data_dir):
     """The rows of a query by name. Those that selected tests will compare are started ahead."""
     with ThreadPoolExecutor(4) as pool:
-        start = functools.cache(lambda name: pool.submit(lambda: QUERIES[name](spark, data_dir).collect()))
+        start = functools.cache(
+            lambda name: pool.submit(lambda: QUERIES[name](spark, data_dir).collect())
+        )
         for test in request.session.items:
             if test.originalname == "test_query_equals_its_sql":
                 start(test.callspec.params["name"])
@@ -100,7 +102,8 @@ def known(sql):
     """The held-out pairs whose user and movie are in training, with their rating if any."""
     return by_pair(
         sql(f"""WITH {TRAINING_CTE}
-            SELECT user_id, movie_id, rating FROM requested LEFT JOIN rated USING (user_id, movie_id)
+            SELECT user_id, movie_id, rating
+            FROM requested LEFT JOIN rated USING (user_id, movie_id)
             WHERE user_id IN (SELECT user_id FROM training)
               AND movie_id IN (SELECT movie_id FROM training)""")
     )
@@ -124,7 +127,9 @@ def test_als_predictions(result, known, error_of_the_mean):
 
 def test_als_error_report(result, known):
     values = {row.metric: row.value for row in result("als_error_report")}
-    assert values.pop("rmse") == pytest.approx(rmse(by_pair(result("als_predictions")), known), 1e-4)
+    assert values.pop("rmse") == pytest.approx(
+        rmse(by_pair(result("als_predictions")), known), 1e-4
+    )
     assert sum(values.values()) == sum(stars is not None for stars in known.values())
 
 
@@ -166,14 +171,18 @@ def test_stream_als_scoring(result, sql, known, error_of_the_mean):
 
 def test_recommender_comparison(result, known, error_of_the_mean):
     (row,) = result("recommender_comparison")
-    errors = [rmse(by_pair(result(f"{kind}_based_predictions")), known) for kind in ("user", "item")]
+    errors = [
+        rmse(by_pair(result(f"{kind}_based_predictions")), known) for kind in ("user", "item")
+    ]
     n_rated = sum(stars is not None for stars in known.values())
     assert_rows([row[:4]], [(n_rated, error_of_the_mean, *errors)])
     assert row.rmse_als < row.rmse_mean
 
 
 def test_sampled_edge_betweenness(result):
-    exact, estimates = by_pair(result("edge_betweenness")), by_pair(result("sampled_edge_betweenness"))
+    exact, estimates = by_pair(result("edge_betweenness")), by_pair(
+        result("sampled_edge_betweenness")
+    )
     assert estimates.keys() == exact.keys()
     home, edges = {row.user_id: row[1:] for row in result("user_components")}, defaultdict(list)
     for edge in exact:

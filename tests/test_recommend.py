@@ -9,7 +9,15 @@ from reelmine.operators.ratings import HoldOut
 from reelmine.operators.recommend import als, evaluation, item_based, user_based
 from reelmine.operators.recommend.top_movies import recommend_top_movies
 from tests import brute_force
-from tests.helpers import EXTREME_IDS, PAIRS, RATINGS, SIXTEEN_RATINGS, assert_rows, frame, skewed_sets
+from tests.helpers import (
+    EXTREME_IDS,
+    PAIRS,
+    RATINGS,
+    SIXTEEN_RATINGS,
+    assert_rows,
+    frame,
+    skewed_sets,
+)
 
 RNG = random.Random(8)
 TRAINING = [
@@ -24,7 +32,9 @@ ASKED = [
     for movie in (0, -1, 3, 11, 77, 5555)
     if movie not in USERS.get(user, ())
 ]
-WEIGHTS = {(a, b): RNG.choice([-1.0, 0.0, 0.25, 0.9]) for a in (-1, 0, 3) for b in range(4, 19, a + 2)}
+WEIGHTS = {
+    (a, b): RNG.choice([-1.0, 0.0, 0.25, 0.9]) for a in (-1, 0, 3) for b in range(4, 19, a + 2)
+}
 
 
 @pytest.fixture
@@ -79,8 +89,12 @@ def test_item_based_recommendations(training, weights, any_size):
     positive = {pair: weight for pair, weight in WEIGHTS.items() if weight > 0}
     expected = []
     for user, rated in USERS.items():
-        scores = {movie: brute_force.weighted_mean(rated, positive, movie) for movie in range(-1, 19)}
-        unseen = sorted((-round(x, 9), movie) for movie, x in scores.items() if x and movie not in rated)
+        scores = {
+            movie: brute_force.weighted_mean(rated, positive, movie) for movie in range(-1, 19)
+        }
+        unseen = sorted(
+            (-round(x, 9), movie) for movie, x in scores.items() if x and movie not in rated
+        )
         expected += [(user, rank, movie, -x) for rank, (x, movie) in enumerate(unseen[:3], 1)]
     assert_rows(item_based.recommend_item_based(training, weights.where("weight > 0"), 3), expected)
 
@@ -99,7 +113,9 @@ def test_error_report_has_every_bucket(spark):
         evaluation.error_report(predictions, errors, baseline),
         [(name, x, 1.0, "less" if x < 1 else "more", 5, 4) for name, x in zip(baseline, values)],
     )
-    nothing = evaluation.error_report(predictions, errors.limit(0), baseline).where("metric = 'rmse'")
+    nothing = evaluation.error_report(predictions, errors.limit(0), baseline).where(
+        "metric = 'rmse'"
+    )
     assert_rows(nothing, [("rmse", None, 1.0, "more", 5, 0)])
 
 
@@ -164,5 +180,7 @@ def test_top_movies_are_exact(spark, training, any_size):
         unseen = [m for m in movies if len(audiences[m]) >= 5 and m not in USERS[user]]
         best = sorted((-float(taste @ movies[movie]), movie) for movie in unseen)[:3]
         expected += [(user, rank, movie, -score) for rank, (score, movie) in enumerate(best, 1)]
-    model = als.FactorModel(frame(spark, vectors, "kind STRING, id BIGINT, factors ARRAY<DOUBLE>"), 3)
+    model = als.FactorModel(
+        frame(spark, vectors, "kind STRING, id BIGINT, factors ARRAY<DOUBLE>"), 3
+    )
     assert_rows(recommend_top_movies(model, training, k=3, min_raters=5), expected)

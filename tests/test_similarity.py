@@ -16,7 +16,9 @@ SIGNATURES = {name: brute_force.signature(elements) for name, elements in SETS.i
 
 def table_of(spark, sets):
     """The sets, given with repeated rows and nulls."""
-    rows = members_of(spark, {name: [*sets[name]] * (1 + name % 3) + [None] for name in sets} | {None: [1]})
+    rows = members_of(
+        spark, {name: [*sets[name]] * (1 + name % 3) + [None] for name in sets} | {None: [1]}
+    )
     return SetTable.of(rows, "set_id", "element")
 
 
@@ -70,7 +72,9 @@ def test_given_pairs_are_scored_even_without_members(spark, table):
     expected = []
     for a, b in pairs:
         x, y = SETS.get(a, set()), SETS.get(b, set())
-        expected.append((a, b, len(x), len(y), len(x & y), brute_force.jaccard(x, y) if x else None))
+        expected.append(
+            (a, b, len(x), len(y), len(x & y), brute_force.jaccard(x, y) if x else None)
+        )
     assert_rows(jaccard.score_pairs(frame(spark, pairs, EDGES), table), expected)
 
 
@@ -128,7 +132,9 @@ def test_band_sweep_counts_each_candidate_once(spark, members, any_size):
         n_candidates = sum(agreeing(a, b, bands) > 0 for a, b, *_ in OVERLAPS)
         expected.append((bands, n_candidates, n_found, n_found / len(similar)))
     signatures = minhash.minhash_signatures(members, affine_hashes())
-    assert_rows(banding.sweep_bands(signatures, frame(spark, similar, EDGES), (12, 6, 4, 3)), expected)
+    assert_rows(
+        banding.sweep_bands(signatures, frame(spark, similar, EDGES), (12, 6, 4, 3)), expected
+    )
 
 
 def test_sketches_estimate_large_sets_and_know_small_ones(spark):
@@ -136,7 +142,9 @@ def test_sketches_estimate_large_sets_and_know_small_ones(spark):
     sets.update({20: sets[0], 21: {1, 2, 3}, 22: {2, 3, 4}})
     pairs = [(0, n) for n in range(1, 21)] + [(21, 22), (21, 99)]
     rows = minhash.estimate_jaccard(frame(spark, pairs, EDGES), table_of(spark, sets)).collect()
-    errors = {(a, b): abs(estimate - brute_force.jaccard(sets[a], sets[b])) for a, b, estimate in rows}
+    errors = {
+        (a, b): abs(estimate - brute_force.jaccard(sets[a], sets[b])) for a, b, estimate in rows
+    }
     assert sorted(errors) == pairs[:-1]
     assert errors[0, 20] == errors[21, 22] == 0
     assert max(errors.values()) < 0.15 and statistics.fmean(errors.values()) < 0.04

@@ -24,7 +24,12 @@ POSTS = odd_posts(5)
 FLAT = [brute_force.flat_post(post) for post in POSTS]
 RNG = random.Random(6)
 RATINGS = [
-    (RNG.choice([None, -3, 2**62, n]), RNG.choice([None, 1, 1, n % 9]), RNG.choice([None, 0.5, 4.0]), n)
+    (
+        RNG.choice([None, -3, 2**62, n]),
+        RNG.choice([None, 1, 1, n % 9]),
+        RNG.choice([None, 0.5, 4.0]),
+        n,
+    )
     for n in range(60)
 ] + [(1, 99, None, None)]
 
@@ -148,7 +153,9 @@ def test_json_lines_are_stored_or_quarantined(deliver):
     others = [(-1, '{"limit":{"track":1}}'), (-2, as_json(POSTS[0])[:-1])]
     lines = [*others, (-3, ""), (-4, "  "), *enumerate(map(as_json, POSTS))]
     job = deliver(posts.PostIngest, schemas.POST_LINES, thirds(lines))
-    expected = [(n, key, body, len(body.encode()), tags) for n, (key, body, tags) in enumerate(FLAT)]
+    expected = [
+        (n, key, body, len(body.encode()), tags) for n, (key, body, tags) in enumerate(FLAT)
+    ]
     assert_rows(job.result(), expected)
     assert_rows(job.quarantine.history().drop("batch_id"), others)
 
@@ -184,7 +191,9 @@ def test_sample_reports(deliver):
     drawn = brute_force.sample(kept, 10)
     job = deliver(posts.SampleReport, schemas.POSTS, [[], *thirds(POSTS)], size=10)
     figures = len(kept), brute_force.mean_bytes(drawn)
-    assert_rows(job.result(), [(*leader, *figures) for leader in brute_force.leading_hashtags(drawn)])
+    assert_rows(
+        job.result(), [(*leader, *figures) for leader in brute_force.leading_hashtags(drawn)]
+    )
     assert job.reports.history().count() == 4
 
 
