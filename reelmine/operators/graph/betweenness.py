@@ -24,7 +24,7 @@ from reelmine.plans.staging import scratch_path, scratch_scope, stage, stage_cou
 # Roots times edges for one task. A component with more is copied to several tasks, each of which
 # takes a share of its roots.
 TASK_WORK = 1_000_000
-MIN_TASK_ROOTS = 64
+MIN_TASK_ROOTS = 8
 # Roots times edges that a task searches in one vectorised batch; small enough for its caches.
 BATCH_WORK = 250_000
 # Roots times edges per shuffle partition in one batch of the search with joins.

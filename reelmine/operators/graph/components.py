@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.operators.graph.partitions import degrees
 from reelmine.plans.blocks import by_block
 from reelmine.plans.skew import lookup_join, parallelism
 from reelmine.plans.staging import stage, stage_counted, stage_measured
@@ -171,8 +172,18 @@ class Graph:
 
     @classmethod
     def of(cls, edges: DataFrame) -> Graph:
+        """Stores the edges and finds their components."""
         edges = stage(edges)
-        vertices, n_vertices = stage_counted(_components_and_degrees(edges))
+        return cls._assemble(edges, _components_and_degrees(edges))
+
+    def with_edges(self, edges: DataFrame) -> Graph:
+        """A graph of other edges on some of the vertices, which connect just as they did here."""
+        edges = stage(edges)
+        return self._assemble(edges, self.vertices.drop("degree").join(degrees(edges), "vertex"))
+
+    @classmethod
+    def _assemble(cls, edges: DataFrame, vertices: DataFrame) -> Graph:
+        vertices, n_vertices = stage_counted(vertices)
         sizes = vertices.groupBy("component").agg(
             F.expr("count(*) AS n_vertices"), F.expr("sum(degree) DIV 2 AS n_edges")
         )

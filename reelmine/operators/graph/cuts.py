@@ -27,7 +27,7 @@ from reelmine.plans.skew import lookup_join
 from reelmine.plans.staging import stage
 
 # A component of up to this many edges is merged inside a task; a larger one is first divided.
-TASK_EDGES = 1_000_000
+TASK_EDGES = 250_000
 
 _EXACT = "DECIMAL(38, 0)"
 _MERGES = "level BIGINT, n_inner BIGINT, degree_a BIGINT, degree_b BIGINT"

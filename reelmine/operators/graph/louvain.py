@@ -23,10 +23,10 @@ from reelmine.plans.skew import lookup_join
 from reelmine.plans.staging import stage, stage_measured
 
 # A component of up to this many edges is optimised inside a task, a larger one with joins.
-TASK_EDGES = 500_000
+TASK_EDGES = 100_000
 # A level of joins ends after this many sweeps, or when moves promise less modularity than this.
 MAX_SWEEPS = 12
-MIN_SWEEP_GAIN = 0.002
+MIN_SWEEP_GAIN = 0.005
 
 
 def louvain_levels(graph: Graph, weight: str = "1L", seed: int = 0) -> DataFrame:
@@ -79,7 +79,7 @@ def _levels(graph: Graph, weight: str, total_degree: float, seed: int) -> DataFr
         )
         if not measured["merged"]:
             return partition.selectExpr("vertex", "CAST(array() AS ARRAY<BIGINT>) AS communities")
-        contracted = Graph.of(community_edges(weighted, partition, "weight"))
+        contracted = graph.with_edges(community_edges(weighted, partition, "weight"))
         later = stage(_levels(contracted, "weight", total_degree, seed)).toDF("community", "later")
         return lookup_join(partition, community=later).selectExpr(
             "vertex", "array_prepend(later, community) AS communities"

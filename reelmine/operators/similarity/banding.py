@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.plans.concurrency import concurrently
 from reelmine.plans.skew import lookup_join, tiled_join
 from reelmine.plans.staging import stage, stage_measured
 
@@ -94,25 +93,26 @@ def sweep_bands(
 ) -> DataFrame:
     """``bands, n_candidates, n_found, recall`` for each way of banding the signatures.
 
-    ``similar`` holds the true pairs ``a, b``; ``n_found`` counts those that become candidates.
+    ``similar`` holds the true pairs as ``a, b, n_pairs``, and ``n_found`` counts those that
+    become candidates.
     """
     if length > 62 or any(length % bands for bands in band_counts):
         raise ValueError("every band count must divide the signature length, which is at most 62")
-    distinct = signatures.groupBy("signature").agg(
-        F.expr("min(set_id) AS set_id"), F.expr("count(*) AS copies")
-    )
-    similar, counts = concurrently(
-        signatures.sparkSession, lambda: stage(similar), lambda: _pair_counts(distinct, length)
+    distinct = stage(
+        signatures.groupBy("signature").agg(
+            F.expr("min(set_id) AS set_id"), F.expr("count(*) AS copies")
+        )
     )
     true_pairs = lookup_join(
-        similar,
+        stage(similar),
         a=signatures.selectExpr("set_id AS a", "signature AS signature_a"),
         b=signatures.selectExpr("set_id AS b", "signature AS signature_b"),
     )
     tallies = (
-        counts.selectExpr("'bucket' AS kind", "fixed", "earlier", "n_pairs")
+        _pair_counts(distinct, length)
+        .selectExpr("'bucket' AS kind", "fixed", "earlier", "n_pairs")
         .union(distinct.selectExpr("'equal'", "0L", "0L", "copies * (copies - 1) DIV 2"))
-        .union(true_pairs.selectExpr("'similar'", _agreement(length), "0L", "1L"))
+        .union(true_pairs.selectExpr("'similar'", _agreement(length), "0L", "n_pairs"))
         .groupBy("kind", "fixed", "earlier")
         .agg(F.expr("sum(n_pairs) AS n_pairs"))
     )

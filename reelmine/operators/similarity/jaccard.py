@@ -1,20 +1,11 @@
-"""Exact Jaccard similarity of given pairs, and each set's nearest neighbours."""
+"""The exact Jaccard similarity of given pairs, and the quality of a search for pairs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.sets import both_directions
-from reelmine.operators.similarity.overlap import overlapping_pairs
 from reelmine.operators.similarity.table import SetTable
-from reelmine.plans.blocks import block_count, dense_codes, map_blocks, run_starts
-from reelmine.plans.ordering import top_per_group
 from reelmine.plans.skew import lookup_join
 from reelmine.plans.staging import stage
 
@@ -45,66 +36,29 @@ def score_pairs(pairs: DataFrame, table: SetTable) -> DataFrame:
     )
 
 
-def nearest_sets(table: SetTable, k: int = 5) -> DataFrame:
-    """``a, rank, b, similarity``: every set's ``k`` most similar overlapping sets, exactly.
+def pair_precision_recall(found: DataFrame, truth: DataFrame) -> DataFrame:
+    """``tp, fp, fn, precision, recall`` of one set of ``a, b`` pairs against another.
 
-    Ties go to the smaller id. Pairs that share two or more elements come from the overlap join.
-    A set that shares just one element with ``a`` ranks below every smaller set that overlaps
-    ``a`` at all, so of those only the ``k`` smallest can matter.
+    Rows that stand for many pairs, as `reelmine.operators.similarity.copies.Copies` makes them,
+    give their number in ``n_pairs``.
     """
-    sharing_more = both_directions(overlapping_pairs(table, 2).drop("n_common"))
-    candidates = (
-        _smallest_neighbours(table, k)
-        .union(sharing_more)
-        .groupBy("a", "b")
-        .agg(F.expr("max(similarity) AS similarity"))
-    )
-    nearest = top_per_group(candidates, "a", "similarity DESC, b", k)
-    return nearest.select("a", "rank", "b", "similarity")
-
 
-def _smallest_neighbours(table: SetTable, k: int) -> DataFrame:
-    """``a, b, similarity`` for the smallest sets that overlap ``a``, as if in one element.
-
-    They are among the ``k + 1`` smallest holders of its elements, so nothing is paired up.
-    """
-    holders = (
-        top_per_group(table.members("size"), "element", "size, set_id", k + 1)
-        .groupBy("element")
-        .agg(F.expr("collect_list(struct(size, set_id)) AS holders"))
-        .where("size(holders) > 1")
-    )
-    n_blocks = block_count(holders.sparkSession, table.n_members * k)
-    offers = lookup_join(table.members("size", "part"), element=stage(holders)).selectExpr(
-        "set_id", "size", "holders", f"pmod(hash(set_id, part), {n_blocks}) AS block"
-    )
+    def counted(pairs: DataFrame, name: str) -> DataFrame:
+        count = "n_pairs" if "n_pairs" in pairs.columns else "1L"
+        return pairs.selectExpr("a", "b", f"{count} AS {name}")
 
-    def keep_smallest(rows: pa.Table) -> Iterator[pa.Table]:
-        offered = pa.Table.from_struct_array(pc.list_flatten(rows["holders"]))
-        a, owners = dense_codes(rows["set_id"].to_numpy())
-        b, others = dense_codes(offered["size"].to_numpy(), offered["set_id"].to_numpy())
-        pairs = np.sort(a[pc.list_parent_indices(rows["holders"]).to_numpy()] * len(others) + b)
-        a, b = np.divmod(pairs[run_starts(pairs)], len(others))
-        early = np.arange(len(a)) - run_starts(a)[a] <= k
-        a, b = rows.select(["set_id", "size"]).take(owners[a[early]]), offered.take(
-            others[b[early]]
-        )
-        similarity = 1 / (a["size"].to_numpy() + b["size"].to_numpy() - 1)
-        yield pa.table({"a": a["set_id"], "b": b["set_id"], "similarity": similarity})
-
-    id_type = dict(offers.dtypes)["set_id"]
-    schema = f"a {id_type}, b {id_type}, similarity DOUBLE"
-    return map_blocks(offers, keep_smallest, schema).where("a != b")
-
-
-def pair_precision_recall(found: DataFrame, truth: DataFrame) -> DataFrame:
-    """``tp, fp, fn, precision, recall`` of one set of ``a < b`` pairs against another."""
-    sides = (
-        found.selectExpr("a", "b", "1 AS side")
-        .union(truth.selectExpr("a", "b", "2 AS side"))
+    return (
+        counted(found, "n_found")
+        .unionByName(counted(truth, "n_true"), allowMissingColumns=True)
+        .fillna(0, ["n_found", "n_true"])
         .groupBy("a", "b")
-        .agg(F.expr("bit_or(side) AS sides"))
+        .agg(F.expr("max(n_found) AS n_found"), F.expr("max(n_true) AS n_true"))
+        .selectExpr(
+            "coalesce(sum(least(n_found, n_true)), 0) AS tp",
+            "coalesce(sum(greatest(n_found - n_true, 0)), 0) AS fp",
+            "coalesce(sum(greatest(n_true - n_found, 0)), 0) AS fn",
+        )
+        .selectExpr(
+            "*", "try_divide(tp, tp + fp) AS precision", "try_divide(tp, tp + fn) AS recall"
+        )
     )
-    return sides.selectExpr(
-        "count_if(sides = 3) AS tp", "count_if(sides = 1) AS fp", "count_if(sides = 2) AS fn"
-    ).selectExpr("*", "try_divide(tp, tp + fp) AS precision", "try_divide(tp, tp + fn) AS recall")

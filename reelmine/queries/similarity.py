@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmine.functions.hashing import MINHASH_COEFFICIENTS, MINHASH_MODULUS, affine_hashes
 from reelmine.jobs import patterns
 from reelmine.operators.ratings import training_set
-from reelmine.operators.recommend.item_based import audience_weights
 from reelmine.operators.similarity import banding, jaccard, minhash, overlap
+from reelmine.operators.similarity.copies import Copies
+from reelmine.operators.similarity.nearest import nearest_sets
+from reelmine.operators.similarity.table import SetTable
 from reelmine.plans.concurrency import concurrently
 from reelmine.plans.staging import scratch_path, stage, write_table
 from reelmine.queries.common import (
@@ -77,6 +79,10 @@ def _signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return minhash.minhash_signatures(rows.dropna(), affine_hashes())
 
 
+def _count_similar(audiences: SetTable, copies: Copies) -> DataFrame:
+    return copies.count_pairs(overlap.jaccard_pairs(copies.representatives(audiences)), audiences)
+
+
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies that share half their audience, found by MinHash, verified and written as text."""
     output = scratch_path(spark, "similar-movies")
@@ -116,8 +122,12 @@ WITH {AUDIENCES_CTE} SELECT movie_a, movie_b, n_bands FROM pairs_candidates WHER
 def lsh_band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates made and similar pairs found when signatures are cut into 12, 6, 4 or 3 bands."""
     audiences = movie_sets(spark, data_dir)
-    signatures = stage(minhash.minhash_signatures(audiences.members(), affine_hashes()))
-    return banding.sweep_bands(signatures, overlap.jaccard_pairs(audiences), BAND_COUNTS)
+    signatures, copies = concurrently(
+        spark,
+        lambda: stage(minhash.minhash_signatures(audiences.members(), affine_hashes())),
+        lambda: Copies.of(audiences),
+    )
+    return banding.sweep_bands(signatures, _count_similar(audiences, copies), BAND_COUNTS)
 
 
 LSH_BAND_SWEEP_SQL = f"""
@@ -157,11 +167,18 @@ def lsh_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     training = training_set(
         read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "heldout_pairs")
     )
-    found, truth = concurrently(
+    trained, audiences = concurrently(
         spark,
-        lambda: audience_weights(stage(training)),
-        lambda: overlap.jaccard_pairs(movie_sets(spark, data_dir)),
+        lambda: SetTable.of(stage(training), "movie_id", "user_id"),
+        lambda: movie_sets(spark, data_dir),
     )
+    copies = Copies.of(trained, audiences)
+
+    def search() -> DataFrame:
+        found = minhash.similar_sets(copies.representatives(trained), hashes=affine_hashes())
+        return copies.count_pairs(found, trained)
+
+    found, truth = concurrently(spark, search, lambda: _count_similar(audiences, copies))
     return jaccard.pair_precision_recall(found, truth)
 
 
@@ -172,8 +189,10 @@ WITH {AUDIENCES_CTE}, {TRAINING_CTE}, {audiences_cte("training")}
 
 def link_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well audience similarity recovers the links that editors made."""
-    similar = overlap.jaccard_pairs(movie_sets(spark, data_dir))
-    return jaccard.pair_precision_recall(similar, linked_movies(spark, data_dir))
+    audiences = movie_sets(spark, data_dir)
+    copies = Copies.of(audiences)
+    links = copies.group_pairs(linked_movies(spark, data_dir))
+    return jaccard.pair_precision_recall(_count_similar(audiences, copies), links)
 
 
 LINK_PRECISION_RECALL_SQL = f"""
@@ -182,7 +201,7 @@ WITH {AUDIENCES_CTE}, {LINKS_CTE} {_precision_recall_sql("pairs_similar", "links
 
 def nearest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every movie, the five with the most similar audience."""
-    nearest = jaccard.nearest_sets(movie_sets(spark, data_dir))
+    nearest = nearest_sets(movie_sets(spark, data_dir))
     return nearest.toDF("movie_id", "rank", "neighbour_id", "similarity")
 
 

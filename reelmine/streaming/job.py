@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from reelmine.plans.staging import scratch_scope
 
@@ -40,24 +42,44 @@ class StreamJob(ABC):
 
         With ``show``, the first rows of the `result` are printed after every batch.
         """
-        writer = self._writer(stream, restart_dir, show)
-        return writer.trigger(processingTime=interval or self.default_interval).start()
+        interval = interval or self.default_interval
+        return self._start(stream, restart_dir, show, processingTime=interval)
 
     def catch_up(self, stream: DataFrame, restart_dir: str) -> DataFrame:
         """Processes what has arrived since the last run, stops, and returns the `result`."""
-        self._writer(stream, restart_dir).trigger(availableNow=True).start().awaitTermination()
+        self._start(stream, restart_dir, show=False, availableNow=True).awaitTermination()
         return self.result()
 
-    def _writer(self, stream: DataFrame, restart_dir: str, show: bool = False) -> DataStreamWriter:
+    def _start(self, stream: DataFrame, restart_dir: str, show: bool, **trigger) -> StreamingQuery:
         def handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(batch.sparkSession):
                 self.store(batch, batch_id)
             if show:
                 self.result().show(truncate=False)
 
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(handle)
             .option("checkpointLocation", restart_dir)
+            .trigger(**trigger)
         )
+        with _one_partition_per_core(stream.sparkSession):
+            return writer.start()
+
+
+@contextmanager
+def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Sets the number of state partitions for a stream that starts now, if the user has not.
+
+    Adaptive execution never merges them, and each of Spark's default 200 commits every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None):
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

@@ -47,14 +47,14 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module")
 def result(request, spark, data_dir):
-    """The rows of a query by name. Those that selected tests will compare are started ahead."""
+    """The rows of a query by name. When the whole module runs, all queries are started ahead."""
     with ThreadPoolExecutor(4) as pool:
         start = functools.cache(
             lambda name: pool.submit(lambda: QUERIES[name](spark, data_dir).collect())
         )
-        for test in request.session.items:
-            if test.originalname == "test_query_equals_its_sql":
-                start(test.callspec.params["name"])
+        selected = [test for test in request.session.items if test.module is request.module]
+        for name in QUERIES if len(selected) > len(STATEMENTS) else ():
+            start(name)
         yield lambda name: start(name).result()
         pool.shutdown(cancel_futures=True)
 

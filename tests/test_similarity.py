@@ -5,6 +5,8 @@ import pytest
 
 from reelmine.functions.hashing import affine_hashes
 from reelmine.operators.similarity import banding, jaccard, minhash, overlap
+from reelmine.operators.similarity.copies import Copies
+from reelmine.operators.similarity.nearest import nearest_sets
 from reelmine.operators.similarity.table import SetTable
 from tests import brute_force
 from tests.helpers import EDGES, assert_rows, frame, members_of, skewed_sets
@@ -32,6 +34,10 @@ def members(spark):
     return members_of(spark, SETS)
 
 
+def count_similar(table, copies):
+    return copies.count_pairs(overlap.jaccard_pairs(copies.representatives(table)), table)
+
+
 def agreeing(a, b, bands=6):
     return brute_force.agreeing_bands(SIGNATURES[a], SIGNATURES[b], bands)
 
@@ -86,7 +92,7 @@ def test_nearest_sets_are_exact(spark, any_size, n_elements):
     for a, own in sets.items():
         others = [(-brute_force.jaccard(own, sets[b]), b) for b in sets if b != a and own & sets[b]]
         expected += [(a, rank, b, -score) for rank, (score, b) in enumerate(sorted(others)[:3], 1)]
-    assert_rows(jaccard.nearest_sets(table_of(spark, sets), k=3), expected)
+    assert_rows(nearest_sets(table_of(spark, sets), k=3), expected)
 
 
 def test_precision_and_recall(spark):
@@ -95,6 +101,31 @@ def test_precision_and_recall(spark):
     assert_rows(jaccard.pair_precision_recall(found.limit(0), truth), [(0, 0, 1, None, 0.0)])
 
 
+def test_counting_through_copies_equals_counting_pairs(spark, any_size):
+    whole = skewed_sets(4, n_elements=4)
+    part = {name: whole[name] - {0} if name % 2 else whole[name] for name in whole if name % 7}
+    found, truth = (
+        {(a, b) for a, b, _, score in brute_force.overlaps(sets) if score >= 0.5}
+        for sets in ({name: part[name] for name in part if part[name]}, whole)
+    )
+    given = {(a, a + 2) for a in range(40)}
+    tables = table_of(spark, part), table_of(spark, whole)
+    copies = Copies.of(*tables)
+    counted_found, counted_truth = (count_similar(table, copies) for table in tables)
+    counted_given = copies.group_pairs(frame(spark, given, EDGES))
+    for pairs, counted in ((truth, counted_truth), (given, counted_given)):
+        quality = jaccard.pair_precision_recall(counted_found, counted).first()
+        assert quality[:3] == (len(found & pairs), len(found - pairs), len(pairs - found))
+
+
+def test_a_crowd_of_copies_is_not_paired_up(spark):
+    """Its pairs would be five billion rows."""
+    members = spark.range(100_000).selectExpr("id AS set_id", "explode(array(1L, 2L)) AS element")
+    table = SetTable.of(members, "set_id", "element")
+    assert_rows(count_similar(table, Copies.of(table)), [(0, 0, 100_000 * 99_999 // 2)])
+    assert_rows(nearest_sets(table, 1).groupBy("b").count(), [(0, 99_999), (1, 1)])
+
+
 def test_signatures_take_any_64_bit_id(members):
     signatures = minhash.minhash_signatures(members, affine_hashes())
     assert_rows(signatures.select("set_id", "signature"), SIGNATURES.items())
@@ -124,7 +155,7 @@ def test_seeded_search_finds_most_pairs_and_all_copies(spark):
     assert len(found) >= 0.75 * len(truth)
 
 
-def test_band_sweep_counts_each_candidate_once(spark, members, any_size):
+def test_band_sweep_counts_each_candidate_once(members, table):
     similar = [(a, b) for a, b, _, score in OVERLAPS if score >= 0.5]
     expected = []
     for bands in (12, 6, 4, 3):
@@ -132,9 +163,8 @@ def test_band_sweep_counts_each_candidate_once(spark, members, any_size):
         n_candidates = sum(agreeing(a, b, bands) > 0 for a, b, *_ in OVERLAPS)
         expected.append((bands, n_candidates, n_found, n_found / len(similar)))
     signatures = minhash.minhash_signatures(members, affine_hashes())
-    assert_rows(
-        banding.sweep_bands(signatures, frame(spark, similar, EDGES), (12, 6, 4, 3)), expected
-    )
+    counted = count_similar(table, Copies.of(table))
+    assert_rows(banding.sweep_bands(signatures, counted, (12, 6, 4, 3)), expected)
 
 
 def test_sketches_estimate_large_sets_and_know_small_ones(spark):
