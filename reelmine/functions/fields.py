@@ -28,9 +28,9 @@ def as_decimal(text: str) -> Column:
 
 def split_quoted(line: str, n_fields: int) -> Column:
     """The fields of a line, still quoted; null unless there are ``n_fields`` well-quoted ones."""
-    pattern = r"r'\A" + ",".join([_QUOTED_OR_BARE] * n_fields) + r"\z'"
-    fields = ", ".join(f"regexp_extract({line}, {pattern}, {n + 1})" for n in range(n_fields))
-    return F.expr(f"CASE WHEN {line} RLIKE {pattern} THEN array({fields}) END")
+    whole_line = r"r'\A" + ",".join([_QUOTED_OR_BARE] * n_fields) + r"\z'"
+    fields = f"regexp_extract_all(concat({line}, ','), r'{_QUOTED_OR_BARE},')"
+    return F.expr(f"CASE WHEN {line} RLIKE {whole_line} THEN {fields} END")
 
 
 def unquote(field: str) -> Column:

@@ -10,8 +10,8 @@ from reelmine.operators.graph.components import Graph
 from reelmine.operators.graph.cuts import best_cut, with_levels
 from reelmine.operators.graph.louvain import louvain
 from reelmine.operators.graph.partitions import modularity
+from reelmine.operators.set_table import SetTable
 from reelmine.operators.similarity.overlap import MIN_COMMON, cooccurrence_graph
-from reelmine.operators.similarity.table import SetTable
 from reelmine.plans.concurrency import concurrently
 from reelmine.plans.staging import write_table
 from reelmine.sources.readers import read_interactions

@@ -7,9 +7,9 @@ from pyspark.sql import SparkSession
 from reelmine.jobs.output import JobOutput
 from reelmine.operators.itemsets.mining import frequent_itemsets
 from reelmine.operators.itemsets.support import items_and_basket_count, support_for_share
+from reelmine.operators.set_table import SetTable
 from reelmine.operators.similarity.minhash import similar_sets
 from reelmine.operators.similarity.overlap import jaccard_pairs
-from reelmine.operators.similarity.table import SetTable
 from reelmine.plans.staging import write_table
 from reelmine.sources.readers import read_interactions
 from reelmine.sources.writers import write_itemsets, write_scored_pairs, write_sorted_csv

@@ -47,9 +47,9 @@ def _local_trees(edges: DataFrame) -> DataFrame:
         for layer in np.unique(layers):
             ids, a, b = number_vertices(table.filter(layers == layer))
             roots = ids[smallest_reachable(len(ids), a, b)]
-            degrees = np.bincount(np.concatenate([a, b]))
+            degree = np.bincount(np.concatenate([a, b]))
             yield pa.record_batch(
-                {"layer": np.full(len(ids), layer), "vertex": ids, "root": roots, "degree": degrees}
+                {"layer": np.full(len(ids), layer), "vertex": ids, "root": roots, "degree": degree}
             )
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """Frequent itemsets over baskets.
 
-Baskets are held in vertical form: ``items`` is a `reelmine.operators.similarity.table.SetTable`
+Baskets are held in vertical form: ``items`` is a `reelmine.operators.set_table.SetTable`
 with one set per item, whose elements are the baskets that hold it. Support is an absolute number
 of baskets. Itemsets are returned as ``items`` (ascending) and ``support``.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmine.operators.itemsets.chunks import count_in_chunks
 from reelmine.operators.itemsets.mining import candidate_itemsets
 from reelmine.operators.itemsets.support import basket_rows
-from reelmine.operators.similarity.table import SetTable
+from reelmine.operators.set_table import SetTable
 from reelmine.plans.skew import lookup_join
 from reelmine.plans.staging import stage_counted
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from reelmine.operators.itemsets import chunks
 from reelmine.operators.itemsets.chunks import itemset_schema, itemset_table, mine_rows
 from reelmine.operators.itemsets.support import basket_rows, baskets_holding, frequent_items
+from reelmine.operators.set_table import SetTable
 from reelmine.operators.similarity.overlap import overlapping_pairs
-from reelmine.operators.similarity.table import SetTable
 from reelmine.plans.blocks import map_blocks
 from reelmine.plans.skew import lookup_join, parallelism, tiled_join
 from reelmine.plans.staging import stage, stage_counted, stage_measured

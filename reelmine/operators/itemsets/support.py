@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.operators.itemsets import chunks
-from reelmine.operators.similarity.table import SetTable
+from reelmine.operators.set_table import SetTable
 from reelmine.plans.concurrency import concurrently
 from reelmine.plans.skew import lookup_join, tiled_join
 from reelmine.plans.staging import stage, stage_measured
@@ -87,12 +87,13 @@ def itemset_baskets(items: SetTable, itemsets: DataFrame) -> DataFrame:
 
 
 def itemset_support(items: SetTable, wanted: DataFrame) -> DataFrame:
-    """``set_id, size, support`` for sets given as distinct ``set_id, item`` rows.
+    """``set_id, size, support`` for sets given as ``set_id, item`` rows, less nulls and repeats.
 
     Equal sets, recognised by a 192-bit digest, are counted once. A set with a rare item is
     checked against that item's baskets only. A set of common items would touch a large share of
     all baskets that way, and is counted with bitsets instead.
     """
+    wanted = wanted.select("set_id", "item").dropna().distinct()
     common_from = COMMON_PER_CHUNK * max(1, math.ceil(items.n_members / chunks.CHUNK_ROWS))
     is_common = f"item_support >= {common_from}"
     sets, measured = stage_measured(

@@ -1,4 +1,8 @@
-"""Sets stored as arrays of bounded length, ready to be compared."""
+"""Sets, such as each user's movies or each movie's users, stored as arrays of bounded length.
+
+Similarity search, itemset mining and the co-rating graphs all start from this table. Building it
+takes one shuffle of the raw rows; everything after that moves one row per set, not per member.
+"""
 
 from __future__ import annotations
 
@@ -58,6 +62,7 @@ class SetTable:
     n_members: int
     largest: int
     most_popular: int
+    has_split_sets: bool
 
     @classmethod
     def of(cls, df: DataFrame, set_id: str, element: str, value: str | None = None) -> SetTable:
@@ -77,6 +82,7 @@ class SetTable:
             n_members="coalesce(sum(size(elements)), 0)",
             largest="coalesce(max(size), 0)",
             most_popular=f"coalesce(max({POPULAR_BOUND}), 0)",
+            has_split_sets="count_if(is_split) > 0",
         )
         return cls(stored, **measured)
 

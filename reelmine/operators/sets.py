@@ -1,33 +1,47 @@
-"""Sets as ``set_id, element`` rows, such as a user's movies or a movie's users, and pairs."""
+"""Listings of sets, such as a user's movies or a movie's users, and unordered pairs of ids."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.operators.set_table import SetTable
 from reelmine.plans.ordering import running_totals
+from reelmine.plans.staging import stage
 
 
-def memberships(df: DataFrame, set_id: str, element: str) -> DataFrame:
-    """The distinct ``set_id, element`` rows of two columns, without nulls."""
-    named = df.selectExpr(f"{set_id} AS set_id", f"{element} AS element")
-    return named.where("set_id IS NOT NULL AND element IS NOT NULL").distinct()
-
-
-def collect_sets(members: DataFrame) -> DataFrame:
+def whole_sets(table: SetTable) -> DataFrame:
     """``set_id, size, elements`` with each set as one ascending array.
 
-    For output only, where every set is known to fit in a value. See `collect_blocks` otherwise.
+    For output only, where every set is known to fit in a value. See `ordered_blocks` otherwise.
     """
-    sets = members.groupBy("set_id").agg(F.expr("sort_array(collect_list(element)) AS elements"))
-    return sets.selectExpr("set_id", "bigint(size(elements)) AS size", "elements")
+    sets = table.parts.where("NOT is_split").select("set_id", "size", "elements")
+    if table.has_split_sets:
+        parts = table.parts.where("is_split").groupBy("set_id", "size")
+        sets = sets.union(parts.agg(F.expr("flatten(collect_list(elements))")))
+    return sets.selectExpr("set_id", "size", "sort_array(elements) AS elements")
+
 
+def ordered_blocks(table: SetTable, block_size: int = 1000) -> DataFrame:
+    """``set_id, block_no, size, elements``: each set, ascending, in blocks counted from 0.
 
-def collect_blocks(members: DataFrame, block_size: int = 1000) -> DataFrame:
-    """``set_id, block_no, size, elements``: each set, ascending, in blocks counted from 0."""
-    numbered = running_totals(members, "set_id", "element", place="1")
-    return numbered.groupBy("set_id", F.expr(f"(place - 1) DIV {block_size} AS block_no")).agg(
-        F.expr("max(place_total) AS size"), F.expr("sort_array(collect_list(element)) AS elements")
+    A set that is split into parts is put in order across many tasks.
+    """
+    numbers = f"sequence(0, (size(sorted) - 1) DIV {block_size})"
+    slices = f"transform({numbers}, n -> slice(sorted, int(n) * {block_size} + 1, {block_size}))"
+    blocks = (
+        table.parts.where("NOT is_split")
+        .selectExpr("set_id", "size", "sort_array(elements) AS sorted")
+        .selectExpr("set_id", "size", f"posexplode({slices}) AS (block_no, elements)")
+        .selectExpr("set_id", "bigint(block_no) AS block_no", "size", "elements")
+    )
+    if not table.has_split_sets:
+        return blocks
+    members = table.members("size", "is_split").where("is_split")
+    return blocks.union(
+        running_totals(stage(members), "set_id", "element", place="1")
+        .groupBy("set_id", F.expr(f"(place - 1) DIV {block_size}"), "size")
+        .agg(F.expr("sort_array(collect_list(element))"))
     )
 
 

@@ -1,4 +1,4 @@
 """Overlap and Jaccard similarity between sets, exact or by MinHash.
 
-The operators work on a `reelmine.operators.similarity.table.SetTable`.
+The operators work on a `reelmine.operators.set_table.SetTable`.
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.similarity.table import SetTable
+from reelmine.operators.set_table import SetTable
 from reelmine.plans.skew import lookup_join
 from reelmine.plans.staging import stage
 

@@ -11,10 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.operators.set_table import SetTable
 from reelmine.operators.sets import both_directions
 from reelmine.operators.similarity.copies import Copies, without_sets
 from reelmine.operators.similarity.overlap import overlapping_pairs
-from reelmine.operators.similarity.table import SetTable
 from reelmine.plans.blocks import block_count, dense_codes, map_blocks, run_starts
 from reelmine.plans.ordering import top_per_group
 from reelmine.plans.skew import lookup_join

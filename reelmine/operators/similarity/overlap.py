@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from reelmine.operators.set_table import MASKS, POPULAR_BOUND, SetTable
 from reelmine.operators.similarity.pairing import Requirement, meetings
-from reelmine.operators.similarity.table import MASKS, POPULAR_BOUND, SetTable
 
 # The shared elements that link two sets in a co-occurrence graph, by default.
 MIN_COMMON = 9

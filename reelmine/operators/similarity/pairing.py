@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.similarity.table import MASKS
+from reelmine.operators.set_table import MASKS
 from reelmine.plans import skew
 from reelmine.plans.blocks import block_count, dense_codes, map_blocks, run_starts
 

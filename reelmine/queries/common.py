@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmine.operators.set_table import SetTable
 from reelmine.operators.sets import canonical_pairs, strongest_links
-from reelmine.operators.similarity.table import SetTable
 from reelmine.sources.readers import read_table
 
 # Common table expressions: the distinct pairs, their mean ratings, and the held-out split.

@@ -9,8 +9,7 @@ from reelmine.functions.text import itemset_text
 from reelmine.jobs.patterns import frequent_sets
 from reelmine.operators.itemsets import analysis, mining, support
 from reelmine.operators.posts import flatten_posts
-from reelmine.operators.sets import memberships
-from reelmine.operators.similarity.table import SetTable
+from reelmine.operators.set_table import SetTable
 from reelmine.plans.staging import scratch_path, stage
 from reelmine.queries.common import PAIRS_CTE, movie_sets, user_sets
 from reelmine.sources.readers import read_table, table_path
@@ -216,8 +215,8 @@ WHERE len(items) > 1 AND NOT EXISTS (
 
 def candidate_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every given set of movies, the number of users who rated all of them."""
-    wanted = memberships(read_table(spark, data_dir, "candidate_sets"), "set_id", "movie_id")
-    return support.itemset_support(movie_sets(spark, data_dir), wanted.toDF("set_id", "item"))
+    wanted = read_table(spark, data_dir, "candidate_sets").withColumnRenamed("movie_id", "item")
+    return support.itemset_support(movie_sets(spark, data_dir), wanted)
 
 
 CANDIDATE_SET_SUPPORT_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmine.jobs import averages
 from reelmine.operators import ratings, sets
 from reelmine.plans.staging import scratch_path, write_table
-from reelmine.queries.common import PAIRS_CTE, RATED_CTE, TRAINING_CTE
+from reelmine.queries.common import PAIRS_CTE, RATED_CTE, TRAINING_CTE, movie_sets, user_sets
 from reelmine.sources.readers import read_table, table_path
 
 
@@ -60,8 +60,7 @@ SELECT *, n / sum(n) OVER (PARTITION BY tag) AS share FROM (
 
 def user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's distinct movies as one ascending list."""
-    members = sets.memberships(read_table(spark, data_dir, "ratings"), "user_id", "movie_id")
-    return sets.collect_sets(members).toDF("user_id", "n_movies", "movie_ids")
+    return sets.whole_sets(user_sets(spark, data_dir)).toDF("user_id", "n_movies", "movie_ids")
 
 
 USER_BASKETS_SQL = f"""
@@ -72,8 +71,8 @@ FROM pairs GROUP BY ALL"""
 
 def movie_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index from each movie to its users, in ascending blocks of 1,000."""
-    members = sets.memberships(read_table(spark, data_dir, "ratings"), "movie_id", "user_id")
-    return sets.collect_blocks(members).toDF("movie_id", "block_no", "n_users", "user_ids")
+    blocks = sets.ordered_blocks(movie_sets(spark, data_dir))
+    return blocks.toDF("movie_id", "block_no", "n_users", "user_ids")
 
 
 MOVIE_AUDIENCES_SQL = f"""

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmine.functions.hashing import MINHASH_COEFFICIENTS, MINHASH_MODULUS, affine_hashes
 from reelmine.jobs import patterns
 from reelmine.operators.ratings import training_set
+from reelmine.operators.set_table import SetTable
 from reelmine.operators.similarity import banding, jaccard, minhash, overlap
 from reelmine.operators.similarity.copies import Copies
 from reelmine.operators.similarity.nearest import nearest_sets
-from reelmine.operators.similarity.table import SetTable
 from reelmine.plans.concurrency import concurrently
 from reelmine.plans.staging import scratch_path, stage, write_table
 from reelmine.queries.common import (

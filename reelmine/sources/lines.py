@@ -68,7 +68,8 @@ def parse_tags(lines: DataFrame) -> DataFrame:
     Any field may stand in double quotes. The tag is unquoted and otherwise left as it is. A line
     with broken quoting or other than four fields gives only ``malformed_line``.
     """
-    texts = lines.withColumn("fields", split_quoted("raw_line", len(_TAG_FIELDS))).withColumns(
+    split = _evaluate_once(lines, {"fields": split_quoted("raw_line", len(_TAG_FIELDS))})
+    texts = split.withColumns(
         {f"{name}_text": unquote(f"fields[{index}]") for index, name in enumerate(_TAG_FIELDS)}
     )
     typed = _read_numbers(texts, {name: as_integer for name in _TAG_FIELDS if name != "tag"})

@@ -13,10 +13,10 @@ TINY_LIMITS = {
     "plans.skew.MAX_HOT_KEYS": 5,
     "plans.ordering.UNSLICED_BYTES": -1,
     "plans.blocks.BLOCK_ROWS": 20,
-    "operators.similarity.table.CENSUS_SHARE": 1,
-    "operators.similarity.table.POPULAR_ABOVE": 3,
-    "operators.similarity.table.PART_ROWS": 10,
-    "operators.similarity.table.COPIED_UP_TO": 6,
+    "operators.set_table.CENSUS_SHARE": 1,
+    "operators.set_table.POPULAR_ABOVE": 3,
+    "operators.set_table.PART_ROWS": 10,
+    "operators.set_table.COPIED_UP_TO": 6,
     "operators.similarity.banding.LARGE_BUCKET": 6,
     "operators.itemsets.chunks.CHUNK_ROWS": 40,
     "operators.itemsets.chunks.CHUNK_CANDIDATES": 7,

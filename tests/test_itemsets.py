@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from reelmine.operators.itemsets import analysis, mining, support
-from reelmine.operators.similarity.table import SetTable
+from reelmine.operators.set_table import SetTable
 from tests import brute_force
 from tests.helpers import RATINGS, SIXTEEN_RATINGS, assert_rows, frame, members_of, skewed_sets
 

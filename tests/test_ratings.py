@@ -1,5 +1,16 @@
+from itertools import batched
+
 from reelmine.operators import ratings, sets
-from tests.helpers import PAIRS, RATINGS, SIXTEEN_RATINGS, assert_rows, frame, members_of
+from reelmine.operators.set_table import SetTable
+from tests.helpers import (
+    PAIRS,
+    RATINGS,
+    SIXTEEN_RATINGS,
+    assert_rows,
+    frame,
+    members_of,
+    skewed_sets,
+)
 
 ODD_RATINGS = [
     (1, 10, 4.0),
@@ -47,9 +58,16 @@ def test_leave_one_out_means(spark, any_size):
     assert_rows(ratings.leave_one_out_means(rated), expected)
 
 
-def test_blocks_hold_every_member_once(spark):
-    blocks = sets.collect_blocks(members_of(spark, {1: [5, -2, 9, 0, 7], 2: [4, 3]}), block_size=2)
-    assert_rows(blocks, [(1, 0, 5, [-2, 0]), (1, 1, 5, [5, 7]), (1, 2, 5, [9]), (2, 0, 2, [3, 4])])
+def test_listings_hold_every_member_once_and_in_order(spark, any_size):
+    given = {name: sorted(elements) for name, elements in skewed_sets(1).items()}
+    table = SetTable.of(members_of(spark, given), "set_id", "element")
+    assert_rows(sets.whole_sets(table), [(name, len(ids), ids) for name, ids in given.items()])
+    blocks = [
+        (name, number, len(ids), block)
+        for name, ids in given.items()
+        for number, block in enumerate(batched(ids, 4))
+    ]
+    assert_rows(sets.ordered_blocks(table, block_size=4), blocks)
 
 
 def test_links_become_unordered_pairs(spark):

@@ -4,10 +4,10 @@ import statistics
 import pytest
 
 from reelmine.functions.hashing import affine_hashes
+from reelmine.operators.set_table import SetTable
 from reelmine.operators.similarity import banding, jaccard, minhash, overlap
 from reelmine.operators.similarity.copies import Copies
 from reelmine.operators.similarity.nearest import nearest_sets
-from reelmine.operators.similarity.table import SetTable
 from tests import brute_force
 from tests.helpers import EDGES, assert_rows, frame, members_of, skewed_sets
 
