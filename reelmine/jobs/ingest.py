@@ -31,9 +31,8 @@ def _load(parsed: DataFrame, output: str) -> JobOutput:
     )
     table = write_table(well_formed(counted), f"{output}/table")
     figures = (f"{value}L AS {name}" for name, value in tally.get.items())
-    return JobOutput(
-        table, write_report(parsed.sparkSession.range(0, 1, 1, 1).selectExpr(*figures), output)
-    )
+    report = parsed.sparkSession.range(1, numPartitions=1).selectExpr(*figures)
+    return JobOutput(table, write_report(report, output))
 
 
 class AverageStore:

@@ -25,6 +25,8 @@ from reelmine.plans.staging import scratch_path, scratch_scope, stage, stage_cou
 # takes a share of its roots.
 TASK_WORK = 1_000_000
 MIN_TASK_ROOTS = 8
+# Beyond this many copies, copying a component takes longer than the search that it saves.
+MAX_COPIES = 128
 # Roots times edges that a task searches in one vectorised batch; small enough for its caches.
 BATCH_WORK = 250_000
 # Roots times edges per shuffle partition in one batch of the search with joins.
@@ -61,11 +63,11 @@ def _credits(graph: Graph, roots: DataFrame | None, most_roots: str) -> DataFram
     """``a, b, n_vertices, credit`` for every edge; ``most_roots`` bounds a component's roots."""
 
     def in_tasks(edges: DataFrame) -> DataFrame:
-        cores = edges.sparkSession.sparkContext.defaultParallelism
+        most = min(edges.sparkSession.sparkContext.defaultParallelism, MAX_COPIES)
         roots_per_task = f"greatest({TASK_WORK} / n_edges, {MIN_TASK_ROOTS})"
         copies = (
             paths.mark_roots(edges, roots)
-            .selectExpr("*", f"least(ceil({most_roots} / {roots_per_task}), {cores}) AS n_shards")
+            .selectExpr("*", f"least(ceil({most_roots} / {roots_per_task}), {most}) AS n_shards")
             .selectExpr("*", "explode(sequence(0L, n_shards - 1)) AS shard")
         )
         schema = "a BIGINT, b BIGINT, n_vertices BIGINT, credit DOUBLE"

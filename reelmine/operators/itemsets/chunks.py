@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.plans.blocks import block_count, by_block
+from reelmine.plans.skew import parallelism
 
 # Basket members and candidate sets that one task holds at a time.
 CHUNK_ROWS = 500_000
@@ -95,6 +96,9 @@ def count_in_chunks(
     rows = baskets.selectExpr(
         "*", f"explode(sequence({chunk_of_basket(n_chunks)}, {last_block}, {n_chunks})) AS block"
     )
+    if n_candidates * n_chunks > CHUNK_ROWS:
+        # The candidates may be one small file, and one task should not make all of their copies.
+        candidates = candidates.repartition(parallelism(candidates.sparkSession), "items")
     visits = candidates.selectExpr(
         "*", f"explode(sequence({first_of_batch}, {first_of_batch} + {n_chunks - 1})) AS block"
     )

@@ -141,7 +141,6 @@ def _apriori(first: _FirstLevel) -> DataFrame:
     given prefix depend only on the baskets of that prefix. As soon as those fit in a task, the
     task finishes the branch, and only the heavy prefixes go on to another level of joins.
     """
-    rows = first.rows
     pairs = _frequent_pairs(first)
     found = [_singletons(first)]
     level = pairs
@@ -154,10 +153,10 @@ def _apriori(first: _FirstLevel) -> DataFrame:
             heavy=f"count_if(NOT {fits_a_task})",
         )
         if measured["light"]:
-            found.append(_finish_branches(rows, branches.where(fits_a_task), first.min_support))
+            found.append(_finish_branches(first, branches.where(fits_a_task)))
         if not measured["heavy"]:
             return reduce(DataFrame.union, found)
-        level = _next_level(rows, branches.where(f"NOT {fits_a_task}"), pairs, first.min_support)
+        level = _next_level(first, branches.where(f"NOT {fits_a_task}"), pairs)
 
 
 def _frequent_pairs(first: _FirstLevel) -> DataFrame:
@@ -183,13 +182,16 @@ def _open_branches(level: DataFrame) -> DataFrame:
     return lookup_join(split, prefix=branches).select("items", "n_rows")
 
 
-def _occurrences(rows: DataFrame, itemsets: DataFrame) -> DataFrame:
+def _occurrences(first: _FirstLevel, itemsets: DataFrame) -> DataFrame:
     anchors = itemsets.selectExpr("items AS set_id", "size(items) AS size", "items[0].item AS item")
     wanted = itemsets.selectExpr("items AS set_id", "explode(items.item) AS item")
-    return baskets_holding(rows, anchors, wanted).toDF("items", "basket")
+    return baskets_holding(first.items, anchors, wanted).toDF("items", "basket")
 
 
-def _finish_branches(rows: DataFrame, branches: DataFrame, min_support: int) -> DataFrame:
+def _finish_branches(first: _FirstLevel, branches: DataFrame) -> DataFrame:
+    """All larger frequent sets of each branch, mined from the baskets of its sets."""
+    min_support = first.min_support
+
     def mine_branch(occurrences: pa.Table) -> pa.Table:
         prefix = occurrences["prefix"][0].as_py()
         itemsets = mine_rows(occurrences, min_support, prefix)
@@ -197,25 +199,26 @@ def _finish_branches(rows: DataFrame, branches: DataFrame, min_support: int) ->
         return itemset_table(larger, occurrences)
 
     return (
-        _split_last(_occurrences(rows, branches))
+        _split_last(_occurrences(first, branches))
         .selectExpr("prefix.item AS prefix", "last.item AS item", "basket")
-        .repartition(parallelism(rows.sparkSession), "prefix")
+        .repartition(parallelism(branches.sparkSession), "prefix")
         .groupBy("prefix")
-        .applyInArrow(mine_branch, itemset_schema(rows))
+        .applyInArrow(mine_branch, itemset_schema(first.rows))
     )
 
 
-def _next_level(rows: DataFrame, level: DataFrame, pairs: DataFrame, min_support: int) -> DataFrame:
+def _next_level(first: _FirstLevel, level: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The frequent sets one item larger. A candidate needs its two last items to be frequent."""
     candidates = (
         candidate_itemsets(level)
         .selectExpr("items", "slice(items, -2, 2) AS new_pair")
         .join(pairs.selectExpr("items AS new_pair"), "new_pair", "left_semi")
     )
     return stage(
-        _occurrences(rows, stage(candidates.select("items")))
+        _occurrences(first, stage(candidates.select("items")))
         .groupBy("items")
         .agg(F.expr("count(*) AS support"))
-        .where(f"support >= {min_support}")
+        .where(f"support >= {first.min_support}")
     )
 
 

@@ -50,16 +50,17 @@ def frequent_items(items: SetTable, min_support: int) -> DataFrame:
     return items.at_least(min_support).sets.selectExpr("set_id AS item", "size AS support")
 
 
-def baskets_holding(rows: DataFrame, anchors: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set_id, basket`` for every basket of the `basket_rows` that holds all the items of a set.
+def baskets_holding(items: SetTable, anchors: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set_id, basket`` for every basket that holds all the items of a set.
 
     ``wanted`` lists the ``set_id, item`` members. ``anchors`` gives each set's ``size`` and one
     ``item`` of it, best the rarest: only the baskets of that item are examined.
     """
+    rows = basket_rows(items)
     examined = tiled_join(rows, anchors.select("set_id", "size", "item"), "item").drop("item")
     return (
         examined.join(wanted.select("set_id", "item"), "set_id")
-        .join(rows, ["basket", "item"], "left_semi")
+        .join(items.as_join_side(rows), ["basket", "item"], "left_semi")
         .groupBy("set_id", "size", "basket")
         .agg(F.expr("count(*) AS n_held"))
         .where("n_held = size")
@@ -83,7 +84,7 @@ def itemset_baskets(items: SetTable, itemsets: DataFrame) -> DataFrame:
     """``items, basket`` for every basket that holds one of the distinct ``itemsets``."""
     wanted = stage(itemsets.selectExpr("items AS set_id", "explode(items) AS item"))
     anchors = _describe_sets(wanted, frequent_items(items, 1))
-    return baskets_holding(basket_rows(items), stage(anchors), wanted).toDF("items", "basket")
+    return baskets_holding(items, stage(anchors), wanted).toDF("items", "basket")
 
 
 def itemset_support(items: SetTable, wanted: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def itemset_support(items: SetTable, wanted: DataFrame) -> DataFrame:
     )
 
     by_lookup = (
-        baskets_holding(basket_rows(items), distinct.where(f"NOT {is_common}"), wanted)
+        baskets_holding(items, distinct.where(f"NOT {is_common}"), wanted)
         .groupBy("set_id")
         .agg(F.expr("count(*) AS support"))
     )

@@ -29,6 +29,8 @@ MAX_HEAVY = 250_000
 # A set of up to this many elements is copied to every pair it is in. Larger ones are looked up.
 # It must not exceed PART_ROWS.
 COPIED_UP_TO = 128
+# The optimizer takes an array for one value, so a table with more members is barred from broadcast.
+MAX_BROADCAST_MEMBERS = 5_000_000
 
 # Four 64-bit words in which every element of a set raises one bit.
 MASKS = tuple(f"mask_{word}" for word in range(4))
@@ -106,6 +108,10 @@ class SetTable:
         """``set_id, element`` for every member, with any other columns of `parts`."""
         return self.parts.selectExpr("set_id", *columns, "explode(elements) AS element")
 
+    def as_join_side(self, view: DataFrame) -> DataFrame:
+        """Guards a view of `parts` that is about to be joined against an oversized broadcast."""
+        return view.hint("merge") if self.n_members > MAX_BROADCAST_MEMBERS else view
+
     def intersect(self, pairs: DataFrame, size_y: str = "size_y") -> DataFrame:
         """Adds ``shared``, common elements, to pairs of a smaller set ``x`` and a larger ``y``.
 
@@ -118,7 +124,7 @@ class SetTable:
 
         def side(name: str, *others: str) -> DataFrame:
             renamed = (f"{array} AS {array}_{name}" for array in arrays)
-            return self.parts.selectExpr(f"set_id AS {name}", *renamed, *others)
+            return self.as_join_side(self.parts.selectExpr(f"set_id AS {name}", *renamed, *others))
 
         def in_pieces(rows: DataFrame, name: str, *kept: str) -> DataFrame:
             """One piece per row if ``y`` is small, else one per element, with that as ``probe``."""

@@ -93,28 +93,35 @@ def tiled_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     If ``right`` is small it is broadcast and ``left`` is dealt evenly over the tasks. Otherwise
     the sides are joined tile by tile.
     """
+    tasks = parallelism(left.sparkSession)
     if fits_broadcast(right):
-        dealt = left.repartition(parallelism(left.sparkSession), F.expr(_row_hash(left)))
+        dealt = left.repartition(tasks, F.expr(_row_hash(left)))
         return dealt.join(F.broadcast(right), list(keys))
-    left_tiles, right_tiles = cut_into_tiles(left, right, keys, TILE_ROWS)
+    left_tiles, right_tiles = cut_into_tiles(left, right, keys, TILE_ROWS, TILE_ROWS, tasks)
     return left_tiles.join(right_tiles, [*keys, *TILE]).drop(*TILE)
 
 
 def cut_into_tiles(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_rows: int,
+    right_rows: int,
+    most_cuts: int = 2**31 - 1,
 ) -> tuple[DataFrame, DataFrame]:
     """Cuts the product of each heavy key into a grid, named by the added `TILE` columns.
 
     A left and a right row with equal keys meet in exactly one tile, and a tile holds about
-    ``tile_rows`` rows of each side. Both sides are returned partitioned by key and tile.
+    ``left_rows`` and ``right_rows`` rows of the sides, or more if a side would otherwise be cut
+    into over ``most_cuts`` pieces. Both sides are returned partitioned by key and tile.
     """
     loads = (
         left.selectExpr(*keys, "true AS _is_left")
         .union(right.selectExpr(*keys, "false AS _is_left"))
         .groupBy(*keys)
         .agg(
-            F.expr(f"ceil(count_if(_is_left) / {tile_rows}) AS _rows"),
-            F.expr(f"ceil(count_if(NOT _is_left) / {tile_rows}) AS _columns"),
+            F.expr(f"least(ceil(count_if(_is_left) / {left_rows}), {most_cuts}) AS _rows"),
+            F.expr(f"least(ceil(count_if(NOT _is_left) / {right_rows}), {most_cuts}) AS _columns"),
         )
         .selectExpr("*", "double(_rows) * _columns AS _load")
     )

@@ -16,6 +16,7 @@ TINY_LIMITS = {
     "operators.set_table.CENSUS_SHARE": 1,
     "operators.set_table.POPULAR_ABOVE": 3,
     "operators.set_table.PART_ROWS": 10,
+    "operators.set_table.MAX_BROADCAST_MEMBERS": 0,
     "operators.set_table.COPIED_UP_TO": 6,
     "operators.similarity.banding.LARGE_BUCKET": 6,
     "operators.itemsets.chunks.CHUNK_ROWS": 40,

@@ -167,7 +167,9 @@ def test_band_sweep_counts_each_candidate_once(members, table):
     assert_rows(banding.sweep_bands(signatures, counted, (12, 6, 4, 3)), expected)
 
 
-def test_sketches_estimate_large_sets_and_know_small_ones(spark):
+@pytest.mark.parametrize("part_rows", [500, 100_000])
+def test_sketches_estimate_large_sets_and_know_small_ones(spark, monkeypatch, part_rows):
+    monkeypatch.setattr("reelmine.operators.set_table.PART_ROWS", part_rows)
     sets = {n: set(range(150 * n, 150 * n + 3000)) for n in range(20)}
     sets.update({20: sets[0], 21: {1, 2, 3}, 22: {2, 3, 4}})
     pairs = [(0, n) for n in range(1, 21)] + [(21, 22), (21, 99)]
