@@ -82,6 +82,7 @@ _PARAMETERS = {
     "window": {"type": int, "help": "bits in the window"},
     "warm_up": {"action": "store_true", "help": "report a feed only once it has filled a window"},
     "terms": {"nargs": "+", "help": "keep the posts that hold any of these"},
+    "in_characters": {"action": "store_true", "help": "measure posts in characters, not bytes"},
     "size": {"type": int, "help": "posts in the sample"},
 }
 

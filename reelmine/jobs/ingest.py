@@ -44,7 +44,7 @@ class AverageStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "kind STRING, id BIGINT, n_ratings BIGINT, n_delivered BIGINT, rating_sum DOUBLE"
-        self._table = KeyedTable(spark, path, schema, "kind", "id")
+        self._table = KeyedTable(spark, path, schema, "id", "kind")
 
     def has_history(self) -> bool:
         return self._table.n_batches() > 0
@@ -68,7 +68,7 @@ class AverageStore:
         ratings = well_formed(parse_ratings(without_headers(lookup_join(lines, file_id=files))))
         added = self._totals(ratings, delivered="n_ratings")
         sums = (f"new.{name} + coalesce(old.{name}, 0) AS {name}" for name in added.columns[2:])
-        changed = added.alias("new").join(stored.alias("old"), ["kind", "id"], "left")
+        changed = added.alias("new").join(stored.alias("old"), ["id", "kind"], "left")
         self._table.upsert(
             version,
             changed.selectExpr("kind", "id", *sums).unionByName(

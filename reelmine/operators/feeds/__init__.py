@@ -1,5 +1,6 @@
 """Counts of ones in sliding windows over feeds of bits.
 
 ``lines`` has ``feed_id, line_no, raw_line``. A *run* is one line's tokens as a string of ``0``
-and ``1``, which is how bits are shuffled: one row per line, never one per bit.
+and ``1``, which is how bits are shuffled: one row per line, never one per bit. A stored table of
+single bits is also such a table of lines, with the position as ``line_no``.
 """

@@ -75,10 +75,10 @@ def _components(edges: DataFrame, depth: int) -> DataFrame:
     """
     anchor = F.expr(f"least(xxhash64({depth}, a), xxhash64({depth}, b))")
     arranged = edges.repartitionByRange(parallelism(edges.sparkSession), "layer", anchor, "a", "b")
-    blocks_of_vertex = "PARTITION BY layer, vertex ORDER BY root"
+    blocks_of_vertex = "PARTITION BY vertex, layer ORDER BY root"
     all_blocks = f"{blocks_of_vertex} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     trees, measured = stage_measured(
-        _local_trees(arranged.sortWithinPartitions("layer", anchor)).selectExpr(
+        _local_trees(arranged.sortWithinPartitions(anchor)).selectExpr(
             "layer",
             "vertex",
             "root",

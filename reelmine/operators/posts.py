@@ -102,11 +102,14 @@ def uniform_sample(df: DataFrame, key: str, k: int = SAMPLE_SIZE, seed: int = 0)
     return df.join(F.broadcast(drawn), key, "left_semi").distinct()
 
 
-def sample_report(sample: DataFrame, n_seen: Column, k: int = TOP_HASHTAGS) -> DataFrame:
-    """One row: ``n_seen``, the sample's ``avg_length`` in bytes and its ``top_hashtags``."""
+def sample_report(
+    sample: DataFrame, n_seen: Column, k: int = TOP_HASHTAGS, in_characters: bool = False
+) -> DataFrame:
+    """One row: ``n_seen``, the sample's ``avg_length`` (in bytes by default), ``top_hashtags``."""
+    length = "length(body)" if in_characters else "n_bytes"
     leading = leading_hashtags(hashtag_counts(sample), k)
     listed = leading.selectExpr("sort_array(collect_list(struct(rank, hashtag, n)))").scalar()
-    return sample.selectExpr("avg(n_bytes) AS avg_length").select(
+    return sample.selectExpr(f"avg({length}) AS avg_length").select(
         n_seen.alias("n_seen"), "avg_length", listed.alias("top_hashtags")
     )
 

@@ -97,6 +97,10 @@ class SetTable:
         """The sets that have ``size`` elements or more."""
         return replace(self, parts=self.parts.where(f"size >= {size}"))
 
+    def without(self, unwanted: DataFrame) -> SetTable:
+        """A new stored table without the sets that ``unwanted`` lists by ``set_id``."""
+        return replace(self, parts=stage(self.parts.join(unwanted, "set_id", "left_anti")))
+
     def popular_only(self) -> SetTable:
         """The same sets with just their popular elements, for `intersect`."""
         parts = self.parts.selectExpr(

@@ -14,41 +14,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.plans.skew import lookup_join, tiled_join
-from reelmine.plans.staging import stage, stage_measured
+from reelmine.plans.staging import stage, stage_counted, stage_measured
 
 # Buckets are split until a signature is compared with no more than this many others on average.
 LARGE_BUCKET = 500
 
+# A bucket holds the members of its parent bucket that have one value at a further position.
+_BUCKET = ("value", "parent", "fixed")
+_MEMBER = ("set_id", "copies", "signature")
+
+
+def _positions(side: str, length: int) -> list[str]:
+    return [f"signature[{position}] AS at_{position}_{side}" for position in range(length)]
+
 
 def _agreement(length: int) -> str:
-    """SQL for the bit mask of the positions at which two signatures are equal."""
-    return " + ".join(
-        f"if(signature_a[{n}] = signature_b[{n}], {1 << n}L, 0L)" for n in range(length)
-    )
+    """SQL for the bit mask of the `_positions` at which two signatures are equal."""
+    return " | ".join(f"if(at_{n}_a = at_{n}_b, {1 << n}L, 0L)" for n in range(length))
 
 
 def _split(rows: DataFrame) -> DataFrame:
     """Puts each row into one finer bucket for every position before those its bucket fixes."""
     return (
-        rows.selectExpr("*", "posexplode(signature) AS (position, value)")
+        rows.selectExpr(*_MEMBER, "parent", "fixed", "posexplode(signature) AS (position, value)")
         .where("fixed = 0 OR shiftleft(1L, position) < (fixed & -fixed)")
-        .selectExpr(
-            "struct(fixed | shiftleft(1L, position) AS fixed, parent, value) AS bucket",
-            "set_id",
-            "copies",
-            "signature",
-        )
+        .selectExpr(*_MEMBER, "value", "parent", "fixed | shiftleft(1L, position) AS fixed")
     )
 
 
 def _compare_within(rows: DataFrame, length: int) -> DataFrame:
     def side(name: str) -> DataFrame:
-        columns = (f"{column} AS {column}_{name}" for column in ("set_id", "copies", "signature"))
-        return rows.selectExpr("fixed", "parent", *columns)
+        member = f"set_id AS {name}", f"copies AS copies_{name}"
+        return rows.selectExpr(*_BUCKET, *member, *_positions(name, length))
 
     return (
-        tiled_join(side("a"), side("b"), "fixed", "parent")
-        .where("set_id_a < set_id_b")
+        tiled_join(side("a"), side("b"), *_BUCKET)
+        .where("a < b")
         .selectExpr(
             "fixed",
             f"({_agreement(length)}) & ((fixed & -fixed) - 1) AS earlier",
@@ -57,35 +58,33 @@ def _compare_within(rows: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _pair_counts(distinct: DataFrame, length: int) -> DataFrame:
+def _pair_counts(distinct: DataFrame, n_distinct: int, length: int) -> DataFrame:
     """``fixed, earlier, n_pairs``: pairs of different signatures that share a bucket.
 
     ``fixed`` masks the positions that define the bucket, and ``earlier`` the positions before
     them at which the pairs agree as well. It is 0 for a bucket that was split further.
     """
+    bucket = F.struct(*_BUCKET).alias("bucket")
     counts = []
-    rows = distinct.selectExpr("*", "0L AS fixed", "if(false, set_id, NULL) AS parent")
+    rows = distinct.selectExpr("*", "0L AS parent", "0L AS fixed")
     while True:
-        placed = _split(rows)
-        buckets = (
-            placed.groupBy("bucket")
-            .agg(F.expr("count(*) AS n_signatures"), F.expr("min(set_id) AS parent"))
-            .where("n_signatures > 1")
-        )
-        rows, measured = stage_measured(
-            lookup_join(placed, bucket=buckets).selectExpr("* EXCEPT (bucket)", "bucket.fixed"),
-            partners="coalesce(avg(n_signatures), 0)",
-        )
-        if measured["partners"] <= LARGE_BUCKET:
-            counts.append(_compare_within(rows, length))
-            return reduce(DataFrame.union, counts)
-        counts.append(_compare_within(rows.where(f"n_signatures <= {LARGE_BUCKET}"), length))
-        rows = rows.where(f"n_signatures > {LARGE_BUCKET}")
-        counts.append(
-            rows.groupBy("fixed", "parent")
-            .agg(F.expr("(sum(copies) * sum(copies) - sum(copies * copies)) DIV 2 AS n_pairs"))
-            .selectExpr("fixed", "0L AS earlier", "n_pairs")
+        rows = stage(_split(rows))
+        large, measured = stage_measured(
+            rows.groupBy(*_BUCKET)
+            .agg(
+                F.expr("count(*) AS n_signatures"),
+                F.expr("min(set_id) AS name"),
+                F.expr("(sum(copies) * sum(copies) - sum(copies * copies)) DIV 2 AS n_pairs"),
+            )
+            .where(f"n_signatures > {LARGE_BUCKET}"),
+            comparisons="coalesce(sum(pow(n_signatures, 2)), 0)",
         )
+        if measured["comparisons"] <= LARGE_BUCKET * n_distinct * length:
+            return reduce(DataFrame.union, [*counts, _compare_within(rows, length)])
+        named = lookup_join(rows.select("*", bucket), "left", bucket=large.select(bucket, "name"))
+        counts.append(_compare_within(stage(named.where("name IS NULL")), length))
+        counts.append(large.selectExpr("fixed", "0L AS earlier", "n_pairs"))
+        rows = named.where("name IS NOT NULL").withColumn("parent", F.col("name"))
 
 
 def sweep_bands(
@@ -98,18 +97,18 @@ def sweep_bands(
     """
     if length > 62 or any(length % bands for bands in band_counts):
         raise ValueError("every band count must divide the signature length, which is at most 62")
-    distinct = stage(
+    distinct, n_distinct = stage_counted(
         signatures.groupBy("signature").agg(
             F.expr("min(set_id) AS set_id"), F.expr("count(*) AS copies")
         )
     )
     true_pairs = lookup_join(
         stage(similar),
-        a=signatures.selectExpr("set_id AS a", "signature AS signature_a"),
-        b=signatures.selectExpr("set_id AS b", "signature AS signature_b"),
+        a=signatures.selectExpr("set_id AS a", *_positions("a", length)),
+        b=signatures.selectExpr("set_id AS b", *_positions("b", length)),
     )
     tallies = (
-        _pair_counts(distinct, length)
+        _pair_counts(distinct, n_distinct, length)
         .selectExpr("'bucket' AS kind", "fixed", "earlier", "n_pairs")
         .union(distinct.selectExpr("'equal'", "0L", "0L", "copies * (copies - 1) DIV 2"))
         .union(true_pairs.selectExpr("'similar'", _agreement(length), "0L", "n_pairs"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmine.operators.set_table import SetTable
 from reelmine.operators.sets import both_directions
-from reelmine.operators.similarity.copies import Copies, without_sets
+from reelmine.operators.similarity.copies import Copies
 from reelmine.operators.similarity.overlap import overlapping_pairs
 from reelmine.plans.blocks import block_count, dense_codes, map_blocks, run_starts
 from reelmine.plans.ordering import top_per_group
@@ -27,11 +27,14 @@ def nearest_sets(table: SetTable, k: int = 5) -> DataFrame:
     Ties go to the smaller id. In a group of identical sets, only the first ``k + 1`` can be
     anyone's neighbours, and all the later ones have the first ``k`` as theirs.
     """
-    crowds = Copies.of(table).groups.where(f"n_copies > {k + 1}")
+    copies = Copies.of(table)
+    if not copies.n_groups:
+        return _search(table, k)
+    crowds = copies.groups.where(f"n_copies > {k + 1}")
     leaders = stage(top_per_group(crowds, "first", "set_id", k + 1))
     followers = crowds.join(leaders, "set_id", "left_anti")
     lists = leaders.where(f"rank <= {k}").selectExpr("first", "rank", "set_id AS b")
-    return _search(without_sets(table, followers), k).union(
+    return _search(table.without(followers), k).union(
         lookup_join(followers, first=lists).selectExpr("set_id", "rank", "b", "1D")
     )
 
@@ -43,9 +46,13 @@ def _search(table: SetTable, k: int) -> DataFrame:
     ``a`` at all, so of those only the ``k`` smallest can matter.
     """
     sharing_more = both_directions(overlapping_pairs(table, 2).drop("n_common"))
+    # A pair can come from both sources with different scores, so twice k places are kept at first.
+    place = "dense_rank() OVER (PARTITION BY a ORDER BY similarity DESC, b)"
     candidates = (
         _smallest_neighbours(table, k)
         .union(sharing_more)
+        .selectExpr("*", f"{place} AS place")
+        .where(f"place <= {2 * k}")
         .groupBy("a", "b")
         .agg(F.expr("max(similarity) AS similarity"))
     )

@@ -79,8 +79,10 @@ def meetings(
     id_type = dict(entries.dtypes)["set_id"]
     described = [f"{name}_{side}" for name in _DESCRIPTION for side in "xy"]
     numbers = ", ".join(f"{name} BIGINT" for name in (*described, "weight"))
+    # Each block has already added up its own meetings, so they are shuffled as they are.
     return (
         map_blocks(blocked, partial(_meet, keys, required), f"x {id_type}, y {id_type}, {numbers}")
+        .repartition("x", "y")
         .groupBy("x", "y", *described)
         .agg(F.expr("sum(weight) AS weight"))
     )

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from reelmine.sources.filesystem import OwnedFolder
 
+# Without dictionaries, ids are written faster and a file's size says more about its size in memory.
+_STAGING_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -56,15 +59,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Writes a new Parquet table and returns its rows. An existing path is an error."""
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stage(df: DataFrame) -> DataFrame:
     """Computes ``df`` once and returns the stored rows."""
-    return write_table(df, scratch_path(df.sparkSession))
+    return write_table(df, scratch_path(df.sparkSession), **_STAGING_OPTIONS)
 
 
 def stage_measured(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -49,7 +49,7 @@ class BitTokens(StreamJob):
         self.positions = KeyedTable(spark, f"{output}/positions", _POSITION, "feed_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        positions = self.positions.read(batch_id, matching=batch)
+        positions = self.positions.read(before=batch_id, matching=batch)
         runs = lookup_join(bits.number_runs(_new_runs(batch, positions)), "left", feed_id=positions)
         continued = runs.withColumn("seq", F.expr("seq + coalesce(n_bits, 0)"))
         self.tokens.append(batch_id, bits.explode_runs(continued))
@@ -73,7 +73,7 @@ class WindowBuckets(StreamJob):
         self._window = window
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        summaries = self.summaries.read(batch_id, matching=batch)
+        summaries = self.summaries.read(before=batch_id, matching=batch)
         advanced = advance_summaries(summaries, _new_runs(batch, summaries), self._window)
         self.summaries.upsert(batch_id, advanced)
 
@@ -101,7 +101,7 @@ class WindowCounts(StreamJob):
         self._least_bits = window if warm_up else 0
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        summaries = self.summaries.read(batch_id, matching=batch)
+        summaries = self.summaries.read(before=batch_id, matching=batch)
         advanced = stage(advance_summaries(summaries, _new_runs(batch, summaries), self._window))
         self.summaries.upsert(batch_id, advanced)
         self.reports.append(batch_id, self._report(advanced))
@@ -133,7 +133,9 @@ class LateLineWindow(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         runs = bits.bit_runs(batch)
-        kept = self.windows.read(batch_id, matching=batch).selectExpr("feed_id", "inline(runs)")
+        kept = self.windows.read(before=batch_id, matching=batch).selectExpr(
+            "feed_id", "inline(runs)"
+        )
         merged = bits.last_window(runs.union(kept), self._window)
         self.windows.upsert(
             batch_id,

@@ -19,7 +19,7 @@ SAMPLED_TERMS = ("games",)
 COUNTED_TERMS = ("#", "california")
 
 _POST = "post_id BIGINT, body STRING, n_bytes BIGINT, hashtags ARRAY<STRING>"
-TOP_HASHTAGS_TYPE = "ARRAY<STRUCT<rank: INT, hashtag: STRING, n: BIGINT>>"
+_TOP_HASHTAGS = "ARRAY<STRUCT<rank: INT, hashtag: STRING, n: BIGINT>>"
 
 
 class PostIngest(StreamJob):
@@ -84,7 +84,7 @@ class HashtagCounts(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.counts.upsert(batch_id, batch)
         # Counts only grow, so a leader either led before or has just changed.
-        former = self.reports.read(batch_id).drop("rank")
+        former = self.reports.read(before=batch_id).drop("rank")
         contenders = posts.leading_hashtags(changed).drop("rank").union(former)
         latest = contenders.groupBy("hashtag").agg(F.expr("max(n) AS n"))
         self.reports.append(batch_id, posts.leading_hashtags(latest))
@@ -108,7 +108,7 @@ class PostSample(StreamJob):
         return posts.flatten_posts(stream).drop("n_chars")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        pool = batch.unionByName(self.samples.read(batch_id))
+        pool = batch.unionByName(self.samples.read(before=batch_id))
         self.samples.append(batch_id, posts.uniform_sample(pool, "post_id", self._size, self._seed))
 
     def result(self) -> DataFrame:
@@ -129,20 +129,23 @@ class SampleReport(PostSample):
         terms: Sequence[str] = SAMPLED_TERMS,
         size: int = posts.SAMPLE_SIZE,
         seed: int = 0,
+        in_characters: bool = False,
     ):
         super().__init__(spark, output, size, seed)
-        schema = f"n_seen BIGINT, avg_length DOUBLE, top_hashtags {TOP_HASHTAGS_TYPE}"
+        schema = f"n_seen BIGINT, avg_length DOUBLE, top_hashtags {_TOP_HASHTAGS}"
         self.reports = BatchTable(spark, f"{output}/reports", schema)
-        self._terms = terms
+        self._terms, self._in_characters = terms, in_characters
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return posts.filter_terms(super().transform(stream), self._terms)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         super().store(batch, batch_id)
-        tallies = self.reports.read(batch_id).select("n_seen").union(batch.selectExpr("1L"))
+        tallies = self.reports.read(before=batch_id).select("n_seen").union(batch.selectExpr("1L"))
         n_seen = tallies.selectExpr("coalesce(sum(n_seen), 0)").scalar()
-        self.reports.append(batch_id, posts.sample_report(self.samples.read(batch_id + 1), n_seen))
+        sample = self.samples.read(before=batch_id + 1)
+        report = posts.sample_report(sample, n_seen, in_characters=self._in_characters)
+        self.reports.append(batch_id, report)
 
     def result(self) -> DataFrame:
         """``rank, hashtag, n, n_seen, avg_length`` of the latest report."""

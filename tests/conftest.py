@@ -18,7 +18,8 @@ TINY_LIMITS = {
     "operators.set_table.PART_ROWS": 10,
     "operators.set_table.MAX_BROADCAST_MEMBERS": 0,
     "operators.set_table.COPIED_UP_TO": 6,
-    "operators.similarity.banding.LARGE_BUCKET": 6,
+    "operators.similarity.copies.MIN_COPIES": 2,
+    "operators.similarity.banding.LARGE_BUCKET": 4,
     "operators.itemsets.chunks.CHUNK_ROWS": 40,
     "operators.itemsets.chunks.CHUNK_CANDIDATES": 7,
     "operators.itemsets.support.COMMON_PER_CHUNK": 2,

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmine.operators import posts
 from reelmine.sources import schemas
@@ -69,6 +70,12 @@ def test_samples_are_uniform_and_differ_by_seed(spark):
     assert all(150 < n < 250 for n in Counter(key // 1000 for key in samples[0]).values())
 
 
+def test_a_report_in_characters(flat):
+    report = posts.sample_report(flat, F.lit(7), k=2, in_characters=True)
+    mean_length = sum(len(body) for _, body, _ in FLAT) / len(FLAT)
+    assert_rows(report, [(7, mean_length, brute_force.leading_hashtags(FLAT, 2))])
+
+
 def test_reports_by_term(flat, terms, any_size):
     expected = []
     for term, matching in MATCHES.items():
