@@ -27,8 +27,8 @@ CHUNK_CANDIDATES = 100_000
 
 def _bitsets(rows: pa.Table) -> dict[Any, int]:
     baskets = rows["basket"].combine_chunks().dictionary_encode()
-    by_item = pa.table({"item": rows["item"], "bit": baskets.indices}).group_by("item", False)
-    listed = by_item.aggregate([("bit", "list")])
+    numbered = pa.table({"item": rows["item"], "bit": baskets.indices})
+    listed = numbered.group_by("item", use_threads=False).aggregate([("bit", "list")])
     bitsets = {}
     for item, bits in zip(listed["item"].to_pylist(), listed["bit_list"].to_numpy()):
         present = np.zeros(len(baskets.dictionary), dtype=bool)

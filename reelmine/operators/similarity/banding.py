@@ -7,13 +7,16 @@ in turn, so that inclusion and exclusion can take out the pairs that were counte
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.plans.skew import lookup_join, tiled_join
+from reelmine.operators.similarity.pairing import EntryBlock, assign_blocks
+from reelmine.plans.blocks import as_matrix, map_blocks
+from reelmine.plans.skew import lookup_join
 from reelmine.plans.staging import stage, stage_counted, stage_measured
 
 # Buckets are split until a signature is compared with no more than this many others on average.
@@ -24,15 +27,6 @@ _BUCKET = ("value", "parent", "fixed")
 _MEMBER = ("set_id", "copies", "signature")
 
 
-def _positions(side: str, length: int) -> list[str]:
-    return [f"signature[{position}] AS at_{position}_{side}" for position in range(length)]
-
-
-def _agreement(length: int) -> str:
-    """SQL for the bit mask of the `_positions` at which two signatures are equal."""
-    return " | ".join(f"if(at_{n}_a = at_{n}_b, {1 << n}L, 0L)" for n in range(length))
-
-
 def _split(rows: DataFrame) -> DataFrame:
     """Puts each row into one finer bucket for every position before those its bucket fixes."""
     return (
@@ -42,23 +36,26 @@ def _split(rows: DataFrame) -> DataFrame:
     )
 
 
-def _compare_within(rows: DataFrame, length: int) -> DataFrame:
-    def side(name: str) -> DataFrame:
-        member = f"set_id AS {name}", f"copies AS copies_{name}"
-        return rows.selectExpr(*_BUCKET, *member, *_positions(name, length))
+def _compare_within(rows: DataFrame, n_rows: int) -> DataFrame:
+    entries = rows.selectExpr(*_BUCKET, *_MEMBER, "0 AS size", "true AS as_x")
+    blocked = assign_blocks(entries, _BUCKET, n_rows)
+    return map_blocks(blocked, _compare_block, "fixed BIGINT, earlier BIGINT, n_pairs BIGINT")
 
-    return (
-        tiled_join(side("a"), side("b"), *_BUCKET)
-        .where("a < b")
-        .selectExpr(
-            "fixed",
-            f"({_agreement(length)}) & ((fixed & -fixed) - 1) AS earlier",
-            "copies_a * copies_b AS n_pairs",
-        )
-    )
+
+def _compare_block(entries: pa.Table) -> Iterator[pa.Table]:
+    block = EntryBlock(entries, _BUCKET)
+    positions = as_matrix(block.sets["signature"]).T.copy()
+    copies, fixed_by_row = block.sets["copies"].to_numpy(), entries["fixed"].to_numpy()
+    for rows, x, y in block.meetings():
+        fixed = fixed_by_row[rows]
+        agreeing = sum((values[x] == values[y]) << n for n, values in enumerate(positions))
+        earlier = agreeing & ((fixed & -fixed) - 1)
+        pairs = pa.table({"fixed": fixed, "earlier": earlier, "n_pairs": copies[x] * copies[y]})
+        totals = pairs.group_by(["fixed", "earlier"], use_threads=False)
+        yield totals.aggregate([("n_pairs", "sum")]).rename_columns(pairs.column_names)
 
 
-def _pair_counts(distinct: DataFrame, n_distinct: int, length: int) -> DataFrame:
+def _pair_counts(distinct: DataFrame) -> DataFrame:
     """``fixed, earlier, n_pairs``: pairs of different signatures that share a bucket.
 
     ``fixed`` masks the positions that define the bucket, and ``earlier`` the positions before
@@ -68,7 +65,7 @@ def _pair_counts(distinct: DataFrame, n_distinct: int, length: int) -> DataFrame
     counts = []
     rows = distinct.selectExpr("*", "0L AS parent", "0L AS fixed")
     while True:
-        rows = stage(_split(rows))
+        rows, n_rows = stage_counted(_split(rows))
         large, measured = stage_measured(
             rows.groupBy(*_BUCKET)
             .agg(
@@ -79,10 +76,10 @@ def _pair_counts(distinct: DataFrame, n_distinct: int, length: int) -> DataFrame
             .where(f"n_signatures > {LARGE_BUCKET}"),
             comparisons="coalesce(sum(pow(n_signatures, 2)), 0)",
         )
-        if measured["comparisons"] <= LARGE_BUCKET * n_distinct * length:
-            return reduce(DataFrame.union, [*counts, _compare_within(rows, length)])
+        if measured["comparisons"] <= LARGE_BUCKET * n_rows:
+            return reduce(DataFrame.union, [*counts, _compare_within(rows, n_rows)])
         named = lookup_join(rows.select("*", bucket), "left", bucket=large.select(bucket, "name"))
-        counts.append(_compare_within(stage(named.where("name IS NULL")), length))
+        counts.append(_compare_within(stage(named.where("name IS NULL")), n_rows))
         counts.append(large.selectExpr("fixed", "0L AS earlier", "n_pairs"))
         rows = named.where("name IS NOT NULL").withColumn("parent", F.col("name"))
 
@@ -97,21 +94,22 @@ def sweep_bands(
     """
     if length > 62 or any(length % bands for bands in band_counts):
         raise ValueError("every band count must divide the signature length, which is at most 62")
-    distinct, n_distinct = stage_counted(
+    distinct = stage(
         signatures.groupBy("signature").agg(
             F.expr("min(set_id) AS set_id"), F.expr("count(*) AS copies")
         )
     )
     true_pairs = lookup_join(
         stage(similar),
-        a=signatures.selectExpr("set_id AS a", *_positions("a", length)),
-        b=signatures.selectExpr("set_id AS b", *_positions("b", length)),
+        a=signatures.selectExpr("set_id AS a", "signature AS signature_a"),
+        b=signatures.selectExpr("set_id AS b", "signature AS signature_b"),
     )
+    agreeing = (f"if(signature_a[{n}] = signature_b[{n}], {1 << n}L, 0L)" for n in range(length))
     tallies = (
-        _pair_counts(distinct, n_distinct, length)
+        _pair_counts(distinct)
         .selectExpr("'bucket' AS kind", "fixed", "earlier", "n_pairs")
         .union(distinct.selectExpr("'equal'", "0L", "0L", "copies * (copies - 1) DIV 2"))
-        .union(true_pairs.selectExpr("'similar'", _agreement(length), "0L", "n_pairs"))
+        .union(true_pairs.selectExpr("'similar'", " | ".join(agreeing), "0L", "n_pairs"))
         .groupBy("kind", "fixed", "earlier")
         .agg(F.expr("sum(n_pairs) AS n_pairs"))
     )

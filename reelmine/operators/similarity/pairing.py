@@ -19,7 +19,7 @@ from reelmine.plans.blocks import block_count, dense_codes, map_blocks, run_star
 # Crowded keys are spotted among one in this many sets.
 _CENSUS_ONE_IN = 16
 # Meetings that a task screens at a time.
-_BATCH_MEETINGS = 500_000
+BATCH_MEETINGS = 500_000
 
 _DESCRIPTION = ("size", "popular")
 
@@ -75,25 +75,27 @@ def meetings(
     the smaller set. ``weight`` counts a pair's meetings under keys for which ``counts`` is true.
     Pairs whose sizes or masks rule the requirement out never leave the task in which they meet.
     """
-    blocked = _assign_blocks(entries, keys, block_count(entries.sparkSession, n_entries))
+    blocked = assign_blocks(entries, keys, n_entries)
     id_type = dict(entries.dtypes)["set_id"]
     described = [f"{name}_{side}" for name in _DESCRIPTION for side in "xy"]
     numbers = ", ".join(f"{name} BIGINT" for name in (*described, "weight"))
+    schema = f"x {id_type}, y {id_type}, {numbers}"
     # Each block has already added up its own meetings, so they are shuffled as they are.
     return (
-        map_blocks(blocked, partial(_meet, keys, required), f"x {id_type}, y {id_type}, {numbers}")
+        map_blocks(blocked, partial(_screen, keys, required), schema)
         .repartition("x", "y")
         .groupBy("x", "y", *described)
         .agg(F.expr("sum(weight) AS weight"))
     )
 
 
-def _assign_blocks(entries: DataFrame, keys: Sequence[str], n_blocks: int) -> DataFrame:
-    """Adds ``block``, ``tile`` and ``as_y``.
+def assign_blocks(entries: DataFrame, keys: Sequence[str], n_entries: int) -> DataFrame:
+    """Adds ``block``, ``tile`` and ``as_y``, which an `EntryBlock` needs.
 
     Ordinary keys share blocks. A crowded key is cut into a grid of tiles, each a block of its
     own, and an entry is copied along its row as ``x`` and down its column as ``y``.
     """
+    n_blocks = block_count(entries.sparkSession, n_entries)
     per_tile = f"{_CENSUS_ONE_IN} / {skew.TILE_ROWS}"
     grids = (
         entries.where(f"pmod(xxhash64(set_id), {_CENSUS_ONE_IN}) = 0")
@@ -123,36 +125,52 @@ def _assign_blocks(entries: DataFrame, keys: Sequence[str], n_blocks: int) -> Da
     )
 
 
-def _meet(keys: Sequence[str], required: Requirement, entries: pa.Table) -> Iterator[pa.Table]:
-    """Sets are ranked by size, so the partners of an entry are one range of the sorted entries."""
-    rank, examples = dense_codes(entries["size"].to_numpy(), entries["set_id"].to_numpy())
-    sets, n_sets = entries.take(examples), len(examples)
+class EntryBlock:
+    """The entries of one block inside a task, with their distinct ``sets`` ranked by size."""
+
+    def __init__(self, entries: pa.Table, keys: Sequence[str]):
+        self._entries = entries
+        self._rank, examples = dense_codes(entries["size"].to_numpy(), entries["set_id"].to_numpy())
+        self._tile, _ = dense_codes(*(entries[name].to_numpy() for name in (*keys, "tile")))
+        self.sets = entries.take(examples)
+
+    def meetings(self, min_jaccard: Fraction = Fraction(0)) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yields batches of meetings as the row of the entry of ``x`` and the ranks of ``x, y``.
+
+        Sorted by tile and rank, the partners of an entry are one range, which ends at the first
+        set that is too large to reach ``min_jaccard`` with it.
+        """
+        n_sets, size = len(self.sets), self.sets["size"].to_numpy()
+        listed = np.sort((self._tile * n_sets + self._rank)[self._entries["as_y"].to_numpy()])
+        askers = np.flatnonzero(self._entries["as_x"].to_numpy())
+        askers = askers[np.argsort(self._rank[askers])]
+        tiles, ranks = self._tile[askers] * n_sets, self._rank[askers]
+        p, q = min_jaccard.as_integer_ratio()
+        too_large = np.searchsorted(size * p, size * q, side="right")
+        first = np.searchsorted(listed, tiles + ranks, side="right")
+        n_partners = np.searchsorted(listed, tiles + too_large[ranks]) - first
+
+        batch_starts = run_starts(np.cumsum(n_partners) // BATCH_MEETINGS)
+        for batch in np.split(np.arange(len(askers)), batch_starts[1:]):
+            fan_out = n_partners[batch]
+            rows = np.repeat(askers[batch], fan_out)
+            offsets = np.repeat(first[batch] + fan_out - np.cumsum(fan_out), fan_out)
+            yield rows, self._rank[rows], listed[offsets + np.arange(len(rows))] % n_sets
+
+
+def _screen(keys: Sequence[str], required: Requirement, entries: pa.Table) -> Iterator[pa.Table]:
+    """The meetings in one block that pass the bitmap filter, added up per pair."""
+    block = EntryBlock(entries, keys)
+    sets, counts = block.sets, entries["counts"].to_numpy()
     size, *masks = (sets[name].to_numpy() for name in ("size", *MASKS))
-    tile, _ = dense_codes(*(entries[name].to_numpy() for name in (*keys, "tile")))
-    listed = np.sort((tile * n_sets + rank)[entries["as_y"].to_numpy()])
-
-    askers = np.flatnonzero(entries["as_x"].to_numpy())
-    askers = askers[np.argsort(rank[askers])]
-    tiles, ranks = tile[askers] * n_sets, rank[askers]
-    counts = entries["counts"].to_numpy()[askers]
-    p, q = required.min_jaccard.as_integer_ratio()
-    too_large = np.searchsorted(size * p, size * q, side="right")
-    first = np.searchsorted(listed, tiles + ranks, side="right")
-    n_partners = np.searchsorted(listed, tiles + too_large[ranks]) - first
-
-    batch_starts = run_starts(np.cumsum(n_partners) // _BATCH_MEETINGS)
-    for batch in np.split(np.arange(len(askers)), batch_starts[1:]):
-        fan_out = n_partners[batch]
-        x = np.repeat(ranks[batch], fan_out)
-        partners = np.repeat(first[batch] + fan_out - np.cumsum(fan_out), fan_out)
-        y = listed[partners + np.arange(len(x))] % n_sets
+    for rows, x, y in block.meetings(required.min_jaccard):
         spare = size[x] - required.overlaps(size[x] + size[y])
         for mask in masks:
             spare -= np.bitwise_count((mask[x] & ~mask[y]).view(np.uint64))
         # The lowest bit of a meeting says whether it counts, and the others name the pair.
-        met = np.sort((2 * (x * n_sets + y) + np.repeat(counts[batch], fan_out))[spare >= 0])
+        met = np.sort((2 * (x * len(sets) + y) + counts[rows])[spare >= 0])
         starts = run_starts(met >> 1)
-        ends = dict(zip("xy", np.divmod(met[starts] >> 1, n_sets)))
+        ends = dict(zip("xy", np.divmod(met[starts] >> 1, len(sets))))
         columns = {side: sets["set_id"].take(end) for side, end in ends.items()}
         for name in _DESCRIPTION:
             columns |= {f"{name}_{side}": sets[name].take(end) for side, end in ends.items()}

@@ -19,6 +19,7 @@ TINY_LIMITS = {
     "operators.set_table.MAX_BROADCAST_MEMBERS": 0,
     "operators.set_table.COPIED_UP_TO": 6,
     "operators.similarity.copies.MIN_COPIES": 2,
+    "operators.similarity.pairing.BATCH_MEETINGS": 10,
     "operators.similarity.banding.LARGE_BUCKET": 4,
     "operators.itemsets.chunks.CHUNK_ROWS": 40,
     "operators.itemsets.chunks.CHUNK_CANDIDATES": 7,
