@@ -47,7 +47,7 @@ def _weighted_means_cte(weights: str, weight: str, ratings: str = "training") ->
     JOIN {ratings} USING (movie_id) GROUP BY user_id, asked)"""
 
 
-def _user_based_sql(min_common: int) -> str:
+def _user_based_sql(weight: str, min_common: int) -> str:
     return f"""
 WITH {TRAINING_CTE}, {FALLBACK_CTE},
 deviations AS (
@@ -56,7 +56,7 @@ deviations AS (
     FROM training WINDOW own AS (PARTITION BY user_id)),
 votes AS (SELECT * FROM requested JOIN deviations USING (movie_id) WHERE d IS NOT NULL),
 weights AS (
-    SELECT met.user_id, rater, {_PEARSON} AS w
+    SELECT met.user_id, rater, {weight} AS w
     FROM (SELECT DISTINCT user_id, rater FROM votes) met
     JOIN training x ON x.user_id = met.user_id
     JOIN training y ON y.user_id = rater AND y.movie_id = x.movie_id
@@ -156,7 +156,7 @@ def user_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(recommenders.user_based, spark, data_dir)
 
 
-USER_BASED_PREDICTIONS_SQL = _user_based_sql(min_common=1)
+USER_BASED_PREDICTIONS_SQL = _user_based_sql(_PEARSON, min_common=1)
 
 
 def user_based_stored_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def user_based_stored_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_based.predict_user_based(split.training, split.requested, stored)
 
 
-USER_BASED_STORED_WEIGHTS_SQL = _user_based_sql(min_common=9)
+USER_BASED_STORED_WEIGHTS_SQL = _user_based_sql(f"round({_PEARSON}, 9)", min_common=9)
 
 
 def user_based_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
