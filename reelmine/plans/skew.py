@@ -58,32 +58,41 @@ def _every_part(parts: str) -> str:
     return f"explode(sequence(0L, coalesce({parts}, 1) - 1))"
 
 
+def hot_keys(loads: DataFrame, key: str) -> DataFrame:
+    """``key, _salts`` for the keys whose number of rows, given as ``_load``, calls for salting."""
+    most_salts = 4 * parallelism(loads.sparkSession)
+    return _heaviest(loads, [key], HOT_KEY_ROWS).selectExpr(
+        key, f"least(ceil(_load / {HOT_KEY_ROWS}), {most_salts}) AS _salts"
+    )
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, hot: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """A join in which ``rows`` with `hot_keys` are salted, and the table's are copied per salt."""
+    salted = rows.join(F.broadcast(hot), key, "left").selectExpr(
+        *rows.columns, f"{_own_part(rows, '_salts')} AS _salt"
+    )
+    copied = table.join(F.broadcast(hot), key, "left").selectExpr(
+        *table.columns, f"{_every_part('_salts')} AS _salt"
+    )
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+
+
 def lookup_join(rows: DataFrame, how: str = "inner", **tables: DataFrame) -> DataFrame:
     """Joins tables with few rows per key to ``rows``, which may have very many.
 
     Each keyword names a key column of ``rows`` and gives the table to join on it, as in
     ``lookup_join(ratings, movie_id=movie_totals)``. A small table is broadcast. Otherwise the
-    rows of each hot key are salted and the table's rows for that key are copied once per salt.
+    rows of each key are counted for a `salted_join`.
     """
     joined = rows
     for key, table in tables.items():
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), key, how)
-            continue
-        most_salts = 4 * parallelism(rows.sparkSession)
-        loads = rows.groupBy(key).agg(F.expr("count(*) AS _load"))
-        hot = F.broadcast(
-            _heaviest(loads, [key], HOT_KEY_ROWS).selectExpr(
-                key, f"least(ceil(_load / {HOT_KEY_ROWS}), {most_salts}) AS _salts"
-            )
-        )
-        salted = joined.join(hot, key, "left").selectExpr(
-            *joined.columns, f"{_own_part(rows, '_salts')} AS _salt"
-        )
-        copied = table.join(hot, key, "left").selectExpr(
-            *table.columns, f"{_every_part('_salts')} AS _salt"
-        )
-        joined = salted.join(copied, [key, "_salt"], how).drop("_salt")
+        else:
+            loads = rows.groupBy(key).agg(F.expr("count(*) AS _load"))
+            joined = salted_join(joined, table, key, hot_keys(loads, key), how)
     return joined
 
 

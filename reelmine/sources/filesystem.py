@@ -16,6 +16,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark assumes for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names one existing file, as opposed to a folder or a pattern."""
     file_system, location = _locate(spark, path)
