@@ -10,9 +10,11 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best local alignment of each row's pair: its score, and its start and end in the passage.
 
-    Rows may be padded at their end with values that match nothing. A cell holds its score in the
-    high bits and its start in the low ones, so no traceback is needed, and gaps along the passage
-    are one running maximum, so the only loop is over the words of the items.
+    Of equal alignments, the one that ends first is taken. Rows may be padded at their end with
+    values that match nothing.
+
+    A cell holds its score in the high bits and its start in the low ones, so no traceback is
+    needed. Gaps along the passage are one running maximum, so the only loop is over item words.
     """
     n_pairs, n_columns = len(passages), passages.shape[1] + 1
     shift = n_columns.bit_length()
@@ -27,6 +29,6 @@ def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarr
         np.maximum(cells[:, 1:], diagonal, out=cells[:, 1:])
         cells = np.maximum.accumulate(cells + slope, axis=1) - slope
         columns = (cells >> shift).argmax(1)
-        better = cells[pairs, columns] >> shift > best >> shift
+        better = (cells[pairs, columns] >> shift) + (columns < ends) > best >> shift
         best, ends = np.where(better, cells[pairs, columns], best), np.where(better, columns, ends)
     return best >> shift, best & ((1 << shift) - 1), ends

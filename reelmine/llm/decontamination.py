@@ -44,7 +44,8 @@ class LeakRule:
     An alignment counts if it scores as much as ``enough_words`` equal words in a row, or if it has
     ``min_similarity`` of the score of an exact copy and is worth ``min_words`` words. An item
     shorter than that must be there whole, and one of fewer than ``seed_words`` words is ignored.
-    ``seed_share`` is the share of an item's n-grams, rarest first, that serve as seeds.
+    The rarest ``seed_share`` of an item's n-grams serve as seeds, and so many more that no run of
+    ``enough_words`` words is without one.
     """
 
     seed_words: int = 3
@@ -106,12 +107,18 @@ def _rare_seeds(texts: DataFrame, parts: DataFrame, rule: LeakRule) -> DataFrame
     counted = map_chunks(texts.select("text"), count_words, "word BIGINT, n BIGINT")
     counts = stage(counted.groupBy("word").agg(F.sum("n").alias("n")))
     own_words = f"ORDER BY place ROWS BETWEEN CURRENT ROW AND {rule.seed_words - 1} FOLLOWING"
+    usual = f"sum(log1p(coalesce(n, 0))) OVER (PARTITION BY part {own_words}) AS usual"
+    stretch = f"place DIV {max(1, (rule.enough_words - rule.seed_words) // 2 + 1)}"
     return (
         lookup_join(places, "left", word=counts)
-        .selectExpr("*", f"sum(log1p(coalesce(n, 0))) OVER (PARTITION BY part {own_words}) AS usual")
+        .selectExpr("*", usual)
         .where("seed IS NOT NULL")
-        .selectExpr("*", "percent_rank() OVER (PARTITION BY part ORDER BY usual) AS standing")
-        .where(f"standing <= {rule.seed_share}")
+        .selectExpr(
+            "*",
+            "percent_rank() OVER (PARTITION BY part ORDER BY usual) AS in_part",
+            f"rank() OVER (PARTITION BY part, {stretch} ORDER BY usual) AS in_stretch",
+        )
+        .where(f"in_part <= {rule.seed_share} OR in_stretch = 1")
         .select("seed", "part")
         .distinct()
     )

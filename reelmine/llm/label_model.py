@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-EM_PASSES = 50
+EM_PASSES = 80
 # Imagined firings for labels 0 and 1: until the data say otherwise, a vote speaks for label 1.
 PRIOR_FIRINGS = np.array([0.05, 0.5])
 NO_PARENT = -1
@@ -49,8 +49,8 @@ def _pair_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return counts.reshape(2, votes.shape[1], 2, votes.shape[1], 2).transpose(1, 3, 0, 4, 2)
 
 
-def _dependency_forest(pairs: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the forest of the dependencies that pay for their parameters."""
+def _dependency_forest(pairs: np.ndarray, most_edges: int) -> np.ndarray:
+    """Each voter's parent, by the strongest of the dependencies that pay for their parameters."""
     pairs = pairs + 1e-9
     apart = pairs.sum(3, keepdims=True) * pairs.sum(4, keepdims=True)
     gains = (pairs * np.log(pairs * pairs.sum((3, 4), keepdims=True) / apart)).sum((2, 3, 4))
@@ -62,6 +62,7 @@ def _dependency_forest(pairs: np.ndarray) -> np.ndarray:
         waiting[voter] = False
         closer = waiting & (gains[voter] > best)
         parents[closer], best[closer] = voter, gains[voter, closer]
+    parents[np.argsort(-best, kind="stable")[most_edges:]] = NO_PARENT
     return parents
 
 
@@ -85,19 +86,21 @@ def _estimate(pairs: np.ndarray, totals: np.ndarray, parents: np.ndarray) -> Lab
 def fit_label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Fits the model to vote patterns, each with its label (NaN if unknown) and number of rows.
 
-    Voters are first taken to be independent, since dependencies could otherwise explain away the
-    agreement that comes from the label.
+    Dependencies are admitted one at a time, with a new fit after each, since together they could
+    explain away the agreement that comes from the label.
     """
     known = ~np.isnan(labels)
     chances = np.where(known, labels, np.where(votes.any(1), 0.9, 0.01))
     anchored = (labels == 0).any() and (labels == 1).any()
     weights = counts * known if anchored else counts
     parents = np.full(votes.shape[1], NO_PARENT)
-    for step in range(2 * EM_PASSES):
-        expected = weights[:, None] * np.column_stack([1 - chances, chances])
-        pairs = _pair_counts(votes, expected)
-        if step >= EM_PASSES:
-            parents = _dependency_forest(pairs)
-        model = _estimate(pairs, expected.sum(0), parents)
-        chances, weights = np.where(known, labels, model.posterior(votes)), counts
+    for n_edges in range(1, len(parents) + 1):
+        for _ in range(EM_PASSES):
+            expected = weights[:, None] * np.column_stack([1 - chances, chances])
+            pairs = _pair_counts(votes, expected)
+            model = _estimate(pairs, expected.sum(0), parents)
+            chances, weights = np.where(known, labels, model.posterior(votes)), counts
+        parents = _dependency_forest(pairs, n_edges)
+        if (parents != NO_PARENT).sum() < n_edges:
+            break
     return model

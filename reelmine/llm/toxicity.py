@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,8 @@ MAX_TERMS = 8192
 MAX_TERM_LETTERS = 40
 MIN_TOXIC_SHARE = 0.6
 MIN_EVIDENCE = 7.0
+# Terms with at least this share also count as one feature, so each gains from the others' cases.
+UNAMBIGUOUS_SHARE = 0.97
 # The L1 penalty of the regressions, in documents.
 PENALTY = 0.5
 # A term counts for no more than this many occurrences in a document.
@@ -52,16 +55,40 @@ MAX_OCCURRENCES = 3
 _Labeller = Callable[[pa.RecordBatch, Words], np.ndarray]
 
 
-def _feature_values(occurrences: np.ndarray) -> np.ndarray:
-    return np.log2(1.0 + np.minimum(occurrences, MAX_OCCURRENCES))
+def _features(
+    rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, unambiguous: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``row, feature, value``. Feature 0 is having any unambiguous term; the terms follow."""
+    marked = np.unique(rows[unambiguous[terms]])
+    values = np.log2(1.0 + np.minimum(counts, MAX_OCCURRENCES))
+    return (
+        np.append(marked, rows),
+        np.append(np.zeros_like(marked), terms + 1),
+        np.append(np.ones(len(marked)), values),
+    )
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The classifier's ``weights`` by term, and the voters and label model that taught it."""
+class Classifier:
+    """A logistic regression with one of its ``weights`` for each of the `_features`."""
 
-    weights: dict[str, float]
+    terms: list[str]
+    unambiguous: np.ndarray
+    weights: np.ndarray
     bias: float
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        found = term_counts(plain_words(texts), self.terms)
+        rows, features, values = _features(*found, self.unambiguous)
+        evidence = np.bincount(rows, self.weights[features] * values, len(texts))
+        return pa.array(sigmoid(self.bias + evidence))
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The classifier, and for inspection the voters and the label model that taught it."""
+
+    classifier: Classifier
     voters: Sequence[Voter]
     label_model: LabelModel
 
@@ -70,22 +97,15 @@ class ToxicityModel:
 
         A null or empty text has the lowest score there is, like any text without a known term.
         """
-        terms, weights, bias = list(self.weights), np.array([*self.weights.values()]), self.bias
-
-        def scores(texts: pa.Array) -> pa.Array:
-            rows, found, counts = term_counts(plain_words(texts), terms)
-            evidence = np.bincount(rows, weights[found] * _feature_values(counts), len(texts))
-            return pa.array(sigmoid(bias + evidence))
-
-        return per_text(text, scores, "DOUBLE")
+        return per_text(text, self.classifier, "DOUBLE")
 
 
 def _known_labels(chunk: pa.RecordBatch, _: Words | None = None) -> np.ndarray:
     return chunk["label"].to_numpy(zero_copy_only=False)
 
 
-def _telling_terms(rows: DataFrame, label: _Labeller) -> list[str]:
-    """The terms that go with toxicity across all rows, the best attested first."""
+def _telling_terms(rows: DataFrame, label: _Labeller) -> dict[str, float]:
+    """The terms that go with toxicity in all rows, best attested first, with their toxic share."""
 
     def count_words(chunk: pa.RecordBatch) -> dict:
         words = plain_words(chunk["text"])
@@ -117,14 +137,16 @@ def _telling_terms(rows: DataFrame, label: _Labeller) -> list[str]:
         .where((share >= max(MIN_TOXIC_SHARE, usual)) & (evidence >= MIN_EVIDENCE))
         .orderBy(F.round(evidence, 3).desc(), F.col("term").endswith("*"), F.desc("term"))
     )
-    return [row.term for row in telling.limit(MAX_TERMS).collect()]
+    return {row.term: row.toxic / row.n for row in telling.limit(MAX_TERMS).collect()]
 
 
-def _fit_classifier(
-    rows: DataFrame, label: _Labeller, sample_rows: int
-) -> tuple[dict[str, float], float]:
-    """Chooses terms by all rows, and fits their weights to a sample drawn by hash."""
-    terms = _telling_terms(rows, label)
+def _fit_classifier(rows: DataFrame, label: _Labeller, sample_rows: int) -> Classifier:
+    """Chooses terms by all rows, and fits their weights to a sample drawn by hash.
+
+    A first fit weeds out terms that only keep bad company, like those of a much-copied toxic text.
+    """
+    shares = _telling_terms(rows, label)
+    terms = list(shares)
 
     def examples(chunk: pa.RecordBatch) -> dict:
         words = plain_words(chunk["text"])
@@ -147,23 +169,29 @@ def _fit_classifier(
         .toArrow()
     )
     found, offsets = from_lists(sample["terms"].combine_chunks())
-    values = _feature_values(from_lists(sample["counts"].combine_chunks())[0])
+    entries = row_numbers(offsets), found, from_lists(sample["counts"].combine_chunks())[0]
     labels, counts = sample["label"].to_numpy(), sample["n"].to_numpy()
-    weights, bias = fit_logistic(
-        (row_numbers(offsets), found, values), labels, counts, len(terms), PENALTY
-    )
-    return {term: float(weight) for term, weight in zip(terms, weights) if weight > 0}, bias
+
+    def fit(unambiguous: np.ndarray) -> tuple[np.ndarray, float]:
+        features = _features(*entries, unambiguous)
+        return fit_logistic(features, labels, counts, 1 + len(terms), PENALTY)
+
+    needed = fit(np.zeros(len(terms), bool))[0][1:] > 0
+    unambiguous = needed & (np.array([*shares.values()]) >= UNAMBIGUOUS_SHARE)
+    weights, bias = fit(unambiguous)
+    kept = unambiguous | (weights[1:] > 0)
+    return Classifier([*compress(terms, kept)], unambiguous[kept], weights[[True, *kept]], bias)
 
 
 def _learned_voters(labelled: DataFrame, sample_rows: int) -> list[Voter]:
-    """Lexicons of the terms that, on the labelled rows, decide alone or at least contribute."""
-    weights, bias = _fit_classifier(labelled, _known_labels, sample_rows)
-    decisive = [term for term, weight in weights.items() if weight + bias > 0]
+    """Lexicons of the terms that a classifier of just the labelled rows relies on."""
+    learned = _fit_classifier(labelled, _known_labels, sample_rows)
+    unambiguous = [*compress(learned.terms, learned.unambiguous)]
     return [
-        Lexicon("learned_words", [term for term in decisive if not term.endswith("*")]),
-        Lexicon("learned_stems", [term for term in decisive if term.endswith("*")]),
-        Lexicon("learned_hints", [term for term in weights if term not in decisive]),
-        Lexicon("learned_twice", list(weights), min_hits=2),
+        Lexicon("learned_words", [term for term in unambiguous if not term.endswith("*")]),
+        Lexicon("learned_stems", [term for term in unambiguous if term.endswith("*")]),
+        Lexicon("learned_hints", [*compress(learned.terms, ~learned.unambiguous)]),
+        Lexicon("learned_twice", learned.terms, min_hits=2),
     ]
 
 
