@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
+_Mapping = Callable[[pa.Array], pa.Array]
+
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where rows of these lengths begin, and where the last one ends."""
@@ -77,3 +81,18 @@ def padded(values: np.ndarray, offsets: np.ndarray, filler: int = 0) -> np.ndarr
     matrix = np.full((len(lengths), lengths.max(initial=1)), filler, values.dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return matrix
+
+
+def pack_ids(id_lists: list[list[int]]) -> pa.Array:
+    """A binary column with each list as 32-bit integers."""
+    return to_binary(*from_lists(pa.array(id_lists, pa.list_(pa.int32()))))
+
+
+def by_cases(
+    column: pa.Array, condition: np.ndarray, if_true: _Mapping, if_false: _Mapping
+) -> pa.Array:
+    """Maps the rows that meet the condition with one function and the rest with the other."""
+    cases = [(np.flatnonzero(condition), if_true), (np.flatnonzero(~condition), if_false)]
+    results = [function(column.take(rows)) for rows, function in cases if len(rows)]
+    order = np.concatenate([rows for rows, _ in cases])
+    return pa.concat_arrays(results).take(np.argsort(order, kind="stable"))

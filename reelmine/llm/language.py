@@ -8,10 +8,8 @@ the word counts of all labelled documents.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.llm.arrays import from_binary, offsets_of, row_numbers, tally
+from reelmine.llm.arrays import from_binary, offsets_of, ranges, row_numbers, tally, to_binary
 from reelmine.llm.lattice import Lattice, Vocabulary
 from reelmine.llm.piece_model import NORMAL, PieceModel
 from reelmine.llm.steps import passing_steps
@@ -40,8 +38,8 @@ FOREIGN_SHARE = 0.01
 LATTICE_CELLS = 65_536
 
 _LETTERS_AND_MARKS = "LM"
-# A long run of letters is scored in parts of about 36 bytes, whose likelihood cannot underflow.
-_PART = re.compile(rb".{1,36}[\x80-\xbf]*", re.DOTALL)
+# A long run of letters is scored in parts of about this size, whose likelihood cannot underflow.
+_PART_BYTES = 36
 
 
 def _pieces(model_file: str) -> list[bytes]:
@@ -52,10 +50,15 @@ def _pieces(model_file: str) -> list[bytes]:
     return sorted(piece for piece in usable | single_bytes if 0 not in piece)
 
 
-def _parts(words: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+def _parts(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The parts of the words, the first after a space, and the offsets of each word's parts."""
-    parts = [_PART.findall(b" " + word) for word in words]
-    return list(chain.from_iterable(parts)), offsets_of(list(map(len, parts)))
+    data, offsets = from_binary(words)
+    data, offsets = np.insert(data, offsets[:-1], ord(" ")), offsets + np.arange(len(offsets))
+    counts = -(-np.diff(offsets) // _PART_BYTES)
+    cuts = np.repeat(offsets[:-1], counts) + _PART_BYTES * ranges(np.zeros_like(counts), counts)
+    while (inside_character := data[cuts] & 0xC0 == 0x80).any():
+        cuts -= inside_character
+    return to_binary(data, np.append(cuts, len(data))), offsets_of(counts)
 
 
 class _Scorer:
@@ -64,19 +67,19 @@ class _Scorer:
         self._vocabulary, self._probabilities = Vocabulary(pieces), probabilities
         self._memo = WordMemo()
 
-    def _log_odds(self, words: list[bytes]) -> list[bytes]:
+    def _log_odds(self, words: pa.Array) -> pa.Array:
         """For each word and language, its log likelihood against the likeliest language."""
-        if not words:
-            return []
         parts, offsets = _parts(words)
+        step = LATTICE_CELLS // self._probabilities.shape[1]
         likelihoods = [
-            Lattice(self._vocabulary, list(some)).likelihoods(self._probabilities)
-            for some in batched(parts, LATTICE_CELLS // self._probabilities.shape[1])
+            Lattice(self._vocabulary, parts[first : first + step]).likelihoods(self._probabilities)
+            for first in range(0, len(parts), step)
         ]
         logs = np.add.reduceat(np.log(np.concatenate(likelihoods)), offsets[:-1])
         relative = np.exp(logs - logs.max(1, keepdims=True))
         mixed = (1 - FOREIGN_SHARE) * relative + FOREIGN_SHARE * relative.mean(1, keepdims=True)
-        return [row.tobytes() for row in np.log(mixed).astype(np.float16)]
+        rows = mixed.shape[1] * np.arange(len(words) + 1)
+        return to_binary(np.log(mixed).astype(np.float16).ravel(), rows)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         n_languages = self._probabilities.shape[1]
@@ -142,7 +145,7 @@ def _refit(word_counts: DataFrame, models: LanguageModels) -> LanguageModels:
         languages, vocabulary, probabilities = state.get()
         uses = np.zeros(probabilities.shape)
         for batch in batches:
-            parts, offsets = _parts(batch["word"].to_pylist())
+            parts, offsets = _parts(batch["word"])
             rows = row_numbers(offsets)
             spoken = pc.index_in(batch["lang"], languages).to_numpy()
             uses += Lattice(vocabulary, parts).expected_uses(

@@ -7,56 +7,64 @@ from the slot where a piece begins to the slot after it.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from reelmine.llm.arrays import offsets_of, row_numbers
+from reelmine.llm.arrays import from_binary, offsets_of, row_numbers
 
 
 class Vocabulary:
-    """A trie of pieces, none of which may hold a zero byte."""
+    """A trie of pieces, none of which may hold a zero byte.
+
+    Nodes are numbered level by level, so a node needs only a bitmap of the bytes that can follow:
+    a child's number is the count of the bits before its own.
+    """
 
     def __init__(self, pieces: list[bytes]):
-        nodes = {b"": 0}
-        for piece in pieces:
-            for length in range(1, len(piece) + 1):
-                nodes.setdefault(piece[:length], len(nodes))
+        prefixes = {piece[:length] for piece in pieces for length in range(len(piece) + 1)}
+        nodes = {prefix: node for node, prefix in enumerate(sorted(sorted(prefixes), key=len))}
         steps = np.array([nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in nodes if prefix])
-        self._targets = np.argsort(steps) + 1
-        self._steps = steps[self._targets - 1]
+        self._follows = np.zeros(4 * len(nodes), np.int64)
+        np.add.at(self._follows, steps >> 6, 1 << (steps & 63))
+        self._before = offsets_of(np.bitwise_count(self._follows.view(np.uint64)))
         self.piece_at = np.full(len(nodes), -1)
         self.piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
 
     def step(self, nodes: np.ndarray, next_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the nodes can go on with their byte, and where those arrive."""
-        wanted = nodes << 8 | next_bytes
-        places = np.minimum(np.searchsorted(self._steps, wanted), len(self._steps) - 1)
-        going = np.flatnonzero(self._steps[places] == wanted)
-        return going, self._targets[places[going]]
+        slots = nodes << 2 | next_bytes >> 6
+        up_to_own = self._follows[slots] << (~next_bytes & 63)
+        going = np.flatnonzero(up_to_own < 0)
+        rank = np.bitwise_count(up_to_own[going].view(np.uint64))
+        return going, self._before[slots[going]] + rank
 
 
 class Lattice:
-    """All occurrences of pieces in some words."""
+    """All occurrences of pieces in some words.
+
+    ``edges`` are groups of ``sources, targets, pieces`` by ascending start, each with at most one
+    edge of a word. ``data`` has the byte of each slot, and ``offsets`` each word's first slot.
+    """
 
-    def __init__(self, vocabulary: Vocabulary, words: list[bytes]):
-        data = np.frombuffer(b"\0".join([*words, b""]), np.uint8)
-        lengths = np.array([len(word) for word in words], np.int64)
-        self._offsets = offsets_of(lengths + 1)
-        self._firsts, self._lasts = self._offsets[:-1], self._offsets[1:] - 1
-        # Groups of edges by ascending start. A group has at most one edge of each word.
-        self._edges: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    def __init__(self, vocabulary: Vocabulary, words: pa.Array):
+        letters, offsets = from_binary(words)
+        self.data = np.insert(letters, offsets[1:], 0)
+        self.offsets, lengths = offsets + np.arange(len(offsets)), np.diff(offsets)
+        self._firsts, self._lasts = self.offsets[:-1], self.offsets[1:] - 1
+        self.edges: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for start in range(lengths.max(initial=0)):
             sources = self._firsts[lengths > start] + start
             nodes, length = np.zeros(len(sources), np.int64), 0
             while len(sources):
-                going, nodes = vocabulary.step(nodes, data[sources + length])
+                going, nodes = vocabulary.step(nodes, self.data[length:][sources])
                 sources, length, pieces = sources[going], length + 1, vocabulary.piece_at[nodes]
-                complete = sources[pieces >= 0]
-                self._edges.append((complete, complete + length, pieces[pieces >= 0]))
+                if len(ending := np.flatnonzero(pieces >= 0)):
+                    self.edges.append((sources[ending], sources[ending] + length, pieces[ending]))
 
     def likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """The forward algorithm: words by models, from probabilities of pieces by models."""
-        forward = np.zeros((self._offsets[-1], probabilities.shape[1]))
+        forward = np.zeros((self.offsets[-1], probabilities.shape[1]))
         forward[self._firsts] = 1
-        for sources, targets, pieces in self._edges:
+        for sources, targets, pieces in self.edges:
             arriving = forward.take(sources, 0) * probabilities.take(pieces, 0)
             forward[targets] = forward.take(targets, 0) + arriving
         return forward[self._lasts]
@@ -65,13 +73,13 @@ class Lattice:
         self, probabilities: np.ndarray, models: np.ndarray, weights: np.ndarray
     ) -> np.ndarray:
         """Forward-backward: how often each model uses each piece for its own, weighted, words."""
-        model_at = models[row_numbers(self._offsets)]
+        model_at = models[row_numbers(self.offsets)]
         chances = probabilities.ravel()
         edges = [
             (sources, targets, pieces * probabilities.shape[1] + model_at[sources])
-            for sources, targets, pieces in self._edges
+            for sources, targets, pieces in self.edges
         ]
-        forward, backward = np.zeros((2, self._offsets[-1]))
+        forward, backward = np.zeros((2, self.offsets[-1]))
         forward[self._firsts] = 1
         for sources, targets, cells in edges:
             forward[targets] += forward[sources] * chances[cells]

@@ -10,10 +10,16 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import ahocorasick
-from tokenizers.pre_tokenizers import ByteLevel
+import numpy as np
+import pyarrow as pa
 
-# Verdicts on pairs of tokens that are remembered.
-MEMO_PAIRS = 300_000
+from reelmine.llm.lattice import Lattice, Vocabulary
+from reelmine.llm.tokenizer_files import byte_alphabet
+
+# Verdicts on pairs of tokens that are remembered for single words, and for batches of them.
+MEMO_PAIRS = 100_000
+BATCH_MEMO_BITS = 21
+_GOLDEN_RATIO = -0x61C8864680B583EB
 _NOTHING = -1
 
 
@@ -31,7 +37,7 @@ class Merges:
 
     def __init__(self, model: dict):
         suffix = model.get("end_of_word_suffix") or ""
-        atoms = [(byte, end) for end in sorted({"", suffix}) for byte in ByteLevel.alphabet()]
+        atoms = [(byte, end) for end in sorted({"", suffix}) for byte in byte_alphabet()]
         numbers = {byte + end: number for number, (byte, end) in enumerate(atoms)}
         if (
             model.get("continuing_subword_prefix")
@@ -64,6 +70,16 @@ class Merges:
             self._finder.add_word(symbols, found)
         self._finder.make_automaton()
 
+        to_bytes = {ord(char): byte for byte, char in enumerate(byte_alphabet())}
+        spelled = {key.translate(to_bytes).encode("latin-1"): key for key in self._finder}
+        spelled = {piece: key for piece, key in spelled.items() if 0 not in piece}
+        self._vocabulary = Vocabulary(list(spelled))
+        self._inner_tokens, self._final_tokens = (
+            np.array([tokens.get((key, end), _NOTHING) for key in spelled.values()])
+            for end in ("", suffix)
+        )
+        self._batch_verdicts = np.full(1 << BATCH_MEMO_BITS, np.iinfo(np.int64).max)
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undoes the merges at the border, latest first, looking for one across it that was due."""
         due_before = len(self._parts)
@@ -84,6 +100,19 @@ class Merges:
             verdict = self._verdicts[pair] = self._stay_apart(left, right)
         return verdict
 
+    def _following(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The indexes at which `_follows` holds. A slot keeps a pair with its verdict as last bit."""
+        asked = np.flatnonzero(right != _NOTHING)
+        pairs = left[asked] << 24 | right[asked]
+        slots = pairs * _GOLDEN_RATIO >> (64 - BATCH_MEMO_BITS)
+        entries = self._batch_verdicts[slots]
+        if len(missed := np.flatnonzero(entries >> 1 != pairs)):
+            new, places = np.unique(pairs[missed], return_inverse=True)
+            verdicts = map(self._stay_apart, (new >> 24).tolist(), (new & 0xFFFFFF).tolist())
+            entries[missed] = (new << 1 | np.fromiter(verdicts, bool))[places]
+            self._batch_verdicts[slots[missed]] = entries[missed]
+        return asked[entries & 1 == 1]
+
     def _extend(self, symbols: str, known: Prefixes) -> Prefixes:
         done = len(known.last) - 1
         more = len(symbols) - done
@@ -105,6 +134,19 @@ class Merges:
         """The table of a word that is spelled in the byte-level alphabet."""
         return self._extend(symbols, Prefixes([_NOTHING], [0], [0]))
 
+    def final_counts(self, words: pa.Array) -> np.ndarray:
+        """The ``final`` columns of many short words' tables, one after another, filled together."""
+        lattice = Lattice(self._vocabulary, words)
+        last = np.full(len(lattice.data), _NOTHING)
+        inner, final = np.zeros((2, len(last)), np.int16)
+        for sources, targets, pieces in lattice.edges:
+            before, tokens, counts = last[sources], self._inner_tokens[pieces], inner[sources] + 1
+            going_on = self._following(before, tokens)
+            last[targets[going_on]], inner[targets[going_on]] = tokens[going_on], counts[going_on]
+            ending = self._following(before, self._final_tokens[pieces])
+            final[targets[ending]] = counts[ending]
+        return final
+
     def count_variant(self, symbols: str, table: Prefixes, shared: int, ending: str) -> int:
         """Tokens of ``symbols[:shared] + ending``, resuming from the table of ``symbols``."""
         start = max(0, shared - self._longest)

@@ -7,15 +7,13 @@ model allows it, and the borders between pieces are projected back through the r
 
 from __future__ import annotations
 
-from array import array
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from reelmine.llm.arrays import from_lists, offsets_of, ranges, row_numbers, to_binary, to_lists
+from reelmine.llm.arrays import from_lists, offsets_of, pack_ids, to_binary, to_lists
 from reelmine.llm.normalizer import Normalizer
 from reelmine.llm.piece_model import BYTE, SPACE_SIGN, PieceModel, without_normalisation
 from reelmine.llm.texts import leading_space_words, per_text, uncut
@@ -35,28 +33,28 @@ class _Codec:
         self._cut = leading_space_words if by_word else uncut
         self._memo = WordMemo()
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
         """Unknown text has no size of its own, so it is given as minus its number of bytes."""
-        unknown, packed = self._library.unk_id(), []
-        for word, ids in zip(words, self._segmenter.encode(words, num_threads=1)):
+        unknown, words = self._library.unk_id(), words.to_numpy(False).tolist()
+        id_lists = self._segmenter.encode(words, num_threads=1)
+        for word, ids in zip(words, id_lists):
             if unknown in ids:
                 pieces = self._segmenter.encode(word.decode(), out_type=str)
                 sizes = (len(piece.encode().replace(SPACE_SIGN, b" ")) for piece in pieces)
-                ids = [-size if piece == unknown else piece for piece, size in zip(ids, sizes)]
-            packed.append(array("i", ids).tobytes())
-        return packed
+                ids[:] = [-size if piece == unknown else piece for piece, size in zip(ids, sizes)]
+        return pack_ids(id_lists)
 
     def encode(self, texts: pa.Array, add_bos: bool, add_eos: bool) -> tuple[pa.Array, pa.Array]:
         normal_forms, origins = zip(*map(self._normalize, texts.cast(pa.binary()).to_pylist()))
         words = self._cut(pa.array(normal_forms, pa.binary()))
         ids, rows = words.expand(self._memo.results(words.distinct, self._packed_ids), np.int32)
-        places = offsets_of(np.where(ids < 0, -ids, self._sizes.take(ids, mode="clip")))
-        ids = np.where(ids < 0, np.int32(self._library.unk_id()), ids)
+        sizes, unknown = self._sizes.take(ids, mode="clip"), ids < 0
+        sizes[unknown] = -ids[unknown]
+        ids = np.where(unknown, np.int32(self._library.unk_id()), ids)
 
         # Each text has one border more than pieces, and one origin more than bytes.
         extra = np.arange(len(rows))
-        places = places[ranges(rows[:-1], np.diff(rows) + 1)] + row_numbers(rows + extra)
-        borders = np.concatenate(origins)[places]
+        borders = np.concatenate(origins)[offsets_of(np.insert(sizes, rows[1:-1], 1))]
         if add_bos:
             firsts = (rows + extra)[:-1]
             ids = np.insert(ids, rows[:-1], self._library.bos_id())

@@ -19,27 +19,31 @@ from operator import sub
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelmine.llm.arrays import to_lists
+from reelmine.llm.arrays import by_cases, from_binary, offsets_of, to_binary, to_lists
 from reelmine.llm.merges import Merges, Prefixes
 from reelmine.llm.texts import leading_space_words, per_text, whole_text
 from reelmine.llm.tokenizer_files import (
+    PIECE_STARTERS,
     SQUEEZE_SPACES,
     encodes_word_by_word,
+    is_one_piece,
     normalizer_steps,
     read_tokenizer_file,
 )
 from reelmine.llm.workers import MEMO_WORD_BYTES, PerWorker, WordMemo
 
 # Pieces of words whose counts are remembered.
-MEMO_PIECES = 150_000
+MEMO_PIECES = 50_000
 # Ending a text early changes how at most this many of its last characters are split into pieces.
 _LOOK_BACK = 4
 # Combining marks this far from their letter are normalised without it.
 _LONGEST_CLUSTER = 32
+_BATCH = 20_000
 
 _Piece = tuple[str, tuple[int, int]]
 
@@ -64,21 +68,41 @@ class _PrefixCounter:
         self._added = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
         self._normalize = tokenizer.normalizer.normalize_str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._lowers, self._drops_spaces = self._normalize("A") == "a", not self._split(" ")
         self._merges = Merges(config["model"])
         self._pieces: dict[str, bytes] = {}
         self._words = WordMemo()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        words = leading_space_words(texts)
+        words = leading_space_words(texts, PIECE_STARTERS)
         steps, offsets = words.expand(self._words.results(words.distinct, self._steps), np.int16)
         totals = np.cumsum(np.insert(steps, offsets[:-1], 0), dtype=np.int32)
         offsets = offsets + np.arange(len(offsets))
         return to_lists(totals - np.repeat(totals[offsets[:-1]], np.diff(offsets)), offsets)
 
-    def _steps(self, words: list[bytes]) -> list[bytes]:
+    def _steps(self, words: pa.Array) -> pa.Array:
         """For each word, by how much each of its characters changes the count."""
-        tables = (self._word_counts(word.decode()) for word in words)
-        return [array("h", map(sub, counts[1:], counts)).tobytes() for counts in tables]
+        is_short = pc.binary_length(words).to_numpy() <= MEMO_WORD_BYTES
+        return by_cases(words, is_one_piece(words) & is_short, self._piece_steps, self._word_steps)
+
+    def _piece_steps(self, words: pa.Array) -> pa.Array:
+        """Most words are a single piece, and those are counted many at a time."""
+        pieces = words = words.cast(pa.string())
+        pieces = pc.utf8_lower(pieces) if self._lowers else pieces
+        pieces = pc.ascii_ltrim(pieces, " ") if self._drops_spaces else pieces
+        batches = (pieces[first : first + _BATCH] for first in range(0, len(pieces), _BATCH))
+        counts = np.concatenate([self._merges.final_counts(batch) for batch in batches])
+        data, offsets = from_binary(pieces)
+        counts = counts[np.insert(data, offsets[1:], 0) & 0xC0 != 0x80]
+        n_kept, n_chars = (pc.utf8_length(own).to_numpy() for own in (pieces, words))
+        # The step to a word's empty prefix is that of a dropped space, and otherwise none at all.
+        steps, firsts = np.diff(counts, prepend=counts[:1]), offsets_of(n_kept + 1)[:-1]
+        steps[firsts] = 0
+        return to_binary(np.delete(steps, firsts[n_kept == n_chars]), offsets_of(n_chars))
+
+    def _word_steps(self, words: pa.Array) -> pa.Array:
+        tables = map(self._word_counts, words.cast(pa.string()).to_pylist())
+        return pa.array([array("h", map(sub, counts[1:], counts)).tobytes() for counts in tables])
 
     def _word_counts(self, word: str) -> list[int]:
         """A special string is one token once it is complete, and ordinary text until then."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -105,10 +106,14 @@ class Words:
         return values, offsets[self.offsets]
 
 
+def _bytes_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    table = bytes(code in wanted for code in range(256))
+    return np.frombuffer(bytearray(data.data).translate(table), bool)
+
+
 def _runs_of(texts: pa.Array, in_word: Callable[[str], bool]) -> Words:
     data, bounds = from_binary(texts)
-    ascii_table = bytes(in_word(chr(code)) for code in range(128)) + bytes(128)
-    inside = np.frombuffer(bytearray(data).translate(ascii_table), bool)
+    inside = _bytes_among(data, bytes(code for code in range(128) if in_word(chr(code))))
     wide = np.flatnonzero(data >= 0x80)
     if len(wide):
         points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
@@ -133,8 +138,11 @@ def plain_words(texts: pa.Array, categories: str = "LMN") -> Words:
     return _runs_of(pc.utf8_lower(texts), lambda char: unicodedata.category(char)[0] in categories)
 
 
-def leading_space_words(texts: pa.Array) -> Words:
-    """Texts cut, with nothing lost, before spaces that follow anything but white space."""
+def leading_space_words(texts: pa.Array, signs: bytes = b"") -> Words:
+    """Texts cut, with nothing lost, before spaces that follow anything but white space.
+
+    They are also cut before any of the ``signs`` that follows an ASCII letter.
+    """
     data, bounds = from_binary(texts)
     spaces = np.flatnonzero(data == 0x20)
     last, second, third = (data[np.maximum(spaces - back, 0)] for back in (1, 2, 3))
@@ -142,6 +150,9 @@ def leading_space_words(texts: pa.Array) -> Words:
     maybe_white = (last >= 0x80) & ((second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3)))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[(last > 0x20) & ~maybe_white]] = True
+    if signs:
+        marks = np.flatnonzero(_bytes_among(data, signs))
+        is_cut[marks[_bytes_among(data[marks - 1], ascii_letters.encode())]] = True
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return Words.of(to_binary(data, cuts), np.searchsorted(cuts, bounds))

@@ -8,6 +8,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # Letters, single digits, other signs and English contractions, with the white space left out.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 KEEP_WORDS = {
@@ -17,6 +21,21 @@ KEEP_WORDS = {
     "invert": True,
 }
 SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+# After a letter, byte-level tokenizers start a new piece at each of these.
+PIECE_STARTERS = b"\n\t.,:;!?\")*#$%&/"
+# Latin and Cyrillic letters that are in normal form and have a one-letter lower case.
+_ONE_PIECE = "^ ?[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+$"
+
+
+def is_one_piece(words: pa.Array) -> np.ndarray:
+    """Marks words of common letters, after a space or not, which no splitter takes apart."""
+    return pc.match_substring_regex(words.cast(pa.string()), _ONE_PIECE).to_numpy(False)
+
+
+def byte_alphabet() -> str:
+    """The character that stands for each byte: itself if it is visible, else one from U+0100 on."""
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
+    return "".join(chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256))
 
 
 def read_tokenizer_file(path: str) -> bytes:
@@ -31,10 +50,11 @@ def normalizer_steps(config: dict) -> list[dict]:
 
 
 def encodes_word_by_word(config: dict) -> bool:
-    """Whether a text's ids are sure to be those of its `leading_space_words`, strung together.
+    """Whether a text's ids are sure to be those of its words, strung together.
 
-    That holds for the two usual kinds of byte-level BPE: the one that keeps a word's leading
-    space, and the one that drops white space and marks word ends.
+    Words are the `leading_space_words`, cut at `PIECE_STARTERS` too. That works for the two usual
+    kinds of byte-level BPE: the one that keeps a word's leading space, and the one that drops white
+    space and marks word ends.
     """
     splitter = config["pre_tokenizer"] or {}
     *splits, byte_level = splitter.get("pretokenizers") or [splitter]
@@ -47,7 +67,8 @@ def encodes_word_by_word(config: dict) -> bool:
         and splits == ([] if byte_level.get("use_regex", True) else [KEEP_WORDS])
         and all(step in harmless for step in normalizer_steps(config))
         and not any(
-            " " in token["content"]
+            set(token["content"].encode()) & set(b" " + PIECE_STARTERS)
+            or token["content"].isalpha()
             or any(token[flag] for flag in ("lstrip", "rstrip", "single_word", "normalized"))
             for token in config["added_tokens"]
         )

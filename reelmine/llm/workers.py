@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 # The number of words whose results are remembered, and the longest word that is worth it.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 300_000
 MEMO_WORD_BYTES = 48
 
 
@@ -28,22 +30,27 @@ class PerWorker:
 
 
 class WordMemo:
-    """Packed results for a bounded number of words."""
+    """Packed results for the words that came up most often, in a few flat arrays."""
 
     def __init__(self) -> None:
-        self._known: dict[bytes, bytes] = {}
-
-    def results(self, words: pa.Array, compute: Callable[[list[bytes]], list[bytes]]) -> pa.Array:
-        """The result for each word; ``compute`` is given those that are not remembered."""
-        known, words = self._known, words.to_numpy(False).tolist()
-        if len(known) > MEMO_WORDS:
-            # Frequent words come early, so the newest entries are the ones to forget.
-            for _ in range(len(known) - MEMO_WORDS * 3 // 4):
-                known.popitem()
-        results = list(map(known.get, words))
-        missing = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(missing, compute([words[place] for place in missing])):
-            results[place] = result
-            if len(words[place]) <= MEMO_WORD_BYTES:
-                known[words[place]] = result
-        return pa.array(results, pa.large_binary())
+        self._words = self._results = pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int32)
+
+    def results(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The result for each distinct word; ``compute`` is given those that are not remembered."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy(False, writable=True)
+        new = words.filter(places < 0)
+        if len(new):
+            places[places < 0] = len(self._words) + np.arange(len(new))
+            self._results = pa.concat_arrays([self._results, compute(new)])
+            self._words = pa.concat_arrays([self._words, new])
+            self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
+        found = self._results.take(places)
+
+        keep = pc.binary_length(self._words).to_numpy() <= MEMO_WORD_BYTES
+        if len(keep) > MEMO_WORDS or self._words.nbytes > MEMO_WORDS * MEMO_WORD_BYTES:
+            keep[np.argsort(self._uses, kind="stable")[: -MEMO_WORDS // 2]] = False
+            self._words, self._results = self._words.filter(keep), self._results.filter(keep)
+            self._uses = self._uses[keep]
+        return found

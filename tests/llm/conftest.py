@@ -6,6 +6,7 @@ TINY_LIMITS = {
     "texts.CHUNK_BYTES": 2_000,
     "workers.MEMO_WORDS": 20,
     "merges.MEMO_PAIRS": 50,
+    "merges.BATCH_MEMO_BITS": 4,
     "prefix_counts.MEMO_PIECES": 10,
     "language.LATTICE_CELLS": 64,
     "vector_search.BLOCK_COMPONENTS": 1_200,

@@ -42,7 +42,11 @@ def scrambled_texts(seed, n_texts):
     rng = random.Random(seed)
     atoms = sorted(set("".join(ODD_TEXTS[1:]))) + [" "] * 20 + ["\n", "'", "́", "̖"] * 4
     atoms += ["'re", "'ll", "<|endoftext|>", "<|startoftext|>", "ing", " the", "tion", "I", "aaaa"]
-    return ["".join(rng.choices(atoms, k=rng.randrange(1, 25))) for _ in range(n_texts)]
+    syllables = [*"un in ter nation al ly aa Th E É ß ÿ ö при Ж ё".split(), " ", " ", ",", "\n"]
+    return [
+        "".join(rng.choices(syllables if number % 3 == 0 else atoms, k=rng.randrange(1, 25)))
+        for number in range(n_texts)
+    ]
 
 
 def documents(spark, rows):

@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelmine.llm.language import fit_language_models, keep_identified
@@ -34,7 +35,7 @@ def segmentations(word):
 
 def test_forward_and_backward_sum_over_all_segmentations():
     chances = np.random.default_rng(0).random((len(PIECES), 2))
-    lattice = Lattice(Vocabulary(PIECES), WORDS)
+    lattice = Lattice(Vocabulary(PIECES), pa.array(WORDS))
     totals = [sum(chances[way].prod(0) for way in segmentations(word)) for word in WORDS]
     assert np.allclose(lattice.likelihoods(chances), totals)
 
