@@ -1,7 +1,7 @@
 """Preparing text for language-model training: filtering, deduplication, scoring and encoding.
 
 Nothing else in the library imports this package. It also needs the ``tokenizers``,
-``sentencepiece``, ``xxhash`` and ``pyahocorasick`` libraries, on the executors too.
+``sentencepiece``, ``xxhash``, ``zstandard`` and ``pyahocorasick`` libraries, on executors too.
 
 Work on one text at a time is offered as a column function, which leaves all other columns alone.
 Work across documents takes a table with ``doc_id`` and ``text`` and reads only the columns that

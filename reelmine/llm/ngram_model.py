@@ -19,10 +19,8 @@ share an id divide its probability by their exact counts, which are in a table b
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +38,7 @@ from reelmine.llm.arrays import (
     to_lists,
 )
 from reelmine.llm.ngram_trie import BIGRAM_MASK, Trie, encode_trie, previous_words, trigram_keys
+from reelmine.llm.packets import PACKET, by_destination, pack, unpack
 from reelmine.llm.shared_files import map_words, write_words
 from reelmine.llm.steps import outcome_of, passing_steps
 from reelmine.llm.texts import hash_words, id_and_text, map_chunks, spaced_words
@@ -55,8 +54,8 @@ OWN_ID_BYTES = 64
 SHARED_IDS = 1 << 17
 # Training tokens per shard. A shard has at most twice as many.
 SHARD_TOKENS = 1_000_000
-# Trigrams that a task looks up at a time.
-LOOKUP_KEYS = 500_000
+# Lookups for this many neighbouring shards travel together and come back as one sum per text.
+BUNDLE_SHARDS = 4
 # Taken off counts of one, of two, and of three or more.
 DISCOUNTS = (0.9, 1.4, 1.7)
 
@@ -64,7 +63,7 @@ _END_WORD = b""
 _BEGIN_ID, _FIRST_WORD_ID = 1, 2
 # Log gains are added as integers of this unit, so their sum does not depend on the order.
 _GAIN_UNIT = 2.0**-20
-_COUNTS = "shard BIGINT, keys ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+_COUNTS = f"{PACKET}, counts ARRAY<BIGINT>"
 
 
 class _Layout:
@@ -116,34 +115,9 @@ class _Layout:
         return shards
 
 
-def _by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stable order of some rows by shard, the distinct shards, and their offsets in it."""
-    ordered = np.sort(shards << 32 | np.arange(len(shards)))
-    offsets = run_offsets(ordered >> 32)
-    return ordered & 0xFFFFFFFF, ordered[offsets[:-1]] >> 32, offsets
-
-
 def _count_packets(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> dict:
-    """One row per shard, which shuffles at a fraction of the cost of one row per key."""
-    order, shards, offsets = _by_shard(shards)
-    return {
-        "shard": shards,
-        "keys": to_lists(keys[order], offsets),
-        "counts": to_lists(counts[order], offsets),
-    }
-
-
-def _shard_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator]]:
-    """Each shard of a sorted partition, with its packets in batches of about `LOOKUP_KEYS` keys."""
-
-    def portions() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            shards = batch["shard"].to_numpy()
-            portion = offsets_of(batch["keys"].value_lengths().to_numpy())[:-1] // LOOKUP_KEYS
-            cuts = run_offsets(shards << 24 | portion)
-            yield from ((int(shards[a]), batch[a:b]) for a, b in zip(cuts, cuts[1:]))
-
-    return ((shard, map(itemgetter(1), own)) for shard, own in groupby(portions(), itemgetter(0)))
+    columns, order, offsets = pack(shards, keys)
+    return columns | {"counts": to_lists(counts[order], offsets)}
 
 
 def _trie_path(folder: str, shard: int) -> str:
@@ -190,7 +164,7 @@ def _count_ngrams(texts: DataFrame, layout: PerWorker, any_spread: bool) -> Data
             "n_shards": layout.get().n_shards[previous_words(keys)],
         }
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch(_count_packets(*(column.to_numpy() for column in batch.columns)))
 
@@ -203,7 +177,7 @@ def _count_ngrams(texts: DataFrame, layout: PerWorker, any_spread: bool) -> Data
     bigrams = trigrams.groupBy(F.expr(f"key & {BIGRAM_MASK} AS key"), "first", "n_shards").count()
     copies = bigrams.selectExpr("explode(sequence(first, first + n_shards - 1))", "key", "count")
     rows = trigrams.select("shard", "key", "n").union(copies)
-    return packets.union(rows.mapInArrow(pack, _COUNTS))
+    return packets.union(rows.mapInArrow(pack_rows, _COUNTS))
 
 
 def _count_tokens(layout: PerWorker, chunk: pa.RecordBatch) -> dict:
@@ -261,16 +235,17 @@ class NgramModel:
         layout, folder = self._layout, self._path
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, portions in _shard_groups(batches):
-                parts = [(part["keys"].flatten(), part["counts"].flatten()) for part in portions]
+            for shard, portions in by_destination(batches):
+                parts = [(unpack(part), part["counts"].flatten()) for part in portions]
                 keys, counts = map(np.concatenate, zip(*parts))
                 words = encode_trie(keys, counts, layout.get().unigrams, discounts, bits)
                 write_words(_trie_path(folder, shard), words)
                 yield pa.record_batch({"shard": [shard], "n_bytes": [words.nbytes]})
 
         packets = _count_ngrams(texts, layout, any_spread=self._totals.n_shards.max() > 1)
-        dealt = packets.repartitionById(parallelism(self._spark), F.col("shard").cast("int"))
-        return dealt.sortWithinPartitions("shard").mapInArrow(build, "shard BIGINT, n_bytes BIGINT")
+        dealt = packets.repartitionById(parallelism(self._spark), F.expr("int(destination)"))
+        ordered = dealt.sortWithinPartitions("destination")
+        return ordered.mapInArrow(build, "shard BIGINT, n_bytes BIGINT")
 
     def _unigram_scores(self, texts: DataFrame) -> DataFrame:
         schema = "doc_id BIGINT, word BINARY, times BIGINT, score DOUBLE"
@@ -287,35 +262,38 @@ class NgramModel:
 
     def _context_gains(self, texts: DataFrame) -> DataFrame:
         layout, folder = self._layout, self._path
+        # One number per file of the model. A shard without n-grams has no file and no gains.
+        listed = self._spark.read.parquet(f"{folder}/shards").select("shard").toArrow()
+        built = self._spark.sparkContext.broadcast(np.sort(listed["shard"].to_numpy()))
 
         def ask(chunk: pa.RecordBatch) -> dict:
             keys, offsets = layout.get().trigrams(chunk["text"])
-            order, shards, packets = _by_shard(layout.get().shards(keys))
+            columns, order, packets = pack(layout.get().shards(keys) // BUNDLE_SHARDS, keys)
             askers = row_numbers(offsets)[order]
             runs = run_offsets(row_numbers(packets) << 32 | askers)
             own_runs = np.searchsorted(runs, packets)
-            return {
-                "shard": shards,
-                "keys": to_lists(keys[order], packets),
+            return columns | {
                 "doc_ids": to_lists(chunk["doc_id"].take(askers[runs[:-1]]), own_runs),
-                "n_keys": to_lists(np.diff(runs).astype(np.int32), own_runs),
+                "run_lengths": to_lists(np.diff(runs).astype(np.int32), own_runs),
             }
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, portions in _shard_groups(batches):
-                trie = Trie(map_words(_trie_path(folder, shard)))
+            for bundle, portions in by_destination(batches):
+                first, end = np.searchsorted(built.value, BUNDLE_SHARDS * np.r_[bundle, bundle + 1])
+                tries = {n: Trie(map_words(_trie_path(folder, n))) for n in built.value[first:end]}
                 for part in portions:
-                    gains = trie.log_gains(from_lists(part["keys"])[0], layout.get().log_unigrams)
-                    units = np.rint(gains / _GAIN_UNIT).astype(np.int64)
-                    sums = np.add.reduceat(units, offsets_of(from_lists(part["n_keys"])[0])[:-1])
+                    keys = unpack(part)
+                    shards, gains = layout.get().shards(keys), np.zeros(len(keys))
+                    for shard, trie in tries.items():
+                        own = np.flatnonzero(shards == shard)
+                        gains[own] = trie.log_gains(keys[own], layout.get().log_unigrams)
+                    runs = offsets_of(from_lists(part["run_lengths"])[0])[:-1]
+                    sums = np.add.reduceat(np.rint(gains / _GAIN_UNIT).astype(np.int64), runs)
                     yield pa.record_batch({"doc_id": part["doc_ids"].flatten(), "gain": sums})
 
-        schema = "shard BIGINT, keys ARRAY<BIGINT>, doc_ids ARRAY<BIGINT>, n_keys ARRAY<INT>"
-        # One number per million training tokens. A shard without n-grams has no file and no gains.
-        built = F.broadcast(self._spark.read.parquet(f"{folder}/shards").select("shard"))
-        packets = map_chunks(texts, ask, schema).join(built, "shard", "left_semi")
+        packets = map_chunks(texts, ask, f"{PACKET}, doc_ids ARRAY<BIGINT>, run_lengths ARRAY<INT>")
         # Any task can open any shard, so the packets for a popular one are split among many.
-        dealt = packets.hint("rebalance", "shard").sortWithinPartitions("shard")
+        dealt = packets.hint("rebalance", "destination").sortWithinPartitions("destination")
         gains = dealt.mapInArrow(answer, "doc_id BIGINT, gain BIGINT")
         return gains.groupBy("doc_id").agg((F.sum("gain") * _GAIN_UNIT).alias("gain"))
 

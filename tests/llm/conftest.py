@@ -17,7 +17,7 @@ TINY_LIMITS = {
     "verification.PIVOTS": 2,
     "jaccard_join.MIN_COSTED_LENGTH": 2,
     "ngram_model.SHARD_TOKENS": 150,
-    "ngram_model.LOOKUP_KEYS": 40,
+    "packets.PORTION_KEYS": 40,
     "hash_filter.MAX_BITS": 1 << 10,
     "decontamination.ALIGNED_PAIRS": 3,
 }
