@@ -240,7 +240,7 @@ def fit_toxicity_model(
             inferred = label_model.posterior(cast_votes(voters, chunk["text"], words))
             return np.where(np.isnan(stated), inferred, stated)
 
-        return ToxicityModel(*_fit_classifier(rows, posterior, sample_rows), voters, label_model)
+        return ToxicityModel(_fit_classifier(rows, posterior, sample_rows), voters, label_model)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
