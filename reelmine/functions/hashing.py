@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +49,10 @@ def affine_hashes(
 def seeded_hashes(column: str = "element", n_hashes: int = 12, seed: int = 0) -> list[Column]:
     """Independent, well-mixed hashes of a column of any type."""
     return [F.expr(f"xxhash64({seed}L, {index}, {column})") for index in range(n_hashes)]
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Inside a task: a one-to-one hash of unsigned 64-bit integers, with SplitMix64's constants."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)

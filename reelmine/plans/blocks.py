@@ -49,6 +49,12 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column of lists."""
+    offsets = matrix.shape[1] * np.arange(len(matrix) + 1, dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def dense_codes(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Numbers the distinct rows of some columns in sort order, from 0.
 

@@ -7,11 +7,14 @@ other cases: per-key totals joined back to their rows, and joins that multiply r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmine.plans.staging import stage_counted
+
 # A key with more rows than this is salted.
 HOT_KEY_ROWS = 50_000
 # A tile of a many-to-many join holds about this many rows of each side.
@@ -66,17 +69,44 @@ def hot_keys(loads: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _salted(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    marked = rows.join(F.broadcast(hot), key, "left")
+    return marked.selectExpr(*rows.columns, f"{_own_part(rows, '_salts')} AS _salt")
+
+
+def _copied(table: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    marked = table.join(F.broadcast(hot), key, "left")
+    return marked.selectExpr(*table.columns, f"{_every_part('_salts')} AS _salt")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, hot: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """A join in which ``rows`` with `hot_keys` are salted, and the table's are copied per salt."""
-    salted = rows.join(F.broadcast(hot), key, "left").selectExpr(
-        *rows.columns, f"{_own_part(rows, '_salts')} AS _salt"
-    )
-    copied = table.join(F.broadcast(hot), key, "left").selectExpr(
-        *table.columns, f"{_every_part('_salts')} AS _salt"
-    )
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    return _salted(rows, key, hot).join(_copied(table, key, hot), [key, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def repeated_joins(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that joins tables to the stored ``rows``, and moves only those tables.
+
+    Hot keys are found and salted once, and the rows stay partitioned and sorted in Spark's cache.
+    """
+    loads = rows.groupBy(key).agg(F.expr("count(*) AS _load"))
+    hot, n_hot = stage_counted(hot_keys(loads, key))
+    keys, tasks = [key, "_salt"] if n_hot else [key], parallelism(rows.sparkSession)
+    placed = _salted(rows, key, hot) if n_hot else rows
+    placed = placed.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+
+    def join(table: DataFrame) -> DataFrame:
+        table = _copied(table, key, hot) if n_hot else table
+        return placed.join(table.repartition(tasks, *keys).hint("merge"), keys).drop("_salt")
+
+    try:
+        placed.count()
+        yield join
+    finally:
+        placed.unpersist()
 
 
 def lookup_join(rows: DataFrame, how: str = "inner", **tables: DataFrame) -> DataFrame:

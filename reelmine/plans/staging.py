@@ -7,10 +7,13 @@ the table's real size in place of an estimate.
 
 from __future__ import annotations
 
+import atexit
+import functools
 import re
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -24,6 +27,7 @@ from reelmine.sources.filesystem import OwnedFolder
 _STAGING_OPTIONS = {"parquet.enable.dictionary": "false"}
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_stage_folder: ContextVar[str | None] = ContextVar("stage_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,6 +37,7 @@ def _shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="reelmine-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -43,6 +48,23 @@ def scratch_path(spark: SparkSession, label: str = "stage") -> str:
     return f"{_scope_folder.get() or _shared_folder(spark)}/reelmine-{label}-{uuid.uuid4().hex}"
 
 
+def staging_path(spark: SparkSession) -> str:
+    """A `scratch_path` for an intermediate table, which a `tidy` function removes as well."""
+    return f"{_stage_folder.get() or _shared_folder(spark)}/reelmine-stage-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def _passing_folder(spark: SparkSession, *roles: ContextVar) -> Iterator[str]:
+    folder = OwnedFolder(spark, scratch_path(spark, "scope"))
+    tokens = [role.set(folder.path) for role in roles]
+    try:
+        yield folder.path
+    finally:
+        for role, token in zip(roles, tokens):
+            role.reset(token)
+        folder.remove()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Stages into a new folder for the length of the block, then removes that folder.
@@ -50,13 +72,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     DataFrames are lazy, so whatever must outlive the block has to be written elsewhere before
     it ends. Tables staged outside any scope stay, as Spark's own checkpoints do.
     """
-    folder = OwnedFolder(spark, scratch_path(spark, "scope"))
-    token = _scope_folder.set(folder.path)
-    try:
+    with _passing_folder(spark, _scope_folder, _stage_folder):
         yield
-    finally:
-        _scope_folder.reset(token)
-        folder.remove()
+
+
+def tidy(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Makes a function of a session remove the tables that it stages. Its other output stays.
+
+    A result that may still read those tables is stored first.
+    """
+
+    @functools.wraps(query)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        with _passing_folder(spark, _stage_folder) as folder:
+            result = query(spark, *arguments, **options)
+            if _may_read(result, folder.rpartition("/")[2]):
+                return write_table(result, scratch_path(spark, "result"))
+            return result
+
+    return run
+
+
+def _may_read(df: DataFrame, folder_name: str) -> bool:
+    # The input files that Spark lists leave out those of subqueries.
+    has_subqueries = not df._jdf.queryExecution().analyzed().subqueriesAll().isEmpty()
+    return has_subqueries or any(folder_name in file for file in df.inputFiles())
 
 
 def write_table(df: DataFrame, path: str, **options: str) -> DataFrame:
@@ -67,7 +107,7 @@ def write_table(df: DataFrame, path: str, **options: str) -> DataFrame:
 
 def stage(df: DataFrame) -> DataFrame:
     """Computes ``df`` once and returns the stored rows."""
-    return write_table(df, scratch_path(df.sparkSession), **_STAGING_OPTIONS)
+    return write_table(df, staging_path(df.sparkSession), **_STAGING_OPTIONS)
 
 
 def stage_measured(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -10,7 +10,14 @@ from pyspark.errors import AnalysisException
 
 from reelmine.plans import skew
 from reelmine.plans.ordering import running_totals, top_per_group
-from reelmine.plans.staging import scratch_path, scratch_scope, stage, stage_counted, write_table
+from reelmine.plans.staging import (
+    scratch_path,
+    scratch_scope,
+    stage,
+    stage_counted,
+    tidy,
+    write_table,
+)
 from tests.helpers import assert_rows, frame
 
 
@@ -84,6 +91,28 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert outside.count() == 3
 
 
+@pytest.mark.parametrize("through_subquery", [False, True])
+def test_a_tidy_query_leaves_only_its_output(spark, tmp_path, monkeypatch, through_subquery):
+    @tidy
+    def query(spark):
+        total = stage(stage(spark.range(4)).selectExpr("sum(id) AS total"))
+        write_table(total, scratch_path(spark, "output"))
+        return spark.range(1).select(total.scalar().alias("total")) if through_subquery else total
+
+    monkeypatch.setattr("reelmine.plans.staging._shared_folder", lambda _: str(tmp_path))
+    assert_rows(query(spark), [(6,)])
+    assert sorted(path.name.split("-")[1] for path in tmp_path.iterdir()) == ["output", "result"]
+
+
+def test_repeated_joins_move_only_the_tables(spark, any_size):
+    rows = skewed_rows(5, 60)
+    with skew.repeated_joins(stage(frame(spark, rows, "key INT, n INT")), "key") as join:
+        joined = join(frame(spark, [(7, "hot"), (3, "cold")], "key INT, name STRING"))
+        names = {7: "hot", 3: "cold"}
+        assert_rows(joined, [(key, n, names[key]) for key, n in rows if key in names])
+        assert "Exchange" not in physical_plan(joined).split("InMemoryTableScan")[0]
+
+
 def test_an_existing_table_is_never_overwritten(spark, tmp_path):
     write_table(spark.range(3), f"{tmp_path}/table")
     with pytest.raises(AnalysisException):
