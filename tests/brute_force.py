@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+
 from reelmine.functions.hashing import MINHASH_COEFFICIENTS, MINHASH_MODULUS
 
 
@@ -77,6 +79,13 @@ def weighted_mean(rated, weights, movie):
     return sum(weight * rating for weight, rating in votes) / total if total else None
 
 
+def ridge(vectors, ratings, regularisation):
+    vectors = np.array(vectors)
+    penalty = np.sqrt(regularisation * len(vectors)) * np.eye(vectors.shape[1])
+    targets = [*ratings, *[0] * len(penalty)]
+    return np.linalg.lstsq(np.vstack([vectors, penalty]), targets)[0].tolist()
+
+
 def neighbours(edges):
     adjacent = defaultdict(set)
     for a, b, *_ in edges:
