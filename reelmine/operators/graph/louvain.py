@@ -1,41 +1,39 @@
 """Louvain modularity optimisation (Blondel et al., 2008).
 
-A level moves vertices to the neighbouring community that raises modularity most, and the next
-level does the same with those communities as vertices. A large component runs its levels as
-joins, in which many vertices move at once. Once a component is small, or has been contracted
-until it is, a task runs its remaining levels. Gains are always measured against the weight of
-the whole graph, and every choice depends on ids and the seed alone, never on row order.
+A level `moves` vertices between communities until no move raises modularity, and the next level
+does the same with those communities as vertices. Gains are measured against the weight of the whole
+graph. Small components are dealt out to tasks, and a large one runs as joins until it has been
+contracted enough. The partition depends on the graph and the seed alone.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-from itertools import count
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelmine.operators.graph.components import Graph, per_component
-from reelmine.operators.graph.partitions import community_edges, degrees, modularities
-from reelmine.operators.sets import both_directions
+from reelmine.operators.graph.components import Graph, number_vertices
+from reelmine.operators.graph.moves import first_lot, move_in_task, move_with_joins
+from reelmine.operators.graph.partitions import community_edges, modularities
+from reelmine.plans.blocks import as_lists, block_count, map_blocks
 from reelmine.plans.skew import lookup_join
 from reelmine.plans.staging import stage, stage_measured
 
 # A component of up to this many edges is optimised inside a task, a larger one with joins.
-TASK_EDGES = 100_000
-# A level of joins ends after this many sweeps, or when moves promise less modularity than this.
-MAX_SWEEPS = 12
-MIN_SWEEP_GAIN = 0.005
+TASK_EDGES = 20_000
+# The edges of all the components that a task works on together.
+BLOCK_EDGES = 200_000
 
 
 def louvain_levels(graph: Graph, weight: str = "1L", seed: int = 0) -> DataFrame:
     """``vertex, communities``: the vertex's community at each level, the final one last.
 
-    Edges weigh the SQL expression ``weight``, which must be positive. Components may differ in
-    their number of levels.
+    Edges weigh the SQL expression ``weight``, which must be a positive integer. Components may
+    differ in their number of levels.
     """
-    (total_degree,) = graph.edges.selectExpr(f"2D * coalesce(sum({weight}), 0)").first()
+    (total_degree,) = graph.edges.selectExpr(f"2 * coalesce(sum(bigint({weight})), 0)").first()
     return _levels(graph, weight, total_degree, seed)
 
 
@@ -63,23 +61,24 @@ def hierarchy(graph: Graph, weight: str = "1L", seed: int = 0) -> DataFrame:
     )
 
 
-def _levels(graph: Graph, weight: str, total_degree: float, seed: int) -> DataFrame:
-    def optimise(edges: pa.Table) -> pa.Table:
-        return _optimise_component(edges, total_degree)
+def _levels(graph: Graph, weight: str, total_degree: int, seed: int) -> DataFrame:
+    weighted = ("component", "a", "b", f"bigint({weight}) AS weight")
 
     def in_tasks(edges: DataFrame) -> DataFrame:
-        turns = (f"xxhash64({seed}L, {end}) AS turn_{end}" for end in "ab")
-        weighted = edges.selectExpr("component", "a", "b", f"double({weight}) AS weight", *turns)
-        return per_component(weighted, optimise, "vertex BIGINT, communities ARRAY<BIGINT>")
+        n_blocks = block_count(edges.sparkSession, graph.n_edges, BLOCK_EDGES)
+        lots = (f"{first_lot(end, seed)} AS lot_{end}" for end in "ab")
+        dealt = edges.selectExpr(*weighted, *lots, f"pmod(hash(component), {n_blocks}) AS block")
+        schema = "vertex BIGINT, communities ARRAY<BIGINT>"
+        return map_blocks(dealt, partial(_levels_in_task, total_degree), schema)
 
     def with_joins(edges: DataFrame) -> DataFrame:
-        weighted = edges.selectExpr("a", "b", f"double({weight}) AS weight")
+        edges = edges.selectExpr(*weighted)
         partition, measured = stage_measured(
-            _move_with_joins(weighted, total_degree, seed), merged="bool_or(vertex != community)"
+            move_with_joins(edges, total_degree, seed), merged="bool_or(vertex != community)"
         )
         if not measured["merged"]:
             return partition.selectExpr("vertex", "CAST(array() AS ARRAY<BIGINT>) AS communities")
-        contracted = graph.with_edges(community_edges(weighted, partition, "weight"))
+        contracted = graph.with_edges(community_edges(edges, partition, "weight"))
         later = stage(_levels(contracted, "weight", total_degree, seed)).toDF("community", "later")
         return lookup_join(partition, community=later).selectExpr(
             "vertex", "array_prepend(later, community) AS communities"
@@ -88,132 +87,14 @@ def _levels(graph: Graph, weight: str, total_degree: float, seed: int) -> DataFr
     return graph.solve(TASK_EDGES, in_tasks, with_joins)
 
 
-def _optimise_component(edges: pa.Table, total_degree: float) -> pa.Table:
-    edges = edges.sort_by([("turn_a", "ascending"), ("turn_b", "ascending")])
-    a, b, weights = (edges[name].to_pylist() for name in ("a", "b", "weight"))
-    turn = dict(zip(a + b, edges["turn_a"].to_pylist() + edges["turn_b"].to_pylist()))
-    trails = [[vertex] for vertex in turn]
-    links = dict(zip(zip(a, b), weights))
-    while True:
-        name = _move_one_by_one(links, turn, total_degree)
-        if len(set(name.values())) == len(name):
-            levels = pa.array([trail[1:] for trail in trails], pa.list_(pa.int64()))
-            return pa.table({"vertex": list(turn), "communities": levels})
-        for trail in trails:
-            trail.append(name[trail[-1]])
-        contracted = defaultdict(float)
-        for (x, y), weight in links.items():
-            contracted[name[x], name[y]] += weight
-        links = contracted
-
-
-def _move_one_by_one(links: dict, turn: dict, total_degree: float) -> dict[int, int]:
-    """One level inside a task. Returns each vertex's community, named by its smallest member."""
-    neighbours, degree = defaultdict(list), defaultdict(float)
-    for (x, y), weight in links.items():
-        degree[x] += weight
-        degree[y] += weight
-        if x != y:
-            neighbours[x].append((y, weight))
-            neighbours[y].append((x, weight))
-    community, volume = {vertex: vertex for vertex in degree}, dict(degree)
-    waiting, queued = deque(sorted(degree, key=turn.get)), set(degree)
-    while waiting:
-        vertex = waiting.popleft()
-        queued.remove(vertex)
-        own = community[vertex]
-        volume[own] -= degree[vertex]
-        ties = defaultdict(float, {own: 0.0})
-        for other, weight in neighbours[vertex]:
-            ties[community[other]] += weight
-        best = max(ties, key=lambda each: ties[each] * total_degree - degree[vertex] * volume[each])
-        volume[best] += degree[vertex]
-        if best != own:
-            community[vertex] = best
-            for other, _ in neighbours[vertex]:
-                if other not in queued and community[other] != best:
-                    waiting.append(other)
-                    queued.add(other)
-    smallest = {community[vertex]: vertex for vertex in sorted(community, reverse=True)}
-    return {vertex: smallest[label] for vertex, label in community.items()}
-
-
-def _move_with_joins(edges: DataFrame, total_degree: float, seed: int) -> DataFrame:
-    """One level as joins. Returns the partition.
-
-    Moves that each gain can lose when made together. So only a random share of the willing
-    vertices moves in a sweep, and a sweep that does not raise modularity is repeated with half
-    the share. The single best move is always made, which guarantees progress.
-    """
-    singletons = stage(degrees(edges, "weight").selectExpr("*", "vertex AS community"))
-    # An arc of weight 0 to itself puts a vertex's own community among its choices.
-    arcs = both_directions(edges.where("a != b")).toDF("vertex", "neighbour", "weight")
-    arcs = stage(
-        lookup_join(arcs, vertex=singletons.drop("community")).union(
-            singletons.selectExpr("vertex", "vertex AS neighbour", "0D", "degree")
-        )
-    )
-    state, standing = _weigh_moves(arcs, singletons, total_degree, seed)
-    share, n_sweeps = 1.0, 0
-    for attempt in count():
-        worthwhile = n_sweeps == 0 or standing["promise"] >= MIN_SWEEP_GAIN
-        if standing["keenest"] is None or n_sweeps == MAX_SWEEPS or not worthwhile:
-            break
-        lot = f"pmod(xxhash64({seed}L, {attempt}, vertex), 1000003) / 1000003D"
-        moves = f"vertex = {standing['keenest']} OR may_move AND {lot} < {share * 0.75}D"
-        labels = state.selectExpr(
-            "vertex", "degree", f"if({moves}, target, community) AS community"
-        )
-        trial, outcome = _weigh_moves(arcs, labels, total_degree, seed)
-        if outcome["quality"] > standing["quality"]:
-            state, standing, n_sweeps = trial, outcome, n_sweeps + 1
-        elif share * standing["n_willing"] < 1e-3:
-            break
-        else:
-            share /= 2
-    names = state.groupBy("community").agg(F.expr("min(vertex) AS name"))
-    return lookup_join(state, community=names).selectExpr("vertex", "name AS community")
-
-
-def _weigh_moves(
-    arcs: DataFrame, labels: DataFrame, total_degree: float, seed: int
-) -> tuple[DataFrame, dict]:
-    """Finds each vertex's best ``target`` and measures the partition in ``labels``.
-
-    ``quality`` is the modularity up to a constant and a factor, and ``promise`` what the moves
-    would add to the modularity if each were made alone.
-    """
-    volumes = labels.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-    targets = lookup_join(labels, community=volumes).selectExpr(
-        "vertex AS neighbour", "community AS target", "volume"
-    )
-    pull = f"sum(weight) * {total_degree}D - degree * (volume - if(is_own, degree, 0))"
-    option = "struct(target, pull, volume)"
-    choices = (
-        arcs.join(targets, "neighbour")
-        .groupBy("vertex", "degree", "target", "volume")
-        .agg(F.expr("bool_or(vertex = neighbour) AS is_own"), F.expr(f"{pull} AS pull"))
-        .groupBy("vertex", "degree")
-        .agg(
-            F.expr(f"max_by({option}, struct(pull, is_own, xxhash64({seed}L, target))) AS best"),
-            F.expr(f"max(if(is_own, {option}, NULL)) AS own"),
-        )
-    )
-    # Two lone vertices that choose each other would only swap, so the lighter one alone moves.
-    towards_heavier = "best.volume > degree OR best.volume = degree AND best.target < own.target"
-    state = choices.selectExpr(
-        "vertex",
-        "degree",
-        "own.target AS community",
-        "best.target",
-        "best.pull - own.pull AS gain",
-        f"best.pull > own.pull AND (own.volume > degree OR {towards_heavier}) AS may_move",
-        "own.pull AS quality",
-    )
-    return stage_measured(
-        state,
-        quality="sum(CAST(quality AS DECIMAL(38, 6)))",
-        promise=f"double(sum(CAST(gain AS DECIMAL(38, 6)))) * 2 / pow({total_degree}D, 2)",
-        n_willing="count_if(may_move)",
-        keenest="max_by(vertex, if(gain > 0, struct(gain, vertex), NULL))",
-    )
+def _levels_in_task(total_degree: int, edges: pa.Table) -> list[pa.Table]:
+    ids, a, b = number_vertices(edges)
+    component, lots = np.empty((2, len(ids)), np.int64)
+    component[a] = component[b] = np.unique(edges["component"].to_numpy(), return_inverse=True)[1]
+    lots[a], lots[b] = edges["lot_a"].to_numpy(), edges["lot_b"].to_numpy()
+    weights, trails = edges["weight"].to_numpy(), [np.arange(len(ids))]
+    while ((names := move_in_task(a, b, weights, component, lots, total_degree)) != trails[0]).any():
+        trails.append(names[trails[-1]])
+        links, merged = np.unique(names[a] * len(ids) + names[b], return_inverse=True)
+        (a, b), weights = np.divmod(links, len(ids)), np.bincount(merged, weights)
+    return [pa.table({"vertex": ids, "communities": as_lists(ids[np.column_stack(trails)[:, 1:]])})]
