@@ -6,7 +6,8 @@ Roots are independent, so they are what the work is divided by.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,23 +15,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.hashing import sampling_priority
+from reelmine.functions.ratings import dot_product
 from reelmine.operators.graph import paths
 from reelmine.operators.graph.components import Graph, per_component
 from reelmine.operators.graph.paths import Search
-from reelmine.plans.ordering import top_per_group
-from reelmine.plans.skew import parallelism
-from reelmine.plans.staging import scratch_path, scratch_scope, stage, stage_counted, write_table
-
-# Roots times edges for one task. A component with more is copied to several tasks, each of which
-# takes a share of its roots.
+from reelmine.operators.sets import both_directions
+from reelmine.plans.ordering import running_totals, top_per_group
+from reelmine.plans.skew import parallelism, repeated_joins
+from reelmine.plans.staging import (
+    scratch_scope,
+    stage,
+    stage_counted,
+    stage_measured,
+    staging_path,
+    write_table,
+)
+from reelmine.sources.filesystem import OwnedFolder
+
+# Roots times edges for one task. A component with more, or with more than one core's share of the
+# graph, is copied to several tasks, each of which takes some of its roots.
 TASK_WORK = 1_000_000
-MIN_TASK_ROOTS = 8
 # Beyond this many copies, copying a component takes longer than the search that it saves.
 MAX_COPIES = 128
 # Roots times edges that a task searches in one vectorised batch; small enough for its caches.
 BATCH_WORK = 250_000
-# Roots times edges per shuffle partition in one batch of the search with joins.
-JOIN_BATCH_WORK = 20_000_000
+# In the search with joins: the roots that share a row, and the rows of roots times edges per
+# shuffle partition in one batch.
+ROW_ROOTS = 32
+JOIN_BATCH_WORK = 2_000_000
+
+_Join = Callable[[DataFrame], DataFrame]
 
 
 def edge_betweenness(graph: Graph) -> DataFrame:
@@ -63,18 +77,19 @@ def _credits(graph: Graph, roots: DataFrame | None, most_roots: str) -> DataFram
     """``a, b, n_vertices, credit`` for every edge; ``most_roots`` bounds a component's roots."""
 
     def in_tasks(edges: DataFrame) -> DataFrame:
-        most = min(edges.sparkSession.sparkContext.defaultParallelism, MAX_COPIES)
-        roots_per_task = f"greatest({TASK_WORK} / n_edges, {MIN_TASK_ROOTS})"
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        wanted = f"n_edges * greatest({most_roots} / {TASK_WORK}, {cores / max(graph.n_edges, 1)}D)"
+        n_shards = f"least(ceil({wanted}), {most_roots}, {cores}, {MAX_COPIES})"
         copies = (
             paths.mark_roots(edges, roots)
-            .selectExpr("*", f"least(ceil({most_roots} / {roots_per_task}), {most}) AS n_shards")
+            .selectExpr("*", f"{n_shards} AS n_shards")
             .selectExpr("*", "explode(sequence(0L, n_shards - 1)) AS shard")
         )
         schema = "a BIGINT, b BIGINT, n_vertices BIGINT, credit DOUBLE"
         return per_component(copies, _credit_shard, schema, shard="shard")
 
     def with_joins(edges: DataFrame) -> DataFrame:
-        credits = _credit_with_joins(edges, paths.roots_within(edges, roots))
+        credits = _credit_with_joins(edges, roots)
         return edges.join(credits, ["a", "b"], "left").select("a", "b", "n_vertices", "credit")
 
     shares = graph.solve(paths.TASK_EDGES, in_tasks, with_joins)
@@ -97,42 +112,86 @@ def _credit_shard(edges: pa.Table) -> pa.Table:
     return edges.select(["a", "b", "n_vertices"]).append_column("credit", pa.array(credit))
 
 
-def _credit_with_joins(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    """``a, b, credit``. Roots go in batches, and each batch's tables are removed after it."""
+def _credit_with_joins(edges: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``a, b, credit`` for components of any size.
+
+    A component's roots are cut into teams, and a ``vertex, team, values`` row has one value for each
+    root of the team. Teams go in batches, and only the latest totals outlast a batch.
+    """
     spark = edges.sparkSession
-    roots, n_roots = stage_counted(roots)
-    n_batches = math.ceil(n_roots * edges.count() / (JOIN_BATCH_WORK * parallelism(spark)))
-    n_batches = min(n_batches, n_roots)
-    total = edges.selectExpr("a", "b", "0D AS credit")
-    for batch in range(n_batches):
-        path = scratch_path(spark)
-        with scratch_scope(spark):
-            own_roots = roots.where(f"pmod(xxhash64(root), {n_batches}) = {batch}")
-            for shares in _pass_back(edges, paths.search_with_joins(edges, own_roots)):
-                total = total.union(shares)
-            total = write_table(total.groupBy("a", "b").agg(F.expr("sum(credit) AS credit")), path)
+    members = edges.selectExpr("component", "explode(array(a, b)) AS root").distinct()
+    members = stage(members if roots is None else members.join(roots, "root", "left_semi"))
+    own_slot = f"slot -> double(slot = (n - 1) % {ROW_ROOTS})"
+    starts, measured = stage_measured(
+        running_totals(members, "component", "root", n="1").selectExpr(
+            "root AS vertex",
+            f"(n - 1) DIV {ROW_ROOTS} AS team",
+            f"transform(sequence(0, {ROW_ROOTS - 1}), {own_slot}) AS values",
+        ),
+        n_teams="coalesce(max(team) + 1, 0)",
+    )
+    batch_teams = max(1, JOIN_BATCH_WORK * parallelism(spark) // edges.count())
+    total, folder = edges.selectExpr("a", "b", "0D AS credit"), None
+    arcs = both_directions(edges.select("a", "b")).toDF("vertex", "neighbour")
+    with repeated_joins(arcs, "vertex") as join_arcs:
+        for first in range(0, measured["n_teams"], batch_teams):
+            superseded, folder = folder, OwnedFolder(spark, staging_path(spark))
+            with scratch_scope(spark):
+                own = starts.where(f"team BETWEEN {first} AND {first + batch_teams - 1}")
+                shares = total.union(_pass_back(join_arcs, _search_levels(join_arcs, own)))
+                summed = shares.groupBy("a", "b").agg(F.expr("sum(credit) AS credit"))
+                total = write_table(summed, f"{folder.path}/totals")
+            if superseded:
+                superseded.remove()
     return total
 
 
-def _pass_back(edges: DataFrame, levels: list[DataFrame]) -> list[DataFrame]:
-    """The ``a, b, credit`` that crosses from each level to the one above, deepest first."""
-    crossings = []
-    children = levels[-1].selectExpr("root", "vertex", "1 / n_paths AS per_path")
-    for parents in reversed(levels[:-1]):
-        shares = stage(
-            paths.step_to_neighbours(edges, children)
-            .join(parents.toDF("root", "neighbour", "n_paths"), ["root", "neighbour"])
-            .selectExpr("root", "vertex", "neighbour AS parent", "per_path * n_paths AS credit")
-        )
-        crossings.append(
-            shares.selectExpr(
-                "least(vertex, parent) AS a", "greatest(vertex, parent) AS b", "credit"
-            )
+def _to_neighbours(join_arcs: _Join, rows: DataFrame) -> DataFrame:
+    return join_arcs(rows).selectExpr("neighbour AS vertex", "team", "values")
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    sums = ", ".join(f"sum(values[{slot}])" for slot in range(ROW_ROOTS))
+    return rows.groupBy("vertex", "team").agg(F.expr(f"array({sums}) AS sums"))
+
+
+def _search_levels(join_arcs: _Join, starts: DataFrame) -> list[DataFrame]:
+    """Per depth, the number of shortest paths from each root at that distance, else 0."""
+    levels = [starts]
+    while True:
+        # In an undirected graph, a neighbour that is not new lies in one of the last two levels.
+        visited = reduce(DataFrame.union, levels[-2:]).selectExpr(
+            "vertex", "team", "transform(values, n -> if(n > 0, double('-inf'), 0))"
         )
-        below = shares.groupBy("root", F.expr("parent AS vertex")).agg(
-            F.expr("sum(credit) AS below")
+        frontier, n_rows = stage_counted(
+            _summed(_to_neighbours(join_arcs, levels[-1]).union(visited))
+            .where("array_max(sums) > 0")
+            .selectExpr("vertex", "team", "transform(sums, n -> greatest(n, 0)) AS values")
         )
-        children = parents.join(below, ["root", "vertex"], "left").selectExpr(
-            "root", "vertex", "(1 + coalesce(below, 0)) / n_paths AS per_path"
+        if not n_rows:
+            return levels
+        levels.append(frontier)
+
+
+def _pass_back(join_arcs: _Join, levels: list[DataFrame]) -> DataFrame:
+    """``a, b, credit`` rows. From the deepest level up, a vertex's values are its credit per path."""
+    per_path = "(n, below) -> if(n > 0, 1 / n + coalesce(below, 0), 0)"
+    shares = [levels[-1].withColumn("values", F.expr(f"zip_with(values, array(0D), {per_path})"))]
+    for level in reversed(levels[1:-1]):
+        below = _summed(_to_neighbours(join_arcs, shares[0])).hint("shuffle_hash")
+        own = level.join(below, ["vertex", "team"], "left").selectExpr(
+            "vertex", "team", f"zip_with(values, coalesce(sums, array(0D)), {per_path}) AS values"
         )
-    return crossings
+        shares.insert(0, stage(own))
+
+    def by_depth(tables: list[DataFrame]) -> DataFrame:
+        marked = (own.selectExpr("*", f"{depth} AS depth") for depth, own in enumerate(tables))
+        return reduce(DataFrame.union, marked)
+
+    parents = by_depth(levels).toDF("neighbour", "team", "n_paths", "depth").hint("merge")
+    crossings = join_arcs(by_depth(shares)).join(parents, ["neighbour", "team", "depth"])
+    return crossings.select(
+        F.least("vertex", "neighbour"),
+        F.greatest("vertex", "neighbour"),
+        dot_product("values", "n_paths", ROW_ROOTS),
+    )

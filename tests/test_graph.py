@@ -8,7 +8,7 @@ import pytest
 from reelmine.operators.graph import betweenness, components, cuts, louvain, partitions, paths
 from reelmine.operators.graph.components import Graph
 from tests import brute_force
-from tests.helpers import EDGES, EXTREME_IDS, assert_rows, frame
+from tests.helpers import EDGES, EXTREME_IDS, RATINGS, SIXTEEN_RATINGS, assert_rows, frame
 
 # Two small groups joined by a bridge, with the betweenness of each edge worked out by hand.
 SEVEN_VERTICES = {
@@ -164,7 +164,25 @@ def test_modularity_and_contraction_with_weights(spark, any_size):
     assert_rows(partitions.modularity(*given), [(3, between.total(), inner, quality)])
 
 
-def test_louvain_is_as_good_as_a_sequential_run(spark, any_size):
+def test_tag_groups_by_hand(spark):
+    """Users 1 to 3 favour "a", by a tie for user 3; 4 and 5 favour "b"; 6 and 7 have no tag."""
+    given = {1: "a", 2: "aab", 3: "ba", 4: "abb", 5: "b", 6: ["", "", None], 9: "a"}
+    rows = [(user, tag) for user, own in given.items() for tag in own]
+    edges = frame(spark, SEVEN_VERTICES, EDGES)
+    groups = partitions.favourite_tag_partition(edges, frame(spark, rows, "user_id LONG, tag STRING"))
+    by_chance = (7**2 + 6**2 + 3**2 + 2**2) / 18**2
+    assert_rows(partitions.modularity(edges, groups), [(4, 9.0, 4.0, 4 / 9 - by_chance)])
+
+
+def test_most_rated_movies_by_hand(spark):
+    """Users 1 and 2 both rated movies 100 to 300; users 3 and 4 only share movie 100."""
+    groups = frame(spark, [(1, 1), (2, 1), (3, 3), (4, 3)], PARTITION)
+    found = partitions.most_rated_movies(groups, frame(spark, SIXTEEN_RATINGS, RATINGS), k=2)
+    of_first = [(1, 1, 100, 2, 4.0), (1, 2, 200, 2, 3.0)]
+    assert_rows(found, [*of_first, (3, 1, 100, 2, 3.5), (3, 2, 200, 1, 4.0)])
+
+
+def test_louvain_is_as_good_as_a_sequential_run_at_any_size(spark, request):
     rng = random.Random(3)
     hub = [(0, vertex) for vertex in range(100, 196, 2)]
     pairs = [*planted_groups(3, 8, 12, 0.5, 0.02), *hub, *SEVEN_VERTICES]
@@ -180,8 +198,12 @@ def test_louvain_is_as_good_as_a_sequential_run(spark, any_size):
         merged = {vertex: x if name == y else name for vertex, name in label.items()}
         assert brute_force.modularity(edges, merged) <= quality
 
+    request.getfixturevalue("beyond_limits")
+    reordered = Graph.of(frame(spark, edges[::-1], WEIGHTED).repartition(3))
+    assert_rows(louvain.louvain(reordered, "weight"), label.items())
+
 
-def test_louvain_ignores_row_order(spark, any_size):
+def test_louvain_ignores_row_order(spark):
     edges = planted_groups(4, 4, 7, 0.6, 0.1)
     first = louvain.louvain(Graph.of(frame(spark, edges, EDGES))).collect()
     assert_rows(louvain.louvain(Graph.of(frame(spark, edges[::-1], EDGES).repartition(3))), first)
