@@ -6,14 +6,17 @@ the rows in order. Nothing is overwritten: an existing path is an error.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelmine.functions.text import itemset_text
 from reelmine.plans.ordering import running_totals
+from reelmine.plans.staging import stage_measured
 
-# A report line is built by one task. A list with more entries continues on the following lines.
-ENTRIES_PER_LINE = 1_000_000
+# A report line with more entries is built and written in parts, by several tasks.
+PART_ENTRIES = 1_000_000
+
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def write_sorted_csv(
@@ -47,11 +50,11 @@ def write_scored_pairs(pairs: DataFrame, path: str, parentheses: bool = False) -
 
 
 def _wrap_entries(entries: DataFrame) -> DataFrame:
-    """``key, part, is_last, n, listed``: each key's list in parts of at most a line."""
+    """``key, part, is_last, n, listed``: each key's list in parts of bounded size."""
     parted = running_totals(entries, "key", "place", number="1").selectExpr(
         "*",
-        f"(number - 1) DIV {ENTRIES_PER_LINE} AS part",
-        f"(number_total - 1) DIV {ENTRIES_PER_LINE} AS last_part",
+        f"(number - 1) DIV {PART_ENTRIES} AS part",
+        f"(number_total - 1) DIV {PART_ENTRIES} AS last_part",
     )
     return parted.groupBy("key", "part", F.expr("part = last_part AS is_last")).agg(
         F.expr("count(*) AS n"),
@@ -67,6 +70,37 @@ def _unwrap(parts: DataFrame) -> DataFrame:
     )
 
 
+def _write_lists(parts: DataFrame, path: str, opening: str, closing: str) -> None:
+    """Writes each key's list as one line, which may run on from one file into the next.
+
+    Spark ends every record with the same separator. So the parts that a list goes on after get
+    files of their own, with odd numbers, and are written first, with a space as the separator.
+    """
+    parts, measured = stage_measured(parts, n_open="count_if(NOT is_last)", n_entries="sum(n)")
+    text = F.concat(
+        F.when(F.col("part") == 0, opening).otherwise(""),
+        "listed",
+        F.when(F.col("is_last"), closing).otherwise(","),
+    )
+    if not measured["n_open"]:
+        parts.orderBy("key", "part").select(text).write.text(path)
+        return
+
+    placed = parts.withColumn("place", F.struct("key", "part"))
+    numbered = running_totals(placed, None, "place", so_far="n").selectExpr(
+        "*", f"int(2 * ((so_far - n) DIV {PART_ENTRIES})) AS file"
+    )
+    n_files = 2 * (measured["n_entries"] // PART_ENTRIES + 1)
+
+    def files(is_last: bool) -> DataFrameWriter:
+        own = numbered.where(F.col("is_last") == is_last)
+        dealt = own.repartitionById(n_files, F.col("file") + int(not is_last))
+        return dealt.sortWithinPartitions("place").select(text).write
+
+    files(is_last=False).option(_MARK_SUCCESS, False).text(path, lineSep=" ")
+    files(is_last=True).mode("append").text(path)
+
+
 def _itemset_parts(itemsets: DataFrame) -> DataFrame:
     entries = itemsets.select(F.size("items"), "items", itemset_text("items"))
     return _wrap_entries(entries.toDF("key", "place", "text"))
@@ -87,8 +121,7 @@ def format_itemsets(itemsets: DataFrame) -> DataFrame:
 
 def write_itemsets(itemsets: DataFrame, path: str) -> None:
     """Writes one line per set size, smallest size first, each followed by a blank line."""
-    lines = _itemset_parts(itemsets).orderBy("key", "part")
-    lines.selectExpr(r"concat(listed, if(is_last, '\n', ','))").write.text(path)
+    _write_lists(_itemset_parts(itemsets), path, opening="", closing="\n")
 
 
 def format_communities(partition: DataFrame) -> DataFrame:
@@ -103,7 +136,4 @@ def format_communities(partition: DataFrame) -> DataFrame:
 
 def write_communities(partition: DataFrame, path: str) -> None:
     """Writes one bracketed member list per community, ordered by smallest member."""
-    lines = _community_parts(partition).orderBy("key", "part")
-    lines.selectExpr("concat(if(part = 0, '[', ''), listed, if(is_last, ']', ','))").write.text(
-        path
-    )
+    _write_lists(_community_parts(partition), path, opening="[", closing="]")
