@@ -26,6 +26,7 @@ def frequent_sets(
     output: str,
     min_share: float = 0.0,
     method: str = "son",
+    max_size: int | None = None,
 ) -> JobOutput:
     """All sets of movies (case 1) or users (case 2) that occur in enough baskets.
 
@@ -39,7 +40,7 @@ def frequent_sets(
         support = support_for_share(n_baskets, min_share, support)
     else:
         items = SetTable.of(ratings, *CASES[case])
-    itemsets = write_table(frequent_itemsets(items, support, method), f"{output}/table")
+    itemsets = write_table(frequent_itemsets(items, support, method, max_size), f"{output}/table")
     write_itemsets(itemsets, f"{output}/text")
     return JobOutput(itemsets)
 

@@ -19,12 +19,6 @@ def _without_each_item(itemsets: DataFrame) -> DataFrame:
     return members.selectExpr("item", "array_remove(items, item) AS rest", "support")
 
 
-def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
-    """The frequent sets that have no frequent proper superset."""
-    contained = _without_each_item(itemsets).selectExpr("rest AS items").distinct()
-    return itemsets.join(contained, "items", "left_anti")
-
-
 def association_rules(itemsets: DataFrame, n_baskets: int, min_confidence: float) -> DataFrame:
     """``antecedent, consequent, support, confidence, lift`` for rules with one consequent."""
     rules = lookup_join(

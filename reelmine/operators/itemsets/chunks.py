@@ -1,4 +1,4 @@
-"""Counting and mining inside chunks of baskets.
+"""Counting inside chunks of baskets.
 
 Baskets are hashed into chunks of bounded size. Within a chunk each item becomes a bitset over
 the baskets, so the support of a set is a few ANDs and a bit count however popular its items are.
@@ -7,7 +7,6 @@ the baskets, so the support of a set is a few ANDs and a bit count however popul
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from operator import and_
 from typing import Any
@@ -25,7 +24,8 @@ CHUNK_ROWS = 500_000
 CHUNK_CANDIDATES = 100_000
 
 
-def _bitsets(rows: pa.Table) -> dict[Any, int]:
+def item_bitsets(rows: pa.Table) -> dict[Any, int]:
+    """The baskets of each item in ``basket, item`` rows, as the bits of an integer."""
     baskets = rows["basket"].combine_chunks().dictionary_encode()
     numbered = pa.table({"item": rows["item"], "bit": baskets.indices})
     listed = numbered.group_by("item", use_threads=False).aggregate([("bit", "list")])
@@ -37,39 +37,13 @@ def _bitsets(rows: pa.Table) -> dict[Any, int]:
     return bitsets
 
 
-def _grow(prefix: list, extensions: list[tuple[Any, int]], min_support: int) -> Iterator[dict]:
-    """Depth-first search for the frequent extensions of a prefix (Eclat; Zaki, 2000)."""
-    frequent = [(item, bits) for item, bits in extensions if bits.bit_count() >= min_support]
-    frequent.sort(key=lambda entry: entry[1].bit_count())
-    for index, (item, bits) in enumerate(frequent):
-        yield {"items": sorted([*prefix, item]), "support": bits.bit_count()}
-        later = [(other, bits & other_bits) for other, other_bits in frequent[index + 1 :]]
-        yield from _grow([*prefix, item], later, min_support)
-
-
-def mine_rows(rows: pa.Table, min_support: int, prefix: Sequence = ()) -> Iterator[dict]:
-    """``items, support`` of the frequent sets in one chunk, each joined with ``prefix``."""
-    return _grow(list(prefix), list(_bitsets(rows).items()), min_support)
-
-
-def itemset_table(itemsets: Iterable[dict], rows: pa.Table) -> pa.Table:
-    """The output of `mine_rows` as a task returns it."""
-    schema = pa.schema({"items": pa.list_(rows["item"].type), "support": pa.int64()})
-    return pa.Table.from_pylist(list(itemsets), schema)
-
-
-def itemset_schema(baskets: DataFrame) -> str:
-    """The schema of the itemsets that come from these baskets."""
-    return f"items ARRAY<{baskets.schema['item'].dataType.simpleString()}>, support BIGINT"
-
-
 def chunk_of_basket(n_chunks: int) -> str:
     """SQL for the chunk that all the rows of a basket share."""
     return f"pmod(hash(basket), {n_chunks})"
 
 
 def _count_in_chunk(rows: pa.Table, candidates: pa.Table) -> pa.Table:
-    bitsets = _bitsets(rows)
+    bitsets = item_bitsets(rows)
     supports = [
         reduce(and_, (bitsets.get(item, 0) for item in items)).bit_count()
         for items in candidates["items"].to_pylist()

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from reelmine.operators.itemsets import chunks
-from reelmine.operators.itemsets.chunks import itemset_schema, itemset_table, mine_rows
+from reelmine.operators.itemsets import chunks, search
+from reelmine.operators.itemsets.chunks import item_bitsets
+from reelmine.operators.itemsets.search import Goal, depth_first, in_batches
 from reelmine.operators.itemsets.support import basket_rows, baskets_holding, frequent_items
 from reelmine.operators.set_table import SetTable
 from reelmine.operators.similarity.overlap import overlapping_pairs
@@ -30,6 +35,8 @@ SON_MAX_CANDIDATES = 100_000
 # MLlib gathers the frequent items in one process and holds each basket as an array.
 FP_GROWTH_MAX_ITEMS = 100_000
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _FirstLevel:
@@ -38,7 +45,23 @@ class _FirstLevel:
     items: SetTable
     n_items: int
     n_rows: int
-    min_support: int
+    goal: Goal
+
+    @classmethod
+    def of(cls, items: SetTable, goal: Goal) -> _FirstLevel:
+        if min(goal.min_support, goal.max_size) < 1:
+            raise ValueError("min_support and max_size must be at least 1")
+        supports = frequent_items(items, goal.min_support)
+        n_items, n_rows = supports.selectExpr("count(*)", "coalesce(sum(support), 0)").first()
+        return cls(items.at_least(goal.min_support), n_items, n_rows, goal)
+
+    @property
+    def min_support(self) -> int:
+        return self.goal.min_support
+
+    @property
+    def item_type(self) -> str:
+        return dict(self.items.parts.dtypes)["set_id"]
 
     @property
     def rows(self) -> DataFrame:
@@ -49,8 +72,10 @@ class _FirstLevel:
         return frequent_items(self.items, self.min_support)
 
 
-def frequent_itemsets(items: SetTable, min_support: int, method: str = "son") -> DataFrame:
-    """``items, support`` for every non-empty set in ``min_support`` baskets or more.
+def frequent_itemsets(
+    items: SetTable, min_support: int, method: str = "son", max_size: int | None = None
+) -> DataFrame:
+    """``items, support`` for every set of 1 to ``max_size`` items in ``min_support`` baskets.
 
     All methods give the same rows:
 
@@ -60,16 +85,40 @@ def frequent_itemsets(items: SetTable, min_support: int, method: str = "son") ->
       support, any number of items and baskets of any size.
     - ``fpgrowth`` (Han, Pei and Yin, 2000) is MLlib's.
 
-    Where the data is beyond the limits of ``son`` or ``fpgrowth``, ``apriori`` is used instead.
+    Where the data is beyond the limits of ``son`` or ``fpgrowth``, that is logged and ``apriori`` is
+    used instead.
     """
-    if min_support < 1:
-        raise ValueError("min_support must be at least 1")
     if method not in _METHODS:
         raise ValueError(f"method must be one of {', '.join(_METHODS)}")
-    supports = frequent_items(items, min_support)
-    n_items, n_rows = supports.selectExpr("count(*)", "coalesce(sum(support), 0)").first()
-    first = _FirstLevel(items.at_least(min_support), n_items, n_rows, min_support)
-    return _METHODS[method](first) if first.n_items > 1 else _singletons(first)
+    first = _FirstLevel.of(items, Goal(min_support, math.inf if max_size is None else max_size))
+    if min(first.n_items, first.goal.max_size) <= 1:
+        return _singletons(first)
+    return _METHODS[method](first)
+
+
+def maximal_frequent_itemsets(items: SetTable, min_support: int) -> DataFrame:
+    """The `frequent_itemsets` that lie in no larger one, found without listing their subsets.
+
+    Each branch gives the sets that it cannot extend. One of those is then compared only with the
+    others that hold its least used item.
+    """
+    first = _FirstLevel.of(items, Goal(min_support, maximal=True))
+    contenders = stage(_apriori(first) if first.n_items > 1 else _singletons(first))
+    members = contenders.selectExpr("items AS larger", "explode(items) AS item")
+    anchored = (
+        lookup_join(members, item=members.groupBy("item").count())
+        .groupBy(F.col("larger").alias("items"))
+        .agg(F.expr("min(struct(count, item)).item AS item"))
+    )
+    contained = tiled_join(members, stage(anchored), "item").where(
+        "size(larger) > size(items) AND size(array_except(items, larger)) = 0"
+    )
+    return contenders.join(contained.select("items").distinct(), "items", "left_anti")
+
+
+def _level_wise_instead(first: _FirstLevel, reason: str) -> DataFrame:
+    _log.info("Mining level by level, because %s.", reason)
+    return _apriori(first)
 
 
 def _singletons(first: _FirstLevel) -> DataFrame:
@@ -81,28 +130,30 @@ def _son(first: _FirstLevel) -> DataFrame:
     most_chunks = first.min_support // SON_MIN_LOCAL_SUPPORT
     n_chunks = max(math.ceil(first.n_rows / chunks.CHUNK_ROWS), min(cores, most_chunks), 2)
     if first.n_items > SON_MAX_ITEMS or n_chunks > most_chunks:
-        return _apriori(first)
+        return _level_wise_instead(first, "the support is too low for SON")
 
     # A set that stays below an even share of the support in every chunk cannot be frequent.
-    local_support = math.ceil(first.min_support / n_chunks)
+    local_goal = Goal(math.ceil(first.min_support / n_chunks), first.goal.max_size)
     too_many = SON_MAX_CANDIDATES + 1
 
     def mine_chunk(rows: pa.Table) -> list[pa.Table]:
-        return [itemset_table(islice(mine_rows(rows, local_support), too_many), rows)]
+        found = depth_first([], list(item_bitsets(rows).items()), local_goal, math.inf)
+        sets = [row["items"] for row in islice(found, too_many)]
+        return [pa.table({"items": pa.array(sets, pa.list_(rows["item"].type))})]
 
     chunked = first.rows.selectExpr("*", f"{chunks.chunk_of_basket(n_chunks)} AS block")
     candidates, n_candidates = stage_counted(
-        map_blocks(chunked, mine_chunk, itemset_schema(first.rows)).select("items").distinct()
+        map_blocks(chunked, mine_chunk, f"items ARRAY<{first.item_type}>").distinct()
     )
     if n_candidates >= too_many:
-        return _apriori(first)
+        return _level_wise_instead(first, "SON found too many candidates")
     counted = chunks.count_in_chunks(first.rows, first.n_rows, candidates, n_candidates)
     return counted.where(f"support >= {first.min_support}")
 
 
 def _fp_growth(first: _FirstLevel) -> DataFrame:
-    if first.n_items > FP_GROWTH_MAX_ITEMS:
-        return _apriori(first)
+    if first.n_items > FP_GROWTH_MAX_ITEMS or first.goal.max_size < first.n_items:
+        return _level_wise_instead(first, "FP-growth takes few items and no limit on size")
     arrays, n_baskets = stage_counted(
         first.rows.groupBy("basket").agg(F.expr("collect_list(item) AS items"))
     )
@@ -138,14 +189,16 @@ def _apriori(first: _FirstLevel) -> DataFrame:
     """Level-wise mining, in which a set lists its items rarest first, as ``(support, item)``.
 
     That order gives even the most popular item few extensions. All supersets that start with a
-    given prefix depend only on the baskets of that prefix. As soon as those fit in a task, the
-    task finishes the branch, and only the heavy prefixes go on to another level of joins.
+    given prefix depend only on the baskets of that prefix. As soon as those fit in a task, a
+    `search` finishes the branch, and only the heavy prefixes go on to another level of joins.
     """
     pairs = _frequent_pairs(first)
     found = [_singletons(first)]
     level = pairs
-    while True:
+    for size in count(2):
         found.append(level.selectExpr("sort_array(items.item) AS items", "support"))
+        if size >= first.goal.max_size:
+            break
         fits_a_task = f"n_rows <= {chunks.CHUNK_ROWS}"
         branches, measured = stage_measured(
             _open_branches(level),
@@ -155,8 +208,9 @@ def _apriori(first: _FirstLevel) -> DataFrame:
         if measured["light"]:
             found.append(_finish_branches(first, branches.where(fits_a_task)))
         if not measured["heavy"]:
-            return reduce(DataFrame.union, found)
+            break
         level = _next_level(first, branches.where(f"NOT {fits_a_task}"), pairs)
+    return reduce(DataFrame.union, found)
 
 
 def _frequent_pairs(first: _FirstLevel) -> DataFrame:
@@ -190,21 +244,24 @@ def _occurrences(first: _FirstLevel, itemsets: DataFrame) -> DataFrame:
 
 def _finish_branches(first: _FirstLevel, branches: DataFrame) -> DataFrame:
     """All larger frequent sets of each branch, mined from the baskets of its sets."""
-    min_support = first.min_support
+    goal, schema = first.goal, StructType.fromDDL(search.search_schema(first.item_type))
+    arrow_schema, budget = to_arrow_schema(schema), search.SEARCH_BUDGET
 
-    def mine_branch(occurrences: pa.Table) -> pa.Table:
+    def mine_branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        occurrences = pa.Table.from_batches(batches)
         prefix = occurrences["prefix"][0].as_py()
-        itemsets = mine_rows(occurrences, min_support, prefix)
-        larger = (itemset for itemset in itemsets if len(itemset["items"]) > len(prefix) + 1)
-        return itemset_table(larger, occurrences)
+        rows = depth_first(prefix, list(item_bitsets(occurrences).items()), goal, budget)
+        new = (row for row in rows if "extensions" in row or len(row["items"]) > len(prefix) + 1)
+        return in_batches(new, arrow_schema)
 
-    return (
+    begun = (
         _split_last(_occurrences(first, branches))
         .selectExpr("prefix.item AS prefix", "last.item AS item", "basket")
         .repartition(parallelism(branches.sparkSession), "prefix")
         .groupBy("prefix")
-        .applyInArrow(mine_branch, itemset_schema(first.rows))
+        .applyInArrow(mine_branch, schema)
     )
+    return search.complete_searches(begun, goal)
 
 
 def _next_level(first: _FirstLevel, level: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -57,9 +57,11 @@ def baskets_holding(items: SetTable, anchors: DataFrame, wanted: DataFrame) -> D
     ``item`` of it, best the rarest: only the baskets of that item are examined.
     """
     rows = basket_rows(items)
-    examined = tiled_join(rows, anchors.select("set_id", "size", "item"), "item").drop("item")
+    members = lookup_join(
+        wanted.select("set_id", "item"), set_id=anchors.selectExpr("set_id", "size", "item AS anchor")
+    )
     return (
-        examined.join(wanted.select("set_id", "item"), "set_id")
+        tiled_join(rows.toDF("basket", "anchor"), stage(members), "anchor")
         .join(items.as_join_side(rows), ["basket", "item"], "left_semi")
         .groupBy("set_id", "size", "basket")
         .agg(F.expr("count(*) AS n_held"))

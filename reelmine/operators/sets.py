@@ -10,16 +10,14 @@ from reelmine.plans.ordering import running_totals
 from reelmine.plans.staging import stage
 
 
-def whole_sets(table: SetTable) -> DataFrame:
-    """``set_id, size, elements`` with each set as one ascending array.
+def whole_sets(df: DataFrame, set_id: str, element: str) -> DataFrame:
+    """``set_id, size, elements`` with each set as one ascending array, less nulls and repeats.
 
     For output only, where every set is known to fit in a value. See `ordered_blocks` otherwise.
     """
-    sets = table.parts.where("NOT is_split").select("set_id", "size", "elements")
-    if table.has_split_sets:
-        parts = table.parts.where("is_split").groupBy("set_id", "size")
-        sets = sets.union(parts.agg(F.expr("flatten(collect_list(elements))")))
-    return sets.selectExpr("set_id", "size", "sort_array(elements) AS elements")
+    members = df.selectExpr(f"{set_id} AS set_id", f"{element} AS element").dropna()
+    sets = members.groupBy("set_id").agg(F.expr("sort_array(collect_set(element)) AS elements"))
+    return sets.selectExpr("set_id", "bigint(size(elements)) AS size", "elements")
 
 
 def ordered_blocks(table: SetTable, block_size: int = 1000) -> DataFrame:

@@ -10,7 +10,7 @@ from reelmine.jobs.patterns import frequent_sets
 from reelmine.operators.itemsets import analysis, mining, support
 from reelmine.operators.posts import flatten_posts
 from reelmine.operators.set_table import SetTable
-from reelmine.plans.staging import scratch_path, stage
+from reelmine.plans.staging import scratch_path, stage, tidy
 from reelmine.queries.common import PAIRS_CTE, movie_sets, user_sets
 from reelmine.sources.readers import read_table, table_path
 from reelmine.sources.writers import format_itemsets
@@ -49,18 +49,19 @@ FREQUENT_MOVIE_SETS_CTE = _frequent_sql(MOVIE_BASKETS_CTE, _relative_support_sql
 
 
 def _mine_by_share(
-    rows: DataFrame, item: str, basket: str, at_least: int
+    rows: DataFrame, item: str, basket: str, at_least: int, max_size: int | None = None
 ) -> tuple[DataFrame, SetTable, int]:
     """The stored frequent sets, the items they were mined from, and the number of baskets."""
     items, n_baskets = support.items_and_basket_count(rows, item, basket)
     threshold = support.support_for_share(n_baskets, MIN_SHARE, at_least)
-    return stage(mining.frequent_itemsets(items, threshold)), items, n_baskets
+    return stage(mining.frequent_itemsets(items, threshold, max_size=max_size)), items, n_baskets
 
 
-def _mine_movies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SetTable, int]:
-    return _mine_by_share(
-        read_table(spark, data_dir, "ratings"), "movie_id", "user_id", MIN_SUPPORT
-    )
+def _mine_movies(
+    spark: SparkSession, data_dir: str, max_size: int | None = None
+) -> tuple[DataFrame, SetTable, int]:
+    ratings = read_table(spark, data_dir, "ratings")
+    return _mine_by_share(ratings, "movie_id", "user_id", MIN_SUPPORT, max_size)
 
 
 def _listed(itemsets: DataFrame, *columns: str) -> DataFrame:
@@ -74,6 +75,7 @@ def _movie_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_sets(spark, 1, ratings, MIN_SUPPORT, output, MIN_SHARE).rows
 
 
+@tidy
 def frequent_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of movies that one user in 200 rated together, also written as a text report."""
     return _listed(_movie_sets_job(spark, data_dir), "support")
@@ -82,6 +84,7 @@ def frequent_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 FREQUENT_MOVIE_SETS_SQL = f"{FREQUENT_MOVIE_SETS_CTE} {_LISTING} FROM frequent"
 
 
+@tidy
 def frequent_user_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All groups of users with 20 or more movies in common, also written as a text report."""
     ratings, output = table_path(data_dir, "ratings"), scratch_path(spark, "user-sets")
@@ -91,6 +94,7 @@ def frequent_user_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 FREQUENT_USER_SETS_SQL = f"{_frequent_sql(USER_BASKETS_CTE, MIN_SUPPORT)} {_LISTING} FROM frequent"
 
 
+@tidy
 def itemset_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the report of `frequent_movie_sets` and returns its lines, one per set size."""
     return format_itemsets(_movie_sets_job(spark, data_dir))
@@ -102,13 +106,14 @@ SELECT len(items)::INT AS size, count(*) AS n_sets,
 FROM frequent GROUP BY 1"""
 
 
+@tidy
 def frequent_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that 120 or more users rated, with their share of all users."""
-    ratings = read_table(spark, data_dir, "ratings")
-    movies, n_users = support.items_and_basket_count(ratings, "movie_id", "user_id")
-    return support.frequent_items(movies, FIXED_SUPPORT).selectExpr(
-        "item AS movie_id", "support", f"try_divide(support, {n_users}) AS share"
-    )
+    pairs = read_table(spark, data_dir, "ratings").select("user_id", "movie_id").dropna()
+    n_users = pairs.agg(F.count_distinct("user_id")).scalar()
+    supports = pairs.distinct().groupBy("movie_id").agg(F.count("*").alias("support"))
+    frequent = supports.where(f"support >= {FIXED_SUPPORT}")
+    return frequent.withColumn("share", F.col("support") / n_users)
 
 
 FREQUENT_MOVIES_SQL = f"""
@@ -117,6 +122,7 @@ SELECT movie_id, count(*) AS support, support / (SELECT count(DISTINCT user_id)
 FROM pairs GROUP BY movie_id HAVING count(*) >= {FIXED_SUPPORT}"""
 
 
+@tidy
 def low_support_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of movies that 120 users rated together, however many users there are."""
     itemsets = mining.frequent_itemsets(movie_sets(spark, data_dir), FIXED_SUPPORT)
@@ -128,6 +134,7 @@ LOW_SUPPORT_MOVIE_SETS_SQL = (
 )
 
 
+@tidy
 def sampled_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of `frequent_movie_sets` from a sample of about 200,000 users."""
     baskets = read_table(spark, data_dir, "ratings").selectExpr(
@@ -138,9 +145,10 @@ def sampled_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listed(mining.sampled_itemsets(baskets, n_baskets, threshold), "support_estimate")
 
 
+@tidy
 def candidate_movie_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triples that frequent pairs of movies give rise to, each with its exact support."""
-    itemsets, movies, _ = _mine_movies(spark, data_dir)
+    itemsets, movies, _ = _mine_movies(spark, data_dir, max_size=2)
     return analysis.counted_candidates(itemsets, movies, size=3).selectExpr(
         "items[0] AS movie_a",
         "items[1] AS movie_b",
@@ -158,6 +166,7 @@ FROM twos ab JOIN twos ac ON ab.a = ac.a AND ab.b < ac.b
 LEFT JOIN twos bc ON bc.a = ab.b AND bc.b = ac.b"""
 
 
+@tidy
 def apriori_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates and frequent sets of movies per size, as a help in choosing a support."""
     itemsets, movies, _ = _mine_movies(spark, data_dir)
@@ -174,6 +183,7 @@ SELECT len(items)::INT AS size, count(*) AS n_candidates, count(baskets) AS n_fr
 FROM candidates LEFT JOIN frequent USING (items) GROUP BY 1"""
 
 
+@tidy
 def movie_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules "who rated these movies also rated that one" that hold at least half the time."""
     itemsets, _, n_baskets = _mine_movies(spark, data_dir)
@@ -194,12 +204,13 @@ JOIN frequent USING (items) JOIN shares USING (consequent)
 WHERE confidence >= 0.5"""
 
 
+@tidy
 def maximal_user_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups in `frequent_user_sets` that lie in no larger one, with the movies they share."""
     users = user_sets(spark, data_dir).at_least(MIN_SUPPORT)
-    itemsets = stage(mining.frequent_itemsets(users, MIN_SUPPORT).where("size(items) > 1"))
+    itemsets = stage(mining.maximal_frequent_itemsets(users, MIN_SUPPORT).where("size(items) > 1"))
     groups = (
-        support.itemset_baskets(users, analysis.maximal_itemsets(itemsets))
+        support.itemset_baskets(users, itemsets)
         .groupBy("items")
         .agg(F.expr("count(*) AS support"), F.expr("sort_array(collect_list(basket)) AS movie_ids"))
     )
@@ -213,6 +224,7 @@ WHERE len(items) > 1 AND NOT EXISTS (
     WHERE len(larger.items) > len(frequent.items) AND list_has_all(larger.items, frequent.items))"""
 
 
+@tidy
 def candidate_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every given set of movies, the number of users who rated all of them."""
     wanted = read_table(spark, data_dir, "candidate_sets").withColumnRenamed("movie_id", "item")
@@ -230,6 +242,7 @@ SELECT set_id, size, count(user_id) AS support FROM sizes LEFT JOIN held USING (
 GROUP BY ALL"""
 
 
+@tidy
 def frequent_hashtag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of hashtags that one in 200 of the posts with hashtags carry together."""
     posts = flatten_posts(read_table(spark, data_dir, "posts"))

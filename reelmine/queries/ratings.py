@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.jobs import averages
 from reelmine.operators import ratings, sets
-from reelmine.plans.staging import scratch_path, write_table
-from reelmine.queries.common import PAIRS_CTE, RATED_CTE, TRAINING_CTE, movie_sets, user_sets
+from reelmine.plans.staging import scratch_path, tidy, write_table
+from reelmine.queries.common import PAIRS_CTE, RATED_CTE, TRAINING_CTE, movie_sets
 from reelmine.sources.readers import read_table, table_path
 
 
+@tidy
 def movie_rating_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean rating of every movie over all rows, also written as ordered CSV."""
     output = scratch_path(spark, "movie-averages")
@@ -21,6 +22,7 @@ MOVIE_RATING_AVERAGES_SQL = """
 SELECT movie_id, avg(rating) AS rating_avg FROM ratings WHERE movie_id IS NOT NULL GROUP BY ALL"""
 
 
+@tidy
 def tag_rating_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean rating of the movies under every tag, also written as ordered CSV."""
     inputs = table_path(data_dir, "ratings"), table_path(data_dir, "movie_tags")
@@ -32,6 +34,7 @@ SELECT tag, avg(rating) AS rating_avg FROM movie_tags JOIN ratings USING (movie_
 WHERE tag <> '' GROUP BY ALL"""
 
 
+@tidy
 def tag_rating_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each tag of a movie meets each of its ratings: what a tag's average is made of."""
     return ratings.tag_ratings(
@@ -44,6 +47,7 @@ SELECT movie_id, tag, rating, count(*) AS n FROM movie_tags JOIN ratings USING (
 WHERE tag <> '' GROUP BY ALL"""
 
 
+@tidy
 def tag_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of stars behind each tag's average."""
     return ratings.tag_distribution(
@@ -58,9 +62,11 @@ SELECT *, n / sum(n) OVER (PARTITION BY tag) AS share FROM (
     WHERE tag <> '' AND rating IS NOT NULL GROUP BY ALL)"""
 
 
+@tidy
 def user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's distinct movies as one ascending list."""
-    return sets.whole_sets(user_sets(spark, data_dir)).toDF("user_id", "n_movies", "movie_ids")
+    baskets = sets.whole_sets(read_table(spark, data_dir, "ratings"), "user_id", "movie_id")
+    return baskets.toDF("user_id", "n_movies", "movie_ids")
 
 
 USER_BASKETS_SQL = f"""
@@ -69,6 +75,7 @@ SELECT user_id, count(*) AS n_movies, list(movie_id ORDER BY movie_id) AS movie_
 FROM pairs GROUP BY ALL"""
 
 
+@tidy
 def movie_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index from each movie to its users, in ascending blocks of 1,000."""
     blocks = sets.ordered_blocks(movie_sets(spark, data_dir))
@@ -90,6 +97,7 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the mean rating of every pair that is not held out."""
     return write_table(_training(spark, data_dir), scratch_path(spark, "training"))
@@ -98,6 +106,7 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAINING_SET_SQL = f"WITH {TRAINING_CTE} SELECT * FROM training"
 
 
+@tidy
 def user_mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's number of training movies and their mean rating."""
     return ratings.user_means(_training(spark, data_dir))
@@ -108,6 +117,7 @@ WITH {TRAINING_CTE}
 SELECT user_id, count(*) AS n_movies, avg(rating) AS mean_rating FROM training GROUP BY ALL"""
 
 
+@tidy
 def leave_one_out_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating beside the user's mean over their other movies."""
     rated = ratings.average_repeats(read_table(spark, data_dir, "ratings"))

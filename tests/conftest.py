@@ -23,15 +23,17 @@ TINY_LIMITS = {
     "operators.similarity.banding.LARGE_BUCKET": 4,
     "operators.itemsets.chunks.CHUNK_ROWS": 40,
     "operators.itemsets.chunks.CHUNK_CANDIDATES": 7,
+    "operators.itemsets.search.SEARCH_BUDGET": 2,
     "operators.itemsets.support.COMMON_PER_CHUNK": 2,
-    "operators.recommend.als.MLLIB_BLOCK_RATINGS": 2,
+    "operators.recommend.alternation.BLOCK_RATINGS": 100,
+    "operators.recommend.alternation.PART_RATINGS": 22,
     "operators.recommend.top_movies.BLOCK_SIZE": 6,
     "operators.graph.components.BLOCK_EDGES": 12,
     "operators.graph.paths.TASK_EDGES": 10,
     "operators.graph.betweenness.TASK_WORK": 20,
-    "operators.graph.betweenness.MIN_TASK_ROOTS": 2,
+    "operators.graph.betweenness.ROW_ROOTS": 3,
     "operators.graph.betweenness.BATCH_WORK": 20,
-    "operators.graph.betweenness.JOIN_BATCH_WORK": 30,
+    "operators.graph.betweenness.JOIN_BATCH_WORK": 12,
     "operators.graph.cuts.TASK_EDGES": 14,
     "operators.graph.louvain.TASK_EDGES": 40,
     "operators.feeds.bits.SEGMENT_BITS": 32,

@@ -5,7 +5,10 @@ from itertools import combinations
 import pytest
 
 from reelmine.operators.itemsets import analysis, mining, support
+from reelmine.operators.itemsets.search import Goal, depth_first
 from reelmine.operators.set_table import SetTable
+from reelmine.plans.staging import stage
+from reelmine.queries.itemsets import frequent_movies
 from tests import brute_force
 from tests.helpers import RATINGS, SIXTEEN_RATINGS, assert_rows, frame, members_of, skewed_sets
 
@@ -45,6 +48,14 @@ def test_son_hands_over_when_candidates_abound(baskets, monkeypatch):
     assert_rows(mining.frequent_itemsets(baskets, MIN_SUPPORT, "son"), FREQUENT.items())
 
 
+def test_the_share_of_frequent_movies_by_hand(spark, tmp_path):
+    """Of 200 users, 150 rated movie 1 twice, 120 rated movie 2 and 119 rated movie 3."""
+    audiences = {1: [*range(150)] * 2, 2: range(80, 200), 3: [*range(119), None], None: [999]}
+    rows = [(user, movie, None) for movie, users in audiences.items() for user in users]
+    frame(spark, rows, RATINGS).write.parquet(f"{tmp_path}/ratings.parquet")
+    assert_rows(frequent_movies(spark, str(tmp_path)), [(1, 150, 0.75), (2, 120, 0.6)])
+
+
 def test_groups_of_users_by_hand(spark):
     rows = frame(spark, SIXTEEN_RATINGS * 2 + [(None, 100, 1.0), (4, None, 1.0)], RATINGS)
     groups = mining.frequent_itemsets(SetTable.of(rows, "user_id", "movie_id"), 3)
@@ -79,9 +90,31 @@ def test_support_of_given_sets(spark, baskets):
     assert_rows(counted, [(n, len(items), len(holders(items))) for n, items in wanted.items()])
 
 
-def test_maximal_sets_and_their_baskets(baskets, itemsets):
+@pytest.mark.parametrize("method, max_size", [("son", 2), ("apriori", 3), ("fpgrowth", 1)])
+def test_a_size_limit(baskets, method, max_size):
+    expected = [(items, n) for items, n in FREQUENT.items() if len(items) <= max_size]
+    assert_rows(mining.frequent_itemsets(baskets, MIN_SUPPORT, method, max_size), expected)
+
+
+def test_forty_equal_items_are_not_mined_subset_by_subset(spark):
+    equal = {item: range(20) for item in range(40)}
+    rows = members_of(spark, equal | {50: range(5, 25), 51: range(25)})
+    items = SetTable.of(rows, "set_id", "element")
+    assert_rows(mining.maximal_frequent_itemsets(items, 20), [([*equal, 51], 20), ([50, 51], 20)])
+    assert mining.frequent_itemsets(items, 20, max_size=2).count() == 42 + 41 * 40 // 2 + 1
+
+
+def test_a_search_hands_back_what_exceeds_its_budget():
+    rows = list(depth_first([], [(item, 0b111) for item in range(40)], Goal(3), budget=100))
+    left_over = sum(2 ** len(row["extensions"]) - 1 for row in rows if "extensions" in row)
+    assert len(rows) < 2_000 and sum("support" in row for row in rows) + left_over == 2**40 - 1
+
+
+def test_maximal_sets_and_their_baskets(baskets):
     maximal = [x for x in FREQUENT if not any(set(x) < set(y) for y in FREQUENT)]
-    held = support.itemset_baskets(baskets, analysis.maximal_itemsets(itemsets))
+    found = stage(mining.maximal_frequent_itemsets(baskets, MIN_SUPPORT))
+    assert_rows(found, [(items, FREQUENT[items]) for items in maximal])
+    held = support.itemset_baskets(baskets, found)
     assert_rows(held, [(items, basket) for items in maximal for basket in holders(items)])
 
 

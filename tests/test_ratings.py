@@ -61,7 +61,8 @@ def test_leave_one_out_means(spark, any_size):
 def test_listings_hold_every_member_once_and_in_order(spark, any_size):
     given = {name: sorted(elements) for name, elements in skewed_sets(1).items()}
     table = SetTable.of(members_of(spark, given), "set_id", "element")
-    assert_rows(sets.whole_sets(table), [(name, len(ids), ids) for name, ids in given.items()])
+    whole = sets.whole_sets(members_of(spark, given), "set_id", "element")
+    assert_rows(whole, [(name, len(ids), ids) for name, ids in given.items()])
     blocks = [
         (name, number, len(ids), block)
         for name, ids in given.items()
