@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -15,7 +16,7 @@ from reelmine.operators.set_table import SetTable
 from reelmine.operators.sets import both_directions
 from reelmine.operators.similarity.copies import Copies
 from reelmine.operators.similarity.overlap import overlapping_pairs
-from reelmine.plans.blocks import block_count, dense_codes, map_blocks, run_starts
+from reelmine.plans.blocks import block_count, dense_codes, map_blocks
 from reelmine.plans.ordering import top_per_group
 from reelmine.plans.skew import lookup_join
 from reelmine.plans.staging import stage
@@ -40,16 +41,14 @@ def nearest_sets(table: SetTable, k: int = 5) -> DataFrame:
 
 
 def _search(table: SetTable, k: int) -> DataFrame:
-    """Pairs that share two or more elements come from the overlap join.
-
-    A set that shares just one element with ``a`` ranks below every smaller set that overlaps
-    ``a`` at all, so of those only the ``k`` smallest can matter.
-    """
-    sharing_more = both_directions(overlapping_pairs(table, 2).drop("n_common"))
+    offered = stage(_smallest_neighbours(table, k))
+    sharing_more = both_directions(_contenders(table, offered, k).drop("n_common"))
+    if table.has_split_sets:
+        offered = offered.groupBy("a", "b").agg(F.expr("max(similarity) AS similarity"))
     # A pair can come from both sources with different scores, so twice k places are kept at first.
     place = "dense_rank() OVER (PARTITION BY a ORDER BY similarity DESC, b)"
     candidates = (
-        _smallest_neighbours(table, k)
+        offered.drop("n_shareable")
         .union(sharing_more)
         .selectExpr("*", f"{place} AS place")
         .where(f"place <= {2 * k}")
@@ -60,10 +59,28 @@ def _search(table: SetTable, k: int) -> DataFrame:
     return nearest.select("a", "rank", "b", "similarity")
 
 
+def _contenders(table: SetTable, offered: DataFrame, k: int) -> DataFrame:
+    """The pairs with two or more common elements that may match a set's ``k``-th best offer."""
+    bars = offered.groupBy(F.col("a").alias("set_id")).agg(
+        F.expr("max(n_shareable) AS n_counted"),
+        F.expr(f"if(count(*) >= {k}, max(struct(-similarity AS lack, b)), NULL) AS last"),
+    )
+    # The offers to a set that is split were counted part by part, so it gets no bar.
+    with_bars = table.parts.join(bars, "set_id").selectExpr(
+        *table.parts.columns,
+        "if(is_split, size, n_counted) AS n_shareable",
+        "if(is_split, 0, coalesce(-last.lack, 0)) AS bar",
+        "coalesce(last.b, set_id) AS bar_id",
+    )
+    return overlapping_pairs(replace(table, parts=stage(with_bars)), 2)
+
+
 def _smallest_neighbours(table: SetTable, k: int) -> DataFrame:
-    """``a, b, similarity`` for the smallest sets that overlap ``a``, as if in one element.
+    """``a, b, similarity, n_shareable``: the best ``k`` of the sets that are offered to ``a``.
 
-    They are among the ``k + 1`` smallest holders of its elements, so nothing is paired up.
+    Each element offers its ``k + 1`` smallest holders, so nothing is paired up. Counting a set's
+    offers as its overlap gives a lower bound on the similarity. That is exact for a neighbour with
+    just one common element, and such a neighbour is always offered.
     """
     holders = (
         top_per_group(table.members("size"), "element", "size, set_id", k + 1)
@@ -76,20 +93,27 @@ def _smallest_neighbours(table: SetTable, k: int) -> DataFrame:
         "set_id", "size", "holders", f"pmod(hash(set_id, part), {n_blocks}) AS block"
     )
     id_type = dict(offers.dtypes)["set_id"]
-    schema = f"a {id_type}, b {id_type}, similarity DOUBLE"
-    return map_blocks(offers, partial(_keep_smallest, k + 1), schema).where("a != b")
+    schema = f"a {id_type}, b {id_type}, similarity DOUBLE, n_shareable BIGINT"
+    return map_blocks(offers, partial(_keep_best, k), schema)
 
 
-def _keep_smallest(n_kept: int, offers: pa.Table) -> Iterator[pa.Table]:
-    """The smallest distinct holders offered to each set of a block, which may include itself."""
+def _keep_best(k: int, offers: pa.Table) -> Iterator[pa.Table]:
     holders = pa.Table.from_struct_array(pc.list_flatten(offers["holders"]))
     owner, owner_rows = dense_codes(offers["set_id"].to_numpy())
-    rank, holder_rows = dense_codes(holders["size"].to_numpy(), holders["set_id"].to_numpy())
+    holder, holder_rows = dense_codes(holders["set_id"].to_numpy())
+    owners, holders = offers.select(["set_id", "size"]).take(owner_rows), holders.take(holder_rows)
     offered_to = owner[pc.list_parent_indices(offers["holders"]).to_numpy()]
-    pairs = np.sort(offered_to * len(holder_rows) + rank)
-    owner, rank = np.divmod(pairs[run_starts(pairs)], len(holder_rows))
-    kept = np.arange(len(owner)) - run_starts(owner)[owner] < n_kept
-    a = offers.select(["set_id", "size"]).take(owner_rows[owner[kept]])
-    b = holders.take(holder_rows[rank[kept]])
-    similarity = 1 / (a["size"].to_numpy() + b["size"].to_numpy() - 1)
-    yield pa.table({"a": a["set_id"], "b": b["set_id"], "similarity": similarity})
+    pairs, common = np.unique(offered_to * len(holders) + holder, return_counts=True)
+    a, b = np.divmod(pairs, len(holders))
+    similarity = common / (owners["size"].to_numpy()[a] + holders["size"].to_numpy()[b] - common)
+    others = np.flatnonzero(owners["set_id"].to_numpy()[a] != holders["set_id"].to_numpy()[b])
+    ranked = others[np.lexsort((-similarity[others], a[others]))]
+    kept = ranked[np.arange(len(ranked)) - np.searchsorted(a[ranked], a[ranked]) < k]
+    yield pa.table(
+        {
+            "a": owners["set_id"].take(a[kept]),
+            "b": holders["set_id"].take(b[kept]),
+            "similarity": similarity[kept],
+            "n_shareable": np.bincount(owner)[a[kept]],
+        }
+    )

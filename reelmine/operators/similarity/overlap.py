@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from reelmine.operators.set_table import MASKS, POPULAR_BOUND, SetTable
-from reelmine.operators.similarity.pairing import Requirement, meetings
+from reelmine.operators.similarity.pairing import BAR, Requirement, meetings
 
 # The shared elements that link two sets in a co-occurrence graph, by default.
 MIN_COMMON = 9
@@ -38,7 +38,8 @@ def candidate_pairs(table: SetTable, required: Requirement) -> DataFrame:
     # A set can defer more as the smaller side of a pair than as the larger. The few sets that are
     # split into parts defer nothing.
     deferrable = "if(is_split, 0, n_popular)"
-    described = ["set_id", "size", "popular", *MASKS]
+    bar = (name for name in BAR if name in table.parts.columns)
+    described = ["set_id", "size", "popular", *MASKS, *bar]
     entries = (
         table.at_least(required.min_common)
         .parts.selectExpr(

@@ -22,6 +22,9 @@ _CENSUS_ONE_IN = 16
 BATCH_MEETINGS = 500_000
 
 _DESCRIPTION = ("size", "popular")
+# Optional columns of a set that is searching for its nearest: how many of its elements other sets
+# hold too, and the similarity and id of the last neighbour that it has so far.
+BAR = ("n_shareable", "bar", "bar_id")
 
 
 @dataclass(frozen=True)
@@ -74,6 +77,7 @@ def meetings(
     masks, and two flags. ``as_x`` is false if the entry serves the larger side only, ``x`` being
     the smaller set. ``weight`` counts a pair's meetings under keys for which ``counts`` is true.
     Pairs whose sizes or masks rule the requirement out never leave the task in which they meet.
+    Nor, if the entries have a `BAR`, do pairs that can reach the bar of neither side.
     """
     blocked = assign_blocks(entries, keys, n_entries)
     id_type = dict(entries.dtypes)["set_id"]
@@ -158,17 +162,31 @@ class EntryBlock:
             yield rows, self._rank[rows], listed[offsets + np.arange(len(rows))] % n_sets
 
 
+def _may_reach_a_bar(sets: pa.Table, x: np.ndarray, y: np.ndarray, most: np.ndarray) -> np.ndarray:
+    ids, size, shareable, bar, bar_id = (sets[name].to_numpy() for name in ("set_id", "size", *BAR))
+    most = np.minimum(most, np.minimum(shareable[x], shareable[y]))
+    best = most / (size[x] + size[y] - most)
+
+    def reaches(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return (best > bar[own]) | (best == bar[own]) & (ids[other] <= bar_id[own])
+
+    return reaches(x, y) | reaches(y, x)
+
+
 def _screen(keys: Sequence[str], required: Requirement, entries: pa.Table) -> Iterator[pa.Table]:
     """The meetings in one block that pass the bitmap filter, added up per pair."""
     block = EntryBlock(entries, keys)
     sets, counts = block.sets, entries["counts"].to_numpy()
     size, *masks = (sets[name].to_numpy() for name in ("size", *MASKS))
     for rows, x, y in block.meetings(required.min_jaccard):
-        spare = size[x] - required.overlaps(size[x] + size[y])
+        most = size[x]
         for mask in masks:
-            spare -= np.bitwise_count((mask[x] & ~mask[y]).view(np.uint64))
+            most -= np.bitwise_count((mask[x] & ~mask[y]).view(np.uint64))
+        possible = most >= required.overlaps(size[x] + size[y])
+        if set(BAR) <= set(sets.column_names):
+            possible &= _may_reach_a_bar(sets, x, y, most)
         # The lowest bit of a meeting says whether it counts, and the others name the pair.
-        met = np.sort((2 * (x * len(sets) + y) + counts[rows])[spare >= 0])
+        met = np.sort((2 * (x * len(sets) + y) + counts[rows])[possible])
         starts = run_starts(met >> 1)
         ends = dict(zip("xy", np.divmod(met[starts] >> 1, len(sets))))
         columns = {side: sets["set_id"].take(end) for side, end in ends.items()}

@@ -8,6 +8,7 @@ from reelmine.operators.set_table import SetTable
 from reelmine.operators.similarity import banding, jaccard, minhash, overlap
 from reelmine.operators.similarity.copies import Copies
 from reelmine.operators.similarity.nearest import nearest_sets
+from reelmine.operators.similarity.pairing import Requirement
 from tests import brute_force
 from tests.helpers import EDGES, assert_rows, frame, members_of, skewed_sets
 
@@ -95,6 +96,20 @@ def test_nearest_sets_are_exact(spark, any_size, n_elements):
     assert_rows(nearest_sets(table_of(spark, sets), k=3), expected)
 
 
+def test_sets_that_all_share_two_elements_are_not_all_paired(spark, monkeypatch):
+    n_pairs = []
+
+    def counting(table, min_common):
+        n_pairs.append(overlap.candidate_pairs(table, Requirement.of_overlap(min_common)).count())
+        return overlap.overlapping_pairs(table, min_common)
+
+    monkeypatch.setattr("reelmine.operators.similarity.nearest.overlapping_pairs", counting)
+    nearest = nearest_sets(table_of(spark, {name: {-1, -2, name} for name in range(400)}), k=2)
+    firsts = {a: [b for b in range(3) if b != a][:2] for a in range(400)}
+    assert_rows(nearest, [(a, n, b, 0.5) for a in firsts for n, b in enumerate(firsts[a], 1)])
+    assert n_pairs[0] <= 2 * 400
+
+
 def test_precision_and_recall(spark):
     found, truth = frame(spark, [(1, 2), (1, 3), (1, 3)], EDGES), frame(spark, [(1, 2)], EDGES)
     assert_rows(jaccard.pair_precision_recall(found, truth), [(1, 1, 0, 0.5, 1.0)])
