@@ -10,9 +10,11 @@ from reelmine.plans.ordering import running_totals, top_per_group
 from reelmine.plans.skew import parallelism
 
 WINDOW = 1000
-# Feeds are cut into segments of this many bits, so that a long feed is spread over many tasks.
-# A window must not be longer than a segment.
+# Feeds are cut into segments of this many bits, or of one window if that is longer, so that a long
+# feed is spread over many tasks.
 SEGMENT_BITS = 65_536
+# Spark applies a limit per group before the shuffle only up to this many rows.
+_PUSHED_LIMIT = 1000
 
 
 def bit_runs(lines: DataFrame) -> DataFrame:
@@ -42,28 +44,29 @@ def cut_segments(numbered: DataFrame, window: int) -> DataFrame:
     come before those, or zeros at the start of a feed. ``line_ends`` lists the ``line_no, seq``
     of the lines that end in it.
     """
-    if not 1 <= window <= SEGMENT_BITS:
-        raise ValueError(f"window must be from 1 to {SEGMENT_BITS}")
-    first = f"(seq - octet_length(bits)) DIV {SEGMENT_BITS}"
-    last = f"(least(seq + {window}, seq_total) - 1) DIV {SEGMENT_BITS}"
+    if window < 1:
+        raise ValueError("window must be at least 1")
+    length = max(SEGMENT_BITS, window)
+    first = f"(seq - octet_length(bits)) DIV {length}"
+    last = f"(least(seq + {window}, seq_total) - 1) DIV {length}"
     pieces = numbered.selectExpr("*", f"explode(sequence({first}, {last})) AS segment").selectExpr(
         "feed_id",
         "segment",
         "seq_total",
         "line_no",
         "seq",
-        f"segment * {SEGMENT_BITS} AS start",
+        f"segment * {length} AS start",
         "seq - octet_length(bits) AS run_start",
         f"greatest(run_start, start - {window}) AS piece_start",
-        f"substr(bits, piece_start - run_start + 1, start + {SEGMENT_BITS} - piece_start) AS piece",
+        f"substr(bits, piece_start - run_start + 1, start + {length} - piece_start) AS piece",
     )
     joined = "array_join(sort_array(collect_list(struct(seq, piece))).piece, '')"
-    ends_here = f"(seq - 1) DIV {SEGMENT_BITS} = segment"
-    n_own = f"least({SEGMENT_BITS}, max(seq_total - start))"
+    ends_here = f"(seq - 1) DIV {length} = segment"
+    n_own = f"least({length}, max(seq_total - start))"
     spread = pieces.repartition(parallelism(numbered.sparkSession), "feed_id", "segment")
     return spread.groupBy("feed_id", "segment").agg(
         F.expr("max(start) AS start"),
-        F.expr(f"max(seq_total - start) <= {SEGMENT_BITS} AS is_last"),
+        F.expr(f"max(seq_total - start) <= {length} AS is_last"),
         F.expr(f"lpad({joined}, {window} + {n_own}, '0') AS bits"),
         F.expr(f"collect_list(struct(line_no, seq)) FILTER (WHERE {ends_here}) AS line_ends"),
     )
@@ -102,12 +105,15 @@ def last_window(runs: DataFrame, window: int = WINDOW) -> DataFrame:
     longest = runs.groupBy("feed_id", "line_no").agg(
         F.expr(f"right(max_by(bits, octet_length(bits)), {window}) AS bits")
     )
-    newest_first = "PARTITION BY feed_id ORDER BY line_no DESC"
-    return (
-        top_per_group(longest, "feed_id", "line_no DESC", window)
-        .selectExpr("*", f"sum(length(bits)) OVER ({newest_first}) - length(bits) AS n_newer")
-        .where(f"n_newer < {window}")
-        .selectExpr("feed_id", "line_no", f"right(bits, {window} - n_newer) AS bits")
+    if window <= _PUSHED_LIMIT:
+        newest_first = "PARTITION BY feed_id ORDER BY line_no DESC"
+        counted = top_per_group(longest, "feed_id", "line_no DESC", window).selectExpr(
+            "*", f"sum(length(bits)) OVER ({newest_first}) - length(bits) AS n_newer"
+        )
+    else:
+        counted = number_runs(longest).selectExpr("*", "seq_total - seq AS n_newer")
+    return counted.where(f"n_newer < {window}").selectExpr(
+        "feed_id", "line_no", f"right(bits, {window} - n_newer) AS bits"
     )
 
 

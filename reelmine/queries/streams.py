@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmine.operators.ratings import training_set
 from reelmine.operators.recommend import als
-from reelmine.plans.staging import scratch_path, stage
+from reelmine.plans.staging import scratch_path, stage, tidy
 from reelmine.queries.feeds import TOKENS_CTE
 from reelmine.queries.posts import FLAT_POSTS_CTE, leading_hashtags_sql
 from reelmine.queries.similarity import MINHASH_SIGNATURES_SQL
 from reelmine.sources import schemas, streams
 from reelmine.sources.readers import read_table, table_path
-from reelmine.sources.replay import split_into_deliveries
+from reelmine.sources.replay import recorded_deliveries, split_into_deliveries
 from reelmine.streaming import feeds, posts, ratings
 from reelmine.streaming.history import ReportHistory
 from reelmine.streaming.job import StreamJob
@@ -29,12 +30,18 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return streams.read_stream(spark, table_path(data_dir, table), schemas.TABLES[table], **options)
 
 
+def _inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A stream that takes all that is new in one batch, so that one delivery gives one report."""
+    return streams.read_stream(spark, table_path(folder, table), schemas.TABLES[table])
+
+
 def _catch_up(job: type[StreamJob], stream: DataFrame, *arguments: str) -> DataFrame:
     folder = scratch_path(stream.sparkSession, "stream")
     started = job(stream.sparkSession, f"{folder}/output", *arguments)
     return started.catch_up(stream, f"{folder}/restart")
 
 
+@tidy
 def stream_movie_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-movie rating counts and means, kept current in a table as ratings stream in."""
     return _catch_up(ratings.MovieAverages, _stream(spark, data_dir, "ratings"))
@@ -45,6 +52,7 @@ SELECT movie_id, count(rating) AS n_ratings, avg(rating) AS rating_avg FROM rati
 WHERE movie_id IS NOT NULL GROUP BY ALL"""
 
 
+@tidy
 def stream_minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's MinHash signature, kept current in a table as ratings stream in."""
     return _catch_up(ratings.MovieSignatures, _stream(spark, data_dir, "ratings"))
@@ -53,6 +61,7 @@ def stream_minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_MINHASH_SIGNATURES_SQL = MINHASH_SIGNATURES_SQL
 
 
+@tidy
 def stream_als_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves a factor model, then answers the held-out pairs as a stream of requests."""
     training = training_set(
@@ -63,6 +72,7 @@ def stream_als_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(ratings.RequestScoring, _stream(spark, data_dir, "heldout_pairs"), model_path)
 
 
+@tidy
 def stream_bit_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stream of text lines turned into a stored table of numbered bits."""
     return _catch_up(feeds.BitTokens, _stream(spark, data_dir, "bit_lines"))
@@ -71,16 +81,19 @@ def stream_bit_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_BIT_TOKENS_SQL = f'WITH {TOKENS_CTE} SELECT feed_id, seq, "bit" FROM tokens'
 
 
+@tidy
 def stream_window_ones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated and exact ones among each feed's last 1,000 bits, reported per batch."""
     return _catch_up(feeds.WindowCounts, _stream(spark, data_dir, "bit_lines"))
 
 
+@tidy
 def stream_dgim_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's DGIM buckets, kept current in a table as lines stream in."""
     return _catch_up(feeds.WindowBuckets, _stream(spark, data_dir, "bit_lines"))
 
 
+@tidy
 def stream_late_line_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ones among each feed's last 1,000 bits, from lines that arrive in any order."""
     return _catch_up(feeds.LateLineWindow, _stream(spark, data_dir, "bit_lines"))
@@ -93,6 +106,7 @@ FROM (SELECT * FROM tokens QUALIFY seq > max(seq) OVER (PARTITION BY feed_id) -
 GROUP BY ALL"""
 
 
+@tidy
 def stream_post_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """A raw JSON feed parsed into a stored table of posts, with other lines set aside."""
     return _catch_up(posts.PostIngest, _stream(spark, data_dir, "post_lines"))
@@ -107,6 +121,7 @@ FROM (SELECT line_id, try_cast(raw_line AS JSON) AS post FROM post_lines)
 WHERE post_id IS NOT NULL"""
 
 
+@tidy
 def stream_running_post_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count and mean length of posts that hold a hashtag or mention California."""
     return _catch_up(posts.RunningStats, _stream(spark, data_dir, "posts"))
@@ -118,6 +133,7 @@ SELECT count(*) AS n_seen, avg(n_bytes) AS avg_bytes, avg(n_chars) AS avg_chars
 WHERE contains(body, '#') OR contains(lower(body), 'california')"""
 
 
+@tidy
 def stream_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running count of every hashtag, with the five leaders reported per batch."""
     return _catch_up(posts.HashtagCounts, _stream(spark, data_dir, "posts"))
@@ -128,6 +144,7 @@ WITH {FLAT_POSTS_CTE}
 SELECT hashtag, count(*) AS n FROM (SELECT unnest(hashtags) AS hashtag FROM flat) GROUP BY ALL"""
 
 
+@tidy
 def stream_post_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniform sample of 100 of all the posts that have streamed in."""
     return _catch_up(posts.PostSample, _stream(spark, data_dir, "posts"))
@@ -139,6 +156,7 @@ SELECT row_number() OVER (ORDER BY md5('0:' || post_id))::INT AS slot, post_id,
 FROM (SELECT DISTINCT * FROM flat) QUALIFY slot <= 100"""
 
 
+@tidy
 def stream_sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading hashtags and mean length of 100 sampled posts about games, per batch."""
     return _catch_up(posts.SampleReport, _stream(spark, data_dir, "posts"))
@@ -152,6 +170,7 @@ SELECT *, (SELECT count(*) FROM kept) AS n_seen, (SELECT avg(n_bytes) FROM drawn
 FROM ({leading_hashtags_sql("drawn")})"""
 
 
+@tidy
 def stream_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report of the bit and post streams, replayed in deliveries with restarts between."""
     folder = scratch_path(spark, "history")
@@ -163,7 +182,44 @@ def stream_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     for number in range(HISTORY_DELIVERIES):
         for table, parts in deliveries.items():
             parts[number].write.parquet(table_path(inbox, table), mode="append")
-        history.catch_up(
-            *(_stream(spark, inbox, table) for table in deliveries), f"{folder}/restart"
-        )
+        history.catch_up(*(_inbox(spark, inbox, table) for table in deliveries), f"{folder}/restart")
     return history.read()
+
+
+def _replay(job: StreamJob, recorded: DataFrame, table: str, folder: str) -> Column:
+    """Runs the job on each delivery in turn. Returns ``delivery_no`` in terms of ``batch_id``."""
+    numbers = []
+    for number, rows in recorded_deliveries(recorded):
+        rows.write.parquet(table_path(f"{folder}/inbox", table), mode="append")
+        job.catch_up(_inbox(rows.sparkSession, f"{folder}/inbox", table), f"{folder}/restart")
+        numbers.append(number)
+    return F.get(F.lit(numbers).cast("ARRAY<BIGINT>"), F.expr("int(batch_id)")).alias("delivery_no")
+
+
+@tidy
+def stream_delivery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recorded delivery and feed: the window counts if it moved on, and the lines skipped."""
+    folder = scratch_path(spark, "deliveries")
+    job = feeds.WindowCounts(spark, f"{folder}/output")
+    delivery_no = _replay(job, read_table(spark, data_dir, "bit_deliveries"), "bit_lines", folder)
+    rows = job.reports.history().join(job.skipped_counts(), ["batch_id", "feed_id"], "full")
+    return rows.select(delivery_no, *rows.columns[1:]).fillna(0, "n_skipped")
+
+
+@tidy
+def stream_delivery_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five leading hashtags of all posts so far, after each recorded delivery."""
+    folder = scratch_path(spark, "deliveries")
+    job = posts.HashtagCounts(spark, f"{folder}/output")
+    delivery_no = _replay(job, read_table(spark, data_dir, "post_deliveries"), "posts", folder)
+    return job.reports.history().select(delivery_no, "rank", "hashtag", "n")
+
+
+STREAM_DELIVERY_HASHTAGS_SQL = """
+SELECT delivery_no,
+       row_number() OVER (PARTITION BY delivery_no ORDER BY count(*) DESC, tag.text)::INT AS rank,
+       tag.text AS hashtag, count(*) AS n
+FROM (SELECT DISTINCT delivery_no FROM post_deliveries)
+JOIN (SELECT delivery_no AS arrived, unnest(entities.hashtags) AS tag FROM post_deliveries)
+ON arrived <= delivery_no
+WHERE tag.text IS NOT NULL GROUP BY delivery_no, tag.text QUALIFY rank <= 5"""

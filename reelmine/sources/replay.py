@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 
 
@@ -11,3 +13,10 @@ def split_into_deliveries(df: DataFrame, order: str, n_deliveries: int) -> list[
     bounds = df.approxQuantile(order, shares, 0.01)
     delivery = " + ".join(["0", *(f"int(double({order}) > {bound}D)" for bound in bounds)])
     return [df.where(f"{delivery} = {number}") for number in range(n_deliveries)]
+
+
+def recorded_deliveries(df: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """The number and the rows of each delivery in a table with ``delivery_no``, oldest first."""
+    numbers = df.select("delivery_no").distinct().orderBy("delivery_no")
+    for (number,) in numbers.collect():
+        yield number, df.where(f"delivery_no = {number}").drop("delivery_no")

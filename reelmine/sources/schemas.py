@@ -21,5 +21,7 @@ TABLES = {
     "posts": POSTS,
     "post_lines": POST_LINES,
     "bit_lines": BIT_LINES,
+    "bit_deliveries": f"{BIT_LINES}, delivery_no BIGINT",
+    "post_deliveries": f"{POSTS}, delivery_no BIGINT",
     "tracked_terms": "term STRING",
 }

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmine.plans.ordering import running_totals
+from reelmine.plans.staging import stage
 from reelmine.sources import schemas
 from reelmine.sources.filesystem import is_file
 
@@ -27,32 +29,51 @@ def read_stream(
     return (reader.schema(schema) if schema else reader).load(source)
 
 
+def _bare_lines(spark: SparkSession, source: str, format: str, **options: str) -> DataFrame:
+    """``arrival, raw_line``, where ``arrival`` orders the pieces that the lines come in."""
+    lines = read_stream(spark, source, None, format, **options)
+    file_order = ("file_modification_time", "file_path", "file_block_start")
+    arrival = "0" if format == "socket" else ", ".join(f"_metadata.{name}" for name in file_order)
+    return lines.selectExpr(f"struct({arrival}) AS arrival", "value AS raw_line")
+
+
+def number_bare_lines(batch: DataFrame) -> DataFrame:
+    """Replaces ``arrival`` in one batch of bare lines by ``line_no``, counted from 1."""
+    in_order = F.expr("struct(arrival, monotonically_increasing_id())")
+    ordered = stage(batch.withColumn("arrival", in_order))
+    return running_totals(ordered, None, "arrival", line_no="1").drop("arrival", "line_no_total")
+
+
 def read_bit_stream(
     spark: SparkSession, source: str, format: str = "parquet", **options: str
 ) -> DataFrame:
     """``feed_id, line_no, raw_line``.
 
-    A source of bare lines is one feed, number 0. In place of ``line_no`` it has ``arrival``,
-    which orders the pieces that the lines come in. A socket cannot replay lines after a restart.
+    A source of bare lines is one feed, number 0, and has ``arrival`` in place of ``line_no``. A
+    socket cannot replay lines after a restart.
     """
     if format not in _LINE_FORMATS:
         return read_stream(spark, source, schemas.BIT_LINES, format, **options)
-    lines = read_stream(spark, source, None, format, **options)
-    file_order = ("file_modification_time", "file_path", "file_block_start")
-    arrival = "0" if format == "socket" else ", ".join(f"_metadata.{name}" for name in file_order)
-    return lines.selectExpr("0L AS feed_id", f"struct({arrival}) AS arrival", "value AS raw_line")
+    return _bare_lines(spark, source, format, **options).selectExpr("0L AS feed_id", "*")
+
+
+def read_post_lines(
+    spark: SparkSession, source: str, format: str = "parquet", **options: str
+) -> DataFrame:
+    """``line_id, raw_line``. A JSON or text feed is bare lines, with ``arrival`` and no ids."""
+    format = "text" if format == "json" else format
+    if format not in _LINE_FORMATS:
+        return read_stream(spark, source, schemas.POST_LINES, format, **options)
+    return _bare_lines(spark, source, format, **options)
 
 
 def read_post_stream(
     spark: SparkSession, source: str, format: str = "parquet", **options: str
 ) -> DataFrame:
     """Nested posts. JSON lines that are not posts, such as limit notices, are skipped."""
-    if format == "json":
-        format = "text"
-    if format not in _LINE_FORMATS:
+    if format not in ("json", *_LINE_FORMATS):
         return read_stream(spark, source, schemas.POSTS, format, **options)
-    lines = read_stream(spark, source, None, format, **options)
-    parsed = parse_posts(lines.selectExpr("value AS raw_line"))
+    parsed = parse_posts(read_post_lines(spark, source, format, **options))
     return parsed.where("post IS NOT NULL").select("post.*")
 
 
@@ -60,19 +81,21 @@ def parse_posts(lines: DataFrame) -> DataFrame:
     """Adds ``post``, which is null unless ``raw_line`` is one whole JSON object with an id.
 
     ``from_json`` returns the readable start of a cut-off line and ignores text after an object.
-    Each line is therefore parsed inside an envelope, whose last field is reached only if the
-    line was complete and held nothing else.
+    Each line is therefore parsed as the middle element of an array, between two seals that hold its
+    own digest. A line cannot forge those, so it is a post only if the array comes back intact.
     """
+    seal = F.format_string('{"text":"%s"}', F.md5("raw_line"))
     envelope = F.from_json(
-        F.expr("""concat('{"posts":[', raw_line, '],"complete":true}')"""),
-        f"posts ARRAY<STRUCT<{schemas.POSTS}>>, complete BOOLEAN, damaged STRING",
+        F.concat(F.lit('{"posts":['), F.concat_ws(",", seal, "raw_line", seal), F.lit("]}")),
+        f"posts ARRAY<STRUCT<{schemas.POSTS}>>, damaged STRING",
         {
             "allowSingleQuotes": "false",
             "allowNonNumericNumbers": "false",
             "columnNameOfCorruptRecord": "damaged",
         },
     )
-    is_post = "damaged IS NULL AND complete AND size(posts) = 1 AND posts[0].post_id IS NOT NULL"
+    is_sealed = "size(posts) = 3 AND posts[0].text = md5(raw_line) AND posts[2].text = posts[0].text"
+    is_post = f"damaged IS NULL AND {is_sealed} AND get(posts, 1).post_id IS NOT NULL"
     return lines.select("*", F.inline(F.array(envelope))).selectExpr(
-        *lines.columns, f"if({is_post}, posts[0], NULL) AS post"
+        *lines.columns, f"if({is_post}, posts[1], NULL) AS post"
     )

@@ -13,9 +13,10 @@ from reelmine.functions.text import count_ones
 from reelmine.operators.feeds import bits
 from reelmine.operators.feeds.dgim import advance_summaries
 from reelmine.operators.feeds.histogram import bucket_estimate
-from reelmine.plans.ordering import running_totals
 from reelmine.plans.skew import lookup_join
 from reelmine.plans.staging import stage
+from reelmine.sources.schemas import BIT_LINES
+from reelmine.sources.streams import number_bare_lines
 from reelmine.streaming.job import StreamJob
 from reelmine.streaming.tables import BatchTable, KeyedTable
 
@@ -23,34 +24,47 @@ _POSITION = "feed_id BIGINT, last_line_no BIGINT, n_bits BIGINT"
 _SUMMARY = f"{_POSITION}, buckets ARRAY<STRUCT<end_seq: BIGINT, size: BIGINT>>"
 
 
-def _new_runs(lines: DataFrame, positions: DataFrame) -> DataFrame:
-    """The runs that continue their feed, for batches that keep each feed's order.
+class _InOrderJob(StreamJob):
+    """A job whose batches keep each feed's order.
 
-    A numbered line at or before the feed's last is a copy. Bare lines are numbered on from there.
+    A numbered line at or before its feed's last is late, or a copy, and cannot be used any more. It
+    is stored in ``skipped``. Bare lines are numbered on from the last.
     """
-    last_lines = positions.select("feed_id", "last_line_no")
-    if "line_no" in lines.columns:
-        runs = lookup_join(bits.bit_runs(lines), "left", feed_id=last_lines)
-        return runs.where("last_line_no IS NULL OR line_no > last_line_no").drop("last_line_no")
-    ordered = stage(
-        lines.withColumn("arrival", F.expr("struct(arrival, monotonically_increasing_id())"))
-    )
-    runs = bits.bit_runs(running_totals(ordered, "feed_id", "arrival", line_no="1"))
-    return lookup_join(runs, "left", feed_id=last_lines).selectExpr(
-        "feed_id", "line_no + coalesce(last_line_no, 0) AS line_no", "bits"
-    )
-
-
-class BitTokens(StreamJob):
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.skipped = BatchTable(spark, f"{output}/skipped", BIT_LINES)
+
+    def _new_runs(self, lines: DataFrame, batch_id: int, positions: DataFrame) -> DataFrame:
+        is_bare = "line_no" not in lines.columns
+        lines = number_bare_lines(lines) if is_bare else lines
+        if batch_id == 0:
+            return bits.bit_runs(lines)
+        lines = lookup_join(lines, "left", feed_id=positions.select("feed_id", "last_line_no"))
+        if is_bare:
+            continued = F.expr("line_no + coalesce(last_line_no, 0)")
+            return bits.bit_runs(lines.withColumn("line_no", continued))
+        lines = stage(lines)
+        self.skipped.append(batch_id, lines.where("line_no <= last_line_no"))
+        return bits.bit_runs(lines.where("last_line_no IS NULL OR line_no > last_line_no"))
+
+    def skipped_counts(self) -> DataFrame:
+        """``batch_id, feed_id, n_skipped`` wherever lines came late or again."""
+        by_feed = self.skipped.history().groupBy("batch_id", "feed_id")
+        return by_feed.agg(F.expr("count(*) AS n_skipped"))
+
+
+class BitTokens(_InOrderJob):
     """Appends ``feed_id, seq, bit`` for every token. State is each feed's position."""
 
     def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
         self.tokens = BatchTable(spark, f"{output}/bits", "feed_id BIGINT, seq BIGINT, bit INT")
         self.positions = KeyedTable(spark, f"{output}/positions", _POSITION, "feed_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         positions = self.positions.read(before=batch_id, matching=batch)
-        runs = lookup_join(bits.number_runs(_new_runs(batch, positions)), "left", feed_id=positions)
+        numbered = bits.number_runs(self._new_runs(batch, batch_id, positions))
+        runs = lookup_join(numbered, "left", feed_id=positions)
         continued = runs.withColumn("seq", F.expr("seq + coalesce(n_bits, 0)"))
         self.tokens.append(batch_id, bits.explode_runs(continued))
         self.positions.upsert(
@@ -65,24 +79,25 @@ class BitTokens(StreamJob):
         return self.tokens.history().drop("batch_id")
 
 
-class WindowBuckets(StreamJob):
+class WindowBuckets(_InOrderJob):
     """Keeps each feed's DGIM buckets, and nothing else but its position."""
 
     def __init__(self, spark: SparkSession, output: str, window: int = bits.WINDOW):
+        super().__init__(spark, output)
         self.summaries = KeyedTable(spark, f"{output}/buckets", _SUMMARY, "feed_id")
         self._window = window
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         summaries = self.summaries.read(before=batch_id, matching=batch)
-        advanced = advance_summaries(summaries, _new_runs(batch, summaries), self._window)
-        self.summaries.upsert(batch_id, advanced)
+        runs = self._new_runs(batch, batch_id, summaries)
+        self.summaries.upsert(batch_id, advance_summaries(summaries, runs, self._window))
 
     def result(self) -> DataFrame:
         """``feed_id, end_seq, size`` for every bucket."""
         return self.summaries.read().selectExpr("feed_id", "inline(buckets)")
 
 
-class WindowCounts(StreamJob):
+class WindowCounts(_InOrderJob):
     """Reports the DGIM estimate beside the exact count for every feed with new lines.
 
     State is a feed's buckets and its last ``window`` bits. With ``warm_up``, a feed is not
@@ -92,6 +107,7 @@ class WindowCounts(StreamJob):
     def __init__(
         self, spark: SparkSession, output: str, window: int = bits.WINDOW, warm_up: bool = False
     ):
+        super().__init__(spark, output)
         report = "feed_id BIGINT, n_bits BIGINT, estimate BIGINT, actual BIGINT"
         self.reports = BatchTable(spark, f"{output}/reports", report)
         self.summaries = KeyedTable(
@@ -102,7 +118,8 @@ class WindowCounts(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         summaries = self.summaries.read(before=batch_id, matching=batch)
-        advanced = stage(advance_summaries(summaries, _new_runs(batch, summaries), self._window))
+        runs = self._new_runs(batch, batch_id, summaries)
+        advanced = stage(advance_summaries(summaries, runs, self._window))
         self.summaries.upsert(batch_id, advanced)
         self.reports.append(batch_id, self._report(advanced))
 
@@ -131,6 +148,11 @@ class LateLineWindow(StreamJob):
         self.windows = KeyedTable(spark, f"{output}/windows", schema, "feed_id")
         self._window = window
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        if "line_no" not in stream.columns:
+            raise ValueError("Late lines are placed by line_no, which bare text lines lack.")
+        return stream
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         runs = bits.bit_runs(batch)
         kept = self.windows.read(before=batch_id, matching=batch).selectExpr(

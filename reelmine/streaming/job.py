@@ -5,12 +5,16 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmine.plans.staging import scratch_scope
 
+# A stream starts under a changed session setting, so streams start one at a time.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A stream that is transformed, stored batch by batch, and read back as a result.
@@ -64,7 +68,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", restart_dir)
             .trigger(**trigger)
         )
-        with _one_partition_per_core(stream.sparkSession):
+        with _STARTING, _one_partition_per_core(stream.sparkSession):
             return writer.start()
 
 

@@ -10,20 +10,24 @@ from pyspark.sql import functions as F
 from reelmine.functions.hashing import sampling_priority
 from reelmine.operators import posts
 from reelmine.plans.ordering import top_rows
-from reelmine.sources.streams import parse_posts
+from reelmine.sources.streams import number_bare_lines, parse_posts
 from reelmine.streaming.job import StreamJob
-from reelmine.streaming.tables import BatchTable, KeyedTable
+from reelmine.streaming.tables import BatchTable, KeyedTable, StateTable
 
 # The terms that each job tracks unless it is given others.
 SAMPLED_TERMS = ("games",)
 COUNTED_TERMS = ("#", "california")
 
+_IDS_PER_BATCH = 10**10
 _POST = "post_id BIGINT, body STRING, n_bytes BIGINT, hashtags ARRAY<STRING>"
 _TOP_HASHTAGS = "ARRAY<STRUCT<rank: INT, hashtag: STRING, n: BIGINT>>"
 
 
 class PostIngest(StreamJob):
-    """Parses ``line_id, raw_line`` rows of JSON into posts, and quarantines what is not one."""
+    """Parses ``line_id, raw_line`` rows of JSON into posts, and quarantines what is not one.
+
+    Bare lines get ids that ascend in their order of arrival, with a gap after every batch.
+    """
 
     default_interval = "1 second"
 
@@ -37,6 +41,9 @@ class PostIngest(StreamJob):
         return parse_posts(stream.where(r"raw_line RLIKE r'\S'"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        if "line_id" not in batch.columns:
+            line_id = F.col("line_no") + batch_id * _IDS_PER_BATCH
+            batch = number_bare_lines(batch).withColumn("line_id", line_id)
         nested = batch.where("post IS NOT NULL").select("line_id", "post.*")
         self.posts.append(batch_id, posts.flatten_posts(nested, "line_id"))
         self.quarantine.append(batch_id, batch.where("post IS NULL"))
@@ -65,7 +72,11 @@ class RunningStats(StreamJob):
         self.reports.append(batch_id, batch)
 
     def result(self) -> DataFrame:
-        return self.reports.read()
+        return self.reports.read().selectExpr(
+            "coalesce(max(n_seen), 0) AS n_seen",
+            "max(avg_bytes) AS avg_bytes",
+            "max(avg_chars) AS avg_chars",
+        )
 
 
 class HashtagCounts(StreamJob):
@@ -101,7 +112,7 @@ class PostSample(StreamJob):
     def __init__(
         self, spark: SparkSession, output: str, size: int = posts.SAMPLE_SIZE, seed: int = 0
     ):
-        self.samples = BatchTable(spark, f"{output}/samples", _POST)
+        self.samples = StateTable(spark, f"{output}/samples", _POST)
         self._size, self._seed = size, seed
 
     def transform(self, stream: DataFrame) -> DataFrame:

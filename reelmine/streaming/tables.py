@@ -2,20 +2,24 @@
 
 Every attempt at a batch is written to a new folder ``<table>/<batch>/<attempt>``, and counts once
 Spark has marked it ``_SUCCESS``. Readers take one finished attempt per batch. So an interrupted or
-repeated batch does no harm, and nothing is ever renamed, overwritten or deleted, which also makes
-the tables safe on object stores. A table has one writer at a time.
+repeated batch does no harm, and nothing is ever renamed or overwritten, which also makes the
+tables safe on object stores. A table has one writer at a time.
+
+A table of state removes its superseded batches, but only those that it wrote itself. The last few
+batches of an earlier run therefore stay.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmine.sources.filesystem import matching_paths
+from reelmine.sources.filesystem import OwnedFolder, matching_paths
 
 # A keyed table stores all of its rows in every batch whose number is a multiple of this.
 SNAPSHOT_INTERVAL = 16
@@ -29,15 +33,17 @@ class BatchTable:
         self._path = path.rstrip("/")
         self._schema = StructType.fromDDL(f"batch_id BIGINT, {schema}")
         self._columns = self._schema.names[1:]
+        self._last_written: int | None = None
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Stores a batch and returns its stored rows."""
-        if self._finished(str(batch_id + 1)):
+        if self.n_batches() > batch_id + 1:
             raise RuntimeError(
                 f"{self._path} is past batch {batch_id}; use its own restart folder."
             )
         folder = f"{self._path}/{batch_id}/{uuid.uuid4().hex}"
         rows.selectExpr(f"{batch_id}L AS batch_id", *self._columns).write.parquet(folder)
+        self._last_written = batch_id
         return self._load([folder]).drop("batch_id")
 
     def history(self) -> DataFrame:
@@ -45,13 +51,18 @@ class BatchTable:
         return self._load(self._finished("*").values())
 
     def n_batches(self) -> int:
-        """The number of stored batches, which is the id of the next."""
+        """The number of stored batches, which is the id of the next. A writer lists them only once."""
+        if self._last_written is not None:
+            return self._last_written + 1
         return max(self._finished("*"), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch, or of the last one before the given id."""
         before = self.n_batches() if before is None else before
-        return self._batches(range(max(before - 1, 0), before)).drop("batch_id")
+        return self._batches(self._state_before(before)).drop("batch_id")
+
+    def _state_before(self, batch_id: int) -> range:
+        return range(max(batch_id - 1, 0), batch_id)
 
     def _finished(self, batches: str) -> dict[int, str]:
         marks = matching_paths(self._spark, f"{self._path}/{batches}/*/_SUCCESS")
@@ -69,11 +80,25 @@ class BatchTable:
         return rows if folders else rows.limit(0)
 
 
-class KeyedTable(BatchTable):
-    """A table of one row per key, to which each batch writes only the rows it changes.
+class StateTable(BatchTable):
+    """A table whose every batch supersedes the one before."""
 
-    Batches older than the last full snapshot but one are never read again and may be expired.
-    """
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema)
+        self._own_folders: dict[int, OwnedFolder] = {}
+
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        with suppress(FileExistsError):
+            self._own_folders[batch_id] = OwnedFolder(self._spark, f"{self._path}/{batch_id}")
+        stored = super().append(batch_id, rows)
+        # This batch may yet be repeated, so what it was computed from has to stay.
+        for old in [old for old in self._own_folders if old < self._state_before(batch_id).start]:
+            self._own_folders.pop(old).remove()
+        return stored
+
+
+class KeyedTable(StateTable):
+    """State with one row per key, to which each batch writes only the rows it changes."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, *keys: str):
         super().__init__(spark, path, schema)
@@ -91,12 +116,15 @@ class KeyedTable(BatchTable):
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before the given batch; only for the keys in ``matching``."""
         before = self.n_batches() if before is None else before
-        batch_ids = range(max(before - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL, before)
+        batch_ids = self._state_before(before)
         rows = self._batches(batch_ids)
         if matching is not None:
             rows = rows.join(matching.select(*self._keys).distinct(), self._keys, "left_semi")
         return self._newest(rows) if len(batch_ids) > 1 else rows.drop("batch_id")
 
+    def _state_before(self, batch_id: int) -> range:
+        return range(max(batch_id - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL, batch_id)
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.expr(f"max_by(struct({', '.join(self._columns)}), batch_id) AS newest")
         return rows.groupBy(*self._keys).agg(newest).select("newest.*")

@@ -40,7 +40,7 @@ def test_exact_windows_cross_lines_but_not_feeds(lines, any_size):
     assert_rows(bits.sliding_counts(lines, 20), expected)
 
 
-@pytest.mark.parametrize("window", [1, 2, 7, 20, 32])
+@pytest.mark.parametrize("window", [1, 2, 7, 20, 32, 75])
 def test_estimates_equal_the_sequential_algorithm(lines, any_size, window):
     expected = positions(BITS, window)
     assert all(error is None or error <= 50 for *_, error in expected)
@@ -77,9 +77,9 @@ def test_accuracy_per_feed(lines):
     assert_rows(dgim.accuracy(lines, 20), expected)
 
 
-def test_a_window_longer_than_a_segment_is_refused(lines):
+def test_an_empty_window_is_refused(lines):
     with pytest.raises(ValueError):
-        bits.sliding_counts(lines, bits.SEGMENT_BITS + 1)
+        bits.sliding_counts(lines, 0)
 
 
 def test_long_window_summaries_are_dgim_buckets(lines):
@@ -97,3 +97,15 @@ def test_long_window_estimates_are_within_half(lines):
     for feed, window, n_bits, estimate in rows:
         actual = sum(BITS[feed][-window:])
         assert n_bits == len(BITS[feed]) and abs(estimate - actual) <= actual / 2
+
+
+def test_a_window_longer_than_a_segment(spark):
+    rng, window = random.Random(3), bits.SEGMENT_BITS + 4_000
+    given = [(1, number, " ".join(rng.choices("01", k=1_000))) for number in range(150)]
+    ones = [0, *accumulate(brute_force.feed_bits(given)[1])]
+    lines = frame(spark, given, schemas.BIT_LINES)
+    rows = dgim.line_estimates(lines, window).collect()
+    assert len(rows) == len(given) and all(row.error_pct <= 50 for row in rows)
+    assert all(row.actual == ones[row.seq] - ones[max(row.seq - window, 0)] for row in rows)
+    last = bits.count_runs(bits.last_window(bits.bit_runs(lines), window))
+    assert_rows(last, [(1, 149, window, ones[-1] - ones[-1 - window])])

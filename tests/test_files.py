@@ -136,12 +136,15 @@ def test_reports_are_in_numeric_order(itemsets, partition, tmp_path):
     assert written_text(tmp_path / "groups") == "[-4, 9, 10]\n[3]\n"
 
 
-def test_overlong_report_lines_continue(itemsets, partition, tmp_path, monkeypatch):
-    monkeypatch.setattr(writers, "ENTRIES_PER_LINE", 2)
+@pytest.mark.parametrize("part_entries", [1, 2])
+def test_a_list_is_one_line_whatever_the_part_size(
+    itemsets, partition, tmp_path, monkeypatch, part_entries
+):
+    monkeypatch.setattr(writers, "PART_ENTRIES", part_entries)
     writers.write_itemsets(itemsets, f"{tmp_path}/sets")
     writers.write_communities(partition, f"{tmp_path}/groups")
-    assert written_text(tmp_path / "sets") == "(-1), (9),\n(10)\n\n(9, 40), (10, 11)\n\n"
-    assert written_text(tmp_path / "groups") == "[-4, 9,\n10]\n[3]\n"
+    assert written_text(tmp_path / "sets") == "(-1), (9), (10)\n\n(9, 40), (10, 11)\n\n"
+    assert written_text(tmp_path / "groups") == "[-4, 9, 10]\n[3]\n"
     assert_rows(writers.format_communities(partition), [(-4, 3, "[-4, 9, 10]"), (3, 1, "[3]")])
     whole = [(1, 3, "(-1), (9), (10)"), (2, 2, "(9, 40), (10, 11)")]
     assert_rows(writers.format_itemsets(itemsets), whole)
@@ -164,6 +167,10 @@ def test_only_whole_json_objects_are_posts(spark):
         '{"post_id":5}}',
         '{"post_id":5} trailing',
         '{"post_id":5},{"post_id":6}',
+        '{"post_id":5}],"x":[1',
+        '{"post_id":6}],"complete":true} junk',
+        '{}],"posts":[{},{"post_id":7}',
+        '{"post_id":8},{}]} junk',
         '[{"post_id":5}]',
         "{'post_id':5}",
         "null",

@@ -13,7 +13,7 @@ from reelmine.operators.recommend.als import FactorModel
 from reelmine.sources import schemas, streams
 from reelmine.sources.replay import split_into_deliveries
 from reelmine.streaming import feeds, posts, ratings
-from reelmine.streaming.tables import BatchTable, KeyedTable
+from reelmine.streaming.tables import SNAPSHOT_INTERVAL, BatchTable, KeyedTable, StateTable
 from tests import brute_force
 from tests.helpers import arrow_table, assert_rows, frame, odd_bit_lines, odd_posts
 
@@ -99,6 +99,14 @@ def test_bits_are_numbered_across_batches(deliver):
     assert_rows(job.result(), expected)
 
 
+def test_late_and_repeated_lines_are_kept_and_counted(deliver):
+    deliveries = [[(1, 1, "1 1"), (1, 3, "0 1")], [(1, 2, "1 0"), (2, 2, "1")], [(1, 3, "0 1")] * 2]
+    job = deliver(feeds.BitTokens, schemas.BIT_LINES, deliveries)
+    assert job.result().count() == 5
+    assert_rows(job.skipped.history().where("line_no = 2"), [(1, 1, 2, "1 0")])
+    assert_rows(job.skipped_counts(), [(1, 1, 1), (2, 1, 2)])
+
+
 def test_buckets_alone_carry_a_feed_on(deliver, any_size):
     job = deliver(feeds.WindowBuckets, schemas.BIT_LINES, lines_in_order(), window=WINDOW)
     final = {feed: brute_force.dgim(bits, WINDOW)[-1][0] for feed, bits in BITS.items()}
@@ -168,6 +176,13 @@ def test_running_stats_count_every_delivery(deliver):
     assert job.reports.history().count() == 3
 
 
+def test_running_stats_of_an_empty_folder(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    stream = streams.read_post_stream(spark, f"{tmp_path}/inbox")
+    job = posts.RunningStats(spark, f"{tmp_path}/output")
+    assert_rows(job.catch_up(stream, f"{tmp_path}/restart"), [(0, None, None)])
+
+
 def test_hashtag_counts_and_their_leaders(deliver, any_size):
     job = deliver(posts.HashtagCounts, schemas.POSTS, [POSTS[:70], POSTS[70:71], POSTS[71:]])
     assert_rows(job.result(), Counter(tag for *_, tags in FLAT for tag in tags).items())
@@ -217,6 +232,29 @@ def test_a_table_refuses_the_wrong_restart_folder(spark, tmp_path):
         table.upsert(0, spark.range(3))
 
 
+def test_superseded_state_is_removed(spark, tmp_path):
+    table, n_folders = KeyedTable(spark, str(tmp_path), "id BIGINT, n INT", "id"), []
+    for batch_id in range(50):
+        changed = spark.range(batch_id % 7, batch_id % 7 + 1, numPartitions=1)
+        table.upsert(batch_id, changed.selectExpr("id", f"{batch_id} AS n"))
+        n_folders.append(len(list(tmp_path.iterdir())))
+    assert max(n_folders) <= SNAPSHOT_INTERVAL + 1
+
+    restarted = KeyedTable(spark, str(tmp_path), "id BIGINT, n INT", "id")
+    assert_rows(restarted.read(), [(n % 7, n) for n in range(43, 50)])
+    assert_rows(restarted.read(before=49), [(n % 7, n) for n in range(42, 49)])
+    with pytest.raises(RuntimeError, match="is past batch 0"):
+        restarted.upsert(0, restarted.read())
+
+
+def test_state_of_an_earlier_run_is_left_alone(spark, tmp_path):
+    StateTable(spark, str(tmp_path), "id BIGINT").append(0, spark.range(1))
+    table = StateTable(spark, str(tmp_path), "id BIGINT")
+    for batch_id in range(5):
+        table.append(batch_id, spark.range(batch_id))
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["0", "3", "4"]
+
+
 def test_deliveries_are_ordered_and_complete(spark):
     parts = split_into_deliveries(spark.range(2**60, 2**60 + 90_000, 1000), "id", 3)
     ids = [sorted(row.id for row in part.collect()) for part in parts]
