@@ -23,12 +23,15 @@ BATCH_JOBS = {
     "load-ratings": ingest.load_ratings,
     "load-tags": ingest.load_tags,
     "refresh-averages": ingest.refresh_averages,
+    "ingest-folder": ingest.ingest_folder,
     "frequent-sets": patterns.frequent_sets,
     "similar-movies": patterns.similar_movies,
     "all-similar-movies": patterns.all_similar_movies,
     "factor-model": recommenders.factor_model,
+    "fold-in": recommenders.fold_in,
     "user-based": recommenders.user_based,
     "item-based": recommenders.item_based,
+    "ranking-quality": recommenders.ranking_quality,
     "betweenness": communities.betweenness,
     "cut-communities": communities.cut_communities,
     "louvain-communities": communities.louvain_communities,
@@ -36,7 +39,6 @@ BATCH_JOBS = {
 
 _read_ratings = partial(streams.read_stream, schema=schemas.RATINGS)
 _read_requests = partial(streams.read_stream, schema=schemas.PAIRS)
-_read_post_lines = partial(streams.read_stream, schema=schemas.POST_LINES)
 STREAM_JOBS = {
     "stream-averages": (ratings.MovieAverages, _read_ratings),
     "stream-signatures": (ratings.MovieSignatures, _read_ratings),
@@ -45,7 +47,7 @@ STREAM_JOBS = {
     "stream-window": (feeds.WindowCounts, streams.read_bit_stream),
     "stream-buckets": (feeds.WindowBuckets, streams.read_bit_stream),
     "stream-late-window": (feeds.LateLineWindow, streams.read_bit_stream),
-    "stream-ingest": (posts.PostIngest, _read_post_lines),
+    "stream-ingest": (posts.PostIngest, streams.read_post_lines),
     "stream-stats": (posts.RunningStats, streams.read_post_stream),
     "stream-hashtags": (posts.HashtagCounts, streams.read_post_stream),
     "stream-sample": (posts.PostSample, streams.read_post_stream),
@@ -63,13 +65,17 @@ _PARAMETERS = {
     "tags_path": {"help": "tags, as Parquet or as CSV with a header"},
     "heldout_path": {"help": "user and movie pairs to keep out of training and to predict"},
     "lines_path": {"help": "Parquet table of file_id, line_no, raw_line"},
+    "folder": {"help": "folder of CSV files with a header, each named by a number"},
+    "training_path": {"help": "the ratings that the model was trained on"},
+    "delivered_path": {"help": "new ratings, as Parquet or as CSV with a header"},
     "model_path": {"help": "the model folder that factor-model wrote"},
     "output": {"help": "folder for the results; nothing in it is overwritten"},
-    "store": {"help": "folder that holds the totals from run to run"},
+    "store": {"help": "folder that holds the table from run to run"},
     "case": {"type": int, "choices": [1, 2], "help": "1: sets of movies; 2: groups of users"},
     "support": {"type": int, "help": "baskets that a frequent set needs"},
     "min_share": {"type": float, "help": "share of all baskets that it needs as well"},
     "method": {"choices": ["son", "apriori", "fpgrowth"], "help": "all give the same sets"},
+    "max_size": {"type": int, "help": "most items in a set"},
     "threshold": {"type": float, "help": "least Jaccard similarity"},
     "bands": {"type": int, "help": "bands per signature"},
     "rows": {"type": int, "help": "hashes per band"},

@@ -1,16 +1,20 @@
-"""Loading raw deliveries, held as ``file_id, line_no, raw_line`` tables, into typed tables."""
+"""Loading raw deliveries, as CSV files or ``file_id, line_no, raw_line`` rows, into tables."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.jobs.output import JobOutput, write_report
-from reelmine.operators.ratings import movie_totals
+from reelmine.operators.ratings import PAIR, movie_totals
 from reelmine.plans.skew import lookup_join
-from reelmine.plans.staging import stage_counted, write_table
+from reelmine.plans.staging import stage, stage_counted, write_table
 from reelmine.sources.lines import parse_ratings, parse_tags, well_formed, without_headers
-from reelmine.sources.readers import read_ratings
+from reelmine.sources.readers import read_numbered_files, read_ratings
+from reelmine.sources.schemas import RATINGS
 from reelmine.streaming.tables import KeyedTable
 
 
@@ -25,16 +29,50 @@ def load_tags(spark: SparkSession, lines_path: str, output: str) -> JobOutput:
 
 
 def _load(parsed: DataFrame, output: str) -> JobOutput:
+    return _sift(parsed, lambda sound: write_table(sound, f"{output}/table"), output)
+
+
+def _sift(parsed: DataFrame, store: Callable[[DataFrame], DataFrame], output: str) -> JobOutput:
+    """Stores the well-formed lines, and reports the number of the others from the same pass."""
     tally = Observation()
     counted = parsed.observe(
         tally, F.expr("count(*) AS n_lines"), F.expr("count(malformed_line) AS n_dropped")
     )
-    table = write_table(well_formed(counted), f"{output}/table")
+    table = store(well_formed(counted))
     figures = (f"{value}L AS {name}" for name, value in tally.get.items())
     report = parsed.sparkSession.range(1, numPartitions=1).selectExpr(*figures)
     return JobOutput(table, write_report(report, output))
 
 
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    """The latest time wins, null being oldest; then the higher file, then the higher rating."""
+    newest = F.expr("max(struct(rated_at, file_id, rating)) AS newest")
+    complete = versions.where(" AND ".join(f"{name} IS NOT NULL" for name in (*PAIR, "rating")))
+    return complete.groupBy(*PAIR).agg(newest).select(*PAIR, "newest.*")
+
+
+def ingest_folder(
+    spark: SparkSession, folder: str, store: str, ratings_path: str | None = None
+) -> JobOutput:
+    """Merges a folder of CSV files into a stored table of each user's latest rating of each movie.
+
+    The first run starts from the history at ``ratings_path``, a Parquet table, if there is one. The
+    order of files and lines does not matter, and loading a file again changes nothing. Each run
+    reports its non-blank and its malformed lines under ``loads``.
+    """
+    table = KeyedTable(spark, f"{store}/ratings", f"{RATINGS}, file_id BIGINT", *PAIR)
+    version = table.n_batches()
+    parsed = parse_ratings(read_numbered_files(spark, folder))
+    loaded = _sift(parsed, stage, f"{store}/loads/{version}/{uuid.uuid4().hex}")
+    if version == 0 and ratings_path:
+        known = spark.read.schema(RATINGS).parquet(ratings_path)
+    else:
+        known = table.read(version, matching=loaded.rows)
+    versions = loaded.rows.unionByName(known, allowMissingColumns=True)
+    table.upsert(version, _latest_versions(versions))
+    return JobOutput(table.read(), loaded.report)
+
+
 class AverageStore:
     """Per-movie rating totals that deliveries are merged into, each file exactly once.
 

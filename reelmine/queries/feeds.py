@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.operators.feeds import bits, dgim, histogram
+from reelmine.plans.staging import tidy
 from reelmine.sources.readers import read_table
 
 LONG_WINDOWS = (100, 10_000, 1_000_000)
@@ -18,6 +19,7 @@ TOKENS_CTE = """tokens AS (
                 FROM bit_lines)))"""
 
 
+@tidy
 def sliding_window_ones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ones among the last 1,000 bits, at every position of every feed."""
     return bits.sliding_counts(read_table(spark, data_dir, "bit_lines"))
@@ -30,21 +32,25 @@ SELECT feed_id, seq,
 FROM tokens"""
 
 
+@tidy
 def dgim_position_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DGIM estimate, the exact count and the error after every single bit of every feed."""
     return dgim.position_estimates(read_table(spark, data_dir, "bit_lines"))
 
 
+@tidy
 def dgim_line_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DGIM estimate, the exact count and the error after every line of every feed."""
     return dgim.line_estimates(read_table(spark, data_dir, "bit_lines"))
 
 
+@tidy
 def dgim_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and worst error of the DGIM estimate over all positions of each feed."""
     return dgim.accuracy(read_table(spark, data_dir, "bit_lines"))
 
 
+@tidy
 def long_window_ones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ones in each feed's last hundred, ten thousand and million bits, from 40 buckets."""
     return histogram.window_estimates(read_table(spark, data_dir, "bit_lines"), LONG_WINDOWS)

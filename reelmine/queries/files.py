@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.jobs import averages, ingest
 from reelmine.operators.ratings import tag_averages
-from reelmine.plans.staging import scratch_path
+from reelmine.plans.staging import scratch_path, tidy
 from reelmine.queries.common import link_weights, name_pair
 from reelmine.sources import lines
 from reelmine.sources.readers import read_pair_scores, read_table, table_path
@@ -58,6 +58,7 @@ def _records(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return lines.without_headers(read_table(spark, data_dir, table))
 
 
+@tidy
 def ratings_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the well-formed rating lines as a typed table and reports how many were dropped."""
     output = scratch_path(spark, "ratings")
@@ -67,6 +68,7 @@ def ratings_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 RATINGS_CSV_LOAD_SQL = f"WITH {RATING_LINES_CTE} SELECT * FROM loaded_ratings"
 
 
+@tidy
 def ratings_csv_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating line with its readable fields, and its raw text if it needs repair."""
     return lines.parse_ratings(_records(spark, data_dir, "rating_lines"))
@@ -75,6 +77,7 @@ def ratings_csv_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
 RATINGS_CSV_PERMISSIVE_SQL = f"WITH {RATING_LINES_CTE} SELECT * FROM parsed_ratings"
 
 
+@tidy
 def tags_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the well-formed tag lines as a typed table and reports how many were dropped."""
     output = scratch_path(spark, "tags")
@@ -84,6 +87,7 @@ def tags_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 TAGS_CSV_LOAD_SQL = f"WITH {TAG_LINES_CTE} SELECT * FROM loaded_tags"
 
 
+@tidy
 def interactions_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """User, movie and optional rating by position, as the mining jobs read CSV."""
     return lines.parse_interactions(_records(spark, data_dir, "rating_lines"))
@@ -95,6 +99,7 @@ SELECT file_id, line_no, user_id, movie_id, rating FROM parsed_ratings
 WHERE user_id IS NOT NULL AND movie_id IS NOT NULL"""
 
 
+@tidy
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of each column of each rating file, to spot files off the schema."""
     return lines.infer_column_types(_records(spark, data_dir, "rating_lines"))
@@ -114,6 +119,7 @@ FROM (SELECT file_id, unnest([1, 2, 3, 4]) AS position, unnest(f) AS text
 GROUP BY file_id, position"""
 
 
+@tidy
 def tag_averages_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean rating per tag straight from raw lines, also written as ordered CSV."""
     ratings = lines.well_formed(lines.parse_ratings(_records(spark, data_dir, "rating_lines")))
@@ -129,6 +135,7 @@ FROM loaded_tags JOIN loaded_ratings USING (movie_id)
 WHERE tag IS NOT NULL AND rating IS NOT NULL GROUP BY ALL"""
 
 
+@tidy
 def movie_averages_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores per-movie totals of the rating history, then merges the delivered files in."""
     inputs = table_path(data_dir, "ratings"), table_path(data_dir, "rating_lines")
@@ -142,6 +149,7 @@ FROM (SELECT * FROM loaded_ratings UNION ALL BY NAME SELECT * FROM ratings)
 WHERE movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY ALL"""
 
 
+@tidy
 def movie_weights_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves one weight per linked pair of movies as text, and loads it again."""
     path = scratch_path(spark, "weights")

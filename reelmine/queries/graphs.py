@@ -10,7 +10,7 @@ from reelmine.operators.graph import betweenness, components, cuts, louvain, par
 from reelmine.operators.graph.components import Graph
 from reelmine.operators.ratings import average_repeats
 from reelmine.operators.similarity.overlap import cooccurrence_graph
-from reelmine.plans.staging import scratch_path, stage, write_table
+from reelmine.plans.staging import scratch_path, stage, tidy, write_table
 from reelmine.queries.common import PAIRS_CTE, RATED_CTE, movie_sets, name_pair, user_sets
 from reelmine.sources.readers import read_table, table_path
 from reelmine.sources.writers import format_communities, write_communities
@@ -101,6 +101,7 @@ def _with_levels(graph: Graph) -> Graph:
     return cuts.with_levels(graph, betweenness.edge_betweenness(graph))
 
 
+@tidy
 def corating_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the links between users who rated nine or more of the same movies."""
     edges = name_pair(_user_edges(spark, data_dir), "user")
@@ -110,6 +111,7 @@ def corating_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 CORATING_GRAPH_SQL = f"{USER_GRAPH_CTE} SELECT a AS user_a, b AS user_b, n_common FROM edges"
 
 
+@tidy
 def movie_cooccurrence_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the links between movies that nine or more of the same users rated."""
     edges = name_pair(_movie_edges(spark, data_dir), "movie")
@@ -120,6 +122,7 @@ MOVIE_COOCCURRENCE_GRAPH_SQL = f"""{_graph_cte("movie_id", "user_id")}
 SELECT a AS movie_a, b AS movie_b, n_common FROM edges"""
 
 
+@tidy
 def user_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of links of every linked user."""
     return partitions.degrees(_user_edges(spark, data_dir)).toDF("user_id", "degree")
@@ -128,6 +131,7 @@ def user_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_DEGREES_SQL = f"{USER_GRAPH_CTE} SELECT vertex AS user_id, degree FROM degrees"
 
 
+@tidy
 def user_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every linked user's connected component and its size."""
     sized = components.with_component_sizes(_user_components(spark, data_dir))
@@ -137,6 +141,7 @@ def user_components(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_COMPONENTS_SQL = f"{COMPONENTS_CTE} SELECT vertex AS user_id, component, size FROM components"
 
 
+@tidy
 def community_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the member list of each component of the user graph, and returns the lines."""
     partition = stage(_user_components(spark, data_dir).toDF("vertex", "community"))
@@ -149,6 +154,7 @@ SELECT component AS community, size, '[' || string_agg(vertex, ', ' ORDER BY ver
 FROM components GROUP BY component, size"""
 
 
+@tidy
 def movie_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The components of the editors' links once those weaker than 0.25 are removed."""
     links = read_table(spark, data_dir, "movie_links").selectExpr(
@@ -170,6 +176,7 @@ reach(root, vertex) AS (
 SELECT vertex AS movie_id, min(root) AS component, count(*) AS size FROM reach GROUP BY ALL"""
 
 
+@tidy
 def graph_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the user graph thins and falls apart as a link needs more shared movies."""
     edges = stage(cooccurrence_graph(user_sets(spark, data_dir), min(SHARED_MOVIE_THRESHOLDS)))
@@ -191,6 +198,7 @@ SELECT min_common, count(vertex) AS n_users,
 FROM thresholds LEFT JOIN members USING (min_common) GROUP BY min_common"""
 
 
+@tidy
 def shortest_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's distance, path count and parents from their component's best connected user."""
     graph = _user_graph(spark, data_dir)
@@ -209,6 +217,7 @@ SELECT x.vertex AS user_id, x.root, x.depth, x.n_paths,
 FROM tree x JOIN arcs USING (vertex) JOIN tree y ON y.vertex = other GROUP BY 1, 2, 3, 4"""
 
 
+@tidy
 def edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact betweenness of every link between users, also written as text."""
     output = scratch_path(spark, "betweenness")
@@ -218,18 +227,21 @@ def edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 EDGE_BETWEENNESS_SQL = f"{BETWEENNESS_CTE} SELECT a AS user_a, b AS user_b, betweenness FROM scores"
 
 
+@tidy
 def sampled_edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """`edge_betweenness` estimated from at most 100 roots per component."""
     estimates = betweenness.sampled_betweenness(_user_graph(spark, data_dir))
     return estimates.toDF("user_a", "user_b", "estimate")
 
 
+@tidy
 def rooted_movie_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The betweenness of every link between movies, estimated from 32 roots."""
     graph = Graph.of(_movie_edges(spark, data_dir).select("a", "b"))
     return name_pair(betweenness.rooted_betweenness(graph, MOVIE_ROOTS), "movie")
 
 
+@tidy
 def betweenness_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """User communities from the best cut of central links, written as text with a report."""
     output = scratch_path(spark, "communities")
@@ -239,6 +251,7 @@ def betweenness_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 BETWEENNESS_COMMUNITIES_SQL = f"{CUTS_CTE} SELECT vertex AS user_id, community FROM best_cut"
 
 
+@tidy
 def betweenness_cut_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities and modularity at every step of removing the most central links."""
     return cuts.cut_profile(_with_levels(_user_graph(spark, data_dir)))
@@ -253,6 +266,7 @@ SELECT step, cut AS level,
 FROM profile"""
 
 
+@tidy
 def community_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of links inside and between the `betweenness_communities`."""
     graph = _user_graph(spark, data_dir)
@@ -266,6 +280,7 @@ SELECT least(x.community, y.community) AS community_a,
 FROM edges JOIN best_cut x ON x.vertex = a JOIN best_cut y ON y.vertex = b GROUP BY ALL"""
 
 
+@tidy
 def community_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five movies that most members rated, for each of the `betweenness_communities`."""
     partition = stage(cuts.best_cut(_with_levels(_user_graph(spark, data_dir))))
@@ -280,6 +295,7 @@ SELECT community,
 FROM best_cut JOIN rated ON user_id = vertex GROUP BY community, movie_id QUALIFY rank <= 5"""
 
 
+@tidy
 def tag_group_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether users with the same favourite tag cluster in the user graph."""
     edges = stage(_user_edges(spark, data_dir))
@@ -309,17 +325,20 @@ SELECT count(*) AS n_communities, coalesce(sum(degree) // 2, 0)::BIGINT AS n_edg
 FROM totals"""
 
 
+@tidy
 def louvain_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """User communities by Louvain optimisation, written as text with a report."""
     output = scratch_path(spark, "communities")
     return communities.louvain_communities(spark, table_path(data_dir, "ratings"), output).rows
 
 
+@tidy
 def louvain_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's community at each Louvain level, with that level's size and modularity."""
     return louvain.hierarchy(_user_graph(spark, data_dir)).withColumnRenamed("vertex", "user_id")
 
 
+@tidy
 def louvain_movie_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores movie communities, with links weighted by shared users, and reports the modularity."""
     graph, output = Graph.of(_movie_edges(spark, data_dir)), scratch_path(spark, "communities")
@@ -328,6 +347,7 @@ def louvain_movie_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition.withColumnRenamed("vertex", "movie_id")
 
 
+@tidy
 def community_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and modularity of the components, the best cut and the Louvain communities."""
     graph = _user_graph(spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.operators import posts
+from reelmine.plans.staging import tidy
 from reelmine.sources.readers import read_table
 
 FLAT_POSTS_CTE = """flat AS (
@@ -23,6 +24,7 @@ def _flat_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.flatten_posts(read_table(spark, data_dir, "posts"))
 
 
+@tidy
 def post_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct post's whole text, its lengths and its hashtags."""
     return _flat_posts(spark, data_dir).distinct()
@@ -31,6 +33,7 @@ def post_features(spark: SparkSession, data_dir: str) -> DataFrame:
 POST_FEATURES_SQL = f"WITH {FLAT_POSTS_CTE} SELECT DISTINCT ON (post_id) * FROM flat"
 
 
+@tidy
 def tracked_term_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that mention a tracked term, with the terms they mention."""
     terms = read_table(spark, data_dir, "tracked_terms")
@@ -42,6 +45,7 @@ WITH {MATCHES_CTE}
 SELECT post_id, list(DISTINCT term ORDER BY term) AS terms FROM matches GROUP BY post_id"""
 
 
+@tidy
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hashtags with the most occurrences."""
     return posts.leading_hashtags(posts.hashtag_counts(_flat_posts(spark, data_dir)))
@@ -57,6 +61,7 @@ FROM (SELECT unnest(hashtags) AS hashtag FROM {table}) GROUP BY hashtag QUALIFY
 TOP_HASHTAGS_SQL = f"WITH {FLAT_POSTS_CTE} {leading_hashtags_sql('flat')}"
 
 
+@tidy
 def term_sample_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each tracked term, the mean length and leading hashtags of 100 sampled posts."""
     terms = read_table(spark, data_dir, "tracked_terms")
@@ -79,6 +84,7 @@ JOIN (SELECT term, avg(n_bytes) AS avg_length FROM drawn GROUP BY term) USING (t
 LEFT JOIN leaders USING (term)"""
 
 
+@tidy
 def sampled_hashtag_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashtags on at least 1% of a sample of 10,000 posts, with that share."""
     return posts.estimate_hashtag_shares(_flat_posts(spark, data_dir))

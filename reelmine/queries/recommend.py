@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.functions.ratings import DECIMALS
-from reelmine.jobs import recommenders
+from reelmine.jobs import ingest, recommenders
 from reelmine.jobs.output import JobOutput
 from reelmine.operators.ratings import PAIR, HoldOut, average_repeats
 from reelmine.operators.recommend import als, evaluation, item_based, user_based
 from reelmine.operators.recommend.evaluation import FACTOR_MODEL_BASELINE, NEIGHBOURHOOD_BASELINE
 from reelmine.operators.recommend.top_movies import recommend_top_movies
 from reelmine.plans.concurrency import concurrently
-from reelmine.plans.staging import scratch_path, stage, write_table
+from reelmine.plans.staging import scratch_path, stage, tidy, write_table
 from reelmine.queries.common import RATED_CTE, TRAINING_CTE, link_weights, name_pair
 from reelmine.queries.files import MOVIE_WEIGHTS_FILE_SQL
 from reelmine.queries.similarity import audiences_cte
@@ -105,8 +105,7 @@ def _by_users(split: HoldOut) -> DataFrame:
 
 
 def _by_movies(split: HoldOut) -> DataFrame:
-    weights = stage(item_based.audience_weights(split.training))
-    return item_based.predict_item_based(split.training, split.requested, weights)
+    return item_based.AudienceModel.of(split.training).predict(split.requested)
 
 
 def _by_factors(split: HoldOut) -> DataFrame:
@@ -119,6 +118,7 @@ def _report(split: HoldOut, predict: Callable[[HoldOut], DataFrame], baseline: d
     return evaluation.error_report(split.requested, errors, baseline)
 
 
+@tidy
 def heldout_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many held-out pairs a model can score, and how many have a new user or movie."""
     split = _hold_out(spark, data_dir)
@@ -137,6 +137,7 @@ FROM (VALUES ('known', true, true), ('new_user', false, true), ('new_movie', tru
 LEFT JOIN marked USING (has_user, has_movie) GROUP BY status"""
 
 
+@tidy
 def user_pearson_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the rating correlation of all users who share nine or more movies."""
     weights = name_pair(user_based.pearson_similarity(_rated(spark, data_dir)), "user")
@@ -151,6 +152,7 @@ FROM rated x JOIN rated y USING (movie_id) WHERE x.user_id < y.user_id
 GROUP BY 1, 2 HAVING count(*) >= 9"""
 
 
+@tidy
 def user_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ratings predicted from correlated users, written as text with an error report."""
     return _run(recommenders.user_based, spark, data_dir)
@@ -159,6 +161,7 @@ def user_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_BASED_PREDICTIONS_SQL = _user_based_sql(_PEARSON, min_common=1)
 
 
+@tidy
 def user_based_stored_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the weights of users who share nine training movies, and predicts from those alone."""
     split = _hold_out(spark, data_dir)
@@ -170,6 +173,7 @@ def user_based_stored_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_BASED_STORED_WEIGHTS_SQL = _user_based_sql(f"round({_PEARSON}, 9)", min_common=9)
 
 
+@tidy
 def user_based_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error buckets, RMSE and coverage of `user_based_predictions` against the baseline."""
     return _report(_hold_out(spark, data_dir), _by_users, NEIGHBOURHOOD_BASELINE)
@@ -178,6 +182,7 @@ def user_based_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_BASED_ERROR_REPORT_SQL = _error_report_sql(USER_BASED_PREDICTIONS_SQL)
 
 
+@tidy
 def item_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ratings predicted from saved movie weights, written as text with an error report."""
     return _run(recommenders.item_based, spark, data_dir)
@@ -190,6 +195,7 @@ SELECT user_id, movie_id, least(coalesce(value, 0), 5) AS prediction
 FROM requested LEFT JOIN weighted USING (user_id, movie_id)"""
 
 
+@tidy
 def item_based_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error buckets, RMSE and coverage of `item_based_predictions` against the baseline."""
     return _report(_hold_out(spark, data_dir), _by_movies, NEIGHBOURHOOD_BASELINE)
@@ -198,13 +204,12 @@ def item_based_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 ITEM_BASED_ERROR_REPORT_SQL = _error_report_sql(ITEM_BASED_PREDICTIONS_SQL)
 
 
+@tidy
 def item_based_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions from exact movie weights, else the user's mean, beside the true ratings."""
     split = _hold_out(spark, data_dir)
-    weights = stage(item_based.audience_weights(split.training, exact=True))
-    predictions = item_based.predict_item_based(
-        split.training, split.requested, weights, fallback="user_mean"
-    )
+    model = item_based.AudienceModel.of(split.training, exact=True)
+    predictions = model.predict(split.requested, fallback="user_mean")
     errors = evaluation.prediction_errors(predictions, split.actual)
     return errors.select(*PAIR, "rating", "prediction", "error")
 
@@ -217,6 +222,7 @@ SELECT user_id, movie_id, rating, least(coalesce(value, mean), 5) AS prediction,
 FROM fallback JOIN rated USING (user_id, movie_id) LEFT JOIN weighted USING (user_id, movie_id)"""
 
 
+@tidy
 def item_based_given_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ratings predicted from the editors' weights, before and after clamping."""
     split, weights = _hold_out(spark, data_dir), stage(link_weights(spark, data_dir))
@@ -232,11 +238,10 @@ SELECT user_id, movie_id, round(value, 9) AS raw_prediction,
 FROM requested LEFT JOIN weighted USING (user_id, movie_id)"""
 
 
+@tidy
 def item_based_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores each user's ten best unseen movies among those similar to their own."""
-    rated = _rated(spark, data_dir)
-    weights = stage(item_based.audience_weights(rated, exact=True))
-    recommended = item_based.recommend_item_based(rated, weights)
+    recommended = item_based.AudienceModel.of(_rated(spark, data_dir), exact=True).recommend()
     return write_table(recommended, scratch_path(spark, "recommendations"))
 
 
@@ -249,27 +254,73 @@ SELECT user_id, row_number() OVER (
 FROM weighted ANTI JOIN rated USING (user_id, movie_id) QUALIFY rank <= 10"""
 
 
+@tidy
+def recommendation_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well item-based and most-popular top tens find each user's held-out movies."""
+    return _run(recommenders.ranking_quality, spark, data_dir)
+
+
+RECOMMENDATION_RANKING_QUALITY_SQL = f"""
+WITH {TRAINING_CTE}, {audiences_cte("training")},
+{_weighted_means_cte("training_similar", "similarity")},
+relevant AS (
+    SELECT user_id, movie_id, count(*) OVER (PARTITION BY user_id) AS r
+    FROM requested JOIN rated USING (user_id, movie_id)
+    WHERE user_id IN (SELECT user_id FROM training)),
+judged AS (SELECT DISTINCT user_id FROM relevant),
+chart AS (SELECT movie_id, count(*) AS value FROM training GROUP BY ALL),
+lists AS (
+    SELECT *, row_number() OVER (
+               PARTITION BY method, user_id ORDER BY round(value, 9) DESC, movie_id) AS rank
+    FROM (SELECT 'item_based' AS method, * FROM weighted SEMI JOIN judged USING (user_id)
+          UNION ALL SELECT 'popular', * FROM judged, chart)
+    ANTI JOIN training USING (user_id, movie_id) QUALIFY rank <= 10)
+SELECT method, (SELECT count(*) FROM judged) AS n_users, count(r) AS n_hits,
+       count(DISTINCT movie_id) AS n_movies, n_hits / 10 / nullif(n_users, 0) AS precision,
+       coalesce(sum(1 / r), 0) / nullif(n_users, 0) AS recall,
+       coalesce(sum(1 / log2(rank + 1) / list_sum([1 / log2(n + 2) FOR n IN range(least(r, 10))]))
+                FILTER (WHERE r > 0), 0) / nullif(n_users, 0) AS ndcg
+FROM (VALUES ('item_based'), ('popular')) methods(method)
+LEFT JOIN lists USING (method) LEFT JOIN relevant USING (user_id, movie_id) GROUP BY method"""
+
+
+@tidy
 def als_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ratings predicted by the factor model, written as text with an error report."""
     return _run(recommenders.factor_model, spark, data_dir)
 
 
+@tidy
 def als_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error buckets, RMSE and coverage of `als_predictions` against the baseline."""
     return _report(_hold_out(spark, data_dir), _by_factors, FACTOR_MODEL_BASELINE)
 
 
+@tidy
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains and saves the factor model, and returns its vectors as loaded again."""
     return als.fit(_hold_out(spark, data_dir).training).save(scratch_path(spark, "model")).vectors
 
 
+@tidy
+def als_user_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saves the factor model, then folds the ratings of the delivered files into it."""
+    folder, heldout = scratch_path(spark, "fold-in"), table_path(data_dir, "heldout_pairs")
+    training = write_table(_hold_out(spark, data_dir).training, f"{folder}/training")
+    als.fit(training).save(f"{folder}/model")
+    ingest.load_ratings(spark, table_path(data_dir, "rating_lines"), f"{folder}/delivered")
+    paths = (f"{folder}/{name}" for name in ("model", "training", "delivered/table", "updated"))
+    return recommenders.fold_in(spark, *paths, heldout).rows
+
+
+@tidy
 def als_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of the factor model under six settings, with the best one marked."""
     split = _hold_out(spark, data_dir)
     return als.sweep(split.training, split.actual, SWEEP_GRID)
 
 
+@tidy
 def als_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves a factor model of all ratings and stores each user's ten best unseen movies."""
     rated, output = _rated(spark, data_dir), scratch_path(spark, "recommendations")
@@ -277,6 +328,7 @@ def als_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(recommend_top_movies(model, rated), f"{output}/table")
 
 
+@tidy
 def recommender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RMSE of the three recommenders and of a constant guess on the same held-out ratings."""
     split = _hold_out(spark, data_dir)

@@ -12,7 +12,7 @@ from reelmine.operators.similarity import banding, jaccard, minhash, overlap
 from reelmine.operators.similarity.copies import Copies
 from reelmine.operators.similarity.nearest import nearest_sets
 from reelmine.plans.concurrency import concurrently
-from reelmine.plans.staging import scratch_path, stage, write_table
+from reelmine.plans.staging import scratch_path, stage, tidy, write_table
 from reelmine.queries.common import (
     PAIRS_CTE,
     TRAINING_CTE,
@@ -83,12 +83,14 @@ def _count_similar(audiences: SetTable, copies: Copies) -> DataFrame:
     return copies.count_pairs(overlap.jaccard_pairs(copies.representatives(audiences)), audiences)
 
 
+@tidy
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies that share half their audience, found by MinHash, verified and written as text."""
     output = scratch_path(spark, "similar-movies")
     return patterns.similar_movies(spark, table_path(data_dir, "ratings"), output).rows
 
 
+@tidy
 def exact_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of movies that share half their audience, also written as a ground-truth CSV."""
     output = scratch_path(spark, "ground-truth")
@@ -98,6 +100,7 @@ def exact_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 EXACT_SIMILAR_MOVIES_SQL = f"WITH {AUDIENCES_CTE} SELECT * FROM pairs_similar"
 
 
+@tidy
 def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores a twelve-value MinHash signature of every movie's audience."""
     signatures = _signatures(spark, data_dir).selectExpr("set_id AS movie_id", "signature")
@@ -109,6 +112,7 @@ WITH {AUDIENCES_CTE}
 SELECT movie_id, list(value ORDER BY place) AS signature FROM pairs_hashes GROUP BY ALL"""
 
 
+@tidy
 def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of movies whose signatures agree in one of six bands, before any verification."""
     candidates = minhash.lsh_candidates(_signatures(spark, data_dir))
@@ -119,6 +123,7 @@ LSH_CANDIDATE_PAIRS_SQL = f"""
 WITH {AUDIENCES_CTE} SELECT movie_a, movie_b, n_bands FROM pairs_candidates WHERE bands = 6"""
 
 
+@tidy
 def lsh_band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates made and similar pairs found when signatures are cut into 12, 6, 4 or 3 bands."""
     audiences = movie_sets(spark, data_dir)
@@ -138,6 +143,7 @@ FROM (SELECT unnest({list(BAND_COUNTS)}) AS bands) LEFT JOIN pairs_candidates US
 LEFT JOIN pairs_similar USING (movie_a, movie_b) GROUP BY bands"""
 
 
+@tidy
 def linked_movie_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact audience overlap of every pair of movies that editors linked."""
     scored = jaccard.score_pairs(linked_movies(spark, data_dir), movie_sets(spark, data_dir))
@@ -154,6 +160,7 @@ SELECT *, n_common / nullif(n_a + n_b - n_common, 0) AS similarity FROM (
     LEFT JOIN pairs_sizes y ON y.movie_id = movie_b)"""
 
 
+@tidy
 def estimated_link_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience overlap of linked movies, estimated from 256 hashes per movie."""
     estimates = minhash.estimate_jaccard(
@@ -162,6 +169,7 @@ def estimated_link_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_pair(estimates, "movie")
 
 
+@tidy
 def lsh_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the similar movies found in training match the exact ones of all ratings."""
     training = training_set(
@@ -187,6 +195,7 @@ WITH {AUDIENCES_CTE}, {TRAINING_CTE}, {audiences_cte("training")}
 {_precision_recall_sql("training_found", "pairs_similar")}"""
 
 
+@tidy
 def link_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well audience similarity recovers the links that editors made."""
     audiences = movie_sets(spark, data_dir)
@@ -199,6 +208,7 @@ LINK_PRECISION_RECALL_SQL = f"""
 WITH {AUDIENCES_CTE}, {LINKS_CTE} {_precision_recall_sql("pairs_similar", "links")}"""
 
 
+@tidy
 def nearest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every movie, the five with the most similar audience."""
     nearest = nearest_sets(movie_sets(spark, data_dir))
@@ -215,6 +225,7 @@ FROM (SELECT unnest([movie_a, movie_b]) AS movie_id, unnest([movie_b, movie_a])
 QUALIFY rank <= 5"""
 
 
+@tidy
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with 20 or more movies who share half of them.
 

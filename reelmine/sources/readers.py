@@ -44,6 +44,14 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, schema="raw_line STRING", header=True, sep="\r\r", quote="")
 
 
+def read_numbered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_csv_lines` with ``file_id``: the number that a file's name must end in, as ``7.csv``."""
+    name = "_metadata.file_name"
+    number = rf"try_cast(regexp_extract({name}, r'(^-\d+|\d+)(\.\w+)*$') AS BIGINT)"
+    file_id = f"coalesce({number}, raise_error(concat({name}, ' is not named by a number')))"
+    return read_csv_lines(spark, folder).selectExpr(f"{file_id} AS file_id", "raw_line")
+
+
 def _is_parquet(spark: SparkSession, path: str) -> bool:
     if _PARQUET_NAME.search(path):
         return True

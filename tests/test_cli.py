@@ -6,7 +6,8 @@ import json
 import pytest
 
 from reelmine import cli
-from reelmine.jobs.ingest import AverageStore
+from reelmine.jobs.ingest import AverageStore, ingest_folder
+from tests.brute_force import signature
 from tests.helpers import RATINGS, SIXTEEN_RATINGS, assert_rows, frame, written_text
 
 LINES = "file_id BIGINT, line_no BIGINT, raw_line STRING"
@@ -107,12 +108,72 @@ def test_loading_counts_dropped_lines(spark, run, tmp_path):
     assert_rows(spark.read.parquet(f"{output}/table"), [(1, 2, 1, 2, 3.0, 4)])
 
 
-def test_a_feed_of_json_posts(run, tmp_path, capsys):
-    # Made-up posts and a notice.
-    feed = [{"post_id": 1, "text": "Chess"}, {"post_id": 2, "text": "golf"}, {"limit": {}}]
-    (tmp_path / "feed.json").write_text("\n".join(map(json.dumps, feed)))
-    run("stream-stats {tmp}/feed.json {out} {tmp}/restart --format json --catch-up --terms chess")
-    assert "|1     |5.0      |5.0      |" in capsys.readouterr().out
+# Made-up posts, a notice and a cut-off line.
+POST_FEED = "\n".join(
+    [
+        json.dumps({"post_id": 1, "text": "Chess", "entities": {"hashtags": [{"text": "mate"}]}}),
+        json.dumps({"limit": {}}),
+        json.dumps({"post_id": 2, "text": "golf"}),
+        '{"post_id": 3, "te',
+    ]
+)
+BIT_FEED = "1 1 0\n1 0 1\n"
+RATING_FEED = "1,7,2.0,0\n2,7,5.0,0\n"
+# Each command's options and input, and rows that it has to print.
+STREAMS = [
+    ("stream-averages --format csv", RATING_FEED, ["7|2|3.5"]),
+    ("stream-signatures --format csv", RATING_FEED, [f"7|{signature({1, 2})}".replace(" ", "")]),
+    ("stream-bits --format text", BIT_FEED, ["0|3|0", "0|4|1", "0|6|1"]),
+    ("stream-window --format text --window 4", BIT_FEED, ["0|6|2|2"]),
+    ("stream-window --format text --window 100000", BIT_FEED, ["0|6|3|4"]),
+    ("stream-buckets --format text", BIT_FEED, ["0|2|2", "0|4|1", "0|6|1"]),
+    ("stream-late-window --format csv --window 3", "5,2,0 1\n5,1,0 1\n", ["5|2|3|2"]),
+    ("stream-ingest --format json", POST_FEED, ["1|1|Chess|5|[mate]", "3|2|golf|4|[]"]),
+    ("stream-ingest --format text", POST_FEED, ["1|1|Chess|5|[mate]", "3|2|golf|4|[]"]),
+    ("stream-stats --format json --terms chess", POST_FEED, ["1|5.0|5.0"]),
+    ("stream-hashtags --format json", POST_FEED, ["mate|1"]),
+    ("stream-sample --format json", POST_FEED, ["1|Chess", "2|golf"]),
+    ("stream-report --format json --terms chess golf", POST_FEED, ["1|mate|1|2|4.5"]),
+]
+
+
+@pytest.mark.parametrize("command, feed, rows", STREAMS, ids=[case[0] for case in STREAMS])
+def test_stream_commands_read_files(spark, run, tmp_path, capsys, command, feed, rows):
+    (tmp_path / "feed").write_text(feed)
+    name, options = command.split(" ", 1)
+    output = run(name + " {tmp}/feed {out} {tmp}/restart --catch-up " + options)
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert all(f"|{row}|" in printed for row in rows), printed
+    if name == "stream-ingest":
+        assert_rows(spark.read.parquet(f"{output}/quarantine/*/*").select("line_id"), [(2,), (4,)])
+
+
+def test_late_lines_need_their_numbers(run, tmp_path):
+    (tmp_path / "feed").write_text(BIT_FEED)
+    with pytest.raises(ValueError, match="line_no"):
+        run("stream-late-window {tmp}/feed {out} {tmp}/restart --catch-up --format text")
+
+
+def test_a_folder_of_files_is_merged_into_the_latest_ratings(spark, tmp_path):
+    history = [(1, 10, 1.0, 5), (1, 20, 1.0, 9), (2, 10, 1.0, None), (3, 10, None, 1)]
+    frame(spark, history, f"{RATINGS}, rated_at BIGINT").write.parquet(f"{tmp_path}/history")
+
+    def ingest(folder, files):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        for name, lines in files.items():
+            (tmp_path / folder / name).write_text("\n".join([HEADER, *lines]))
+        paths = (f"{tmp_path}/{name}" for name in (folder, "store", "history"))
+        return ingest_folder(spark, *paths)
+
+    first = {"7.csv": ["1,10,2,5", "1,20,2,8", "2,10,2,0", "made-up damage", HEADER], "8.csv": []}
+    latest = [(1, 10, 2.0, 5, 7), (1, 20, 1.0, 9, None), (2, 10, 2.0, 0, 7)]
+    loaded = ingest("monday", first)
+    assert_rows(loaded.rows, latest)
+    assert_rows(loaded.report, [(5, 2)])
+    second = {"ratings-9.csv": ["1,10,0.5,5", "1,10,1.5,5", "4,10,9,", ",10,3,1"]}
+    latest = [(1, 10, 1.5, 5, 9), *latest[1:], (4, 10, 9.0, None, 9)]
+    assert_rows(ingest("tuesday", second).rows, latest)
+    assert_rows(ingest("monday", first).rows, latest)
 
 
 def test_each_delivered_file_is_applied_once(spark, tmp_path):

@@ -141,6 +141,23 @@ def test_als_factors(result, known, error_of_the_mean):
     assert rmse(scores, known) < error_of_the_mean
 
 
+def test_als_user_fold_in(result, sql):
+    saved, training = by_pair(result("als_factors")), by_pair(result("training_set"))
+    heldout, delivered = set(sql("SELECT user_id, movie_id FROM heldout_pairs")), defaultdict(list)
+    for *_, user, movie, stars, _ in result("ratings_csv_load"):
+        usable = user is not None and ("movie", movie) in saved and 0.5 <= (stars or 0) <= 5
+        if usable and (user, movie) not in heldout:
+            delivered[user, movie].append(stars)
+    joined = training | {pair: statistics.fmean(stars) for pair, stars in delivered.items()}
+    rated = brute_force.by_user((*pair, stars) for pair, stars in joined.items())
+    expected = {key: (False, factors) for key, factors in saved.items()}
+    for user, _ in delivered:
+        movies = [saved["movie", movie] for movie in rated[user]]
+        expected["user", user] = True, brute_force.ridge(movies, rated[user].values(), 0.1)
+    assert delivered
+    assert_rows(result("als_user_fold_in"), [(*key, *rest) for key, rest in expected.items()])
+
+
 def test_als_parameter_sweep(result, error_of_the_mean):
     best, *others = sorted(result("als_parameter_sweep"), key=lambda row: row.rmse)
     assert best.is_best and best.rmse < error_of_the_mean and len(others) == 5
@@ -313,3 +330,19 @@ def test_stream_report_history(result, traces):
     assert last_report.n_seen == leaders[0].n_seen
     assert last_report.top_hashtags == [row.hashtag for row in leaders]
     assert all(latest[feed].n_seen == len(trace) for feed, trace in traces.items())
+
+
+def test_stream_delivery_windows(result, sql):
+    arrivals = defaultdict(list)
+    for delivery, *line in sql("SELECT delivery_no, feed_id, line_no, raw_line FROM bit_deliveries"):
+        arrivals[delivery, line[0]].append(tuple(line))
+    bits, last_line, expected = defaultdict(list), defaultdict(lambda: -math.inf), []
+    for (delivery, feed), lines in sorted(arrivals.items()):
+        fresh, counts = [line for line in lines if line[1] > last_line[feed]], (None, None, None)
+        if runs := brute_force.feed_lines(fresh)[feed]:
+            bits[feed] += [bit for _, run in runs for bit in run]
+            last_line[feed] = runs[-1][0]
+            counts = len(bits[feed]), *brute_force.dgim(bits[feed], 1000)[-1][1:]
+        if runs or fresh != lines:
+            expected.append((delivery, feed, *counts, len(lines) - len(fresh)))
+    assert_rows(result("stream_delivery_windows"), expected)

@@ -1,13 +1,15 @@
 import math
 import random
 import statistics
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from reelmine.operators.ratings import HoldOut
-from reelmine.operators.recommend import als, evaluation, item_based, user_based
+from reelmine.operators.recommend import als, evaluation, item_based, ranking, user_based
 from reelmine.operators.recommend.top_movies import recommend_top_movies
+from reelmine.plans.staging import stage
 from tests import brute_force
 from tests.helpers import (
     EXTREME_IDS,
@@ -19,6 +21,7 @@ from tests.helpers import (
     skewed_sets,
 )
 
+VECTORS = "kind STRING, id BIGINT, factors ARRAY<DOUBLE>"
 RNG = random.Random(8)
 TRAINING = [
     (user, movie, 3.0 if user == 2 else RNG.choice([0.5, 2.0, 10 / 3, 4.5, 5.0]))
@@ -99,6 +102,52 @@ def test_item_based_recommendations(training, weights, any_size):
     assert_rows(item_based.recommend_item_based(training, weights.where("weight > 0"), 3), expected)
 
 
+def test_equal_audiences_are_weighed_once(spark, any_size):
+    rng = random.Random(11)
+    audiences = [{1, 2, 3}] * 150 + [{2, 3, 4}] * 110 + [{1, 2, 3, 4, 5}, {3, 4}, {4, 5}, {6}]
+    rows = [(u, m, rng.choice([1.0, 2.5, 5.0])) for m, own in enumerate(audiences) for u in own]
+    users, movies = brute_force.by_user(rows), range(len(audiences) + 1)
+    overlaps = brute_force.overlaps(dict(enumerate(audiences)))
+    weights = {(a, b): weight for a, b, _, weight in overlaps if weight >= 0.5}
+    means = {
+        (user, movie): brute_force.weighted_mean(rated, weights, movie)
+        for user, rated in users.items()
+        for movie in movies
+        if movie not in rated
+    }
+    model = item_based.AudienceModel.of(stage(frame(spark, rows, RATINGS)), exact=True)
+    assert model.weights.count() == 4 and len(weights) > 30_000
+    expected = [(*pair, mean, mean or 0.0) for pair, mean in means.items()]
+    assert_rows(model.predict(frame(spark, means, PAIRS)), expected)
+    lists = []
+    for user in users:
+        best = sorted((-round(x, 9), movie) for (u, movie), x in means.items() if u == user and x)
+        lists += [(user, rank, movie, -x) for rank, (x, movie) in enumerate(best[:3], 1)]
+    assert_rows(model.recommend(3), lists)
+
+
+def test_popular_lists_skip_what_the_user_has_rated(spark, training, any_size):
+    audience = Counter(movie for _, movie, _ in TRAINING)
+    chart = sorted(audience, key=lambda movie: (-audience[movie], movie))
+    expected = [
+        (user, rank, movie)
+        for user in list(USERS)[1:]
+        for rank, movie in enumerate([movie for movie in chart if movie not in USERS[user]][:4], 1)
+    ]
+    users = stage(frame(spark, [(user,) for user in list(USERS)[1:]], "user_id BIGINT"))
+    assert_rows(ranking.recommend_popular(training, users, 4), expected)
+
+
+def test_list_quality_by_hand(spark):
+    lists = frame(spark, [(1, 10, 1), (1, 20, 2), (2, 10, 1)], f"{PAIRS}, rank INT")
+    relevant = [(1, 20, 3), (1, 30, 3), (1, 40, 3), (2, 10, 1), (3, 10, 1)]
+    relevant = frame(spark, relevant, f"{PAIRS}, n_relevant BIGINT")
+    second = 1 / math.log2(3)
+    expected = 3, 2, 2, (1 / 2 + 1 / 2) / 3, (1 / 3 + 1) / 3, (second / (1 + second) + 1) / 3
+    assert_rows(ranking.list_quality(lists, relevant, n_users=3, k=2), [expected])
+    assert_rows(ranking.list_quality(lists.limit(0), relevant, 0), [(0, 0, 0, None, None, None)])
+
+
 def test_error_report_has_every_bucket(spark):
     actual = frame(spark, [(1, movie, 5.0) for movie in range(4)], RATINGS)
     guesses = [(1, 0, 4.5), (1, 1, 4 + 1e-12), (1, 2, 6.5), (1, 3, -1.0), (1, 4, 3.0)]
@@ -155,6 +204,37 @@ def test_factors_recover_planted_tastes(spark, planted, any_size, tmp_path):
     assert model.predict(asked, keep_unknown=True).where("prediction IS NULL").count() == 1
 
 
+def test_one_seed_gives_one_model_at_any_size(planted, request):
+    training, settings = planted[0], als.Settings(3, 5, 0.05, seed=7)
+    first = als.fit(training, settings).vectors.collect()
+    request.getfixturevalue("beyond_limits")
+    assert_rows(als.fit(training.repartition(5), settings).vectors, first)
+
+    vectors = {(kind, name): np.array(factors) for kind, name, factors in first}
+    for user, rated in brute_force.by_user(training.collect()).items():
+        movies = [vectors["movie", movie] for movie in rated]
+        assert np.allclose(vectors["user", user], brute_force.ridge(movies, rated.values(), 0.05))
+
+
+def test_folding_in_solves_only_users_with_new_ratings(spark, any_size):
+    movies = {10: [1.0, 0.5], 20: [0.2, 2.0], 30: [1.5, 1.0]}
+    vectors = [("user", 1, [1.0, 1.0]), ("user", 2, [2.0, 2.0])]
+    vectors += [("movie", *movie) for movie in movies.items()]
+    model = als.FactorModel(frame(spark, vectors, VECTORS), 2)
+    training = frame(spark, [(1, 10, 1.0), (1, 20, 2.0), (2, 30, 3.0)], RATINGS)
+    unusable = [(2, 99, 3.0), (2, 10, 7.0), (2, 20, None), (None, 10, 3.0)]
+    delivered = frame(spark, [(1, 10, 4.0), (1, 10, 5.0), (3, 30, 2.0), *unusable], RATINGS)
+    expected = [
+        ("user", 1, True, brute_force.ridge([movies[10], movies[20]], [4.5, 2.0], 0.1)),
+        ("user", 3, True, brute_force.ridge([movies[30]], [2.0], 0.1)),
+        *((kind, name, False, factors) for kind, name, factors in vectors[1:]),
+    ]
+    for _ in range(2):
+        training = stage(als.join_delivery(model, training, delivered))
+        model = als.FactorModel(stage(als.fold_in(model, training).vectors), 2)
+        assert_rows(model.vectors, expected)
+
+
 def test_a_sweep_marks_the_best_setting(planted):
     rows = als.sweep(*planted, [als.Settings(2, 3, 2.0), als.Settings(2, 5, 0.01)])
     assert_rows(rows.drop("rmse"), [(1, 2, 3, 2.0, 700, False), (2, 2, 5, 0.01, 700, True)])
@@ -180,7 +260,5 @@ def test_top_movies_are_exact(spark, training, any_size):
         unseen = [m for m in movies if len(audiences[m]) >= 5 and m not in USERS[user]]
         best = sorted((-float(taste @ movies[movie]), movie) for movie in unseen)[:3]
         expected += [(user, rank, movie, -score) for rank, (score, movie) in enumerate(best, 1)]
-    model = als.FactorModel(
-        frame(spark, vectors, "kind STRING, id BIGINT, factors ARRAY<DOUBLE>"), 3
-    )
+    model = als.FactorModel(frame(spark, vectors, VECTORS), 3)
     assert_rows(recommend_top_movies(model, training, k=3, min_raters=5), expected)
