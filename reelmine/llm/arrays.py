@@ -42,13 +42,6 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[runs[:-1]], np.diff(runs)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one hash of unsigned 64-bit integers, with the constants of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 def from_binary(column: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The content of a string or binary column as values of ``dtype``, and the rows' offsets."""
     column = column.cast(pa.large_binary())

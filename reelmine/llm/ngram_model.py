@@ -28,15 +28,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine.llm.arrays import (
-    from_lists,
-    offsets_of,
-    row_numbers,
-    run_offsets,
-    scramble,
-    tally,
-    to_lists,
-)
+from reelmine.functions.hashing import scramble
+from reelmine.llm.arrays import from_lists, offsets_of, row_numbers, run_offsets, tally, to_lists
 from reelmine.llm.ngram_trie import BIGRAM_MASK, Trie, encode_trie, previous_words, trigram_keys
 from reelmine.llm.packets import PACKET, by_destination, pack, unpack
 from reelmine.llm.shared_files import map_words, write_words

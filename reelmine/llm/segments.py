@@ -16,7 +16,8 @@ from fractions import Fraction
 
 import numpy as np
 
-from reelmine.llm.arrays import offsets_of, ranges, row_numbers, scramble
+from reelmine.functions.hashing import scramble
+from reelmine.llm.arrays import offsets_of, ranges, row_numbers
 
 # The least ratio of a band's largest size to that of the band below.
 BAND_RATIO = Fraction(7, 5)

@@ -14,7 +14,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.llm.arrays import from_binary, offsets_of, ranges, scramble, to_binary
+from reelmine.functions.hashing import scramble
+from reelmine.llm.arrays import from_binary, offsets_of, ranges, to_binary
 
 # Text that a task works on at a time. A longer text is a chunk of its own and is never cut.
 CHUNK_BYTES = 3 << 20
