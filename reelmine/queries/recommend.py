@@ -275,13 +275,15 @@ lists AS (
     FROM (SELECT 'item_based' AS method, * FROM weighted SEMI JOIN judged USING (user_id)
           UNION ALL SELECT 'popular', * FROM judged, chart)
     ANTI JOIN training USING (user_id, movie_id) QUALIFY rank <= 10)
-SELECT method, (SELECT count(*) FROM judged) AS n_users, count(r) AS n_hits,
+SELECT method, n_users, count(r) AS n_hits,
        count(DISTINCT movie_id) AS n_movies, n_hits / 10 / nullif(n_users, 0) AS precision,
        coalesce(sum(1 / r), 0) / nullif(n_users, 0) AS recall,
        coalesce(sum(1 / log2(rank + 1) / list_sum([1 / log2(n + 2) FOR n IN range(least(r, 10))]))
                 FILTER (WHERE r > 0), 0) / nullif(n_users, 0) AS ndcg
 FROM (VALUES ('item_based'), ('popular')) methods(method)
-LEFT JOIN lists USING (method) LEFT JOIN relevant USING (user_id, movie_id) GROUP BY method"""
+CROSS JOIN (SELECT count(*) AS n_users FROM judged)
+LEFT JOIN lists USING (method) LEFT JOIN relevant USING (user_id, movie_id)
+GROUP BY method, n_users"""
 
 
 @tidy
