@@ -194,6 +194,12 @@ def _count_tokens(layout: PerWorker, chunk: pa.RecordBatch) -> dict:
     }
 
 
+def _add_replies(replies: pa.Table) -> pa.Table:
+    """Each text's gain, from the replies to one chunk: no more numbers than the chunk has tokens."""
+    parts = {"doc_id": pc.list_flatten(replies["doc_ids"]), "gain": pc.list_flatten(replies["gains"])}
+    return pa.table(parts).group_by("doc_id", use_threads=False).aggregate([("gain", "sum")])
+
+
 class NgramModel:
     """A model that `fit` has stored at ``path``."""
 
@@ -266,6 +272,7 @@ class NgramModel:
             runs = run_offsets(row_numbers(packets) << 32 | askers)
             own_runs = np.searchsorted(runs, packets)
             return columns | {
+                "sender": np.full(len(packets) - 1, chunk["sender"][0].as_py()),
                 "doc_ids": to_lists(chunk["doc_id"].take(askers[runs[:-1]]), own_runs),
                 "run_lengths": to_lists(np.diff(runs).astype(np.int32), own_runs),
             }
@@ -280,15 +287,19 @@ class NgramModel:
                     for shard, trie in tries.items():
                         own = np.flatnonzero(shards == shard)
                         gains[own] = trie.log_gains(keys[own], layout.get().log_unigrams)
-                    runs = offsets_of(from_lists(part["run_lengths"])[0])[:-1]
-                    sums = np.add.reduceat(np.rint(gains / _GAIN_UNIT).astype(np.int64), runs)
-                    yield pa.record_batch({"doc_id": part["doc_ids"].flatten(), "gain": sums})
-
-        packets = map_chunks(texts, ask, f"{PACKET}, doc_ids ARRAY<BIGINT>, run_lengths ARRAY<INT>")
+                    lengths, packets = from_lists(part["run_lengths"])
+                    units = np.rint(gains / _GAIN_UNIT).astype(np.int64)
+                    sums = to_lists(np.add.reduceat(units, offsets_of(lengths)[:-1]), packets)
+                    yield part.select(["sender", "doc_ids"]).append_column("gains", sums)
+
+        returning = "sender BIGINT, doc_ids ARRAY<BIGINT>"
+        senders = texts.withColumn("sender", F.monotonically_increasing_id())
+        packets = map_chunks(senders, ask, f"{PACKET}, {returning}, run_lengths ARRAY<INT>")
         # Any task can open any shard, so the packets for a popular one are split among many.
         dealt = packets.hint("rebalance", "destination").sortWithinPartitions("destination")
-        gains = dealt.mapInArrow(answer, "doc_id BIGINT, gain BIGINT")
-        return gains.groupBy("doc_id").agg((F.sum("gain") * _GAIN_UNIT).alias("gain"))
+        replies = dealt.mapInArrow(answer, f"{returning}, gains ARRAY<BIGINT>").groupBy("sender")
+        gains = replies.applyInArrow(_add_replies, "doc_id BIGINT, gain_sum BIGINT")
+        return gains.groupBy("doc_id").agg((F.sum("gain_sum") * _GAIN_UNIT).alias("gain"))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity`` per id.
