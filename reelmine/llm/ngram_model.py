@@ -12,7 +12,7 @@ In the tries, a frequent word has an id of its own and rare words share ids by h
 share an id divide its probability by their exact counts, which are in a table beside the tries.
 
     <path>/words   word, n: every training token with its count; the end token is the empty word
-    <path>/ids     id, word, n, n_words: the words behind each id; word is null if it is shared
+    <path>/ids     word or share, n, n_words: the words with an id each, and the shared ids
     <path>/tries   one file per shard
     <path>/shards  shard, n_bytes
 """
@@ -36,7 +36,7 @@ from reelmine.llm.shared_files import map_words, write_words
 from reelmine.llm.steps import outcome_of, passing_steps
 from reelmine.llm.texts import hash_words, id_and_text, map_chunks, spaced_words
 from reelmine.llm.workers import PerWorker
-from reelmine.plans.skew import lookup_join, parallelism
+from reelmine.plans.skew import hot_keys, parallelism, salted_join
 from reelmine.plans.staging import stage, write_table
 from reelmine.sources.filesystem import qualified_path
 
@@ -56,6 +56,9 @@ _END_WORD = b""
 _BEGIN_ID, _FIRST_WORD_ID = 1, 2
 # Log gains are added as integers of this unit, so their sum does not depend on the order.
 _GAIN_UNIT = 2.0**-20
+# The share of the rare words among which those to salt, unknown but frequent ones, are spotted.
+_CENSUS_SHARE = 0.005
+_TO_BE_SUMMED = -1
 _COUNTS = f"{PACKET}, counts ARRAY<BIGINT>"
 
 
@@ -63,11 +66,14 @@ class _Layout:
     """Word ids, their unigram probabilities and their shards: arrays of bounded length."""
 
     def __init__(self, ids: pa.Table, shard_tokens: int):
-        self.own_words = ids["word"].drop_null().combine_chunks()
-        self._first_shared = _FIRST_WORD_ID + len(self.own_words)
+        ids = ids.sort_by([("n", "descending"), ("word", "ascending")])
+        own, shared = ids.filter(ids["word"].is_valid()), ids.filter(ids["word"].is_null())
+        self.own_words = own["word"].combine_chunks()
+        self._first_shared = _FIRST_WORD_ID + len(own)
         counts, n_words = np.zeros((2, self._first_shared + SHARED_IDS), np.int64)
-        counts[ids["id"].to_numpy()] = ids["n"].to_numpy()
-        n_words[ids["id"].to_numpy()] = ids["n_words"].to_numpy()
+        for name, by_id in (("n", counts), ("n_words", n_words)):
+            by_id[_FIRST_WORD_ID : self._first_shared] = own[name].to_numpy()
+            by_id[self._first_shared + shared["share"].to_numpy()] = shared[name].to_numpy()
         self.n_tokens = int(counts.sum())
         self.denominator = self.n_tokens + 0.5 * (int(n_words.sum()) + 1)
         self.unigrams = (counts + 0.5 * np.maximum(n_words, 1)) / self.denominator
@@ -128,49 +134,45 @@ def _count_words(chunk: pa.RecordBatch) -> dict:
 def _assign_ids(words: DataFrame) -> DataFrame:
     n_tokens = words.selectExpr("coalesce(sum(n), 0)").first()[0]
     has_own_id = f"n > {n_tokens // OWN_IDS} AND length(word) <= {OWN_ID_BYTES}"
-    own = words.where(has_own_id).selectExpr(
-        f"bigint(row_number() OVER (ORDER BY n DESC, word)) + {_FIRST_WORD_ID - 1} AS id",
-        "word",
-        "n",
-        "1L AS n_words",
-    )
-    shared_id = f"{_FIRST_WORD_ID + own.count()} + pmod(xxhash64(word), {SHARED_IDS}) AS id"
-    shared = words.where(f"NOT ({has_own_id})").groupBy(F.expr(shared_id))
+    own = words.where(has_own_id).selectExpr("*", "1L AS n_words")
+    share = F.pmod(F.xxhash64("word"), SHARED_IDS).alias("share")
+    shared = words.where(f"NOT ({has_own_id})").groupBy(share)
     totals = shared.agg(F.sum("n").alias("n"), F.count("*").alias("n_words"))
     return own.unionByName(totals, allowMissingColumns=True)
 
 
 def _count_ngrams(texts: DataFrame, layout: PerWorker, any_spread: bool) -> DataFrame:
-    def confined(chunk: pa.RecordBatch) -> dict:
-        keys = layout.get().trigrams(chunk["text"])[0]
-        keys, counts = tally(keys[layout.get().n_shards[previous_words(keys)] == 1])
-        return _count_packets(layout.get().shards(keys), keys, counts)
-
-    def spread(chunk: pa.RecordBatch) -> dict:
-        keys = layout.get().trigrams(chunk["text"])[0]
-        keys, counts = tally(keys[layout.get().n_shards[previous_words(keys)] > 1])
-        return {
-            "shard": layout.get().shards(keys),
-            "key": keys,
-            "n": counts,
-            "first": layout.get().first_shard[previous_words(keys)],
-            "n_shards": layout.get().n_shards[previous_words(keys)],
-        }
+    """Packets of counted keys for the shards. Those of spread words are summed on the way."""
+
+    def count(chunk: pa.RecordBatch) -> dict:
+        keys, counts = tally(layout.get().trigrams(chunk["text"])[0])
+        is_spread = layout.get().n_shards[previous_words(keys)] > 1
+        destinations = np.where(is_spread, _TO_BE_SUMMED, layout.get().shards(keys))
+        return _count_packets(destinations, keys, counts)
+
+    def unpack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for _, portions in by_destination(batches) for part in portions):
+            keys, places = unpack(part), layout.get()
+            span = places.first_shard[previous_words(keys)], places.n_shards[previous_words(keys)]
+            columns = places.shards(keys), keys, part["counts"].flatten(), *span
+            yield pa.record_batch(list(columns), ["shard", "key", "n", "first", "n_shards"])
 
     def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch(_count_packets(*(column.to_numpy() for column in batch.columns)))
 
-    packets = map_chunks(texts, confined, _COUNTS)
+    packets = map_chunks(texts, count, _COUNTS)
     if not any_spread:
         return packets
+    packets, is_summed = stage(packets), F.col("destination") == _TO_BE_SUMMED
     schema = "shard BIGINT, key BIGINT, n BIGINT, first BIGINT, n_shards BIGINT"
-    counted = map_chunks(texts, spread, schema).groupBy("shard", "key", "first", "n_shards")
+    counted = packets.where(is_summed).mapInArrow(unpack_rows, schema)
+    counted = counted.groupBy("shard", "key", "first", "n_shards")
     trigrams = stage(counted.agg(F.sum("n").alias("n")))
     bigrams = trigrams.groupBy(F.expr(f"key & {BIGRAM_MASK} AS key"), "first", "n_shards").count()
     copies = bigrams.selectExpr("explode(sequence(first, first + n_shards - 1))", "key", "count")
     rows = trigrams.select("shard", "key", "n").union(copies)
-    return packets.union(rows.mapInArrow(pack_rows, _COUNTS))
+    return packets.where(~is_summed).union(rows.mapInArrow(pack_rows, _COUNTS))
 
 
 def _count_tokens(layout: PerWorker, chunk: pa.RecordBatch) -> dict:
@@ -195,9 +197,10 @@ def _count_tokens(layout: PerWorker, chunk: pa.RecordBatch) -> dict:
 
 
 def _add_replies(replies: pa.Table) -> pa.Table:
-    """Each text's gain, from the replies to one chunk: no more numbers than the chunk has tokens."""
-    parts = {"doc_id": pc.list_flatten(replies["doc_ids"]), "gain": pc.list_flatten(replies["gains"])}
-    return pa.table(parts).group_by("doc_id", use_threads=False).aggregate([("gain", "sum")])
+    """Each text's gain, from the replies to one chunk, which hold at most a number per token."""
+    columns = [pc.list_flatten(replies[name]) for name in ("doc_ids", "gains")]
+    parts = pa.table(columns, ["doc_id", "gain"])
+    return parts.group_by("doc_id", use_threads=False).aggregate([("gain", "sum")])
 
 
 class NgramModel:
@@ -205,7 +208,7 @@ class NgramModel:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, qualified_path(spark, path)
-        ids = spark.read.parquet(f"{path}/ids").toArrow().sort_by("id")
+        ids = spark.read.parquet(f"{path}/ids").toArrow()
         shard_tokens = ids["shard_tokens"][0].as_py() if len(ids) else SHARD_TOKENS
         self._totals = _Layout(ids, shard_tokens)
         self._layout = PerWorker(_Layout, ids.drop_columns("shard_tokens"), shard_tokens)
@@ -250,8 +253,10 @@ class NgramModel:
         schema = "doc_id BIGINT, word BINARY, times BIGINT, score DOUBLE"
         tokens = stage(map_chunks(texts, partial(_count_tokens, self._layout), schema))
         words = self._spark.read.parquet(f"{self._path}/words")
-        rare = lookup_join(tokens.drop("score").dropna(subset="word"), "left", word=words)
-        parts = rare.selectExpr(
+        rare = tokens.drop("score").dropna(subset="word")
+        census = rare.sample(_CENSUS_SHARE, seed=0).groupBy("word")
+        hot = stage(hot_keys(census.agg((F.count("*") / _CENSUS_SHARE).alias("_load")), "word"))
+        parts = salted_join(rare, words, "word", hot, "left").selectExpr(
             "doc_id",
             "times AS n_tokens",
             "if(n IS NULL, 0, times) AS n_known",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from string import ascii_letters
 
 import numpy as np
@@ -72,8 +73,8 @@ def per_text(text: Column | str, function: Callable[[pa.Array], pa.Array], kind:
 
 def hash_words(words: pa.Array) -> np.ndarray:
     """The unsigned 64-bit hash of each value of a binary column."""
-    digest = xxhash.xxh64_intdigest
-    return np.array([digest(word, HASH_SEED) for word in words.to_numpy(False)], np.uint64)
+    digests = map(xxhash.xxh64_digest, words.to_numpy(False).tolist(), repeat(HASH_SEED))
+    return np.frombuffer(b"".join(digests), ">u8").astype(np.uint64)
 
 
 @dataclass(frozen=True)
