@@ -84,7 +84,9 @@ def _members(bitmaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return columns[bits >> 6], words[bits >> 6] << 6 | bits & 63
 
 
-def read_rows(numbers: np.ndarray, columns: np.ndarray, rows: np.ndarray, dtype: type) -> np.ndarray:
+def read_rows(
+    numbers: np.ndarray, columns: np.ndarray, rows: np.ndarray, dtype: type
+) -> np.ndarray:
     """The values at some rows, as ``np.int64`` or, for any width, as ``object``."""
     digits = numbers[:, columns, rows >> 6] >> (rows & 63).astype(np.uint64) & 1
     return np.array([1 << digit for digit in range(len(numbers))], dtype) @ digits.astype(dtype)

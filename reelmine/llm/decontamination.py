@@ -90,7 +90,7 @@ def _windows(
 
 
 def _rare_seeds(texts: DataFrame, parts: DataFrame, rule: LeakRule) -> DataFrame:
-    """``seed, part``. Rarity goes by the words, so an item stays findable however often it leaked."""
+    """``seed, part``. Rarity goes by the words, so an item is found however often it leaked."""
     places = stage(
         parts.selectExpr("part", "posexplode(words) AS (place, word)", "seeds").selectExpr(
             "part", "place", "word", "get(seeds, place) AS seed"

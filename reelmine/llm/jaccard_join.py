@@ -74,7 +74,8 @@ class _Shingling:
 
     def describe(self, chunk: pa.RecordBatch) -> dict:
         hashes, offsets = self._sets(chunk["text"])
-        digests, allowances = self._digests(hashes, offsets), self.bands.allowances(np.diff(offsets))
+        digests = self._digests(hashes, offsets)
+        allowances = self.bands.allowances(np.diff(offsets))
         return {
             "doc_id": chunk["doc_id"],
             "n_shingles": np.diff(offsets),

@@ -101,7 +101,7 @@ class Merges:
         return verdict
 
     def _following(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The indexes at which `_follows` holds. A slot keeps a pair with its verdict as last bit."""
+        """The indexes at which `_follows` holds. A slot keeps a pair and, last, its verdict."""
         asked = np.flatnonzero(right != _NOTHING)
         pairs = left[asked] << 24 | right[asked]
         slots = pairs * _GOLDEN_RATIO >> (64 - BATCH_MEMO_BITS)

@@ -123,6 +123,7 @@ class Subsets:
         taken[cheapest[ranges(2 * self._cuts[:-1], self._allowances)]] = True
         once, twice = taken.reshape(2, -1)
         dropped = twice[self._subset_of]
-        signatures = self._signatures[once], self._signatures[twice] ^ _SHORTENED, shortened[dropped]
+        whole = self._signatures
+        signatures = whole[once], whole[twice] ^ _SHORTENED, shortened[dropped]
         sets = self._sets[once], self._sets[twice], self._sets[self._subset_of[dropped]]
         return np.concatenate(signatures).view(np.int64), np.concatenate(sets)

@@ -89,11 +89,9 @@ def _compare(gridded: DataFrame, sets: DataFrame, threshold: Fraction, spanning:
     row, column = "pmod(xxhash64(set_no), n_rows)", "pmod(xxhash64(set_no), n_columns)"
     across = f"transform(sequence(0, n_columns - 1), other -> {row} * n_columns + other)"
     down = f"transform(sequence(0, n_rows - 1), other -> other * n_columns + {column})"
-    tiled = lookup_join(gridded, set_no=sets.select("set_no", "shingles")).selectExpr(
-        "*",
-        f"explode(array_union(if(probes, {across}, array()), if(indexed, {down}, array()))) AS tile",
-    )
-    members = tiled.selectExpr(
+    tiles = f"array_union(if(probes, {across}, array()), if(indexed, {down}, array()))"
+    with_sets = lookup_join(gridded, set_no=sets.select("set_no", "shingles"))
+    members = with_sets.selectExpr("*", f"explode({tiles}) AS tile").selectExpr(
         "team",
         "tile",
         "doc_id",
@@ -149,7 +147,8 @@ def spanning_links(candidates: DataFrame, sets: DataFrame, threshold: Fraction)
     remaining = marked.selectExpr(
         *_MEMBER,
         """stack(2, team, probes AND outside, indexed,
-                   ~team, probes AND NOT outside, indexed AND outside) AS (team, probes, indexed)""",
+                   ~team, probes AND NOT outside, indexed AND outside)
+           AS (team, probes, indexed)""",
     ).where("probes OR indexed")
     rest = stage(_with_grids(stage(remaining)))
     return links.union(stage(_compare(rest, sets, threshold, spanning=True)))

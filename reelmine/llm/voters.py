@@ -39,7 +39,7 @@ Voter = Lexicon | Pattern
 
 # Everyday abuse in English, German, French and Spanish, and common shapes of hostile messages.
 COMMON_VOTERS: tuple[Voter, ...] = (
-    Lexicon("stupidity", "idiot* moron* stupid imbeci* cretin* dumb dumbass dimwit halfwit".split()),
+    Lexicon("stupidity", "idiot* moron* stupid imbeci* cretin* dumb dumbass dimwit".split()),
     Lexicon("contempt", "loser losers clown jerk pathetic worthless disgusting despicable".split()),
     Lexicon("dehumanising", "scum scumbag trash garbage filth vermin subhuman parasites".split()),
     Lexicon("profanity", "fuck* shit shitty bullshit asshol* bitch* bastar* dickhead".split()),

@@ -33,7 +33,8 @@ def test_alignment_equals_the_textbook_table():
     rng = np.random.default_rng(0)
     items, passages = rng.integers(0, 6, (150, 9)), rng.integers(2, 12, (150, 31))
     for item, passage, score, start, end in zip(items, passages, *align(items, passages)):
-        assert score == best_local_score(item, passage) == best_local_score(item, passage[start:end])
+        assert score == best_local_score(item, passage)
+        assert score == best_local_score(item, passage[start:end])
         assert score == 0 or best_local_score(item, passage[: end - 1]) < score
 
 

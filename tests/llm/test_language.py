@@ -71,7 +71,8 @@ def test_unseen_texts_are_identified(spark, any_corpus_size):
 
 
 def test_ties_go_to_the_first_name(spark):
-    models = fit_language_models(frame(spark, [("b", "same"), ("a", "same")], LABELLED), PIECE_MODEL)
+    alike = frame(spark, [("b", "same"), ("a", "same")], LABELLED)
+    models = fit_language_models(alike, PIECE_MODEL)
     assert_rows(documents(spark, [(1, "same")]).select(models.identify("text")), [(("a", 0.5),)])
 
 

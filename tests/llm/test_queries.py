@@ -70,7 +70,8 @@ def test_stored_token_ids(results, texts):
 
 
 def test_near_duplicate_groups(results, texts):
-    assert_rows(results[queries.near_duplicate_groups], compare_all_pairs(texts.items(), 4, 0.85)[0])
+    groups, _ = compare_all_pairs(texts.items(), 4, 0.85)
+    assert_rows(results[queries.near_duplicate_groups], groups)
 
 
 def test_trigram_scores(results, texts):

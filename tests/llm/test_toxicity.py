@@ -70,7 +70,8 @@ def test_held_out_accuracy_with_some_labels(spark, any_corpus_size):
     rows = [*((n, text(n)) for n in range(600)), *enumerate(ODD_TEXTS, 600), (None, "no id")]
     labels = [(n, int(n % 4 == 0)) for n in range(0, 600, 3)]
     labels += [labels[0], (0, 0), (1, None), (None, 1), (9_999, 1)]
-    model = fit_toxicity_model(documents(spark, rows), frame(spark, labels, LABELS), sample_rows=400)
+    labels = frame(spark, labels, LABELS)
+    model = fit_toxicity_model(documents(spark, rows), labels, sample_rows=400)
 
     unseen = range(1_000, 1_200)
     assert verdicts(spark, model, list(map(text, unseen))) == [n % 4 == 0 for n in unseen]

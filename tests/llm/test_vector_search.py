@@ -16,7 +16,8 @@ def scan_everything(rows, queries, k):
         return {
             vec_id: [math.floor(64 * x) for x in vector]
             for vec_id, vector in some
-            if None not in (vec_id, vector) and all(x is not None and abs(x) < 2**56 for x in vector)
+            if None not in (vec_id, vector)
+            and all(x is not None and abs(x) < 2**56 for x in vector)
         }
 
     expected = []
@@ -32,7 +33,8 @@ def scan_everything(rows, queries, k):
 
 
 def search(spark, rows, queries, k):
-    return BitSlicedIndex.build(frame(spark, rows, VECTORS)).search(frame(spark, queries, VECTORS), k)
+    index = BitSlicedIndex.build(frame(spark, rows, VECTORS))
+    return index.search(frame(spark, queries, VECTORS), k)
 
 
 def test_bitmap_arithmetic_is_integer_arithmetic():
@@ -60,6 +62,8 @@ def test_huge_components_stay_exact(spark):
     assert_rows(search(spark, rows, rows, 3), scan_everything(rows, rows, 3))
 
 
-@pytest.mark.parametrize("rows, queries", [([], [(1, [1.0])]), ([(1, [1.0])], []), ([(1, [])],) * 2])
+@pytest.mark.parametrize(
+    "rows, queries", [([], [(1, [1.0])]), ([(1, [1.0])], []), ([(1, [])], [(1, [])])]
+)
 def test_nothing_to_find(spark, rows, queries):
     assert_rows(search(spark, rows, queries, 5), [])
