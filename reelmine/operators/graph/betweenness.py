@@ -115,7 +115,7 @@ def _credit_shard(edges: pa.Table) -> pa.Table:
 def _credit_with_joins(edges: DataFrame, roots: DataFrame | None) -> DataFrame:
     """``a, b, credit`` for components of any size.
 
-    A component's roots are cut into teams, and a ``vertex, team, values`` row has one value for each
+    A component's roots are cut into teams, and a ``vertex, team, values`` row has a value for each
     root of the team. Teams go in batches, and only the latest totals outlast a batch.
     """
     spark = edges.sparkSession
@@ -174,7 +174,7 @@ def _search_levels(join_arcs: _Join, starts: DataFrame) -> list[DataFrame]:
 
 
 def _pass_back(join_arcs: _Join, levels: list[DataFrame]) -> DataFrame:
-    """``a, b, credit`` rows. From the deepest level up, a vertex's values are its credit per path."""
+    """``a, b, credit`` rows. From the deepest level up, a vertex gets its credit per path."""
     per_path = "(n, below) -> if(n > 0, 1 / n + coalesce(below, 0), 0)"
     shares = [levels[-1].withColumn("values", F.expr(f"zip_with(values, array(0D), {per_path})"))]
     for level in reversed(levels[1:-1]):

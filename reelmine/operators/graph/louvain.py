@@ -93,7 +93,10 @@ def _levels_in_task(total_degree: int, edges: pa.Table) -> list[pa.Table]:
     component[a] = component[b] = np.unique(edges["component"].to_numpy(), return_inverse=True)[1]
     lots[a], lots[b] = edges["lot_a"].to_numpy(), edges["lot_b"].to_numpy()
     weights, trails = edges["weight"].to_numpy(), [np.arange(len(ids))]
-    while ((names := move_in_task(a, b, weights, component, lots, total_degree)) != trails[0]).any():
+    while True:
+        names = move_in_task(a, b, weights, component, lots, total_degree)
+        if (names == trails[0]).all():
+            break
         trails.append(names[trails[-1]])
         links, merged = np.unique(names[a] * len(ids) + names[b], return_inverse=True)
         (a, b), weights = np.divmod(links, len(ids)), np.bincount(merged, weights)

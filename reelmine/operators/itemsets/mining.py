@@ -85,8 +85,8 @@ def frequent_itemsets(
       support, any number of items and baskets of any size.
     - ``fpgrowth`` (Han, Pei and Yin, 2000) is MLlib's.
 
-    Where the data is beyond the limits of ``son`` or ``fpgrowth``, that is logged and ``apriori`` is
-    used instead.
+    Where the data is beyond the limits of ``son`` or ``fpgrowth``, that is logged and ``apriori``
+    is used instead.
     """
     if method not in _METHODS:
         raise ValueError(f"method must be one of {', '.join(_METHODS)}")

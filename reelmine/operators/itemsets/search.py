@@ -91,7 +91,7 @@ def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBat
 
 
 def complete_searches(begun: DataFrame, goal: Goal) -> DataFrame:
-    """``items, support`` from rows of `depth_first`, and from all the branches that they left over."""
+    """``items, support`` from rows of `depth_first`, and from the branches that they left over."""
     schema, arrow_schema, finished = begun.schema, to_arrow_schema(begun.schema), []
 
     def resume(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

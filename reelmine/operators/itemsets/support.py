@@ -57,9 +57,8 @@ def baskets_holding(items: SetTable, anchors: DataFrame, wanted: DataFrame) -> D
     ``item`` of it, best the rarest: only the baskets of that item are examined.
     """
     rows = basket_rows(items)
-    members = lookup_join(
-        wanted.select("set_id", "item"), set_id=anchors.selectExpr("set_id", "size", "item AS anchor")
-    )
+    anchors = anchors.selectExpr("set_id", "size", "item AS anchor")
+    members = lookup_join(wanted.select("set_id", "item"), set_id=anchors)
     return (
         tiled_join(rows.toDF("basket", "anchor"), stage(members), "anchor")
         .join(items.as_join_side(rows), ["basket", "item"], "left_semi")

@@ -69,7 +69,8 @@ def compare_rankings(split: HoldOut, k: int = 10) -> DataFrame:
     Judged are the users who have both training data and a rated held-out movie.
     """
     counts = split.actual.groupBy("user_id").agg(F.expr("count(*) AS n_relevant"))
-    judged, n_users = stage_counted(counts.join(split.training.select("user_id").distinct(), "user_id"))
+    trained = split.training.select("user_id").distinct()
+    judged, n_users = stage_counted(counts.join(trained, "user_id"))
     users, relevant = judged.select("user_id"), lookup_join(split.actual, user_id=judged)
     lists = concurrently(
         judged.sparkSession,

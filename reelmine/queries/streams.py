@@ -182,7 +182,8 @@ def stream_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     for number in range(HISTORY_DELIVERIES):
         for table, parts in deliveries.items():
             parts[number].write.parquet(table_path(inbox, table), mode="append")
-        history.catch_up(*(_inbox(spark, inbox, table) for table in deliveries), f"{folder}/restart")
+        arrived = (_inbox(spark, inbox, table) for table in deliveries)
+        history.catch_up(*arrived, f"{folder}/restart")
     return history.read()
 
 

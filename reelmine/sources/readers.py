@@ -45,7 +45,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_csv_lines` with ``file_id``: the number that a file's name must end in, as ``7.csv``."""
+    """`read_csv_lines` with ``file_id``: the number that a name must end in, as ``7.csv``."""
     name = "_metadata.file_name"
     number = rf"try_cast(regexp_extract({name}, r'(^-\d+|\d+)(\.\w+)*$') AS BIGINT)"
     file_id = f"coalesce({number}, raise_error(concat({name}, ' is not named by a number')))"

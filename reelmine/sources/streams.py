@@ -94,8 +94,8 @@ def parse_posts(lines: DataFrame) -> DataFrame:
             "columnNameOfCorruptRecord": "damaged",
         },
     )
-    is_sealed = "size(posts) = 3 AND posts[0].text = md5(raw_line) AND posts[2].text = posts[0].text"
-    is_post = f"damaged IS NULL AND {is_sealed} AND get(posts, 1).post_id IS NOT NULL"
+    sealed = "size(posts) = 3 AND posts[0].text = md5(raw_line) AND posts[2].text = posts[0].text"
+    is_post = f"damaged IS NULL AND {sealed} AND get(posts, 1).post_id IS NOT NULL"
     return lines.select("*", F.inline(F.array(envelope))).selectExpr(
         *lines.columns, f"if({is_post}, posts[1], NULL) AS post"
     )

@@ -51,7 +51,7 @@ class BatchTable:
         return self._load(self._finished("*").values())
 
     def n_batches(self) -> int:
-        """The number of stored batches, which is the id of the next. A writer lists them only once."""
+        """The number of stored batches, which is the id of the next. A writer lists only once."""
         if self._last_written is not None:
             return self._last_written + 1
         return max(self._finished("*"), default=-1) + 1

@@ -169,7 +169,8 @@ def test_tag_groups_by_hand(spark):
     given = {1: "a", 2: "aab", 3: "ba", 4: "abb", 5: "b", 6: ["", "", None], 9: "a"}
     rows = [(user, tag) for user, own in given.items() for tag in own]
     edges = frame(spark, SEVEN_VERTICES, EDGES)
-    groups = partitions.favourite_tag_partition(edges, frame(spark, rows, "user_id LONG, tag STRING"))
+    tags = frame(spark, rows, "user_id BIGINT, tag STRING")
+    groups = partitions.favourite_tag_partition(edges, tags)
     by_chance = (7**2 + 6**2 + 3**2 + 2**2) / 18**2
     assert_rows(partitions.modularity(edges, groups), [(4, 9.0, 4.0, 4 / 9 - by_chance)])
 

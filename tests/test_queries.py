@@ -334,7 +334,8 @@ def test_stream_report_history(result, traces):
 
 def test_stream_delivery_windows(result, sql):
     arrivals = defaultdict(list)
-    for delivery, *line in sql("SELECT delivery_no, feed_id, line_no, raw_line FROM bit_deliveries"):
+    recorded = sql("SELECT delivery_no, feed_id, line_no, raw_line FROM bit_deliveries")
+    for delivery, *line in recorded:
         arrivals[delivery, line[0]].append(tuple(line))
     bits, last_line, expected = defaultdict(list), defaultdict(lambda: -math.inf), []
     for (delivery, feed), lines in sorted(arrivals.items()):
