@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from reelmine.functions.hashing import scramble
 from reelmine.llm.arrays import from_lists, offsets_of, row_numbers, run_offsets, tally, to_lists
 from reelmine.llm.ngram_trie import BIGRAM_MASK, Trie, encode_trie, previous_words, trigram_keys
-from reelmine.llm.packets import PACKET, by_destination, pack, unpack
+from reelmine.llm.packets import PACKET, by_destination, pack, sort_out, unpack
 from reelmine.llm.shared_files import map_words, write_words
 from reelmine.llm.steps import outcome_of, passing_steps
 from reelmine.llm.texts import hash_words, id_and_text, map_chunks, spaced_words
@@ -196,11 +196,19 @@ def _count_tokens(layout: PerWorker, chunk: pa.RecordBatch) -> dict:
     }
 
 
-def _add_replies(replies: pa.Table) -> pa.Table:
-    """Each text's gain, from the replies to one chunk, which hold at most a number per token."""
-    columns = [pc.list_flatten(replies[name]) for name in ("doc_ids", "gains")]
-    parts = pa.table(columns, ["doc_id", "gain"])
-    return parts.group_by("doc_id", use_threads=False).aggregate([("gain", "sum")])
+def _replies(doc_ids: pa.Array, gains: np.ndarray, n_readers: int) -> pa.RecordBatch:
+    """One row for each reader, with the gains of the documents that it adds up."""
+    lots = scramble(doc_ids.fill_null(0).to_numpy().view(np.uint64))
+    order, readers, offsets = sort_out((lots % n_readers).view(np.int64))
+    lists = (to_lists(values.take(order), offsets) for values in (doc_ids, gains))
+    return pa.record_batch([readers.astype(np.int32), *lists], ["reader", "doc_ids", "gains"])
+
+
+def _add_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = pa.table({"doc_id": batch["doc_ids"].flatten(), "gain": batch["gains"].flatten()})
+        sums = parts.group_by("doc_id", use_threads=False).aggregate([("gain", "sum")])
+        yield from sums.to_batches()
 
 
 class NgramModel:
@@ -265,7 +273,7 @@ class NgramModel:
         return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
     def _context_gains(self, texts: DataFrame) -> DataFrame:
-        layout, folder = self._layout, self._path
+        layout, folder, n_readers = self._layout, self._path, parallelism(self._spark)
         # One number per file of the model. A shard without n-grams has no file and no gains.
         listed = self._spark.read.parquet(f"{folder}/shards").select("shard").toArrow()
         built = self._spark.sparkContext.broadcast(np.sort(listed["shard"].to_numpy()))
@@ -277,7 +285,6 @@ class NgramModel:
             runs = run_offsets(row_numbers(packets) << 32 | askers)
             own_runs = np.searchsorted(runs, packets)
             return columns | {
-                "sender": np.full(len(packets) - 1, chunk["sender"][0].as_py()),
                 "doc_ids": to_lists(chunk["doc_id"].take(askers[runs[:-1]]), own_runs),
                 "run_lengths": to_lists(np.diff(runs).astype(np.int32), own_runs),
             }
@@ -292,18 +299,17 @@ class NgramModel:
                     for shard, trie in tries.items():
                         own = np.flatnonzero(shards == shard)
                         gains[own] = trie.log_gains(keys[own], layout.get().log_unigrams)
-                    lengths, packets = from_lists(part["run_lengths"])
-                    units = np.rint(gains / _GAIN_UNIT).astype(np.int64)
-                    sums = to_lists(np.add.reduceat(units, offsets_of(lengths)[:-1]), packets)
-                    yield part.select(["sender", "doc_ids"]).append_column("gains", sums)
-
-        returning = "sender BIGINT, doc_ids ARRAY<BIGINT>"
-        senders = texts.withColumn("sender", F.monotonically_increasing_id())
-        packets = map_chunks(senders, ask, f"{PACKET}, {returning}, run_lengths ARRAY<INT>")
+                    runs = offsets_of(from_lists(part["run_lengths"])[0])[:-1]
+                    sums = np.add.reduceat(np.rint(gains / _GAIN_UNIT).astype(np.int64), runs)
+                    yield _replies(part["doc_ids"].flatten(), sums, n_readers)
+
+        packets = map_chunks(texts, ask, f"{PACKET}, doc_ids ARRAY<BIGINT>, run_lengths ARRAY<INT>")
         # Any task can open any shard, so the packets for a popular one are split among many.
         dealt = packets.hint("rebalance", "destination").sortWithinPartitions("destination")
-        replies = dealt.mapInArrow(answer, f"{returning}, gains ARRAY<BIGINT>").groupBy("sender")
-        gains = replies.applyInArrow(_add_replies, "doc_id BIGINT, gain_sum BIGINT")
+        replies = dealt.mapInArrow(answer, "reader INT, doc_ids ARRAY<BIGINT>, gains ARRAY<BIGINT>")
+        gains = replies.repartitionById(n_readers, "reader").mapInArrow(
+            _add_replies, "doc_id BIGINT, gain_sum BIGINT"
+        )
         return gains.groupBy("doc_id").agg((F.sum("gain_sum") * _GAIN_UNIT).alias("gain"))
 
     def score(self, docs: DataFrame) -> DataFrame:

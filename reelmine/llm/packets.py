@@ -1,4 +1,4 @@
-"""Shuffling many small keys as one row per destination, at a fraction of the cost of a row each."""
+"""Shuffling many small keys as one row per destination, far more cheaply than one row each."""
 
 from __future__ import annotations
 
@@ -17,13 +17,19 @@ PACKET = "destination BIGINT, n_keys BIGINT, keys BINARY"
 PORTION_KEYS = 1_000_000
 
 
+def sort_out(destinations: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order of rows by destination, the distinct destinations, and their offsets."""
+    ordered = np.sort(destinations << 32 | np.arange(len(destinations)))
+    offsets = run_offsets(ordered >> 32)
+    return ordered & 0xFFFFFFFF, ordered[offsets[:-1]] >> 32, offsets
+
+
 def pack(destinations: np.ndarray, keys: np.ndarray) -> tuple[dict, np.ndarray, np.ndarray]:
     """The `PACKET` columns, the stable order in which they hold the keys, and their offsets in it.
 
     Each byte position of the keys is compressed on its own, as they differ much in variety.
     """
-    ordered = np.sort(destinations << 32 | np.arange(len(keys)))
-    order, offsets = ordered & 0xFFFFFFFF, run_offsets(ordered >> 32)
+    order, distinct, offsets = sort_out(destinations)
     planes = np.ascontiguousarray(keys[order].view(np.uint8).reshape(-1, 8).T)
     compressor = zstandard.ZstdCompressor(level=1)
 
@@ -36,7 +42,7 @@ def pack(destinations: np.ndarray, keys: np.ndarray) -> tuple[dict, np.ndarray,
         return b"".join([*blocks, stream.flush()])
 
     columns = {
-        "destination": ordered[offsets[:-1]] >> 32,
+        "destination": distinct,
         "n_keys": np.diff(offsets),
         "keys": pa.array([compressed(*span) for span in pairwise(offsets.tolist())], pa.binary()),
     }
