@@ -7,17 +7,23 @@ the baskets, so the support of a set is a few ANDs and a bit count however popul
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
-from operator import and_
+from itertools import groupby
+from operator import and_, itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StructField, StructType
 
-from reelmine.plans.blocks import block_count, by_block
-from reelmine.plans.skew import parallelism
+from reelmine.operators.itemsets.search import in_batches
+from reelmine.plans.blocks import block_count, by_block, map_blocks
+from reelmine.plans.skew import tiled_join
+from reelmine.plans.staging import stage
 
 # Basket members and candidate sets that one task holds at a time.
 CHUNK_ROWS = 500_000
@@ -42,41 +48,68 @@ def chunk_of_basket(n_chunks: int) -> str:
     return f"pmod(hash(basket), {n_chunks})"
 
 
-def _count_in_chunk(rows: pa.Table, candidates: pa.Table) -> pa.Table:
+def _pack_chunk(rows: pa.Table) -> list[pa.Table]:
     bitsets = item_bitsets(rows)
-    supports = [
-        reduce(and_, (bitsets.get(item, 0) for item in items)).bit_count()
-        for items in candidates["items"].to_pylist()
-    ]
-    return (
-        candidates.drop_columns(["block", "items"])
-        .append_column("items", candidates["items"].cast(pa.list_(rows["item"].type)))
-        .append_column("support", pa.array(supports, pa.int64()))
-    )
+    columns = {
+        "chunk": pa.repeat(rows["block"][0], len(bitsets)),
+        "item": pa.array(bitsets.keys(), rows["item"].type),
+        "baskets": [own.to_bytes((own.bit_length() + 7) // 8) for own in bitsets.values()],
+    }
+    return [pa.table(columns)]
+
+
+def _count_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Each block brings its candidates first, and then its chunks, one at a time."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, block in groupby(rows, itemgetter("block")):
+        parts = (own for _, own in groupby(block, itemgetter("chunk")))
+        candidates = [row | {"support": 0} for row in next(parts)]
+        for chunk in parts:
+            bitsets = {row["item"]: int.from_bytes(row["baskets"]) for row in chunk}
+            for row in candidates:
+                holders = reduce(and_, (bitsets.get(item, 0) for item in row["items"]))
+                row["support"] += holders.bit_count()
+        yield from candidates
 
 
 def count_in_chunks(
     baskets: DataFrame, n_rows: int, candidates: DataFrame, n_candidates: int
 ) -> DataFrame:
-    """Adds ``support`` to distinct candidate rows that have ``items``.
+    """Adds ``support`` to distinct candidate rows that have ``items``, all of them common.
 
-    Every candidate visits every chunk, so this suits candidates whose items are all common.
-    ``n_rows`` and ``n_candidates`` are upper bounds on the sizes of the two inputs.
+    A task keeps a batch of candidates and streams a stripe of the chunks past it. So candidates are
+    copied only until every core has work, however many chunks there are, and a batch is sent just
+    the bitsets of its own items. ``n_rows`` and ``n_candidates`` bound the sizes of the inputs.
     """
-    n_chunks = block_count(baskets.sparkSession, n_rows, CHUNK_ROWS)
+    spark, item_type = baskets.sparkSession, dict(baskets.dtypes)["item"]
+    n_chunks = block_count(spark, n_rows, CHUNK_ROWS)
     n_batches = max(math.ceil(n_candidates / CHUNK_CANDIDATES), 1)
-    last_block = n_chunks * n_batches - 1
-    first_of_batch = f"pmod(hash(items), {n_batches}) * {n_chunks}"
-    rows = baskets.selectExpr(
-        "*", f"explode(sequence({chunk_of_basket(n_chunks)}, {last_block}, {n_chunks})) AS block"
+    n_stripes = math.ceil(spark.sparkContext.defaultParallelism / n_batches)
+    bitsets = map_blocks(
+        baskets.selectExpr("*", f"{chunk_of_basket(n_chunks)} AS block"),
+        _pack_chunk,
+        f"chunk INT, item {item_type}, baskets BINARY",
+    )
+    if n_batches == 1:
+        batched, bitsets = (own.withColumn("batch", F.lit(0)) for own in (candidates, bitsets))
+    else:
+        # Candidates that are neighbours in order have items in common.
+        ordered = candidates.repartitionByRange(n_batches, "items")
+        batched = stage(ordered.withColumn("batch", F.spark_partition_id()))
+        needed = stage(batched.selectExpr("batch", "explode(items) AS item").distinct())
+        bitsets = tiled_join(stage(bitsets), needed, "item")
+
+    first = f"batch * {n_stripes}"
+    streams = batched.selectExpr(
+        *candidates.columns, f"explode(sequence({first}, {first} + {n_stripes - 1})) AS block"
+    ).unionByName(
+        bitsets.selectExpr("*", f"{first} + chunk % {n_stripes} AS block"), allowMissingColumns=True
     )
-    if n_candidates * n_chunks > CHUNK_ROWS:
-        # The candidates may be one small file, and one task should not make all of their copies.
-        candidates = candidates.repartition(parallelism(candidates.sparkSession), "items")
-    visits = candidates.selectExpr(
-        "*", f"explode(sequence({first_of_batch}, {first_of_batch} + {n_chunks - 1})) AS block"
+    schema = StructType([*candidates.schema.toNullable(), StructField("support", LongType())])
+    arrow_schema = to_arrow_schema(schema)
+    counts = (
+        by_block(streams)
+        .sortWithinPartitions("block", "chunk")
+        .mapInArrow(lambda some: in_batches(_count_streams(some), arrow_schema), schema)
     )
-    row_groups, visit_groups = (by_block(side).groupBy("block") for side in (rows, visits))
-    schema = f"{candidates.schema.toNullable().toDDL()}, support BIGINT"
-    counts = row_groups.cogroup(visit_groups).applyInArrow(_count_in_chunk, schema)
     return counts.groupBy(*candidates.columns).agg(F.expr("sum(support) AS support"))

@@ -21,7 +21,8 @@ from reelmine.operators.itemsets.chunks import item_bitsets
 from reelmine.operators.itemsets.search import Goal, depth_first, in_batches
 from reelmine.operators.itemsets.support import basket_rows, baskets_holding, frequent_items
 from reelmine.operators.set_table import SetTable
-from reelmine.operators.similarity.overlap import overlapping_pairs
+from reelmine.operators.similarity.overlap import counted_meetings
+from reelmine.operators.similarity.pairing import Requirement
 from reelmine.plans.blocks import map_blocks
 from reelmine.plans.skew import lookup_join, parallelism, tiled_join
 from reelmine.plans.staging import stage, stage_counted, stage_measured
@@ -214,15 +215,10 @@ def _apriori(first: _FirstLevel) -> DataFrame:
 
 
 def _frequent_pairs(first: _FirstLevel) -> DataFrame:
-    pairs = overlapping_pairs(first.items, first.min_support)
-    for side in "ab":
-        ranked = first.supports.selectExpr(
-            f"item AS {side}", f"struct(support, item) AS ranked_{side}"
-        )
-        pairs = pairs.join(ranked, side)
-    return stage(
-        pairs.selectExpr("sort_array(array(ranked_a, ranked_b)) AS items", "n_common AS support")
-    )
+    pairs = counted_meetings(first.items, Requirement.of_overlap(first.min_support))
+    ranked = ", ".join(f"struct(size_{side} AS support, {side} AS item)" for side in "xy")
+    frequent = pairs.where(f"overlap >= {first.min_support}")
+    return stage(frequent.selectExpr(f"sort_array(array({ranked})) AS items", "overlap AS support"))
 
 
 def _open_branches(level: DataFrame) -> DataFrame:

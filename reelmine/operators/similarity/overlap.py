@@ -69,7 +69,12 @@ def qualifying(counted: DataFrame, n_common: str, required: Requirement) -> Data
     )
 
 
-def _overlap_join(table: SetTable, required: Requirement) -> DataFrame:
+def counted_meetings(table: SetTable, required: Requirement) -> DataFrame:
+    """The `candidate_pairs` with their exact ``overlap``, which may still fall short."""
     popular = table.at_least(required.min_common).popular_only()
     counted = popular.count_shared(candidate_pairs(table, required), "popular_y")
-    return qualifying(counted, "weight + n_shared", required)
+    return counted.selectExpr("*", "weight + n_shared AS overlap")
+
+
+def _overlap_join(table: SetTable, required: Requirement) -> DataFrame:
+    return qualifying(counted_meetings(table, required), "overlap", required)

@@ -4,9 +4,10 @@ from itertools import combinations
 
 import pytest
 
-from reelmine.operators.itemsets import analysis, mining, support
+from reelmine.operators.itemsets import analysis, chunks, mining, support
 from reelmine.operators.itemsets.search import Goal, depth_first
 from reelmine.operators.set_table import SetTable
+from reelmine.plans.blocks import by_block
 from reelmine.plans.staging import stage
 from reelmine.queries.itemsets import frequent_movies
 from tests import brute_force
@@ -90,6 +91,20 @@ def test_support_of_given_sets(spark, baskets):
     assert_rows(counted, [(n, len(items), len(holders(items))) for n, items in wanted.items()])
 
 
+def test_candidates_are_not_copied_to_every_chunk(spark, itemsets, monkeypatch):
+    n_copies = []
+
+    def counting(streams):
+        n_copies.append(streams.where("items IS NOT NULL").count())
+        return by_block(streams)
+
+    monkeypatch.setattr(chunks, "by_block", counting)
+    rows = members_of(spark, BASKETS).toDF("basket", "item")
+    counted = chunks.count_in_chunks(rows, 50 * chunks.CHUNK_ROWS, itemsets.select("items"), 100)
+    assert_rows(counted, FREQUENT.items())
+    assert n_copies == [len(FREQUENT) * spark.sparkContext.defaultParallelism]
+
+
 @pytest.mark.parametrize("method, max_size", [("son", 2), ("apriori", 3), ("fpgrowth", 1)])
 def test_a_size_limit(baskets, method, max_size):
     expected = [(items, n) for items, n in FREQUENT.items() if len(items) <= max_size]
