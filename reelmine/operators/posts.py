@@ -9,20 +9,22 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmine.functions.hashing import sampling_priority
 from reelmine.functions.text import lower_case, post_body, post_hashtags
 from reelmine.plans.ordering import top_per_group, top_rows
 from reelmine.plans.skew import tiled_join
-from reelmine.plans.staging import stage, stage_counted
+from reelmine.plans.staging import stage, stage_counted, stage_measured
 
 SAMPLE_SIZE = 100
 TOP_HASHTAGS = 5
 # Up to this many terms are searched for one by one. More are joined on their first characters.
 MAX_INLINE_TERMS = 1_000
 _TERM_KEY_LENGTH = 3
+# Rows that are kept for each one to be drawn, since some of them are repeats.
+_ROWS_PER_DRAW = 3
 
 
 def flatten_posts(posts: DataFrame, *kept: str) -> DataFrame:
@@ -94,10 +96,17 @@ def uniform_sample(df: DataFrame, key: str, k: int = SAMPLE_SIZE, seed: int = 0)
     """The ``k`` distinct rows whose keys hash lowest; rows with equal keys must be copies.
 
     This has the distribution of a reservoir sample (Cohen and Kaplan, 2007), but is repeatable
-    and mergeable: the sample of a union is the sample of its parts' samples. Only keys are
-    shuffled, and only the ``k`` drawn ones are broadcast.
+    and mergeable: the sample of a union is the sample of its parts' samples. Each task keeps just
+    its lowest rows. Only if repeats crowd those out are all the distinct keys shuffled.
     """
-    drawn = df.select(key).distinct().withColumn("priority", sampling_priority(key, seed))
+    priority, n_kept = sampling_priority(key, seed), _ROWS_PER_DRAW * k
+    lowest, measured = stage_measured(
+        df.withColumn("priority", priority).orderBy("priority").limit(n_kept),
+        suffice=f"count(*) < {n_kept} OR size(collect_set({key})) >= {k}",
+    )
+    if measured["suffice"]:
+        return lowest.distinct().orderBy("priority").limit(k).drop("priority")
+    drawn = df.select(key).distinct().withColumn("priority", priority)
     drawn = drawn.orderBy("priority").limit(k).select(key)
     return df.join(F.broadcast(drawn), key, "left_semi").distinct()
 
@@ -118,13 +127,11 @@ def sample_reports_by_term(
     posts: DataFrame, terms: DataFrame, k: int = SAMPLE_SIZE, top: int = TOP_HASHTAGS, seed: int = 0
 ) -> DataFrame:
     """``term, n_seen, avg_length, top_hashtags`` from a sample of each term's matching posts."""
-    matches = stage(
-        match_terms(posts, terms)
-        .groupBy("term", "post_id", "n_bytes", "hashtags")
-        .agg(F.expr("count(*) AS n_rows"))
-    )
+    matches = match_terms(posts, terms).select("term", "post_id", "n_bytes", "hashtags")
+    # Spark applies this limit in every task before the shuffle. Repeats share a place.
+    place = F.dense_rank().over(Window.partitionBy("term").orderBy("priority"))
     shuffled = matches.withColumn("priority", sampling_priority("post_id", seed))
-    samples = top_per_group(shuffled, "term", "priority", k)
+    samples = stage(shuffled.withColumn("place", place).where(f"place <= {k}").distinct())
     leading = (
         top_per_group(hashtag_counts(samples, "term"), "term", "n DESC, hashtag", top)
         .groupBy("term")
@@ -133,7 +140,7 @@ def sample_reports_by_term(
     return (
         samples.groupBy("term")
         .agg(F.expr("avg(n_bytes) AS avg_length"))
-        .join(matches.groupBy("term").agg(F.expr("sum(n_rows) AS n_seen")), "term")
+        .join(matches.groupBy("term").agg(F.expr("count(*) AS n_seen")), "term")
         .join(leading, "term", "left")
         .selectExpr("term", "n_seen", "avg_length", "coalesce(`leading`, array()) AS top_hashtags")
     )

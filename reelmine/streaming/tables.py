@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmine.plans.skew import fits_broadcast
 from reelmine.sources.filesystem import OwnedFolder, matching_paths
 
 # A keyed table stores all of its rows in every batch whose number is a multiple of this.
 SNAPSHOT_INTERVAL = 16
+# Up to this many keys are fetched from a large table by the page indexes of its sorted files.
+MAX_FETCHED_KEYS = 1_000
 
 
 class BatchTable:
@@ -111,7 +114,7 @@ class KeyedTable(StateTable):
             changed = self._newest(
                 self.read(batch_id).selectExpr("0 AS batch_id", "*").union(newer)
             )
-        return self.append(batch_id, changed)
+        return self.append(batch_id, changed.sortWithinPartitions(*self._keys))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before the given batch; only for the keys in ``matching``."""
@@ -119,9 +122,15 @@ class KeyedTable(StateTable):
         batch_ids = self._state_before(before)
         rows = self._batches(batch_ids)
         if matching is not None:
+            rows = rows if fits_broadcast(rows) else self._narrowed(rows, matching)
             rows = rows.join(matching.select(*self._keys).distinct(), self._keys, "left_semi")
         return self._newest(rows) if len(batch_ids) > 1 else rows.drop("batch_id")
 
+    def _narrowed(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        wanted = matching.select(self._keys[0]).distinct().limit(MAX_FETCHED_KEYS + 1).collect()
+        is_wanted = F.col(self._keys[0]).isin([key for (key,) in wanted])
+        return rows.where(is_wanted) if len(wanted) <= MAX_FETCHED_KEYS else rows
+
     def _state_before(self, batch_id: int) -> range:
         return range(max(batch_id - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL, batch_id)
 

@@ -91,3 +91,9 @@ def test_hashtag_shares(flat, k):
     counts = Counter(tag for *_, tags in drawn for tag in set(tags))
     expected = [(tag, n / len(drawn)) for tag, n in counts.items() if n / len(drawn) >= 0.25]
     assert_rows(posts.estimate_hashtag_shares(flat, k, min_share=0.25), expected)
+
+
+def test_repeats_do_not_crowd_out_a_sample(spark):
+    repeated = spark.range(400).selectExpr("id % 8 AS post_id")
+    drawn = sorted(range(8), key=brute_force.priority)[:5]
+    assert_rows(posts.uniform_sample(repeated, "post_id", 5), [(post_id,) for post_id in drawn])
