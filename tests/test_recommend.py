@@ -7,8 +7,15 @@ import numpy as np
 import pytest
 
 from reelmine.operators.ratings import HoldOut
-from reelmine.operators.recommend import als, evaluation, item_based, ranking, user_based
-from reelmine.operators.recommend.top_movies import recommend_top_movies
+from reelmine.operators.recommend import (
+    als,
+    evaluation,
+    item_based,
+    ranking,
+    taste_buckets,
+    user_based,
+)
+from reelmine.operators.recommend.top_movies import recommend_top_movies, score_within
 from reelmine.plans.staging import stage
 from tests import brute_force
 from tests.helpers import (
@@ -262,3 +269,27 @@ def test_top_movies_are_exact(spark, training, any_size):
         expected += [(user, rank, movie, -score) for rank, (score, movie) in enumerate(best, 1)]
     model = als.FactorModel(frame(spark, vectors, VECTORS), 3)
     assert_rows(recommend_top_movies(model, training, k=3, min_raters=5), expected)
+
+
+def test_buckets_find_most_top_movies_from_few_pairs(spark, monkeypatch):
+    rng, n_scored = np.random.default_rng(12), []
+    users, movies = rng.normal(0.5, 1, (3_000, 4)), rng.normal(0.5, 1, (1_500, 4))
+    vectors = [("user", *row) for row in enumerate(users.tolist())]
+    vectors += [("movie", *row) for row in enumerate(movies.tolist())]
+    # User 0 has seen all but four movies.
+    seen = [(0, movie, 3.0) for movie in range(4, 1_500)] + [(1, movie, 3.0) for movie in range(4)]
+
+    def counting(group, some_users, some_movies):
+        n_scored.append(some_users.join(some_movies, group).count())
+        return score_within(group, some_users, some_movies)
+
+    monkeypatch.setattr(taste_buckets, "score_within", counting)
+    model = als.FactorModel(stage(frame(spark, vectors, VECTORS)), 4)
+    rows = taste_buckets.recommend_from_buckets(model, frame(spark, seen, RATINGS), 10, 1).collect()
+    scores = users @ movies.T
+    scores[0, 4:] = scores[1, :4] = -np.inf
+    tenth = np.sort(scores)[:, -10]
+    assert Counter(row.user_id for row in rows) == dict.fromkeys(range(3_000), 10) | {0: 4}
+    assert np.allclose([row.score for row in rows], [scores[u, m] for u, _, m, _ in rows])
+    assert statistics.fmean(scores[u, m] >= tenth[u] for u, _, m, _ in rows) >= 0.95
+    assert n_scored[0] < 0.1 * scores.size
