@@ -137,7 +137,8 @@ def _telling_terms(rows: DataFrame, label: _Labeller) -> dict[str, float]:
         .where((share >= max(MIN_TOXIC_SHARE, usual)) & (evidence >= MIN_EVIDENCE))
         .orderBy(F.round(evidence, 3).desc(), F.col("term").endswith("*"), F.desc("term"))
     )
-    return {row.term: row.toxic / row.n for row in telling.limit(MAX_TERMS).collect()}
+    # Half an imagined clean document keeps a few cases from looking conclusive.
+    return {row.term: row.toxic / (row.n + 0.5) for row in telling.limit(MAX_TERMS).collect()}
 
 
 def _fit_classifier(rows: DataFrame, label: _Labeller, sample_rows: int) -> Classifier:
