@@ -20,6 +20,15 @@ def top_rows(df: DataFrame, order: Sequence[Column | str], k: int, rank: str = "
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
+def draw_rows(df: DataFrame, lot: Column, k: int) -> DataFrame:
+    """The rows whose 64-bit hash ``lot`` falls in the share that makes about ``k`` of them.
+
+    A large sample by ``orderBy`` and ``limit`` alone would send ``k`` rows from every task to one.
+    """
+    share = min(1.0, k / max(df.count(), 1))
+    return df.where(F.shiftrightunsigned(lot, 2) < int(share * 2**62))
+
+
 def top_per_group(df: DataFrame, key: str, order: str, k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of every group by the SQL sort order ``order``, numbered from 1.
 

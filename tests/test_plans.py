@@ -7,9 +7,10 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from reelmine.plans import skew
-from reelmine.plans.ordering import running_totals, top_per_group
+from reelmine.plans.ordering import draw_rows, running_totals, top_per_group
 from reelmine.plans.staging import (
     scratch_path,
     scratch_scope,
@@ -77,6 +78,12 @@ def test_top_per_group_limits_before_the_shuffle(spark):
     assert_rows(best, [(0, 48, 1), (0, 46, 2), (1, 49, 1), (1, 47, 2)])
 
 
+def test_a_draw_is_about_as_large_as_asked(spark):
+    rows, lot = spark.range(20_000), F.xxhash64("id")
+    assert 900 < draw_rows(rows, lot, 1_000).count() < 1_100
+    assert draw_rows(rows, lot, 20_000).count() == 20_000
+
+
 def test_staging_counts_an_empty_table(spark):
     staged, n_rows = stage_counted(spark.range(5).where("id < 0"))
     assert (n_rows, staged.columns, staged.count()) == (0, ["id"], 0)
