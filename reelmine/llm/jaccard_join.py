@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -144,13 +145,21 @@ def _entries(sets: DataFrame, bands: Bands, lengths: PerWorker | None = None) ->
     )
 
 
+def _lengths_of_longest(lists: DataFrame) -> PerWorker:
+    """`ListLengths` from the least power of two that leaves no more than `MAX_COSTED_LISTS`."""
+    power = F.floor(F.log2("_load"))
+    histogram = sorted(lists.groupBy(power).count().collect(), reverse=True)
+    totals = accumulate(count for _, count in histogram)
+    powers = [own for (own, _), total in zip(histogram, totals) if total <= MAX_COSTED_LISTS]
+    longest = lists.where(power.isin(powers)).toArrow().sort_by("signature")
+    return PerWorker(ListLengths, *(column.to_numpy() for column in longest.columns))
+
+
 def _teams(sets: DataFrame, bands: Bands) -> DataFrame:
     index = _entries(sets, bands)
     counted = index.groupBy("signature").agg(F.count("*").alias("_load"))
     long_lists = stage(counted.where(f"_load >= {MIN_COSTED_LENGTH}"))
-    longest = long_lists.orderBy(F.desc("_load"), "signature").limit(MAX_COSTED_LISTS).toArrow()
-    columns = (column.to_numpy() for column in longest.sort_by("signature").columns)
-    probes = stage(_entries(sets, bands, PerWorker(ListLengths, *columns)))
+    probes = stage(_entries(sets, bands, _lengths_of_longest(long_lists)))
 
     probed = probes.groupBy("signature").agg(
         F.min("set_no").alias("team"), F.max("set_no").alias("last")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from reelmine.llm.lattice import Lattice, Vocabulary
 from reelmine.llm.tokenizer_files import byte_alphabet
 
-# Verdicts on pairs of tokens that are remembered for single words, and for batches of them.
+# Answers for pairs of tokens that are remembered for single words, and for batches of them.
 MEMO_PAIRS = 100_000
 BATCH_MEMO_BITS = 21
 _GOLDEN_RATIO = -0x61C8864680B583EB
@@ -48,7 +48,7 @@ class Merges:
         self._n_atoms = len(atoms)
         self._parts: list[tuple[int, int] | None] = [None] * len(atoms)
         self._merged: dict[tuple[int, int], int] = {}
-        self._verdicts: dict[int, bool] = {}
+        self._answers: dict[int, bool] = {}
 
         spellings, usable = list(atoms), [True] * len(atoms)
         for merge in model["merges"]:
@@ -78,7 +78,7 @@ class Merges:
             np.array([tokens.get((key, end), _NOTHING) for key in spelled.values()])
             for end in ("", suffix)
         )
-        self._batch_verdicts = np.full(1 << BATCH_MEMO_BITS, np.iinfo(np.int64).max)
+        self._batch_answers = np.full(1 << BATCH_MEMO_BITS, np.iinfo(np.int64).max)
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undoes the merges at the border, latest first, looking for one across it that was due."""
@@ -93,24 +93,24 @@ class Merges:
         return False
 
     def _follows(self, left: int, right: int) -> bool:
-        verdict = self._verdicts.get(pair := left << 24 | right)
-        if verdict is None:
-            if len(self._verdicts) >= MEMO_PAIRS:
-                self._verdicts.clear()
-            verdict = self._verdicts[pair] = self._stay_apart(left, right)
-        return verdict
+        answer = self._answers.get(pair := left << 24 | right)
+        if answer is None:
+            if len(self._answers) >= MEMO_PAIRS:
+                self._answers.clear()
+            answer = self._answers[pair] = self._stay_apart(left, right)
+        return answer
 
     def _following(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The indexes at which `_follows` holds. A slot keeps a pair and, last, its verdict."""
+        """The indexes at which `_follows` holds. A slot keeps a pair and, last, its answer."""
         asked = np.flatnonzero(right != _NOTHING)
         pairs = left[asked] << 24 | right[asked]
         slots = pairs * _GOLDEN_RATIO >> (64 - BATCH_MEMO_BITS)
-        entries = self._batch_verdicts[slots]
+        entries = self._batch_answers[slots]
         if len(missed := np.flatnonzero(entries >> 1 != pairs)):
             new, places = np.unique(pairs[missed], return_inverse=True)
-            verdicts = map(self._stay_apart, (new >> 24).tolist(), (new & 0xFFFFFF).tolist())
-            entries[missed] = (new << 1 | np.fromiter(verdicts, bool))[places]
-            self._batch_verdicts[slots[missed]] = entries[missed]
+            answers = map(self._stay_apart, (new >> 24).tolist(), (new & 0xFFFFFF).tolist())
+            entries[missed] = (new << 1 | np.fromiter(answers, bool))[places]
+            self._batch_answers[slots[missed]] = entries[missed]
         return asked[entries & 1 == 1]
 
     def _extend(self, symbols: str, known: Prefixes) -> Prefixes:

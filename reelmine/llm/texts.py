@@ -119,9 +119,9 @@ def _runs_of(texts: pa.Array, in_word: Callable[[str], bool]) -> Words:
     wide = np.flatnonzero(data >= 0x80)
     if len(wide):
         points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
-        verdicts = np.bincount(points).astype(bool)
-        verdicts[verdicts.copy()] = [in_word(chr(point)) for point in np.flatnonzero(verdicts)]
-        inside[wide] = np.repeat(verdicts[points], 2 + (points >= 0x800) + (points >= 0x10000))
+        belongs = np.bincount(points).astype(bool)
+        belongs[belongs.copy()] = [in_word(chr(point)) for point in np.flatnonzero(belongs)]
+        inside[wide] = np.repeat(belongs[points], 2 + (points >= 0x800) + (points >= 0x10000))
     after_gap = np.concatenate([[True], ~inside])
     after_gap[bounds] = True
     first = inside & after_gap[:-1]

@@ -35,6 +35,7 @@ from reelmine.llm.voters import (
     cast_votes,
     term_counts,
 )
+from reelmine.plans.ordering import draw_rows
 from reelmine.plans.staging import stage, stage_measured
 
 # The distinct vote patterns are collected, and four learned voters are added to the given ones.
@@ -161,9 +162,11 @@ def _fit_classifier(rows: DataFrame, label: _Labeller, sample_rows: int) -> Clas
         }
 
     schema = "lot BIGINT, terms ARRAY<INT>, counts ARRAY<TINYINT>, label DOUBLE"
-    drawn = map_chunks(rows.withColumn("lot", F.xxhash64("doc_id", "text")), examples, schema)
+    lot = F.xxhash64("doc_id", "text")
+    drawn = draw_rows(rows, lot, sample_rows).withColumn("lot", lot)
     sample = (
-        drawn.orderBy("lot")
+        map_chunks(drawn, examples, schema)
+        .orderBy("lot")
         .limit(sample_rows)
         .groupBy("terms", "counts")
         .agg(F.avg("label").alias("label"), F.count("*").alias("n"))
@@ -231,7 +234,8 @@ def fit_toxicity_model(
         else:
             given = labels.selectExpr("bigint(doc_id) AS doc_id", "double(boolean(toxic)) AS label")
             known = given.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-            drawn = stage(known.orderBy(F.xxhash64("doc_id")).limit(sample_rows))
+            lot = F.xxhash64("doc_id")
+            drawn = stage(draw_rows(known, lot, sample_rows).orderBy(lot).limit(sample_rows))
             rows = rows.join(F.broadcast(drawn), "doc_id", "left")
             voters = [*voters, *_learned_voters(rows.dropna(subset="label"), sample_rows)]
         label_model = _fit_to_votes(rows, voters)

@@ -10,11 +10,18 @@ from statistics import mean
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from reelmine.llm import queries
-from tests.helpers import assert_rows
-from tests.llm.corpus import BYTE_TOKENIZER, PIECE_MODEL, WORD_TOKENIZER, tokenizer_path
+from tests.helpers import assert_rows, frame
+from tests.llm.corpus import (
+    BYTE_TOKENIZER,
+    CLASHING_COLUMNS,
+    PIECE_MODEL,
+    WORD_TOKENIZER,
+    tokenizer_path,
+)
 from tests.llm.test_jaccard_join import compare_all_pairs
 from tests.llm.test_ngram_model import PlainKneserNey
 from tests.llm.test_prefix_counts import counter
@@ -138,3 +145,18 @@ def test_document_languages(results, texts, column):
     rows, languages = results[queries.document_languages], column("documents", "lang")
     assert_folds(rows, texts, 4, 2)
     assert mean(row.lang_pred == languages[row.doc_id] for row in rows if row.held_out) >= 0.93
+
+
+def test_tables_of_nothing_but_nulls_and_blanks(spark, tmp_path):
+    tables = {
+        "documents": ("doc_id LONG, text STRING, lang STRING", [(1, None, None), (None, "", "x")]),
+        "labels": ("doc_id BIGINT, toxic INT", [(1, 1), (1, None), (None, 0)]),
+        "benchmark": ("item_id BIGINT, text STRING", [(None, None), (1, " ")]),
+        "embeddings": ("vec_id BIGINT, embedding ARRAY<FLOAT>", [(0, []), (20, []), (None, None)]),
+    }
+    extra = [F.lit("kept").alias(name) for name in (*CLASHING_COLUMNS, "held_out", "counts")]
+    for name, (schema, rows) in tables.items():
+        frame(spark, rows, schema).select("*", *extra).write.parquet(f"{tmp_path}/{name}.parquet")
+    with ThreadPoolExecutor(3) as pool:
+        counts = list(pool.map(lambda run: len(run(spark, str(tmp_path)).collect()), QUERIES))
+    assert counts == [2] * len(QUERIES)

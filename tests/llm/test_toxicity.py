@@ -24,7 +24,7 @@ def abusive(seed, vocabulary, n_words=60):
     return " ".join(words)
 
 
-def verdicts(spark, model, texts):
+def flags(spark, model, texts):
     scored = documents(spark, enumerate(texts)).select("doc_id", model.score("text")).collect()
     assert all(0 <= score <= 1 for _, score in scored)
     return [score >= 0.7 for _, score in sorted(scored)]
@@ -58,7 +58,7 @@ def test_weak_labels_alone_teach_words_beyond_the_lexicons(spark):
     model = fit_toxicity_model(documents(spark, enumerate(texts)))
     assert len(model.voters) == len(COMMON_VOTERS)
     unseen = [abusive(1_000, INSULTS), prose(1_001, 60), "grulka", "plain"]
-    assert verdicts(spark, model, unseen[:2]) == [True, False]
+    assert flags(spark, model, unseen[:2]) == [True, False]
     slang, plain = documents(spark, enumerate(unseen[2:])).select(model.score("text")).collect()
     assert slang > plain
 
@@ -74,7 +74,7 @@ def test_held_out_accuracy_with_some_labels(spark, any_corpus_size):
     model = fit_toxicity_model(documents(spark, rows), labels, sample_rows=400)
 
     unseen = range(1_000, 1_200)
-    assert verdicts(spark, model, list(map(text, unseen))) == [n % 4 == 0 for n in unseen]
+    assert flags(spark, model, list(map(text, unseen))) == [n % 4 == 0 for n in unseen]
     clean = [(None, own) for own in [*ODD_TEXTS * 2, prose(1, 200_000)]]
     docs = documents(spark, [*clean, (None, f"{prose(2, 200_000)} {text(4)}")])
     assert_rows(drop_toxic(docs, model), documents(spark, clean).collect())
@@ -82,5 +82,5 @@ def test_held_out_accuracy_with_some_labels(spark, any_corpus_size):
 
 def test_without_training_rows_nothing_is_toxic(spark):
     model = fit_toxicity_model(documents(spark, []), frame(spark, [], LABELS))
-    assert verdicts(spark, model, ["idiot", None]) == [False, False]
-    assert verdicts(spark, model, []) == []
+    assert flags(spark, model, ["idiot", None]) == [False, False]
+    assert flags(spark, model, []) == []
