@@ -22,15 +22,7 @@ from reelmine.operators.graph.paths import Search
 from reelmine.operators.sets import both_directions
 from reelmine.plans.ordering import running_totals, top_per_group
 from reelmine.plans.skew import parallelism, repeated_joins
-from reelmine.plans.staging import (
-    scratch_scope,
-    stage,
-    stage_counted,
-    stage_measured,
-    staging_path,
-    write_table,
-)
-from reelmine.sources.filesystem import OwnedFolder
+from reelmine.plans.staging import Generations, scratch_scope, stage, stage_counted, stage_measured
 
 # Roots times edges for one task. A component with more, or with more than one core's share of the
 # graph, is copied to several tasks, each of which takes some of its roots.
@@ -131,18 +123,15 @@ def _credit_with_joins(edges: DataFrame, roots: DataFrame | None) -> DataFrame:
         n_teams="coalesce(max(team) + 1, 0)",
     )
     batch_teams = max(1, JOIN_BATCH_WORK * parallelism(spark) // edges.count())
-    total, folder = edges.selectExpr("a", "b", "0D AS credit"), None
+    total, totals = edges.selectExpr("a", "b", "0D AS credit"), Generations(spark)
     arcs = both_directions(edges.select("a", "b")).toDF("vertex", "neighbour")
     with repeated_joins(arcs, "vertex") as join_arcs:
         for first in range(0, measured["n_teams"], batch_teams):
-            superseded, folder = folder, OwnedFolder(spark, staging_path(spark))
             with scratch_scope(spark):
                 own = starts.where(f"team BETWEEN {first} AND {first + batch_teams - 1}")
                 shares = total.union(_pass_back(join_arcs, _search_levels(join_arcs, own)))
-                summed = shares.groupBy("a", "b").agg(F.expr("sum(credit) AS credit"))
-                total = write_table(summed, f"{folder.path}/totals")
-            if superseded:
-                superseded.remove()
+                with totals.next():
+                    total = stage(shares.groupBy("a", "b").agg(F.expr("sum(credit) AS credit")))
     return total
 
 

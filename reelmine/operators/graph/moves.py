@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelmine.operators.sets import both_directions
 from reelmine.plans.blocks import run_starts
 from reelmine.plans.skew import lookup_join, repeated_joins
-from reelmine.plans.staging import stage, stage_measured
+from reelmine.plans.staging import Generations, stage, stage_measured
 
 # The modulus and multiplier of the Lehmer generator that draws each vertex's lots.
 _LOTS, _MULTIPLIER = 2**31 - 1, 48271
@@ -103,15 +103,17 @@ def move_with_joins(edges: DataFrame, total_degree: int, seed: int) -> DataFrame
         .select("vertex", "neighbour", "weight", "degree")
         .union(labels.selectExpr("vertex", "vertex", "0L", "degree"))
     )
+    sweeps = Generations(edges.sparkSession)
     with repeated_joins(arcs, "neighbour") as join_arcs:
         for sweep in count(1):
-            wishes = _weigh_moves(join_arcs, labels, total_degree, sweep)
-            state, measured = stage_measured(wishes, n_willing="count_if(willing)")
-            if not measured["n_willing"]:
-                break
-            labels = stage(_make_moves(state))
-    names = labels.groupBy("community").agg(F.expr("min(vertex) AS name"))
-    return lookup_join(labels, community=names).selectExpr("vertex", "name AS community")
+            with sweeps.next():
+                wishes = _weigh_moves(join_arcs, labels, total_degree, sweep)
+                state, measured = stage_measured(wishes, n_willing="count_if(willing)")
+                if not measured["n_willing"]:
+                    break
+                labels = stage(_make_moves(state))
+    names = state.groupBy("community").agg(F.expr("min(vertex) AS name"))
+    return lookup_join(state, community=names).selectExpr("vertex", "name AS community")
 
 
 def _weigh_moves(

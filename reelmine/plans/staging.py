@@ -48,8 +48,7 @@ def scratch_path(spark: SparkSession, label: str = "stage") -> str:
     return f"{_scope_folder.get() or _shared_folder(spark)}/reelmine-{label}-{uuid.uuid4().hex}"
 
 
-def staging_path(spark: SparkSession) -> str:
-    """A `scratch_path` for an intermediate table, which a `tidy` function removes as well."""
+def _staging_path(spark: SparkSession) -> str:
     return f"{_stage_folder.get() or _shared_folder(spark)}/reelmine-stage-{uuid.uuid4().hex}"
 
 
@@ -76,6 +75,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+class Generations:
+    """The passes of a loop, each of which stages tables that supersede those of the pass before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._prefix = spark, _staging_path(spark)
+        self._latest: OwnedFolder | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Stages into a new folder for the length of the block, then removes the previous one."""
+        folder = OwnedFolder(self._spark, f"{self._prefix}-{uuid.uuid4().hex}")
+        token = _stage_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _stage_folder.reset(token)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+
+
 def tidy(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Makes a function of a session remove the tables that it stages. Its other output stays.
 
@@ -107,7 +127,7 @@ def write_table(df: DataFrame, path: str, **options: str) -> DataFrame:
 
 def stage(df: DataFrame) -> DataFrame:
     """Computes ``df`` once and returns the stored rows."""
-    return write_table(df, staging_path(df.sparkSession), **_STAGING_OPTIONS)
+    return write_table(df, _staging_path(df.sparkSession), **_STAGING_OPTIONS)
 
 
 def stage_measured(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelmine.plans import skew
 from reelmine.plans.ordering import draw_rows, running_totals, top_per_group
 from reelmine.plans.staging import (
+    Generations,
     scratch_path,
     scratch_scope,
     stage,
@@ -111,6 +112,16 @@ def test_a_tidy_query_leaves_only_its_output(spark, tmp_path, monkeypatch, throu
     assert sorted(path.name.split("-")[1] for path in tmp_path.iterdir()) == ["output", "result"]
 
 
+def test_only_the_latest_generation_stays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelmine.plans.staging._shared_folder", lambda _: str(tmp_path))
+    passes, rows = Generations(spark), spark.range(1)
+    for _ in range(3):
+        with passes.next():
+            rows = stage(rows.selectExpr("id + 1 AS id"))
+    assert_rows(rows, [(3,)])
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_repeated_joins_move_only_the_tables(spark, any_size):
     rows = skewed_rows(5, 60)
     with skew.repeated_joins(stage(frame(spark, rows, "key INT, n INT")), "key") as join:
