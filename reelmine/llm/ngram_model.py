@@ -4,12 +4,9 @@ Tokens are whatever stands between ASCII white space, with A to Z in lower case,
 token. A null or empty text is just its end token.
 
 Every n-gram of the training texts is kept, so the model grows with them and is never gathered in
-one place. It is cut into shards of bounded size by the previous word, and the trigrams to be scored
-travel to their shards. A word too frequent for one shard is spread over several by the word before
-it; Spark sums its counts, and each of its shards gets a copy of its bigrams.
-
-In the tries, a frequent word has an id of its own and rare words share ids by hash. Words that
-share an id divide its probability by their exact counts, which are in a table beside the tries.
+one place: the trigrams to be scored travel to their shards (see `ngram_layout`). Each shard of a
+spread word gets a copy of its bigrams. Words that share an id divide its probability by their exact
+counts, which are in a table beside the tries.
 
     <path>/words   word, n: every training token with its count; the end token is the empty word
     <path>/ids     word or share, n, n_words: the words with an id each, and the shared ids
@@ -24,36 +21,27 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.functions.hashing import scramble
 from reelmine.llm.arrays import from_lists, offsets_of, row_numbers, run_offsets, tally, to_lists
-from reelmine.llm.ngram_trie import BIGRAM_MASK, Trie, encode_trie, previous_words, trigram_keys
+from reelmine.llm.ngram_layout import END_WORD, Layout, assign_ids, count_tokens
+from reelmine.llm.ngram_trie import BIGRAM_MASK, Trie, encode_trie, previous_words
 from reelmine.llm.packets import PACKET, by_destination, pack, sort_out, unpack
 from reelmine.llm.shared_files import map_words, write_words
 from reelmine.llm.steps import outcome_of, passing_steps
-from reelmine.llm.texts import hash_words, id_and_text, map_chunks, spaced_words
+from reelmine.llm.texts import id_and_text, map_chunks, spaced_words
 from reelmine.llm.workers import PerWorker
 from reelmine.plans.skew import hot_keys, parallelism, salted_join
 from reelmine.plans.staging import stage, write_table
 from reelmine.sources.filesystem import qualified_path
 
-# A word has its own id if it makes up more than one in this many tokens, so fewer than this many
-# do, and if it is not too long to broadcast.
-OWN_IDS = 1 << 20
-OWN_ID_BYTES = 64
-SHARED_IDS = 1 << 17
-# Training tokens per shard. A shard has at most twice as many.
-SHARD_TOKENS = 1_000_000
 # Lookups for this many neighbouring shards travel together and come back as one sum per text.
 BUNDLE_SHARDS = 4
 # Taken off counts of one, of two, and of three or more.
 DISCOUNTS = (0.9, 1.4, 1.7)
 
-_END_WORD = b""
-_BEGIN_ID, _FIRST_WORD_ID = 1, 2
 # Log gains are added as integers of this unit, so their sum does not depend on the order.
 _GAIN_UNIT = 2.0**-20
 # The share of the rare words among which those to salt, unknown but frequent ones, are spotted.
@@ -62,58 +50,6 @@ _TO_BE_SUMMED = -1
 _COUNTS = f"{PACKET}, counts ARRAY<BIGINT>"
 
 
-class _Layout:
-    """Word ids, their unigram probabilities and their shards: arrays of bounded length."""
-
-    def __init__(self, ids: pa.Table, shard_tokens: int):
-        ids = ids.sort_by([("n", "descending"), ("word", "ascending")])
-        own, shared = ids.filter(ids["word"].is_valid()), ids.filter(ids["word"].is_null())
-        self.own_words = own["word"].combine_chunks()
-        self._first_shared = _FIRST_WORD_ID + len(own)
-        counts, n_words = np.zeros((2, self._first_shared + SHARED_IDS), np.int64)
-        for name, by_id in (("n", counts), ("n_words", n_words)):
-            by_id[_FIRST_WORD_ID : self._first_shared] = own[name].to_numpy()
-            by_id[self._first_shared + shared["share"].to_numpy()] = shared[name].to_numpy()
-        self.n_tokens = int(counts.sum())
-        self.denominator = self.n_tokens + 0.5 * (int(n_words.sum()) + 1)
-        self.unigrams = (counts + 0.5 * np.maximum(n_words, 1)) / self.denominator
-        self.log_unigrams = np.log10(self.unigrams)
-
-        # As a previous word, the beginning of a text takes the place of its end.
-        self._end_id = self._ids(pa.array([_END_WORD]))[0]
-        counts[_BEGIN_ID] = counts[self._end_id]
-        self.first_shard = offsets_of(counts)[:-1] // shard_tokens
-        self.n_shards = np.maximum(1, -(-counts // shard_tokens))
-
-    def own_ids(self, words: pa.Array) -> np.ndarray:
-        """The id of each word that has one to itself, and 0 for the others."""
-        places = pc.index_in(words, self.own_words).fill_null(-_FIRST_WORD_ID)
-        return places.to_numpy().astype(np.int64) + _FIRST_WORD_ID
-
-    def _ids(self, words: pa.Array) -> np.ndarray:
-        ids = self.own_ids(words)
-        ids[ids == 0] = self._first_shared + hash_words(words.filter(ids == 0)) % SHARED_IDS
-        return ids
-
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The key of every token, and the offsets of each text's tokens."""
-        words = spaced_words(texts)
-        ids = np.insert(self._ids(words.distinct)[words.codes], words.offsets[1:], self._end_id)
-        offsets = words.offsets + np.arange(len(words.offsets))
-        previous = np.roll(ids, 1)
-        previous[offsets[:-1]] = _BEGIN_ID
-        before_previous = np.roll(previous, 1)
-        before_previous[offsets[:-1]] = _BEGIN_ID
-        return trigram_keys(before_previous, previous, ids), offsets
-
-    def shards(self, keys: np.ndarray) -> np.ndarray:
-        previous = previous_words(keys)
-        shards, spread = self.first_shard[previous], np.flatnonzero(self.n_shards[previous] > 1)
-        lots = scramble((keys[spread] & ~BIGRAM_MASK).view(np.uint64)).view(np.int64)
-        shards[spread] += lots % self.n_shards[previous[spread]]
-        return shards
-
-
 def _count_packets(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> dict:
     columns, order, offsets = pack(shards, keys)
     return columns | {"counts": to_lists(counts[order], offsets)}
@@ -123,24 +59,6 @@ def _trie_path(folder: str, shard: int) -> str:
     return f"{folder}/tries/{shard:08d}.trie"
 
 
-def _count_words(chunk: pa.RecordBatch) -> dict:
-    words = spaced_words(chunk["text"])
-    return {
-        "word": pa.concat_arrays([words.distinct, pa.array([_END_WORD])]),
-        "n": np.append(np.bincount(words.codes), len(chunk)),
-    }
-
-
-def _assign_ids(words: DataFrame) -> DataFrame:
-    n_tokens = words.selectExpr("coalesce(sum(n), 0)").first()[0]
-    has_own_id = f"n > {n_tokens // OWN_IDS} AND length(word) <= {OWN_ID_BYTES}"
-    own = words.where(has_own_id).selectExpr("*", "1L AS n_words")
-    share = F.pmod(F.xxhash64("word"), SHARED_IDS).alias("share")
-    shared = words.where(f"NOT ({has_own_id})").groupBy(share)
-    totals = shared.agg(F.sum("n").alias("n"), F.count("*").alias("n_words"))
-    return own.unionByName(totals, allowMissingColumns=True)
-
-
 def _count_ngrams(texts: DataFrame, layout: PerWorker, any_spread: bool) -> DataFrame:
     """Packets of counted keys for the shards. Those of spread words are summed on the way."""
 
@@ -175,10 +93,10 @@ def _count_ngrams(texts: DataFrame, layout: PerWorker, any_spread: bool) -> Data
     return packets.where(~is_summed).union(rows.mapInArrow(pack_rows, _COUNTS))
 
 
-def _count_tokens(layout: PerWorker, chunk: pa.RecordBatch) -> dict:
+def _token_rows(layout: PerWorker, chunk: pa.RecordBatch) -> dict:
     """Per text, a row with a null word for all tokens with their own id, and one per other word."""
     words = spaced_words(chunk["text"])
-    distinct = pa.concat_arrays([words.distinct, pa.array([_END_WORD])])
+    distinct = pa.concat_arrays([words.distinct, pa.array([END_WORD])])
     texts = np.arange(len(chunk))
     rows = np.append(row_numbers(words.offsets), texts)
     codes = np.append(words.codes, np.full(len(chunk), len(words.distinct)))
@@ -217,9 +135,7 @@ class NgramModel:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, qualified_path(spark, path)
         ids = spark.read.parquet(f"{path}/ids").toArrow()
-        shard_tokens = ids["shard_tokens"][0].as_py() if len(ids) else SHARD_TOKENS
-        self._totals = _Layout(ids, shard_tokens)
-        self._layout = PerWorker(_Layout, ids.drop_columns("shard_tokens"), shard_tokens)
+        self._totals, self._layout = Layout(ids), PerWorker(Layout, ids)
 
     @classmethod
     def fit(
@@ -233,10 +149,8 @@ class NgramModel:
             raise ValueError("A discount must be positive and at most the count it is taken off.")
         spark, texts = docs.sparkSession, id_and_text(docs).select("text")
         with passing_steps(spark):
-            counted = map_chunks(texts, _count_words, "word BINARY, n BIGINT")
-            words = write_table(counted.groupBy("word").agg(F.sum("n").alias("n")), f"{path}/words")
-            ids = _assign_ids(words).withColumn("shard_tokens", F.lit(SHARD_TOKENS))
-            ids.write.parquet(f"{path}/ids")
+            words = write_table(count_tokens(texts), f"{path}/words")
+            assign_ids(words).write.parquet(f"{path}/ids")
             model = cls(spark, path)
             model._build_tries(texts, discounts, bits).write.parquet(f"{path}/shards")
         return model
@@ -259,7 +173,7 @@ class NgramModel:
 
     def _unigram_scores(self, texts: DataFrame) -> DataFrame:
         schema = "doc_id BIGINT, word BINARY, times BIGINT, score DOUBLE"
-        tokens = stage(map_chunks(texts, partial(_count_tokens, self._layout), schema))
+        tokens = stage(map_chunks(texts, partial(_token_rows, self._layout), schema))
         words = self._spark.read.parquet(f"{self._path}/words")
         rare = tokens.drop("score").dropna(subset="word")
         census = rare.sample(_CENSUS_SHARE, seed=0).groupBy("word")

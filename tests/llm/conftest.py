@@ -16,7 +16,7 @@ TINY_LIMITS = {
     "verification.CROWDED_TILES": 2,
     "verification.PIVOTS": 2,
     "jaccard_join.MIN_COSTED_LENGTH": 2,
-    "ngram_model.SHARD_TOKENS": 150,
+    "ngram_layout.SHARD_TOKENS": 150,
     "packets.PORTION_KEYS": 40,
     "hash_filter.MAX_BITS": 1 << 10,
     "decontamination.ALIGNED_PAIRS": 3,

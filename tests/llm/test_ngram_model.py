@@ -85,8 +85,8 @@ def test_scores_are_kneser_ney_up_to_quantisation(spark, tmp_path, any_corpus_si
 
 
 def test_words_that_share_ids_keep_exact_counts(spark, tmp_path, beyond_limits, monkeypatch):
-    monkeypatch.setattr("reelmine.llm.ngram_model.OWN_IDS", 50)
-    monkeypatch.setattr("reelmine.llm.ngram_model.SHARED_IDS", 16)
+    monkeypatch.setattr("reelmine.llm.ngram_layout.OWN_IDS", 50)
+    monkeypatch.setattr("reelmine.llm.ngram_layout.SHARED_IDS", 16)
     texts = [*SCORED, prose(7, 200_000)]
     model = NgramModel.fit(documents(spark, enumerate(TRAINING)), str(tmp_path))
     scored = {row.doc_id: row for row in model.score(documents(spark, enumerate(texts))).collect()}
