@@ -24,16 +24,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine.functions.hashing import scramble
 from reelmine.llm.arrays import from_lists, offsets_of, row_numbers, run_offsets, tally, to_lists
 from reelmine.llm.ngram_layout import END_WORD, Layout, assign_ids, count_tokens
 from reelmine.llm.ngram_trie import BIGRAM_MASK, Trie, encode_trie, previous_words
-from reelmine.llm.packets import PACKET, by_destination, pack, sort_out, unpack
+from reelmine.llm.packets import (
+    PACKET,
+    add_up_replies,
+    by_destination,
+    deliver,
+    pack,
+    pack_values,
+    unpack,
+)
 from reelmine.llm.shared_files import map_words, write_words
 from reelmine.llm.steps import outcome_of, passing_steps
 from reelmine.llm.texts import id_and_text, map_chunks, spaced_words
 from reelmine.llm.workers import PerWorker
-from reelmine.plans.skew import hot_keys, parallelism, salted_join
+from reelmine.plans.skew import hot_keys, salted_join
 from reelmine.plans.staging import stage, write_table
 from reelmine.sources.filesystem import qualified_path
 
@@ -47,12 +54,7 @@ _GAIN_UNIT = 2.0**-20
 # The share of the rare words among which those to salt, unknown but frequent ones, are spotted.
 _CENSUS_SHARE = 0.005
 _TO_BE_SUMMED = -1
-_COUNTS = f"{PACKET}, counts ARRAY<BIGINT>"
-
-
-def _count_packets(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> dict:
-    columns, order, offsets = pack(shards, keys)
-    return columns | {"counts": to_lists(counts[order], offsets)}
+_COUNTS = f"{PACKET}, values ARRAY<BIGINT>"
 
 
 def _trie_path(folder: str, shard: int) -> str:
@@ -66,18 +68,18 @@ def _count_ngrams(texts: DataFrame, layout: PerWorker, any_spread: bool) -> Data
         keys, counts = tally(layout.get().trigrams(chunk["text"])[0])
         is_spread = layout.get().n_shards[previous_words(keys)] > 1
         destinations = np.where(is_spread, _TO_BE_SUMMED, layout.get().shards(keys))
-        return _count_packets(destinations, keys, counts)
+        return pack_values(destinations, keys, counts)
 
     def unpack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for _, portions in by_destination(batches) for part in portions):
             keys, places = unpack(part), layout.get()
             span = places.first_shard[previous_words(keys)], places.n_shards[previous_words(keys)]
-            columns = places.shards(keys), keys, part["counts"].flatten(), *span
+            columns = places.shards(keys), keys, part["values"].flatten(), *span
             yield pa.record_batch(list(columns), ["shard", "key", "n", "first", "n_shards"])
 
     def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch(_count_packets(*(column.to_numpy() for column in batch.columns)))
+            yield pa.record_batch(pack_values(*(column.to_numpy() for column in batch.columns)))
 
     packets = map_chunks(texts, count, _COUNTS)
     if not any_spread:
@@ -114,21 +116,6 @@ def _token_rows(layout: PerWorker, chunk: pa.RecordBatch) -> dict:
     }
 
 
-def _replies(doc_ids: pa.Array, gains: np.ndarray, n_readers: int) -> pa.RecordBatch:
-    """One row for each reader, with the gains of the documents that it adds up."""
-    lots = scramble(doc_ids.fill_null(0).to_numpy().view(np.uint64))
-    order, readers, offsets = sort_out((lots % n_readers).view(np.int64))
-    lists = (to_lists(values.take(order), offsets) for values in (doc_ids, gains))
-    return pa.record_batch([readers.astype(np.int32), *lists], ["reader", "doc_ids", "gains"])
-
-
-def _add_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = pa.table({"doc_id": batch["doc_ids"].flatten(), "gain": batch["gains"].flatten()})
-        sums = parts.group_by("doc_id", use_threads=False).aggregate([("gain", "sum")])
-        yield from sums.to_batches()
-
-
 class NgramModel:
     """A model that `fit` has stored at ``path``."""
 
@@ -160,16 +147,14 @@ class NgramModel:
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, portions in by_destination(batches):
-                parts = [(unpack(part), part["counts"].flatten()) for part in portions]
+                parts = [(unpack(part), part["values"].flatten()) for part in portions]
                 keys, counts = map(np.concatenate, zip(*parts))
                 words = encode_trie(keys, counts, layout.get().unigrams, discounts, bits)
                 write_words(_trie_path(folder, shard), words)
                 yield pa.record_batch({"shard": [shard], "n_bytes": [words.nbytes]})
 
         packets = _count_ngrams(texts, layout, any_spread=self._totals.n_shards.max() > 1)
-        dealt = packets.repartitionById(parallelism(self._spark), F.expr("int(destination)"))
-        ordered = dealt.sortWithinPartitions("destination")
-        return ordered.mapInArrow(build, "shard BIGINT, n_bytes BIGINT")
+        return deliver(packets).mapInArrow(build, "shard BIGINT, n_bytes BIGINT")
 
     def _unigram_scores(self, texts: DataFrame) -> DataFrame:
         schema = "doc_id BIGINT, word BINARY, times BIGINT, score DOUBLE"
@@ -187,7 +172,7 @@ class NgramModel:
         return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
     def _context_gains(self, texts: DataFrame) -> DataFrame:
-        layout, folder, n_readers = self._layout, self._path, parallelism(self._spark)
+        layout, folder = self._layout, self._path
         # One number per file of the model. A shard without n-grams has no file and no gains.
         listed = self._spark.read.parquet(f"{folder}/shards").select("shard").toArrow()
         built = self._spark.sparkContext.broadcast(np.sort(listed["shard"].to_numpy()))
@@ -203,7 +188,7 @@ class NgramModel:
                 "run_lengths": to_lists(np.diff(runs).astype(np.int32), own_runs),
             }
 
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
             for bundle, portions in by_destination(batches):
                 first, end = np.searchsorted(built.value, BUNDLE_SHARDS * np.r_[bundle, bundle + 1])
                 tries = {n: Trie(map_words(_trie_path(folder, n))) for n in built.value[first:end]}
@@ -215,16 +200,12 @@ class NgramModel:
                         gains[own] = trie.log_gains(keys[own], layout.get().log_unigrams)
                     runs = offsets_of(from_lists(part["run_lengths"])[0])[:-1]
                     sums = np.add.reduceat(np.rint(gains / _GAIN_UNIT).astype(np.int64), runs)
-                    yield _replies(part["doc_ids"].flatten(), sums, n_readers)
+                    yield part["doc_ids"].flatten(), sums
 
         packets = map_chunks(texts, ask, f"{PACKET}, doc_ids ARRAY<BIGINT>, run_lengths ARRAY<INT>")
         # Any task can open any shard, so the packets for a popular one are split among many.
         dealt = packets.hint("rebalance", "destination").sortWithinPartitions("destination")
-        replies = dealt.mapInArrow(answer, "reader INT, doc_ids ARRAY<BIGINT>, gains ARRAY<BIGINT>")
-        gains = replies.repartitionById(n_readers, "reader").mapInArrow(
-            _add_replies, "doc_id BIGINT, gain_sum BIGINT"
-        )
-        return gains.groupBy("doc_id").agg((F.sum("gain_sum") * _GAIN_UNIT).alias("gain"))
+        return add_up_replies(dealt, answer).select("id", F.col("total") * _GAIN_UNIT)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity`` per id.

@@ -2,58 +2,82 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelmine.llm.arrays import offsets_of, run_offsets
+from reelmine.functions.hashing import scramble
+from reelmine.llm.arrays import by_cases, from_binary, offsets_of, run_offsets, to_binary, to_lists
+from reelmine.plans.skew import parallelism
 
 PACKET = "destination BIGINT, n_keys BIGINT, keys BINARY"
 # Keys that a task unpacks at a time.
 PORTION_KEYS = 1_000_000
+# A packet with fewer keys is not worth compressing.
+COMPRESSED_FROM = 256
 
+_Amounts = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.Array, np.ndarray]]]
 
-def sort_out(destinations: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def _sort_out(destinations: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The stable order of rows by destination, the distinct destinations, and their offsets."""
     ordered = np.sort(destinations << 32 | np.arange(len(destinations)))
     offsets = run_offsets(ordered >> 32)
     return ordered & 0xFFFFFFFF, ordered[offsets[:-1]] >> 32, offsets
 
 
-def pack(destinations: np.ndarray, keys: np.ndarray) -> tuple[dict, np.ndarray, np.ndarray]:
-    """The `PACKET` columns, the stable order in which they hold the keys, and their offsets in it.
-
-    Each byte position of the keys is compressed on its own, as they differ much in variety.
-    """
-    order, distinct, offsets = sort_out(destinations)
-    planes = np.ascontiguousarray(keys[order].view(np.uint8).reshape(-1, 8).T)
+def _compress(contents: pa.Array) -> pa.Array:
+    """Each byte position of the keys is compressed on its own, as they differ much in variety."""
     compressor = zstandard.ZstdCompressor(level=1)
 
-    def compressed(start: int, end: int) -> bytes:
-        stream = compressor.compressobj(8 * (end - start))
+    def compressed(content: bytes) -> bytes:
+        stream = compressor.compressobj(len(content))
         blocks = [
-            stream.compress(plane[start:end]) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-            for plane in planes
+            stream.compress(content[byte::8]) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            for byte in range(8)
         ]
         return b"".join([*blocks, stream.flush()])
 
-    columns = {
-        "destination": distinct,
-        "n_keys": np.diff(offsets),
-        "keys": pa.array([compressed(*span) for span in pairwise(offsets.tolist())], pa.binary()),
-    }
-    return columns, order, offsets
+    return pa.array(map(compressed, contents.to_pylist()), pa.binary())
+
+
+def _decompress(contents: pa.Array) -> pa.Array:
+    planes = map(zstandard.ZstdDecompressor().decompress, contents.to_pylist())
+    return pa.array([np.frombuffer(own, np.uint8).reshape(8, -1).T.tobytes() for own in planes])
+
+
+def pack(destinations: np.ndarray, keys: np.ndarray) -> tuple[dict, np.ndarray, np.ndarray]:
+    """The `PACKET` columns, the stable order in which they hold the keys, and their offsets."""
+    order, distinct, offsets = _sort_out(destinations)
+    contents, sizes = to_binary(keys[order], offsets), np.diff(offsets)
+    if len(contents):
+        contents = by_cases(contents, sizes >= COMPRESSED_FROM, _compress, lambda small: small)
+    return {"destination": distinct, "n_keys": sizes, "keys": contents}, order, offsets
+
+
+def pack_values(destinations: np.ndarray, keys: np.ndarray, values: np.ndarray) -> dict:
+    """The `PACKET` columns, and ``values`` with one for each key."""
+    columns, order, offsets = pack(destinations, keys)
+    return columns | {"values": to_lists(values[order], offsets)}
 
 
 def unpack(packets: pa.RecordBatch) -> np.ndarray:
     """The keys of some packets, one packet after another."""
-    contents = map(zstandard.ZstdDecompressor().decompress, packets["keys"].to_pylist())
-    planes = np.hstack([np.frombuffer(content, np.uint8).reshape(8, -1) for content in contents])
-    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+    is_large = packets["n_keys"].to_numpy() >= COMPRESSED_FROM
+    contents = by_cases(packets["keys"], is_large, _decompress, lambda small: small)
+    return from_binary(contents, np.int64)[0]
+
+
+def deliver(packets: DataFrame) -> DataFrame:
+    """Deals the destinations out to the tasks in turn, ready for `by_destination`."""
+    dealt = packets.repartitionById(parallelism(packets.sparkSession), F.expr("int(destination)"))
+    return dealt.sortWithinPartitions("destination")
 
 
 def by_destination(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator]]:
@@ -67,3 +91,29 @@ def by_destination(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Ite
                 yield int(destinations[start]), batch[start:end]
 
     return ((key, map(itemgetter(1), own)) for key, own in groupby(portions(), itemgetter(0)))
+
+
+def add_up_replies(packets: DataFrame, reply: _Amounts) -> DataFrame:
+    """``id, total``: the sum of the integers that ``reply`` yields, from the packets, for each id.
+
+    An id hears from many destinations, so the replies travel in packets too.
+    """
+    n_readers = parallelism(packets.sparkSession)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, amounts in reply(batches):
+            lots = scramble(ids.fill_null(0).to_numpy().view(np.uint64))
+            order, readers, offsets = _sort_out((lots % n_readers).view(np.int64))
+            lists = (to_lists(values.take(order), offsets) for values in (ids, amounts))
+            yield pa.record_batch([readers.astype(np.int32), *lists], ["reader", "ids", "amounts"])
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = pa.table({"id": batch["ids"].flatten(), "amount": batch["amounts"].flatten()})
+            sums = parts.group_by("id", use_threads=False).aggregate([("amount", "sum")])
+            yield from sums.to_batches()
+
+    sent = packets.mapInArrow(send, "reader INT, ids ARRAY<BIGINT>, amounts ARRAY<BIGINT>")
+    arrived = sent.repartitionById(n_readers, "reader")
+    sums = arrived.mapInArrow(receive, "id BIGINT, amount_sum BIGINT")
+    return sums.groupBy("id").agg(F.sum("amount_sum").alias("total"))

@@ -18,6 +18,7 @@ TINY_LIMITS = {
     "jaccard_join.MIN_COSTED_LENGTH": 2,
     "ngram_layout.SHARD_TOKENS": 150,
     "packets.PORTION_KEYS": 40,
+    "packets.COMPRESSED_FROM": 8,
     "hash_filter.MAX_BITS": 1 << 10,
     "decontamination.ALIGNED_PAIRS": 3,
 }
