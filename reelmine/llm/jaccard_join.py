@@ -17,8 +17,10 @@ Rows with a null ``doc_id`` link with nothing, and rows that share one are the s
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -27,7 +29,15 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmine.llm.arrays import from_binary, to_binary
+from reelmine.llm.arrays import from_binary, run_offsets, tally, to_binary
+from reelmine.llm.packets import (
+    PACKET,
+    add_up_replies,
+    by_destination,
+    deliver,
+    pack_values,
+    unpack,
+)
 from reelmine.llm.segments import Bands, ListLengths, Subsets
 from reelmine.llm.steps import outcome_of
 from reelmine.llm.texts import chunks, id_and_text, map_chunks, spaced_words
@@ -41,6 +51,12 @@ from reelmine.plans.staging import stage
 # out can only make the allotment dearer, never wrong.
 MIN_COSTED_LENGTH = 8
 MAX_COSTED_LISTS = 200_000
+# Shingles of the corpus for each bucket of the census, which holds at most two subsets for each.
+BUCKET_SHINGLES = 1_000_000
+
+_SHARED = -1
+# Cutting sets into subsets takes many times their memory, so it is done on smaller chunks.
+_CHUNK_SHARE = 0.4
 
 
 def _exact(threshold: float) -> Fraction:
@@ -50,6 +66,15 @@ def _exact(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10**6)
 
 
+def _sole_owners(signatures: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct signature with its owner, or with `_SHARED` if it has several."""
+    order = np.argsort(signatures)
+    signatures, owners = signatures[order], owners[order]
+    firsts = run_offsets(signatures)[:-1]
+    agree = np.minimum.reduceat(owners, firsts) == np.maximum.reduceat(owners, firsts)
+    return signatures[firsts], np.where(agree, owners[firsts], _SHARED)
+
+
 @dataclass(frozen=True)
 class _Shingling:
     """The three passes over the texts."""
@@ -85,10 +110,12 @@ class _Shingling:
             "allowance_above": allowances[:, 1],
         }
 
-    def subsets(self, chunk: pa.RecordBatch) -> dict:
+    def subsets(self, n_buckets: int, chunk: pa.RecordBatch) -> dict:
         hashes, offsets = self._sets(chunk["text"])
         signatures, sets, above = Subsets(self.bands, hashes, offsets, both_bands=True).occupied()
-        return {"signature": signatures, "owner": self._digests(hashes, offsets)[sets, 0] | above}
+        owners = self._digests(hashes, offsets)[sets, 0] | above
+        signatures, owners = _sole_owners(signatures, owners)
+        return pack_values(signatures % n_buckets, signatures, owners)
 
     def sets(self, chunk: pa.RecordBatch) -> dict:
         hashes, offsets = self._sets(chunk["text"])
@@ -110,16 +137,33 @@ def _classes(texts: DataFrame, shingling: _Shingling) -> DataFrame:
     )
 
 
+def _private_subsets(texts: DataFrame, n_shingles: int, shingling: _Shingling) -> DataFrame:
+    """``owner, own, above``: how many of a set's subsets, in either band, no other set has."""
+
+    def count_private(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        for _, portions in by_destination(batches):
+            signatures = owners = np.zeros(0, np.int64)
+            for part in portions:
+                signatures, owners = _sole_owners(
+                    np.append(signatures, unpack(part)), np.append(owners, part["values"].flatten())
+                )
+            owners, counts = tally(owners[owners != _SHARED])
+            yield pa.array(owners), counts
+
+    subsets = partial(shingling.subsets, n_shingles // BUCKET_SHINGLES + 1)
+    schema = f"{PACKET}, values ARRAY<BIGINT>"
+    packets = map_chunks(texts.select("text"), subsets, schema, _CHUNK_SHARE)
+    return (
+        add_up_replies(deliver(packets), count_private)
+        .groupBy(F.expr("id & ~1 AS owner"))
+        .agg(F.expr("sum(total * (~id & 1)) AS own"), F.expr("sum(total * (id & 1)) AS above"))
+    )
+
+
 def _suspects(texts: DataFrame, classes: DataFrame, shingling: _Shingling) -> DataFrame:
     """``set_no, doc_id, n_shingles, shingles`` for the classes that the census cannot clear."""
-    subsets = map_chunks(texts.select("text"), shingling.subsets, "signature BIGINT, owner BIGINT")
-    private = (
-        subsets.groupBy("signature")
-        .agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
-        .where("first = last")
-        .groupBy(F.expr("first & ~1 AS owner"))
-        .agg(F.expr("count_if(first & 1 = 0) AS own"), F.expr("count_if(first & 1 = 1) AS above"))
-    )
+    n_shingles = classes.selectExpr("coalesce(sum(n_shingles), 0)").first()[0]
+    private = _private_subsets(texts, n_shingles, shingling)
     uncleared = (
         classes.where("doc_id = class_id")
         .withColumn("owner", F.col("digest.owner"))
@@ -141,7 +185,8 @@ def _entries(sets: DataFrame, bands: Bands, lengths: PerWorker | None = None) ->
         return pa.record_batch({"signature": signatures, "set_no": chunk["set_no"].take(rows)})
 
     return sets.select("set_no", "shingles").mapInArrow(
-        lambda batches: map(entries, chunks(batches, "shingles")), "signature BIGINT, set_no BIGINT"
+        lambda batches: map(entries, chunks(batches, "shingles", _CHUNK_SHARE)),
+        "signature BIGINT, set_no BIGINT",
     )
 
 

@@ -34,30 +34,34 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
+def _slices(texts: pa.Array, share: float = 1) -> Iterator[slice]:
     offsets = from_binary(texts)[1]
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, "right")) - 1
+        fitting = int(np.searchsorted(offsets, offsets[start] + share * CHUNK_BYTES, "right")) - 1
         stop = max(start + 1, fitting)
         yield slice(start, stop)
         start = stop
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about `CHUNK_BYTES` in that string or binary column."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", share: float = 1
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with that share of `CHUNK_BYTES` in a string or binary column."""
     for batch in batches:
-        for rows in _slices(batch[column]):
+        for rows in _slices(batch[column], share):
             yield batch[rows]
 
 
 def map_chunks(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str
+    rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str, share: float = 1
 ) -> DataFrame:
-    """Turns every chunk of rows with a non-null ``text`` into the columns of new rows."""
-    return rows.mapInArrow(
-        lambda batches: (pa.record_batch(function(chunk)) for chunk in chunks(batches)), schema
-    )
+    """Turns each of the `chunks` of rows with a non-null ``text`` into the columns of new rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(function(chunk)) for chunk in chunks(batches, "text", share))
+
+    return rows.mapInArrow(run, schema)
 
 
 def per_text(text: Column | str, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:

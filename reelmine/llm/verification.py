@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.llm.arrays import row_numbers, run_offsets
+from reelmine.llm.texts import chunks
 from reelmine.operators.graph.components import connected_components, smallest_reachable
 from reelmine.plans.skew import lookup_join, parallelism
 from reelmine.plans.staging import stage, stage_measured
@@ -80,7 +81,7 @@ def _with_grids(candidates: DataFrame) -> DataFrame:
 
 def _compare(gridded: DataFrame, sets: DataFrame, threshold: Fraction, spanning: bool) -> DataFrame:
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = (member for batch in batches for member in batch.to_pylist())
+        members = (member for chunk in chunks(batches, "shingles") for member in chunk.to_pylist())
         for _, tile in groupby(members, itemgetter("team", "tile")):
             links = _tile_links(list(tile), threshold, spanning)
             if len(links["a"]):

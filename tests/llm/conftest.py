@@ -16,6 +16,7 @@ TINY_LIMITS = {
     "verification.CROWDED_TILES": 2,
     "verification.PIVOTS": 2,
     "jaccard_join.MIN_COSTED_LENGTH": 2,
+    "jaccard_join.BUCKET_SHINGLES": 5_000,
     "ngram_layout.SHARD_TOKENS": 150,
     "packets.PORTION_KEYS": 40,
     "packets.COMPRESSED_FROM": 8,
