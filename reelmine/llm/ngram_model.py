@@ -147,9 +147,8 @@ class NgramModel:
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, portions in by_destination(batches):
-                parts = [(unpack(part), part["values"].flatten()) for part in portions]
-                keys, counts = map(np.concatenate, zip(*parts))
-                words = encode_trie(keys, counts, layout.get().unigrams, discounts, bits)
+                counted = ((unpack(part), from_lists(part["values"])[0]) for part in portions)
+                words = encode_trie(counted, layout.get().unigrams, discounts, bits)
                 write_words(_trie_path(folder, shard), words)
                 yield pa.record_batch({"shard": [shard], "n_bytes": [words.nbytes]})
 

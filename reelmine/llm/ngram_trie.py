@@ -12,7 +12,7 @@ probability, both as quantised logarithms.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
@@ -29,6 +29,8 @@ DECADES = 16
 _SHIFTS = (2 * ID_BITS, ID_BITS, 0)
 _N_SECTIONS = 8
 
+_Counted = tuple[np.ndarray, np.ndarray]
+
 
 def trigram_keys(before_previous: np.ndarray, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
     return previous << 2 * ID_BITS | before_previous << ID_BITS | word
@@ -38,11 +40,16 @@ def previous_words(keys: np.ndarray) -> np.ndarray:
     return keys >> 2 * ID_BITS
 
 
-def _with_bigrams(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorts and sums, and gives previous words that have no bigrams their continuation counts."""
+def _summed(counted: Iterable[_Counted]) -> _Counted:
+    """The distinct keys in order, with their total counts."""
+    keys, counts = map(np.concatenate, zip(*counted))
     order = np.argsort(keys, kind="stable")
     firsts = run_offsets(keys[order])[:-1]
-    keys, counts = keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
+def _with_bigrams(keys: np.ndarray, counts: np.ndarray) -> _Counted:
+    """Gives previous words that have no bigrams their continuation counts."""
     branches = run_offsets(previous_words(keys))
     lacking = keys[branches[:-1]] >> ID_BITS & ID_MASK != ANY_WORD
     bigrams, continuations = tally(keys[np.repeat(lacking, np.diff(branches))] & BIGRAM_MASK)
@@ -74,16 +81,11 @@ def _quantised(chances: np.ndarray, bits: int) -> np.ndarray:
 
 
 def encode_trie(
-    keys: np.ndarray,
-    counts: np.ndarray,
-    unigrams: np.ndarray,
-    discounts: Sequence[float],
-    bits: int,
+    counted: Iterable[_Counted], unigrams: np.ndarray, discounts: Sequence[float], bits: int
 ) -> np.ndarray:
-    """The words of a shard's file, from its counted keys, which may repeat."""
-    keys, counts = _with_bigrams(keys, counts)
-    sections = [_quantised(part, bits) for part in _smoothed(keys, counts, unigrams, discounts)]
-    nodes = keys
+    """The words of a shard's file, from portions of its keys, which may repeat, with counts."""
+    nodes, counts = _with_bigrams(*_summed(counted))
+    sections = [_quantised(part, bits) for part in _smoothed(nodes, counts, unigrams, discounts)]
     for _ in _SHIFTS:
         pointers = run_offsets(nodes >> ID_BITS)
         labels = (nodes & ID_MASK) + 1

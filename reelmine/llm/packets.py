@@ -18,7 +18,7 @@ from reelmine.plans.skew import parallelism
 
 PACKET = "destination BIGINT, n_keys BIGINT, keys BINARY"
 # Keys that a task unpacks at a time.
-PORTION_KEYS = 1_000_000
+PORTION_KEYS = 500_000
 # A packet with fewer keys is not worth compressing.
 COMPRESSED_FROM = 256
 
@@ -85,6 +85,8 @@ def by_destination(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Ite
 
     def portions() -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
+            # Arrow holds on to what earlier work has freed, and NumPy cannot reuse that.
+            pa.default_memory_pool().release_unused()
             destinations = batch["destination"].to_numpy()
             portion = offsets_of(batch["n_keys"].to_numpy())[:-1] // PORTION_KEYS
             for start, end in pairwise(run_offsets(destinations << 24 | portion)):

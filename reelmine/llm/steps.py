@@ -1,4 +1,4 @@
-"""Keeping the disk use of a job with several large shuffles down to that of its largest step."""
+"""Keeping the disk and memory use of a job with several large steps down to that of one step."""
 
 from __future__ import annotations
 
@@ -9,19 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.plans.staging import scratch_path, scratch_scope, write_table
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Input that Spark hands to Python at a time. Several copies of a batch are held outside the heap,
+# where nothing can spill. A batch ends with the row that fills it, so no row is ever cut.
+BATCH_BYTES = 6_000_000
 
 
 @contextmanager
 def passing_steps(spark: SparkSession) -> Iterator[None]:
-    """A `scratch_scope` in which Spark also frees a step's shuffle files as soon as it ends."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """A `scratch_scope` with small Arrow batches, in which a step's shuffle files go as it ends."""
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         with scratch_scope(spark):
             yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def outcome_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 TINY_LIMITS = {
     "texts.CHUNK_BYTES": 2_000,
+    "steps.BATCH_BYTES": 3_800,
     "workers.MEMO_WORDS": 20,
     "merges.MEMO_PAIRS": 50,
     "merges.BATCH_MEMO_BITS": 4,
