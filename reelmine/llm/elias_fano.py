@@ -41,9 +41,28 @@ class PackedInts:
         places = indexes * self.width
         return self._from_any_byte[places >> 3] >> (places & 7) & ((1 << self.width) - 1)
 
+    def search(self, begins: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """In each ascending stretch, the first index with at least the wanted value, else its end.
+
+        The stretches are bisected together, longest first, so those still open are one slice.
+        """
+        n_steps = np.frexp(ends - begins)[1].astype(np.int8)
+        order = np.argsort(-n_steps, kind="stable")
+        smaller, lasts, wanted = begins[order] - 1, ends[order] - 1, wanted[order]
+        for step in reversed(range(n_steps.max(initial=0))):
+            n = np.count_nonzero(n_steps > step)
+            probes = np.minimum(smaller[:n] + (1 << step), lasts[:n])
+            smaller[:n] += (probes - smaller[:n]) * (self[probes] < wanted[:n])
+        found = np.empty_like(smaller)
+        found[order] = smaller + 1
+        return found
+
 
 class _Selector:
-    """Finds the n-th one, or the n-th zero, of a bit vector from a running count per word."""
+    """Finds the n-th one, or the n-th zero, of a bit vector from a running count per word.
+
+    Asked for more ranks than the vector has words, it answers them all from one scan instead.
+    """
 
     def __init__(self, words: np.ndarray, bit: int):
         self._words, self._flip = words, np.uint64(0 if bit else 2**64 - 1)
@@ -51,6 +70,9 @@ class _Selector:
         self._before = np.cumsum(counts, dtype=np.int64) - counts
 
     def __call__(self, ranks: np.ndarray) -> np.ndarray:
+        if ranks.size > len(self._words):
+            bits = np.unpackbits((self._words ^ self._flip).view(np.uint8), bitorder="little")
+            return np.flatnonzero(bits.view(bool))[ranks]
         slots = np.searchsorted(self._before, ranks, "right") - 1
         words = self._words[slots] ^ self._flip
         ranks = (ranks - self._before[slots]).view(np.uint64)
@@ -92,15 +114,6 @@ class EliasFano:
         """The index of the first value that is at least the wanted one, and whether it is equal."""
         wanted = np.minimum(wanted, self._largest + 1)
         high, low = wanted >> self._low.width, wanted & ((1 << self._low.width) - 1)
-        ends = self._nth_zero(high) - high
-        found = np.where(high > 0, self._nth_zero(np.maximum(high - 1, 0)) + 1 - high, 0)
-        searching = np.flatnonzero(found < ends)
-        begin, end = found[searching], ends[searching]
-        while len(searching):
-            middle = (begin + end) >> 1
-            beyond = self._low[middle] < low[searching]
-            begin, end = np.where(beyond, middle + 1, begin), np.where(beyond, end, middle)
-            found[searching] = begin
-            going = np.flatnonzero(begin < end)
-            searching, begin, end = searching[going], begin[going], end[going]
-        return found, (found < ends) & (self._low[found] == low)
+        before, after = self._nth_zero(np.stack([np.maximum(high - 1, 0), high])) - high
+        found = self._low.search(np.where(high > 0, before + 1, 0), after, low)
+        return found, (found < after) & (self._low[found] == low)

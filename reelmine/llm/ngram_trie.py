@@ -43,7 +43,7 @@ def previous_words(keys: np.ndarray) -> np.ndarray:
 def _summed(counted: Iterable[_Counted]) -> _Counted:
     """The distinct keys in order, with their total counts."""
     keys, counts = map(np.concatenate, zip(*counted))
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     firsts = run_offsets(keys[order])[:-1]
     return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
 
@@ -110,8 +110,8 @@ class Trie:
         nodes, asked = np.full(len(parents), -1), np.flatnonzero(parents >= 0)
         families = run_offsets(parents[asked])
         distinct, sizes = parents[asked[families[:-1]]], np.diff(families)
-        bases, ends = labels[pointers[distinct]], pointers[distinct + 1]
-        places, equal = labels.successor(np.repeat(bases, sizes) + words[asked] + 1)
+        begins, ends = pointers[np.stack([distinct, distinct + 1])]
+        places, equal = labels.successor(np.repeat(labels[begins], sizes) + words[asked] + 1)
         nodes[asked] = np.where(equal & (places <= np.repeat(ends, sizes)), places - 1, -1)
         return nodes
 

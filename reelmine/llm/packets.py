@@ -48,8 +48,9 @@ def _compress(contents: pa.Array) -> pa.Array:
 
 
 def _decompress(contents: pa.Array) -> pa.Array:
-    planes = map(zstandard.ZstdDecompressor().decompress, contents.to_pylist())
-    return pa.array([np.frombuffer(own, np.uint8).reshape(8, -1).T.tobytes() for own in planes])
+    plain = map(zstandard.ZstdDecompressor().decompress, contents.to_pylist())
+    planes = (np.frombuffer(own, np.uint8).reshape(8, -1) for own in plain)
+    return pa.array([np.stack(own, axis=1).tobytes() for own in planes])
 
 
 def pack(destinations: np.ndarray, keys: np.ndarray) -> tuple[dict, np.ndarray, np.ndarray]:

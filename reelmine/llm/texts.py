@@ -117,6 +117,16 @@ def _bytes_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
     return np.frombuffer(bytearray(data.data).translate(table), bool)
 
 
+def _cut_words(letters: np.ndarray, inside: np.ndarray, bounds: np.ndarray) -> Words:
+    """The words of texts at ``bounds``, given the ``letters``: those bytes that are ``inside``."""
+    joined = np.zeros(len(inside) + 1, bool)
+    np.logical_and(inside[:-1], inside[1:], out=joined[1:-1])
+    joined[bounds] = False
+    firsts, lasts = np.flatnonzero(inside ^ joined[:-1]), np.flatnonzero(inside ^ joined[1:])
+    words = to_binary(letters, offsets_of(lasts - firsts + 1))
+    return Words.of(words, np.searchsorted(firsts, bounds))
+
+
 def _runs_of(texts: pa.Array, in_word: Callable[[str], bool]) -> Words:
     data, bounds = from_binary(texts)
     inside = _bytes_among(data, bytes(code for code in range(128) if in_word(chr(code))))
@@ -126,17 +136,15 @@ def _runs_of(texts: pa.Array, in_word: Callable[[str], bool]) -> Words:
         belongs = np.bincount(points).astype(bool)
         belongs[belongs.copy()] = [in_word(chr(point)) for point in np.flatnonzero(belongs)]
         inside[wide] = np.repeat(belongs[points], 2 + (points >= 0x800) + (points >= 0x10000))
-    after_gap = np.concatenate([[True], ~inside])
-    after_gap[bounds] = True
-    first = inside & after_gap[:-1]
-    letters = data[inside]
-    words = to_binary(letters, np.append(np.flatnonzero(first[inside]), len(letters)))
-    return Words.of(words, np.searchsorted(np.flatnonzero(first), bounds))
+    return _cut_words(data[inside], inside, bounds)
 
 
 def spaced_words(texts: pa.Array) -> Words:
     """Whatever stands between ASCII white space, with A to Z in lower case."""
-    return _runs_of(pc.ascii_lower(texts), lambda char: char not in " \t\n\v\f\r")
+    data, bounds = from_binary(texts)
+    inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    letters = data.tobytes().translate(bytes(range(256)).lower(), b" \t\n\v\f\r")
+    return _cut_words(np.frombuffer(letters, np.uint8), inside, bounds)
 
 
 def plain_words(texts: pa.Array, categories: str = "LMN") -> Words:

@@ -63,6 +63,9 @@ def test_elias_fano_reads_and_searches_like_an_array(length, largest):
     places, equal = sequence.successor(wanted)
     assert places.tolist() == np.searchsorted(values, wanted).tolist()
     assert equal.tolist() == np.isin(wanted, values).tolist()
+    one_by_one = [sequence.successor(value)[0].item() for value in wanted[:, None]]
+    assert one_by_one == places.tolist()
+    assert [sequence[np.array([index])].item() for index in range(length)] == values.tolist()
     assert 64 * (len(words) - 7) <= length * (2 + math.log2(1 + largest / max(1, length)))
 
 
