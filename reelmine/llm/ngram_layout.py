@@ -1,12 +1,17 @@
 """The ids of a trigram model's words, and the shard that each n-gram belongs to.
 
-A frequent word has an id of its own and rare words share ids by hash, so the ids are bounded and
-can be broadcast whatever the vocabulary. N-grams are cut into shards of bounded size by their
-previous word. A word too frequent for one shard is *spread* over several by the word before it.
+Every training word has an id of its own. Ids ascend as counts descend, so the short list of the
+distinct counts gives any id's probability and shard. Frequent words are broadcast with their ids,
+and the others are joined to the table of all words.
+
+N-grams are cut into shards by their previous word. A word too frequent for one shard is *spread*
+over several: its trigrams by the word before it, and its bigrams by the word after it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,75 +19,93 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.hashing import scramble
-from reelmine.llm.arrays import offsets_of
-from reelmine.llm.ngram_trie import BIGRAM_MASK, previous_words, trigram_keys
-from reelmine.llm.texts import hash_words, map_chunks, spaced_words
-
-# A word has its own id if it makes up more than one in this many tokens, so fewer than this many
-# do, and if it is not too long to broadcast.
+from reelmine.llm.arrays import offsets_of, to_lists
+from reelmine.llm.ngram_trie import ANY_WORD, FIRST_FREE_ID
+from reelmine.llm.packets import pack, unpack
+from reelmine.llm.texts import map_chunks, spaced_words
+from reelmine.llm.workers import PerWorker
+from reelmine.plans.ordering import running_totals
+from reelmine.plans.staging import stage
+
+# A word is broadcast if it makes up more than one in this many tokens, so fewer than this many
+# are, and if it is not too long. Neither limit changes a score.
 OWN_IDS = 1 << 20
 OWN_ID_BYTES = 64
-SHARED_IDS = 1 << 17
-# Training tokens per shard. A shard has at most three times as many.
+# Training tokens per shard. A shard of words that are not spread has at most twice as many.
 SHARD_TOKENS = 1_000_000
 
 END_WORD = b""
-_BEGIN_ID, _FIRST_WORD_ID = 1, 2
+UNKNOWN_ID, _BEGIN_ID, _FIRST_WORD_ID = range(FIRST_FREE_ID, FIRST_FREE_ID + 3)
 
 
 class Layout:
-    """Word ids, their unigram probabilities and their shards: arrays of bounded length."""
-
-    def __init__(self, ids: pa.Table):
-        shard_tokens = ids["shard_tokens"][0].as_py() if len(ids) else SHARD_TOKENS
-        ids = ids.sort_by([("n", "descending"), ("word", "ascending")])
-        own, shared = ids.filter(ids["word"].is_valid()), ids.filter(ids["word"].is_null())
-        self.own_words = own["word"].combine_chunks()
-        self._first_shared = _FIRST_WORD_ID + len(own)
-        counts, n_words = np.zeros((2, self._first_shared + SHARED_IDS), np.int64)
-        for name, by_id in (("n", counts), ("n_words", n_words)):
-            by_id[_FIRST_WORD_ID : self._first_shared] = own[name].to_numpy()
-            by_id[self._first_shared + shared["share"].to_numpy()] = shared[name].to_numpy()
-        self.n_tokens = int(counts.sum())
-        self.denominator = self.n_tokens + 0.5 * (int(n_words.sum()) + 1)
-        self.unigrams = (counts + 0.5 * np.maximum(n_words, 1)) / self.denominator
-        self.log_unigrams = np.log10(self.unigrams)
-
-        # As a previous word, the beginning of a text takes the place of its end.
-        self._end_id = self._ids(pa.array([END_WORD]))[0]
-        counts[_BEGIN_ID] = counts[self._end_id]
-        self.first_shard = offsets_of(counts)[:-1] // shard_tokens
-        self.n_shards = np.maximum(1, -(-counts // shard_tokens))
-
-    def own_ids(self, words: pa.Array) -> np.ndarray:
-        """The id of each word that has one to itself, and 0 for the others."""
-        places = pc.index_in(words, self.own_words).fill_null(-_FIRST_WORD_ID)
-        return places.to_numpy().astype(np.int64) + _FIRST_WORD_ID
-
-    def _ids(self, words: pa.Array) -> np.ndarray:
-        ids = self.own_ids(words)
-        ids[ids == 0] = self._first_shared + hash_words(words.filter(ids == 0)) % SHARED_IDS
-        return ids
-
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The key of every token, and the offsets of each text's tokens."""
-        words = spaced_words(texts)
-        ids = np.insert(self._ids(words.distinct)[words.codes], words.offsets[1:], self._end_id)
-        offsets = words.offsets + np.arange(len(words.offsets))
-        previous = np.roll(ids, 1)
-        previous[offsets[:-1]] = _BEGIN_ID
-        before_previous = np.roll(previous, 1)
-        before_previous[offsets[:-1]] = _BEGIN_ID
-        return trigram_keys(before_previous, previous, ids), offsets
+    """The ids of the frequent words, and the unigram probability and the shards of any id."""
+
+    def __init__(self, frequent: pa.Table, tiers: pa.Table):
+        self._shard_tokens = tiers["shard_tokens"][0].as_py() if len(tiers) else SHARD_TOKENS
+        self._words = frequent["word"].combine_chunks()
+        self._ids = np.append(frequent["id"].to_numpy(), UNKNOWN_ID)
+
+        # A tier is a range of ids with the same count. The first two are those below the words'.
+        tiers = tiers.sort_by([("n", "descending")])
+        counts, sizes = tiers["n"].to_numpy(), tiers["n_words"].to_numpy()
+        self.n_tokens = int(counts @ sizes)
+        denominator = self.n_tokens + 0.5 * (int(sizes.sum()) + 1)
+        n_texts = frequent.filter(pc.equal(frequent["word"], END_WORD))["n"].to_numpy().sum()
+        self._counts, sizes = np.r_[0, n_texts, counts], np.r_[_BEGIN_ID, 1, sizes]
+        self._first_ids, self._tokens_before = offsets_of(sizes), offsets_of(self._counts * sizes)
+        self._unigrams = (self._counts + 0.5) / denominator
+        self._n_shards = np.maximum(1, -(-self._counts // self._shard_tokens))
+        self.n_ids, self.any_spread = int(self._first_ids[-1]), self._n_shards.max() > 1
+        self._low_tiers = self._search_tiers(np.arange(min(self.n_ids, OWN_IDS))).astype(np.int32)
+
+    def _search_tiers(self, ids: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._first_ids, ids, "right") - 1
+
+    def _tiers(self, ids: np.ndarray) -> np.ndarray:
+        tiers = self._low_tiers.take(ids, mode="clip")
+        high = np.flatnonzero(ids >= len(self._low_tiers))
+        tiers[high] = self._search_tiers(ids[high])
+        return tiers
+
+    def frequent_ids(self, words: pa.Array) -> np.ndarray:
+        """The id of each word that is broadcast, and `UNKNOWN_ID` for the others."""
+        return self._ids[pc.index_in(words, self._words).fill_null(-1).to_numpy()]
+
+    def unigrams(self, ids: np.ndarray) -> np.ndarray:
+        return self._unigrams.take(self._tiers(ids))
+
+    def log_unigrams(self, ids: np.ndarray) -> np.ndarray:
+        return np.log10(self._unigrams).take(self._tiers(ids))
+
+    def is_spread(self, ids: np.ndarray) -> np.ndarray:
+        return (self._n_shards > 1).take(self._tiers(ids))
+
+    def spans(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first shard of each previous word, and the number of its shards."""
+        tiers = self._tiers(ids)
+        within = (ids - self._first_ids.take(tiers)) * self._counts.take(tiers)
+        firsts = (self._tokens_before.take(tiers) + within) // self._shard_tokens
+        return firsts, self._n_shards.take(tiers)
 
     def shards(self, keys: np.ndarray) -> np.ndarray:
-        previous = previous_words(keys)
-        shards, spread = self.first_shard[previous], np.flatnonzero(self.n_shards[previous] > 1)
-        lots = scramble((keys[spread] & ~BIGRAM_MASK).view(np.uint64)).view(np.int64)
-        shards[spread] += lots % self.n_shards[previous[spread]]
+        shards, n_shards = self.spans(keys[0])
+        spread = np.flatnonzero(n_shards > 1)
+        previous, before, word = keys.take(spread, 1)
+        pairs = (previous << 32) + np.where(before == ANY_WORD, word, before)
+        shards[spread] += scramble(pairs.view(np.uint64)).view(np.int64) % n_shards[spread]
         return shards
 
 
+def trigrams(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The key of every token of the texts at these offsets."""
+    previous = np.roll(ids, 1)
+    previous[offsets[:-1]] = _BEGIN_ID
+    before_previous = np.roll(previous, 1)
+    before_previous[offsets[:-1]] = _BEGIN_ID
+    return np.stack([previous, before_previous, ids])
+
+
 def _count_chunk(chunk: pa.RecordBatch) -> dict:
     words = spaced_words(chunk["text"])
     return {
@@ -91,19 +114,72 @@ def _count_chunk(chunk: pa.RecordBatch) -> dict:
     }
 
 
-def count_tokens(texts: DataFrame) -> DataFrame:
-    """``word, n`` for every token; the end token is the empty word."""
+def number_words(texts: DataFrame) -> DataFrame:
+    """``word, n, id`` for every token; the end token is the empty word."""
     counted = map_chunks(texts, _count_chunk, "word BINARY, n BIGINT")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+    words = stage(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    # The hash lets the many words of one count be numbered by several tasks.
+    ordered = words.selectExpr("*", "(xxhash64(word) & 1048575) - (n << 20) AS rarity")
+    numbered = running_totals(ordered, None, "rarity", place="1")
+    return numbered.selectExpr("word", "n", f"place + {_FIRST_WORD_ID - 1} AS id")
 
 
-def assign_ids(words: DataFrame) -> DataFrame:
-    """The table for a `Layout`: a row for each ``word`` with its own id, and for each ``share``."""
+def frequent_words(words: DataFrame) -> DataFrame:
+    """The rows of the words that a `Layout` holds."""
     n_tokens = words.selectExpr("coalesce(sum(n), 0)").first()[0]
-    has_own_id = f"n > {n_tokens // OWN_IDS} AND length(word) <= {OWN_ID_BYTES}"
-    own = words.where(has_own_id).selectExpr("*", "1L AS n_words")
-    share = F.pmod(F.xxhash64("word"), SHARED_IDS).alias("share")
-    shared = words.where(f"NOT ({has_own_id})").groupBy(share)
-    totals = shared.agg(F.sum("n").alias("n"), F.count("*").alias("n_words"))
-    ids = own.unionByName(totals, allowMissingColumns=True)
-    return ids.withColumn("shard_tokens", F.lit(SHARD_TOKENS))
+    is_frequent = F.expr(f"n > {n_tokens // OWN_IDS} AND length(word) <= {OWN_ID_BYTES}")
+    return words.where(is_frequent | (F.col("word") == END_WORD))
+
+
+def count_tiers(words: DataFrame) -> DataFrame:
+    """``n, n_words, shard_tokens``: fewer rows than the square root of twice the tokens."""
+    tiers = words.groupBy("n").agg(F.count("*").alias("n_words"))
+    return tiers.withColumn("shard_tokens", F.lit(SHARD_TOKENS))
+
+
+def encode_texts(texts: DataFrame, words: DataFrame, layout: PerWorker) -> DataFrame:
+    """The ids of all tokens, as one row per chunk of texts that `encoded_chunks` can read.
+
+    A chunk asks for each of its rare words once, so no word is a hot key of the join. Until the
+    answers come, those words have numbers beyond the model's ids.
+    """
+
+    def split(chunk: pa.RecordBatch) -> dict:
+        found = spaced_words(chunk["text"])
+        distinct = pa.concat_arrays([found.distinct, pa.array([END_WORD])])
+        ids = layout.get().frequent_ids(distinct)
+        rare = np.flatnonzero(ids == UNKNOWN_ID)
+        ids[rare] = layout.get().n_ids + np.arange(len(rare))
+        tokens = np.insert(ids[found.codes], found.offsets[1:], ids[-1])
+        packet = pack(np.zeros_like(tokens), tokens)[0]
+        return {
+            "doc_ids": to_lists(chunk["doc_id"], [0, len(chunk)]),
+            "lengths": to_lists(np.diff(found.offsets) + 1, [0, len(chunk)]),
+            "n_keys": packet["n_keys"],
+            "keys": packet["keys"],
+            "n_rare": [len(rare)],
+            "rare": to_lists(distinct.take(rare), [0, len(rare)]),
+        }
+
+    schema = """doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, n_keys BIGINT, keys BINARY,
+                n_rare BIGINT, rare ARRAY<BINARY>"""
+    cut = map_chunks(texts, split, schema)
+    chunks = stage(cut.withColumn("chunk", F.monotonically_increasing_id()))
+    asked = chunks.selectExpr("chunk", "posexplode(rare) AS (slot, word)")
+    known = asked.join(words, "word").repartition("chunk").groupBy("chunk")
+    answers = known.agg(F.collect_list(F.struct("slot", "id")).alias("answers"))
+    return chunks.drop("rare").join(answers.hint("merge"), "chunk", "left")
+
+
+def encoded_chunks(
+    batches: Iterator[pa.RecordBatch], layout: Layout
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For each row of `encode_texts`: its ``doc_id``s, their tokens' ids, and their offsets."""
+    for chunk in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        answers = chunk["answers"].flatten()
+        rare_ids = np.full(chunk["n_rare"][0].as_py(), UNKNOWN_ID)
+        rare_ids[answers.field("slot").to_numpy()] = answers.field("id").to_numpy()
+        ids = unpack(chunk).copy()
+        rare = np.flatnonzero(ids >= layout.n_ids)
+        ids[rare] = rare_ids[ids[rare] - layout.n_ids]
+        yield chunk["doc_ids"].flatten(), ids, offsets_of(chunk["lengths"].flatten().to_numpy())

@@ -4,43 +4,50 @@ Tokens are whatever stands between ASCII white space, with A to Z in lower case,
 token. A null or empty text is just its end token.
 
 Every n-gram of the training texts is kept, so the model grows with them and is never gathered in
-one place: the trigrams to be scored travel to their shards (see `ngram_layout`). Each shard of a
-spread word gets a copy of its bigrams. Words that share an id divide its probability by their exact
-counts, which are in a table beside the tries.
-
-    <path>/words   word, n: every training token with its count; the end token is the empty word
-    <path>/ids     word or share, n, n_words: the words with an id each, and the shared ids
-    <path>/tries   one file per shard
-    <path>/shards  shard, n_bytes
+one place: the trigrams to be scored travel to their shards (see `ngram_layout`).
+
+    <path>/words     word, n, id: every training token; the end token is the empty word
+    <path>/frequent  word, n, id: the words that are broadcast
+    <path>/tiers     n, n_words, shard_tokens: how many words have each count
+    <path>/tries     one file per shard
+    <path>/shards    shard, n_bytes
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine.llm.arrays import from_lists, offsets_of, row_numbers, run_offsets, tally, to_lists
-from reelmine.llm.ngram_layout import END_WORD, Layout, assign_ids, count_tokens
-from reelmine.llm.ngram_trie import BIGRAM_MASK, Trie, encode_trie, previous_words
-from reelmine.llm.packets import (
-    PACKET,
-    add_up_replies,
-    by_destination,
-    deliver,
-    pack,
-    pack_values,
-    unpack,
+from reelmine.llm.arrays import from_lists, offsets_of, ranges, row_numbers, run_offsets, to_lists
+from reelmine.llm.ngram_layout import (
+    UNKNOWN_ID,
+    Layout,
+    count_tiers,
+    encode_texts,
+    encoded_chunks,
+    frequent_words,
+    number_words,
+    trigrams,
+)
+from reelmine.llm.ngram_trie import (
+    ANY_WORD,
+    Trie,
+    bigram_totals,
+    bigrams_of,
+    continuations,
+    distinct_keys,
+    encode_trie,
+    summed,
 )
+from reelmine.llm.packets import PACKET, add_up_replies, by_destination, deliver, pack, unpack
 from reelmine.llm.shared_files import map_words, write_words
 from reelmine.llm.steps import outcome_of, passing_steps
-from reelmine.llm.texts import id_and_text, map_chunks, spaced_words
+from reelmine.llm.texts import id_and_text
 from reelmine.llm.workers import PerWorker
-from reelmine.plans.skew import hot_keys, salted_join
 from reelmine.plans.staging import stage, write_table
 from reelmine.sources.filesystem import qualified_path
 
@@ -51,69 +58,74 @@ DISCOUNTS = (0.9, 1.4, 1.7)
 
 # Log gains are added as integers of this unit, so their sum does not depend on the order.
 _GAIN_UNIT = 2.0**-20
-# The share of the rare words among which those to salt, unknown but frequent ones, are spotted.
-_CENSUS_SHARE = 0.005
-_TO_BE_SUMMED = -1
-_COUNTS = f"{PACKET}, values ARRAY<BIGINT>"
+_NGRAMS = f"{PACKET}, before BINARY, word BINARY"
+_COUNTS = f"{_NGRAMS}, n BINARY"
+_PACKED = ("keys", "before", "word", "n")
 
 
 def _trie_path(folder: str, shard: int) -> str:
     return f"{folder}/tries/{shard:08d}.trie"
 
 
-def _count_ngrams(texts: DataFrame, layout: PerWorker, any_spread: bool) -> DataFrame:
-    """Packets of counted keys for the shards. Those of spread words are summed on the way."""
+def _pack(destinations: np.ndarray, *rows: np.ndarray) -> tuple[dict, np.ndarray, np.ndarray]:
+    """Like `pack`, for the three ids of keys, and for their counts if those follow."""
+    columns, order, offsets = pack(destinations, rows[0])
+    for name, row in zip(_PACKED[1:], rows[1:]):
+        columns[name] = pack(destinations, row)[0]["keys"]
+    return columns, order, offsets
+
+
+def _unpack(packets: pa.RecordBatch) -> np.ndarray:
+    parts = (packets.select(["n_keys", name]) for name in _PACKED if name in packets.schema.names)
+    return np.stack([unpack(part.rename_columns(["n_keys", "keys"])) for part in parts])
+
+
+def _counted(portions: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return ((rows[:-1], rows[-1]) for rows in map(_unpack, portions))
 
-    def count(chunk: pa.RecordBatch) -> dict:
-        keys, counts = tally(layout.get().trigrams(chunk["text"])[0])
-        is_spread = layout.get().n_shards[previous_words(keys)] > 1
-        destinations = np.where(is_spread, _TO_BE_SUMMED, layout.get().shards(keys))
-        return pack_values(destinations, keys, counts)
 
-    def unpack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for _, portions in by_destination(batches) for part in portions):
-            keys, places = unpack(part), layout.get()
-            span = places.first_shard[previous_words(keys)], places.n_shards[previous_words(keys)]
-            columns = places.shards(keys), keys, part["values"].flatten(), *span
-            yield pa.record_batch(list(columns), ["shard", "key", "n", "first", "n_shards"])
+def _count_ngrams(
+    encoded: DataFrame, layout: PerWorker, any_spread: bool, discounts: Sequence[float]
+) -> DataFrame:
+    """Packets of counted keys for the shards.
 
-    def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(pack_values(*(column.to_numpy() for column in batch.columns)))
+    The trigrams of spread words first meet by bigram, at negative destinations, to be summed. A
+    bigram then goes to its own shard and to those of its trigrams, and its word's totals to all.
+    """
 
-    packets = map_chunks(texts, count, _COUNTS)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = layout.get()
+        for _, ids, offsets in encoded_chunks(batches, places):
+            keys, counts = summed([(trigrams(ids, offsets), np.ones_like(ids))])
+            shards = places.shards(bigrams_of(keys))
+            destinations = np.where(places.is_spread(keys[0]), ~shards, shards)
+            yield pa.record_batch(_pack(destinations, *keys, counts)[0])
+
+    def spread_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = layout.get()
+        for meeting, portions in by_destination(batches):
+            keys, counts = summed(_counted(portions))
+            shards = places.shards(keys)
+            yield pa.record_batch(_pack(shards, *keys, counts)[0])
+
+            bigrams, counts, used = continuations(keys)
+            shards = np.append(shards, np.full(len(counts), ~meeting))
+            used = np.append(used, np.arange(len(counts)))
+            copies = distinct_keys([shards, used])[0]
+            shards, used = shards[copies], used[copies]
+            yield pa.record_batch(_pack(shards, *bigrams.take(used, 1), counts[used])[0])
+
+            keys, totals = bigram_totals(bigrams, counts, discounts)
+            firsts, n_shards = places.spans(keys[0])
+            rows = np.repeat(np.vstack([keys, totals]), n_shards, axis=1)
+            yield pa.record_batch(_pack(ranges(firsts, n_shards), *rows)[0])
+
+    packets = encoded.mapInArrow(count, _COUNTS)
     if not any_spread:
         return packets
-    packets, is_summed = stage(packets), F.col("destination") == _TO_BE_SUMMED
-    schema = "shard BIGINT, key BIGINT, n BIGINT, first BIGINT, n_shards BIGINT"
-    counted = packets.where(is_summed).mapInArrow(unpack_rows, schema)
-    counted = counted.groupBy("shard", "key", "first", "n_shards")
-    trigrams = stage(counted.agg(F.sum("n").alias("n")))
-    bigrams = trigrams.groupBy(F.expr(f"key & {BIGRAM_MASK} AS key"), "first", "n_shards").count()
-    copies = bigrams.selectExpr("explode(sequence(first, first + n_shards - 1))", "key", "count")
-    rows = trigrams.select("shard", "key", "n").union(copies)
-    return packets.where(~is_summed).union(rows.mapInArrow(pack_rows, _COUNTS))
-
-
-def _token_rows(layout: PerWorker, chunk: pa.RecordBatch) -> dict:
-    """Per text, a row with a null word for all tokens with their own id, and one per other word."""
-    words = spaced_words(chunk["text"])
-    distinct = pa.concat_arrays([words.distinct, pa.array([END_WORD])])
-    texts = np.arange(len(chunk))
-    rows = np.append(row_numbers(words.offsets), texts)
-    codes = np.append(words.codes, np.full(len(chunk), len(words.distinct)))
-    ids = layout.get().own_ids(distinct)[codes]
-    has_own = ids > 0
-    others, counts = tally(rows[~has_own] << 32 | codes[~has_own])
-    scores = np.bincount(rows[has_own], layout.get().log_unigrams[ids[has_own]], len(chunk))
-    return {
-        "doc_id": chunk["doc_id"].take(np.append(texts, others >> 32)),
-        "word": pa.concat_arrays(
-            [pa.nulls(len(chunk), pa.binary()), distinct.take(others & 0xFFFFFFFF)]
-        ),
-        "times": np.append(np.bincount(rows[has_own], minlength=len(chunk)), counts),
-        "score": np.append(scores, np.zeros(len(others))),
-    }
+    packets, is_spread = stage(packets), F.col("destination") < 0
+    spread = deliver(packets.where(is_spread)).mapInArrow(spread_out, _COUNTS)
+    return packets.where(~is_spread).union(spread)
 
 
 class NgramModel:
@@ -121,8 +133,8 @@ class NgramModel:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, qualified_path(spark, path)
-        ids = spark.read.parquet(f"{path}/ids").toArrow()
-        self._totals, self._layout = Layout(ids), PerWorker(Layout, ids)
+        tables = [spark.read.parquet(f"{path}/{name}").toArrow() for name in ("frequent", "tiers")]
+        self._totals, self._layout = Layout(*tables), PerWorker(Layout, *tables)
 
     @classmethod
     def fit(
@@ -134,74 +146,89 @@ class NgramModel:
         """
         if not all(0 < discount <= count for count, discount in enumerate(discounts, 1)):
             raise ValueError("A discount must be positive and at most the count it is taken off.")
-        spark, texts = docs.sparkSession, id_and_text(docs).select("text")
+        spark, texts = docs.sparkSession, id_and_text(docs)
+        with passing_steps(spark):
+            words = write_table(number_words(texts.select("text")), f"{path}/words")
+            frequent_words(words).write.parquet(f"{path}/frequent")
+            count_tiers(words).write.parquet(f"{path}/tiers")
         with passing_steps(spark):
-            words = write_table(count_tokens(texts), f"{path}/words")
-            assign_ids(words).write.parquet(f"{path}/ids")
             model = cls(spark, path)
             model._build_tries(texts, discounts, bits).write.parquet(f"{path}/shards")
         return model
 
+    def _encode(self, texts: DataFrame) -> DataFrame:
+        return encode_texts(texts, self._spark.read.parquet(f"{self._path}/words"), self._layout)
+
     def _build_tries(self, texts: DataFrame, discounts: Sequence[float], bits: int) -> DataFrame:
         layout, folder = self._layout, self._path
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, portions in by_destination(batches):
-                counted = ((unpack(part), from_lists(part["values"])[0]) for part in portions)
-                words = encode_trie(counted, layout.get().unigrams, discounts, bits)
+                words = encode_trie(_counted(portions), layout.get().unigrams, discounts, bits)
                 write_words(_trie_path(folder, shard), words)
                 yield pa.record_batch({"shard": [shard], "n_bytes": [words.nbytes]})
 
-        packets = _count_ngrams(texts, layout, any_spread=self._totals.n_shards.max() > 1)
+        packets = _count_ngrams(self._encode(texts), layout, self._totals.any_spread, discounts)
         return deliver(packets).mapInArrow(build, "shard BIGINT, n_bytes BIGINT")
 
-    def _unigram_scores(self, texts: DataFrame) -> DataFrame:
-        schema = "doc_id BIGINT, word BINARY, times BIGINT, score DOUBLE"
-        tokens = stage(map_chunks(texts, partial(_token_rows, self._layout), schema))
-        words = self._spark.read.parquet(f"{self._path}/words")
-        rare = tokens.drop("score").dropna(subset="word")
-        census = rare.sample(_CENSUS_SHARE, seed=0).groupBy("word")
-        hot = stage(hot_keys(census.agg((F.count("*") / _CENSUS_SHARE).alias("_load")), "word"))
-        parts = salted_join(rare, words, "word", hot, "left").selectExpr(
-            "doc_id",
-            "times AS n_tokens",
-            "if(n IS NULL, 0, times) AS n_known",
-            f"times * log10((coalesce(n, 0) + 0.5D) / {self._totals.denominator}D) AS base_score",
-        ).union(tokens.where("word IS NULL").select("doc_id", "times", "times", "score"))
+    def _unigram_scores(self, encoded: DataFrame) -> DataFrame:
+        layout = self._layout
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for doc_ids, ids, offsets in encoded_chunks(batches, layout.get()):
+                yield pa.record_batch(
+                    {
+                        "doc_id": doc_ids,
+                        "n_tokens": np.diff(offsets),
+                        "n_known": np.add.reduceat(ids != UNKNOWN_ID, offsets[:-1], dtype=np.int64),
+                        "base_score": np.add.reduceat(layout.get().log_unigrams(ids), offsets[:-1]),
+                    }
+                )
+
+        schema = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE"
+        parts = encoded.mapInArrow(add_up, schema)
         return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
-    def _context_gains(self, texts: DataFrame) -> DataFrame:
+    def _context_gains(self, encoded: DataFrame) -> DataFrame:
         layout, folder = self._layout, self._path
         # One number per file of the model. A shard without n-grams has no file and no gains.
         listed = self._spark.read.parquet(f"{folder}/shards").select("shard").toArrow()
         built = self._spark.sparkContext.broadcast(np.sort(listed["shard"].to_numpy()))
 
-        def ask(chunk: pa.RecordBatch) -> dict:
-            keys, offsets = layout.get().trigrams(chunk["text"])
-            columns, order, packets = pack(layout.get().shards(keys) // BUNDLE_SHARDS, keys)
-            askers = row_numbers(offsets)[order]
-            runs = run_offsets(row_numbers(packets) << 32 | askers)
-            own_runs = np.searchsorted(runs, packets)
-            return columns | {
-                "doc_ids": to_lists(chunk["doc_id"].take(askers[runs[:-1]]), own_runs),
-                "run_lengths": to_lists(np.diff(runs).astype(np.int32), own_runs),
-            }
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for doc_ids, ids, offsets in encoded_chunks(batches, layout.get()):
+                # Nothing follows an unknown word. A spread word's bigram is asked for on its own.
+                keys = trigrams(ids, offsets)
+                n_asks = (keys[0] != UNKNOWN_ID) * (1 + layout.get().is_spread(keys[0]))
+                firsts = offsets_of(n_asks)
+                keys, seconds = np.repeat(keys, n_asks, axis=1), firsts[:-1][n_asks == 2] + 1
+                keys[1, seconds] = ANY_WORD
+                columns, order, packets = _pack(layout.get().shards(keys) // BUNDLE_SHARDS, *keys)
+                askers = row_numbers(firsts[offsets])[order]
+                runs = run_offsets(row_numbers(packets) << 32 | askers)
+                own_runs = np.searchsorted(runs, packets)
+                columns["doc_ids"] = to_lists(doc_ids.take(askers[runs[:-1]]), own_runs)
+                columns["run_lengths"] = to_lists(np.diff(runs).astype(np.int32), own_runs)
+                yield pa.record_batch(columns)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
             for bundle, portions in by_destination(batches):
                 first, end = np.searchsorted(built.value, BUNDLE_SHARDS * np.r_[bundle, bundle + 1])
                 tries = {n: Trie(map_words(_trie_path(folder, n))) for n in built.value[first:end]}
                 for part in portions:
-                    keys = unpack(part)
-                    shards, gains = layout.get().shards(keys), np.zeros(len(keys))
+                    keys, places = _unpack(part), layout.get()
+                    shards, apart = places.shards(keys), places.is_spread(keys[0])
+                    gains = np.zeros(len(shards))
                     for shard, trie in tries.items():
                         own = np.flatnonzero(shards == shard)
-                        gains[own] = trie.log_gains(keys[own], layout.get().log_unigrams)
+                        asked = keys.take(own, 1)
+                        gains[own] = trie.log_gains(asked, places.log_unigrams, apart[own])
                     runs = offsets_of(from_lists(part["run_lengths"])[0])[:-1]
                     sums = np.add.reduceat(np.rint(gains / _GAIN_UNIT).astype(np.int64), runs)
                     yield part["doc_ids"].flatten(), sums
 
-        packets = map_chunks(texts, ask, f"{PACKET}, doc_ids ARRAY<BIGINT>, run_lengths ARRAY<INT>")
+        schema = f"{_NGRAMS}, doc_ids ARRAY<BIGINT>, run_lengths ARRAY<INT>"
+        packets = encoded.mapInArrow(ask, schema)
         # Any task can open any shard, so the packets for a popular one are split among many.
         dealt = packets.hint("rebalance", "destination").sortWithinPartitions("destination")
         return add_up_replies(dealt, answer).select("id", F.col("total") * _GAIN_UNIT)
@@ -218,8 +245,9 @@ class NgramModel:
         texts = id_and_text(docs)
 
         def steps() -> DataFrame:
-            base = outcome_of(self._spark, lambda: self._unigram_scores(texts))
-            gains = self._context_gains(texts).toDF("scored_id", "gain")
+            encoded = outcome_of(self._spark, lambda: self._encode(texts))
+            base = self._unigram_scores(encoded)
+            gains = self._context_gains(encoded).toDF("scored_id", "gain")
             return base.join(gains, F.expr("doc_id <=> scored_id"), "left").selectExpr(
                 "doc_id",
                 "n_tokens",

@@ -1,8 +1,8 @@
 """One shard of a smoothed trigram model as an Elias-Fano trie (Pibiri and Venturini, 2017).
 
-An n-gram is a key of three word ids: the previous word, the one before it, and the word itself. A
-bigram has `ANY_WORD` in the middle. All that is needed to score a word therefore lies under one
-node of the first level, and so in one shard.
+An n-gram is a key of three word ids: the previous word, the one before it, and the word itself.
+Keys are the columns of a matrix of 64-bit integers. A bigram has `ANY_WORD` in the middle. All that
+is needed to score a word therefore lies under one node of the first level.
 
 A level is two monotone sequences. Its pointers say where each parent's children begin. Its labels
 are the children's ids, each raised by the last label of the parent before, so finding a child is a
@@ -12,66 +12,125 @@ probability, both as quantised logarithms.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 
-from reelmine.llm.arrays import offsets_of, row_numbers, run_offsets, tally
+from reelmine.llm.arrays import offsets_of, row_numbers, run_offsets
 from reelmine.llm.elias_fano import EliasFano, PackedInts
 
-ID_BITS = 21
-ID_MASK = (1 << ID_BITS) - 1
 ANY_WORD = 0
-BIGRAM_MASK = ~(ID_MASK << ID_BITS)
+# No word has these ids. They are the last ids of the keys of `bigram_totals`.
+_TOTAL, _TAKEN = 0, 1
+FIRST_FREE_ID = 2
 # Quantised logarithms cover this many decades below 1 in even steps, the same in every shard.
 DECADES = 16
+# Keys that may pile up before the equal ones among them are summed.
+UNSUMMED_KEYS = 1_500_000
 
-_SHIFTS = (2 * ID_BITS, ID_BITS, 0)
 _N_SECTIONS = 8
+# Sums of discounts travel among the counts, as integers of this unit.
+_TAKEN_UNIT = 2.0**-24
 
 _Counted = tuple[np.ndarray, np.ndarray]
+_ById = Callable[[np.ndarray], np.ndarray]
 
 
-def trigram_keys(before_previous: np.ndarray, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return previous << 2 * ID_BITS | before_previous << ID_BITS | word
+def bigrams_of(keys: np.ndarray) -> np.ndarray:
+    return np.stack([keys[0], np.full_like(keys[1], ANY_WORD), keys[2]])
 
 
-def previous_words(keys: np.ndarray) -> np.ndarray:
-    return keys >> 2 * ID_BITS
+def _sortable(keys: Sequence[np.ndarray]) -> np.ndarray:
+    """One integer per key, in the keys' order. Leading ids that do not fit give way to ranks."""
+    merged = keys[0] - keys[0].min(initial=np.iinfo(np.int64).max)
+    for ids in keys[1:]:
+        span = int(ids.max(initial=0)) + 1
+        if (int(merged.max(initial=0)) + 1) * span > 1 << 63:
+            merged = np.unique(merged, return_inverse=True)[1]
+        merged = merged * span + ids
+    return merged
 
 
-def _summed(counted: Iterable[_Counted]) -> _Counted:
+def distinct_keys(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The index of one of each distinct key, in the keys' order, and each key's place in those."""
+    merged = _sortable(keys)
+    order = np.argsort(merged)
+    runs, places = run_offsets(merged[order]), np.empty_like(order)
+    places[order] = row_numbers(runs)
+    return order[runs[:-1]], places
+
+
+def _runs(keys: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal columns."""
+    edges = np.ones(keys.shape[1] + 1, bool)
+    edges[1:-1] = (keys[:, 1:] != keys[:, :-1]).any(0)
+    return np.flatnonzero(edges)
+
+
+def _merged(portions: list[_Counted]) -> _Counted:
+    keys, counts = (np.concatenate(column, axis=-1) for column in zip(*portions))
+    portions.clear()
+    merged = _sortable(keys)
+    order = np.argsort(merged)
+    firsts = run_offsets(merged[order])[:-1]
+    return keys.take(order[firsts], 1), np.add.reduceat(counts[order], firsts)
+
+
+def summed(counted: Iterable[_Counted]) -> _Counted:
     """The distinct keys in order, with their total counts."""
-    keys, counts = map(np.concatenate, zip(*counted))
-    order = np.argsort(keys)
-    firsts = run_offsets(keys[order])[:-1]
-    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+    held: list[_Counted] = []
+    for portion in counted:
+        held.append(portion)
+        if sum(len(counts) for _, counts in held[1:]) > max(UNSUMMED_KEYS, len(held[0][1])):
+            held = [_merged(held)]
+    return _merged(held)
+
+
+def continuations(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bigrams of distinct trigrams in order, their counts, and each trigram's bigram."""
+    firsts, places = distinct_keys(trigrams[::2])
+    return bigrams_of(trigrams.take(firsts, 1)), np.bincount(places), places
+
+
+def bigram_totals(bigrams: np.ndarray, counts: np.ndarray, discounts: Sequence[float]) -> _Counted:
+    """Per previous word, the sums of its ordered bigrams' counts and discounts as two more keys.
+
+    A shard that is given these for all bigrams of a word needs only those that it uses itself.
+    """
+    firsts = run_offsets(bigrams[0])[:-1]
+    taken = np.ceil(np.take(discounts, counts - 1, mode="clip") / _TAKEN_UNIT).astype(np.int64)
+    keys = np.tile(bigrams.take(firsts, 1), 2)
+    keys[2] = np.repeat([_TOTAL, _TAKEN], len(firsts))
+    return keys, np.append(np.add.reduceat(counts, firsts), np.add.reduceat(taken, firsts))
 
 
 def _with_bigrams(keys: np.ndarray, counts: np.ndarray) -> _Counted:
     """Gives previous words that have no bigrams their continuation counts."""
-    branches = run_offsets(previous_words(keys))
-    lacking = keys[branches[:-1]] >> ID_BITS & ID_MASK != ANY_WORD
-    bigrams, continuations = tally(keys[np.repeat(lacking, np.diff(branches))] & BIGRAM_MASK)
-    places = np.searchsorted(keys, bigrams)
-    return np.insert(keys, places, bigrams), np.insert(counts, places, continuations)
+    branches = run_offsets(keys[0])
+    lacking = np.repeat(keys[1, branches[:-1]] != ANY_WORD, np.diff(branches))
+    bigrams, their_counts, _ = continuations(keys.compress(lacking, 1))
+    places = np.searchsorted(keys[0], bigrams[0])
+    return np.insert(keys, places, bigrams, axis=1), np.insert(counts, places, their_counts)
 
 
 def _smoothed(
-    keys: np.ndarray, counts: np.ndarray, unigrams: np.ndarray, discounts: Sequence[float]
+    keys: np.ndarray, counts: np.ndarray, unigrams: _ById, discounts: Sequence[float]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Interpolated Kneser-Ney: the back-off weight of each context, the probability of each key."""
-    contexts = run_offsets(keys >> ID_BITS)
-    context_of = row_numbers(contexts)
-    taken = np.take(discounts, counts - 1, mode="clip")
-    totals = np.add.reduceat(counts, contexts[:-1])
-    backoffs = np.add.reduceat(taken, contexts[:-1]) / totals
+    contexts = _runs(keys[:2])
+    firsts, context_of = contexts[:-1], row_numbers(contexts)
+    taken = np.take(discounts, counts - 1, mode="clip").astype(float)
+    totals, backoffs = np.add.reduceat(counts, firsts), np.add.reduceat(taken, firsts)
+    given = np.flatnonzero(keys[2, firsts] == _TOTAL)
+    totals[given], backoffs[given] = counts[firsts[given]], counts[firsts[given] + 1] * _TAKEN_UNIT
+    backoffs /= totals
     probabilities = (counts - taken) / totals[context_of]
-    is_bigram = keys == keys & BIGRAM_MASK
-    bigrams, trigrams = np.flatnonzero(is_bigram), np.flatnonzero(~is_bigram)
-    probabilities[bigrams] += backoffs[context_of[bigrams]] * unigrams[keys[bigrams] & ID_MASK]
-    shorter = bigrams[np.searchsorted(keys[bigrams], keys[trigrams] & BIGRAM_MASK)]
+    bigrams, trigrams = np.flatnonzero(keys[1] == ANY_WORD), np.flatnonzero(keys[1] != ANY_WORD)
+    probabilities[bigrams] += backoffs[context_of[bigrams]] * unigrams(keys[2, bigrams])
+    pairs = _sortable(keys[::2])
+    shorter = bigrams[np.searchsorted(pairs[bigrams], pairs[trigrams])]
     probabilities[trigrams] += backoffs[context_of[trigrams]] * probabilities[shorter]
+    probabilities[keys[2] < FIRST_FREE_ID] = 1
     return backoffs, probabilities
 
 
@@ -81,17 +140,17 @@ def _quantised(chances: np.ndarray, bits: int) -> np.ndarray:
 
 
 def encode_trie(
-    counted: Iterable[_Counted], unigrams: np.ndarray, discounts: Sequence[float], bits: int
+    counted: Iterable[_Counted], unigrams: _ById, discounts: Sequence[float], bits: int
 ) -> np.ndarray:
     """The words of a shard's file, from portions of its keys, which may repeat, with counts."""
-    nodes, counts = _with_bigrams(*_summed(counted))
+    nodes, counts = _with_bigrams(*summed(counted))
     sections = [_quantised(part, bits) for part in _smoothed(nodes, counts, unigrams, discounts)]
-    for _ in _SHIFTS:
-        pointers = run_offsets(nodes >> ID_BITS)
-        labels = (nodes & ID_MASK) + 1
+    while len(nodes):
+        pointers = _runs(nodes[:-1])
+        labels = nodes[-1] + 1
         labels += np.repeat(offsets_of(labels[pointers[1:] - 1])[:-1], np.diff(pointers))
         sections[:0] = EliasFano.encode(pointers), EliasFano.encode(np.append(0, labels))
-        nodes = nodes[pointers[:-1]] >> ID_BITS
+        nodes = nodes[:-1].take(pointers[:-1], 1)
     return np.concatenate([list(map(len, sections)), *sections]).astype("<i8")
 
 
@@ -117,22 +176,27 @@ class Trie:
 
     def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's log probability if it is there, else its context's log back-off weight."""
-        keys, order = np.unique(keys, return_inverse=True)
-        nodes = np.zeros(len(keys), np.int64)
-        for level, shift in enumerate(_SHIFTS):
-            runs = run_offsets(keys >> shift)
-            children = self._children(level, nodes[runs[:-1]], keys[runs[:-1]] >> shift & ID_MASK)
+        firsts, order = distinct_keys(keys)
+        keys, nodes = keys.take(firsts, 1), np.zeros(len(firsts), np.int64)
+        for level, ids in enumerate(keys):
+            runs = _runs(keys[: level + 1])
+            children = self._children(level, nodes[runs[:-1]], ids[runs[:-1]])
             contexts, nodes = nodes, np.repeat(children, np.diff(runs))
         present, backing_off = nodes >= 0, (nodes < 0) & (contexts >= 0)
-        steps = np.zeros(len(keys), np.int64)
+        steps = np.zeros(len(nodes), np.int64)
         steps[present] = self._probabilities[nodes[present]]
         steps[backing_off] = self._backoffs[contexts[backing_off]]
         return steps[order] * (-DECADES / (1 << self._probabilities.width)), present[order]
 
-    def log_gains(self, keys: np.ndarray, log_unigrams: np.ndarray) -> np.ndarray:
-        """For each trigram, log10 of its word's probability there over its unigram probability."""
+    def log_gains(self, keys: np.ndarray, log_unigrams: _ById, apart: np.ndarray) -> np.ndarray:
+        """For each n-gram, log10 of its word's probability there over its unigram probability.
+
+        Where a trigram and its bigram are asked for ``apart``, the trigram's gain is that over the
+        bigram, so the two add up to the whole.
+        """
         gains, present = self._look_up(keys)
-        absent = np.flatnonzero(~present)
-        shorter, present[absent] = self._look_up(keys[absent] & BIGRAM_MASK)
-        gains[absent] += shorter
-        return gains - np.where(present, log_unigrams[keys & ID_MASK], 0)
+        again = np.flatnonzero((present == apart) & (keys[1] != ANY_WORD))
+        shorter, found = self._look_up(bigrams_of(keys.take(again, 1)))
+        gains[again] += np.where(apart[again], -shorter, shorter)
+        present[again] = found & ~apart[again]
+        return gains - np.where(present, log_unigrams(keys[2]), 0)

@@ -6,6 +6,7 @@ import pytest
 
 from reelmine.llm.elias_fano import EliasFano, PackedInts
 from reelmine.llm.ngram_model import DISCOUNTS, NgramModel
+from reelmine.llm.ngram_trie import Trie, encode_trie
 from tests.helpers import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -87,9 +88,35 @@ def test_scores_are_kneser_ney_up_to_quantisation(spark, tmp_path, any_corpus_si
         assert row.score == pytest.approx(plain.score(SCORED[row.doc_id]), abs=tolerance)
 
 
-def test_words_that_share_ids_keep_exact_counts(spark, tmp_path, beyond_limits, monkeypatch):
+@pytest.mark.parametrize("own_ids", [1, 50])
+def test_words_that_are_not_broadcast_keep_their_own_contexts(
+    spark, tmp_path, any_corpus_size, monkeypatch, own_ids
+):
+    monkeypatch.setattr("reelmine.llm.ngram_layout.OWN_IDS", own_ids)
+    training = [*TRAINING, *(" ".join(f"r{n}x{m} la" for m in range(100)) for n in range(20))]
+    texts = [*training, *SCORED, " ".join(f"unseen{n} la" for n in range(500))]
+    model = NgramModel.fit(documents(spark, enumerate(training)), str(tmp_path), bits=24)
+    scored = model.score(documents(spark, enumerate(texts))).collect()
+    plain = PlainKneserNey(training)
+    assert len(scored) == len(texts)
+    for row in scored:
+        assert row.score == pytest.approx(plain.score(texts[row.doc_id]), abs=row.n_tokens * 2e-6)
+
+
+def test_a_trie_gives_the_same_gains_for_ids_of_any_width():
+    rng = np.random.default_rng(0)
+    learned, asked = rng.integers(2, 12, (2, 3, 400))
+
+    def gains(stretch):
+        counted = [(learned * stretch, np.ones(400, np.int64))]
+        trie = Trie(encode_trie(counted, lambda ids: ids / stretch / 65, DISCOUNTS, 24))
+        return trie.log_gains(asked * stretch, np.zeros_like, np.zeros(400, bool)).tolist()
+
+    assert gains(2**33) == gains(1)
+
+
+def test_rare_words_keep_exact_counts(spark, tmp_path, beyond_limits, monkeypatch):
     monkeypatch.setattr("reelmine.llm.ngram_layout.OWN_IDS", 50)
-    monkeypatch.setattr("reelmine.llm.ngram_layout.SHARED_IDS", 16)
     texts = [*SCORED, prose(7, 200_000)]
     model = NgramModel.fit(documents(spark, enumerate(TRAINING)), str(tmp_path))
     scored = {row.doc_id: row for row in model.score(documents(spark, enumerate(texts))).collect()}
