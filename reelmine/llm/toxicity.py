@@ -13,9 +13,9 @@ document toxic, while a long clean one gathers nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import compress
+from itertools import batched, compress
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +36,15 @@ from reelmine.llm.voters import (
     term_counts,
 )
 from reelmine.plans.ordering import draw_rows
-from reelmine.plans.staging import stage, stage_measured
+from reelmine.plans.skew import lookup_join
+from reelmine.plans.staging import stage, stage_counted, stage_measured
 
 # The distinct vote patterns are collected, and four learned voters are added to the given ones.
 MAX_VOTERS = 16
-# The classifier's vocabulary: its size, the longest word in it, the least share of a term's
-# documents that are toxic, and the least log likelihood ratio of that share against the corpus.
+# New terms per fit. Any further ones are weeded in further fits, beside those that have held up.
 MAX_TERMS = 8192
+# The classifier's vocabulary: the longest word in it, the least share of a term's documents that
+# are toxic, and the least log likelihood ratio of that share against the corpus.
 MAX_TERM_LETTERS = 40
 MIN_TOXIC_SHARE = 0.6
 MIN_EVIDENCE = 7.0
@@ -105,49 +107,82 @@ def _known_labels(chunk: pa.RecordBatch, _: Words | None = None) -> np.ndarray:
     return chunk["label"].to_numpy(zero_copy_only=False)
 
 
-def _telling_terms(rows: DataFrame, label: _Labeller) -> dict[str, float]:
-    """The terms that go with toxicity in all rows, best attested first, with their toxic share."""
+def _word_counts(rows: DataFrame, label: _Labeller) -> DataFrame:
+    """``word, n, toxic``: the distinct texts with each word, and the sum of their mean labels."""
 
     def count_words(chunk: pa.RecordBatch) -> dict:
         words = plain_words(chunk["text"])
         pairs = tally(row_numbers(words.offsets) << 32 | words.codes)[0]
-        codes, toxic = pairs & 0xFFFFFFFF, label(chunk, words)[pairs >> 32]
+        texts, codes, weights = pairs >> 32, pairs & 0xFFFFFFFF, 1 / chunk["copies"].to_numpy()
         return {
             "word": words.distinct.cast(pa.string()),
-            "n": np.bincount(codes),
-            "toxic": np.bincount(codes, toxic).astype(float),
+            "n": np.bincount(codes, weights[texts]).astype(float),
+            "toxic": np.bincount(codes, (weights * label(chunk, words))[texts]).astype(float),
         }
 
-    sums = F.sum("n").alias("n"), F.sum("toxic").alias("toxic")
-    counted = map_chunks(rows, count_words, "word STRING, n BIGINT, toxic DOUBLE")
-    words, totals = stage_measured(
-        counted.groupBy("word").agg(*sums),
-        usual="(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(n), 0) + 2)",
-    )
+    rows = rows.withColumn("digest", F.xxhash64("text"))
+    copied = stage(rows.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1"))
+    rows = lookup_join(rows, "left", digest=copied).fillna(1, "copies")
+    counted = map_chunks(rows, count_words, "word STRING, n DOUBLE, toxic DOUBLE")
+    return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+
+
+def _terms_of_word() -> Column:
     forms = [f"if(length(word) <= {MAX_TERM_LETTERS}, word, NULL)"]
     forms += [f"if(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in STEM_LETTERS]
-    terms = words.selectExpr(f"explode(array({', '.join(forms)})) AS term", "n", "toxic").dropna()
-    share, usual = F.col("toxic") / F.col("n"), totals["usual"]
+    return F.expr(f"explode(array({', '.join(forms)})) AS term")
+
+
+def _telling_terms(rows: DataFrame, label: _Labeller, voters: Sequence[Voter]) -> DataFrame:
+    """``term, evidence, share`` for the lexicons' terms and all others that go with toxicity."""
+    # Near copies of a long toxic text inflate the share among all uses of words, but not the mean
+    # of the words' own shares.
+    words, totals = stage_measured(
+        _word_counts(rows, label),
+        by_use="(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(n), 0) + 2)",
+        by_word="(coalesce(sum(toxic / n), 0) + 1) / (count(*) + 2)",
+    )
+    share, usual = F.col("toxic") / F.col("n"), min(totals.values())
     evidence = F.col("n") * (
         share * F.log((share + 1e-9) / usual)
         + (1 - share) * F.log((1 + 1e-9 - share) / (1 - usual))
     )
-    telling = (
-        terms.groupBy("term")
-        .agg(*sums)
-        .where((share >= max(MIN_TOXIC_SHARE, usual)) & (evidence >= MIN_EVIDENCE))
-        .orderBy(F.round(evidence, 3).desc(), F.col("term").endswith("*"), F.desc("term"))
-    )
+    is_telling = (share >= max(MIN_TOXIC_SHARE, usual)) & (evidence >= MIN_EVIDENCE)
+    listed = [term for voter in voters if isinstance(voter, Lexicon) for term in voter.terms]
     # Half an imagined clean document keeps a few cases from looking conclusive.
-    return {row.term: row.toxic / (row.n + 0.5) for row in telling.limit(MAX_TERMS).collect()}
+    return (
+        words.select(_terms_of_word(), "n", "toxic")
+        .dropna()
+        .groupBy("term")
+        .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+        .where(is_telling | F.col("term").isin(listed))
+        .withColumn("evidence", F.when(is_telling, F.round(evidence, 3)).otherwise(0))
+        .selectExpr("term", "evidence", "toxic / (n + 0.5) AS share")
+    )
 
 
-def _fit_classifier(rows: DataFrame, label: _Labeller, sample_rows: int) -> Classifier:
-    """Chooses terms by all rows, and fits their weights to a sample drawn by hash.
+def _blocks(candidates: DataFrame, drawn: DataFrame) -> Iterator[dict[str, float]]:
+    """All terms with their shares, best attested first, `MAX_TERMS` at a time."""
+
+    def list_words(chunk: pa.RecordBatch) -> dict:
+        return {"word": plain_words(chunk["text"]).distinct.cast(pa.string())}
+
+    candidates, n_terms = stage_counted(candidates)
+    if n_terms > MAX_TERMS:
+        # A term that no drawn row has can get no weight, so the corpus's size adds no blocks.
+        occurring = map_chunks(drawn.select("text"), list_words, "word STRING").distinct()
+        candidates = stage(candidates.join(occurring.select(_terms_of_word()), "term").distinct())
+    ordered = candidates.orderBy(F.desc("evidence"), F.col("term").endswith("*"), F.desc("term"))
+    return map(dict, batched(ordered.select("term", "share").toLocalIterator(), MAX_TERMS))
+
+
+def _fit_weights(
+    drawn: DataFrame, label: _Labeller, shares: dict[str, float], sample_rows: int
+) -> Classifier:
+    """A classifier of those of the terms that the drawn rows call for.
 
     A first fit weeds out terms that only keep bad company, like those of a much-copied toxic text.
     """
-    shares = _telling_terms(rows, label)
     terms = list(shares)
 
     def examples(chunk: pa.RecordBatch) -> dict:
@@ -162,8 +197,6 @@ def _fit_classifier(rows: DataFrame, label: _Labeller, sample_rows: int) -> Clas
         }
 
     schema = "lot BIGINT, terms ARRAY<INT>, counts ARRAY<TINYINT>, label DOUBLE"
-    lot = F.xxhash64("doc_id", "text")
-    drawn = draw_rows(rows, lot, sample_rows).withColumn("lot", lot)
     sample = (
         map_chunks(drawn, examples, schema)
         .orderBy("lot")
@@ -187,9 +220,24 @@ def _fit_classifier(rows: DataFrame, label: _Labeller, sample_rows: int) -> Clas
     return Classifier([*compress(terms, kept)], unambiguous[kept], weights[[True, *kept]], bias)
 
 
+def _fit_classifier(
+    rows: DataFrame, label: _Labeller, voters: Sequence[Voter], sample_rows: int
+) -> Classifier:
+    """Chooses terms by all rows, and fits their weights to a sample drawn by hash."""
+    lot = F.xxhash64("doc_id", "text")
+    drawn = draw_rows(rows, lot, sample_rows).withColumn("lot", lot)
+    blocks = _blocks(_telling_terms(rows, label, voters), drawn)
+    shares = next(blocks, {})
+    classifier = _fit_weights(drawn, label, shares, sample_rows)
+    for block in blocks:
+        shares = {term: shares[term] for term in classifier.terms} | block
+        classifier = _fit_weights(drawn, label, shares, sample_rows)
+    return classifier
+
+
 def _learned_voters(labelled: DataFrame, sample_rows: int) -> list[Voter]:
     """Lexicons of the terms that a classifier of just the labelled rows relies on."""
-    learned = _fit_classifier(labelled, _known_labels, sample_rows)
+    learned = _fit_classifier(labelled, _known_labels, [], sample_rows)
     unambiguous = [*compress(learned.terms, learned.unambiguous)]
     return [
         Lexicon("learned_words", [term for term in unambiguous if not term.endswith("*")]),
@@ -222,8 +270,9 @@ def fit_toxicity_model(
     """Trains on the texts of ``docs``, helped by ``doc_id, toxic`` labels if there are any.
 
     ``sample_rows`` bounds the labels that are used and the rows to which weights are fitted; both
-    are drawn by hash. Votes and term statistics always cover all rows. Null labels, and labels
-    with a null id, are ignored, and a document with conflicting labels is toxic.
+    are drawn by hash. Votes and term statistics always cover all rows; in the statistics, the
+    copies of a text count once. Null labels, and labels with a null id, are ignored, and a document
+    with conflicting labels is toxic.
     """
     if not 0 < len(voters) <= MAX_VOTERS:
         raise ValueError(f"Give from 1 to {MAX_VOTERS} voters.")
@@ -245,7 +294,8 @@ def fit_toxicity_model(
             inferred = label_model.posterior(cast_votes(voters, chunk["text"], words))
             return np.where(np.isnan(stated), inferred, stated)
 
-        return ToxicityModel(_fit_classifier(rows, posterior, sample_rows), voters, label_model)
+        classifier = _fit_classifier(rows, posterior, voters, sample_rows)
+        return ToxicityModel(classifier, voters, label_model)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:

@@ -80,6 +80,21 @@ def test_held_out_accuracy_with_some_labels(spark, any_corpus_size):
     assert_rows(drop_toxic(docs, model), documents(spark, clean).collect())
 
 
+@pytest.mark.parametrize("ending", ["", " reply{}"], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_other_abuse(spark, ending):
+    # A made-up rant of random letters, whose words and stems are more terms than one fit takes.
+    rng = random.Random(0)
+    rant = " ".join("".join(rng.choices("bcdfghjklmnpqrstvxz", k=8)) for _ in range(2_500))
+    texts = [
+        prose(n, 60) if n % 8 else abusive(n, SLANG if n % 16 else INSULTS) for n in range(800)
+    ]
+    texts += [f"stupid jerk {rant}{ending.format(n)}" for n in range(150)]
+    labels = frame(spark, [(n, int(n % 8 == 0 or n >= 800)) for n in range(950)], LABELS)
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), labels)
+    unseen = [abusive(1_000, INSULTS), abusive(1_001, SLANG), texts[-1], prose(1_002, 60)]
+    assert flags(spark, model, unseen) == [True, True, True, False]
+
+
 def test_without_training_rows_nothing_is_toxic(spark):
     model = fit_toxicity_model(documents(spark, []), frame(spark, [], LABELS))
     assert flags(spark, model, ["idiot", None]) == [False, False]
