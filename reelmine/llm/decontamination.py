@@ -1,9 +1,9 @@
 """Finding test items in training documents, also where they were edited or reworded.
 
-Texts are compared as lower-cased runs of letters and digits. Each item's n-grams are ranked by how
-rare their words are in the whole corpus, and the rarer ones become its seeds. Passages of the
-documents are joined to the items with which they share a seed, and every such pair is scored by
-Smith-Waterman alignment: 2 for an equal word, -1 for one that is changed, added or left out.
+Texts are compared as lower-cased runs of letters and digits. Every n-gram of an item is a seed.
+Passages of the documents are joined to the items with which they share a seed, and every such pair
+with enough words in common is scored by Smith-Waterman alignment: 2 for an equal word, -1 for one
+that is changed, added or left out.
 
 The benchmark may be of any size. Only a filter of bounded size is broadcast, to keep passages
 without seeds out of the join.
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.llm.alignment import MATCH, align
-from reelmine.llm.arrays import from_lists, offsets_of, padded, ranges, to_lists
+from reelmine.llm.arrays import from_lists, offsets_of, padded, ranges, row_numbers, to_lists
 from reelmine.llm.hash_filter import HashFilter
 from reelmine.llm.steps import outcome_of
 from reelmine.llm.texts import Words, hash_words, map_chunks, plain_words, whole_text
@@ -34,6 +34,7 @@ PASSAGE_WORDS = 256
 # Pairs whose alignment tables are filled together.
 ALIGNED_PAIRS = 256
 
+_WORD_SLOTS = 1 << 12
 _WINDOWS = "first_word BIGINT, words ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
 
 
@@ -44,12 +45,10 @@ class LeakRule:
     An alignment counts if it scores as much as ``enough_words`` equal words in a row, or if it has
     ``min_similarity`` of the score of an exact copy and is worth ``min_words`` words. An item
     shorter than that must be there whole, and one of fewer than ``seed_words`` words is ignored.
-    The rarest ``seed_share`` of an item's n-grams serve as seeds, and so many more that no run of
-    ``enough_words`` words is without one.
+    Only passages that share ``seed_words`` words in a row with the item are aligned.
     """
 
     seed_words: int = 3
-    seed_share: float = 0.75
     min_similarity: float = 0.5
     min_words: int = 6
     enough_words: int = 13
@@ -89,45 +88,25 @@ def _windows(
     }
 
 
-def _rare_seeds(texts: DataFrame, parts: DataFrame, rule: LeakRule) -> DataFrame:
-    """``seed, part``. Rarity goes by the words, so an item is found however often it leaked."""
-    places = stage(
-        parts.selectExpr("part", "posexplode(words) AS (place, word)", "seeds").selectExpr(
-            "part", "place", "word", "get(seeds, place) AS seed"
-        )
-    )
-    wanted = HashFilter(places.select("word"))
-
-    def count_words(chunk: pa.RecordBatch) -> dict:
-        words = plain_words(chunk["text"])
-        hashes = hash_words(words.distinct).view(np.int64)
-        found = wanted.passing(hashes)
-        return {"word": hashes[found], "n": np.bincount(words.codes)[found]}
-
-    counted = map_chunks(texts.select("text"), count_words, "word BIGINT, n BIGINT")
-    counts = stage(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    own_words = f"ORDER BY place ROWS BETWEEN CURRENT ROW AND {rule.seed_words - 1} FOLLOWING"
-    usual = f"sum(log1p(coalesce(n, 0))) OVER (PARTITION BY part {own_words}) AS usual"
-    stretch = f"place DIV {max(1, (rule.enough_words - rule.seed_words) // 2 + 1)}"
-    return (
-        lookup_join(places, "left", word=counts)
-        .selectExpr("*", usual)
-        .where("seed IS NOT NULL")
-        .selectExpr(
-            "*",
-            "percent_rank() OVER (PARTITION BY part ORDER BY usual) AS in_part",
-            f"rank() OVER (PARTITION BY part, {stretch} ORDER BY usual) AS in_stretch",
-        )
-        .where(f"in_part <= {rule.seed_share} OR in_stretch = 1")
-        .select("seed", "part")
-        .distinct()
-    )
+def _shared_words(pairs: pa.RecordBatch) -> np.ndarray:
+    """No less than the number of each item's words that are in its passage, by their low bits."""
+    words, offsets = from_lists(pairs["words"])
+    seen = np.zeros((len(pairs), _WORD_SLOTS), bool)
+    seen[row_numbers(offsets), words & _WORD_SLOTS - 1] = True
+    words, offsets = from_lists(pairs["item_words"])
+    rows = row_numbers(offsets)
+    return np.bincount(rows, seen[rows, words & _WORD_SLOTS - 1], len(pairs))
+
+
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch[first : first + ALIGNED_PAIRS] for first in range(0, len(batch), ALIGNED_PAIRS))
 
 
 def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), ALIGNED_PAIRS):
-            pairs = batch[first : first + ALIGNED_PAIRS]
+    """Aligns the pairs that share enough words to reach the ``needed`` score."""
+    for batch in filter(len, batches):
+        most = MATCH * np.concatenate([*map(_shared_words, _portions(batch))])
+        for pairs in _portions(batch.filter(most >= batch["needed"].to_numpy())):
             scores, starts, ends = align(
                 padded(*from_lists(pairs["item_words"]), 0), padded(*from_lists(pairs["words"]), 1)
             )
@@ -139,6 +118,7 @@ def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "score": scores,
                     "first_word": pairs["first_word"].to_numpy() + starts,
                     "n_words": ends - starts,
+                    "needed": pairs["needed"],
                 }
             )
 
@@ -160,24 +140,26 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     def steps() -> DataFrame:
         parts = windows(items, PART_WORDS, None, f"source BIGINT, {_WINDOWS}")
         parts = parts.withColumnRenamed("number", "part")
-        seeds = stage(_rare_seeds(texts, parts, rule))
+        seeds = stage(parts.selectExpr("explode(array_distinct(seeds)) AS seed", "part"))
         wanted = HashFilter(seeds.select("seed"))
         passages = windows(texts, PASSAGE_WORDS, wanted, f"{source}, {_WINDOWS}")
 
         hits = passages.selectExpr("number", "explode(array_distinct(seeds)) AS seed")
         met = stage(lookup_join(hits, seed=seeds).select("number", "part").distinct())
+        fewest = f"least({rule.min_words}, size(words))"
+        share = f"greatest({rule.min_similarity} * size(words), {fewest})"
+        needed = f"double({MATCH} * least({rule.enough_words}, {share})) AS needed"
         pairs = lookup_join(
             met,
-            part=parts.selectExpr("part", "source AS item_id", "words AS item_words"),
+            part=parts.selectExpr("part", "source AS item_id", "words AS item_words", needed),
             number=passages.drop("seeds"),
         )
         aligned = pairs.repartition(parallelism(spark), "number", "part").mapInArrow(
             _align_pairs,
             f"""{source}, item_id BIGINT, part_words BIGINT,
-                score BIGINT, first_word BIGINT, n_words BIGINT""",
+                score BIGINT, first_word BIGINT, n_words BIGINT, needed DOUBLE""",
         )
-        share = f"greatest({rule.min_similarity} * part_words, least({rule.min_words}, part_words))"
-        copies = aligned.where(f"score >= {MATCH} * least({rule.enough_words}, {share})")
+        copies = aligned.where("score >= needed")
         found = f"struct(score, score / ({MATCH} * part_words) AS similarity, first_word, n_words)"
         best = F.expr(f"min_by({found}, struct(-score, first_word, n_words)) AS best")
         return copies.groupBy("source", "item_id").agg(best).select("source", "item_id", "best.*")

@@ -68,6 +68,15 @@ def test_copies_are_found_and_located(spark, any_corpus_size):
     )
 
 
+def test_a_copy_is_found_by_its_most_common_three_words(spark):
+    changed = {3, 6, 9, 12, 15, 18}
+    edited = ["other" if place in changed else word for place, word in enumerate(QUESTION)]
+    common = [(number, planted(QUESTION[:3], number)) for number in range(1, 30)]
+    docs = documents(spark, [(0, planted(edited, 5)), *common])
+    leaks = find_leaks(docs, frame(spark, ITEMS, BENCHMARK)).select("doc_id", "item_id", "score")
+    assert_rows(leaks, [(0, 1, int(best_local_score(QUESTION, edited)))])
+
+
 def test_an_item_in_most_documents_is_still_found(spark):
     rows = [(number, planted(QUESTION * (number % 4 > 0), number)) for number in range(60)]
     rows += [rows[1], (None, None)]
