@@ -40,6 +40,9 @@ LATTICE_CELLS = 65_536
 _LETTERS_AND_MARKS = "LM"
 # A long run of letters is scored in parts of about this size, whose likelihood cannot underflow.
 _PART_BYTES = 36
+_RANDOM_BYTES = b" abcdefghijklmnopqrstuvwxyz"
+# A key or checksum falls into many runs of random letters, which would outvote a short text.
+_CODE = r"\b(?=[A-Za-z_]*+\d)\w{20,}"
 
 
 def _pieces(model_file: str) -> list[bytes]:
@@ -183,12 +186,25 @@ def fit_language_models(labelled: DataFrame, model_file: str, passes: int = 3) -
     return models
 
 
+def _with_backgrounds(models: LanguageModels) -> LanguageModels:
+    """The models and two nameless rivals that know no language: any pieces, and any of a to z."""
+    is_letter = np.array([len(piece) == 1 and piece in _RANDOM_BYTES for piece in models.pieces])
+    rivals = np.full(len(is_letter), 1 / len(is_letter)), is_letter / is_letter.sum()
+    smoothed = [(1 - SMOOTHING) * rival + SMOOTHING / len(rival) for rival in rivals]
+    probabilities = np.column_stack([models.probabilities, *smoothed])
+    return LanguageModels([*models.languages, None, None], models.pieces, probabilities)
+
+
 def keep_identified(docs: DataFrame, models: LanguageModels, min_score: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose text is in a known language with that confidence.
 
+    The languages compete with random pieces and random letters, so gibberish and foreign scripts
+    go. A language that was not learned can stay if it is spelled much like one that was.
+
     If no language was learned there is nothing to judge by, and only texts without letters go.
     """
     if not models.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    score = models.identify("text")["score"]
-    return docs.where(score >= min_score if min_score > 0 else score > 0)
+    guess = _with_backgrounds(models).identify(F.regexp_replace(whole_text("text"), _CODE, " "))
+    is_sure = guess["score"] >= min_score if min_score > 0 else guess["score"] > 0
+    return docs.where(guess["lang"].isNotNull() & is_sure)

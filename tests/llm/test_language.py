@@ -1,5 +1,6 @@
 import math
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,21 @@ def test_unseen_texts_are_identified(spark, any_corpus_size):
     assert_rows(kept.select("text"), [(text,) for text, name in cases if name != "und"])
 
 
+@pytest.mark.parametrize("learned", [["north"], ["north", "south"]])
+def test_texts_that_fit_no_learned_language_are_dropped(spark, learned):
+    training = [(name, utterance(name, seed, 30)) for name in learned for seed in range(10)]
+    models = fit_language_models(frame(spark, training, LABELLED), PIECE_MODEL)
+    # Gibberish, made up for the test.
+    rng = random.Random(0)
+    noise = " ".join("".join(rng.choices(ascii_lowercase, k=7)) for _ in range(30))
+    strange = [noise, utterance("east", 1, 30), "the weather would be brighter without this fog"]
+    clean = [*(utterance(name, 50, 5) for name in learned), f"{utterance('north', 51, 90)} {noise}"]
+    # The key is made up for the test.
+    clean.append(f"{utterance('north', 52, 3)} {'d1f2b3' * 7}")
+    kept = keep_identified(documents(spark, enumerate([*strange, *clean])), models)
+    assert_rows(kept.select("text"), [(text,) for text in clean])
+
+
 def test_ties_go_to_the_first_name(spark):
     alike = frame(spark, [("b", "same"), ("a", "same")], LABELLED)
     models = fit_language_models(alike, PIECE_MODEL)
