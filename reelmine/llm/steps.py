@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,23 +14,40 @@ from reelmine.plans.staging import scratch_path, scratch_scope, write_table
 # where nothing can spill. A batch ends with the row that fills it, so no row is ever cut.
 BATCH_BYTES = 6_000_000
 
+_SWITCHING = Lock()
+# For each session in which steps are under way: how many, and its settings from before the first.
+_under_way: dict[SparkSession, tuple[int, dict[str, str]]] = {}
+
 
 @contextmanager
-def passing_steps(spark: SparkSession) -> Iterator[None]:
-    """A `scratch_scope` with small Arrow batches, in which a step's shuffle files go as it ends."""
+def _frugal_settings(spark: SparkSession) -> Iterator[None]:
+    """Threads share a session's settings, so the last block to end is the one to restore them."""
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
     }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+
+    def count(change: int) -> None:
+        with _SWITCHING:
+            current = {name: spark.conf.get(name) for name in settings}
+            n_blocks, before = _under_way.pop(spark, (0, current))
+            if n_blocks := n_blocks + change:
+                _under_way[spark] = n_blocks, before
+            for name, value in (settings if n_blocks else before).items():
+                spark.conf.set(name, value)
+
+    count(1)
     try:
-        with scratch_scope(spark):
-            yield
+        yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        count(-1)
+
+
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[None]:
+    """A `scratch_scope` with small Arrow batches, in which a step's shuffle files go as it ends."""
+    with _frugal_settings(spark), scratch_scope(spark):
+        yield
 
 
 def outcome_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:

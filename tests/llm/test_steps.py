@@ -1,3 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
+
 import pyarrow as pa
 import pytest
 
@@ -24,3 +27,22 @@ def test_the_settings_of_the_session_outlast_a_failed_step(spark):
     with pytest.raises(ValueError), passing_steps(spark):
         raise ValueError
     assert spark.conf.get(name) == before
+
+
+def test_overlapping_threads_restore_the_settings(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, entered, first_left = spark.conf.get(name), Event(), Event()
+
+    def enter_second_and_leave_last():
+        with passing_steps(spark):
+            entered.set()
+            first_left.wait(60)
+            return spark.conf.get(name)
+
+    with ThreadPoolExecutor(1) as pool:
+        with passing_steps(spark):
+            seen_meanwhile = pool.submit(enter_second_and_leave_last)
+            entered.wait(60)
+        first_left.set()
+    assert seen_meanwhile.result() == str(BATCH_BYTES)
+    assert spark.conf.get(name) == before
