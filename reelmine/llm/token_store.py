@@ -12,100 +12,20 @@ documents can be fetched without decoding the rest.
 
 from __future__ import annotations
 
-import json
-import os
 from collections.abc import Iterator, Sequence
-from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from reelmine.llm.arrays import by_cases, from_binary, pack_ids, to_binary, to_lists
-from reelmine.llm.texts import chunks, id_and_text, leading_space_words, uncut
-from reelmine.llm.tokenizer_files import (
-    PIECE_STARTERS,
-    byte_alphabet,
-    encodes_word_by_word,
-    is_one_piece,
-    read_tokenizer_file,
-)
-from reelmine.llm.workers import PerWorker, WordMemo
-
-_TOKENS = "doc_id BIGINT, shard INT, offset BIGINT, n_tokens BIGINT, ids ARRAY<INT>"
-_ENCODE_BATCH = 64
-_JOINED_WORDS = 12
-
-
-def _encode_all(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [
-        encoding.ids
-        for some in batched(texts, _ENCODE_BATCH)
-        for encoding in tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-    ]
 
+from reelmine.llm.arrays import to_lists
+from reelmine.llm.texts import chunks, id_and_text
+from reelmine.llm.token_ids import Encoder
+from reelmine.llm.tokenizer_files import read_tokenizer_file
+from reelmine.llm.workers import PerWorker
 
-class _BareModel:
-    """The library's merges without its splitter, which costs more than they do on a single piece.
-
-    Pieces go in several at a time, each followed by an extra token that merges with nothing.
-    """
-
-    _SEPARATOR = " "
-
-    @staticmethod
-    def suits(config: dict) -> bool:
-        per_word = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-        return (
-            encodes_word_by_word(config)
-            and config["pre_tokenizer"]["type"] == "ByteLevel"
-            and not config["normalizer"]
-            and not any(map(config["model"].get, per_word))
-        )
-
-    def __init__(self, config: dict):
-        vocabulary = config["model"]["vocab"]
-        self._separator_id = max(vocabulary.values()) + 1
-        model = config["model"] | {"vocab": vocabulary | {self._SEPARATOR: self._separator_id}}
-        self._tokenizer = Tokenizer.from_str(json.dumps({"model": model}))
-        self._alphabet = np.array(list(map(ord, byte_alphabet())), "<u2")
-
-    def __call__(self, pieces: pa.Array) -> pa.Array:
-        data, offsets = from_binary(pieces)
-        spelled = np.insert(self._alphabet[data], offsets[1:], ord(self._SEPARATOR))
-        text = spelled.tobytes().decode("utf-16-le")
-        cuts = [*(offsets + np.arange(len(offsets)))[:-1:_JOINED_WORDS], len(text)]
-        joined = _encode_all(self._tokenizer, [text[a:b] for a, b in pairwise(cuts)])
-        ids = np.fromiter(chain.from_iterable(joined), np.int32)
-        ends = np.flatnonzero(ids == self._separator_id)
-        return to_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-
-
-class _Encoder:
-    """The ``tokenizers`` library, asked once per distinct word wherever that gives the same ids."""
-
-    def __init__(self, content: bytes):
-        # A task has one core, so the library must not start threads for all of the machine's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        config = json.loads(content) | {"truncation": None, "padding": None}
-        self._tokenizer = Tokenizer.from_str(json.dumps(config))
-        self._by_word = encodes_word_by_word(config)
-        self._bare_model = _BareModel(config) if _BareModel.suits(config) else None
-        self._memo = WordMemo()
-
-    def _in_full(self, words: pa.Array) -> pa.Array:
-        return pack_ids(_encode_all(self._tokenizer, words.cast(pa.string()).to_pylist()))
-
-    def _packed_ids(self, words: pa.Array) -> pa.Array:
-        if self._bare_model is None:
-            return self._in_full(words)
-        return by_cases(words, is_one_piece(words), self._bare_model, self._in_full)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = leading_space_words(texts, PIECE_STARTERS) if self._by_word else uncut(texts)
-        return words.expand(self._memo.results(words.distinct, self._packed_ids), np.int32)
+_TOKENS = "doc_id BIGINT, shard INT, offset BIGINT, n_tokens BIGINT, ids ARRAY<INT>"
 
 
 def write_tokens(
@@ -122,13 +42,12 @@ def write_tokens(
     A null or empty text is just the end id. Every row is written, repeated ones too: null ids
     come first, and equal ids in a fixed order of their texts. No rows give an empty store.
     """
-    encoder = PerWorker(_Encoder, read_tokenizer_file(tokenizer_file))
+    encoder = PerWorker(Encoder, read_tokenizer_file(tokenizer_file))
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for chunk in chunks(batches):
-            ids, offsets = encoder.get().encode(chunk["text"])
-            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+            ids, offsets = encoder.get().encode(chunk["text"], end_id)
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
