@@ -1,6 +1,6 @@
 """The operators applied, with production settings, to a folder of Parquet tables.
 
-    documents    doc_id, text, lang
+    documents    doc_id, text, lang, source
     labels       doc_id, toxic
     benchmark    item_id, text
     embeddings   vec_id, embedding
@@ -19,10 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.llm.arrays import from_lists
+from reelmine.llm.clustering import k_means, quantise
 from reelmine.llm.decontamination import contamination
+from reelmine.llm.divergence import SourceProfiles
 from reelmine.llm.jaccard_join import similarity_groups
 from reelmine.llm.language import fit_language_models
 from reelmine.llm.ngram_model import NgramModel
+from reelmine.llm.packing import cut_pieces, pack_pieces
 from reelmine.llm.pieces import round_trip
 from reelmine.llm.prefix_counts import chars_within, prefix_token_counts, total_tokens
 from reelmine.llm.sharding import shard_manifest, shard_of
@@ -37,6 +40,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
+PACKED_END_ID = 0
 CONTEXT_TOKENS = 2048
 N_SHARDS = 24
 TOXIC_FROM = 0.7
@@ -169,3 +173,112 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out, guess.alias("guess")).selectExpr(
         "doc_id", "held_out", "guess.lang AS lang_pred", "guess.score"
     )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each piece of a document, with its checksum and its place in a sequence of 2,048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = cut_pieces(docs, WORD_TOKENIZER, PACKED_END_ID, CONTEXT_TOKENS)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return outcome_of(spark, lambda: pack_pieces(checked, CONTEXT_TOKENS))
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+uses AS MATERIALIZED (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 30),
+usual AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (n + 5) // sum(n + 5) OVER (PARTITION BY lang) AS q
+    FROM kept),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+    SELECT lang, source, term, q, count(doc) AS n
+    FROM sources JOIN usual USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL),
+shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000::HUGEINT * (n + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS p
+    FROM counts),
+gaps AS (
+    SELECT lang, x.source, y.source AS item, abs(x.p - y.p) AS gap
+    FROM shares x JOIN shares y USING (lang, term)
+    UNION ALL
+    SELECT lang, x.source, y.source, 0 FROM sources x JOIN sources y USING (lang)),
+parts AS (
+    SELECT lang, source, 'pair' AS part, item, sum(gap)::BIGINT AS value
+    FROM gaps WHERE source != item GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares WHERE n > 0 AND p > q)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 50"""
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: its distance from each other source, and its 50 overused terms."""
+
+    def audit() -> DataFrame:
+        profiles = SourceProfiles.of(read_table(spark, data_dir, "documents"), 30, smoothing=5)
+        pairs = profiles.distances().selectExpr(
+            "lang", "source", "'pair' AS part", "other AS item", "distance AS value", "rank"
+        )
+        terms = profiles.overused_terms(50)
+        return pairs.union(terms.selectExpr("lang", "source", "'term'", "term", "excess", "rank"))
+
+    return outcome_of(spark, audit)
+
+
+def _assignment_sql(number: int) -> str:
+    return f"""nearest_{number} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+    FROM cells JOIN centroids_{number} USING (place) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)"""
+
+
+def _round_sql(number: int) -> str:
+    return f"""{_assignment_sql(number)},
+centroids_{number + 1} AS MATERIALIZED (
+    SELECT cluster, place, coalesce(floor(sum(x) / count(x))::BIGINT, c) AS c
+    FROM centroids_{number} LEFT JOIN nearest_{number} USING (cluster)
+    LEFT JOIN cells USING (vec_id, place) GROUP BY cluster, place, c)"""
+
+
+VECTOR_CLUSTERS_SQL = f"""
+WITH kept AS (
+    SELECT * FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64),
+cells AS MATERIALIZED (
+    SELECT vec_id, unnest(range(64)) AS place, floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM kept),
+drawn AS (
+    SELECT vec_id, row_number() OVER (ORDER BY sha256('2:' || vec_id))::INT - 1 AS cluster
+    FROM kept QUALIFY cluster < 40),
+centroids_0 AS (SELECT cluster, place, x AS c FROM drawn JOIN cells USING (vec_id)),
+{", ".join(map(_round_sql, range(5)))}, {_assignment_sql(5)},
+digests AS (
+    SELECT cluster, sha256(string_agg(c, ',' ORDER BY place)) AS centroid_sha256
+    FROM centroids_5 GROUP BY cluster)
+SELECT vec_id, cluster, distance,
+       sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+       sum(distance) OVER ()::BIGINT AS inertia, centroid_sha256
+FROM nearest_5 JOIN digests USING (cluster)"""
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among 40 after five rounds of k-means, and how tight the clusters are."""
+
+    def cluster() -> DataFrame:
+        vectors = quantise(read_table(spark, data_dir, "embeddings"), dimensions=64, scale=256)
+        found = k_means(vectors, k=40, rounds=5, seed=2)
+        clusters = found.clusters.select(
+            "cluster",
+            F.col("inertia").alias("cluster_inertia"),
+            found.clusters.agg(F.sum("inertia")).scalar().alias("inertia"),
+            F.expr("sha2(array_join(CAST(centroid AS ARRAY<STRING>), ','), 256) AS centroid_sha256"),
+        )
+        joined = found.members.join(F.broadcast(clusters), "cluster")
+        return joined.select(*found.members.columns, *clusters.columns[1:])
+
+    return outcome_of(spark, cluster)

@@ -147,6 +147,13 @@ def spaced_words(texts: pa.Array) -> Words:
     return _cut_words(np.frombuffer(letters, np.uint8), inside, bounds)
 
 
+def letter_words(texts: pa.Array) -> Words:
+    """Runs of ASCII letters and of any characters beyond ASCII, with A to Z in lower case."""
+    data, bounds = from_binary(texts)
+    inside = _bytes_among(data, ascii_letters.encode() + bytes(range(0x80, 0x100)))
+    return _cut_words(np.frombuffer(data[inside].tobytes().lower(), np.uint8), inside, bounds)
+
+
 def plain_words(texts: pa.Array, categories: str = "LMN") -> Words:
     """Lower-cased runs of the given Unicode categories: by default letters, marks and numbers."""
     return _runs_of(pc.utf8_lower(texts), lambda char: unicodedata.category(char)[0] in categories)

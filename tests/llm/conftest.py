@@ -24,6 +24,13 @@ TINY_LIMITS = {
     "packets.COMPRESSED_FROM": 8,
     "hash_filter.MAX_BITS": 1 << 10,
     "decontamination.ALIGNED_PAIRS": 3,
+    "packing.BLOCK_ITEMS": 64,
+    "packing.FAN_IN": 8,
+    "divergence.SEGMENT_LEVELS": 3,
+    "divergence.TEAM_SOURCES": 3,
+    "divergence.BATCH_LEAVES": 20,
+    "clustering.BLOCK_ROWS": 17,
+    "clustering.DISTANCE_CELLS": 40,
 }
 
 

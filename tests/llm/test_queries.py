@@ -24,6 +24,7 @@ from tests.llm.corpus import (
 )
 from tests.llm.test_jaccard_join import compare_all_pairs
 from tests.llm.test_ngram_model import PlainKneserNey
+from tests.llm.test_packing import count_valid_sequences, expected_pieces, plain_best_fit
 from tests.llm.test_prefix_counts import counter
 from tests.llm.test_token_store import expected_store
 
@@ -38,6 +39,9 @@ QUERIES = [
     queries.document_shards,
     queries.token_counts,
     queries.piece_round_trips,
+    queries.packed_pieces,
+    queries.source_divergence,
+    queries.vector_clusters,
 ]
 
 
@@ -98,11 +102,27 @@ def test_benchmark_contamination(results, texts, column):
     assert verbatim <= flagged and len(flagged) <= 2 * len(verbatim)
 
 
-def test_nearest_vectors(results, data_dir):
+@pytest.mark.parametrize(
+    "query, table, statement",
+    [
+        (queries.nearest_vectors, "embeddings", queries.NEAREST_VECTORS_SQL),
+        (queries.vector_clusters, "embeddings", queries.VECTOR_CLUSTERS_SQL),
+        (queries.source_divergence, "documents", queries.SOURCE_DIVERGENCE_SQL),
+    ],
+    ids=["nearest_vectors", "vector_clusters", "source_divergence"],
+)
+def test_a_query_equals_its_sql(results, data_dir, query, table, statement):
     database = duckdb.connect()
-    database.register("embeddings", pq.read_table(f"{data_dir}/embeddings.parquet"))
-    expected = database.sql(queries.NEAREST_VECTORS_SQL).fetchall()
-    assert_rows(results[queries.nearest_vectors], expected)
+    database.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
+    assert results[query]
+    assert_rows(results[query], database.sql(statement).fetchall())
+
+
+def test_packed_pieces(results, texts):
+    rows, pieces = results[queries.packed_pieces], expected_pieces(texts.items(), 2048)
+    assert_rows([row[:5] for row in rows], [(*own[:4], zlib.crc32(own[4])) for own in pieces])
+    plain = plain_best_fit([row.length for row in rows], 2048)
+    assert count_valid_sequences(rows, 2048) <= 1.001 * plain
 
 
 def test_document_shards(results, texts):
@@ -159,4 +179,5 @@ def test_tables_of_nothing_but_nulls_and_blanks(spark, tmp_path):
         frame(spark, rows, schema).select("*", *extra).write.parquet(f"{tmp_path}/{name}.parquet")
     with ThreadPoolExecutor(3) as pool:
         counts = list(pool.map(lambda run: len(run(spark, str(tmp_path)).collect()), QUERIES))
-    assert counts == [2] * len(QUERIES)
+    without_rows = (queries.source_divergence, queries.vector_clusters)
+    assert counts == [0 if query in without_rows else 2 for query in QUERIES]
