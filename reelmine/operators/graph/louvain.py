@@ -89,12 +89,11 @@ def _levels(graph: Graph, weight: str, total_degree: int, seed: int) -> DataFram
 
 def _levels_in_task(total_degree: int, edges: pa.Table) -> list[pa.Table]:
     ids, a, b = number_vertices(edges)
-    component, lots = np.empty((2, len(ids)), np.int64)
-    component[a] = component[b] = np.unique(edges["component"].to_numpy(), return_inverse=True)[1]
+    lots = np.empty(len(ids), np.int64)
     lots[a], lots[b] = edges["lot_a"].to_numpy(), edges["lot_b"].to_numpy()
     weights, trails = edges["weight"].to_numpy(), [np.arange(len(ids))]
     while True:
-        names = move_in_task(a, b, weights, component, lots, total_degree)
+        names = move_in_task(a, b, weights, lots, total_degree)
         if (names == trails[0]).all():
             break
         trails.append(names[trails[-1]])

@@ -1,86 +1,137 @@
 """One level of Louvain: sweeps in which many vertices move at once, until none wants to.
 
-A vertex wants to move if a neighbouring community pulls it more than its own, or if it would do
-better alone. Moves that each gain can lose when made together, so only a share of the willing
-vertices, drawn by lot, moves in a sweep. A component's share is halved whenever a sweep fails to
-raise its modularity, but the lowest lot always moves, so every level comes to an end.
+A vertex is *willing* to move if another community, or being alone, pulls it more than its own, and
+*wavering* if that is at least nearly so. Moves that each gain can lose when made together, so a
+willing vertex moves only if it draws a low lot, and the more often it has moved, the lower.
+
+A round begins with a frontier: the vertices with a neighbour that moved in the round before. Each
+sweep leaves behind those that do not waver, and the round ends when none of the rest is willing.
+Volumes are kept up by adding the movers' degrees. A change of volume can also unsettle a vertex far
+from any move, so a level ends only when a sweep of all vertices finds none willing.
 
 `move_in_task` and `move_with_joins` make the very same moves: weights are integers, lots come from
-the seed and the ids, and ties go to the oldest community with the smallest founder.
+the seed and the ids, and ties go to the community of the earliest generation and smallest founder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.operators.sets import both_directions
-from reelmine.plans.blocks import run_starts
-from reelmine.plans.skew import lookup_join, repeated_joins
+from reelmine.plans.blocks import block_count, map_blocks, run_starts
+from reelmine.plans.skew import fits_broadcast, hot_keys, lookup_join, repeated_joins, salted_join
 from reelmine.plans.staging import Generations, stage, stage_measured
 
+# Once the wavering vertices of a component have no more arcs than this, a task ends their round.
+TASK_ARCS = 400_000
+
+# A vertex wavers if something pulls it more than this share of what its own community does.
+_WAVERING = 0.5
 # The modulus and multiplier of the Lehmer generator that draws each vertex's lots.
 _LOTS, _MULTIPLIER = 2**31 - 1, 48271
 _FIRST_SHARE = _LOTS * 7 // 8
+# After n times this many moves, a vertex has 1 / (n + 1) of its first chance.
+_PATIENCE = 3
+
+_COMMUNITY = "STRUCT<generation: BIGINT, founder: BIGINT>"
+_CHANGES = f"vertex BIGINT, community {_COMMUNITY}, volume BIGINT, lot BIGINT, n_moves BIGINT"
+_Join = Callable[[DataFrame], DataFrame]
 
 
 def first_lot(vertex: str, seed: int) -> str:
-    """SQL for the lot of a vertex in the first sweep of a level."""
+    """SQL for the first lot that a vertex draws in a level."""
     return f"1 + pmod(xxhash64({seed}L, {vertex}), {_LOTS - 1})"
 
 
+@dataclass
+class _Standing:
+    """Inside a task: four arrays by vertex, in the order of the ids, and two by community.
+
+    A community's ``seniority`` is its generation times the number of vertices, plus its founder.
+    """
+
+    degree: np.ndarray
+    community: np.ndarray
+    lot: np.ndarray
+    n_moves: np.ndarray
+    volume: np.ndarray
+    seniority: np.ndarray
+
+    def play_round(
+        self, tails: np.ndarray, heads: np.ndarray, weights: np.ndarray, total_degree: int
+    ) -> None:
+        """Sweeps the tails of these arcs, each of which has one of weight 0 to itself."""
+        while len(tails):
+            stays_in = self._sweep(tails, heads, weights, total_degree)
+            tails, heads, weights = tails[stays_in], heads[stays_in], weights[stays_in]
+
+    def _sweep(
+        self, tails: np.ndarray, heads: np.ndarray, weights: np.ndarray, total_degree: int
+    ) -> np.ndarray:
+        """Makes the moves, and marks the arcs to go on with."""
+        n = len(self.volume)
+        choices, choice_of = np.unique(tails * n + self.community[heads], return_inverse=True)
+        (chooser, option), tie = np.divmod(choices, n), np.bincount(choice_of, weights)
+        is_own, seniority = option == self.community[chooser], self.seniority[option]
+        others = self.volume[option] - is_own * self.degree[chooser]
+        pull = tie * total_degree - self.degree[chooser].astype(float) * others
+        own, starts = np.flatnonzero(is_own), run_starts(chooser)
+        rival = np.lexsort((seniority, -pull, is_own, chooser))[starts]
+        leaves = is_own[rival] | (pull[rival] < 0)
+        lure = np.where(leaves, 0, pull[rival])
+        vertex, willing = chooser[own], lure > pull[own]
+
+        is_older = seniority[rival] < seniority[own]
+        waits = (others[own] == 0) & (others[rival] + is_older <= self.degree[vertex])
+        share = _FIRST_SHARE // ((1 + waits) * (1 + self.n_moves[vertex] // _PATIENCE))
+        moving = willing & (self.lot[vertex] < share)
+        self.lot[vertex[willing]] = self.lot[vertex[willing]] * _MULTIPLIER % _LOTS
+        self._move(vertex[moving], option[rival[moving]], leaves[moving])
+        wavering = (lure > _WAVERING * pull[own]) & willing.any()
+        return np.repeat(wavering, np.diff(starts, append=len(choices)))[choice_of]
+
+    def _move(self, movers: np.ndarray, targets: np.ndarray, alone: np.ndarray) -> None:
+        self.n_moves[movers] += 1
+        if len(founders := movers[alone]):
+            targets[alone] = len(self.volume) + np.arange(len(founders))
+            self.volume = np.append(self.volume, np.zeros_like(founders))
+            founded = self.n_moves[founders] * len(self.degree) + founders
+            self.seniority = np.append(self.seniority, founded)
+        np.subtract.at(self.volume, self.community[movers], self.degree[movers])
+        np.add.at(self.volume, targets, self.degree[movers])
+        self.community[movers] = targets
+
+
 def move_in_task(
-    a: np.ndarray,
-    b: np.ndarray,
-    weights: np.ndarray,
-    component: np.ndarray,
-    lots: np.ndarray,
-    total_degree: int,
+    a: np.ndarray, b: np.ndarray, weights: np.ndarray, lots: np.ndarray, total_degree: int
 ) -> np.ndarray:
     """Each vertex's community, named by its smallest member, for many small components at once.
 
-    Vertices and components are numbered from 0, the vertices in the order of their ids.
+    Vertices are numbered from 0, in the order of their ids.
     """
     n, vertices = len(lots), np.arange(len(lots))
-    degree = np.bincount(a, weights, n) + np.bincount(b, weights, n)
+    degree = (np.bincount(a, weights, n) + np.bincount(b, weights, n)).astype(np.int64)
     tails, heads = np.concatenate([a, b, vertices]), np.concatenate([b, a, vertices])
     weights = np.concatenate([weights, weights, np.zeros(n)]) * (tails != heads)
-    community, failures = vertices.copy(), np.zeros(component.max() + 1, np.int64)
-    last_quality = np.full(len(failures), -1, object)
-    for sweep in count(1):
-        names, places = np.unique(community, return_inverse=True)
-        choices, arcs = np.unique(tails * n + places[heads], return_inverse=True)
-        (vertex, option), tie = np.divmod(choices, n), np.bincount(arcs, weights)
-        is_own = option == places[vertex]
-        others = np.bincount(places, degree)[option] - is_own * degree[vertex]
-        pull = tie * total_degree - degree[vertex] * others
-        own, best = np.flatnonzero(is_own), np.lexsort((-pull, vertex))[run_starts(vertex)]
-
-        vertex = vertex[own]
-        inner, rest = (column[own].astype(int).astype(object) for column in (tie, others))
-        shares = inner * total_degree - degree[vertex].astype(int) * rest
-        quality = np.zeros(len(failures), object)
-        np.add.at(quality, component[vertex], shares)
-        failures, last_quality = failures + (quality <= last_quality), quality
-
-        willing = np.maximum(pull[best], 0) > pull[own]
-        if not willing.any():
-            return np.unique(community, return_index=True)[1][places]
-        vertex, own, best = vertex[willing], own[willing], best[willing]
-        waits = (others[own] == 0) & (others[best] + (option[best] < option[own]) <= degree[vertex])
-        moving = lots[vertex] < _FIRST_SHARE >> np.minimum(failures[component[vertex]] + waits, 31)
-        by_lot = np.lexsort((lots[vertex], component[vertex]))
-        moving[by_lot[run_starts(component[vertex[by_lot]])]] = True
-        target = np.where(pull[best] < 0, sweep * n + vertex, names[option[best]])
-        community[vertex[moving]] = target[moving]
-
-        unsettled = np.isin(component, component[vertex])[tails]
-        tails, heads, weights = tails[unsettled], heads[unsettled], weights[unsettled]
-        lots = lots * _MULTIPLIER % _LOTS
+    standing = _Standing(*map(np.copy, (degree, vertices, lots, 0 * lots, degree, vertices)))
+    in_frontier = np.ones(n, bool)
+    while True:
+        before, arcs = standing.n_moves.copy(), in_frontier[tails]
+        standing.play_round(tails[arcs], heads[arcs], weights[arcs], total_degree)
+        has_moved = standing.n_moves > before
+        if in_frontier.all() and not has_moved.any():
+            _, smallest, places = np.unique(standing.community, True, True)
+            return smallest[places]
+        in_frontier = np.full(n, not has_moved.any())
+        in_frontier[heads[has_moved[tails]]] = True
 
 
 def move_with_joins(edges: DataFrame, total_degree: int, seed: int) -> DataFrame:
@@ -88,78 +139,154 @@ def move_with_joins(edges: DataFrame, total_degree: int, seed: int) -> DataFrame
     arcs = both_directions(edges).toDF("vertex", "neighbour", "component", "weight")
     labels = stage(
         arcs.groupBy("vertex", "component")
-        .agg(F.expr("sum(weight) AS degree"))
+        .agg(F.expr("sum(weight) AS degree"), F.expr("count(*) + 1 AS n_arcs"))
         .selectExpr(
             "*",
-            "struct(0 AS sweep, vertex AS founder) AS community",
+            "struct(0L AS generation, vertex AS founder) AS community",
+            "degree AS volume",
             f"{first_lot('vertex', seed)} AS lot",
-            "0 AS failures",
-            "CAST(-1 AS DECIMAL(38)) AS last_quality",
+            "0L AS n_moves",
+            "false AS has_moved",
         )
     )
     # An arc of weight 0 to itself puts a vertex's own community among its choices.
-    arcs = stage(
-        lookup_join(arcs.where("vertex != neighbour"), vertex=labels.select("vertex", "degree"))
-        .select("vertex", "neighbour", "weight", "degree")
-        .union(labels.selectExpr("vertex", "vertex", "0L", "degree"))
-    )
-    sweeps = Generations(edges.sparkSession)
-    with repeated_joins(arcs, "neighbour") as join_arcs:
-        for sweep in count(1):
-            with sweeps.next():
-                wishes = _weigh_moves(join_arcs, labels, total_degree, sweep)
-                state, measured = stage_measured(wishes, n_willing="count_if(willing)")
-                if not measured["n_willing"]:
-                    break
-                labels = stage(_make_moves(state))
-    names = state.groupBy("community").agg(F.expr("min(vertex) AS name"))
-    return lookup_join(state, community=names).selectExpr("vertex", "name AS community")
-
-
-def _weigh_moves(
-    join_arcs: Callable[[DataFrame], DataFrame], labels: DataFrame, total_degree: int, sweep: int
-) -> DataFrame:
-    """Adds each vertex's ``target``, and its ``quality``: a share of the modularity, scaled."""
-    volumes = labels.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-    options = lookup_join(labels.select("vertex", "community"), community=volumes).selectExpr(
-        "vertex AS neighbour", "community AS option", "volume"
-    )
-    choice = "struct(-pull AS resistance, option, pull, tie, others)"
-    choices = (
-        join_arcs(options)
-        .groupBy("vertex", "degree", "option", "volume")
-        .agg(F.expr("bool_or(vertex = neighbour) AS is_own"), F.expr("sum(weight) AS tie"))
-        .selectExpr("*", "volume - if(is_own, degree, 0) AS others")
-        .selectExpr("*", f"tie * {total_degree}D - double(degree) * others AS pull")
-        .groupBy("vertex")
-        .agg(F.expr(f"min({choice}) AS best"), F.expr(f"min(if(is_own, {choice}, NULL)) AS own"))
-    )
-    return labels.join(choices, "vertex").selectExpr(
-        *labels.columns,
-        "greatest(best.pull, 0) > own.pull AS willing",
-        f"if(best.pull < 0, struct({sweep} AS sweep, vertex AS founder), best.option) AS target",
-        # Two lone vertices that choose each other would only swap, so the heavier tends to wait.
-        "own.others = 0 AND best.others + int(best.option < own.option) <= degree AS waits",
-        f"own.tie * {total_degree}BD - CAST(degree AS DECIMAL(19)) * own.others AS quality",
-    )
+    arcs = arcs.where("vertex != neighbour").drop("component")
+    arcs = arcs.union(labels.selectExpr("vertex", "vertex", "0L"))
+    with repeated_joins(arcs, "vertex") as join_arcs:
+        level, is_full = _Level(join_arcs, labels, total_degree), True
+        while (any_moved := level.play_round(is_full)) or not is_full:
+            is_full = not any_moved
+    names = level.labels.groupBy("community").agg(F.expr("min(vertex) AS name"))
+    return lookup_join(level.labels, community=names).selectExpr("vertex", "name AS community")
 
 
-def _make_moves(state: DataFrame) -> DataFrame:
-    standings = state.groupBy("component").agg(
-        F.expr("sum(quality) AS new_quality"),
-        F.expr("min(if(willing, struct(lot, vertex), NULL)).vertex AS luckiest"),
-    )
-    drawn = f"lot < shiftright({_FIRST_SHARE}, least(failures + int(waits), 31))"
-    return (
-        lookup_join(state, component=standings)
-        .withColumn("failures", F.expr("failures + int(new_quality <= last_quality)"))
-        .selectExpr(
-            "vertex",
-            "component",
-            "degree",
-            f"if(willing AND ({drawn} OR vertex = luckiest), target, community) AS community",
-            f"lot * {_MULTIPLIER} % {_LOTS} AS lot",
-            "failures",
-            "new_quality AS last_quality",
+class _Level:
+    """The rounds of `move_with_joins`. ``labels`` has a row per vertex, with its standing."""
+
+    def __init__(self, join_arcs: _Join, labels: DataFrame, total_degree: int):
+        self.labels, self._join_arcs, self._total_degree = labels, join_arcs, total_degree
+        self._sweeps = Generations(labels.sparkSession)
+        self._updates = Generations(labels.sparkSession)
+
+    def play_round(self, is_full: bool) -> bool:
+        """Plays a round of all vertices or of the frontier. Returns whether any vertex moved."""
+        examined = self.labels
+        if not is_full:
+            reached = self._join_arcs(self.labels.where("has_moved").select("vertex"))
+            examined = examined.join(reached.selectExpr("neighbour AS vertex").distinct(), "vertex")
+        self.labels, any_willing = self.labels.withColumn("has_moved", F.lit(False)), False
+        while True:
+            with self._sweeps.next():
+                examined, measured = stage_measured(
+                    self._wavering(examined), n_willing="count_if(willing)", n_arcs="sum(n_arcs)"
+                )
+            if not measured["n_willing"]:
+                return any_willing
+            any_willing = True
+            with self._updates.next():
+                if _fit_tasks(examined, measured["n_arcs"]):
+                    self._apply(stage(self._end_round_in_tasks(examined, measured["n_arcs"])))
+                    return True
+                self._apply(_drawn_moves(examined))
+
+    def _ties(self, examined: DataFrame) -> DataFrame:
+        """``chooser, own_degree, weight`` for the examined vertices' arcs, with the far labels."""
+        arcs = self._join_arcs(examined.select("vertex", "degree")).selectExpr(
+            "vertex AS chooser", "degree AS own_degree", "weight", "neighbour AS vertex"
+        )
+        if fits_broadcast(self.labels):
+            return arcs.join(F.broadcast(self.labels), "vertex")
+        hubs = hot_keys(self.labels.selectExpr("vertex", "n_arcs AS _load"), "vertex")
+        return salted_join(arcs, self.labels, "vertex", hubs)
+
+    def _wavering(self, examined: DataFrame) -> DataFrame:
+        """The labels of those that waver, with ``willing``, ``waits`` and their ``target``."""
+        choice = "struct(is_own, -pull AS resistance, community, volume, pull, others)"
+        choices = (
+            self._ties(examined)
+            .groupBy("chooser", "own_degree", "community", "volume")
+            .agg(F.expr("bool_or(vertex = chooser) AS is_own"), F.expr("sum(weight) AS tie"))
+            .selectExpr("*", "volume - if(is_own, own_degree, 0) AS others")
+            .selectExpr("*", f"tie * {self._total_degree}D - double(own_degree) * others AS pull")
+            .groupBy(F.expr("chooser AS vertex"))
+            .agg(F.expr(f"min({choice}) AS rival"), F.expr(f"max({choice}) AS own"))
+            .selectExpr("*", "rival.is_own OR rival.pull < 0 AS leaves")
+            .selectExpr("*", "if(leaves, 0, rival.pull) AS lure")
+            .where(f"lure > {_WAVERING}D * own.pull")
+        )
+        alone = "struct(struct(n_moves + 1 AS generation, vertex AS founder) community, 0L volume)"
+        is_older = "int(rival.community < own.community)"
+        return self.labels.join(choices, "vertex").selectExpr(
+            *self.labels.columns,
+            "lure > own.pull AS willing",
+            f"if(leaves, {alone}, struct(rival.community, rival.volume)) AS target",
+            # Two lone vertices that choose each other would only swap, so the heavier tends to wait.
+            f"own.others = 0 AND rival.others + {is_older} <= degree AS waits",
+        )
+
+    def _end_round_in_tasks(self, wavering: DataFrame, n_arcs: int) -> DataFrame:
+        n_blocks = block_count(wavering.sparkSession, n_arcs, TASK_ARCS)
+        ties = self._ties(wavering).selectExpr("*", f"pmod(hash(component), {n_blocks}) AS block")
+        return map_blocks(ties, partial(_end_round, self._total_degree), _CHANGES)
+
+    def _apply(self, changes: DataFrame) -> None:
+        """Takes `_CHANGES`, whose ``volume`` is what the community had before all of them."""
+        new = self.labels.join(changes.selectExpr("vertex", "struct(*) AS new"), "vertex", "left")
+        differences = (
+            new.where("new.community != community")
+            .selectExpr("stack(2, community, -degree, new.community, degree) AS (community, change)")
+            .groupBy("community")
+            .agg(F.expr("sum(change) AS change"))
         )
+        updated = new.selectExpr(
+            *("vertex", "component", "degree", "n_arcs"),
+            *(f"coalesce(new.{name}, {name}) AS {name}" for name in changes.columns[1:]),
+            "has_moved OR coalesce(new.n_moves > n_moves, false) AS has_moved",
+        )
+        if fits_broadcast(changes):
+            updated = updated.join(F.broadcast(differences), "community", "left")
+        else:
+            updated = lookup_join(stage(updated), "left", community=stage(differences))
+        raised = updated.withColumn("volume", F.expr("volume + coalesce(change, 0)"))
+        self.labels = stage(raised.select(self.labels.columns))
+
+
+def _fit_tasks(wavering: DataFrame, n_arcs: int) -> bool:
+    loads = wavering.groupBy("component").agg(F.expr("sum(n_arcs) AS n_arcs"))
+    return n_arcs <= TASK_ARCS or loads.where(f"n_arcs > {TASK_ARCS}").isEmpty()
+
+
+def _drawn_moves(wavering: DataFrame) -> DataFrame:
+    share = f"{_FIRST_SHARE} DIV ((1 + int(waits)) * (1 + n_moves DIV {_PATIENCE}))"
+    drawn = wavering.where("willing").selectExpr("*", f"lot < {share} AS moves")
+    return drawn.selectExpr(
+        "vertex",
+        *(f"if(moves, target.{name}, {name}) AS {name}" for name in ("community", "volume")),
+        f"lot * {_MULTIPLIER} % {_LOTS} AS lot",
+        "n_moves + int(moves) AS n_moves",
     )
+
+
+def _end_round(total_degree: int, ties: pa.Table) -> list[pa.Table]:
+    """The `_CHANGES` of the remaining sweeps, in which all but the choosers stay where they are."""
+    generation, founder = (pc.struct_field(ties["community"], n).to_numpy() for n in range(2))
+    named = np.stack([ties["chooser"].to_numpy(), ties["vertex"].to_numpy(), founder])
+    ids, (tails, heads, founder) = np.unique(named, return_inverse=True)
+    seniority, examples, community = np.unique(generation * len(ids) + founder, True, True)
+    by_vertex = np.zeros((4, len(ids)), np.int64)
+    by_vertex[:, heads] = ties["degree"], community, ties["lot"], ties["n_moves"]
+    volume = ties["volume"].to_numpy()[examples]
+    standing = _Standing(*by_vertex, volume.copy(), seniority)
+    standing.play_round(tails, heads, ties["weight"].to_numpy(), total_degree)
+
+    choosers = tails[tails == heads]
+    chosen = standing.community[choosers]
+    generation, founder = np.divmod(standing.seniority[chosen], len(ids))
+    columns = {
+        "vertex": ids[choosers],
+        "community": pa.table({"generation": generation, "founder": ids[founder]}).to_struct_array(),
+        "volume": np.append(volume, 0).take(chosen, mode="clip"),
+        "lot": standing.lot[choosers],
+        "n_moves": standing.n_moves[choosers],
+    }
+    return [pa.table(columns)]
