@@ -1,4 +1,4 @@
-"""Central links and communities in the graph of users who rated the same movies."""
+"""Central links and communities among users who rated the same movies, and weak points of links."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmine.jobs.output import JobOutput, write_report
 from reelmine.operators.graph.betweenness import edge_betweenness
+from reelmine.operators.graph.biconnected import BlockCutTree
 from reelmine.operators.graph.components import Graph
 from reelmine.operators.graph.cuts import best_cut, with_levels
 from reelmine.operators.graph.louvain import louvain
 from reelmine.operators.graph.partitions import modularity
 from reelmine.operators.set_table import SetTable
+from reelmine.operators.sets import canonical_pairs
 from reelmine.operators.similarity.overlap import MIN_COMMON, cooccurrence_graph
 from reelmine.plans.concurrency import concurrently
 from reelmine.plans.staging import write_table
@@ -45,6 +47,16 @@ def betweenness(
     return JobOutput(stored)
 
 
+def weak_points(spark: SparkSession, links_path: str, output: str) -> JobOutput:
+    """Finds the movies, and under ``bridges`` the links, without which linked movies fall apart."""
+    graph = Graph.of(canonical_pairs(spark.read.parquet(links_path), "movie_a", "movie_b"))
+    tree = BlockCutTree.of(graph.edges)
+    bridges = tree.bridges().withColumnsRenamed({"a": "movie_a", "b": "movie_b"})
+    bridges.write.parquet(f"{output}/bridges")
+    movies = tree.cut_vertices().withColumnRenamed("vertex", "movie_id")
+    return JobOutput(write_table(movies, f"{output}/table"))
+
+
 def cut_communities(
     spark: SparkSession, ratings_path: str, output: str, min_common: int = MIN_COMMON
 ) -> JobOutput:

@@ -1,7 +1,12 @@
 """Edge betweenness by Brandes' algorithm (2001): search from a root, then pass credit back.
 
-A vertex gives each of its parents ``(1 + credit from below) * paths(parent) / paths(vertex)``.
+A vertex gives each of its parents ``(weight + credit from below) * paths(parent) / paths(vertex)``.
 Roots are independent, so they are what the work is divided by.
+
+A costly component is first taken apart into its blocks (Puzis et al., 2012). A path between two
+vertices crosses a block between the members that they are behind. So each block is searched on its
+own, with a member weighing as many targets and roots as it has behind it, and a bridge needs no
+search at all.
 """
 
 from __future__ import annotations
@@ -11,19 +16,22 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.hashing import sampling_priority
 from reelmine.functions.ratings import dot_product
 from reelmine.operators.graph import paths
+from reelmine.operators.graph.biconnected import BlockCutTree
 from reelmine.operators.graph.components import Graph, per_component
 from reelmine.operators.graph.paths import Search
 from reelmine.operators.sets import both_directions
 from reelmine.plans.ordering import running_totals, top_per_group
-from reelmine.plans.skew import parallelism, repeated_joins
+from reelmine.plans.skew import lookup_join, parallelism, repeated_joins
 from reelmine.plans.staging import Generations, scratch_scope, stage, stage_counted, stage_measured
 
+# A component with more roots times edges, or too large for a task, is taken apart into blocks.
+UNDIVIDED_WORK = 1_000_000_000
 # Roots times edges for one task. A component with more, or with more than one core's share of the
 # graph, is copied to several tasks, each of which takes some of its roots.
 TASK_WORK = 1_000_000
@@ -36,6 +44,9 @@ BATCH_WORK = 250_000
 ROW_ROOTS = 32
 JOIN_BATCH_WORK = 2_000_000
 
+_EDGE = ["a", "b", "n_vertices"]
+_STATE = ["vertex", "team", "component", "weight"]
+_SQUAD = "struct(component, team) AS squad"
 _Join = Callable[[DataFrame], DataFrame]
 
 
@@ -67,81 +78,122 @@ def sampled_betweenness(graph: Graph, roots_per_component: int = 100, seed: int
 
 def _credits(graph: Graph, roots: DataFrame | None, most_roots: str) -> DataFrame:
     """``a, b, n_vertices, credit`` for every edge; ``most_roots`` bounds a component's roots."""
+    is_costly = f"n_edges > least({paths.TASK_EDGES}, {UNDIVIDED_WORK} / greatest({most_roots}, 1))"
+    whole = paths.mark_roots(graph.edges.where(f"NOT {is_costly}"), roots).selectExpr(
+        *("component", "a", "b", "n_vertices", "n_edges", f"{most_roots} AS n_roots"),
+        *(f"1D AS weight_{end}" for end in "ab"),
+        *(f"double({end}_is_root) AS roots_{end}" for end in "ab"),
+    )
+    shares, costly = _credit_in_tasks(whole, graph.n_edges), graph.edges.where(is_costly)
+    surely_cheap = graph.largest <= min(paths.TASK_EDGES, UNDIVIDED_WORK / (graph.largest + 1))
+    if not (surely_cheap or costly.isEmpty()):
+        shares = shares.union(_credit_by_blocks(BlockCutTree.of(costly, roots), graph.n_edges))
+    return shares.groupBy(*_EDGE).agg(F.expr("sum(credit) AS credit"))
+
+
+def _credit_by_blocks(tree: BlockCutTree, n_edges: int) -> DataFrame:
+    is_large = f"n_edges > {paths.TASK_EDGES}"
+    edges, measured = stage_measured(
+        tree.weighted_edges().selectExpr(
+            *("block AS component", "a", "b", "n_vertices", "n_edges", "n_marked AS n_roots"),
+            *(f"double(end_{end}.n_behind) AS weight_{end}" for end in "ab"),
+            *(f"double(end_{end}.marked_behind) AS roots_{end}" for end in "ab"),
+            *(f"end_{end}.member AS member_{end}" for end in "ab"),
+        ),
+        n_large=f"count_if({is_large})",
+    )
+    bridges = edges.where("n_edges = 1")
+    shares = bridges.selectExpr(*_EDGE, "roots_a * weight_b + roots_b * weight_a AS credit").union(
+        _credit_in_tasks(edges.where(f"n_edges > 1 AND NOT {is_large}"), n_edges)
+    )
+    if not measured["n_large"]:
+        return shares
+    return shares.union(_credit_with_joins(edges.where(is_large), measured["n_large"]))
 
-    def in_tasks(edges: DataFrame) -> DataFrame:
-        cores = edges.sparkSession.sparkContext.defaultParallelism
-        wanted = f"n_edges * greatest({most_roots} / {TASK_WORK}, {cores / max(graph.n_edges, 1)}D)"
-        n_shards = f"least(ceil({wanted}), {most_roots}, {cores}, {MAX_COPIES})"
-        copies = (
-            paths.mark_roots(edges, roots)
-            .selectExpr("*", f"{n_shards} AS n_shards")
-            .selectExpr("*", "explode(sequence(0L, n_shards - 1)) AS shard")
-        )
-        schema = "a BIGINT, b BIGINT, n_vertices BIGINT, credit DOUBLE"
-        return per_component(copies, _credit_shard, schema, shard="shard")
-
-    def with_joins(edges: DataFrame) -> DataFrame:
-        credits = _credit_with_joins(edges, roots)
-        return edges.join(credits, ["a", "b"], "left").select("a", "b", "n_vertices", "credit")
 
-    shares = graph.solve(paths.TASK_EDGES, in_tasks, with_joins)
-    return shares.groupBy("a", "b", "n_vertices").agg(F.expr("coalesce(sum(credit), 0) AS credit"))
+def _credit_in_tasks(edges: DataFrame, n_all_edges: int) -> DataFrame:
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    wanted = f"n_edges * greatest(n_roots / {TASK_WORK}, {cores / max(n_all_edges, 1)}D)"
+    n_shards = f"least(ceil({wanted}), greatest(n_roots, 1), {cores}, {MAX_COPIES})"
+    copies = edges.selectExpr(
+        "*", f"{n_shards} AS n_shards", *(f"roots_{end} > 0 AS {end}_is_root" for end in "ab")
+    ).selectExpr("*", "explode(sequence(0L, n_shards - 1)) AS shard")
+    schema = "a BIGINT, b BIGINT, n_vertices BIGINT, credit DOUBLE"
+    return per_component(copies, _credit_shard, schema, shard="shard")
 
 
 def _credit_shard(edges: pa.Table) -> pa.Table:
     edges = edges.sort_by([("a", "ascending"), ("b", "ascending")])
     search = Search(edges)
+    as_target, as_root = np.empty((2, len(search.ids)))
+    for end in "ab":
+        places = np.searchsorted(search.ids, edges[end].to_numpy())
+        as_target[places], as_root[places] = edges[f"weight_{end}"], edges[f"roots_{end}"]
     roots = search.roots[edges["shard"][0].as_py() :: edges["n_shards"][0].as_py()]
     batch_size = max(1, BATCH_WORK // len(edges))
     credit = np.zeros(len(edges))
     for start in range(0, len(roots), batch_size):
         batch = roots[start : start + batch_size]
-        n_paths, below = np.zeros((2, len(batch) * len(search.ids)))
+        owed = np.outer(as_root[batch], as_target).ravel()
+        n_paths = np.zeros(len(owed))
         for parents, children, used in reversed(list(search.levels(batch, n_paths))):
-            shares = (1 + below[children]) * (n_paths[parents] / n_paths[children])
-            np.add.at(below, parents, shares)
+            shares = owed[children] * (n_paths[parents] / n_paths[children])
+            np.add.at(owed, parents, shares)
             np.add.at(credit, used, shares)
-    return edges.select(["a", "b", "n_vertices"]).append_column("credit", pa.array(credit))
+    return edges.select(_EDGE).append_column("credit", pa.array(credit))
 
 
-def _credit_with_joins(edges: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """``a, b, credit`` for components of any size.
+def _credit_with_joins(edges: DataFrame, n_edges: int) -> DataFrame:
+    """The credits in blocks of any size, whose members serve as the vertices.
 
-    A component's roots are cut into teams, and a ``vertex, team, values`` row has a value for each
-    root of the team. Teams go in batches, and only the latest totals outlast a batch.
+    A block's roots are cut into teams, and a `_STATE` row has one of its ``values`` for each root
+    of the team. Teams go in batches, and only the latest totals outlast a batch.
     """
     spark = edges.sparkSession
-    members = edges.selectExpr("component", "explode(array(a, b)) AS root").distinct()
-    members = stage(members if roots is None else members.join(roots, "root", "left_semi"))
+    arcs = edges.selectExpr(
+        "component",
+        """stack(2, member_a, member_b, weight_b, roots_b, member_b, member_a, weight_a, roots_a)
+           AS (vertex, neighbour, weight, roots)""",
+    )
+    roots = stage(arcs.where("roots > 0").drop("vertex").distinct())
     own_slot = f"slot -> double(slot = (n - 1) % {ROW_ROOTS})"
     starts, measured = stage_measured(
-        running_totals(members, "component", "root", n="1").selectExpr(
-            "root AS vertex",
+        running_totals(roots, "component", "neighbour", n="1").selectExpr(
+            *("neighbour AS vertex", "component", "weight", "roots"),
             f"(n - 1) DIV {ROW_ROOTS} AS team",
             f"transform(sequence(0, {ROW_ROOTS - 1}), {own_slot}) AS values",
         ),
         n_teams="coalesce(max(team) + 1, 0)",
     )
-    batch_teams = max(1, JOIN_BATCH_WORK * parallelism(spark) // edges.count())
-    total, totals = edges.selectExpr("a", "b", "0D AS credit"), Generations(spark)
-    arcs = both_directions(edges.select("a", "b")).toDF("vertex", "neighbour")
-    with repeated_joins(arcs, "vertex") as join_arcs:
+    teams = stage(starts.groupBy(F.expr(_SQUAD)).agg(_slot_sums("roots * ").alias("n_roots")))
+    batch_teams = max(1, JOIN_BATCH_WORK * parallelism(spark) // n_edges)
+    linked = edges.selectExpr(
+        *_EDGE, "least(member_a, member_b) AS low", "greatest(member_a, member_b) AS high"
+    )
+    total, totals = linked.selectExpr("low", "high", "0D AS credit"), Generations(spark)
+    with repeated_joins(arcs.drop("roots"), "vertex") as join_arcs:
         for first in range(0, measured["n_teams"], batch_teams):
             with scratch_scope(spark):
                 own = starts.where(f"team BETWEEN {first} AND {first + batch_teams - 1}")
-                shares = total.union(_pass_back(join_arcs, _search_levels(join_arcs, own)))
+                levels = _search_levels(join_arcs, own.select(*_STATE, "values"))
+                shares = total.union(_pass_back(join_arcs, levels, teams)).groupBy("low", "high")
                 with totals.next():
-                    total = stage(shares.groupBy("a", "b").agg(F.expr("sum(credit) AS credit")))
-    return total
+                    total = stage(shares.agg(F.expr("sum(credit) AS credit")))
+    return linked.join(total, ["low", "high"]).select(*_EDGE, "credit")
 
 
 def _to_neighbours(join_arcs: _Join, rows: DataFrame) -> DataFrame:
-    return join_arcs(rows).selectExpr("neighbour AS vertex", "team", "values")
+    stepped = join_arcs(rows.drop("component", "weight")).withColumn("vertex", F.col("neighbour"))
+    return stepped.select(*_STATE, "values")
+
+
+def _slot_sums(factor: str = "") -> Column:
+    sums = ", ".join(f"sum({factor}values[{slot}])" for slot in range(ROW_ROOTS))
+    return F.expr(f"array({sums})")
 
 
 def _summed(rows: DataFrame) -> DataFrame:
-    sums = ", ".join(f"sum(values[{slot}])" for slot in range(ROW_ROOTS))
-    return rows.groupBy("vertex", "team").agg(F.expr(f"array({sums}) AS sums"))
+    return rows.groupBy(*_STATE).agg(_slot_sums().alias("sums"))
 
 
 def _search_levels(join_arcs: _Join, starts: DataFrame) -> list[DataFrame]:
@@ -150,26 +202,26 @@ def _search_levels(join_arcs: _Join, starts: DataFrame) -> list[DataFrame]:
     while True:
         # In an undirected graph, a neighbour that is not new lies in one of the last two levels.
         visited = reduce(DataFrame.union, levels[-2:]).selectExpr(
-            "vertex", "team", "transform(values, n -> if(n > 0, double('-inf'), 0))"
+            *_STATE, "transform(values, n -> if(n > 0, double('-inf'), 0))"
         )
         frontier, n_rows = stage_counted(
             _summed(_to_neighbours(join_arcs, levels[-1]).union(visited))
             .where("array_max(sums) > 0")
-            .selectExpr("vertex", "team", "transform(sums, n -> greatest(n, 0)) AS values")
+            .selectExpr(*_STATE, "transform(sums, n -> greatest(n, 0)) AS values")
         )
         if not n_rows:
             return levels
         levels.append(frontier)
 
 
-def _pass_back(join_arcs: _Join, levels: list[DataFrame]) -> DataFrame:
-    """``a, b, credit`` rows. From the deepest level up, a vertex gets its credit per path."""
-    per_path = "(n, below) -> if(n > 0, 1 / n + coalesce(below, 0), 0)"
+def _pass_back(join_arcs: _Join, levels: list[DataFrame], teams: DataFrame) -> DataFrame:
+    """``low, high, credit`` rows. From the deepest level up, a vertex gets its credit per path."""
+    per_path = "(n, below) -> if(n > 0, weight / n + coalesce(below, 0), 0)"
     shares = [levels[-1].withColumn("values", F.expr(f"zip_with(values, array(0D), {per_path})"))]
     for level in reversed(levels[1:-1]):
         below = _summed(_to_neighbours(join_arcs, shares[0])).hint("shuffle_hash")
-        own = level.join(below, ["vertex", "team"], "left").selectExpr(
-            "vertex", "team", f"zip_with(values, coalesce(sums, array(0D)), {per_path}) AS values"
+        own = level.join(below, _STATE, "left").selectExpr(
+            *_STATE, f"zip_with(values, coalesce(sums, array(0D)), {per_path}) AS values"
         )
         shares.insert(0, stage(own))
 
@@ -177,10 +229,14 @@ def _pass_back(join_arcs: _Join, levels: list[DataFrame]) -> DataFrame:
         marked = (own.selectExpr("*", f"{depth} AS depth") for depth, own in enumerate(tables))
         return reduce(DataFrame.union, marked)
 
-    parents = by_depth(levels).toDF("neighbour", "team", "n_paths", "depth").hint("merge")
-    crossings = join_arcs(by_depth(shares)).join(parents, ["neighbour", "team", "depth"])
+    parents = lookup_join(by_depth(levels).selectExpr("*", _SQUAD), squad=teams).selectExpr(
+        "vertex AS neighbour", "team", "depth", "zip_with(values, n_roots, (x, y) -> x * y) AS flows"
+    )
+    crossings = join_arcs(by_depth(shares).drop("component", "weight")).join(
+        parents.hint("merge"), ["neighbour", "team", "depth"]
+    )
     return crossings.select(
         F.least("vertex", "neighbour"),
         F.greatest("vertex", "neighbour"),
-        dot_product("values", "n_paths", ROW_ROOTS),
+        dot_product("values", "flows", ROW_ROOTS),
     )

@@ -7,11 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmine.jobs import communities
 from reelmine.jobs.output import write_report
 from reelmine.operators.graph import betweenness, components, cuts, louvain, partitions, paths
+from reelmine.operators.graph.biconnected import BlockCutTree
 from reelmine.operators.graph.components import Graph
 from reelmine.operators.ratings import average_repeats
 from reelmine.operators.similarity.overlap import cooccurrence_graph
 from reelmine.plans.staging import scratch_path, stage, tidy, write_table
-from reelmine.queries.common import PAIRS_CTE, RATED_CTE, movie_sets, name_pair, user_sets
+from reelmine.queries.common import (
+    PAIRS_CTE,
+    RATED_CTE,
+    linked_movies,
+    movie_sets,
+    name_pair,
+    user_sets,
+)
 from reelmine.sources.readers import read_table, table_path
 from reelmine.sources.writers import format_communities, write_communities
 
@@ -176,6 +184,47 @@ reach(root, vertex) AS (
 SELECT vertex AS movie_id, min(root) AS component, count(*) AS size FROM reach GROUP BY ALL"""
 
 
+_LINK_ARCS_CTE = """WITH RECURSIVE arcs AS MATERIALIZED (
+    SELECT DISTINCT unnest([movie_a, movie_b]) AS vertex, unnest([movie_b, movie_a]) AS other
+    FROM movie_links WHERE movie_a != movie_b)"""
+
+
+@tidy
+def movie_link_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The editors' links that alone connect two groups of movies, with their exact betweenness."""
+    bridges = BlockCutTree.of(Graph.of(linked_movies(spark, data_dir)).edges).bridges()
+    return name_pair(bridges.selectExpr("*", "double(n_side_a) * n_side_b AS betweenness"), "movie")
+
+
+MOVIE_LINK_BRIDGES_SQL = f"""{_LINK_ARCS_CTE},
+reach(near, far, vertex) AS (
+    SELECT vertex, other, vertex FROM arcs
+    UNION
+    SELECT near, far, other FROM reach JOIN arcs USING (vertex)
+    WHERE vertex != near OR other != far),
+sides AS (SELECT near, far, count(*) AS n FROM reach GROUP BY ALL HAVING bool_and(vertex != far))
+SELECT x.near AS movie_a, x.far AS movie_b, x.n AS n_side_a, y.n AS n_side_b,
+       x.n::DOUBLE * y.n AS betweenness
+FROM sides x JOIN sides y ON x.near = y.far AND x.far = y.near WHERE x.near < x.far"""
+
+
+@tidy
+def movie_link_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies without which the editors' links fall apart, and how many others they cut off."""
+    links, output = table_path(data_dir, "movie_links"), scratch_path(spark, "weak-points")
+    return communities.weak_points(spark, links, output).rows
+
+
+MOVIE_LINK_CUT_POINTS_SQL = f"""{_LINK_ARCS_CTE},
+reach(removed, origin, vertex) AS (
+    SELECT vertex, other, other FROM arcs
+    UNION
+    SELECT removed, origin, other FROM reach JOIN arcs USING (vertex) WHERE other != removed),
+parts AS (SELECT DISTINCT removed, min(vertex), count(*) AS n FROM reach GROUP BY removed, origin)
+SELECT removed AS movie_id, count(*) AS n_parts, (sum(n) - max(n))::BIGINT AS n_cut_off
+FROM parts GROUP BY ALL HAVING count(*) > 1"""
+
+
 @tidy
 def graph_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the user graph thins and falls apart as a link needs more shared movies."""

@@ -3,9 +3,18 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from reelmine.operators.graph import betweenness, components, cuts, louvain, partitions, paths
+from reelmine.operators.graph import (
+    betweenness,
+    components,
+    cuts,
+    louvain,
+    moves,
+    partitions,
+    paths,
+)
 from reelmine.operators.graph.components import Graph
 from tests import brute_force
 from tests.helpers import EDGES, EXTREME_IDS, RATINGS, SIXTEEN_RATINGS, assert_rows, frame
@@ -204,6 +213,37 @@ def test_louvain_is_as_good_as_a_sequential_run_at_any_size(spark, request):
     assert_rows(louvain.louvain(reordered, "weight"), label.items())
 
 
+def test_a_level_ends_at_rest_though_most_sweeps_see_few_arcs(monkeypatch):
+    edges, n_arcs, sweep = planted_groups(5, 20, 15, 0.5, 0.01, first=0), [], moves._Standing._sweep
+
+    def counting(standing, tails, *others):
+        n_arcs.append(len(tails))
+        return sweep(standing, tails, *others)
+
+    monkeypatch.setattr(moves._Standing, "_sweep", counting)
+    lots, total = np.random.default_rng(0).integers(1, 2**31 - 1, 300), 2 * len(edges)
+    label = moves.move_in_task(*np.array(edges).T, np.ones(len(edges)), lots, total)
+    assert sum(n_arcs) < 0.5 * len(n_arcs) * n_arcs[0] and n_arcs[-1] == n_arcs[0]
+
+    volume = Counter(label[np.ravel(edges)])
+    for vertex, around in brute_force.neighbours(edges).items():
+        ties, own, degree = Counter(label[list(around)]), label[vertex], len(around)
+        stays = ties[own] * total - degree * (volume[own] - degree)
+        assert all(tie * total - degree * volume[other] <= stays for other, tie in ties.items())
+
+
+@pytest.mark.parametrize("task_arcs", [0, 1_000], ids=["by_joins_alone", "ended_in_tasks"])
+def test_both_ways_make_the_same_moves_and_found_the_same_communities(spark, monkeypatch, task_arcs):
+    # The spokes all rush to the hub, which is then so heavy that some do better alone.
+    edges = [*((0, n, 2) for n in range(1, 9)), *((n, n, 2) for n in range(1, 9))]
+    lots = spark.range(9).selectExpr(moves.first_lot("id", 0)).toArrow()[0].to_numpy()
+    expected = moves.move_in_task(*np.array(edges).T, lots, 64).tolist()
+    assert 2 < len(set(expected)) < 9
+    monkeypatch.setattr(moves, "TASK_ARCS", task_arcs)
+    given = frame(spark, edges, WEIGHTED).selectExpr("0L AS component", "*")
+    assert_rows(moves.move_with_joins(given, 64, 0), enumerate(expected))
+
+
 def test_louvain_ignores_row_order(spark):
     edges = planted_groups(4, 4, 7, 0.6, 0.1)
     first = louvain.louvain(Graph.of(frame(spark, edges, EDGES))).collect()
