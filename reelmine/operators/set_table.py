@@ -6,7 +6,7 @@ takes one shuffle of the raw rows; everything after that moves one row per set,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.plans.blocks import block_count, dense_codes, map_blocks, run_starts
+from reelmine.plans.skew import hot_keys, salted_join
 from reelmine.plans.staging import stage, stage_measured
 
 # A set with more rows than this is split into parts of about this size.
@@ -37,6 +38,8 @@ MASKS = tuple(f"mask_{word}" for word in range(4))
 # SQL for the most popular elements that the whole set of a part can have.
 POPULAR_BOUND = "if(is_split, size, n_popular)"
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 def overlap_bound(side: str, other: str) -> str:
     """SQL for the most that two sets can share, from columns named like ``size_x, mask_0_x``.
@@ -97,6 +100,10 @@ class SetTable:
         """The sets that have ``size`` elements or more."""
         return replace(self, parts=self.parts.where(f"size >= {size}"))
 
+    def only(self, wanted: DataFrame) -> SetTable:
+        """The sets that ``wanted`` lists by ``set_id``."""
+        return replace(self, parts=self.parts.join(wanted, "set_id", "left_semi"))
+
     def without(self, unwanted: DataFrame) -> SetTable:
         """A new stored table without the sets that ``unwanted`` lists by ``set_id``."""
         return replace(self, parts=stage(self.parts.join(unwanted, "set_id", "left_anti")))
@@ -121,36 +128,42 @@ class SetTable:
 
         ``size_y`` names the column with the size of ``y``. A pair's elements come in one row or
         more. Only ``x`` is ever read in full, so a pair with a huge set costs no more than its
-        small side. Values are passed on in ``elements_x, values_x, elements_y, values_y``. Both
-        joins read plain shuffles on both sides, which lets adaptive execution split hot keys.
+        small side. Values are passed on in ``elements_x, values_x, elements_y, values_y``. Unless
+        the table is small enough to broadcast, a set that is in very many pairs is salted.
         """
         arrays = [name for name in ("elements", "values") if name in self.parts.columns]
+        is_small = self.n_members <= MAX_BROADCAST_MEMBERS
+        pairs = pairs if is_small else stage(pairs)
+        census = pairs.sample(float(CENSUS_SHARE), seed=0)
 
         def side(name: str, *others: str) -> DataFrame:
             renamed = (f"{array} AS {array}_{name}" for array in arrays)
-            return self.as_join_side(self.parts.selectExpr(f"set_id AS {name}", *renamed, *others))
+            return self.parts.selectExpr(f"set_id AS {name}", *renamed, *others)
+
+        def joiner(view: DataFrame, key: str, sampled: DataFrame, how: str = "inner") -> _Step:
+            if is_small:
+                return lambda rows: rows.join(view, key, how)
+            loads = sampled.groupBy(key).agg(F.expr(f"count(*) / {CENSUS_SHARE}D AS _load"))
+            return lambda rows: salted_join(rows, view, key, hot_keys(loads, key), how)
 
         def in_pieces(rows: DataFrame, name: str, *kept: str) -> DataFrame:
-            """One piece per row if ``y`` is small, else one per element, with that as ``probe``."""
+            """One piece per row if ``y`` is small, else one per element, named by a hash."""
             probes = f"if({size_y} > {COPIED_UP_TO}, elements_{name}, NULL)"
             piece = "if(place IS NULL, {0}, array({0}[place])) AS {0}"
             pieces = (piece.format(f"{array}_{name}") for array in arrays)
             return rows.selectExpr("*", f"posexplode_outer({probes}) AS (place, probe)").selectExpr(
-                *kept, f"probe AS probe_{name}", *pieces
+                *kept, "xxhash64(y, probe) AS piece", *pieces
             )
 
-        with_x = pairs.join(side("x"), "x")
+        add_x = joiner(side("x"), "x", census)
         if self.largest <= COPIED_UP_TO:
-            with_both = with_x.join(side("y"), "y")
-        else:
-            holders = in_pieces(side("y", f"size AS {size_y}"), "y", "y AS holder")
-            with_both = (
-                in_pieces(with_x, "x", *pairs.columns)
-                .join(holders, F.expr("y = holder AND probe_x <=> probe_y"), "left")
-                .drop("holder", "probe_x", "probe_y")
-            )
-        shared = "coalesce(array_intersect(elements_y, elements_x), array()) AS shared"
-        return with_both.selectExpr("*", shared)
+            with_both = joiner(side("y"), "y", census)(add_x(pairs))
+            return with_both.selectExpr("*", "array_intersect(elements_y, elements_x) AS shared")
+        holders = in_pieces(side("y", f"size AS {size_y}"), "y", "y AS holder")
+        asked, sampled = (in_pieces(add_x(own), "x", *pairs.columns) for own in (pairs, census))
+        shared = "if(holder = y, array_intersect(elements_y, elements_x), array()) AS shared"
+        with_both = joiner(holders, "piece", sampled, "left")(asked)
+        return with_both.selectExpr("*", shared).drop("holder", "piece")
 
     def count_shared(self, pairs: DataFrame, size_y: str = "size_y") -> DataFrame:
         """Like `intersect`, but adds just ``n_shared`` to each of the distinct ``pairs``."""

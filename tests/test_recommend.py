@@ -9,6 +9,7 @@ import pytest
 from reelmine.operators.ratings import HoldOut
 from reelmine.operators.recommend import (
     als,
+    alternation,
     evaluation,
     item_based,
     ranking,
@@ -16,6 +17,7 @@ from reelmine.operators.recommend import (
     user_based,
 )
 from reelmine.operators.recommend.top_movies import recommend_top_movies, score_within
+from reelmine.plans.skew import tiled_join
 from reelmine.plans.staging import stage
 from tests import brute_force
 from tests.helpers import (
@@ -83,6 +85,34 @@ def test_user_based_predictions(spark, training, any_size):
     assert_rows(user_based.predict_user_based(training, frame(spark, ASKED, PAIRS)), expected)
 
 
+def test_askers_meet_only_the_raters_of_a_hit_with_whom_they_share_movies(spark, monkeypatch):
+    n_joined, n_correlated, correlate = [], [], user_based._correlate
+
+    def counting_join(left, right, *keys):
+        n_joined.append(left.join(right, list(keys)).count())
+        return tiled_join(left, right, *keys)
+
+    def counting_pairs(pairs, users):
+        n_correlated.append(pairs.count())
+        return correlate(pairs, users)
+
+    monkeypatch.setattr(user_based, "tiled_join", counting_join)
+    monkeypatch.setattr(user_based, "_correlate", counting_pairs)
+    for n in (300, 600):
+        # Everybody rated movie 0. Asker -u shares two niche movies with rater u of hits 1 and 2.
+        rows = [
+            (user, movie, stars)
+            for u in range(1, n + 1)
+            for user in (u, -u)
+            for movie, stars in {0: 2.0, 10 * u: 1.0, 10 * u + 1: 3.0}.items()
+        ]
+        asked = [(-u, hit) for u in range(1, n + 1) for hit in (1, 2)]
+        training = frame(spark, rows + [(-user, hit, 4.0) for user, hit in asked], RATINGS)
+        predicted = user_based.predict_user_based(training, frame(spark, asked, PAIRS))
+        assert_rows(predicted, [(*pair, 3.5) for pair in asked])
+    assert n_joined == [4 * 300, 4 * 600] and n_correlated == [300, 600]
+
+
 @pytest.mark.parametrize("fallback", [0.0, "user_mean"])
 def test_item_based_predictions(spark, training, weights, any_size, fallback):
     expected = []
@@ -223,6 +253,31 @@ def test_one_seed_gives_one_model_at_any_size(planted, request):
         assert np.allclose(vectors["user", user], brute_force.ridge(movies, rated.values(), 0.05))
 
 
+def test_grids_grow_in_both_directions():
+    block = alternation.BLOCK_RATINGS
+    grids = alternation.plan_grids({0: 900 * block, 1: 40 * block, 3: block, 9: 7 * block})
+    assert grids == {1: alternation.Grid(0, 4, 10), 9: alternation.Grid(40, 7, 1)}
+
+
+def test_a_vector_goes_once_to_all_hits_and_few_packets_are_stored(spark, monkeypatch):
+    rows = [(user, hit, 1.0 + (user * hit) % 4) for user in range(200) for hit in range(6)]
+    training, settings = stage(frame(spark, rows, RATINGS)), als.Settings(2, 3)
+    unsplit, stored = als.fit(training, settings).vectors.collect(), []
+
+    def counting(df):
+        stored.append(df.columns)
+        return stage(df)
+
+    monkeypatch.setattr(alternation, "BLOCK_RATINGS", 100)
+    monkeypatch.setattr(alternation, "PART_RATINGS", 20)
+    with alternation.laid_out(training) as sides:
+        received = [np.frombuffer(block.others, np.int64) for block in sides[0].blocks.collect()]
+        assert len(received) == 12 and sorted(np.concatenate(received)) == list(range(200))
+        monkeypatch.setattr(alternation, "stage", counting)
+        assert_rows(alternation.alternate(sides, settings), unsplit)
+    assert stored.count(["block", "ids", "values"]) == 2
+
+
 def test_folding_in_solves_only_users_with_new_ratings(spark, any_size):
     movies = {10: [1.0, 0.5], 20: [0.2, 2.0], 30: [1.5, 1.0]}
     vectors = [("user", 1, [1.0, 1.0]), ("user", 2, [2.0, 2.0])]
