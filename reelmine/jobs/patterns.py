@@ -1,16 +1,19 @@
-"""Frequent itemsets and similar movies."""
+"""Frequent itemsets, the rules among them, and similar movies."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from reelmine.functions.text import itemset_text
 from reelmine.jobs.output import JobOutput
+from reelmine.operators.itemsets.analysis import association_rules
 from reelmine.operators.itemsets.mining import frequent_itemsets
+from reelmine.operators.itemsets.rules import implied_items
 from reelmine.operators.itemsets.support import items_and_basket_count, support_for_share
 from reelmine.operators.set_table import SetTable
 from reelmine.operators.similarity.minhash import similar_sets
 from reelmine.operators.similarity.overlap import jaccard_pairs
-from reelmine.plans.staging import write_table
+from reelmine.plans.staging import stage, write_table
 from reelmine.sources.readers import read_interactions
 from reelmine.sources.writers import write_itemsets, write_scored_pairs, write_sorted_csv
 
@@ -45,6 +48,27 @@ def frequent_sets(
     return JobOutput(itemsets)
 
 
+def rule_recommendations(
+    spark: SparkSession,
+    ratings_path: str,
+    output: str,
+    support: int = 20,
+    min_share: float = 0.005,
+    min_confidence: float = 0.5,
+) -> JobOutput:
+    """Saves association ``rules``, and gives each user the unseen movies that their ratings imply.
+
+    A recommendation comes with the confidence and the antecedent of the best rule for it.
+    """
+    ratings = read_interactions(spark, ratings_path, with_rating=False)
+    movies, n_users = items_and_basket_count(ratings, *CASES[1])
+    itemsets = stage(frequent_itemsets(movies, support_for_share(n_users, min_share, support)))
+    rules = write_table(association_rules(itemsets, n_users, min_confidence), f"{output}/rules")
+    implied = implied_items(movies, rules).toDF("user_id", "movie_id", "confidence", "antecedent")
+    explained = implied.withColumn("antecedent", itemset_text("antecedent"))
+    return JobOutput(write_table(explained, f"{output}/table"))
+
+
 def similar_movies(
     spark: SparkSession,
     ratings_path: str,

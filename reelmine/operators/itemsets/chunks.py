@@ -2,32 +2,41 @@
 
 Baskets are hashed into chunks of bounded size. Within a chunk each item becomes a bitset over
 the baskets, so the support of a set is a few ANDs and a bit count however popular its items are.
+Sets that begin alike share those ANDs, through a `PrefixTrie`.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 from itertools import groupby
-from operator import and_, itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from reelmine.operators.itemsets.search import in_batches
-from reelmine.plans.blocks import block_count, by_block, map_blocks
+from reelmine.operators.itemsets.trie import PrefixTrie, Slab
+from reelmine.plans.blocks import (
+    as_lists,
+    block_count,
+    by_block,
+    map_blocks,
+    run_starts,
+    sorted_groups,
+)
 from reelmine.plans.skew import tiled_join
 from reelmine.plans.staging import stage
 
 # Basket members and candidate sets that one task holds at a time.
 CHUNK_ROWS = 500_000
 CHUNK_CANDIDATES = 100_000
+# A chunk is scanned in slabs of this many baskets, which bounds the bitmap of a node of the trie.
+SLAB_BASKETS = 4_096
+
+Scan = Callable[[pa.RecordBatch, Iterator[Slab]], Iterator[pa.RecordBatch]]
 
 
 def item_bitsets(rows: pa.Table) -> dict[Any, int]:
@@ -48,68 +57,96 @@ def chunk_of_basket(n_chunks: int) -> str:
     return f"pmod(hash(basket), {n_chunks})"
 
 
-def _pack_chunk(rows: pa.Table) -> list[pa.Table]:
-    bitsets = item_bitsets(rows)
-    columns = {
-        "chunk": pa.repeat(rows["block"][0], len(bitsets)),
-        "item": pa.array(bitsets.keys(), rows["item"].type),
-        "baskets": [own.to_bytes((own.bit_length() + 7) // 8) for own in bitsets.values()],
-    }
-    return [pa.table(columns)]
-
-
-def _count_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Each block brings its candidates first, and then its chunks, one at a time."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for _, block in groupby(rows, itemgetter("block")):
-        parts = (own for _, own in groupby(block, itemgetter("chunk")))
-        candidates = [row | {"support": 0} for row in next(parts)]
-        for chunk in parts:
-            bitsets = {row["item"]: int.from_bytes(row["baskets"]) for row in chunk}
-            for row in candidates:
-                holders = reduce(and_, (bitsets.get(item, 0) for item in row["items"]))
-                row["support"] += holders.bit_count()
-        yield from candidates
-
-
-def count_in_chunks(
-    baskets: DataFrame, n_rows: int, candidates: DataFrame, n_candidates: int
+def _pack_chunk(rows: pa.Table) -> Iterator[pa.Table]:
+    """For each slab: a row per item with its ``bitmap``, and one with just the ``basket_ids``."""
+    basket_ids, baskets = np.unique(rows["basket"].to_numpy(), return_inverse=True)
+    basket_ids, order = pa.array(basket_ids, rows["basket"].type), np.argsort(baskets)
+    items = rows["item"].combine_chunks().dictionary_encode()
+    for slab, own in enumerate(np.split(order, run_starts(baskets[order] // SLAB_BASKETS)[1:])):
+        present, places = np.unique(items.indices.to_numpy()[own], return_inverse=True)
+        bits, ids = baskets[own] % SLAB_BASKETS, basket_ids.slice(slab * SLAB_BASKETS, SLAB_BASKETS)
+        bitmaps = np.zeros((len(present), math.ceil(len(ids) / 64)), np.int64)
+        np.bitwise_or.at(bitmaps, (places, bits >> 6), 1 << (bits & 63))
+        parts = (
+            pa.table({"item": items.dictionary.take(present), "bitmap": as_lists(bitmaps)}),
+            pa.table({"basket_ids": pa.ListArray.from_arrays([0, len(ids)], ids)}),
+        )
+        packed = pa.concat_tables(parts, promote_options="default")
+        name = rows["block"][0].as_py() << 32 | slab
+        yield packed.append_column("slab", pa.repeat(name, len(packed))).combine_chunks()
+
+
+def _unpack_slab(rows: pa.RecordBatch) -> Slab:
+    items, words = rows["item"].drop_null(), rows["bitmap"].flatten().to_numpy().view(np.uint64)
+    bitmaps = words.reshape(len(items), len(words) // max(len(items), 1))
+    return Slab(items, bitmaps, rows["basket_ids"].flatten())
+
+
+def scan_chunks(
+    baskets: DataFrame,
+    n_rows: int,
+    candidates: DataFrame,
+    n_candidates: int,
+    scan: Scan,
+    schema: StructType | str,
+    with_ids: bool = False,
 ) -> DataFrame:
-    """Adds ``support`` to distinct candidate rows that have ``items``, all of them common.
+    """Calls ``scan`` with batches of candidates and slabs, so that each meets every basket once.
 
     A task keeps a batch of candidates and streams a stripe of the chunks past it. So candidates are
-    copied only until every core has work, however many chunks there are, and a batch is sent just
-    the bitsets of its own items. ``n_rows`` and ``n_candidates`` bound the sizes of the inputs.
+    copied only until every core has work, however many chunks there are. A batch is sent just the
+    bitmaps of its ``items``, and of its ``consequent`` if there is such a column. ``n_rows`` and
+    ``n_candidates`` bound the sizes of the inputs.
     """
-    spark, item_type = baskets.sparkSession, dict(baskets.dtypes)["item"]
+    spark, types = baskets.sparkSession, dict(baskets.dtypes)
     n_chunks = block_count(spark, n_rows, CHUNK_ROWS)
     n_batches = max(math.ceil(n_candidates / CHUNK_CANDIDATES), 1)
     n_stripes = math.ceil(spark.sparkContext.defaultParallelism / n_batches)
-    bitsets = map_blocks(
+    slabs = map_blocks(
         baskets.selectExpr("*", f"{chunk_of_basket(n_chunks)} AS block"),
         _pack_chunk,
-        f"chunk INT, item {item_type}, baskets BINARY",
-    )
+        "item {item}, bitmap ARRAY<BIGINT>, basket_ids ARRAY<{basket}>, slab BIGINT".format(**types),
+    ).where(F.col("item").isNotNull() | F.lit(with_ids))
     if n_batches == 1:
-        batched, bitsets = (own.withColumn("batch", F.lit(0)) for own in (candidates, bitsets))
+        batched, slabs = (own.withColumn("batch", F.lit(0)) for own in (candidates, slabs))
     else:
-        # Candidates that are neighbours in order have items in common.
+        # Candidates that are neighbours in order have items, and prefixes, in common.
         ordered = candidates.repartitionByRange(n_batches, "items")
-        batched = stage(ordered.withColumn("batch", F.spark_partition_id()))
-        needed = stage(batched.selectExpr("batch", "explode(items) AS item").distinct())
-        bitsets = tiled_join(stage(bitsets), needed, "item")
-
-    first = f"batch * {n_stripes}"
+        batched, slabs = stage(ordered.withColumn("batch", F.spark_partition_id())), stage(slabs)
+        named = "array_append(items, consequent)" if "consequent" in batched.columns else "items"
+        needed = stage(batched.selectExpr("batch", f"explode({named}) AS item").distinct())
+        for_all = f"explode(sequence(0, {n_batches - 1})) AS batch"
+        ids = slabs.where("item IS NULL").selectExpr("*", for_all)
+        slabs = tiled_join(slabs, needed, "item").unionByName(ids)
+
+    first, columns = f"batch * {n_stripes}", candidates.columns
     streams = batched.selectExpr(
-        *candidates.columns, f"explode(sequence({first}, {first} + {n_stripes - 1})) AS block"
+        *columns, f"explode(sequence({first}, {first} + {n_stripes - 1})) AS block", "-1L AS slab"
     ).unionByName(
-        bitsets.selectExpr("*", f"{first} + chunk % {n_stripes} AS block"), allowMissingColumns=True
+        slabs.selectExpr("*", f"int({first} + (slab >> 32) % {n_stripes}) AS block"),
+        allowMissingColumns=True,
     )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = sorted_groups(batches, "block", "slab")
+        for _, block in groupby(groups, lambda rows: rows["block"][0].as_py()):
+            yield from scan(next(block).select(columns), map(_unpack_slab, block))
+
+    return by_block(streams).sortWithinPartitions("block", "slab").mapInArrow(run, schema)
+
+
+def _count(candidates: pa.RecordBatch, slabs: Iterator[Slab]) -> Iterator[pa.RecordBatch]:
+    trie, supports = PrefixTrie(candidates["items"]), np.zeros(len(candidates), np.int64)
+    for slab in slabs:
+        for held, bitmaps in trie.holders(slab):
+            supports[held] += np.bitwise_count(bitmaps).sum(1, np.int64)
+    yield candidates.append_column("support", pa.array(supports))
+
+
+def count_in_chunks(
+    baskets: DataFrame, n_rows: int, candidates: DataFrame, n_candidates: int
+) -> DataFrame:
+    """Adds ``support`` to distinct candidate rows that have ``items``, all of them common."""
     schema = StructType([*candidates.schema.toNullable(), StructField("support", LongType())])
-    arrow_schema = to_arrow_schema(schema)
-    counts = (
-        by_block(streams)
-        .sortWithinPartitions("block", "chunk")
-        .mapInArrow(lambda some: in_batches(_count_streams(some), arrow_schema), schema)
-    )
+    counts = scan_chunks(baskets, n_rows, candidates, n_candidates, _count, schema)
     return counts.groupBy(*candidates.columns).agg(F.expr("sum(support) AS support"))

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,20 @@ def map_blocks(
     return by_block(df).groupBy("block").applyInArrow(run, schema)
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """Each run of rows that agree in some non-null integer columns, as one batch."""
+
+    def pieces() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = np.column_stack([batch[key].to_numpy() for key in keys])
+            changes = 1 + np.flatnonzero((values[1:] != values[:-1]).any(1))
+            for start, end in pairwise([0, *changes, len(batch)]):
+                yield values[start].tolist(), batch[start:end]
+
+    for _, own in groupby(pieces(), itemgetter(0)):
+        yield from pa.Table.from_batches(map(itemgetter(1), own)).combine_chunks().to_batches()
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of equally long, non-empty lists as the rows of a matrix."""
     if isinstance(lists, pa.ChunkedArray):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.functions.text import itemset_text
-from reelmine.jobs.patterns import frequent_sets
+from reelmine.jobs.patterns import frequent_sets, rule_recommendations
 from reelmine.operators.itemsets import analysis, mining, support
 from reelmine.operators.posts import flatten_posts
 from reelmine.operators.set_table import SetTable
@@ -204,6 +204,25 @@ JOIN frequent USING (items) JOIN shares USING (consequent)
 WHERE confidence >= 0.5"""
 
 
+@tidy
+def rule_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unseen movies that `movie_association_rules` imply for each user, and by which rule."""
+    ratings, output = table_path(data_dir, "ratings"), scratch_path(spark, "rule-recommendations")
+    return rule_recommendations(spark, ratings, output, MIN_SUPPORT, MIN_SHARE, 0.5).rows
+
+
+RULE_BASED_RECOMMENDATIONS_SQL = f"""{FREQUENT_MOVIE_SETS_CTE},
+wholes AS (
+    SELECT items AS whole, unnest(items) AS consequent, len(baskets) AS support FROM frequent),
+holders AS (
+    SELECT items, consequent AS item, support / len(baskets) AS confidence, unnest(baskets) AS basket
+    FROM (SELECT *, [item FOR item IN whole IF item <> consequent] AS items FROM wholes)
+    JOIN frequent USING (items) WHERE 2 * support >= len(baskets))
+SELECT basket AS user_id, item AS movie_id, confidence, {_ITEMSET_TEXT} AS antecedent
+FROM holders ANTI JOIN members USING (basket, item)
+QUALIFY rank() OVER (PARTITION BY basket, item ORDER BY confidence DESC, len(items), items) = 1"""
+
+
 @tidy
 def maximal_user_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups in `frequent_user_sets` that lie in no larger one, with the movies they share."""

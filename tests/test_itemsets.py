@@ -2,10 +2,14 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelmine.operators.itemsets import analysis, chunks, mining, support
+from reelmine.operators.itemsets.rules import implied_items
 from reelmine.operators.itemsets.search import Goal, depth_first
+from reelmine.operators.itemsets.trie import PrefixTrie, Slab
 from reelmine.operators.set_table import SetTable
 from reelmine.plans.blocks import by_block
 from reelmine.plans.staging import stage
@@ -91,6 +95,28 @@ def test_support_of_given_sets(spark, baskets):
     assert_rows(counted, [(n, len(items), len(holders(items))) for n, items in wanted.items()])
 
 
+def test_sets_that_begin_alike_share_their_intersections():
+    sets = ["abc", "abd", "ab", "abc", "az", "cd", "cda", "d"]
+    trie = PrefixTrie(pa.array(map(list, sets), pa.list_(pa.string())))
+    assert trie.n_nodes == len({own[:n] for own in sets for n in range(1, 4)})
+    slab = Slab(pa.array("dcba"), np.array([[1, 0], [2, 4], [7, 6], [3, 5]], np.uint64))
+    found = {n: own.tolist() for held in trie.holders(slab) for n, own in zip(*held)}
+    assert found == {0: [2, 4], 1: [1, 0], 2: [3, 4], 3: [2, 4], 7: [1, 0]}
+
+
+def test_each_missing_item_comes_with_its_best_rule(spark, baskets):
+    rng = random.Random(4)
+    rules = [(own, item, rng.choice([0.5, 0.75])) for own in FREQUENT for item in (-1, 3, 555)]
+    rules = [rule for rule in rules[::2] if rule[1] not in rule[0]] + [((555,), 0, 1.0)]
+    best = {}
+    for own, item, confidence in sorted(rules, key=lambda rule: (-rule[2], len(rule[0]), rule[0])):
+        for name in set(holders(own)) - set(holders([item])):
+            best.setdefault((name, item), (confidence, own))
+    given = frame(spark, rules, "antecedent ARRAY<BIGINT>, consequent BIGINT, confidence DOUBLE")
+    assert_rows(implied_items(baskets, given), [(*key, *rule) for key, rule in best.items()])
+    assert_rows(implied_items(baskets, given.limit(0)), [])
+
+
 def test_candidates_are_not_copied_to_every_chunk(spark, itemsets, monkeypatch):
     n_copies = []
 
