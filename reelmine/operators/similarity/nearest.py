@@ -1,9 +1,14 @@
-"""Each set's nearest neighbours by Jaccard similarity, exactly and without pairing all sets."""
+"""Each set's nearest neighbours by Jaccard similarity, exactly and without pairing all sets.
+
+The ``k``-th best neighbour known so far is a set's *bar*. Cheap offers set the first bars. The sets
+that share a rare element, and the smallest holders of each popular one, then raise them. Last, a set
+walks on through the holders of its popular elements, by ascending size, and stops where a holder is
+too large to reach its bar.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -12,14 +17,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.operators.set_table import SetTable
+from reelmine.operators.set_table import MASKS, POPULAR_BOUND, SetTable, overlap_bound
 from reelmine.operators.sets import both_directions
 from reelmine.operators.similarity.copies import Copies
-from reelmine.operators.similarity.overlap import overlapping_pairs
+from reelmine.operators.similarity.overlap import qualifying
+from reelmine.operators.similarity.pairing import BAR, Requirement, meetings
 from reelmine.plans.blocks import block_count, dense_codes, map_blocks
-from reelmine.plans.ordering import top_per_group
-from reelmine.plans.skew import lookup_join
-from reelmine.plans.staging import stage
+from reelmine.plans.ordering import running_totals, top_per_group
+from reelmine.plans.skew import lookup_join, tiled_join
+from reelmine.plans.staging import stage, stage_counted
+
+# A list of holders is cut into slices of 1, 2, 4 ... sets. This many serve to raise the bars.
+FIRST_SLICES = 4
+
+# The offers cover all neighbours with a single common element.
+_TWO_SHARED = Requirement.of_overlap(2)
+_DESCRIBED = ("set_id", "size", "popular", *MASKS)
 
 
 def nearest_sets(table: SetTable, k: int = 5) -> DataFrame:
@@ -42,37 +55,107 @@ def nearest_sets(table: SetTable, k: int = 5) -> DataFrame:
 
 def _search(table: SetTable, k: int) -> DataFrame:
     offered = stage(_smallest_neighbours(table, k))
-    sharing_more = both_directions(_contenders(table, offered, k).drop("n_common"))
-    if table.has_split_sets:
-        offered = offered.groupBy("a", "b").agg(F.expr("max(similarity) AS similarity"))
-    # A pair can come from both sources with different scores, so twice k places are kept at first.
-    place = "dense_rank() OVER (PARTITION BY a ORDER BY similarity DESC, b)"
-    candidates = (
-        offered.drop("n_shareable")
-        .union(sharing_more)
-        .selectExpr("*", f"{place} AS place")
-        .where(f"place <= {2 * k}")
-        .groupBy("a", "b")
-        .agg(F.expr("max(similarity) AS similarity"))
+    sets = stage(_with_first_bars(table.at_least(2), offered, k))
+    members = sets.selectExpr("*", "posexplode(elements) AS (place, element)")
+    rare = members.where("place >= n_popular").selectExpr(
+        *_DESCRIBED, *BAR, "element", "true AS as_x", "true AS counts"
     )
-    nearest = top_per_group(candidates, "a", "similarity DESC, b", k)
-    return nearest.select("a", "rank", "b", "similarity")
+    # A pair has to meet only under the rarest element that it shares, and ``most`` is all that it
+    # can share then.
+    most = "if(is_split, size, least(n_shareable, place + 1)) AS most"
+    popular = members.where("place < n_popular").selectExpr(*_DESCRIBED, *BAR, "element", most)
+    popular = popular.where("most >= 2")
 
+    heads = stage(top_per_group(popular, "element", "size, set_id", 2**FIRST_SLICES - 1))
+    met = meetings(rare, ["element"], table.n_members, _TWO_SHARED)
+    best = stage(_improved(offered, met.union(_visits(popular, heads, "element")), table, k))
 
-def _contenders(table: SetTable, offered: DataFrame, k: int) -> DataFrame:
-    """The pairs with two or more common elements that may match a set's ``k``-th best offer."""
+    raised = best.where(f"rank = {k}").selectExpr("a AS set_id", "similarity AS bar", "b AS bar_id")
+    barred = lookup_join(popular.drop(*BAR), "left", set_id=raised).fillna(0, "bar")
+    later, n_later = stage_counted(_visits(*_walks(barred, table.largest), "element", "slice"))
+    return _improved(best, later, table, k) if n_later else best
+
+
+def _with_first_bars(table: SetTable, offered: DataFrame, k: int) -> DataFrame:
     bars = offered.groupBy(F.col("a").alias("set_id")).agg(
         F.expr("max(n_shareable) AS n_counted"),
         F.expr(f"if(count(*) >= {k}, max(struct(-similarity AS lack, b)), NULL) AS last"),
     )
     # The offers to a set that is split were counted part by part, so it gets no bar.
-    with_bars = table.parts.join(bars, "set_id").selectExpr(
+    return table.parts.join(bars, "set_id").selectExpr(
         *table.parts.columns,
+        f"{POPULAR_BOUND} AS popular",
         "if(is_split, size, n_counted) AS n_shareable",
         "if(is_split, 0, coalesce(-last.lack, 0)) AS bar",
         "coalesce(last.b, set_id) AS bar_id",
     )
-    return overlapping_pairs(replace(table, parts=stage(with_bars)), 2)
+
+
+def _walks(entries: DataFrame, largest: int) -> tuple[DataFrame, DataFrame]:
+    """The entries once for each later ``slice`` that they have to visit, and once in their own.
+
+    A marker for where each entry stops is sorted in among the holders of its element, so counting
+    the holders before it gives the length of its walk.
+    """
+    limit = f"least(floor(try_divide(most, bar) + 1e-6D) + most - size, {largest}L)"
+    # Where holders of the last size would only tie with the bar, the walk ends at the bar's id.
+    mark = """struct(if(is_stop, limit + int(NOT ties), size) AS size,
+                     CASE WHEN NOT is_stop THEN set_id WHEN ties THEN bar_id END AS id, is_stop)"""
+    marks = (
+        entries.selectExpr("*", f"{limit} AS limit", "explode(array(false, true)) AS is_stop")
+        .where("NOT is_stop OR most / size >= bar")
+        .selectExpr("*", "try_divide(most, size + limit - most) = bar AS ties")
+        .selectExpr(*entries.columns, "is_stop", f"{mark} AS mark")
+    )
+    counted = running_totals(stage(marks), "element", "mark", n_holders="int(NOT is_stop)")
+    sliced = counted.selectExpr(*entries.columns, "is_stop", "length(bin(n_holders)) AS slice")
+    sliced = stage(sliced.where(f"slice > {FIRST_SLICES}"))
+    walked = F.explode(F.sequence(F.lit(FIRST_SLICES + 1), "slice"))
+    return sliced.where("is_stop").withColumn("slice", walked), sliced.where("NOT is_stop")
+
+
+def _visits(searchers: DataFrame, holders: DataFrame, *keys: str) -> DataFrame:
+    """`meetings` of no weight, for the holders that may reach the bar of a searcher."""
+
+    def side(entries: DataFrame, name: str, *others: str) -> DataFrame:
+        renamed = (f"{column} AS {column}_{name}" for column in (*_DESCRIBED, "most"))
+        return entries.selectExpr(*keys, *others, *renamed)
+
+    most = f"least(most_s, most_h, {overlap_bound('s', 'h')}, {overlap_bound('h', 's')})"
+    ends = ", ".join(f"struct(size_{s} size, set_id_{s} id, popular_{s} popular)" for s in "sh")
+    return (
+        tiled_join(side(searchers, "s", "bar", "bar_id"), side(holders, "h"), *keys)
+        .selectExpr("*", f"{most} AS most", "most / (size_s + size_h - most) AS best")
+        .where("set_id_s != set_id_h AND most >= 2")
+        .where("best > bar OR best = bar AND set_id_h <= bar_id")
+        .selectExpr(f"least({ends}) AS small", f"greatest({ends}) AS large")
+        .selectExpr(
+            *("small.id AS x", "large.id AS y", "small.size AS size_x", "large.size AS size_y"),
+            *("small.popular AS popular_x", "large.popular AS popular_y", "0L AS weight"),
+        )
+    )
+
+
+def _improved(known: DataFrame, met: DataFrame, table: SetTable, k: int) -> DataFrame:
+    """The best ``k`` of the known ``a, b, similarity`` rows and of the pairs that have ``met``."""
+    pairs = met.groupBy(*met.drop("weight").columns).agg(F.expr("sum(weight) AS weight"))
+    pairs = pairs.where("weight + least(popular_x, popular_y) >= 2")
+    counted = table.at_least(2).popular_only().count_shared(pairs, "popular_y")
+    scored = both_directions(qualifying(counted, "weight + n_shared", _TWO_SHARED).drop("n_common"))
+    known = known.select("a", "b", "similarity")
+    if table.has_split_sets:
+        known = known.groupBy("a", "b").agg(F.expr("max(similarity) AS similarity"))
+    # A pair can come from both sources with different scores, so twice k places are kept at first.
+    place = "dense_rank() OVER (PARTITION BY a ORDER BY similarity DESC, b)"
+    candidates = (
+        known.union(scored)
+        .selectExpr("*", f"{place} AS place")
+        .where(f"place <= {2 * k}")
+        .groupBy("a", "b")
+        .agg(F.expr("max(similarity) AS similarity"))
+    )
+    nearest = top_per_group(candidates, "a", "similarity DESC, b", k)
+    return nearest.select("a", "rank", "b", "similarity")
 
 
 def _smallest_neighbours(table: SetTable, k: int) -> DataFrame:

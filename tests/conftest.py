@@ -13,6 +13,7 @@ TINY_LIMITS = {
     "plans.skew.MAX_HOT_KEYS": 5,
     "plans.ordering.UNSLICED_BYTES": -1,
     "plans.blocks.BLOCK_ROWS": 20,
+    "plans.chains.TASK_NODES": 80,
     "operators.set_table.CENSUS_SHARE": 1,
     "operators.set_table.POPULAR_ABOVE": 3,
     "operators.set_table.PART_ROWS": 10,
@@ -21,12 +22,15 @@ TINY_LIMITS = {
     "operators.similarity.copies.MIN_COPIES": 2,
     "operators.similarity.pairing.BATCH_MEETINGS": 10,
     "operators.similarity.banding.LARGE_BUCKET": 4,
+    "operators.similarity.nearest.FIRST_SLICES": 1,
     "operators.itemsets.chunks.CHUNK_ROWS": 40,
     "operators.itemsets.chunks.CHUNK_CANDIDATES": 7,
+    "operators.itemsets.chunks.SLAB_BASKETS": 5,
     "operators.itemsets.search.SEARCH_BUDGET": 2,
     "operators.itemsets.support.COMMON_PER_CHUNK": 2,
     "operators.recommend.alternation.BLOCK_RATINGS": 100,
     "operators.recommend.alternation.PART_RATINGS": 22,
+    "operators.recommend.user_based.CROWD": 3,
     "operators.recommend.top_movies.BLOCK_SIZE": 6,
     "operators.graph.components.BLOCK_EDGES": 12,
     "operators.graph.paths.TASK_EDGES": 10,
@@ -36,6 +40,7 @@ TINY_LIMITS = {
     "operators.graph.betweenness.JOIN_BATCH_WORK": 12,
     "operators.graph.cuts.TASK_EDGES": 14,
     "operators.graph.louvain.TASK_EDGES": 40,
+    "operators.graph.moves.TASK_ARCS": 500,
     "operators.feeds.bits.SEGMENT_BITS": 32,
     "operators.feeds.dgim.CHAIN_LENGTH": 3,
     "operators.posts.MAX_INLINE_TERMS": 2,

@@ -5,10 +5,10 @@ import pytest
 
 from reelmine.functions.hashing import affine_hashes
 from reelmine.operators.set_table import SetTable
-from reelmine.operators.similarity import banding, jaccard, minhash, overlap
+from reelmine.operators.similarity import banding, jaccard, minhash, nearest, overlap
 from reelmine.operators.similarity.copies import Copies
 from reelmine.operators.similarity.nearest import nearest_sets
-from reelmine.operators.similarity.pairing import Requirement
+from reelmine.plans import skew
 from tests import brute_force
 from tests.helpers import EDGES, assert_rows, frame, members_of, skewed_sets
 
@@ -96,18 +96,39 @@ def test_nearest_sets_are_exact(spark, any_size, n_elements):
     assert_rows(nearest_sets(table_of(spark, sets), k=3), expected)
 
 
-def test_sets_that_all_share_two_elements_are_not_all_paired(spark, monkeypatch):
-    n_pairs = []
-
-    def counting(table, min_common):
-        n_pairs.append(overlap.candidate_pairs(table, Requirement.of_overlap(min_common)).count())
-        return overlap.overlapping_pairs(table, min_common)
-
-    monkeypatch.setattr("reelmine.operators.similarity.nearest.overlapping_pairs", counting)
-    nearest = nearest_sets(table_of(spark, {name: {-1, -2, name} for name in range(400)}), k=2)
-    firsts = {a: [b for b in range(3) if b != a][:2] for a in range(400)}
-    assert_rows(nearest, [(a, n, b, 0.5) for a in firsts for n, b in enumerate(firsts[a], 1)])
-    assert n_pairs[0] <= 2 * 400
+@pytest.mark.parametrize("n_sets", [600, 1_200])
+def test_sets_that_all_share_two_elements_visit_few_of_each_other(spark, monkeypatch, n_sets):
+    n_visits, meetings = [], nearest.meetings
+
+    def counting_joins(left, right, *keys):
+        n_visits.append(left.join(right, list(keys)).count())
+        return skew.tiled_join(left, right, *keys)
+
+    def counting_lists(entries, keys, *others):
+        n_visits.extend(n * n for *_, n in entries.groupBy(*keys).count().collect())
+        return meetings(entries, keys, *others)
+
+    monkeypatch.setattr(nearest, "tiled_join", counting_joins)
+    monkeypatch.setattr(nearest, "meetings", counting_lists)
+    # The first offers come from sets of one element, and so set a bar that all others pass.
+    sets = {name: {-1, -2, name // 2} for name in range(n_sets)}
+    sets |= {-name: {-1 - name % 2} for name in range(1, 7)}
+    found = nearest_sets(table_of(spark, sets), k=2).where("a >= 0")
+    twins = [(a, 1, a ^ 1, 1.0) for a in range(n_sets)]
+    assert_rows(found, [*twins, *((a, 2, 0 if a > 1 else 2, 0.5) for a in range(n_sets))])
+    assert sum(n_visits) <= 20 * n_sets
+
+
+def test_a_set_that_is_in_most_pairs_is_looked_up_by_many_tasks(spark, beyond_limits):
+    table = table_of(spark, {0: {1, 2, 3}} | {name: {1} for name in range(1, 200)})
+    pairs = spark.range(1, 200).selectExpr("id AS x", "0L AS y", "3 AS size_y")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = table.intersect(pairs).selectExpr("shared", "spark_partition_id()").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert [shared for shared, _ in found] == [[1]] * 199
+    assert len({task for _, task in found}) > 4
 
 
 def test_precision_and_recall(spark):
