@@ -14,7 +14,7 @@ from reelmine.jobs.output import JobOutput
 from reelmine.operators.recommend.evaluation import METRICS
 from reelmine.plans.staging import scratch_scope
 from reelmine.sources import schemas, streams
-from reelmine.streaming import feeds, posts, ratings
+from reelmine.streaming import feeds, posts, ratings, trends
 from reelmine.streaming.job import StreamJob
 
 BATCH_JOBS = {
@@ -25,6 +25,7 @@ BATCH_JOBS = {
     "refresh-averages": ingest.refresh_averages,
     "ingest-folder": ingest.ingest_folder,
     "frequent-sets": patterns.frequent_sets,
+    "rule-recommendations": patterns.rule_recommendations,
     "similar-movies": patterns.similar_movies,
     "all-similar-movies": patterns.all_similar_movies,
     "factor-model": recommenders.factor_model,
@@ -33,6 +34,7 @@ BATCH_JOBS = {
     "item-based": recommenders.item_based,
     "ranking-quality": recommenders.ranking_quality,
     "betweenness": communities.betweenness,
+    "weak-points": communities.weak_points,
     "cut-communities": communities.cut_communities,
     "louvain-communities": communities.louvain_communities,
 }
@@ -50,6 +52,7 @@ STREAM_JOBS = {
     "stream-ingest": (posts.PostIngest, streams.read_post_lines),
     "stream-stats": (posts.RunningStats, streams.read_post_stream),
     "stream-hashtags": (posts.HashtagCounts, streams.read_post_stream),
+    "stream-trends": (trends.TrendingHashtags, streams.read_timed_post_stream),
     "stream-sample": (posts.PostSample, streams.read_post_stream),
     "stream-report": (posts.SampleReport, streams.read_post_stream),
 }
@@ -65,6 +68,7 @@ _PARAMETERS = {
     "tags_path": {"help": "tags, as Parquet or as CSV with a header"},
     "heldout_path": {"help": "user and movie pairs to keep out of training and to predict"},
     "lines_path": {"help": "Parquet table of file_id, line_no, raw_line"},
+    "links_path": {"help": "Parquet table of movie_a, movie_b"},
     "folder": {"help": "folder of CSV files with a header, each named by a number"},
     "training_path": {"help": "the ratings that the model was trained on"},
     "delivered_path": {"help": "new ratings, as Parquet or as CSV with a header"},
@@ -74,6 +78,7 @@ _PARAMETERS = {
     "case": {"type": int, "choices": [1, 2], "help": "1: sets of movies; 2: groups of users"},
     "support": {"type": int, "help": "baskets that a frequent set needs"},
     "min_share": {"type": float, "help": "share of all baskets that it needs as well"},
+    "min_confidence": {"type": float, "help": "how often a rule has to hold"},
     "method": {"choices": ["son", "apriori", "fpgrowth"], "help": "all give the same sets"},
     "max_size": {"type": int, "help": "most items in a set"},
     "threshold": {"type": float, "help": "least Jaccard similarity"},
@@ -90,6 +95,7 @@ _PARAMETERS = {
     "terms": {"nargs": "+", "help": "keep the posts that hold any of these"},
     "in_characters": {"action": "store_true", "help": "measure posts in characters, not bytes"},
     "size": {"type": int, "help": "posts in the sample"},
+    "top": {"type": int, "help": "hashtags in each hour's list"},
 }
 
 
@@ -123,7 +129,12 @@ def _run_stream(
     show: bool,
     **arguments,
 ) -> None:
-    stream = read(spark, source, format=format, **dict(each.split("=", 1) for each in option))
+    options = dict(each.split("=", 1) for each in option)
+    # Files of numbered lines come in no order, so only a single batch keeps the order of a feed.
+    in_one_batch = format == "socket" or (job.needs_order and format != "text")
+    if not (in_one_batch or any(name.lower().endswith("pertrigger") for name in options)):
+        options |= streams.batch_limit(spark)
+    stream = read(spark, source, format=format, **options)
     if catch_up:
         job(spark, **arguments).catch_up(stream, restart_dir).show(truncate=False)
     else:

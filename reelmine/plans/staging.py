@@ -130,6 +130,13 @@ def stage(df: DataFrame) -> DataFrame:
     return write_table(df, _staging_path(df.sparkSession), **_STAGING_OPTIONS)
 
 
+def stage_partitioned(df: DataFrame, column: str) -> DataFrame:
+    """Like `stage`, with a folder for each value of the column, so that filters on it skip files."""
+    path = _staging_path(df.sparkSession)
+    df.write.options(**_STAGING_OPTIONS).parquet(path, partitionBy=column)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def stage_measured(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like `stage`, and evaluates the named SQL aggregates during the same write."""
     observation = Observation()

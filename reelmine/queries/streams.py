@@ -14,19 +14,16 @@ from reelmine.queries.similarity import MINHASH_SIGNATURES_SQL
 from reelmine.sources import schemas, streams
 from reelmine.sources.readers import read_table, table_path
 from reelmine.sources.replay import recorded_deliveries, split_into_deliveries
-from reelmine.streaming import feeds, posts, ratings
+from reelmine.streaming import feeds, posts, ratings, trends
 from reelmine.streaming.history import ReportHistory
 from reelmine.streaming.job import StreamJob
 
 HISTORY_DELIVERIES = 2
-# A long backlog is taken in batches of this much input per core, so that a stop loses little work.
-BATCH_BYTES_PER_CORE = 256 << 20
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Stored bit lines are in no order, so only a single batch keeps the order of each feed."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    options = {} if table == "bit_lines" else {"maxBytesPerTrigger": str(batch_bytes)}
+    options = {} if table == "bit_lines" else streams.batch_limit(spark)
     return streams.read_stream(spark, table_path(data_dir, table), schemas.TABLES[table], **options)
 
 
@@ -144,6 +141,30 @@ WITH {FLAT_POSTS_CTE}
 SELECT hashtag, count(*) AS n FROM (SELECT unnest(hashtags) AS hashtag FROM flat) GROUP BY ALL"""
 
 
+@tidy
+def stream_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's five hashtags that rose most above the day before, corrected by late posts."""
+    source, limit = table_path(data_dir, "posts"), streams.batch_limit(spark)
+    return _catch_up(trends.TrendingHashtags, streams.read_timed_post_stream(spark, source, **limit))
+
+
+STREAM_TRENDING_HASHTAGS_SQL = """
+WITH counts AS (
+    SELECT floor(epoch(created_at) / 3600)::BIGINT * 3600 AS hour_start, tag.text AS hashtag,
+           count(*) AS n
+    FROM (SELECT created_at, unnest(entities.hashtags) AS tag FROM posts)
+    WHERE created_at IS NOT NULL AND tag.text IS NOT NULL GROUP BY ALL),
+compared AS (
+    SELECT own.*, coalesce(sum(earlier.n), 0)::BIGINT AS n_before
+    FROM counts own LEFT JOIN counts earlier
+    ON earlier.hashtag = own.hashtag AND own.hour_start - earlier.hour_start BETWEEN 1 AND 86400
+    GROUP BY ALL)
+SELECT hour_start,
+       row_number() OVER (PARTITION BY hour_start ORDER BY n_before - 24 * n, hashtag)::INT AS rank,
+       hashtag, n, n_before
+FROM compared WHERE 24 * n > n_before QUALIFY rank <= 5"""
+
+
 @tidy
 def stream_post_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A uniform sample of 100 of all the posts that have streamed in."""

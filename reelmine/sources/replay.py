@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from reelmine.plans.staging import stage_partitioned
+
 
 def split_into_deliveries(df: DataFrame, order: str, n_deliveries: int) -> list[DataFrame]:
     """Cuts ``df`` into consecutive, roughly equal ranges of a numeric column without nulls."""
@@ -16,7 +18,11 @@ def split_into_deliveries(df: DataFrame, order: str, n_deliveries: int) -> list[
 
 
 def recorded_deliveries(df: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """The number and the rows of each delivery in a table with ``delivery_no``, oldest first."""
-    numbers = df.select("delivery_no").distinct().orderBy("delivery_no")
-    for (number,) in numbers.collect():
-        yield number, df.where(f"delivery_no = {number}").drop("delivery_no")
+    """The number and the rows of each delivery in a table with ``delivery_no``, oldest first.
+
+    The table is scanned once and stored by delivery, so each delivery reads only its own files.
+    """
+    filed = stage_partitioned(df.where("delivery_no IS NOT NULL"), "delivery_no")
+    # One number per folder, which is less than Spark holds to list the files.
+    for (number,) in filed.select("delivery_no").distinct().orderBy("delivery_no").collect():
+        yield number, filed.where(f"delivery_no = {number}").drop("delivery_no")

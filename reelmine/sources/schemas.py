@@ -9,6 +9,7 @@ POSTS = (
     "post_id BIGINT, text STRING, extended_tweet STRUCT<full_text: STRING>, "
     "entities STRUCT<hashtags: ARRAY<STRUCT<text: STRING>>>"
 )
+TIMED_POSTS = f"{POSTS}, created_at TIMESTAMP"
 
 TABLES = {
     "ratings": RATINGS,

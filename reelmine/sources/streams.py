@@ -10,10 +10,17 @@ from reelmine.plans.staging import stage
 from reelmine.sources import schemas
 from reelmine.sources.filesystem import is_file
 
+# A long backlog is taken in batches of this much input per core, so that a stop loses little work.
+BATCH_BYTES_PER_CORE = 256 << 20
 # Formats that deliver bare lines in a column named ``value``.
 _LINE_FORMATS = ("text", "socket")
 
 
+def batch_limit(spark: SparkSession) -> dict[str, str]:
+    """The option that keeps the batches of a file source to `BATCH_BYTES_PER_CORE`."""
+    return {"maxBytesPerTrigger": str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}
+
+
 def read_stream(
     spark: SparkSession, source: str, schema: str | None, format: str = "parquet", **options: str
 ) -> DataFrame:
@@ -77,7 +84,20 @@ def read_post_stream(
     return parsed.where("post IS NOT NULL").select("post.*")
 
 
-def parse_posts(lines: DataFrame) -> DataFrame:
+def read_timed_post_stream(
+    spark: SparkSession, source: str, format: str = "parquet", **options: str
+) -> DataFrame:
+    """`read_post_stream` with ``created_at``, which JSON lines give as ``timestamp_ms``."""
+    if format not in ("json", *_LINE_FORMATS):
+        return read_stream(spark, source, schemas.TIMED_POSTS, format, **options)
+    lines = read_post_lines(spark, source, format, **options)
+    parsed = parse_posts(lines, f"{schemas.POSTS}, timestamp_ms STRING").where("post IS NOT NULL")
+    millis = "if(timestamp_ms RLIKE '^-?[0-9]{1,14}$', try_cast(timestamp_ms AS BIGINT), NULL)"
+    timed = parsed.select("post.*").withColumn("created_at", F.timestamp_millis(F.expr(millis)))
+    return timed.drop("timestamp_ms")
+
+
+def parse_posts(lines: DataFrame, fields: str = schemas.POSTS) -> DataFrame:
     """Adds ``post``, which is null unless ``raw_line`` is one whole JSON object with an id.
 
     ``from_json`` returns the readable start of a cut-off line and ignores text after an object.
@@ -87,7 +107,7 @@ def parse_posts(lines: DataFrame) -> DataFrame:
     seal = F.format_string('{"text":"%s"}', F.md5("raw_line"))
     envelope = F.from_json(
         F.concat(F.lit('{"posts":['), F.concat_ws(",", seal, "raw_line", seal), F.lit("]}")),
-        f"posts ARRAY<STRUCT<{schemas.POSTS}>>, damaged STRING",
+        f"posts ARRAY<STRUCT<{fields}>>, damaged STRING",
         {
             "allowSingleQuotes": "false",
             "allowNonNumericNumbers": "false",

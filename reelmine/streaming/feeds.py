@@ -18,7 +18,7 @@ from reelmine.plans.staging import stage
 from reelmine.sources.schemas import BIT_LINES
 from reelmine.sources.streams import number_bare_lines
 from reelmine.streaming.job import StreamJob
-from reelmine.streaming.tables import BatchTable, KeyedTable
+from reelmine.streaming.tables import BatchTable, KeyedTable, SparseTable
 
 _POSITION = "feed_id BIGINT, last_line_no BIGINT, n_bits BIGINT"
 _SUMMARY = f"{_POSITION}, buckets ARRAY<STRUCT<end_seq: BIGINT, size: BIGINT>>"
@@ -31,8 +31,10 @@ class _InOrderJob(StreamJob):
     is stored in ``skipped``. Bare lines are numbered on from the last.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, output: str):
-        self.skipped = BatchTable(spark, f"{output}/skipped", BIT_LINES)
+        self.skipped = SparseTable(spark, f"{output}/skipped", BIT_LINES)
 
     def _new_runs(self, lines: DataFrame, batch_id: int, positions: DataFrame) -> DataFrame:
         is_bare = "line_no" not in lines.columns

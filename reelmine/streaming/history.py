@@ -24,16 +24,16 @@ class ReportHistory:
             lambda: self.posts.catch_up(posts, f"{restart_dir}/posts"),
         )
 
-    def read(self) -> DataFrame:
-        """One row per ``stream``, ``batch_id`` and, for bits, ``feed_id``.
+    def read(self, since: int = 0) -> DataFrame:
+        """One row per ``stream``, ``batch_id`` from ``since`` on and, for bits, ``feed_id``.
 
         ``n_seen`` counts the feed's bits or the tracked posts so far. Bit reports fill
         ``estimate`` and ``actual``, and post reports ``avg_length`` and ``top_hashtags``.
         """
-        bits = self.bits.reports.history().selectExpr(
+        bits = self.bits.reports.history(since).selectExpr(
             "'bits' AS stream", "batch_id", "feed_id", "n_bits AS n_seen", "estimate", "actual"
         )
-        posts = self.posts.reports.history().selectExpr(
+        posts = self.posts.reports.history(since).selectExpr(
             "'posts' AS stream",
             "batch_id",
             "n_seen",

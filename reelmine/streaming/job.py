@@ -26,6 +26,8 @@ class StreamJob(ABC):
 
     output_mode = "append"
     default_interval = "10 seconds"
+    # Whether the result depends on which batch a row comes in.
+    needs_order = False
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally."""

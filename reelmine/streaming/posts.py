@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from reelmine.functions.hashing import sampling_priority
 from reelmine.operators import posts
 from reelmine.plans.ordering import top_rows
+from reelmine.sources.schemas import POST_LINES
 from reelmine.sources.streams import number_bare_lines, parse_posts
 from reelmine.streaming.job import StreamJob
-from reelmine.streaming.tables import BatchTable, KeyedTable, StateTable
+from reelmine.streaming.tables import BatchTable, KeyedTable, SparseTable, StateTable
 
 # The terms that each job tracks unless it is given others.
 SAMPLED_TERMS = ("games",)
 COUNTED_TERMS = ("#", "california")
 
-_IDS_PER_BATCH = 10**10
 _POST = "post_id BIGINT, body STRING, n_bytes BIGINT, hashtags ARRAY<STRING>"
 _TOP_HASHTAGS = "ARRAY<STRUCT<rank: INT, hashtag: STRING, n: BIGINT>>"
 
@@ -26,24 +26,24 @@ _TOP_HASHTAGS = "ARRAY<STRUCT<rank: INT, hashtag: STRING, n: BIGINT>>"
 class PostIngest(StreamJob):
     """Parses ``line_id, raw_line`` rows of JSON into posts, and quarantines what is not one.
 
-    Bare lines get ids that ascend in their order of arrival, with a gap after every batch.
+    Bare lines that are not blank are numbered in their order of arrival, on from a stored count.
     """
 
     default_interval = "1 second"
 
     def __init__(self, spark: SparkSession, output: str):
         self.posts = BatchTable(spark, f"{output}/posts", f"line_id BIGINT, {_POST}")
-        self.quarantine = BatchTable(
-            spark, f"{output}/quarantine", "line_id BIGINT, raw_line STRING"
-        )
+        self.quarantine = SparseTable(spark, f"{output}/quarantine", POST_LINES)
+        self.position = StateTable(spark, f"{output}/position", "n_lines BIGINT")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_posts(stream.where(r"raw_line RLIKE r'\S'"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if "line_id" not in batch.columns:
-            line_id = F.col("line_no") + batch_id * _IDS_PER_BATCH
-            batch = number_bare_lines(batch).withColumn("line_id", line_id)
+            (n_before,) = self.position.read(before=batch_id).first() or (0,)
+            batch = number_bare_lines(batch).withColumn("line_id", F.col("line_no") + n_before)
+            self.position.append(batch_id, batch.selectExpr(f"count(*) + {n_before} AS n_lines"))
         nested = batch.where("post IS NOT NULL").select("line_id", "post.*")
         self.posts.append(batch_id, posts.flatten_posts(nested, "line_id"))
         self.quarantine.append(batch_id, batch.where("post IS NULL"))

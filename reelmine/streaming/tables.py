@@ -1,32 +1,56 @@
 """Parquet sinks that take each numbered batch exactly once.
 
-Every attempt at a batch is written to a new folder ``<table>/<batch>/<attempt>``, and counts once
-Spark has marked it ``_SUCCESS``. Readers take one finished attempt per batch. So an interrupted or
-repeated batch does no harm, and nothing is ever renamed or overwritten, which also makes the
-tables safe on object stores. A table has one writer at a time.
-
-A table of state removes its superseded batches, but only those that it wrote itself. The last few
-batches of an earlier run therefore stay.
+Batches are filed in nested ranges, as in ``<table>/0-65535/0-4095/0-255/16-31/17-17.<attempt>``.
+Every attempt is a new folder, and counts once Spark has marked it ``_SUCCESS``. Readers take one
+finished attempt per batch. So an interrupted or repeated batch does no harm, and nothing is ever
+renamed or overwritten, which also makes the tables safe on object stores. A table has one writer at
+a time.
+
+A range that has closed is compacted into an attempt of its own, such as ``16-31.<attempt>``.
+Readers take that in place of the range's folder, and enter no range that they do not need, so what
+they list does not grow with the number of batches.
+
+A table removes what it has superseded, but only folders that it made itself. Some batches of an
+earlier run therefore stay, and a table has to be read through these classes.
 """
 
 from __future__ import annotations
 
+import re
+import sys
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmine.plans.skew import fits_broadcast
+from reelmine.plans.skew import estimated_bytes, fits_broadcast
 from reelmine.sources.filesystem import OwnedFolder, matching_paths
 
+# The lengths of the nested ranges. They are part of the stored layout.
+_FAN_OUT = 16
+RANGE_LENGTHS = tuple(_FAN_OUT**depth for depth in range(1, 5))
+# A larger range is not compacted: its folders are few for its size, and copying it would hold up
+# the stream.
+COMPACTED_BYTES = 1 << 30
 # A keyed table stores all of its rows in every batch whose number is a multiple of this.
 SNAPSHOT_INTERVAL = 16
 # Up to this many keys are fetched from a large table by the page indexes of its sorted files.
 MAX_FETCHED_KEYS = 1_000
 
+_ENTRY = re.compile(r"/(\d+)-(\d+)(\.\w+/_SUCCESS)?$")
+
+
+def _name(batches: range) -> str:
+    return f"{batches[0]}-{batches[-1]}"
+
+
+def _overlap(one: range, other: range) -> range:
+    return range(max(one.start, other.start), min(one.stop, other.stop))
+
 
 class BatchTable:
     """The rows of batches 0, 1, 2 and so on."""
@@ -37,6 +61,8 @@ class BatchTable:
         self._schema = StructType.fromDDL(f"batch_id BIGINT, {schema}")
         self._columns = self._schema.names[1:]
         self._last_written: int | None = None
+        self._own_folders: list[tuple[range, OwnedFolder]] = []
+        self._replaced: list[OwnedFolder] = []
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Stores a batch and returns its stored rows."""
@@ -44,20 +70,24 @@ class BatchTable:
             raise RuntimeError(
                 f"{self._path} is past batch {batch_id}; use its own restart folder."
             )
-        folder = f"{self._path}/{batch_id}/{uuid.uuid4().hex}"
-        rows.selectExpr(f"{batch_id}L AS batch_id", *self._columns).write.parquet(folder)
+        stored = self._store(batch_id, rows.selectExpr(f"{batch_id}L AS batch_id", *self._columns))
         self._last_written = batch_id
-        return self._load([folder]).drop("batch_id")
+        self._tidy_before(batch_id)
+        return stored.drop("batch_id")
+
+    def history(self, since: int = 0) -> DataFrame:
+        """The rows of all batches from ``since`` on, with their ``batch_id``.
 
-    def history(self) -> DataFrame:
-        """The rows of all batches, with their ``batch_id``."""
-        return self._load(self._finished("*").values())
+        While the table is being written, they stay readable for at least 16 further batches.
+        """
+        attempts = self._attempts(range(since, sys.maxsize))
+        return self._load(path for _, path in attempts).where(f"batch_id >= {since:d}")
 
     def n_batches(self) -> int:
         """The number of stored batches, which is the id of the next. A writer lists only once."""
         if self._last_written is not None:
             return self._last_written + 1
-        return max(self._finished("*"), default=-1) + 1
+        return next((batches.stop for batches, _ in self._attempts(range(sys.maxsize))), 0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch, or of the last one before the given id."""
@@ -67,37 +97,89 @@ class BatchTable:
     def _state_before(self, batch_id: int) -> range:
         return range(max(batch_id - 1, 0), batch_id)
 
-    def _finished(self, batches: str) -> dict[int, str]:
-        marks = matching_paths(self._spark, f"{self._path}/{batches}/*/_SUCCESS")
-        return {int(mark.split("/")[-3]): mark.removesuffix("/_SUCCESS") for mark in marks}
-
-    def _batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        folders = self._finished(f"{{{','.join(map(str, batch_ids))}}}") if batch_ids else {}
-        if len(folders) < len(batch_ids):
+    def _attempts(self, wanted: range, folder: str | None = None) -> Iterator[tuple[range, str]]:
+        """The finished attempts that hold the wanted batches once each, the newest first."""
+        paths = matching_paths(self._spark, f"{folder or self._path}/{{*,*.*/_SUCCESS}}")
+        # An attempt sorts after the folder of the same range, and so takes its place.
+        entries = {(int(e[1]), int(e[2])): e for e in map(_ENTRY.search, paths) if e}
+        for first, last in sorted(entries, reverse=True):
+            batches, entry = range(first, last + 1), entries[first, last]
+            if not _overlap(batches, wanted):
+                continue
+            if entry[3]:
+                yield batches, entry.string.removesuffix("/_SUCCESS")
+            else:
+                yield from self._attempts(wanted, entry.string)
+
+    def _batches(self, wanted: range) -> DataFrame:
+        attempts = dict(self._attempts(wanted)) if wanted else {}
+        if sum(len(_overlap(batches, wanted)) for batches in attempts) < len(wanted):
             raise RuntimeError(f"{self._path} lacks earlier batches; use its own restart folder.")
-        return self._load(folders.values())
+        rows = self._load(attempts.values())
+        if all(len(batches) == 1 for batches in attempts):
+            return rows
+        return rows.where(F.col("batch_id").between(wanted[0], wanted[-1]))
 
     def _load(self, folders: Iterable[str]) -> DataFrame:
         folders = list(folders)
         rows = self._spark.read.schema(self._schema).parquet(*folders)
         return rows if folders else rows.limit(0)
 
+    def _store(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        return self._write(range(batch_id, batch_id + 1), rows)
+
+    def _write(self, batches: range, rows: DataFrame) -> DataFrame:
+        folder = self._path
+        for length in reversed([length for length in RANGE_LENGTHS if length > len(batches)]):
+            around = range(first := batches.start // length * length, first + length)
+            folder = f"{folder}/{_name(around)}"
+            if all(own != around for own, _ in self._own_folders):
+                with suppress(FileExistsError):
+                    self._own_folders.append((around, OwnedFolder(self._spark, folder)))
+        attempt = OwnedFolder(self._spark, f"{folder}/{_name(batches)}.{uuid.uuid4().hex}")
+        rows.write.parquet(attempt.path, mode="append")
+        self._own_folders.append((batches, attempt))
+        return self._load([attempt.path])
+
+    def _give_up(self, batches: range) -> list[OwnedFolder]:
+        """Takes the folders within these batches off the list of those that this object made."""
+        given_up = [entry for entry in self._own_folders if _overlap(entry[0], batches) == entry[0]]
+        self._own_folders = [entry for entry in self._own_folders if entry not in given_up]
+        return [folder for _, folder in given_up]
+
+    def _tidy_before(self, batch_id: int) -> None:
+        """Compacts the ranges that end before this batch, which alone may yet be repeated."""
+        closed = [range(batch_id - n, batch_id) for n in RANGE_LENGTHS if batch_id % n == 0]
+        if not (batch_id and closed):
+            return
+        while self._replaced:
+            self._replaced.pop().remove()
+        for batches in closed:
+            own_parts = self._give_up(batches)
+            # A range has more parts than this only if one within it was too large already.
+            parts = dict(islice(self._attempts(batches), _FAN_OUT + 1))
+            if not 0 < len(parts) <= _FAN_OUT or batches in parts:
+                continue
+            rows = self._load(parts.values())
+            if estimated_bytes(rows) <= COMPACTED_BYTES:
+                self._write(batches, rows.hint("rebalance").sortWithinPartitions("batch_id"))
+                self._replaced += own_parts
+
+
+class SparseTable(BatchTable):
+    """A table of rare events, in which a batch without rows leaves no folder. Use its `history`."""
+
+    def _store(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        return self._load([]) if rows.isEmpty() else super()._store(batch_id, rows)
+
 
 class StateTable(BatchTable):
     """A table whose every batch supersedes the one before."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, schema)
-        self._own_folders: dict[int, OwnedFolder] = {}
-
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        with suppress(FileExistsError):
-            self._own_folders[batch_id] = OwnedFolder(self._spark, f"{self._path}/{batch_id}")
-        stored = super().append(batch_id, rows)
+    def _tidy_before(self, batch_id: int) -> None:
         # This batch may yet be repeated, so what it was computed from has to stay.
-        for old in [old for old in self._own_folders if old < self._state_before(batch_id).start]:
-            self._own_folders.pop(old).remove()
-        return stored
+        for folder in self._give_up(range(self._state_before(batch_id).start)):
+            folder.remove()
 
 
 class KeyedTable(StateTable):
@@ -117,13 +199,17 @@ class KeyedTable(StateTable):
         return self.append(batch_id, changed.sortWithinPartitions(*self._keys))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before the given batch; only for the keys in ``matching``."""
+        """The current rows, or those before the given batch; only for the keys in ``matching``.
+
+        ``matching`` has the first key column, and any of the others.
+        """
         before = self.n_batches() if before is None else before
         batch_ids = self._state_before(before)
         rows = self._batches(batch_ids)
         if matching is not None:
             rows = rows if fits_broadcast(rows) else self._narrowed(rows, matching)
-            rows = rows.join(matching.select(*self._keys).distinct(), self._keys, "left_semi")
+            keys = [key for key in self._keys if key in matching.columns]
+            rows = rows.join(matching.select(*keys).distinct(), keys, "left_semi")
         return self._newest(rows) if len(batch_ids) > 1 else rows.drop("batch_id")
 
     def _narrowed(self, rows: DataFrame, matching: DataFrame) -> DataFrame:

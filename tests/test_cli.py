@@ -33,6 +33,10 @@ def run(spark, tmp_path):
     return run_command
 
 
+def stored(spark, table):
+    return spark.read.parquet(str(table), recursiveFileLookup=True)
+
+
 def report(output):
     return list(csv.DictReader(written_text(output / "report").splitlines()))
 
@@ -52,6 +56,12 @@ def test_frequent_sets(run):
     assert text == "(100), (200), (300)\n\n(100, 200), (100, 300)\n\n"
 
 
+def test_rule_recommendations(spark, run):
+    output = run("rule-recommendations {ratings} {out} --support 3 --min-confidence 0.8")
+    assert_rows(stored(spark, output / "table"), [(3, 200, 0.8, "(100)"), (4, 300, 0.8, "(100)")])
+    assert ([100], 200, 4, 0.8, 1.0) in stored(spark, output / "rules").collect()
+
+
 def test_similar_movies(run):
     output = run("similar-movies {ratings} {out} --threshold 0.75 --bands 12 --rows 1")
     assert written_text(output / "text") == "100, 200, 0.8\n100, 300, 0.8\n300, 400, 0.75\n"
@@ -83,7 +93,7 @@ def test_factor_model_and_its_stream(spark, run):
         "stream-scoring {heldout} {tmp}/live {out}/model {tmp}/restart"
         " --format csv --option header=true --catch-up"
     )
-    answers = spark.read.parquet(f"{output.parent}/live/answers/*/*").where("known")
+    answers = stored(spark, output.parent / "live/answers").where("known")
     assert_rows(answers.select("prediction"), [(float(line.split(", ")[2]),)])
 
 
@@ -117,6 +127,7 @@ POST_FEED = "\n".join(
         '{"post_id": 3, "te',
     ]
 )
+TIMED_FEED = POST_FEED.replace('"post_id": 1', '"timestamp_ms": "7300000", "post_id": 1')
 BIT_FEED = "1 1 0\n1 0 1\n"
 RATING_FEED = "1,7,2.0,0\n2,7,5.0,0\n"
 # Each command's options and input, and rows that it has to print.
@@ -132,6 +143,7 @@ STREAMS = [
     ("stream-ingest --format text", POST_FEED, ["1|1|Chess|5|[mate]", "3|2|golf|4|[]"]),
     ("stream-stats --format json --terms chess", POST_FEED, ["1|5.0|5.0"]),
     ("stream-hashtags --format json", POST_FEED, ["mate|1"]),
+    ("stream-trends --format json", TIMED_FEED, ["7200|1|mate|1|0"]),
     ("stream-sample --format json", POST_FEED, ["1|Chess", "2|golf"]),
     ("stream-report --format json --terms chess golf", POST_FEED, ["1|mate|1|2|4.5"]),
 ]
@@ -145,7 +157,18 @@ def test_stream_commands_read_files(spark, run, tmp_path, capsys, command, feed,
     printed = capsys.readouterr().out.replace(" ", "")
     assert all(f"|{row}|" in printed for row in rows), printed
     if name == "stream-ingest":
-        assert_rows(spark.read.parquet(f"{output}/quarantine/*/*").select("line_id"), [(2,), (4,)])
+        assert_rows(stored(spark, output / "quarantine").select("line_id"), [(2,), (4,)])
+
+
+def test_a_backlog_is_taken_in_bounded_batches_and_ids_go_on(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelmine.sources.streams.BATCH_BYTES_PER_CORE", 1)
+    (tmp_path / "feed").mkdir()
+    for names in ("ab", "c"):
+        for name in names:
+            (tmp_path / "feed" / name).write_text(POST_FEED)
+        output = run("stream-ingest {tmp}/feed {out} {tmp}/restart --catch-up --format json")
+    expected = [(batch, 4 * batch + line) for batch in range(3) for line in (1, 3)]
+    assert_rows(stored(spark, output / "posts").select("batch_id", "line_id"), expected)
 
 
 def test_late_lines_need_their_numbers(run, tmp_path):

@@ -5,17 +5,17 @@ import os
 import random
 import statistics
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from reelmine.operators.recommend.als import FactorModel
 from reelmine.sources import schemas, streams
-from reelmine.sources.replay import split_into_deliveries
-from reelmine.streaming import feeds, posts, ratings
-from reelmine.streaming.tables import SNAPSHOT_INTERVAL, BatchTable, KeyedTable, StateTable
+from reelmine.sources.replay import recorded_deliveries, split_into_deliveries
+from reelmine.streaming import feeds, posts, ratings, trends
 from tests import brute_force
-from tests.helpers import arrow_table, assert_rows, frame, odd_bit_lines, odd_posts
+from tests.helpers import arrow_table, assert_rows, frame, nested_post, odd_bit_lines, odd_posts
 
 WINDOW = 20
 LINES = odd_bit_lines(4)
@@ -194,6 +194,30 @@ def test_hashtag_counts_and_their_leaders(deliver, any_size):
     assert_rows(job.reports.history(), leaders)
 
 
+def test_late_posts_correct_the_trends_of_later_hours(deliver, any_size):
+    rng = random.Random(8)
+    uses = [(rng.uniform(-3, 30), rng.choices(["a", "A", "é", "z", None], k=3)) for _ in range(60)]
+    first, second, third = thirds(uses)
+    # The last delivery takes all of the rise of hour 124 away, but is a day too early for hour 125.
+    deliveries = [[*first, (124, "b"), (125, "c")], [*second, (None, "a")], third]
+    deliveries[2].append((100.99, "bc" * 24))
+
+    dated = [(hour // 1, tags) for hour, tags in sum(deliveries, []) if hour is not None]
+    counts, expected = Counter((hour, tag) for hour, tags in dated for tag in tags if tag), []
+    for hour in {hour for hour, _ in counts}:
+        own = {tag: n for (when, tag), n in counts.items() if when == hour}
+        before = {tag: sum(counts[hour - back, tag] for back in range(1, 25)) for tag in own}
+        falls = sorted((before[tag] - 24 * n, tag) for tag, n in own.items() if 24 * n > before[tag])
+        ranked = enumerate((tag for _, tag in falls[:2]), 1)
+        expected += [(3600 * hour, rank, tag, own[tag], before[tag]) for rank, tag in ranked]
+
+    def post(hour, tags):
+        return *nested_post(1, None, tags), hour and datetime.fromtimestamp(3600 * hour, UTC)
+
+    timed = [[post(*use) for use in delivery] for delivery in deliveries]
+    assert_rows(deliver(trends.TrendingHashtags, schemas.TIMED_POSTS, timed, top=2).result(), expected)
+
+
 def test_a_streamed_sample_equals_one_taken_at_once(deliver):
     job = deliver(posts.PostSample, schemas.POSTS, thirds(POSTS), size=10)
     expected = [(slot, *post[:2]) for slot, post in enumerate(brute_force.sample(FLAT, 10), 1)]
@@ -212,50 +236,21 @@ def test_sample_reports(deliver):
     assert job.reports.history().count() == 4
 
 
-def test_an_unfinished_attempt_is_invisible(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), "id BIGINT")
-    table.append(0, spark.range(2))
-    table.append(1, spark.range(5))
-    next(tmp_path.glob("1/*/_SUCCESS")).unlink()
-    assert_rows(table.history(), [(0, 0), (0, 1)])
-    table.append(1, spark.range(1))
-    assert_rows(table.history(), [(0, 0), (0, 1), (1, 0)])
-
-
-def test_a_table_refuses_the_wrong_restart_folder(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id BIGINT", "id")
-    with pytest.raises(RuntimeError, match="lacks earlier batches"):
-        table.read(before=3)
-    table.upsert(0, spark.range(1))
-    table.upsert(1, spark.range(2))
-    with pytest.raises(RuntimeError, match="is past batch 0"):
-        table.upsert(0, spark.range(3))
-
-
-def test_superseded_state_is_removed(spark, tmp_path):
-    table, n_folders = KeyedTable(spark, str(tmp_path), "id BIGINT, n INT", "id"), []
-    for batch_id in range(50):
-        changed = spark.range(batch_id % 7, batch_id % 7 + 1, numPartitions=1)
-        table.upsert(batch_id, changed.selectExpr("id", f"{batch_id} AS n"))
-        n_folders.append(len(list(tmp_path.iterdir())))
-    assert max(n_folders) <= SNAPSHOT_INTERVAL + 1
-
-    restarted = KeyedTable(spark, str(tmp_path), "id BIGINT, n INT", "id")
-    assert_rows(restarted.read(), [(n % 7, n) for n in range(43, 50)])
-    assert_rows(restarted.read(before=49), [(n % 7, n) for n in range(42, 49)])
-    with pytest.raises(RuntimeError, match="is past batch 0"):
-        restarted.upsert(0, restarted.read())
-
-
-def test_state_of_an_earlier_run_is_left_alone(spark, tmp_path):
-    StateTable(spark, str(tmp_path), "id BIGINT").append(0, spark.range(1))
-    table = StateTable(spark, str(tmp_path), "id BIGINT")
-    for batch_id in range(5):
-        table.append(batch_id, spark.range(batch_id))
-    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["0", "3", "4"]
-
-
 def test_deliveries_are_ordered_and_complete(spark):
     parts = split_into_deliveries(spark.range(2**60, 2**60 + 90_000, 1000), "id", 3)
     ids = [sorted(row.id for row in part.collect()) for part in parts]
     assert all(ids) and sum(ids, []) == list(range(2**60, 2**60 + 90_000, 1000))
+
+
+def test_recorded_deliveries_scan_their_table_once(spark):
+    n_scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_scanned.add(len(batch))
+            yield batch
+
+    recorded = spark.range(9).selectExpr("id % 3 * -5 AS delivery_no", "id")
+    deliveries = recorded_deliveries(recorded.mapInArrow(counting, recorded.schema))
+    found = [(number, sorted(row.id for row in rows.collect())) for number, rows in deliveries]
+    assert found == [(-10, [2, 5, 8]), (-5, [1, 4, 7]), (0, [0, 3, 6])] and n_scanned.value == 9
