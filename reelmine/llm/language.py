@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.llm.arrays import from_binary, offsets_of, ranges, row_numbers, tally, to_binary
-from reelmine.llm.lattice import Lattice, Vocabulary
+from reelmine.llm.arrays import from_binary, row_numbers, tally, to_binary
+from reelmine.llm.lattice import Segmentations, Vocabulary
 from reelmine.llm.piece_model import NORMAL, PieceModel
 from reelmine.llm.steps import passing_steps
 from reelmine.llm.texts import map_chunks, per_text, plain_words, whole_text
@@ -34,12 +34,10 @@ MAX_LANGUAGES = 500
 SMOOTHING = 0.01
 # The share of a text's words that may be of any language, which limits what one word can prove.
 FOREIGN_SHARE = 0.01
-# Words times languages in one forward pass.
-LATTICE_CELLS = 65_536
+# Bytes of words times languages in one forward pass.
+LATTICE_CELLS = 600_000
 
 _LETTERS_AND_MARKS = "LM"
-# A long run of letters is scored in parts of about this size, whose likelihood cannot underflow.
-_PART_BYTES = 36
 _RANDOM_BYTES = b" abcdefghijklmnopqrstuvwxyz"
 # A key or checksum falls into many runs of random letters, which would outvote a short text.
 _CODE = r"\b(?=[A-Za-z_]*+\d)\w{20,}"
@@ -53,15 +51,9 @@ def _pieces(model_file: str) -> list[bytes]:
     return sorted(piece for piece in usable | single_bytes if 0 not in piece)
 
 
-def _parts(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The parts of the words, the first after a space, and the offsets of each word's parts."""
+def _after_space(words: pa.Array) -> pa.Array:
     data, offsets = from_binary(words)
-    data, offsets = np.insert(data, offsets[:-1], ord(" ")), offsets + np.arange(len(offsets))
-    counts = -(-np.diff(offsets) // _PART_BYTES)
-    cuts = np.repeat(offsets[:-1], counts) + _PART_BYTES * ranges(np.zeros_like(counts), counts)
-    while (inside_character := data[cuts] & 0xC0 == 0x80).any():
-        cuts -= inside_character
-    return to_binary(data, np.append(cuts, len(data))), offsets_of(counts)
+    return to_binary(np.insert(data, offsets[:-1], ord(" ")), offsets + np.arange(len(offsets)))
 
 
 class _Scorer:
@@ -72,13 +64,10 @@ class _Scorer:
 
     def _log_odds(self, words: pa.Array) -> pa.Array:
         """For each word and language, its log likelihood against the likeliest language."""
-        parts, offsets = _parts(words)
-        step = LATTICE_CELLS // self._probabilities.shape[1]
-        likelihoods = [
-            Lattice(self._vocabulary, parts[first : first + step]).likelihoods(self._probabilities)
-            for first in range(0, len(parts), step)
-        ]
-        logs = np.add.reduceat(np.log(np.concatenate(likelihoods)), offsets[:-1])
+        logs = np.empty((len(words), self._probabilities.shape[1]))
+        n_bytes = 1 + LATTICE_CELLS // logs.shape[1]
+        for rows, ways in Segmentations.batches(self._vocabulary, _after_space(words), n_bytes):
+            logs[rows] = ways.log_likelihoods(self._probabilities, LATTICE_CELLS)
         relative = np.exp(logs - logs.max(1, keepdims=True))
         mixed = (1 - FOREIGN_SHARE) * relative + FOREIGN_SHARE * relative.mean(1, keepdims=True)
         rows = mixed.shape[1] * np.arange(len(words) + 1)
@@ -148,12 +137,10 @@ def _refit(word_counts: DataFrame, models: LanguageModels) -> LanguageModels:
         languages, vocabulary, probabilities = state.get()
         uses = np.zeros(probabilities.shape)
         for batch in batches:
-            parts, offsets = _parts(batch["word"])
-            rows = row_numbers(offsets)
-            spoken = pc.index_in(batch["lang"], languages).to_numpy()
-            uses += Lattice(vocabulary, parts).expected_uses(
-                probabilities, spoken[rows], batch["n"].to_numpy()[rows]
-            )
+            spoken, counts = pc.index_in(batch["lang"], languages).to_numpy(), batch["n"].to_numpy()
+            words = _after_space(batch["word"])
+            for rows, ways in Segmentations.batches(vocabulary, words, LATTICE_CELLS):
+                uses += ways.expected_uses(probabilities, spoken[rows], counts[rows])
         cells = np.flatnonzero(uses)
         yield pa.record_batch({"cell": cells, "uses": uses.ravel()[cells]})
 
@@ -169,7 +156,8 @@ def fit_language_models(labelled: DataFrame, model_file: str, passes: int = 3) -
     """Learns every language of ``lang`` from all of its ``text``.
 
     ``model_file`` is the SentencePiece model whose vocabulary is used. Rows with a null ``lang``
-    or without letters teach nothing, and a repeated row counts again.
+    or without letters teach nothing, and a repeated row counts again. Other columns are ignored,
+    and no rows give no languages. More than `MAX_LANGUAGES` are refused.
     """
     spark, pieces = labelled.sparkSession, _pieces(model_file)
     rows = labelled.select(F.col("lang").cast("string"), whole_text("text").alias("text"))
@@ -199,7 +187,8 @@ def keep_identified(docs: DataFrame, models: LanguageModels, min_score: float =
     """The rows, with all their columns, whose text is in a known language with that confidence.
 
     The languages compete with random pieces and random letters, so gibberish and foreign scripts
-    go. A language that was not learned can stay if it is spelled much like one that was.
+    go. A language that was not learned can stay if it is spelled much like one that was. Keys and
+    checksums, taken to be 20 or more word characters with a digit, are left out of the judgement.
 
     If no language was learned there is nothing to judge by, and only texts without letters go.
     """

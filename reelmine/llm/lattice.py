@@ -6,10 +6,18 @@ from the slot where a piece begins to the slot after it.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
-from reelmine.llm.arrays import from_binary, offsets_of, row_numbers
+from reelmine.llm.arrays import from_binary, offsets_of, ranges, row_numbers, run_offsets, to_binary
+
+# Forward values are rescaled after this many bytes, before they can underflow.
+PART_BYTES = 36
+
+# The probabilities, by models, of the pieces on some edges, given their sources and pieces.
+_Chances = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Vocabulary:
@@ -26,7 +34,7 @@ class Vocabulary:
         self._follows = np.zeros(4 * len(nodes), np.int64)
         np.add.at(self._follows, steps >> 6, 1 << (steps & 63))
         self._before = offsets_of(np.bitwise_count(self._follows.view(np.uint64)))
-        self.piece_at = np.full(len(nodes), -1)
+        self.longest, self.piece_at = max(map(len, pieces)), np.full(len(nodes), -1)
         self.piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
 
     def step(self, nodes: np.ndarray, next_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,51 +50,114 @@ class Lattice:
     """All occurrences of pieces in some words.
 
     ``edges`` are groups of ``sources, targets, pieces`` by ascending start, each with at most one
-    edge of a word. ``data`` has the byte of each slot, and ``offsets`` each word's first slot.
+    edge of a word. ``data`` has the byte of each slot, and ``offsets`` each word's first slot. Pieces
+    may be limited to ``n_starts`` first bytes; ``reach`` is how far into a word any of them ends.
     """
 
-    def __init__(self, vocabulary: Vocabulary, words: pa.Array):
+    def __init__(self, vocabulary: Vocabulary, words: pa.Array, n_starts: int | None = None):
         letters, offsets = from_binary(words)
         self.data = np.insert(letters, offsets[1:], 0)
         self.offsets, lengths = offsets + np.arange(len(offsets)), np.diff(offsets)
-        self._firsts, self._lasts = self.offsets[:-1], self.offsets[1:] - 1
         self.edges: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        for start in range(lengths.max(initial=0)):
-            sources = self._firsts[lengths > start] + start
+        self.reach = 0
+        for start in range(lengths.max(initial=0))[:n_starts]:
+            sources = self.offsets[:-1][lengths > start] + start
             nodes, length = np.zeros(len(sources), np.int64), 0
             while len(sources):
                 going, nodes = vocabulary.step(nodes, self.data[length:][sources])
                 sources, length, pieces = sources[going], length + 1, vocabulary.piece_at[nodes]
                 if len(ending := np.flatnonzero(pieces >= 0)):
                     self.edges.append((sources[ending], sources[ending] + length, pieces[ending]))
+                    self.reach = max(self.reach, start + length)
+
+
+class Segmentations:
+    """The forward and backward algorithms for words of any length.
+
+    A word is cut into parts of `PART_BYTES`, each of which owns the pieces that begin in it, even if
+    they end in the next. A part therefore maps the forward values at its first few slots to those at
+    the next part's, linearly. These maps are found for all parts at once and then chained.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, words: pa.Array):
+        letters, offsets = from_binary(words)
+        counts = np.maximum(-(-np.diff(offsets) // PART_BYTES), 1)
+        self._parts = offsets_of(counts)
+        self._words, turns = row_numbers(self._parts), ranges(np.zeros_like(counts), counts)
+        firsts = offsets[self._words] + PART_BYTES * turns
+        rests, spare = offsets[self._words + 1] - firsts, (vocabulary.longest - 1) * turns.any()
+        owned, seen = np.minimum(rests, PART_BYTES), np.minimum(rests, PART_BYTES + spare)
+        cuts = offsets_of(owned + spare)
+        data = np.zeros(cuts[-1], np.uint8)
+        data[ranges(cuts[:-1], seen)] = letters[ranges(firsts, seen)]
+        self._lattice = Lattice(vocabulary, to_binary(data, cuts), PART_BYTES)
+
+        width = 1 + max(self._lattice.reach - PART_BYTES, 0)
+        self._entries = self._lattice.offsets[:-1, None] + np.arange(width)
+        self._exits = self._entries + owned[:, None]
+        by_turn = np.argsort(turns, kind="stable")
+        self._later_parts = np.split(by_turn, run_offsets(turns[by_turn])[1:-1])[1:]
 
-    def likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
-        """The forward algorithm: words by models, from probabilities of pieces by models."""
-        forward = np.zeros((self.offsets[-1], probabilities.shape[1]))
-        forward[self._firsts] = 1
-        for sources, targets, pieces in self.edges:
-            arriving = forward.take(sources, 0) * probabilities.take(pieces, 0)
+    @classmethod
+    def batches(
+        cls, vocabulary: Vocabulary, words: pa.Array, n_bytes: int
+    ) -> Iterator[tuple[np.ndarray, Segmentations]]:
+        """The indexes and segmentations of about ``n_bytes`` of words at a time, long ones apart."""
+        lengths = np.diff(from_binary(words)[1])
+        for rows in map(np.flatnonzero, (lengths <= PART_BYTES, lengths > PART_BYTES)):
+            cuts = run_offsets(offsets_of(lengths[rows])[:-1] // n_bytes)
+            for some in filter(len, np.split(rows, cuts[1:-1])):
+                yield some, cls(vocabulary, words.take(some))
+
+    def _forward(self, entering: np.ndarray, chances: _Chances) -> np.ndarray:
+        """Slots by models, from the values of parts by entries by models."""
+        forward = np.zeros((self._lattice.offsets[-1], entering.shape[-1]))
+        forward[self._entries] = entering
+        for sources, targets, pieces in self._lattice.edges:
+            arriving = forward.take(sources, 0) * chances(sources, pieces)
             forward[targets] = forward.take(targets, 0) + arriving
-        return forward[self._lasts]
+        return forward
+
+    def _chained(self, chances: _Chances, n_models: int) -> tuple[np.ndarray, ...]:
+        """Each part's map, its entering values scaled to a sum of 1, and the sum of what leaves."""
+        units = np.eye(self._entries.shape[1])[:, :, None] * np.ones(n_models)
+        maps = np.stack([self._forward(unit, chances)[self._exits] for unit in units], axis=1)
+        entering = np.tile(units[0], (len(maps), 1, 1))
+        for parts in self._later_parts:
+            leaving = (entering[parts - 1, :, None] * maps[parts - 1]).sum(1)
+            entering[parts] = leaving / leaving.sum(1, keepdims=True)
+        return maps, entering, (entering * maps.sum(2)).sum(1)
+
+    def log_likelihoods(self, probabilities: np.ndarray, n_cells: int) -> np.ndarray:
+        """Words by models, from probabilities of pieces by models, ``n_cells`` values at a time."""
+        step, logs = max(1, 2 * n_cells // self._lattice.offsets[-1]), []
+        for some in np.hsplit(probabilities, range(step, probabilities.shape[1], step)):
+            *_, scales = self._chained(lambda _, pieces, some=some: some[pieces], some.shape[1])
+            logs.append(np.add.reduceat(np.log(scales), self._parts[:-1]))
+        return np.hstack(logs)
 
     def expected_uses(
         self, probabilities: np.ndarray, models: np.ndarray, weights: np.ndarray
     ) -> np.ndarray:
         """Forward-backward: how often each model uses each piece for its own, weighted, words."""
-        model_at = models[row_numbers(self.offsets)]
-        chances = probabilities.ravel()
-        edges = [
-            (sources, targets, pieces * probabilities.shape[1] + model_at[sources])
-            for sources, targets, pieces in self.edges
-        ]
-        forward, backward = np.zeros((2, self.offsets[-1]))
-        forward[self._firsts] = 1
-        for sources, targets, cells in edges:
-            forward[targets] += forward[sources] * chances[cells]
-        backward[self._lasts] = weights / forward[self._lasts]
-        uses = np.zeros(len(chances))
-        for sources, targets, cells in reversed(edges):
-            onward = chances[cells] * backward[targets]
+        model_at = models[self._words][row_numbers(self._lattice.offsets)]
+        flat = probabilities.ravel()
+
+        def cells(sources: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+            return pieces * probabilities.shape[1] + model_at[sources]
+
+        def chances(sources: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+            return flat[cells(sources, pieces), None]
+
+        maps, entering, scales = self._chained(chances, 1)
+        forward, owed = self._forward(entering, chances)[:, 0], np.zeros(self._exits.shape)
+        owed[self._parts[1:] - 1] = weights[:, None] / scales[self._parts[1:] - 1]
+        for parts in reversed(self._later_parts):
+            owed[parts - 1] = (maps[parts, ..., 0] * owed[parts, None]).sum(2) / scales[parts - 1]
+        backward, uses = np.zeros(len(forward)), np.zeros(len(flat))
+        backward[self._exits] = owed
+        for sources, targets, pieces in reversed(self._lattice.edges):
+            onward = flat[used := cells(sources, pieces)] * backward[targets]
             backward[sources] += onward
-            np.add.at(uses, cells, forward[sources] * onward)
+            np.add.at(uses, used, forward[sources] * onward)
         return uses.reshape(probabilities.shape)

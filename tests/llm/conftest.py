@@ -9,7 +9,7 @@ TINY_LIMITS = {
     "merges.MEMO_PAIRS": 50,
     "merges.BATCH_MEMO_BITS": 4,
     "prefix_counts.MEMO_PIECES": 10,
-    "language.LATTICE_CELLS": 64,
+    "language.LATTICE_CELLS": 600,
     "vector_search.BLOCK_COMPONENTS": 1_200,
     "vector_search.BATCH_COMPONENTS": 200,
     "vector_search.STEP_WORDS": 16,

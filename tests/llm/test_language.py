@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from reelmine.llm.language import fit_language_models, keep_identified
-from reelmine.llm.lattice import Lattice, Vocabulary
+from reelmine.llm.lattice import Segmentations, Vocabulary
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import PIECE_MODEL, documents
 
@@ -36,9 +36,9 @@ def segmentations(word):
 
 def test_forward_and_backward_sum_over_all_segmentations():
     chances = np.random.default_rng(0).random((len(PIECES), 2))
-    lattice = Lattice(Vocabulary(PIECES), pa.array(WORDS))
+    lattice = Segmentations(Vocabulary(PIECES), pa.array(WORDS))
     totals = [sum(chances[way].prod(0) for way in segmentations(word)) for word in WORDS]
-    assert np.allclose(lattice.likelihoods(chances), totals)
+    assert np.allclose(lattice.log_likelihoods(chances, 100), np.log(totals))
 
     models, weights, uses = np.array([0, 1, 1, 0]), np.array([1, 2, 3, 4]), np.zeros(chances.shape)
     for word, total, model, weight in zip(WORDS, totals, models, weights):
@@ -47,6 +47,42 @@ def test_forward_and_backward_sum_over_all_segmentations():
     assert np.allclose(lattice.expected_uses(chances, models, weights), uses)
 
 
+def log_forward(word, pieces, chances):
+    logs, table = dict(zip(pieces, np.log(chances))), [np.zeros(chances.shape[1])]
+    for end in range(1, len(word) + 1):
+        ways = [table[n] + logs[word[n:end]] for n in range(end)[-50:] if word[n:end] in logs]
+        table.append(np.logaddexp.reduce(ways))
+    return table[-1]
+
+
+@pytest.mark.parametrize("n_cells", [1, 100_000])
+def test_long_words_equal_a_plain_forward_pass(n_cells):
+    rng, pieces = np.random.default_rng(1), [*PIECES, b"ab" * 20]
+    chances = rng.random((len(pieces), 2)) * 1e-4
+    words = [bytes(rng.choice(list(b"abb"), n).tolist()) for n in (1, 35, 36, 37, 38, 72, 73, 500)]
+    words += [b"ab" * 250, b"b" * 111]
+    ways = Segmentations(Vocabulary(pieces), pa.array(words))
+    expected = [log_forward(word, pieces, chances) for word in words]
+    assert np.allclose(ways.log_likelihoods(chances, n_cells), expected, rtol=1e-12)
+
+    # A piece's expected uses are the derivative of the log likelihood by its log probability.
+    uses = ways.expected_uses(chances, np.ones(len(words), int), np.ones(len(words)))
+    for piece, nudge in enumerate(np.exp(1e-6 * np.eye(len(pieces)))):
+        nudged = sum(log_forward(word, pieces, chances * nudge[:, None]) for word in words)
+        assert uses[piece] == pytest.approx([0, (nudged - sum(expected))[1] / 1e-6], abs=1e-3)
+
+
+def test_a_score_is_the_posterior_under_the_fitted_models(spark):
+    training = [(name, utterance(name, 0, 50)) for name in SYLLABLES]
+    models = fit_language_models(frame(spark, training, LABELLED), PIECE_MODEL)
+    words, posterior = ["quela" * 20 + "einach" * 17, "os", "ach"], np.ones(3)
+    for word in words:
+        logs = log_forward(f" {word}".encode(), models.pieces, models.probabilities)
+        posterior *= 0.99 * np.exp(logs - logs.max()) + 0.01 * np.exp(logs - logs.max()).mean()
+    (guess,) = documents(spark, [(1, " ".join(words))]).select(models.identify("text")).first()
+    assert guess.score == pytest.approx(posterior.max() / posterior.sum(), abs=2e-3)
+
+
 def test_unseen_texts_are_identified(spark, any_corpus_size):
     training = [(name, utterance(name, seed, 30)) for name in SYLLABLES for seed in range(10)]
     training += [training[0], (None, "no language"), ("north", None), ("mute", "123")]
