@@ -21,6 +21,7 @@ MEMO_PAIRS = 100_000
 BATCH_MEMO_BITS = 21
 _GOLDEN_RATIO = -0x61C8864680B583EB
 _NOTHING = -1
+_LEVEL = 1 << 16
 
 
 class Prefixes(NamedTuple):
@@ -32,6 +33,15 @@ class Prefixes(NamedTuple):
     final: list[int]
 
 
+class Tail(NamedTuple):
+    """All that the rest of a word's encoding depends on: the last symbols, from where a token may
+    still begin, and their rows of `Prefixes`, counted from `_LEVEL` tokens before the word's end."""
+
+    symbols: str = ""
+    last: tuple[int, ...] = (_NOTHING,)
+    inner: tuple[int, ...] = (_LEVEL,)
+
+
 class Merges:
     """The tokens of a byte-level model, numbered in the order in which its merges make them."""
 
@@ -147,8 +157,16 @@ class Merges:
             final[targets[ending]] = counts[ending]
         return final
 
-    def count_variant(self, symbols: str, table: Prefixes, shared: int, ending: str) -> int:
-        """Tokens of ``symbols[:shared] + ending``, resuming from the table of ``symbols``."""
-        start = max(0, shared - self._longest)
-        recent = Prefixes(*(column[start : shared + 1] for column in table))
-        return self._extend(symbols[start:shared] + ending, recent).final[-1]
+    def tail(self, symbols: str, table: Prefixes, end: int) -> Tail:
+        """The tail of ``symbols[:end]``, from the table of ``symbols``."""
+        recent = range(max(0, end - self._longest), end)
+        start = next((start for start in recent if self._finder.match(symbols[start:end])), end)
+        inner = (count - table.final[end] + _LEVEL for count in table.inner[start : end + 1])
+        return Tail(symbols[start:end], tuple(table.last[start : end + 1]), tuple(inner))
+
+    def advance(self, tail: Tail, ending: str) -> tuple[Tail, int]:
+        """The tail of a word that goes on with these symbols, and the change in its tokens."""
+        symbols = tail.symbols + ending
+        known = Prefixes(list(tail.last), list(tail.inner), [_LEVEL] * len(tail.last))
+        table = self._extend(symbols, known)
+        return self.tail(symbols, table, len(symbols)), table.final[-1] - _LEVEL

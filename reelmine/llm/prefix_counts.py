@@ -8,6 +8,7 @@ character can complete a word and so shorten the encoding.
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 import unicodedata
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelmine.llm.arrays import by_cases, from_binary, offsets_of, to_binary, to_lists
-from reelmine.llm.merges import Merges, Prefixes
+from reelmine.llm.mark_runs import run_counts
+from reelmine.llm.merges import Merges, Prefixes, Tail
 from reelmine.llm.texts import leading_space_words, per_text, whole_text
 from reelmine.llm.tokenizer_files import (
     PIECE_STARTERS,
@@ -41,11 +43,12 @@ from reelmine.llm.workers import MEMO_WORD_BYTES, PerWorker, WordMemo
 MEMO_PIECES = 50_000
 # Ending a text early changes how at most this many of its last characters are split into pieces.
 _LOOK_BACK = 4
-# Combining marks this far from their letter are normalised without it.
-_LONGEST_CLUSTER = 32
+# From this many combining marks in a row, normalising every prefix anew would take too long.
+_LONG_RUN = re.compile(b"\x01{12,}")
 _BATCH = 20_000
 
 _Piece = tuple[str, tuple[int, int]]
+_Variants = Callable[[int, str], tuple[Tail, int]]
 
 
 def _byte_offsets(text: str) -> list[int]:
@@ -72,6 +75,7 @@ class _PrefixCounter:
         self._merges = Merges(config["model"])
         self._pieces: dict[str, bytes] = {}
         self._words = WordMemo()
+        self._marks = functools.cache(self._as_marks)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = leading_space_words(texts, PIECE_STARTERS)
@@ -146,46 +150,58 @@ class _PrefixCounter:
             return counts
         count_variant = self._variant_counter(text, pieces)
         for length in split_otherwise:
-            counts[length] = count_variant(length, "")
+            counts[length] = count_variant(length, "")[1]
         return counts if char_for_char else self._on_raw_prefixes(raw, text, counts, count_variant)
 
-    def _variant_counter(self, text: str, pieces: list[_Piece]) -> Callable[[int, str], int]:
-        """Counts ``text[:length] + ending`` in a time that does not depend on ``length``."""
-
-        def total(some: list[_Piece]) -> int:
-            return sum(self._piece_counts(symbols)[-1] for symbols, _ in some)
-
+    def _variant_counter(self, text: str, pieces: list[_Piece]) -> _Variants:
+        """The tail and count of ``text[:length] + ending``, in a time independent of ``length``."""
         starts, offsets = [start for _, (start, _) in pieces], _byte_offsets(text)
-        before = list(accumulate((total([piece]) for piece in pieces), initial=0))
+        before = list(accumulate((self._piece_counts(own)[-1] for own, _ in pieces), initial=0))
         tables: dict[int, Prefixes] = {}
 
-        def count(length: int, ending: str) -> int:
-            place = bisect_right(starts, length - _LOOK_BACK) - 1
-            if place < 0:
-                return total(self._split(text[:length] + ending))
-            symbols, (start, end) = pieces[place]
-            if place not in tables:
-                tables[place] = self._merges.prefixes(symbols)
-            restart = max(start, min(length, end) - _LOOK_BACK)
-            (continued, _), *later = self._split(text[restart:length] + ending)
-            shared = offsets[restart] - offsets[start]
-            own = self._merges.count_variant(symbols, tables[place], shared, continued)
-            return before[place] + own + total(later)
+        def count(length: int, ending: str) -> tuple[Tail, int]:
+            restart, tail, total = 0, Tail(), 0
+            if (place := bisect_right(starts, length - _LOOK_BACK) - 1) >= 0:
+                symbols, (start, end) = pieces[place]
+                if place not in tables:
+                    tables[place] = self._merges.prefixes(symbols)
+                restart = max(start, min(length, end) - _LOOK_BACK)
+                shared = offsets[restart] - offsets[start]
+                tail = self._merges.tail(symbols, tables[place], shared)
+                total = before[place] + tables[place].final[shared]
+            for number, (symbols, _) in enumerate(self._split(text[restart:length] + ending)):
+                tail, added = self._merges.advance(Tail() if number else tail, symbols)
+                total += added
+            return tail, total
 
         return count
 
+    def _as_marks(self, char: str) -> str:
+        """The combining marks that a character is, if the library's normaliser sorts it as such."""
+        marks = unicodedata.normalize("NFD", char)
+        # The marks of the last and of the first class swap places only if no letter is in between.
+        is_sorted = self._normalize(f"\u0345{char}\u0334").endswith("\u0345")
+        return marks if is_sorted and all(map(unicodedata.combining, marks)) else ""
+
     def _on_raw_prefixes(
-        self, raw: str, text: str, counts: list[int], count_variant: Callable[[int, str], int]
+        self, raw: str, text: str, counts: list[int], count_variant: _Variants
     ) -> list[int]:
         """A raw prefix that stops short of a letter's accents is no prefix of the normal form."""
+        marks = list(map(self._marks, raw))
+        long_runs = dict(run.span() for run in _LONG_RUN.finditer(bytes(map(bool, marks))))
         result, raw_done, text_done = [0], 0, 0
-        for length in range(1, len(raw)):
+        while (length := len(result)) < len(raw):
+            if end := long_runs.get(length - 1):
+                letter, run = raw[raw_done : length - 1], marks[length - 1 : end - 1]
+                count_opening = functools.partial(count_variant, text_done)
+                result += run_counts(letter, run, self._normalize, count_opening, self._merges)
+                continue
             ending = self._normalize(raw[raw_done:length])
             if not text.startswith(ending, text_done):
-                result.append(count_variant(text_done, ending))
+                result.append(count_variant(text_done, ending)[1])
                 continue
             result.append(counts[text_done + len(ending)])
-            if not unicodedata.combining(raw[length]) or length - raw_done >= _LONGEST_CLUSTER:
+            if not marks[length]:
                 raw_done, text_done = length, text_done + len(ending)
         return [*result, counts[-1]]
 
@@ -194,8 +210,8 @@ def prefix_token_counts(text: Column | str, tokenizer_file: str) -> Column:
     """An integer array with the token count of the first 0, 1, 2... characters of the whole text.
 
     ``tokenizer_file`` is a byte-level BPE model of the ``tokenizers`` library. No begin or end
-    tokens are added. A null or empty text gives ``[0]``. The time is linear in the text, except
-    within a run of combining marks that normalisation has to reorder, where it is quadratic.
+    tokens are added. A null or empty text gives ``[0]``. The time is linear in the text. Being a
+    column, it leaves all others alone and works on an empty table.
     """
     content = read_tokenizer_file(tokenizer_file)
     if not encodes_word_by_word(json.loads(content)):

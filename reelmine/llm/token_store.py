@@ -40,7 +40,8 @@ def write_tokens(
     """Encodes every whole text, appends ``end_id`` and writes a new store at ``path``.
 
     A null or empty text is just the end id. Every row is written, repeated ones too: null ids
-    come first, and equal ids in a fixed order of their texts. No rows give an empty store.
+    come first, and equal ids in a fixed order of their texts. No rows give an empty store, and
+    other columns are ignored.
     """
     encoder = PerWorker(Encoder, read_tokenizer_file(tokenizer_file))
 

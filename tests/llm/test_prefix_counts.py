@@ -1,4 +1,6 @@
 import json
+import random
+import time
 from pathlib import Path
 
 import pytest
@@ -54,6 +56,29 @@ def test_very_long_texts_and_words(spark, tokenizer_file):
             assert counts[length] == count(text[:length])
 
 
+# Accents of many classes, some that decompose, and marks of other scripts.
+MARKS = [*map(chr, range(0x300, 0x34F)), *"\u0f73\u094d\u093c\u0e48\u0e38\u064e\u0651\u3099"]
+
+
+def test_every_prefix_within_long_runs_of_marks(spark):
+    rng, count, texts = random.Random(3), counter(WORD_TOKENIZER), []
+    for _ in range(120):
+        some = rng.sample([*MARKS, "\u1ac1"], rng.choice([1, 2, 3, 40]))
+        letters = rng.choices(["", "a", "Hello", "İ", "ᾳ", "?!", "it'", "7", " ", "か", "क"], k=3)
+        runs = ("".join(rng.choices(some, k=rng.randrange(45))) for _ in letters)
+        texts.append("".join(letter + run for letter, run in zip(letters, runs)))
+    for text, counts in with_counts(spark, texts, WORD_TOKENIZER).collect():
+        assert counts == [count(text[:length]) for length in range(len(text) + 1)], ascii(text)
+
+
+def test_fifty_thousand_mixed_marks_take_seconds(spark):
+    text, count = "a" + "".join(random.Random(4).choices(MARKS, k=50_000)), counter(WORD_TOKENIZER)
+    started = time.perf_counter()
+    counts = with_counts(spark, [text], WORD_TOKENIZER).first().counts
+    assert time.perf_counter() - started < 60
+    assert all(counts[length] == count(text[:length]) for length in (999, 25_000, 50_000, 50_001))
+
+
 def test_budget_questions(spark):
     texts, count = ["It is unquestionably international", "Hi", "", None], counter(WORD_TOKENIZER)
     answers = with_counts(spark, texts, WORD_TOKENIZER).select(
