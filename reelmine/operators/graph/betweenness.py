@@ -229,8 +229,9 @@ def _pass_back(join_arcs: _Join, levels: list[DataFrame], teams: DataFrame) -> D
         marked = (own.selectExpr("*", f"{depth} AS depth") for depth, own in enumerate(tables))
         return reduce(DataFrame.union, marked)
 
+    flows = "zip_with(values, n_roots, (x, y) -> x * y) AS flows"
     parents = lookup_join(by_depth(levels).selectExpr("*", _SQUAD), squad=teams).selectExpr(
-        "vertex AS neighbour", "team", "depth", "zip_with(values, n_roots, (x, y) -> x * y) AS flows"
+        "vertex AS neighbour", "team", "depth", flows
     )
     crossings = join_arcs(by_depth(shares).drop("component", "weight")).join(
         parents.hint("merge"), ["neighbour", "team", "depth"]

@@ -220,7 +220,7 @@ class _Level:
             *self.labels.columns,
             "lure > own.pull AS willing",
             f"if(leaves, {alone}, struct(rival.community, rival.volume)) AS target",
-            # Two lone vertices that choose each other would only swap, so the heavier tends to wait.
+            # Two lone vertices that choose each other would only swap; the heavier tends to wait.
             f"own.others = 0 AND rival.others + {is_older} <= degree AS waits",
         )
 
@@ -234,7 +234,8 @@ class _Level:
         new = self.labels.join(changes.selectExpr("vertex", "struct(*) AS new"), "vertex", "left")
         differences = (
             new.where("new.community != community")
-            .selectExpr("stack(2, community, -degree, new.community, degree) AS (community, change)")
+            .selectExpr("stack(2, community, -degree, new.community, degree)")
+            .toDF("community", "change")
             .groupBy("community")
             .agg(F.expr("sum(change) AS change"))
         )
@@ -282,9 +283,10 @@ def _end_round(total_degree: int, ties: pa.Table) -> list[pa.Table]:
     choosers = tails[tails == heads]
     chosen = standing.community[choosers]
     generation, founder = np.divmod(standing.seniority[chosen], len(ids))
+    names = pa.table({"generation": generation, "founder": ids[founder]})
     columns = {
         "vertex": ids[choosers],
-        "community": pa.table({"generation": generation, "founder": ids[founder]}).to_struct_array(),
+        "community": names.to_struct_array(),
         "volume": np.append(volume, 0).take(chosen, mode="clip"),
         "lot": standing.lot[choosers],
         "n_moves": standing.n_moves[choosers],

@@ -38,6 +38,8 @@ SLAB_BASKETS = 4_096
 
 Scan = Callable[[pa.RecordBatch, Iterator[Slab]], Iterator[pa.RecordBatch]]
 
+_SLABS = "item {item}, bitmap ARRAY<BIGINT>, basket_ids ARRAY<{basket}>, slab BIGINT"
+
 
 def item_bitsets(rows: pa.Table) -> dict[Any, int]:
     """The baskets of each item in ``basket, item`` rows, as the bits of an integer."""
@@ -105,7 +107,7 @@ def scan_chunks(
     slabs = map_blocks(
         baskets.selectExpr("*", f"{chunk_of_basket(n_chunks)} AS block"),
         _pack_chunk,
-        "item {item}, bitmap ARRAY<BIGINT>, basket_ids ARRAY<{basket}>, slab BIGINT".format(**types),
+        _SLABS.format(**types),
     ).where(F.col("item").isNotNull() | F.lit(with_ids))
     if n_batches == 1:
         batched, slabs = (own.withColumn("batch", F.lit(0)) for own in (candidates, slabs))

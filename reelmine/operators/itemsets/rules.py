@@ -25,8 +25,8 @@ def implied_items(items: SetTable, rules: DataFrame) -> DataFrame:
     """
     named = rules.selectExpr("explode(array_append(antecedent, consequent)) AS set_id")
     baskets = basket_rows(items.only(named.distinct()))
-    listed, n_rules = rules.selectExpr("consequent", "confidence", "antecedent AS items"), rules.count()
-    types = dict(baskets.dtypes)
+    listed = rules.selectExpr("consequent", "confidence", "antecedent AS items")
+    n_rules, types = rules.count(), dict(baskets.dtypes)
     schema = "basket {basket}, consequent {item}, confidence DOUBLE, antecedent ARRAY<{item}>"
     found = chunks.scan_chunks(
         baskets, items.n_members, listed, n_rules, _apply, schema.format(**types), with_ids=True

@@ -44,7 +44,8 @@ class PrefixTrie:
             steps = nodes * len(self._items) + codes[firsts[rows] + len(self._levels)]
             steps, nodes = np.unique(steps, return_inverse=True)
             ends = sizes[rows] == len(self._levels) + 1
-            self._levels.append(_Level(*np.divmod(steps, len(self._items)), rows[ends], nodes[ends]))
+            parents, items = np.divmod(steps, len(self._items))
+            self._levels.append(_Level(parents, items, rows[ends], nodes[ends]))
             rows, nodes = rows[~ends], nodes[~ends]
         self.n_nodes = sum(len(level.items) for level in self._levels)
 

@@ -1,9 +1,9 @@
 """Each set's nearest neighbours by Jaccard similarity, exactly and without pairing all sets.
 
 The ``k``-th best neighbour known so far is a set's *bar*. Cheap offers set the first bars. The sets
-that share a rare element, and the smallest holders of each popular one, then raise them. Last, a set
-walks on through the holders of its popular elements, by ascending size, and stops where a holder is
-too large to reach its bar.
+that share a rare element, and the smallest holders of each popular one, then raise them. Last, a
+set walks on through the holders of its popular elements, by ascending size, and stops where a
+holder is too large to reach its bar.
 """
 
 from __future__ import annotations

@@ -131,7 +131,7 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 def stage_partitioned(df: DataFrame, column: str) -> DataFrame:
-    """Like `stage`, with a folder for each value of the column, so that filters on it skip files."""
+    """Like `stage`, with a folder per value of the column, so that filters on it skip files."""
     path = _staging_path(df.sparkSession)
     df.write.options(**_STAGING_OPTIONS).parquet(path, partitionBy=column)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

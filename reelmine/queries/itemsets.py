@@ -215,7 +215,8 @@ RULE_BASED_RECOMMENDATIONS_SQL = f"""{FREQUENT_MOVIE_SETS_CTE},
 wholes AS (
     SELECT items AS whole, unnest(items) AS consequent, len(baskets) AS support FROM frequent),
 holders AS (
-    SELECT items, consequent AS item, support / len(baskets) AS confidence, unnest(baskets) AS basket
+    SELECT items, consequent AS item, support / len(baskets) AS confidence,
+           unnest(baskets) AS basket
     FROM (SELECT *, [item FOR item IN whole IF item <> consequent] AS items FROM wholes)
     JOIN frequent USING (items) WHERE 2 * support >= len(baskets))
 SELECT basket AS user_id, item AS movie_id, confidence, {_ITEMSET_TEXT} AS antecedent

@@ -145,7 +145,8 @@ SELECT hashtag, count(*) AS n FROM (SELECT unnest(hashtags) AS hashtag FROM flat
 def stream_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's five hashtags that rose most above the day before, corrected by late posts."""
     source, limit = table_path(data_dir, "posts"), streams.batch_limit(spark)
-    return _catch_up(trends.TrendingHashtags, streams.read_timed_post_stream(spark, source, **limit))
+    stream = streams.read_timed_post_stream(spark, source, **limit)
+    return _catch_up(trends.TrendingHashtags, stream)
 
 
 STREAM_TRENDING_HASHTAGS_SQL = """

@@ -233,7 +233,7 @@ def test_a_level_ends_at_rest_though_most_sweeps_see_few_arcs(monkeypatch):
 
 
 @pytest.mark.parametrize("task_arcs", [0, 1_000], ids=["by_joins_alone", "ended_in_tasks"])
-def test_both_ways_make_the_same_moves_and_found_the_same_communities(spark, monkeypatch, task_arcs):
+def test_both_ways_move_alike_and_found_the_same_communities(spark, monkeypatch, task_arcs):
     # The spokes all rush to the hub, which is then so heavy that some do better alone.
     edges = [*((0, n, 2) for n in range(1, 9)), *((n, n, 2) for n in range(1, 9))]
     lots = spark.range(9).selectExpr(moves.first_lot("id", 0)).toArrow()[0].to_numpy()

@@ -207,7 +207,9 @@ def test_late_posts_correct_the_trends_of_later_hours(deliver, any_size):
     for hour in {hour for hour, _ in counts}:
         own = {tag: n for (when, tag), n in counts.items() if when == hour}
         before = {tag: sum(counts[hour - back, tag] for back in range(1, 25)) for tag in own}
-        falls = sorted((before[tag] - 24 * n, tag) for tag, n in own.items() if 24 * n > before[tag])
+        falls = sorted(
+            (before[tag] - 24 * n, tag) for tag, n in own.items() if 24 * n > before[tag]
+        )
         ranked = enumerate((tag for _, tag in falls[:2]), 1)
         expected += [(3600 * hour, rank, tag, own[tag], before[tag]) for rank, tag in ranked]
 
@@ -215,7 +217,8 @@ def test_late_posts_correct_the_trends_of_later_hours(deliver, any_size):
         return *nested_post(1, None, tags), hour and datetime.fromtimestamp(3600 * hour, UTC)
 
     timed = [[post(*use) for use in delivery] for delivery in deliveries]
-    assert_rows(deliver(trends.TrendingHashtags, schemas.TIMED_POSTS, timed, top=2).result(), expected)
+    job = deliver(trends.TrendingHashtags, schemas.TIMED_POSTS, timed, top=2)
+    assert_rows(job.result(), expected)
 
 
 def test_a_streamed_sample_equals_one_taken_at_once(deliver):
