@@ -1,41 +1,57 @@
 """Finding test items in training documents, also where they were edited or reworded.
 
-Texts are compared as lower-cased runs of letters and digits. Every n-gram of an item is a seed.
-Passages of the documents are joined to the items with which they share a seed, and every such pair
-with enough words in common is scored by Smith-Waterman alignment: 2 for an equal word, -1 for one
-that is changed, added or left out.
+Texts are compared as lower-cased runs of letters and digits, and character by character in scripts
+without spaces. Passages of the documents are joined to the items with which they share a rare
+n-gram (see `seeds`), and every such pair with enough words in common is scored by Smith-Waterman
+alignment: 2 for an equal word, -1 for one that is changed, added or left out.
 
-The benchmark may be of any size. Only a filter of bounded size is broadcast, to keep passages
-without seeds out of the join.
+Verbatim copies are always found. An edited one is missed only if it keeps no seed, as when no two
+of its words are left side by side.
+
+The benchmark may be of any size. Only filters of bounded size are broadcast, to keep passages
+without seeds out of the join. Columns other than the ids and texts play no part, and an empty
+table on either side gives no leaks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.llm.alignment import MATCH, align
-from reelmine.llm.arrays import from_lists, offsets_of, padded, ranges, row_numbers, to_lists
-from reelmine.llm.hash_filter import HashFilter
+from reelmine.llm.arrays import (
+    from_lists,
+    offsets_of,
+    padded,
+    ranges,
+    row_numbers,
+    run_offsets,
+    to_lists,
+)
+from reelmine.llm.seeds import NgramFinder, Seeds, hashed_words
 from reelmine.llm.steps import outcome_of
-from reelmine.llm.texts import Words, hash_words, map_chunks, plain_words, whole_text
-from reelmine.plans.skew import lookup_join, parallelism
+from reelmine.llm.texts import UNSPACED, hash_words, map_chunks, script_words, whole_text
+from reelmine.plans.skew import lookup_join, parallelism, tiled_join
 from reelmine.plans.staging import stage
 
-# Long items and documents are aligned in windows of so many words, which overlap by half. So a
-# copy of a part lies within one passage even if it has grown to twice its length.
+# A long item is aligned in parts of so many words, which overlap by half.
 PART_WORDS = 64
-PASSAGE_WORDS = 256
+# A passage reaches this far beyond its seeds, so it holds a part that has doubled in length.
+REACH_WORDS = 2 * PART_WORDS
 # Pairs whose alignment tables are filled together.
 ALIGNED_PAIRS = 256
+# In a `LeakRule`, so many characters of a script without spaces count as one word.
+WORD_CHARACTERS = 2
 
 _WORD_SLOTS = 1 << 12
-_WINDOWS = "first_word BIGINT, words ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
+_SOURCE = "source STRUCT<doc_id: BIGINT, hash: BIGINT>"
 
 
 @dataclass(frozen=True)
@@ -44,47 +60,61 @@ class LeakRule:
 
     An alignment counts if it scores as much as ``enough_words`` equal words in a row, or if it has
     ``min_similarity`` of the score of an exact copy and is worth ``min_words`` words. An item
-    shorter than that must be there whole, and one of fewer than ``seed_words`` words is ignored.
-    Only passages that share ``seed_words`` words in a row with the item are aligned.
+    shorter than that, even of one word, counts wherever it stands whole.
     """
 
-    seed_words: int = 3
     min_similarity: float = 0.5
     min_words: int = 6
     enough_words: int = 13
 
+    def __post_init__(self) -> None:
+        if not (0 <= self.min_similarity <= 1 and 1 <= self.min_words <= self.enough_words):
+            raise ValueError("Need 0 <= min_similarity <= 1 and 1 <= min_words <= enough_words.")
+
+    def needed_scores(self, lengths: np.ndarray, n_characters: np.ndarray) -> np.ndarray:
+        """For items of these lengths in words, of which so many are single characters."""
+        stretch = lengths / (lengths - n_characters + n_characters / WORD_CHARACTERS)
+        fewest = np.minimum(self.min_words * stretch, lengths)
+        return MATCH * np.clip(self.min_similarity * lengths, fewest, self.enough_words * stretch)
+
 
 def _row_key() -> Column:
     """Tells rows apart even if their ids are null or repeated."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
 
 
-def _windows(
-    chunk: pa.RecordBatch, size: int, seed_words: int, wanted: HashFilter | None = None
-) -> dict:
-    """The overlapping windows of each text that hold any wanted n-gram, with those n-grams."""
-    words = plain_words(chunk["text"])
+def _cut_parts(rule: LeakRule, items: pa.RecordBatch) -> dict:
+    words, step = script_words(items["text"]), PART_WORDS // 2
     lengths = np.diff(words.offsets)
-    counts = np.where(lengths < seed_words, 0, -(-np.maximum(lengths - size, 0) // (size // 2)) + 1)
-    rows = np.repeat(np.arange(len(chunk)), counts)
-    sizes = np.minimum(lengths[rows], size)
-    firsts = np.minimum(ranges(np.zeros_like(counts), counts) * (size // 2), lengths[rows] - sizes)
-
-    ngrams, offsets = words.ngrams(seed_words)
-    hits = wanted.passing(ngrams) if wanted else np.arange(len(ngrams))
-    first_hits = np.searchsorted(hits, offsets[rows] + firsts)
-    n_hits = np.searchsorted(hits, offsets[rows] + firsts + sizes - seed_words + 1) - first_hits
-    rows, firsts, sizes, first_hits, n_hits = (
-        column[n_hits > 0] for column in (rows, firsts, sizes, first_hits, n_hits)
-    )
-    spelled = words.distinct.take(words.codes[ranges(words.offsets[rows] + firsts, sizes)])
-    kept = Words.of(spelled, offsets_of(sizes))
-    seeds = ngrams[hits[ranges(first_hits, n_hits)]]
+    counts = -(-np.maximum(lengths - PART_WORDS, 0) // step) + (lengths > 0)
+    rows = np.repeat(np.arange(len(items)), counts)
+    sizes = np.minimum(lengths[rows], PART_WORDS)
+    firsts = np.minimum(ranges(np.zeros_like(counts), counts) * step, lengths[rows] - sizes)
+    codes, offsets = words.codes[ranges(words.offsets[rows] + firsts, sizes)], offsets_of(sizes)
+    unspaced = pc.match_substring_regex(words.distinct.cast(pa.string()), UNSPACED).to_numpy(False)
+    return {
+        "item_id": items["item_id"].take(rows),
+        "words": to_lists(hash_words(words.distinct).view(np.int64)[codes], offsets),
+        "needed": rule.needed_scores(sizes, np.diff(offsets_of(unspaced[codes])[offsets])),
+    }
+
+
+def _cut_passages(find_seeds: NgramFinder, chunk: pa.RecordBatch) -> dict:
+    """A passage around the seeds that start in each stretch of `REACH_WORDS` words."""
+    words, offsets = hashed_words(chunk["text"])
+    places, seeds = find_seeds(words, offsets)
+    order = np.argsort(places, kind="stable")
+    places, seeds = places[order], seeds[order]
+    rows = np.searchsorted(offsets, places, "right") - 1
+    groups = run_offsets(places - (places - offsets[rows]) % REACH_WORDS)
+    rows = rows[groups[:-1]]
+    firsts = np.maximum(places[groups[:-1]] - REACH_WORDS, offsets[rows])
+    sizes = np.minimum(places[groups[1:] - 1] + REACH_WORDS, offsets[rows + 1]) - firsts
     return {
         "source": chunk["source"].take(rows),
-        "first_word": firsts,
-        "words": to_lists(hash_words(kept.distinct).view(np.int64)[kept.codes], kept.offsets),
-        "seeds": to_lists(seeds.view(np.int64), offsets_of(n_hits)),
+        "first_word": firsts - offsets[rows],
+        "words": to_lists(words[ranges(firsts, sizes)], offsets_of(sizes)),
+        "seeds": to_lists(seeds, groups),
     }
 
 
@@ -113,7 +143,7 @@ def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(
                 {
                     "source": pairs["source"],
-                    "item_id": pairs["item_id"],
+                    "part": pairs["part"],
                     "part_words": pairs["item_words"].value_lengths().cast(pa.int64()),
                     "score": scores,
                     "first_word": pairs["first_word"].to_numpy() + starts,
@@ -123,48 +153,50 @@ def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """`find_leaks`, with the `_row_key` as ``source``."""
-    if not 1 <= rule.seed_words <= PART_WORDS // 2:
-        raise ValueError(f"A seed has from 1 to {PART_WORDS // 2} words.")
-    spark, source = docs.sparkSession, "source STRUCT<doc_id: BIGINT, hash: BIGINT>"
+def _parts(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """``item_id, words, needed, part``. Equal parts have the same number, and are aligned once."""
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text"))
+    schema = "item_id BIGINT, words ARRAY<BIGINT>, needed DOUBLE"
+    parts = map_chunks(items, partial(_cut_parts, rule), schema)
+    return stage(parts.withColumn("part", F.xxhash64("words")))
+
+
+def _candidates(docs: DataFrame, parts: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each passage, with its ``words``, beside each part with which it shares a seed."""
     texts = docs.select(_row_key().alias("source"), whole_text("text").alias("text"))
-    items = benchmark.select(
-        F.col("item_id").cast("long").alias("source"), whole_text("text").alias("text")
-    ).distinct()
+    parts = stage(parts.drop("item_id").distinct())
+    with_proofs = parts.withColumn("proof", F.ceil(F.col("needed") / MATCH))
+    seeds = Seeds.choose(with_proofs, texts, rule.enough_words * WORD_CHARACTERS)
+
+    schema = f"{_SOURCE}, first_word BIGINT, words ARRAY<BIGINT>, seeds ARRAY<BIGINT>"
+    cut = map_chunks(texts, partial(_cut_passages, seeds.find), schema)
+    passages = stage(cut.withColumn("passage", F.monotonically_increasing_id()))
+    hits = passages.selectExpr("passage", "explode(array_distinct(seeds)) AS ngram")
+    met = stage(tiled_join(hits, seeds.table, "ngram").select("passage", "part").distinct())
+    return lookup_join(
+        met.repartition(parallelism(docs.sparkSession), "passage", "part"),
+        part=parts.withColumnRenamed("words", "item_words"),
+        passage=passages.drop("seeds"),
+    )
 
-    def windows(rows: DataFrame, size: int, wanted: HashFilter | None, schema: str) -> DataFrame:
-        cut = map_chunks(rows, lambda chunk: _windows(chunk, size, rule.seed_words, wanted), schema)
-        return stage(cut.withColumn("number", F.monotonically_increasing_id()))
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """`find_leaks`, with the `_row_key` as ``source``."""
 
     def steps() -> DataFrame:
-        parts = windows(items, PART_WORDS, None, f"source BIGINT, {_WINDOWS}")
-        parts = parts.withColumnRenamed("number", "part")
-        seeds = stage(parts.selectExpr("explode(array_distinct(seeds)) AS seed", "part"))
-        wanted = HashFilter(seeds.select("seed"))
-        passages = windows(texts, PASSAGE_WORDS, wanted, f"{source}, {_WINDOWS}")
-
-        hits = passages.selectExpr("number", "explode(array_distinct(seeds)) AS seed")
-        met = stage(lookup_join(hits, seed=seeds).select("number", "part").distinct())
-        fewest = f"least({rule.min_words}, size(words))"
-        share = f"greatest({rule.min_similarity} * size(words), {fewest})"
-        needed = f"double({MATCH} * least({rule.enough_words}, {share})) AS needed"
-        pairs = lookup_join(
-            met,
-            part=parts.selectExpr("part", "source AS item_id", "words AS item_words", needed),
-            number=passages.drop("seeds"),
-        )
-        aligned = pairs.repartition(parallelism(spark), "number", "part").mapInArrow(
+        parts = _parts(benchmark, rule)
+        aligned = _candidates(docs, parts, rule).mapInArrow(
             _align_pairs,
-            f"""{source}, item_id BIGINT, part_words BIGINT,
+            f"""{_SOURCE}, part BIGINT, part_words BIGINT,
                 score BIGINT, first_word BIGINT, n_words BIGINT, needed DOUBLE""",
         )
-        copies = aligned.where("score >= needed")
+        copies = stage(aligned.where("score >= needed"))
+        named = tiled_join(copies, parts.select("part", "item_id"), "part")
         found = f"struct(score, score / ({MATCH} * part_words) AS similarity, first_word, n_words)"
-        best = F.expr(f"min_by({found}, struct(-score, first_word, n_words)) AS best")
-        return copies.groupBy("source", "item_id").agg(best).select("source", "item_id", "best.*")
+        best = F.expr(f"min_by({found}, struct(-score, first_word, n_words, part_words)) AS best")
+        return named.groupBy("source", "item_id").agg(best).select("source", "item_id", "best.*")
 
-    return outcome_of(spark, steps)
+    return outcome_of(docs.sparkSession, steps)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

@@ -22,6 +22,8 @@ from reelmine.llm.arrays import from_binary, offsets_of, ranges, to_binary
 CHUNK_BYTES = 3 << 20
 # The seed of Spark's xxhash64, so that tasks and SQL give a word the same hash.
 HASH_SEED = 42
+# RE2 for a character of the scripts that are written without spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
 def whole_text(text: Column | str) -> Column:
@@ -159,6 +161,11 @@ def plain_words(texts: pa.Array, categories: str = "LMN") -> Words:
     return _runs_of(pc.utf8_lower(texts), lambda char: unicodedata.category(char)[0] in categories)
 
 
+def script_words(texts: pa.Array) -> Words:
+    """`plain_words`, except that each `UNSPACED` character, with its marks, is a word."""
+    return plain_words(pc.replace_substring_regex(texts, rf"{UNSPACED}\pM*", r" \0 "))
+
+
 def leading_space_words(texts: pa.Array, signs: bytes = b"") -> Words:
     """Texts cut, with nothing lost, before spaces that follow anything but white space.
 

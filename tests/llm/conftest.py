@@ -24,6 +24,7 @@ TINY_LIMITS = {
     "packets.COMPRESSED_FROM": 8,
     "hash_filter.MAX_BITS": 1 << 10,
     "decontamination.ALIGNED_PAIRS": 3,
+    "seeds.LISTED_PARTS": 2,
     "packing.BLOCK_ITEMS": 64,
     "packing.FAN_IN": 8,
     "divergence.SEGMENT_LEVELS": 3,

@@ -1,8 +1,11 @@
+import random
+
 import numpy as np
 import pytest
 
+from reelmine.llm import decontamination
 from reelmine.llm.alignment import align
-from reelmine.llm.decontamination import contamination, drop_contaminated, find_leaks
+from reelmine.llm.decontamination import LeakRule, contamination, drop_contaminated, find_leaks
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -15,7 +18,7 @@ ITEMS = [
     (1, " ".join(QUESTION)),
     (2, " ".join(ESSAY)),
     (3, "Wer schrieb „Faust“ zuerst?"),
-    (4, "w1 w1"),
+    (4, "Quux zorblat"),
     (5, None),
     (None, ""),
 ]
@@ -38,6 +41,23 @@ def test_alignment_equals_the_textbook_table():
         assert score == 0 or best_local_score(item, passage[: end - 1]) < score
 
 
+def seedless_leaks(texts, items):
+    """Aligns every whole text with every item, both given by id as lists of words."""
+    numbers = {}
+    coded = [
+        {key: [numbers.setdefault(word, len(numbers)) for word in own] for key, own in side.items()}
+        for side in (texts, items)
+    ]
+    widest = max(map(len, items.values()))
+    matrix = np.array([own + [-1] * (widest - len(own)) for own in coded[1].values()])
+    return {
+        (doc_id, item_id): score
+        for doc_id, words in coded[0].items()
+        for item_id, score in zip(items, align(matrix, np.tile(words, (len(items), 1)))[0].tolist())
+        if score >= min(26, max(len(items[item_id]), 2 * min(6, len(items[item_id]))))
+    }
+
+
 def planted(words, after):
     return f"{prose(after, after)} {' '.join(words)} {prose(0, 30)}"
 
@@ -77,6 +97,77 @@ def test_a_copy_is_found_by_its_most_common_three_words(spark):
     assert_rows(leaks, [(0, 1, int(best_local_score(QUESTION, edited)))])
 
 
+EDITS = {
+    "a third at random": lambda rng, _, word: rng.choice([[word]] * 6 + [[], ["x"], [word, "x"]]),
+    "every third changed": lambda _, place, word: ["x"] if place % 3 == 2 else [word],
+    "every third left out": lambda _, place, word: [] if place % 3 == 2 else [word],
+    "one added after two": lambda _, place, word: [word, "x"] if place % 2 else [word],
+}
+
+
+@pytest.mark.parametrize("rare_uses", [32, 0], ids=["rare_pairs", "no_pair_is_rare"])
+def test_recall_against_alignment_without_seeds(spark, monkeypatch, rare_uses):
+    monkeypatch.setattr("reelmine.llm.seeds.RARE_USES", rare_uses)
+    rng, texts = random.Random(0), {}
+    items = {number: prose(-1 - number, rng.randrange(15, 60)).split() for number in range(60)}
+    for kind, edit in enumerate(EDITS.values()):
+        for number, item in items.items():
+            copy = [new for place, word in enumerate(item) for new in edit(rng, place, word)]
+            texts[100 * kind + number] = planted(copy, rng.randrange(200)).split()
+    docs = documents(spark, [(doc_id, " ".join(words)) for doc_id, words in texts.items()])
+    benchmark = frame(spark, [(key, " ".join(words)) for key, words in items.items()], BENCHMARK)
+    found = {row[:2]: row.score for row in find_leaks(docs, benchmark).collect()}
+    expected = seedless_leaks(texts, items)
+    assert found.items() <= expected.items()
+    for kind, name in enumerate(EDITS):
+        own = [pair in found for pair in expected if pair[0] // 100 == kind]
+        assert len(own) > 40 and np.mean(own) >= 0.97, name
+
+
+@pytest.mark.parametrize("phrase", ["of the following", "which one of the following is not true"])
+def test_a_phrase_in_all_texts_pairs_none_of_them(spark, phrase):
+    def text(name, number):
+        own = [f"{name}{number}x{place}" for place in range(30)]
+        return " ".join([*own[:15], phrase, *own[15:]])
+
+    for n_items in (50, 100):
+        items = [(number, text("item", number)) for number in range(n_items)]
+        rows = [(number, text("doc", number)) for number in range(2 * n_items)] + items[::10]
+        parts = decontamination._parts(frame(spark, items, BENCHMARK), LeakRule())
+        pairs = decontamination._candidates(documents(spark, rows), parts, LeakRule())
+        assert pairs.count() == n_items // 10
+
+
+def test_an_edited_leak_cannot_hide_among_its_own_copies(spark):
+    edited = ["other" if place % 3 == 2 else word for place, word in enumerate(QUESTION)]
+    docs = documents(spark, [(number, planted(edited, number)) for number in range(200)])
+    assert find_leaks(docs, frame(spark, ITEMS, BENCHMARK)).count() == 200
+
+
+def test_short_and_unspaced_items(spark, any_corpus_size):
+    chinese = "下列哪一项是光合作用在叶绿体中产生的主要产物？"
+    items = [(1, chinese), (2, "Quux zorblat"), (3, "Xyzzy!"), (4, "ดวงอาทิตย์ขึ้นทางทิศใด")]
+    rows = [
+        (1, chinese),
+        (2, f"今天天气很好。{chinese.replace('哪一项', '哪个')}答案是氧气。"),
+        (3, planted(["QUUX,", "zorblat"], 300)),
+        (4, planted(["xyzzy"], 5)),
+        (5, f"คำถาม{items[3][1]}ครับ"),
+        (6, "下列哪一项是正确的？ quux and zorblat, zorblat quux, xyzzyx ดวงอาทิตย์"),
+    ]
+    rows += [(7, f"{number} xyzzy") for number in range(50)]
+    leaks = find_leaks(documents(spark, rows), frame(spark, items, BENCHMARK))
+    expected = [(1, 1), (2, 1), (3, 2), (4, 3), (5, 4), *[(7, 3)] * 50]
+    assert_rows(leaks.select("doc_id", "item_id"), expected)
+
+
+def test_of_items_with_equal_scores_the_smallest_is_named(spark):
+    items = [(9, " ".join(QUESTION)), (7, " ".join(ESSAY[:20])), (8, " ".join(QUESTION))]
+    docs = documents(spark, [(1, planted(QUESTION + ESSAY[:20], 9)), (2, planted(QUESTION, 9))])
+    report = contamination(docs, frame(spark, items, BENCHMARK))
+    assert_rows(report, [(1, True, 3, 7, 40, 1.0), (2, True, 2, 8, 40, 1.0)])
+
+
 def test_an_item_in_most_documents_is_still_found(spark):
     rows = [(number, planted(QUESTION * (number % 4 > 0), number)) for number in range(60)]
     rows += [rows[1], (None, None)]

@@ -1,6 +1,8 @@
 """The named queries on the sample tables, against independent computations of their results."""
 
 import hashlib
+import os
+import re
 import struct
 import zlib
 from collections import defaultdict
@@ -22,6 +24,7 @@ from tests.llm.corpus import (
     WORD_TOKENIZER,
     tokenizer_path,
 )
+from tests.llm.test_decontamination import seedless_leaks
 from tests.llm.test_jaccard_join import compare_all_pairs
 from tests.llm.test_ngram_model import PlainKneserNey
 from tests.llm.test_packing import count_valid_sequences, expected_pieces, plain_best_fit
@@ -94,12 +97,20 @@ def test_trigram_scores(results, texts):
 
 
 def test_benchmark_contamination(results, texts, column):
-    items = column("benchmark", "text").values()
-    verbatim = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
-    rows = results[queries.benchmark_contamination]
-    flagged = {row.doc_id for row in rows if row.contaminated}
-    assert len(rows) == len(texts)
-    assert verbatim <= flagged and len(flagged) <= 2 * len(verbatim)
+    def words(by_id):
+        found = {key: re.findall(r"[^\W_]+", text.lower()) for key, text in by_id.items()}
+        return {key: own for key, own in found.items() if own}
+
+    leaks = seedless_leaks(words(texts), words(column("benchmark", "text")))
+    matches = defaultdict(list)
+    for (doc_id, item_id), score in leaks.items():
+        matches[doc_id].append((-score, item_id))
+    expected = []
+    for doc_id in texts:
+        lack, item_id = min(matches[doc_id], default=(0, None))
+        expected.append((doc_id, lack < 0, len(matches[doc_id]), item_id, -lack))
+    assert any(row[1] for row in expected)
+    assert_rows([row[:5] for row in results[queries.benchmark_contamination]], expected)
 
 
 @pytest.mark.parametrize(
