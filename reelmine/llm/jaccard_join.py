@@ -8,11 +8,15 @@ by 64-bit hash; no other approximation is made.
 1. Documents with equal sets form a class, and only its smallest ``doc_id`` goes on.
 2. A census of all segment subsets (see `segments`) finds the sets that can spend their whole
    allowance on subsets that nobody else has. They have no partner. In most corpora, most go here.
-3. The rest are indexed, with deletion neighbourhoods, and probe where the lists are shortest.
-4. Lists with the same first prober merge into a team, so a set is sent to a few teams and not to
+3. A census of the remaining sets' shingles gives each its *slack*: how far the shingles that it
+   shares with anyone outweigh those that are its own. Two sets can link only if their slacks add up
+   to at least 0, which keeps documents apart that have nothing but boilerplate in common.
+4. The sets are indexed, with deletion neighbourhoods, and probe where the lists are shortest.
+5. Lists with the same first prober merge into a team, so a set is sent to a few teams and not to
    each of its many lists. `verification` compares within the teams.
 
-Rows with a null ``doc_id`` link with nothing, and rows that share one are the same vertex.
+Rows with a null ``doc_id`` link with nothing, and rows that share one are the same vertex. Columns
+other than ``doc_id`` and ``text`` play no part, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmine.llm.arrays import from_binary, run_offsets, tally, to_binary
+from reelmine.llm.arrays import from_binary, row_numbers, run_offsets, tally, to_binary
 from reelmine.llm.packets import (
     PACKET,
     add_up_replies,
@@ -45,7 +49,7 @@ from reelmine.llm.verification import all_links, spanning_links
 from reelmine.llm.workers import PerWorker
 from reelmine.operators.graph.components import connected_components
 from reelmine.plans.skew import hot_keys, lookup_join, salted_join
-from reelmine.plans.staging import stage
+from reelmine.plans.staging import stage, stage_measured
 
 # Allowances are allotted by the lengths of the longest lists, which are broadcast. Leaving a list
 # out can only make the allotment dearer, never wrong.
@@ -57,6 +61,7 @@ BUCKET_SHINGLES = 1_000_000
 _SHARED = -1
 # Cutting sets into subsets takes many times their memory, so it is done on smaller chunks.
 _CHUNK_SHARE = 0.4
+_OWNED = f"{PACKET}, values ARRAY<BIGINT>"
 
 
 def _exact(threshold: float) -> Fraction:
@@ -137,10 +142,10 @@ def _classes(texts: DataFrame, shingling: _Shingling) -> DataFrame:
     )
 
 
-def _private_subsets(texts: DataFrame, n_shingles: int, shingling: _Shingling) -> DataFrame:
-    """``owner, own, above``: how many of a set's subsets, in either band, no other set has."""
+def _count_private(packets: DataFrame) -> DataFrame:
+    """``id, total``: how many keys of the `_OWNED` packets each owner has for itself."""
 
-    def count_private(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
         for _, portions in by_destination(batches):
             signatures = owners = np.zeros(0, np.int64)
             for part in portions:
@@ -150,11 +155,14 @@ def _private_subsets(texts: DataFrame, n_shingles: int, shingling: _Shingling) -
             owners, counts = tally(owners[owners != _SHARED])
             yield pa.array(owners), counts
 
+    return add_up_replies(deliver(packets), count)
+
+
+def _private_subsets(texts: DataFrame, n_shingles: int, shingling: _Shingling) -> DataFrame:
+    """``owner, own, above``: how many of a set's subsets, in either band, no other set has."""
     subsets = partial(shingling.subsets, n_shingles // BUCKET_SHINGLES + 1)
-    schema = f"{PACKET}, values ARRAY<BIGINT>"
-    packets = map_chunks(texts.select("text"), subsets, schema, _CHUNK_SHARE)
     return (
-        add_up_replies(deliver(packets), count_private)
+        _count_private(map_chunks(texts.select("text"), subsets, _OWNED, _CHUNK_SHARE))
         .groupBy(F.expr("id & ~1 AS owner"))
         .agg(F.expr("sum(total * (~id & 1)) AS own"), F.expr("sum(total * (id & 1)) AS above"))
     )
@@ -173,7 +181,33 @@ def _suspects(texts: DataFrame, classes: DataFrame, shingling: _Shingling) -> Da
     )
     chosen = texts.join(stage(uncleared.select("doc_id")), "doc_id", "left_semi").distinct()
     sets = map_chunks(chosen, shingling.sets, "doc_id BIGINT, n_shingles BIGINT, shingles BINARY")
-    return stage(sets.withColumn("set_no", F.monotonically_increasing_id()))
+    return sets.withColumn("set_no", F.monotonically_increasing_id())
+
+
+def _slacks(sets: DataFrame, n_shingles: int, threshold: Fraction) -> DataFrame:
+    """``set_no, doc_id, n_shingles, slack`` for the sets that share enough to have a partner.
+
+    Sets of sizes ``m`` and ``n`` link if ``(1 + t) * common >= t * (m + n)``, and ``common`` is at
+    most the mean of the numbers of shingles that they share with anyone.
+    """
+    n_buckets = n_shingles // BUCKET_SHINGLES + 1
+
+    def shingles(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, offsets = from_binary(chunk["shingles"], np.int64)
+        hashes, owners = _sole_owners(hashes, chunk["set_no"].to_numpy()[row_numbers(offsets)])
+        return pa.record_batch(pack_values(hashes % n_buckets, hashes, owners))
+
+    packets = sets.select("set_no", "shingles").mapInArrow(
+        lambda batches: map(shingles, chunks(batches, "shingles")), _OWNED
+    )
+    needed, of = threshold.as_integer_ratio()
+    return stage(
+        sets.join(_count_private(packets).toDF("set_no", "private"), "set_no", "left")
+        .withColumn("shared", F.expr("n_shingles - coalesce(private, 0)"))
+        .where(f"{of} * shared >= {needed} * n_shingles")
+        .withColumn("slack", F.expr(f"{of + needed} * shared - {2 * needed} * n_shingles"))
+        .select("set_no", "doc_id", "n_shingles", "slack")
+    )
 
 
 def _entries(sets: DataFrame, bands: Bands, lengths: PerWorker | None = None) -> DataFrame:
@@ -200,7 +234,8 @@ def _lengths_of_longest(lists: DataFrame) -> PerWorker:
     return PerWorker(ListLengths, *(column.to_numpy() for column in longest.columns))
 
 
-def _teams(sets: DataFrame, bands: Bands) -> DataFrame:
+def _teams(sets: DataFrame, slacks: DataFrame, bands: Bands) -> DataFrame:
+    """The members of each team, which is split so that two sets of negative slack never meet."""
     index = _entries(sets, bands)
     counted = index.groupBy("signature").agg(F.count("*").alias("_load"))
     long_lists = stage(counted.where(f"_load >= {MIN_COSTED_LENGTH}"))
@@ -218,7 +253,15 @@ def _teams(sets: DataFrame, bands: Bands) -> DataFrame:
     members = roles.groupBy("team", "set_no").agg(
         F.expr("bool_or(probes) AS probes"), F.expr("bool_or(NOT probes) AS indexed")
     )
-    return stage(members.join(sets.drop("shingles"), "set_no"))
+    halves = members.join(slacks, "set_no").selectExpr(
+        "set_no",
+        "doc_id",
+        "n_shingles",
+        """stack(2, 2 * team, probes AND slack >= 0, indexed,
+                   2 * team + 1, probes AND slack < 0, indexed AND slack >= 0)
+           AS (team, probes, indexed)""",
+    )
+    return stage(halves.where("probes OR indexed"))
 
 
 def _candidates(
@@ -229,8 +272,12 @@ def _candidates(
         raise ValueError("A shingle has at least one word.")
     texts, shingling = id_and_text(docs), _Shingling(shingle_words, Bands(threshold))
     classes = stage(_classes(texts, shingling))
-    sets = _suspects(texts, classes, shingling)
-    return classes, _teams(sets, shingling.bands), sets
+    suspects, totals = stage_measured(
+        _suspects(texts, classes, shingling), n_shingles="coalesce(sum(n_shingles), 0)"
+    )
+    slacks = _slacks(suspects, totals["n_shingles"], threshold)
+    sets = suspects.join(slacks, "set_no", "left_semi")
+    return classes, _teams(sets, slacks, shingling.bands), suspects
 
 
 def copy_classes(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
@@ -275,11 +322,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each of the `similarity_groups`: the smallest ``doc_id``.
 
-    Of several rows with that id, the one with the greatest text stays. Rows without an id stay.
+    Of several rows with that id, the one with the greatest text stays, and of those the one whose
+    columns are greatest as a string. Rows without an id stay.
     """
-    groups = similarity_groups(docs, shingle_words, threshold)
-    later = groups.where("doc_id != component_id").select("doc_id")
+    groups = similarity_groups(docs, shingle_words, threshold).dropna(subset="doc_id")
+    ids = groups.groupBy("doc_id").agg(
+        F.expr("bool_or(doc_id != component_id) AS goes"), F.expr("count(*) > 1 AS repeats")
+    )
+    special, found = stage_measured(ids.where("goes OR repeats"), ties="count_if(NOT goes)")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    firsts = rows.dropna().join(later, "doc_id", "left_anti").withColumn("turn", turn)
-    return firsts.where("turn = 1").select("row.*").union(docs.where(F.isnull("doc_id")))
+    kept = rows.join(special, "doc_id", "left_anti").select("row.*")
+    if not found["ties"]:
+        return kept
+    greatest_first = F.desc("row.text"), F.col("row").cast("string").desc()
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(*greatest_first))
+    tied = rows.join(special.where("NOT goes"), "doc_id", "left_semi").withColumn("turn", turn)
+    return kept.union(tied.where("turn = 1").select("row.*"))

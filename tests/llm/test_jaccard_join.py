@@ -4,7 +4,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from reelmine.llm import jaccard_join
 from reelmine.llm.jaccard_join import (
     copy_classes,
     drop_near_duplicates,
@@ -12,7 +14,7 @@ from reelmine.llm.jaccard_join import (
     similarity_groups,
 )
 from reelmine.llm.segments import Bands, ListLengths, Subsets
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -100,5 +102,42 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(kept, documents(spark, staying).collect())
 
 
+@pytest.mark.parametrize("own_words", [40, 20])
+def test_boilerplate_alone_calls_for_no_comparisons(spark, own_words):
+    def comparisons(n_docs, n_near_copies):
+        texts = [
+            " ".join([prose(0, 160), *(f"d{n}x{place}" for place in range(own_words))])
+            for n in range(n_docs)
+        ]
+        docs = documents(spark, enumerate(texts + [f"{own} too" for own in texts[:n_near_copies]]))
+        teams = jaccard_join._candidates(docs, 4, Fraction(17, 20))[1].groupBy("team")
+        products = teams.agg(F.expr("count_if(probes) * count_if(indexed)"))
+        return sum(n for _, n in products.collect())
+
+    assert comparisons(2_000, 0) == 0
+    assert 0 < comparisons(4_000, 1) <= 2.2 * comparisons(2_000, 1)
+
+
+def test_links_on_the_edge_of_the_slack_are_kept(spark):
+    def words(name, n_words):
+        return " ".join(f"{name}x{place}" for place in range(n_words))
+
+    rows = [
+        (100 * family + n_own, f"{words(family, 28)} {words(f'{family}own{n_own}', n_own)}")
+        for family, pair in enumerate([(3, 4), (0, 7), (0, 8), (4, 5), (1, 6), (2, 6)])
+        for n_own in pair
+    ]
+    groups, links = compare_all_pairs(rows, 1, 0.8)
+    assert [similarity for _, _, similarity in links] == [0.8] * 3
+    assert_rows(similarity_groups(documents(spark, rows), 1, 0.8), groups)
+
+
+def test_of_rows_with_equal_id_and_text_the_greatest_stays(spark):
+    rows = [(1, "same", "b"), (1, "same", "c"), (1, "same", "a"), (1, "less", "z"), (2, "x", None)]
+    for ordered in (rows, rows[::-1]):
+        docs = frame(spark, ordered, "doc_id BIGINT, text STRING, source STRING")
+        assert_rows(drop_near_duplicates(docs), [rows[1], rows[4]])
+
+
 def test_no_rows(spark):
     assert_rows(similarity_groups(documents(spark, [])), [])
