@@ -6,11 +6,16 @@ and the others are joined to the table of all words.
 
 N-grams are cut into shards by their previous word. A word too frequent for one shard is *spread*
 over several: its trigrams by the word before it, and its bigrams by the word after it.
+
+Shards are built, and later asked, in a few *waves* of previous words with equal shares of the
+tokens. No shard belongs to two waves, so only one wave's n-grams are in transit at a time.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +30,7 @@ from reelmine.llm.packets import pack, unpack
 from reelmine.llm.texts import map_chunks, spaced_words
 from reelmine.llm.workers import PerWorker
 from reelmine.plans.ordering import running_totals
+from reelmine.plans.skew import parallelism
 from reelmine.plans.staging import stage
 
 # A word is broadcast if it makes up more than one in this many tokens, so fewer than this many
@@ -33,6 +39,9 @@ OWN_IDS = 1 << 20
 OWN_ID_BYTES = 64
 # Training tokens per shard. A shard of words that are not spread has at most twice as many.
 SHARD_TOKENS = 1_000_000
+# The most waves, and the shards that are worth a wave of their own.
+WAVES = 3
+WAVE_SHARDS = 8
 
 END_WORD = b""
 UNKNOWN_ID, _BEGIN_ID, _FIRST_WORD_ID = range(FIRST_FREE_ID, FIRST_FREE_ID + 3)
@@ -42,7 +51,9 @@ class Layout:
     """The ids of the frequent words, and the unigram probability and the shards of any id."""
 
     def __init__(self, frequent: pa.Table, tiers: pa.Table):
-        self._shard_tokens = tiers["shard_tokens"][0].as_py() if len(tiers) else SHARD_TOKENS
+        self._shard_tokens, self._wave_tokens = (
+            tiers[name][0].as_py() if len(tiers) else 1 for name in ("shard_tokens", "wave_tokens")
+        )
         self._words = frequent["word"].combine_chunks()
         self._ids = np.append(frequent["id"].to_numpy(), UNKNOWN_ID)
 
@@ -56,7 +67,7 @@ class Layout:
         self._first_ids, self._tokens_before = offsets_of(sizes), offsets_of(self._counts * sizes)
         self._unigrams = (self._counts + 0.5) / denominator
         self._n_shards = np.maximum(1, -(-self._counts // self._shard_tokens))
-        self.n_ids, self.any_spread = int(self._first_ids[-1]), self._n_shards.max() > 1
+        self.n_ids = int(self._first_ids[-1])
         self._low_tiers = self._search_tiers(np.arange(min(self.n_ids, OWN_IDS))).astype(np.int32)
 
     def _search_tiers(self, ids: np.ndarray) -> np.ndarray:
@@ -81,12 +92,29 @@ class Layout:
     def is_spread(self, ids: np.ndarray) -> np.ndarray:
         return (self._n_shards > 1).take(self._tiers(ids))
 
+    def any_spread(self, wave: range) -> bool:
+        first, last = self._search_tiers(np.array([wave[0], wave[-1]]))
+        return bool(self._n_shards[first : last + 1].max() > 1)
+
+    def _tokens_below(self, ids: np.ndarray, tiers: np.ndarray) -> np.ndarray:
+        within = (ids - self._first_ids.take(tiers)) * self._counts.take(tiers)
+        return self._tokens_before.take(tiers) + within
+
+    def waves(self) -> list[range]:
+        """The ids of each wave's previous words. A model that has learned nothing has no wave."""
+
+        def wave_of(word: int) -> int:
+            return self._tokens_below(word, self._search_tiers(word)) // self._wave_tokens
+
+        ids, n_waves = range(self.n_ids), -(-self._tokens_before[-1] // self._wave_tokens)
+        firsts = {bisect_left(ids, wave, _BEGIN_ID, key=wave_of) for wave in range(n_waves)}
+        return list(starmap(range, pairwise(sorted({*firsts, self.n_ids}))))
+
     def spans(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first shard of each previous word, and the number of its shards."""
         tiers = self._tiers(ids)
-        within = (ids - self._first_ids.take(tiers)) * self._counts.take(tiers)
-        firsts = (self._tokens_before.take(tiers) + within) // self._shard_tokens
-        return firsts, self._n_shards.take(tiers)
+        below = self._tokens_below(ids, tiers)
+        return below // self._shard_tokens + below // self._wave_tokens, self._n_shards.take(tiers)
 
     def shards(self, keys: np.ndarray) -> np.ndarray:
         shards, n_shards = self.spans(keys[0])
@@ -97,13 +125,14 @@ class Layout:
         return shards
 
 
-def trigrams(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The key of every token of the texts at these offsets."""
+def trigrams(ids: np.ndarray, offsets: np.ndarray, wave: range) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the texts' tokens whose previous word is in the wave, and each text's offset."""
     previous = np.roll(ids, 1)
     previous[offsets[:-1]] = _BEGIN_ID
-    before_previous = np.roll(previous, 1)
-    before_previous[offsets[:-1]] = _BEGIN_ID
-    return np.stack([previous, before_previous, ids])
+    places = np.flatnonzero((previous >= wave.start) & (previous < wave.stop))
+    keys = np.stack([previous[places], previous[places - 1], ids[places]])
+    keys[1, keys[0] == _BEGIN_ID] = _BEGIN_ID
+    return keys, np.searchsorted(places, offsets)
 
 
 def _count_chunk(chunk: pa.RecordBatch) -> dict:
@@ -124,21 +153,30 @@ def number_words(texts: DataFrame) -> DataFrame:
     return numbered.selectExpr("word", "n", f"place + {_FIRST_WORD_ID - 1} AS id")
 
 
-def frequent_words(words: DataFrame) -> DataFrame:
+def frequent_words(words: DataFrame, n_tokens: int) -> DataFrame:
     """The rows of the words that a `Layout` holds."""
-    n_tokens = words.selectExpr("coalesce(sum(n), 0)").first()[0]
     is_frequent = F.expr(f"n > {n_tokens // OWN_IDS} AND length(word) <= {OWN_ID_BYTES}")
     return words.where(is_frequent | (F.col("word") == END_WORD))
 
 
-def count_tiers(words: DataFrame) -> DataFrame:
-    """``n, n_words, shard_tokens``: fewer rows than the square root of twice the tokens."""
-    tiers = words.groupBy("n").agg(F.count("*").alias("n_words"))
-    return tiers.withColumn("shard_tokens", F.lit(SHARD_TOKENS))
+def count_tiers(words: DataFrame, n_tokens: int, n_texts: int) -> DataFrame:
+    """``n, n_words, shard_tokens, wave_tokens``: fewer rows than the root of twice the tokens."""
+    wave_tokens = max(WAVE_SHARDS * SHARD_TOKENS, (n_tokens + n_texts) // WAVES + 1)
+    sizes = {"shard_tokens": F.lit(SHARD_TOKENS), "wave_tokens": F.lit(wave_tokens)}
+    return words.groupBy("n").agg(F.count("*").alias("n_words")).withColumns(sizes)
+
+
+def _as_packet(ids: np.ndarray) -> dict:
+    packet = pack(np.zeros_like(ids), ids)[0]
+    return {"n_keys": packet["n_keys"], "keys": packet["keys"]}
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
 
 
 def encode_texts(texts: DataFrame, words: DataFrame, layout: PerWorker) -> DataFrame:
-    """The ids of all tokens, as one row per chunk of texts that `encoded_chunks` can read.
+    """The tokens' ids of ``doc_id, learned, text`` rows, in chunks that `encoded_chunks` can read.
 
     A chunk asks for each of its rare words once, so no word is a hot key of the join. Until the
     answers come, those words have numbers beyond the model's ids.
@@ -150,36 +188,39 @@ def encode_texts(texts: DataFrame, words: DataFrame, layout: PerWorker) -> DataF
         ids = layout.get().frequent_ids(distinct)
         rare = np.flatnonzero(ids == UNKNOWN_ID)
         ids[rare] = layout.get().n_ids + np.arange(len(rare))
-        tokens = np.insert(ids[found.codes], found.offsets[1:], ids[-1])
-        packet = pack(np.zeros_like(tokens), tokens)[0]
+        rows = chunk.drop_columns("text").append_column("n_tokens", np.diff(found.offsets) + 1)
         return {
-            "doc_ids": to_lists(chunk["doc_id"], [0, len(chunk)]),
-            "lengths": to_lists(np.diff(found.offsets) + 1, [0, len(chunk)]),
-            "n_keys": packet["n_keys"],
-            "keys": packet["keys"],
+            "texts": to_lists(rows.to_struct_array(), [0, len(chunk)]),
+            **_as_packet(np.insert(ids[found.codes], found.offsets[1:], ids[-1])),
             "n_rare": [len(rare)],
             "rare": to_lists(distinct.take(rare), [0, len(rare)]),
         }
 
-    schema = """doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, n_keys BIGINT, keys BINARY,
-                n_rare BIGINT, rare ARRAY<BINARY>"""
-    cut = map_chunks(texts, split, schema)
+    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _single_rows(batches):
+            answers = chunk["answers"].flatten()
+            rare_ids = np.full(chunk["n_rare"][0].as_py(), UNKNOWN_ID)
+            rare_ids[answers.field("slot").to_numpy()] = answers.field("id").to_numpy()
+            ids = unpack(chunk).copy()
+            rare = np.flatnonzero(ids >= layout.get().n_ids)
+            ids[rare] = rare_ids[ids[rare] - layout.get().n_ids]
+            yield pa.record_batch({"texts": chunk["texts"], **_as_packet(ids)})
+
+    schema = """texts ARRAY<STRUCT<doc_id: BIGINT, learned: BOOLEAN, n_tokens: BIGINT>>,
+                n_keys BIGINT, keys BINARY"""
+    cut = map_chunks(texts, split, f"{schema}, n_rare BIGINT, rare ARRAY<BINARY>")
     chunks = stage(cut.withColumn("chunk", F.monotonically_increasing_id()))
     asked = chunks.selectExpr("chunk", "posexplode(rare) AS (slot, word)")
-    known = asked.join(words, "word").repartition("chunk").groupBy("chunk")
-    answers = known.agg(F.collect_list(F.struct("slot", "id")).alias("answers"))
-    return chunks.drop("rare").join(answers.hint("merge"), "chunk", "left")
+    known = asked.join(words, "word").repartition(parallelism(texts.sparkSession), "chunk")
+    answers = known.groupBy("chunk").agg(F.collect_list(F.struct("slot", "id")).alias("answers"))
+    answered = chunks.drop("rare").join(answers.hint("merge"), "chunk", "left")
+    return answered.mapInArrow(fill_in, schema)
 
 
 def encoded_chunks(
-    batches: Iterator[pa.RecordBatch], layout: Layout
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For each row of `encode_texts`: its ``doc_id``s, their tokens' ids, and their offsets."""
-    for chunk in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        answers = chunk["answers"].flatten()
-        rare_ids = np.full(chunk["n_rare"][0].as_py(), UNKNOWN_ID)
-        rare_ids[answers.field("slot").to_numpy()] = answers.field("id").to_numpy()
-        ids = unpack(chunk).copy()
-        rare = np.flatnonzero(ids >= layout.n_ids)
-        ids[rare] = rare_ids[ids[rare] - layout.n_ids]
-        yield chunk["doc_ids"].flatten(), ids, offsets_of(chunk["lengths"].flatten().to_numpy())
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.StructArray, np.ndarray, np.ndarray]]:
+    """For each row of `encode_texts`: its ``doc_id, learned`` rows, their ids, and the offsets."""
+    for chunk in _single_rows(batches):
+        texts = chunk["texts"].flatten()
+        yield texts, unpack(chunk), offsets_of(texts.field("n_tokens").to_numpy())

@@ -8,7 +8,7 @@ one place: the trigrams to be scored travel to their shards (see `ngram_layout`)
 
     <path>/words     word, n, id: every training token; the end token is the empty word
     <path>/frequent  word, n, id: the words that are broadcast
-    <path>/tiers     n, n_words, shard_tokens: how many words have each count
+    <path>/tiers     n, n_words, shard_tokens, wave_tokens: how many words have each count
     <path>/tries     one file per shard
     <path>/shards    shard, n_bytes
 """
@@ -16,14 +16,16 @@ one place: the trigrams to be scored travel to their shards (see `ngram_layout`)
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.llm.arrays import from_lists, offsets_of, ranges, row_numbers, run_offsets, to_lists
 from reelmine.llm.ngram_layout import (
+    END_WORD,
     UNKNOWN_ID,
     Layout,
     count_tiers,
@@ -46,7 +48,7 @@ from reelmine.llm.ngram_trie import (
 from reelmine.llm.packets import PACKET, add_up_replies, by_destination, deliver, pack, unpack
 from reelmine.llm.shared_files import map_words, write_words
 from reelmine.llm.steps import outcome_of, passing_steps
-from reelmine.llm.texts import id_and_text
+from reelmine.llm.texts import whole_text
 from reelmine.llm.workers import PerWorker
 from reelmine.plans.staging import stage, write_table
 from reelmine.sources.filesystem import qualified_path
@@ -85,9 +87,9 @@ def _counted(portions: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, n
 
 
 def _count_ngrams(
-    encoded: DataFrame, layout: PerWorker, any_spread: bool, discounts: Sequence[float]
+    encoded: DataFrame, layout: PerWorker, wave: range, any_spread: bool, discounts: Sequence[float]
 ) -> DataFrame:
-    """Packets of counted keys for the shards.
+    """Packets of counted keys for the shards of a wave.
 
     The trigrams of spread words first meet by bigram, at negative destinations, to be summed. A
     bigram then goes to its own shard and to those of its trigrams, and its word's totals to all.
@@ -95,8 +97,10 @@ def _count_ngrams(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = layout.get()
-        for _, ids, offsets in encoded_chunks(batches, places):
-            keys, counts = summed([(trigrams(ids, offsets), np.ones_like(ids))])
+        for texts, ids, offsets in encoded_chunks(batches):
+            keys, offsets = trigrams(ids, offsets, wave)
+            learned = np.repeat(texts.field("learned").to_numpy(False), np.diff(offsets))
+            keys, counts = summed([(keys.compress(learned, 1), np.ones(learned.sum(), np.int64))])
             shards = places.shards(bigrams_of(keys))
             destinations = np.where(places.is_spread(keys[0]), ~shards, shards)
             yield pa.record_batch(_pack(destinations, *keys, counts)[0])
@@ -128,6 +132,11 @@ def _count_ngrams(
     return packets.where(~is_spread).union(spread)
 
 
+def _texts(docs: DataFrame, learned: Column | bool) -> DataFrame:
+    is_learned = F.lit(learned).eqNullSafe(True).alias("learned")
+    return docs.select(F.col("doc_id").cast("long"), is_learned, whole_text("text").alias("text"))
+
+
 class NgramModel:
     """A model that `fit` has stored at ``path``."""
 
@@ -144,22 +153,65 @@ class NgramModel:
 
         ``bits`` is the width of a stored logarithm; 10 bits are exact to within 2%.
         """
+        with passing_steps(docs.sparkSession):
+            return cls._learn(_texts(docs, True), path, discounts, bits)[0]
+
+    @classmethod
+    def fit_and_score(
+        cls,
+        docs: DataFrame,
+        learned: Column,
+        path: str,
+        discounts: Sequence[float] = DISCOUNTS,
+        bits: int = 10,
+    ) -> DataFrame:
+        """`fit` to the rows that meet a condition, then `score` of all; a text is encoded once."""
+
+        def steps() -> DataFrame:
+            model, encoded = cls._learn(_texts(docs, learned), path, discounts, bits)
+            return model._scores(encoded)
+
+        return outcome_of(docs.sparkSession, steps)
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """``doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity`` per id.
+
+        ``score`` is the log10 probability of the whole text. ``base_score`` is that under the
+        unigram model ``(count + 0.5) / (train_tokens + 0.5 * (distinct tokens + 1))``, to which the
+        tries back off, and ``n_known`` counts the tokens seen in training. Rows that share a
+        ``doc_id``, null included, are scored one by one and added up. A model that has learned
+        nothing gives every text the score 0. Other columns are ignored, and no rows give no rows.
+        """
+        return outcome_of(self._spark, lambda: self._scores(self._encode(_texts(docs, False))))
+
+    @classmethod
+    def _learn(
+        cls, texts: DataFrame, path: str, discounts: Sequence[float], bits: int
+    ) -> tuple[NgramModel, DataFrame]:
         if not all(0 < discount <= count for count, discount in enumerate(discounts, 1)):
             raise ValueError("A discount must be positive and at most the count it is taken off.")
-        spark, texts = docs.sparkSession, id_and_text(docs)
-        with passing_steps(spark):
-            words = write_table(number_words(texts.select("text")), f"{path}/words")
-            frequent_words(words).write.parquet(f"{path}/frequent")
-            count_tiers(words).write.parquet(f"{path}/tiers")
+        spark, training = texts.sparkSession, texts.where("learned").select("text")
         with passing_steps(spark):
-            model = cls(spark, path)
-            model._build_tries(texts, discounts, bits).write.parquet(f"{path}/shards")
-        return model
+            words = write_table(number_words(training), f"{path}/words")
+            ends = F.when(F.col("word") == END_WORD, F.col("n"))
+            n_tokens, n_texts = (total or 0 for total in words.agg(F.sum("n"), F.sum(ends)).first())
+            frequent_words(words, n_tokens).write.parquet(f"{path}/frequent")
+            count_tiers(words, n_tokens, n_texts).write.parquet(f"{path}/tiers")
+        model = cls(spark, path)
+        encoded = model._encode(texts)
+        for wave in model._totals.waves():
+            with passing_steps(spark):
+                built = model._build_tries(encoded, wave, discounts, bits)
+                built.write.parquet(f"{path}/shards", mode="append")
+        return model, encoded
 
     def _encode(self, texts: DataFrame) -> DataFrame:
-        return encode_texts(texts, self._spark.read.parquet(f"{self._path}/words"), self._layout)
+        words = self._spark.read.parquet(f"{self._path}/words")
+        return outcome_of(self._spark, lambda: encode_texts(texts, words, self._layout))
 
-    def _build_tries(self, texts: DataFrame, discounts: Sequence[float], bits: int) -> DataFrame:
+    def _build_tries(
+        self, encoded: DataFrame, wave: range, discounts: Sequence[float], bits: int
+    ) -> DataFrame:
         layout, folder = self._layout, self._path
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,17 +220,17 @@ class NgramModel:
                 write_words(_trie_path(folder, shard), words)
                 yield pa.record_batch({"shard": [shard], "n_bytes": [words.nbytes]})
 
-        packets = _count_ngrams(self._encode(texts), layout, self._totals.any_spread, discounts)
+        packets = _count_ngrams(encoded, layout, wave, self._totals.any_spread(wave), discounts)
         return deliver(packets).mapInArrow(build, "shard BIGINT, n_bytes BIGINT")
 
     def _unigram_scores(self, encoded: DataFrame) -> DataFrame:
         layout = self._layout
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for doc_ids, ids, offsets in encoded_chunks(batches, layout.get()):
+            for texts, ids, offsets in encoded_chunks(batches):
                 yield pa.record_batch(
                     {
-                        "doc_id": doc_ids,
+                        "doc_id": texts.field("doc_id"),
                         "n_tokens": np.diff(offsets),
                         "n_known": np.add.reduceat(ids != UNKNOWN_ID, offsets[:-1], dtype=np.int64),
                         "base_score": np.add.reduceat(layout.get().log_unigrams(ids), offsets[:-1]),
@@ -186,76 +238,64 @@ class NgramModel:
                 )
 
         schema = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE"
-        parts = encoded.mapInArrow(add_up, schema)
-        return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+        return encoded.mapInArrow(add_up, schema)
 
-    def _context_gains(self, encoded: DataFrame) -> DataFrame:
+    def _context_gains(self, encoded: DataFrame, wave: range) -> DataFrame:
         layout, folder = self._layout, self._path
-        # One number per file of the model. A shard without n-grams has no file and no gains.
-        listed = self._spark.read.parquet(f"{folder}/shards").select("shard").toArrow()
-        built = self._spark.sparkContext.broadcast(np.sort(listed["shard"].to_numpy()))
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for doc_ids, ids, offsets in encoded_chunks(batches, layout.get()):
-                # Nothing follows an unknown word. A spread word's bigram is asked for on its own.
-                keys = trigrams(ids, offsets)
-                n_asks = (keys[0] != UNKNOWN_ID) * (1 + layout.get().is_spread(keys[0]))
+            for texts, ids, offsets in encoded_chunks(batches):
+                # A spread word's bigram is asked for on its own.
+                keys, offsets = trigrams(ids, offsets, wave)
+                n_asks = 1 + layout.get().is_spread(keys[0])
                 firsts = offsets_of(n_asks)
                 keys, seconds = np.repeat(keys, n_asks, axis=1), firsts[:-1][n_asks == 2] + 1
                 keys[1, seconds] = ANY_WORD
                 columns, order, packets = _pack(layout.get().shards(keys) // BUNDLE_SHARDS, *keys)
                 askers = row_numbers(firsts[offsets])[order]
                 runs = run_offsets(row_numbers(packets) << 32 | askers)
-                own_runs = np.searchsorted(runs, packets)
+                own_runs, doc_ids = np.searchsorted(runs, packets), texts.field("doc_id")
                 columns["doc_ids"] = to_lists(doc_ids.take(askers[runs[:-1]]), own_runs)
                 columns["run_lengths"] = to_lists(np.diff(runs).astype(np.int32), own_runs)
                 yield pa.record_batch(columns)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
-            for bundle, portions in by_destination(batches):
-                first, end = np.searchsorted(built.value, BUNDLE_SHARDS * np.r_[bundle, bundle + 1])
-                tries = {n: Trie(map_words(_trie_path(folder, n))) for n in built.value[first:end]}
-                for part in portions:
-                    keys, places = _unpack(part), layout.get()
-                    shards, apart = places.shards(keys), places.is_spread(keys[0])
-                    gains = np.zeros(len(shards))
-                    for shard, trie in tries.items():
-                        own = np.flatnonzero(shards == shard)
-                        asked = keys.take(own, 1)
-                        gains[own] = trie.log_gains(asked, places.log_unigrams, apart[own])
-                    runs = offsets_of(from_lists(part["run_lengths"])[0])[:-1]
-                    sums = np.add.reduceat(np.rint(gains / _GAIN_UNIT).astype(np.int64), runs)
-                    yield part["doc_ids"].flatten(), sums
+            @lru_cache(BUNDLE_SHARDS)
+            def trie(shard: int) -> Trie:
+                return Trie(map_words(_trie_path(folder, shard)))
+
+            for part in (part for _, portions in by_destination(batches) for part in portions):
+                keys, places = _unpack(part), layout.get()
+                shards, apart = places.shards(keys), places.is_spread(keys[0])
+                gains = np.zeros(len(shards))
+                for shard in pa.array(shards).unique().to_pylist():
+                    own = np.flatnonzero(shards == shard)
+                    asked = keys.take(own, 1)
+                    gains[own] = trie(shard).log_gains(asked, places.log_unigrams, apart[own])
+                runs = offsets_of(from_lists(part["run_lengths"])[0])[:-1]
+                sums = np.add.reduceat(np.rint(gains / _GAIN_UNIT).astype(np.int64), runs)
+                yield part["doc_ids"].flatten(), sums
 
         schema = f"{_NGRAMS}, doc_ids ARRAY<BIGINT>, run_lengths ARRAY<INT>"
         packets = encoded.mapInArrow(ask, schema)
         # Any task can open any shard, so the packets for a popular one are split among many.
         dealt = packets.hint("rebalance", "destination").sortWithinPartitions("destination")
-        return add_up_replies(dealt, answer).select("id", F.col("total") * _GAIN_UNIT)
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, n_tokens, n_known, train_tokens, base_score, score, perplexity`` per id.
-
-        ``score`` is the log10 probability of the whole text. ``base_score`` is that under the
-        unigram model ``(count + 0.5) / (train_tokens + 0.5 * (distinct tokens + 1))``, to which the
-        tries back off, and ``n_known`` counts the tokens seen in training. Rows that share a
-        ``doc_id``, null included, are scored one by one and added up. A model that has learned
-        nothing gives every text the score 0.
-        """
-        texts = id_and_text(docs)
-
-        def steps() -> DataFrame:
-            encoded = outcome_of(self._spark, lambda: self._encode(texts))
-            base = self._unigram_scores(encoded)
-            gains = self._context_gains(encoded).toDF("scored_id", "gain")
-            return base.join(gains, F.expr("doc_id <=> scored_id"), "left").selectExpr(
-                "doc_id",
-                "n_tokens",
-                "n_known",
-                f"{self._totals.n_tokens}L AS train_tokens",
-                "base_score",
-                "base_score + coalesce(gain, 0) AS score",
-                "pow(10, -score / n_tokens) AS perplexity",
-            )
-
-        return outcome_of(self._spark, steps)
+        return add_up_replies(dealt, answer).toDF("doc_id", "gain")
+
+    def _scores(self, encoded: DataFrame) -> DataFrame:
+        gains = [
+            outcome_of(self._spark, partial(self._context_gains, encoded, wave))
+            for wave in self._totals.waves()
+        ]
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        parts = reduce(union, gains, self._unigram_scores(encoded).withColumn("gain", F.lit(0)))
+        sums = parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+        return sums.selectExpr(
+            "doc_id",
+            "n_tokens",
+            "n_known",
+            f"{self._totals.n_tokens}L AS train_tokens",
+            "base_score",
+            f"base_score + gain * {_GAIN_UNIT!r}D AS score",
+            "pow(10, -score / n_tokens) AS perplexity",
+        )

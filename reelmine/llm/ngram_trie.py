@@ -6,8 +6,9 @@ is needed to score a word therefore lies under one node of the first level.
 
 A level is two monotone sequences. Its pointers say where each parent's children begin. Its labels
 are the children's ids, each raised by the last label of the parent before, so finding a child is a
-successor search for its id relative to its context. Contexts carry a back-off weight and leaves a
-probability, both as quantised logarithms.
+successor search for its id relative to its context. A trigram's leaf is labelled with the rank of
+its bigram among those of the previous word, which takes fewer bits than the word's id. Contexts
+carry a back-off weight and leaves a probability, both as quantised logarithms.
 """
 
 from __future__ import annotations
@@ -113,8 +114,18 @@ def _with_bigrams(keys: np.ndarray, counts: np.ndarray) -> _Counted:
     return np.insert(keys, places, bigrams, axis=1), np.insert(counts, places, their_counts)
 
 
+def _shortenings(keys: np.ndarray) -> np.ndarray:
+    """For each trigram among the ordered keys, the index of its bigram."""
+    pairs, bigrams = _sortable(keys[::2]), np.flatnonzero(keys[1] == ANY_WORD)
+    return bigrams[np.searchsorted(pairs[bigrams], pairs[keys[1] != ANY_WORD])]
+
+
 def _smoothed(
-    keys: np.ndarray, counts: np.ndarray, unigrams: _ById, discounts: Sequence[float]
+    keys: np.ndarray,
+    counts: np.ndarray,
+    shorter: np.ndarray,
+    unigrams: _ById,
+    discounts: Sequence[float],
 ) -> tuple[np.ndarray, np.ndarray]:
     """Interpolated Kneser-Ney: the back-off weight of each context, the probability of each key."""
     contexts = _runs(keys[:2])
@@ -127,8 +138,6 @@ def _smoothed(
     probabilities = (counts - taken) / totals[context_of]
     bigrams, trigrams = np.flatnonzero(keys[1] == ANY_WORD), np.flatnonzero(keys[1] != ANY_WORD)
     probabilities[bigrams] += backoffs[context_of[bigrams]] * unigrams(keys[2, bigrams])
-    pairs = _sortable(keys[::2])
-    shorter = bigrams[np.searchsorted(pairs[bigrams], pairs[trigrams])]
     probabilities[trigrams] += backoffs[context_of[trigrams]] * probabilities[shorter]
     probabilities[keys[2] < FIRST_FREE_ID] = 1
     return backoffs, probabilities
@@ -144,7 +153,12 @@ def encode_trie(
 ) -> np.ndarray:
     """The words of a shard's file, from portions of its keys, which may repeat, with counts."""
     nodes, counts = _with_bigrams(*summed(counted))
-    sections = [_quantised(part, bits) for part in _smoothed(nodes, counts, unigrams, discounts)]
+    shorter = _shortenings(nodes)
+    sections = [
+        _quantised(part, bits) for part in _smoothed(nodes, counts, shorter, unigrams, discounts)
+    ]
+    branches = run_offsets(nodes[0])
+    nodes[2, nodes[1] != ANY_WORD] = shorter - np.repeat(branches[:-1], np.diff(branches))[shorter]
     while len(nodes):
         pointers = _runs(nodes[:-1])
         labels = nodes[-1] + 1
@@ -174,19 +188,13 @@ class Trie:
         nodes[asked] = np.where(equal & (places <= np.repeat(ends, sizes)), places - 1, -1)
         return nodes
 
-    def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's log probability if it is there, else its context's log back-off weight."""
-        firsts, order = distinct_keys(keys)
-        keys, nodes = keys.take(firsts, 1), np.zeros(len(firsts), np.int64)
-        for level, ids in enumerate(keys):
-            runs = _runs(keys[: level + 1])
-            children = self._children(level, nodes[runs[:-1]], ids[runs[:-1]])
-            contexts, nodes = nodes, np.repeat(children, np.diff(runs))
-        present, backing_off = nodes >= 0, (nodes < 0) & (contexts >= 0)
-        steps = np.zeros(len(nodes), np.int64)
-        steps[present] = self._probabilities[nodes[present]]
+    def _logs(self, contexts: np.ndarray, leaves: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Each leaf's log probability if it is there, else the shorter n-gram's, backed off."""
+        present, backing_off = leaves >= 0, (leaves < 0) & (contexts >= 0)
+        steps = np.zeros(len(leaves), np.int64)
+        steps[present] = self._probabilities[leaves[present]]
         steps[backing_off] = self._backoffs[contexts[backing_off]]
-        return steps[order] * (-DECADES / (1 << self._probabilities.width)), present[order]
+        return steps * (-DECADES / (1 << self._probabilities.width)) + np.where(present, 0, shorter)
 
     def log_gains(self, keys: np.ndarray, log_unigrams: _ById, apart: np.ndarray) -> np.ndarray:
         """For each n-gram, log10 of its word's probability there over its unigram probability.
@@ -194,9 +202,21 @@ class Trie:
         Where a trigram and its bigram are asked for ``apart``, the trigram's gain is that over the
         bigram, so the two add up to the whole.
         """
-        gains, present = self._look_up(keys)
-        again = np.flatnonzero((present == apart) & (keys[1] != ANY_WORD))
-        shorter, found = self._look_up(bigrams_of(keys.take(again, 1)))
-        gains[again] += np.where(apart[again], -shorter, shorter)
-        present[again] = found & ~apart[again]
-        return gains - np.where(present, log_unigrams(keys[2]), 0)
+        firsts, order = distinct_keys(keys)
+        previous, before, word = keys = keys.take(firsts, 1)
+        singles, pairs = run_offsets(previous), _runs(keys[:2])
+        branches = self._children(0, np.zeros(len(singles) - 1, np.int64), previous[singles[:-1]])
+        short = self._children(1, branches, np.full_like(branches, ANY_WORD))
+        first_bigrams = self._levels[2][0][np.maximum(short, 0)]
+        branches, short, first_bigrams = np.repeat(
+            [branches, short, first_bigrams], np.diff(singles), axis=1
+        )
+        branches[before == ANY_WORD] = -1
+        long = self._children(1, branches[pairs[:-1]], before[pairs[:-1]]).repeat(np.diff(pairs))
+
+        bigrams = self._children(2, short, word)
+        trigrams = self._children(2, np.where(bigrams >= 0, long, -1), bigrams - first_bigrams)
+        alone = log_unigrams(word)
+        after_one = self._logs(short, bigrams, alone)
+        after_two = self._logs(long, trigrams, after_one)
+        return (after_two - np.where(apart[firsts] & (before != ANY_WORD), after_one, alone))[order]

@@ -80,7 +80,7 @@ def trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(5, 1)
 
     def fit_and_score() -> DataFrame:
-        return NgramModel.fit(docs.where(~held_out), scratch_path(spark, "trigrams")).score(docs)
+        return NgramModel.fit_and_score(docs, ~held_out, scratch_path(spark, "trigrams"))
 
     scores = outcome_of(spark, fit_and_score)
     return scores.select("doc_id", held_out, *scores.columns[1:])

@@ -2,9 +2,12 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelmine.llm.elias_fano import EliasFano, PackedInts
+from reelmine.llm.ngram_layout import END_WORD, UNKNOWN_ID, Layout
 from reelmine.llm.ngram_model import DISCOUNTS, NgramModel
 from reelmine.llm.ngram_trie import Trie, encode_trie
 from tests.helpers import assert_rows
@@ -103,6 +106,29 @@ def test_words_that_are_not_broadcast_keep_their_own_contexts(
         assert row.score == pytest.approx(plain.score(texts[row.doc_id]), abs=row.n_tokens * 2e-6)
 
 
+def test_fitting_to_some_rows_and_scoring_all_in_one_go(spark, tmp_path, any_corpus_size):
+    learned = F.when(F.col("doc_id") < len(TRAINING), True)
+    docs = documents(spark, enumerate(SCORED))
+    scored = NgramModel.fit_and_score(docs, learned, str(tmp_path), bits=24).collect()
+    plain = PlainKneserNey(TRAINING)
+    for row in scored:
+        assert row.score == pytest.approx(plain.score(SCORED[row.doc_id]), abs=row.n_tokens * 2e-6)
+    assert_rows(NgramModel(spark, str(tmp_path)).score(docs), scored)
+
+
+@pytest.mark.parametrize("wave_tokens", [1, 70, 333, 10**6])
+def test_waves_cover_all_words_and_share_no_shard(wave_tokens):
+    tiers = {"n": [500, 90, 40, 7, 1], "n_words": [1, 2, 1, 9, 200]}
+    sizes = {"shard_tokens": [30] * 5, "wave_tokens": [wave_tokens] * 5}
+    layout = Layout(pa.table({"word": [END_WORD], "n": [40], "id": [7]}), pa.table(tiers | sizes))
+    waves = layout.waves()
+    assert [word for wave in waves for word in wave] == list(range(UNKNOWN_ID + 1, layout.n_ids))
+    assert (len(waves) > 1) == (wave_tokens < layout.n_tokens)
+    spans = [layout.spans(np.array(wave)) for wave in waves]
+    for (firsts, n_shards), (next_firsts, _) in zip(spans, spans[1:]):
+        assert (firsts + n_shards).max() <= next_firsts.min()
+
+
 def test_a_trie_gives_the_same_gains_for_ids_of_any_width():
     rng = np.random.default_rng(0)
     learned, asked = rng.integers(2, 12, (2, 3, 400))
