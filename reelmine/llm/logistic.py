@@ -2,49 +2,85 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
-SWEEPS = 60
+# The L2 penalty. It makes the optimum unique, and shares a weight among features that always agree.
+RIDGE = 0.02
+# A fit ends when no weight that is free to move has a steeper slope than this, in rows.
+TOLERANCE = 1e-6
+MAX_STEPS = 500
+
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def _curved_loss(chances: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+    """At most what shifts of the log odds add to the loss beyond its slope; exact for tiny ones."""
+    rise = np.log1p(chances * np.expm1(np.clip(shifts, -30, 30))) + np.maximum(shifts - 30, 0)
+    return rise - chances * shifts
+
+
+def _solve(
+    times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """Roughly the ``x`` with ``times(x) == target``, by preconditioned conjugate gradients."""
+    solution, rest, direction = np.zeros_like(target), target, target / diagonal
+    error = first_error = rest @ direction
+    for _ in range(min(2 * len(target), 100)):
+        if error <= 1e-6 * first_error:
+            break
+        image = times(direction)
+        length = error / (direction @ image)
+        solution, rest = solution + length * direction, rest - length * image
+        error, before = rest @ (rest / diagonal), error
+        direction = rest / diagonal + error / before * direction
+    return solution
+
+
 def fit_logistic(
-    entries: tuple[np.ndarray, np.ndarray, np.ndarray],
-    labels: np.ndarray,
-    counts: np.ndarray,
-    n_features: int,
-    penalty: float,
+    entries: Entries, labels: np.ndarray, counts: np.ndarray, penalties: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias by coordinate descent, from ``example, feature, value`` entries.
+    """Weights and bias by projected Newton steps, from ``example, feature, value`` entries.
 
-    Example ``i`` stands for ``counts[i]`` rows with the mean label ``labels[i]``. The L1
-    ``penalty`` is in rows: a feature gets weight only while it explains more rows than that which
-    the others do not. Without any rows, the bias alone says that label 1 is unlikely.
+    Example ``i`` stands for ``counts[i]`` rows with the mean label ``labels[i]``. A feature's L1
+    penalty is in rows: it gets weight only while it explains more rows than that which the others
+    do not. The order of examples and features does not matter.
     """
-    order = np.argsort(entries[1], kind="stable")
-    examples, features, values = (column[order] for column in entries)
-    cuts = np.searchsorted(features, np.arange(1, n_features))
-    columns = list(zip(np.split(examples, cuts), np.split(values, cuts)))[:n_features]
-    weights = np.zeros(n_features)
-    bias = np.log((counts @ labels + 0.1) / (counts @ (1 - labels) + 0.9))
-    log_odds = np.full(len(labels), bias)
-
-    def newton_step(rows: np.ndarray | slice, value: np.ndarray | float, pull: float) -> float:
-        predicted, weighted = sigmoid(log_odds[rows]), counts[rows] * value
-        slope = weighted @ (predicted - labels[rows]) + pull
-        curvature = (weighted * value) @ (predicted * (1 - predicted)) + 0.1
-        return min(1.0, max(-1.0, -slope / curvature))
-
-    for sweep in range(SWEEPS):
-        for feature in range(n_features) if sweep % 10 == 0 else np.flatnonzero(weights):
-            rows, value = columns[feature]
-            step = max(newton_step(rows, value, penalty), -weights[feature])
-            weights[feature] += step
-            log_odds[rows] += step * value
-        step = newton_step(slice(None), 1.0, sigmoid(bias) - 0.1)
-        bias += step
-        log_odds += step
-    return weights, float(bias)
+    n_examples, size = len(labels), len(penalties) + 1
+    constant = np.arange(n_examples), np.full(n_examples, size - 1), np.ones(n_examples)
+    examples, features, values = map(np.append, entries, constant)
+    penalties, floor = np.append(penalties, 0), np.append(np.zeros(size - 1), -np.inf)
+
+    def per_example(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(examples, weights[features] * values, n_examples)
+
+    def per_feature(amounts: np.ndarray, power: int = 1) -> np.ndarray:
+        return np.bincount(features, amounts[examples] * values**power, size)
+
+    weights = np.zeros(size)
+    for _ in range(MAX_STEPS):
+        chances = sigmoid(per_example(weights))
+        slopes = per_feature(counts * (chances - labels)) + penalties + RIDGE * weights
+        if np.abs(np.minimum(slopes, weights - floor)).max() < TOLERANCE:
+            break
+        bends = counts * chances * (1 - chances)
+        diagonal = per_feature(bends, 2) + RIDGE
+        free = (weights - floor > TOLERANCE) | (slopes < 0)
+        step = _solve(
+            lambda x: free * (per_feature(bends * per_example(x)) + RIDGE * x),
+            diagonal,
+            -slopes * free,
+        )
+        step = np.where(free, step, -weights)
+        for length in 0.5 ** np.arange(50):
+            change = np.maximum(length * step, floor - weights)
+            curved = counts @ _curved_loss(chances, per_example(change))
+            if curved + RIDGE / 2 * change @ change <= -0.9 * slopes @ change:
+                break
+        weights += change
+    return weights[:-1], float(weights[-1])

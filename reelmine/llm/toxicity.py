@@ -3,88 +3,46 @@
 1. Lexicons are learned from whatever labelled documents there are, and join the given voters.
 2. All voters vote on all documents. A `label_model` estimates their accuracies and correlations
    from the counts of the vote patterns, anchored by the known labels.
-3. Its posterior labels, over all documents, single out the words and stems that go with toxicity.
-4. A logistic regression on those terms is fitted to the posterior labels. It needs no voters, and
-   knows terms that were in no lexicon.
-
-Terms only ever add to a score and length does not dilute them, so one abusive line makes a long
-document toxic, while a long clean one gathers nothing.
+3. Its posterior labels, over all documents, single out the `terms` that go with toxicity.
+4. A linear `classifier` of those terms and of the votes is fitted to the posterior labels. It knows
+   terms that were in no lexicon.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched, compress
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.llm.arrays import from_lists, row_numbers, tally, to_lists
+from reelmine.llm.classifier import Classifier, fit_classifier
 from reelmine.llm.label_model import LabelModel, fit_label_model
-from reelmine.llm.logistic import fit_logistic, sigmoid
 from reelmine.llm.steps import passing_steps
+from reelmine.llm.terms import TermStatistics
 from reelmine.llm.texts import Words, id_and_text, map_chunks, per_text, plain_words
 from reelmine.llm.voters import (
     COMMON_VOTERS,
-    STEM_LETTERS,
     Lexicon,
     Voter,
     cast_votes,
-    term_counts,
+    from_patterns,
+    to_patterns,
 )
 from reelmine.plans.ordering import draw_rows
 from reelmine.plans.skew import lookup_join
-from reelmine.plans.staging import stage, stage_counted, stage_measured
+from reelmine.plans.staging import stage, stage_counted
 
 # The distinct vote patterns are collected, and four learned voters are added to the given ones.
 MAX_VOTERS = 16
-# New terms per fit. Any further ones are weeded in further fits, beside those that have held up.
-MAX_TERMS = 8192
-# The classifier's vocabulary: the longest word in it, the least share of a term's documents that
-# are toxic, and the least log likelihood ratio of that share against the corpus.
-MAX_TERM_LETTERS = 40
-MIN_TOXIC_SHARE = 0.6
-MIN_EVIDENCE = 7.0
-# Terms with at least this share also count as one feature, so each gains from the others' cases.
+# A learned lexicon takes terms of at least this weight, and trusts those with at least this share.
+MIN_LEXICON_WEIGHT = 0.25
 UNAMBIGUOUS_SHARE = 0.97
-# The L1 penalty of the regressions, in documents.
-PENALTY = 0.5
-# A term counts for no more than this many occurrences in a document.
-MAX_OCCURRENCES = 3
-
-_Labeller = Callable[[pa.RecordBatch, Words], np.ndarray]
-
-
-def _features(
-    rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, unambiguous: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``row, feature, value``. Feature 0 is having any unambiguous term; the terms follow."""
-    marked = np.unique(rows[unambiguous[terms]])
-    values = np.log2(1.0 + np.minimum(counts, MAX_OCCURRENCES))
-    return (
-        np.append(marked, rows),
-        np.append(np.zeros_like(marked), terms + 1),
-        np.append(np.ones(len(marked)), values),
-    )
-
-
-@dataclass(frozen=True)
-class Classifier:
-    """A logistic regression with one of its ``weights`` for each of the `_features`."""
-
-    terms: list[str]
-    unambiguous: np.ndarray
-    weights: np.ndarray
-    bias: float
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        found = term_counts(plain_words(texts), self.terms)
-        rows, features, values = _features(*found, self.unambiguous)
-        evidence = np.bincount(rows, self.weights[features] * values, len(texts))
-        return pa.array(sigmoid(self.bias + evidence))
+# From this share of a text's words on, learned terms are too dense to be there by chance.
+DENSE_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -98,7 +56,7 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """The chance, from 0 to 1, that the whole text is toxic.
 
-        A null or empty text has the lowest score there is, like any text without a known term.
+        A null or empty text has the lowest score there is, like any text without terms or votes.
         """
         return per_text(text, self.classifier, "DOUBLE")
 
@@ -107,158 +65,53 @@ def _known_labels(chunk: pa.RecordBatch, _: Words | None = None) -> np.ndarray:
     return chunk["label"].to_numpy(zero_copy_only=False)
 
 
-def _word_counts(rows: DataFrame, label: _Labeller) -> DataFrame:
-    """``word, n, toxic``: the distinct texts with each word, and the sum of their mean labels."""
-
-    def count_words(chunk: pa.RecordBatch) -> dict:
-        words = plain_words(chunk["text"])
-        pairs = tally(row_numbers(words.offsets) << 32 | words.codes)[0]
-        texts, codes, weights = pairs >> 32, pairs & 0xFFFFFFFF, 1 / chunk["copies"].to_numpy()
-        return {
-            "word": words.distinct.cast(pa.string()),
-            "n": np.bincount(codes, weights[texts]).astype(float),
-            "toxic": np.bincount(codes, (weights * label(chunk, words))[texts]).astype(float),
-        }
-
+def _weighted(rows: DataFrame) -> DataFrame:
+    """Adds ``weight``, which adds up to 1 over the copies of a text."""
     rows = rows.withColumn("digest", F.xxhash64("text"))
-    copied = stage(rows.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1"))
-    rows = lookup_join(rows, "left", digest=copied).fillna(1, "copies")
-    counted = map_chunks(rows, count_words, "word STRING, n DOUBLE, toxic DOUBLE")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-
-
-def _terms_of_word() -> Column:
-    forms = [f"if(length(word) <= {MAX_TERM_LETTERS}, word, NULL)"]
-    forms += [f"if(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in STEM_LETTERS]
-    return F.expr(f"explode(array({', '.join(forms)})) AS term")
-
+    copied = stage(rows.groupBy("digest").agg(F.expr("1 / count(*) AS weight")).where("weight < 1"))
+    return lookup_join(rows, "left", digest=copied).fillna(1.0, "weight").drop("digest")
 
-def _telling_terms(rows: DataFrame, label: _Labeller, voters: Sequence[Voter]) -> DataFrame:
-    """``term, evidence, share`` for the lexicons' terms and all others that go with toxicity."""
-    # Near copies of a long toxic text inflate the share among all uses of words, but not the mean
-    # of the words' own shares.
-    words, totals = stage_measured(
-        _word_counts(rows, label),
-        by_use="(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(n), 0) + 2)",
-        by_word="(coalesce(sum(toxic / n), 0) + 1) / (count(*) + 2)",
-    )
-    share, usual = F.col("toxic") / F.col("n"), min(totals.values())
-    evidence = F.col("n") * (
-        share * F.log((share + 1e-9) / usual)
-        + (1 - share) * F.log((1 + 1e-9 - share) / (1 - usual))
-    )
-    is_telling = (share >= max(MIN_TOXIC_SHARE, usual)) & (evidence >= MIN_EVIDENCE)
-    listed = [term for voter in voters if isinstance(voter, Lexicon) for term in voter.terms]
-    # Half an imagined clean document keeps a few cases from looking conclusive.
-    return (
-        words.select(_terms_of_word(), "n", "toxic")
-        .dropna()
-        .groupBy("term")
-        .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-        .where(is_telling | F.col("term").isin(listed))
-        .withColumn("evidence", F.when(is_telling, F.round(evidence, 3)).otherwise(0))
-        .selectExpr("term", "evidence", "toxic / (n + 0.5) AS share")
-    )
 
+def _draw_labels(labels: DataFrame, sample_rows: int) -> DataFrame:
+    given = labels.selectExpr("bigint(doc_id) AS doc_id", "double(boolean(toxic)) AS label")
+    known = given.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
+    lot = F.xxhash64("doc_id")
+    return stage(draw_rows(known, lot, sample_rows).orderBy(lot).limit(sample_rows))
 
-def _blocks(candidates: DataFrame, drawn: DataFrame) -> Iterator[dict[str, float]]:
-    """All terms with their shares, best attested first, `MAX_TERMS` at a time."""
 
-    def list_words(chunk: pa.RecordBatch) -> dict:
-        return {"word": plain_words(chunk["text"]).distinct.cast(pa.string())}
-
-    candidates, n_terms = stage_counted(candidates)
-    if n_terms > MAX_TERMS:
-        # A term that no drawn row has can get no weight, so the corpus's size adds no blocks.
-        occurring = map_chunks(drawn.select("text"), list_words, "word STRING").distinct()
-        candidates = stage(candidates.join(occurring.select(_terms_of_word()), "term").distinct())
-    ordered = candidates.orderBy(F.desc("evidence"), F.col("term").endswith("*"), F.desc("term"))
-    return map(dict, batched(ordered.select("term", "share").toLocalIterator(), MAX_TERMS))
-
-
-def _fit_weights(
-    drawn: DataFrame, label: _Labeller, shares: dict[str, float], sample_rows: int
-) -> Classifier:
-    """A classifier of those of the terms that the drawn rows call for.
+def _learned_voters(labelled: DataFrame, sample_rows: int) -> list[Voter]:
+    """Lexicons of the terms that a classifier of just the labelled rows relies on.
 
-    A first fit weeds out terms that only keep bad company, like those of a much-copied toxic text.
+    Fitting weeds out terms that only keep bad company, like those of a much-copied toxic text.
+    Phrases are looked for in the toxic texts that words and stems fail to explain.
     """
-    terms = list(shares)
-
-    def examples(chunk: pa.RecordBatch) -> dict:
-        words = plain_words(chunk["text"])
-        texts, found, counts = term_counts(words, terms)
-        offsets = np.searchsorted(texts, np.arange(len(chunk) + 1))
-        return {
-            "lot": chunk["lot"],
-            "terms": to_lists(found.astype(np.int32), offsets),
-            "counts": to_lists(np.minimum(counts, MAX_OCCURRENCES).astype(np.int8), offsets),
-            "label": label(chunk, words),
-        }
-
-    schema = "lot BIGINT, terms ARRAY<INT>, counts ARRAY<TINYINT>, label DOUBLE"
-    sample = (
-        map_chunks(drawn, examples, schema)
-        .orderBy("lot")
-        .limit(sample_rows)
-        .groupBy("terms", "counts")
-        .agg(F.avg("label").alias("label"), F.count("*").alias("n"))
-        .toArrow()
-    )
-    found, offsets = from_lists(sample["terms"].combine_chunks())
-    entries = row_numbers(offsets), found, from_lists(sample["counts"].combine_chunks())[0]
-    labels, counts = sample["label"].to_numpy(), sample["n"].to_numpy()
-
-    def fit(unambiguous: np.ndarray) -> tuple[np.ndarray, float]:
-        features = _features(*entries, unambiguous)
-        return fit_logistic(features, labels, counts, 1 + len(terms), PENALTY)
-
-    needed = fit(np.zeros(len(terms), bool))[0][1:] > 0
-    unambiguous = needed & (np.array([*shares.values()]) >= UNAMBIGUOUS_SHARE)
-    weights, bias = fit(unambiguous)
-    kept = unambiguous | (weights[1:] > 0)
-    return Classifier([*compress(terms, kept)], unambiguous[kept], weights[[True, *kept]], bias)
-
-
-def _fit_classifier(
-    rows: DataFrame, label: _Labeller, voters: Sequence[Voter], sample_rows: int
-) -> Classifier:
-    """Chooses terms by all rows, and fits their weights to a sample drawn by hash."""
-    lot = F.xxhash64("doc_id", "text")
-    drawn = draw_rows(rows, lot, sample_rows).withColumn("lot", lot)
-    blocks = _blocks(_telling_terms(rows, label, voters), drawn)
-    shares = next(blocks, {})
-    classifier = _fit_weights(drawn, label, shares, sample_rows)
-    for block in blocks:
-        shares = {term: shares[term] for term in classifier.terms} | block
-        classifier = _fit_weights(drawn, label, shares, sample_rows)
-    return classifier
-
-
-def _learned_voters(labelled: DataFrame, sample_rows: int) -> list[Voter]:
-    """Lexicons of the terms that a classifier of just the labelled rows relies on."""
-    learned = _fit_classifier(labelled, _known_labels, [], sample_rows)
-    unambiguous = [*compress(learned.terms, learned.unambiguous)]
+    statistics = TermStatistics(labelled, _known_labels)
+    singles = statistics.terms()
+    learned = fit_classifier(labelled, _known_labels, [], singles, sample_rows)
+    missed = labelled.where("label = 1").where(per_text("text", learned, "DOUBLE") < 0.5)
+    phrases, n_phrases = stage_counted(statistics.phrases(missed))
+    if n_phrases:
+        learned = fit_classifier(labelled, _known_labels, [], singles.union(phrases), sample_rows)
+    is_heavy = learned.term_weights >= MIN_LEXICON_WEIGHT
+    terms, is_sure = [*compress(learned.terms, is_heavy)], learned.shares >= UNAMBIGUOUS_SHARE
     return [
-        Lexicon("learned_words", [term for term in unambiguous if not term.endswith("*")]),
-        Lexicon("learned_stems", [term for term in unambiguous if term.endswith("*")]),
-        Lexicon("learned_hints", [*compress(learned.terms, ~learned.unambiguous)]),
-        Lexicon("learned_twice", learned.terms, min_hits=2),
+        Lexicon("learned_abuse", [*compress(learned.terms, is_heavy & is_sure)]),
+        Lexicon("learned_hints", [*compress(learned.terms, is_heavy & ~is_sure)]),
+        Lexicon("learned_twice", terms, min_hits=2),
+        Lexicon("learned_densely", terms, min_share=DENSE_SHARE),
     ]
 
 
 def _fit_to_votes(rows: DataFrame, voters: Sequence[Voter]) -> LabelModel:
-    bits = 1 << np.arange(len(voters))
-
-    def patterns(chunk: pa.RecordBatch) -> dict:
+    def vote(chunk: pa.RecordBatch) -> dict:
         votes = cast_votes(voters, chunk["text"], plain_words(chunk["text"]))
-        return {"pattern": votes @ bits, "label": chunk["label"]}
+        return {"pattern": to_patterns(votes), "label": chunk["label"], "weight": chunk["weight"]}
 
-    cast = map_chunks(rows, patterns, "pattern BIGINT, label DOUBLE")
-    tallies = cast.groupBy("pattern", "label").count().toArrow()
+    cast = map_chunks(rows, vote, "pattern BIGINT, label DOUBLE, weight DOUBLE")
+    tallies = cast.groupBy("pattern", "label").agg(F.round(F.sum("weight"), 6)).toArrow()
     tallies = tallies.sort_by([("pattern", "ascending"), ("label", "ascending")])
-    pattern, labels, counts = (column.to_numpy() for column in tallies.columns)
-    return fit_label_model(pattern[:, None] & bits > 0, labels, counts)
+    patterns, labels, counts = (column.to_numpy() for column in tallies.columns)
+    return fit_label_model(from_patterns(patterns, len(voters)), labels, counts)
 
 
 def fit_toxicity_model(
@@ -270,9 +123,9 @@ def fit_toxicity_model(
     """Trains on the texts of ``docs``, helped by ``doc_id, toxic`` labels if there are any.
 
     ``sample_rows`` bounds the labels that are used and the rows to which weights are fitted; both
-    are drawn by hash. Votes and term statistics always cover all rows; in the statistics, the
-    copies of a text count once. Null labels, and labels with a null id, are ignored, and a document
-    with conflicting labels is toxic.
+    are drawn by hash. Votes and term statistics always cover all rows. The copies of a text count
+    once. Null labels, and labels with a null id, are ignored, and a document with conflicting
+    labels is toxic. Other columns are ignored. From no rows comes a model that goes by votes alone.
     """
     if not 0 < len(voters) <= MAX_VOTERS:
         raise ValueError(f"Give from 1 to {MAX_VOTERS} voters.")
@@ -281,12 +134,11 @@ def fit_toxicity_model(
         if labels is None:
             rows = rows.withColumn("label", F.lit(None).cast("double"))
         else:
-            given = labels.selectExpr("bigint(doc_id) AS doc_id", "double(boolean(toxic)) AS label")
-            known = given.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-            lot = F.xxhash64("doc_id")
-            drawn = stage(draw_rows(known, lot, sample_rows).orderBy(lot).limit(sample_rows))
-            rows = rows.join(F.broadcast(drawn), "doc_id", "left")
-            voters = [*voters, *_learned_voters(rows.dropna(subset="label"), sample_rows)]
+            rows = rows.join(F.broadcast(_draw_labels(labels, sample_rows)), "doc_id", "left")
+            with passing_steps(docs.sparkSession):
+                labelled = _weighted(stage(rows.dropna(subset="label")))
+                voters = [*voters, *_learned_voters(labelled, sample_rows)]
+        rows = _weighted(rows)
         label_model = _fit_to_votes(rows, voters)
 
         def posterior(chunk: pa.RecordBatch, words: Words) -> np.ndarray:
@@ -294,7 +146,9 @@ def fit_toxicity_model(
             inferred = label_model.posterior(cast_votes(voters, chunk["text"], words))
             return np.where(np.isnan(stated), inferred, stated)
 
-        classifier = _fit_classifier(rows, posterior, voters, sample_rows)
+        listed = [term for voter in voters if isinstance(voter, Lexicon) for term in voter.terms]
+        candidates = TermStatistics(rows, posterior, listed).terms()
+        classifier = fit_classifier(rows, posterior, voters, candidates, sample_rows)
         return ToxicityModel(classifier, voters, label_model)
 
 

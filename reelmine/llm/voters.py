@@ -1,7 +1,4 @@
-"""Lexicons and patterns that each vote, unreliably, that a text is toxic.
-
-A term is a lower-case word, or the first four, five or six letters of one followed by ``*``.
-"""
+"""Lexicons of `terms`, and patterns, that each vote, unreliably, that a text is toxic."""
 
 from __future__ import annotations
 
@@ -12,19 +9,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelmine.llm.arrays import tally
+from reelmine.llm.terms import term_hits
 from reelmine.llm.texts import Words
 
-STEM_LETTERS = (4, 5, 6)
-
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Votes if at least ``min_hits`` words of the text match one of its terms."""
+    """Votes if at least ``min_hits`` words of the text, and ``min_share`` of them, match a term."""
 
     name: str
     terms: Sequence[str]
     min_hits: int = 1
+    min_share: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -38,14 +34,15 @@ class Pattern:
 Voter = Lexicon | Pattern
 
 # Everyday abuse in English, German, French and Spanish, and common shapes of hostile messages.
+# Words that also have a harmless sense vote only if two of them occur.
 COMMON_VOTERS: tuple[Voter, ...] = (
-    Lexicon("stupidity", "idiot* moron* stupid imbeci* cretin* dumb dumbass dimwit".split()),
-    Lexicon("contempt", "loser losers clown jerk pathetic worthless disgusting despicable".split()),
-    Lexicon("dehumanising", "scum scumbag trash garbage filth vermin subhuman parasites".split()),
+    Lexicon("stupidity", "idiot* moron* stupid imbeci* cretin* dumbass dimwit".split()),
+    Lexicon("contempt", "loser losers pathetic despicable scum scumbag subhuman".split()),
+    Lexicon("two_faced", "clown disgusting dumb filth jerk trash vermin worthless".split(), 2),
     Lexicon("profanity", "fuck* shit shitty bullshit asshol* bitch* bastar* dickhead".split()),
     Lexicon("german", "arschloch dummkopf vollidiot abschaum mistkerl wichser trottel".split()),
-    Lexicon("french", "connard connasse abruti crétin imbécile salaud salope ordure".split()),
-    Lexicon("spanish", "estúpido estúpida imbécil gilipollas cabrón pendejo escoria".split()),
+    Lexicon("french", "connard connasse abruti crétin imbécile salaud salope".split()),
+    Lexicon("spanish", "estúpido estúpida imbécil gilipollas cabrón pendejo".split()),
     Pattern("name_calling", r"(?i)\byou(?:'re| are)? (?:such an?|nothing but|a piece of)\b"),
     Pattern("dismissal", r"(?i)\b(?:shut up|get lost|go to hell|nobody (?:likes|wants) you)\b"),
     Pattern("threat", r"(?i)\b(?:(?:kill|hurt|destroy) (?:you|yourself)|hope you die)\b"),
@@ -54,35 +51,25 @@ COMMON_VOTERS: tuple[Voter, ...] = (
 )
 
 
-def term_hits(words: Words, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For each word of a text that matches a term: the text, and per form the term or -1."""
-    spelled, terms = words.distinct.cast(pa.string()), pa.array(terms, pa.string())
-    found = [pc.index_in(spelled, terms)]
-    for letters in STEM_LETTERS:
-        is_stem = pc.and_(pc.ends_with(terms, "*"), pc.equal(pc.utf8_length(terms), letters + 1))
-        stems = pc.if_else(is_stem, pc.utf8_slice_codeunits(terms, 0, letters), None)
-        found.append(pc.index_in(pc.utf8_slice_codeunits(spelled, 0, letters), stems))
-    matches = np.column_stack([form.fill_null(-1).to_numpy() for form in found])
-    places = np.flatnonzero((matches >= 0).any(1)[words.codes])
-    return np.searchsorted(words.offsets, places, "right") - 1, matches[words.codes[places]]
-
-
-def term_counts(words: Words, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``text, term, count`` for the terms that occur, ordered by text."""
-    texts, matches = term_hits(words, terms)
-    pairs, counts = tally((texts[:, None] << 32 | matches)[matches >= 0])
-    return pairs >> 32, pairs & 0xFFFFFFFF, counts
-
-
 def cast_votes(voters: Sequence[Voter], texts: pa.Array, words: Words) -> np.ndarray:
     """A boolean matrix with a row per text and a column per voter."""
     terms = sorted({term for voter in voters if isinstance(voter, Lexicon) for term in voter.terms})
-    rows, matches = term_hits(words, terms)
+    places, hits = term_hits(words, terms)
     votes = np.zeros((len(texts), len(voters)), bool)
     for column, voter in enumerate(voters):
         if isinstance(voter, Pattern):
             votes[:, column] = pc.match_substring_regex(texts, voter.regex).to_numpy(False)
         else:
-            hit = np.isin(matches, np.flatnonzero(np.isin(terms, voter.terms))).any(1)
-            votes[:, column] = np.bincount(rows[hit], minlength=len(texts)) >= voter.min_hits
+            own = np.unique(places[np.isin(terms, voter.terms)[hits]])
+            fewest = np.maximum(voter.min_hits, voter.min_share * np.diff(words.offsets))
+            votes[:, column] = np.diff(np.searchsorted(own, words.offsets)) >= fewest
     return votes
+
+
+def to_patterns(votes: np.ndarray) -> np.ndarray:
+    """Each text's votes as the bits of one integer."""
+    return votes @ (1 << np.arange(votes.shape[1]))
+
+
+def from_patterns(patterns: np.ndarray, n_voters: int) -> np.ndarray:
+    return patterns[:, None] >> np.arange(n_voters) & 1 == 1

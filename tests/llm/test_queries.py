@@ -155,6 +155,14 @@ def test_toxicity_scores(results, texts, column):
     assert mean(row.predicted == toxic[row.doc_id] for row in judged) >= 0.9
 
 
+def test_held_out_recall_and_precision_of_toxicity_with_enough_labels(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    scores = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = scores.join(queries.read_table(spark, folder, "labels"), "doc_id").collect()
+    assert mean(row.predicted for row in judged if row.toxic) >= 0.9
+    assert mean(row.toxic for row in judged if row.predicted) >= 0.95
+
+
 def test_token_counts(results, texts):
     count, rows = counter(WORD_TOKENIZER), results[queries.token_counts]
     expected = [(n, len(own.encode()), count(own), count(own) > 2048) for n, own in texts.items()]

@@ -1,10 +1,15 @@
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelmine.llm import classifier
 from reelmine.llm.label_model import fit_label_model
+from reelmine.llm.logistic import RIDGE
+from reelmine.llm.terms import TermStatistics
 from reelmine.llm.texts import plain_words
 from reelmine.llm.toxicity import drop_toxic, fit_toxicity_model
 from reelmine.llm.voters import COMMON_VOTERS, Lexicon, Pattern, cast_votes
@@ -37,6 +42,93 @@ def test_voters_match_words_stems_and_patterns():
     assert cast_votes(voters, texts, plain_words(texts)).tolist() == expected
 
 
+def test_voters_match_phrases_within_one_text_and_shares_of_its_words():
+    voters = [Lexicon("a", ["eat dirt", "dirt"], 2), Lexicon("b", ["dirt", "dirt*"], min_share=0.3)]
+    texts = pa.array(["", "Eat, DIRT!", "go and eat", "dirt is what they eat", "dirt dirty", ""])
+    expected = [[0, 0], [1, 1], [0, 0], [0, 0], [0, 1], [0, 0]]
+    assert cast_votes(voters, texts, plain_words(texts)).tolist() == expected
+
+
+def stated_labels():
+    return lambda chunk, _: chunk["label"].to_numpy()
+
+
+def training_rows(spark, labelled_texts):
+    rows = [(n, text, float(label), 1.0) for n, (text, label) in enumerate(labelled_texts)]
+    return frame(spark, rows, "doc_id BIGINT, text STRING, label DOUBLE, weight DOUBLE")
+
+
+def test_a_stem_needs_several_words_and_is_as_long_as_they_allow(spark):
+    toxic = ["pathetic"] * 30 + ["worthless"] * 30 + ["wortish", "wortle", *SLANG * 4]
+    texts = [(f"{word} {prose(n, 9)}", 1) for n, word in enumerate(toxic)]
+    rows = training_rows(spark, texts + [(prose(n, 30), 0) for n in range(900)])
+    terms = {row.term for row in TermStatistics(rows, stated_labels()).terms().collect()}
+    assert terms == {"pathetic", "worthless", "grulk*", *SLANG}
+
+
+def dense_features(text, voters, terms):
+    words = re.findall(r"\w+", text.lower())
+    stems = [f"{word[:n]}*" for word in words for n in (4, 5, 6) if len(word) >= n]
+    counts = Counter([*words, *stems, *map(" ".join, zip(words, words[1:]))])
+    votes = [bool(re.search(voter.regex, text)) for voter in voters]
+    return [*votes, *(min(counts[term], 3) for term in terms), 1]
+
+
+def dense_fit(features, labels, n_voters):
+    """Accelerated projected gradient descent on the whole design matrix."""
+    size = features.shape[1]
+    imagined = np.eye(n_voters + 1, size)
+    imagined[n_voters], imagined[:, -1] = 0, 1
+    matrix = np.vstack([features, features * (np.arange(size) >= n_voters), imagined])
+    counts = np.r_[np.full(2 * len(labels), 0.5), np.ones(n_voters + 1)]
+    labels = np.r_[labels, labels, [classifier.LONE_VOTE_LABEL] * n_voters, classifier.PLAIN_LABEL]
+    penalties = np.r_[np.zeros(n_voters), np.full(size - n_voters - 1, classifier.PENALTY), 0]
+    steepest = np.linalg.norm(matrix.T * counts @ matrix, 2) / 4 + RIDGE
+    momentum = 1 - 2 / (np.sqrt(steepest / RIDGE) + 1)
+    weights = ahead = np.zeros(size)
+    for _ in range(5_000):
+        errors = counts * (1 / (1 + np.exp(-matrix @ ahead)) - labels)
+        moved = ahead - (errors @ matrix + penalties + RIDGE * ahead) / steepest
+        moved[:-1] = np.maximum(moved[:-1], 0)
+        weights, ahead = moved, moved + momentum * (moved - weights)
+    return weights
+
+
+@pytest.mark.parametrize("max_terms", [8192, 12])
+def test_scores_are_those_of_a_plain_dense_fit(spark, monkeypatch, max_terms):
+    monkeypatch.setattr(classifier, "MAX_TERMS", max_terms)
+    rng, voters = random.Random(0), [Pattern("a", "idiot|scum"), Pattern("b", "never seen")]
+    texts = [prose(n, 20, 60) if n % 4 else abusive(n, INSULTS + SLANG, 20) for n in range(400)]
+    labels = [rng.random() if n % 9 == 0 else n % 4 == 0 for n in range(400)]
+    terms = [*INSULTS, *SLANG, "grulk*", "idio*", "w1 w2", *(f"w{n}" for n in range(1, 60))]
+    candidates = [(term, rng.random(), 1.0) for term in terms]
+    candidates = frame(spark, candidates, "term STRING, evidence DOUBLE, share DOUBLE")
+    rows = training_rows(spark, zip(texts, labels))
+    fitted = classifier.fit_classifier(rows, stated_labels(), voters, candidates, 1_000)
+
+    scored = [*texts, *terms, "never seen", ""]
+    features = np.array([dense_features(text, voters, terms) for text in scored], float)
+    weights = dense_fit(features[: len(texts)], labels, len(voters))
+    assert len(fitted.terms) > 12
+    assert fitted(pa.array(scored)).to_pylist() == pytest.approx(
+        1 / (1 + np.exp(-features @ weights)), abs=1e-5
+    )
+
+
+def test_plain_words_pass_and_unseen_threats_and_learned_phrases_do_not(spark):
+    def text(n):
+        if n % 10 == 0:
+            return abusive(n, [*INSULTS, "worthless"])
+        return f"{prose(n, 30)} {'eat gravel' if n % 10 == 1 else 'gravel, eat'} {prose(-n, 30)}"
+
+    labels = frame(spark, [(n, int(n % 10 < 2)) for n in range(0, 900, 3)], LABELS)
+    model = fit_toxicity_model(documents(spark, [(n, text(n)) for n in range(900)]), labels)
+    clean = ["Follow the path to the lake.", "The book is worth reading.", "We flew to Morocco."]
+    clean += ["Smoking can kill you.", "We eat on the gravel."]
+    toxic = ["shut up, I hope you die, kill yourself", "Go and eat gravel!"]
+    assert flags(spark, model, clean + toxic) == [False] * len(clean) + [True] * len(toxic)
+
+
 def test_label_model_recovers_accuracies_and_echoes_without_labels():
     rng = np.random.default_rng(0)
     truth = rng.random(50_000) < 0.2
