@@ -37,7 +37,8 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts that are null, have no letter, or fit none of the documents' languages.
 
-    Each row is judged by its own text, so one whose ``lang`` is null or wrong can stay.
+    Each row is judged by its own text, so one whose ``lang`` is null or wrong can stay. Long keys
+    and checksums in a text are left out of the judgement, but stay in the text.
     """
     return keep_identified(docs, fit_language_models(docs, PIECE_MODEL))
 

@@ -36,7 +36,7 @@ _LONGEST_VECTOR = 1.5e9
 
 
 class Block:
-    """Some rows as one dictionary of subvectors, and one row of codes, per stretch of dimensions."""
+    """Some rows as a dictionary of subvectors, and a row of codes, per stretch of dimensions."""
 
     def __init__(self, stored: pa.RecordBatch):
         self.vec_ids = stored["vec_ids"].flatten()
@@ -189,7 +189,7 @@ class SubvectorTable:
         return moved
 
     def assign(self, centroids: np.ndarray) -> DataFrame:
-        """``vec_id, cluster, distance``: the nearest centroid, the first of equals, for every row."""
+        """``vec_id, cluster, distance``: each row's nearest centroid, the first of equals."""
         shared = self.blocks.sparkSession.sparkContext.broadcast(centroids)
 
         def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,5 +223,5 @@ def k_means(vectors: DataFrame, k: int, rounds: int, seed: int = 0, width: int =
     totals = members.groupBy("cluster").agg(
         F.count("*").alias("n_vectors"), F.sum("distance").alias("inertia")
     )
-    clusters = vectors.sparkSession.createDataFrame(pa.table(listed)).join(totals, "cluster", "left")
-    return Clustering(members, stage(clusters.fillna(0)))
+    clusters = vectors.sparkSession.createDataFrame(pa.table(listed))
+    return Clustering(members, stage(clusters.join(totals, "cluster", "left").fillna(0)))

@@ -88,7 +88,8 @@ def _count_uses(wanted: HashFilter, chunk: pa.RecordBatch) -> dict:
 
 def _kept_terms(rows: DataFrame, min_documents: int) -> DataFrame:
     """``lang, term, term_id``, numbered from 0 within each language, the commonest first."""
-    counted = map_chunks(rows.drop("source"), _count_documents, "lang STRING, term STRING, n BIGINT")
+    schema = "lang STRING, term STRING, n BIGINT"
+    counted = map_chunks(rows.drop("source"), _count_documents, schema)
     held = counted.groupBy("lang", "term").agg(F.sum("n").alias("n"))
     kept = stage(held.where(F.col("n") >= min_documents))
     ordered = kept.selectExpr("lang", "struct(-n AS rarity, term) AS key")
@@ -190,13 +191,13 @@ class SourceProfiles:
         segments = self.counts.groupBy(
             "lang", "source", F.expr(f"term_id >> {SEGMENT_LEVELS} AS segment")
         ).agg(F.expr(f"collect_list(struct(term_id % {1 << SEGMENT_LEVELS} AS slot, n)) AS leaves"))
+        last_segment = f"greatest(n_terms - 1, 0) >> {SEGMENT_LEVELS}"
+        last_team = f"(number_total - 1) DIV {TEAM_SOURCES}"
         tiles = (
             running_totals(self.groups, "lang", "source", number="1")
-            .selectExpr(
-                "*", f"explode(sequence(0, greatest(n_terms - 1, 0) >> {SEGMENT_LEVELS})) AS segment"
-            )
+            .selectExpr("*", f"explode(sequence(0, {last_segment})) AS segment")
             .join(segments.hint("merge"), ["lang", "source", "segment"], "left")
-            .selectExpr("*", f"explode(sequence(0, (number_total - 1) DIV {TEAM_SOURCES})) AS rival")
+            .selectExpr("*", f"explode(sequence(0, {last_team})) AS rival")
             .selectExpr(
                 *("lang", "source", "segment", "number", "n_terms", "denominator"),
                 f"(number - 1) DIV {TEAM_SOURCES} AS team",

@@ -50,8 +50,9 @@ class Lattice:
     """All occurrences of pieces in some words.
 
     ``edges`` are groups of ``sources, targets, pieces`` by ascending start, each with at most one
-    edge of a word. ``data`` has the byte of each slot, and ``offsets`` each word's first slot. Pieces
-    may be limited to ``n_starts`` first bytes; ``reach`` is how far into a word any of them ends.
+    edge of a word. ``data`` has the byte of each slot, and ``offsets`` each word's first slot.
+    Pieces may be limited to ``n_starts`` first bytes; ``reach`` is how far into a word any of them
+    ends.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array, n_starts: int | None = None):
@@ -74,9 +75,9 @@ class Lattice:
 class Segmentations:
     """The forward and backward algorithms for words of any length.
 
-    A word is cut into parts of `PART_BYTES`, each of which owns the pieces that begin in it, even if
-    they end in the next. A part therefore maps the forward values at its first few slots to those at
-    the next part's, linearly. These maps are found for all parts at once and then chained.
+    A word is cut into parts of `PART_BYTES`, each of which owns the pieces that begin in it, even
+    if they end in the next. A part therefore maps the forward values at its first few slots to
+    those at the next part's, linearly. These maps are found for all parts at once and then chained.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
@@ -102,7 +103,7 @@ class Segmentations:
     def batches(
         cls, vocabulary: Vocabulary, words: pa.Array, n_bytes: int
     ) -> Iterator[tuple[np.ndarray, Segmentations]]:
-        """The indexes and segmentations of about ``n_bytes`` of words at a time, long ones apart."""
+        """Indexes and segmentations of about ``n_bytes`` of words at a time, long ones apart."""
         lengths = np.diff(from_binary(words)[1])
         for rows in map(np.flatnonzero, (lengths <= PART_BYTES, lengths > PART_BYTES)):
             cuts = run_offsets(offsets_of(lengths[rows])[:-1] // n_bytes)

@@ -49,7 +49,8 @@ def run_counts(
             ends = {combining(char): place for place, char in enumerate(text, 1)}
             classes = sorted(kind for kind, own in stretches.items() if len(own) >= _SKELETON_MARKS)
             cuts = [*(ends[kind] for kind in classes), len(text)]
-            opening, between = count_opening(text[: cuts[0]]), [text[a:b] for a, b in pairwise(cuts)]
+            opening = count_opening(text[: cuts[0]])
+            between = [text[a:b] for a, b in pairwise(cuts)]
         tail, count = opening
         for kind, following in zip(classes, between):
             done, reached, inside = crossed.get((kind, tail), (_SKELETON_MARKS, tail, 0))

@@ -35,7 +35,8 @@ class Prefixes(NamedTuple):
 
 class Tail(NamedTuple):
     """All that the rest of a word's encoding depends on: the last symbols, from where a token may
-    still begin, and their rows of `Prefixes`, counted from `_LEVEL` tokens before the word's end."""
+    still begin, and their rows of `Prefixes`, counted from `_LEVEL` tokens before the word's end.
+    """
 
     symbols: str = ""
     last: tuple[int, ...] = (_NOTHING,)

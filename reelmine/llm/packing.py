@@ -106,7 +106,7 @@ def _pack_block(capacity: int, most_passed: int, block: pa.Table) -> list[pa.Tab
 
 
 def _place(items: DataFrame, n_blocks: int, capacity: int) -> DataFrame:
-    """The final ``item, bin, offset`` of the ``item, length, block`` rows of a level of the tree."""
+    """The final ``item, bin, offset`` of the ``item, length, block`` rows of one tree level."""
     pack = partial(_pack_block, capacity, BLOCK_ITEMS // FAN_IN)
     placed = stage(map_blocks(items, pack, _PLACEMENTS))
     if n_blocks == 1:
@@ -129,10 +129,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     like the two new ones are replaced.
     """
     _check_capacity(capacity)
-    row = F.struct("*").alias("row")
-    numbered, n_pieces = stage_counted(
-        pieces.drop("sequence_id", "offset").select(F.monotonically_increasing_id().alias("item"), row)
-    )
+    item, row = F.monotonically_increasing_id().alias("item"), F.struct("*").alias("row")
+    numbered, n_pieces = stage_counted(pieces.drop("sequence_id", "offset").select(item, row))
     n_blocks = max(1, math.ceil(n_pieces / BLOCK_ITEMS))
     items = numbered.selectExpr(
         "item", "bigint(row.length) AS length", f"int(pmod(xxhash64(item), {n_blocks})) AS block"

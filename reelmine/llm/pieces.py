@@ -88,7 +88,8 @@ def encode_pieces(
 
     Piece ``i`` stands for the bytes from ``offsets[i]`` up to ``offsets[i + 1]`` of the original
     UTF-8 text. Where one character becomes several pieces, the last has its span and the others
-    are empty, like those of the begin and end ids. A null text is an empty one.
+    are empty, like those of the begin and end ids. A null text is an empty one. Being a column, it
+    leaves all others alone and works on an empty table.
     """
     codec = _codec(model_file, add_bos, add_eos)
 

@@ -267,16 +267,17 @@ FROM nearest_5 JOIN digests USING (cluster)"""
 
 
 def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's cluster among 40 after five rounds of k-means, and how tight the clusters are."""
+    """Each vector's cluster among 40 after five rounds of k-means, and the clusters' inertia."""
 
     def cluster() -> DataFrame:
         vectors = quantise(read_table(spark, data_dir, "embeddings"), dimensions=64, scale=256)
         found = k_means(vectors, k=40, rounds=5, seed=2)
+        listed = F.array_join(F.col("centroid").cast("ARRAY<STRING>"), ",")
         clusters = found.clusters.select(
             "cluster",
             F.col("inertia").alias("cluster_inertia"),
             found.clusters.agg(F.sum("inertia")).scalar().alias("inertia"),
-            F.expr("sha2(array_join(CAST(centroid AS ARRAY<STRING>), ','), 256) AS centroid_sha256"),
+            F.sha2(listed, 256).alias("centroid_sha256"),
         )
         joined = found.members.join(F.broadcast(clusters), "cluster")
         return joined.select(*found.members.columns, *clusters.columns[1:])

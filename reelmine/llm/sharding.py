@@ -62,7 +62,8 @@ def shard_manifest(docs: DataFrame, n_shards: int, overhead_bytes: int = 8) -> D
     ``size`` is the text's UTF-8 bytes, none for a null text, plus ``overhead_bytes``. Within a
     shard, rows take the slots 0, 1, 2... by ascending ``doc_id``, and ``offset`` is the size of
     the rows before. Every row gets a slot: null ids come first, and rows with equal ids follow
-    their sizes and checksums. No task sorts a whole shard.
+    their sizes and checksums. No task sorts a whole shard. Other columns are ignored, and no rows
+    give no rows.
     """
     content = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     doc_id = F.col("doc_id").cast("long")

@@ -126,6 +126,7 @@ class BitSlicedIndex:
 
         A row takes no part, here or as a query, if its id or vector is null, or if a component is
         null, not finite, or beyond 62 bits when scaled. Missing components of a short vector are 0.
+        Other columns are ignored, and an index of no rows finds nothing.
         """
         dealt, n_blocks = _dealt(_quantised(vectors, scale), "block", BLOCK_COMPONENTS)
         blocks = dealt.distinct().groupBy("block").applyInArrow(_slice_block, _INDEX)

@@ -8,6 +8,7 @@ from tests.llm.test_language import utterance
 # A made-up corpus in which each stage has something to remove.
 ITEM = utterance("south", -1, 25)
 CLEAN = {n: utterance("north" if n % 2 else "south", n, 80) for n in range(60)}
+LONG = {70: utterance("south", 70, 150_000)}
 TOXIC = {n: f"{utterance('north', n, 80)} stupid idiot" for n in range(101, 121, 2)}
 MUTE = {200: None, 201: "", 202: "12 34 ..."}
 COPIES = {301: CLEAN[1], 302: f"{CLEAN[2]} la"}
@@ -27,7 +28,7 @@ def write_tables(spark, folder, texts):
 
 
 def test_each_stage_removes_its_own(spark, tmp_path):
-    texts = CLEAN | TOXIC | MUTE | COPIES | LEAKING | SURVIVOR
+    texts = CLEAN | LONG | TOXIC | MUTE | COPIES | LEAKING | SURVIVOR
     write_tables(spark, tmp_path, texts)
     docs, remaining = spark.read.parquet(f"{tmp_path}/documents.parquet"), set(texts)
     columns = docs.dtypes
