@@ -1,8 +1,7 @@
 """The ids of a trigram model's words, and the shard that each n-gram belongs to.
 
 Every training word has an id of its own. Ids ascend as counts descend, so the short list of the
-distinct counts gives any id's probability and shard. Frequent words are broadcast with their ids,
-and the others are joined to the table of all words.
+distinct counts gives any id's probability and shard.
 
 N-grams are cut into shards by their previous word. A word too frequent for one shard is *spread*
 over several: its trigrams by the word before it, and its bigrams by the word after it.
@@ -14,61 +13,50 @@ tokens. No shard belongs to two waves, so only one wave's n-grams are in transit
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
 from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.functions.hashing import scramble
-from reelmine.llm.arrays import offsets_of, to_lists
+from reelmine.llm.arrays import offsets_of
 from reelmine.llm.ngram_trie import ANY_WORD, FIRST_FREE_ID
-from reelmine.llm.packets import pack, unpack
-from reelmine.llm.texts import map_chunks, spaced_words
-from reelmine.llm.workers import PerWorker
-from reelmine.plans.ordering import running_totals
-from reelmine.plans.skew import parallelism
-from reelmine.plans.staging import stage
-
-# A word is broadcast if it makes up more than one in this many tokens, so fewer than this many
-# are, and if it is not too long. Neither limit changes a score.
-OWN_IDS = 1 << 20
-OWN_ID_BYTES = 64
+
+# The tiers of this many of the lowest ids are kept in a table. The others are searched for.
+TABLED_IDS = 1 << 20
 # Training tokens per shard. A shard of words that are not spread has at most twice as many.
 SHARD_TOKENS = 1_000_000
 # The most waves, and the shards that are worth a wave of their own.
 WAVES = 3
 WAVE_SHARDS = 8
 
-END_WORD = b""
-UNKNOWN_ID, _BEGIN_ID, _FIRST_WORD_ID = range(FIRST_FREE_ID, FIRST_FREE_ID + 3)
+UNKNOWN_ID, _BEGIN_ID, FIRST_WORD_ID = range(FIRST_FREE_ID, FIRST_FREE_ID + 3)
 
 
 class Layout:
-    """The ids of the frequent words, and the unigram probability and the shards of any id."""
+    """The unigram probability and the shards of any id, from the one row of `describe_layout`."""
 
-    def __init__(self, frequent: pa.Table, tiers: pa.Table):
-        self._shard_tokens, self._wave_tokens = (
-            tiers[name][0].as_py() if len(tiers) else 1 for name in ("shard_tokens", "wave_tokens")
+    def __init__(self, described: pa.Table):
+        n_texts, self.n_buckets, self._shard_tokens, self._wave_tokens = (
+            described[name][0].as_py()
+            for name in ("n_texts", "n_buckets", "shard_tokens", "wave_tokens")
         )
-        self._words = frequent["word"].combine_chunks()
-        self._ids = np.append(frequent["id"].to_numpy(), UNKNOWN_ID)
+        tiers = pa.Table.from_struct_array(described["tiers"][0].values)
 
         # A tier is a range of ids with the same count. The first two are those below the words'.
         tiers = tiers.sort_by([("n", "descending")])
         counts, sizes = tiers["n"].to_numpy(), tiers["n_words"].to_numpy()
         self.n_tokens = int(counts @ sizes)
         denominator = self.n_tokens + 0.5 * (int(sizes.sum()) + 1)
-        n_texts = frequent.filter(pc.equal(frequent["word"], END_WORD))["n"].to_numpy().sum()
         self._counts, sizes = np.r_[0, n_texts, counts], np.r_[_BEGIN_ID, 1, sizes]
         self._first_ids, self._tokens_before = offsets_of(sizes), offsets_of(self._counts * sizes)
         self._unigrams = (self._counts + 0.5) / denominator
         self._n_shards = np.maximum(1, -(-self._counts // self._shard_tokens))
         self.n_ids = int(self._first_ids[-1])
-        self._low_tiers = self._search_tiers(np.arange(min(self.n_ids, OWN_IDS))).astype(np.int32)
+        tabled = np.diff(np.minimum(self._first_ids, TABLED_IDS))
+        self._low_tiers = np.arange(len(tabled), dtype=np.int32).repeat(tabled)
 
     def _search_tiers(self, ids: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._first_ids, ids, "right") - 1
@@ -79,10 +67,6 @@ class Layout:
         tiers[high] = self._search_tiers(ids[high])
         return tiers
 
-    def frequent_ids(self, words: pa.Array) -> np.ndarray:
-        """The id of each word that is broadcast, and `UNKNOWN_ID` for the others."""
-        return self._ids[pc.index_in(words, self._words).fill_null(-1).to_numpy()]
-
     def unigrams(self, ids: np.ndarray) -> np.ndarray:
         return self._unigrams.take(self._tiers(ids))
 
@@ -135,92 +119,17 @@ def trigrams(ids: np.ndarray, offsets: np.ndarray, wave: range) -> tuple[np.ndar
     return keys, np.searchsorted(places, offsets)
 
 
-def _count_chunk(chunk: pa.RecordBatch) -> dict:
-    words = spaced_words(chunk["text"])
-    return {
-        "word": pa.concat_arrays([words.distinct, pa.array([END_WORD])]),
-        "n": np.append(np.bincount(words.codes), len(chunk)),
-    }
-
-
-def number_words(texts: DataFrame) -> DataFrame:
-    """``word, n, id`` for every token; the end token is the empty word."""
-    counted = map_chunks(texts, _count_chunk, "word BINARY, n BIGINT")
-    words = stage(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    # The hash lets the many words of one count be numbered by several tasks.
-    ordered = words.selectExpr("*", "(xxhash64(word) & 1048575) - (n << 20) AS rarity")
-    numbered = running_totals(ordered, None, "rarity", place="1")
-    return numbered.selectExpr("word", "n", f"place + {_FIRST_WORD_ID - 1} AS id")
-
-
-def frequent_words(words: DataFrame, n_tokens: int) -> DataFrame:
-    """The rows of the words that a `Layout` holds."""
-    is_frequent = F.expr(f"n > {n_tokens // OWN_IDS} AND length(word) <= {OWN_ID_BYTES}")
-    return words.where(is_frequent | (F.col("word") == END_WORD))
-
-
-def count_tiers(words: DataFrame, n_tokens: int, n_texts: int) -> DataFrame:
-    """``n, n_words, shard_tokens, wave_tokens``: fewer rows than the root of twice the tokens."""
-    wave_tokens = max(WAVE_SHARDS * SHARD_TOKENS, (n_tokens + n_texts) // WAVES + 1)
-    sizes = {"shard_tokens": F.lit(SHARD_TOKENS), "wave_tokens": F.lit(wave_tokens)}
-    return words.groupBy("n").agg(F.count("*").alias("n_words")).withColumns(sizes)
-
-
-def _as_packet(ids: np.ndarray) -> dict:
-    packet = pack(np.zeros_like(ids), ids)[0]
-    return {"n_keys": packet["n_keys"], "keys": packet["keys"]}
-
-
-def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
-
-
-def encode_texts(texts: DataFrame, words: DataFrame, layout: PerWorker) -> DataFrame:
-    """The tokens' ids of ``doc_id, learned, text`` rows, in chunks that `encoded_chunks` can read.
-
-    A chunk asks for each of its rare words once, so no word is a hot key of the join. Until the
-    answers come, those words have numbers beyond the model's ids.
-    """
-
-    def split(chunk: pa.RecordBatch) -> dict:
-        found = spaced_words(chunk["text"])
-        distinct = pa.concat_arrays([found.distinct, pa.array([END_WORD])])
-        ids = layout.get().frequent_ids(distinct)
-        rare = np.flatnonzero(ids == UNKNOWN_ID)
-        ids[rare] = layout.get().n_ids + np.arange(len(rare))
-        rows = chunk.drop_columns("text").append_column("n_tokens", np.diff(found.offsets) + 1)
-        return {
-            "texts": to_lists(rows.to_struct_array(), [0, len(chunk)]),
-            **_as_packet(np.insert(ids[found.codes], found.offsets[1:], ids[-1])),
-            "n_rare": [len(rare)],
-            "rare": to_lists(distinct.take(rare), [0, len(rare)]),
-        }
-
-    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _single_rows(batches):
-            answers = chunk["answers"].flatten()
-            rare_ids = np.full(chunk["n_rare"][0].as_py(), UNKNOWN_ID)
-            rare_ids[answers.field("slot").to_numpy()] = answers.field("id").to_numpy()
-            ids = unpack(chunk).copy()
-            rare = np.flatnonzero(ids >= layout.get().n_ids)
-            ids[rare] = rare_ids[ids[rare] - layout.get().n_ids]
-            yield pa.record_batch({"texts": chunk["texts"], **_as_packet(ids)})
-
-    schema = """texts ARRAY<STRUCT<doc_id: BIGINT, learned: BOOLEAN, n_tokens: BIGINT>>,
-                n_keys BIGINT, keys BINARY"""
-    cut = map_chunks(texts, split, f"{schema}, n_rare BIGINT, rare ARRAY<BINARY>")
-    chunks = stage(cut.withColumn("chunk", F.monotonically_increasing_id()))
-    asked = chunks.selectExpr("chunk", "posexplode(rare) AS (slot, word)")
-    known = asked.join(words, "word").repartition(parallelism(texts.sparkSession), "chunk")
-    answers = known.groupBy("chunk").agg(F.collect_list(F.struct("slot", "id")).alias("answers"))
-    answered = chunks.drop("rare").join(answers.hint("merge"), "chunk", "left")
-    return answered.mapInArrow(fill_in, schema)
-
-
-def encoded_chunks(
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[tuple[pa.StructArray, np.ndarray, np.ndarray]]:
-    """For each row of `encode_texts`: its ``doc_id, learned`` rows, their ids, and the offsets."""
-    for chunk in _single_rows(batches):
-        texts = chunk["texts"].flatten()
-        yield texts, unpack(chunk), offsets_of(texts.field("n_tokens").to_numpy())
+def describe_layout(words: DataFrame, n_texts: int, n_buckets: int) -> DataFrame:
+    """One row, whose ``tiers`` are fewer than the square root of twice the number of tokens."""
+    share = f"(coalesce(sum(n * n_words), 0) + {n_texts}) DIV {WAVES} + 1"
+    return (
+        words.groupBy("n")
+        .agg(F.sum("n_keys").alias("n_words"))
+        .selectExpr(
+            "collect_list(struct(n, n_words)) AS tiers",
+            f"{n_texts}L AS n_texts",
+            f"{n_buckets}L AS n_buckets",
+            f"{SHARD_TOKENS}L AS shard_tokens",
+            f"greatest({share}, {WAVE_SHARDS * SHARD_TOKENS}) AS wave_tokens",
+        )
+    )

@@ -6,9 +6,8 @@ token. A null or empty text is just its end token.
 Every n-gram of the training texts is kept, so the model grows with them and is never gathered in
 one place: the trigrams to be scored travel to their shards (see `ngram_layout`).
 
-    <path>/words     word, n, id: every training token; the end token is the empty word
-    <path>/frequent  word, n, id: the words that are broadcast
-    <path>/tiers     n, n_words, shard_tokens, wave_tokens: how many words have each count
+    <path>/words     every training token with its count and id (see `ngram_words`)
+    <path>/layout    how many words have each count, and the sizes of shards and waves
     <path>/tries     one file per shard
     <path>/shards    shard, n_bytes
 """
@@ -23,18 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmine.llm import ngram_words
 from reelmine.llm.arrays import from_lists, offsets_of, ranges, row_numbers, run_offsets, to_lists
-from reelmine.llm.ngram_layout import (
-    END_WORD,
-    UNKNOWN_ID,
-    Layout,
-    count_tiers,
-    encode_texts,
-    encoded_chunks,
-    frequent_words,
-    number_words,
-    trigrams,
-)
+from reelmine.llm.ngram_layout import UNKNOWN_ID, Layout, describe_layout, trigrams
 from reelmine.llm.ngram_trie import (
     ANY_WORD,
     Trie,
@@ -45,11 +35,21 @@ from reelmine.llm.ngram_trie import (
     encode_trie,
     summed,
 )
-from reelmine.llm.packets import PACKET, add_up_replies, by_destination, deliver, pack, unpack
+from reelmine.llm.ngram_words import CutTexts, encoded_chunks
+from reelmine.llm.packets import (
+    PACKET,
+    add_up_replies,
+    by_destination,
+    deliver,
+    pack,
+    packed,
+    unpack,
+)
 from reelmine.llm.shared_files import map_words, write_words
 from reelmine.llm.steps import outcome_of, passing_steps
 from reelmine.llm.texts import whole_text
 from reelmine.llm.workers import PerWorker
+from reelmine.plans.blocks import block_count
 from reelmine.plans.staging import stage, write_table
 from reelmine.sources.filesystem import qualified_path
 
@@ -73,7 +73,7 @@ def _pack(destinations: np.ndarray, *rows: np.ndarray) -> tuple[dict, np.ndarray
     """Like `pack`, for the three ids of keys, and for their counts if those follow."""
     columns, order, offsets = pack(destinations, rows[0])
     for name, row in zip(_PACKED[1:], rows[1:]):
-        columns[name] = pack(destinations, row)[0]["keys"]
+        columns[name] = packed(row[order], offsets)["keys"]
     return columns, order, offsets
 
 
@@ -142,8 +142,8 @@ class NgramModel:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, qualified_path(spark, path)
-        tables = [spark.read.parquet(f"{path}/{name}").toArrow() for name in ("frequent", "tiers")]
-        self._totals, self._layout = Layout(*tables), PerWorker(Layout, *tables)
+        described = spark.read.parquet(f"{path}/layout").toArrow()
+        self._totals, self._layout = Layout(described), PerWorker(Layout, described)
 
     @classmethod
     def fit(
@@ -182,7 +182,12 @@ class NgramModel:
         ``doc_id``, null included, are scored one by one and added up. A model that has learned
         nothing gives every text the score 0. Other columns are ignored, and no rows give no rows.
         """
-        return outcome_of(self._spark, lambda: self._scores(self._encode(_texts(docs, False))))
+
+        def encode() -> DataFrame:
+            words = self._spark.read.parquet(f"{self._path}/words")
+            return CutTexts.of(_texts(docs, False), self._totals.n_buckets).encode(words)
+
+        return outcome_of(self._spark, lambda: self._scores(outcome_of(self._spark, encode)))
 
     @classmethod
     def _learn(
@@ -190,25 +195,24 @@ class NgramModel:
     ) -> tuple[NgramModel, DataFrame]:
         if not all(0 < discount <= count for count, discount in enumerate(discounts, 1)):
             raise ValueError("A discount must be positive and at most the count it is taken off.")
-        spark, training = texts.sparkSession, texts.where("learned").select("text")
-        with passing_steps(spark):
-            words = write_table(number_words(training), f"{path}/words")
-            ends = F.when(F.col("word") == END_WORD, F.col("n"))
-            n_tokens, n_texts = (total or 0 for total in words.agg(F.sum("n"), F.sum(ends)).first())
-            frequent_words(words, n_tokens).write.parquet(f"{path}/frequent")
-            count_tiers(words, n_tokens, n_texts).write.parquet(f"{path}/tiers")
+        spark, sizes = texts.sparkSession, ("count(*)", "coalesce(sum(octet_length(text)), 0)")
+
+        def encode() -> DataFrame:
+            n_texts, n_bytes = texts.where("learned").selectExpr(*sizes).first()
+            n_buckets = block_count(spark, n_bytes, ngram_words.BUCKET_BYTES)
+            cut = CutTexts.of(texts, n_buckets)
+            words = write_table(cut.number_words(), f"{path}/words")
+            describe_layout(words, n_texts, n_buckets).write.parquet(f"{path}/layout")
+            return cut.encode(words)
+
+        encoded = outcome_of(spark, encode)
         model = cls(spark, path)
-        encoded = model._encode(texts)
         for wave in model._totals.waves():
             with passing_steps(spark):
                 built = model._build_tries(encoded, wave, discounts, bits)
                 built.write.parquet(f"{path}/shards", mode="append")
         return model, encoded
 
-    def _encode(self, texts: DataFrame) -> DataFrame:
-        words = self._spark.read.parquet(f"{self._path}/words")
-        return outcome_of(self._spark, lambda: encode_texts(texts, words, self._layout))
-
     def _build_tries(
         self, encoded: DataFrame, wave: range, discounts: Sequence[float], bits: int
     ) -> DataFrame:

@@ -214,7 +214,8 @@ class Trie:
         branches[before == ANY_WORD] = -1
         long = self._children(1, branches[pairs[:-1]], before[pairs[:-1]]).repeat(np.diff(pairs))
 
-        bigrams = self._children(2, short, word)
+        distinct, places = distinct_keys(keys[::2])
+        bigrams = self._children(2, short[distinct], word[distinct])[places]
         trigrams = self._children(2, np.where(bigrams >= 0, long, -1), bigrams - first_bigrams)
         alone = log_unigrams(word)
         after_one = self._logs(short, bigrams, alone)

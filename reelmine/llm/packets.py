@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.hashing import scramble
 from reelmine.llm.arrays import by_cases, from_binary, offsets_of, run_offsets, to_binary, to_lists
+from reelmine.llm.workers import release_memory, use_small_pages
 from reelmine.plans.skew import parallelism
 
 PACKET = "destination BIGINT, n_keys BIGINT, keys BINARY"
@@ -25,7 +26,7 @@ COMPRESSED_FROM = 256
 _Amounts = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.Array, np.ndarray]]]
 
 
-def _sort_out(destinations: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sort_out(destinations: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The stable order of rows by destination, the distinct destinations, and their offsets."""
     ordered = np.sort(destinations << 32 | np.arange(len(destinations)))
     offsets = run_offsets(ordered >> 32)
@@ -33,33 +34,49 @@ def _sort_out(destinations: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _compress(contents: pa.Array) -> pa.Array:
-    """Each byte position of the keys is compressed on its own, as they differ much in variety."""
-    compressor = zstandard.ZstdCompressor(level=1)
-
-    def compressed(content: bytes) -> bytes:
-        stream = compressor.compressobj(len(content))
-        blocks = [
-            stream.compress(content[byte::8]) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-            for byte in range(8)
-        ]
+    """Each byte position of the keys is compressed on its own, as they differ much in variety.
+
+    The first byte of the result is the number of positions that are not zero in all keys.
+    """
+    compressor, (keys, offsets) = zstandard.ZstdCompressor(level=1), from_binary(contents, "<u8")
+
+    def compressed(own: np.ndarray) -> bytes:
+        width = max(1, -(-int(own.max()).bit_length() // 8))
+        stream, blocks = compressor.compressobj(width * len(own)), [bytes([width])]
+        for byte in range(width):
+            blocks.append(stream.compress(own.view(np.uint8)[byte::8].copy()))
+            blocks.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         return b"".join([*blocks, stream.flush()])
 
-    return pa.array(map(compressed, contents.to_pylist()), pa.binary())
+    return pa.array(map(compressed, np.split(keys, offsets[1:-1])), pa.binary())
 
 
 def _decompress(contents: pa.Array) -> pa.Array:
-    plain = map(zstandard.ZstdDecompressor().decompress, contents.to_pylist())
-    planes = (np.frombuffer(own, np.uint8).reshape(8, -1) for own in plain)
-    return pa.array([np.stack(own, axis=1).tobytes() for own in planes])
+    decompress = zstandard.ZstdDecompressor().decompress
+    planes = [
+        np.frombuffer(decompress(own[1:]), np.uint8).reshape(own[0], -1)
+        for own in map(memoryview, contents.to_pylist())
+    ]
+    offsets = offsets_of([own.shape[1] for own in planes])
+    keys = np.zeros(offsets[-1], "<u8")
+    for own, (start, end) in zip(planes, pairwise(offsets)):
+        for byte, plane in enumerate(own):
+            keys[start:end].view(np.uint8)[byte::8] = plane
+    return to_binary(keys, offsets)
+
+
+def packed(keys: np.ndarray, offsets: np.ndarray) -> dict:
+    """``n_keys`` and ``keys`` of the packets that hold the keys between these offsets."""
+    contents, sizes = to_binary(keys, offsets), np.diff(offsets)
+    if len(contents):
+        contents = by_cases(contents, sizes >= COMPRESSED_FROM, _compress, lambda small: small)
+    return {"n_keys": sizes, "keys": contents}
 
 
 def pack(destinations: np.ndarray, keys: np.ndarray) -> tuple[dict, np.ndarray, np.ndarray]:
     """The `PACKET` columns, the stable order in which they hold the keys, and their offsets."""
-    order, distinct, offsets = _sort_out(destinations)
-    contents, sizes = to_binary(keys[order], offsets), np.diff(offsets)
-    if len(contents):
-        contents = by_cases(contents, sizes >= COMPRESSED_FROM, _compress, lambda small: small)
-    return {"destination": distinct, "n_keys": sizes, "keys": contents}, order, offsets
+    order, distinct, offsets = sort_out(destinations)
+    return {"destination": distinct} | packed(keys[order], offsets), order, offsets
 
 
 def pack_values(destinations: np.ndarray, keys: np.ndarray, values: np.ndarray) -> dict:
@@ -83,11 +100,11 @@ def deliver(packets: DataFrame) -> DataFrame:
 
 def by_destination(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator]]:
     """Each destination in a sorted partition, with its packets in portions of `PORTION_KEYS`."""
+    use_small_pages()
 
     def portions() -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
-            # Arrow holds on to what earlier work has freed, and NumPy cannot reuse that.
-            pa.default_memory_pool().release_unused()
+            release_memory()
             destinations = batch["destination"].to_numpy()
             portion = offsets_of(batch["n_keys"].to_numpy())[:-1] // PORTION_KEYS
             for start, end in pairwise(run_offsets(destinations << 24 | portion)):
@@ -106,7 +123,7 @@ def add_up_replies(packets: DataFrame, reply: _Amounts) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, amounts in reply(batches):
             lots = scramble(ids.fill_null(0).to_numpy().view(np.uint64))
-            order, readers, offsets = _sort_out((lots % n_readers).view(np.int64))
+            order, readers, offsets = sort_out((lots % n_readers).view(np.int64))
             lists = (to_lists(values.take(order), offsets) for values in (ids, amounts))
             yield pa.record_batch([readers.astype(np.int32), *lists], ["reader", "ids", "amounts"])
 

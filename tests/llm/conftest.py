@@ -19,6 +19,7 @@ TINY_LIMITS = {
     "jaccard_join.MIN_COSTED_LENGTH": 2,
     "jaccard_join.BUCKET_SHINGLES": 5_000,
     "ngram_layout.SHARD_TOKENS": 150,
+    "ngram_words.BUCKET_BYTES": 700,
     "ngram_trie.UNSUMMED_KEYS": 60,
     "packets.PORTION_KEYS": 40,
     "packets.COMPRESSED_FROM": 8,

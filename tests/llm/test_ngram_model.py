@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmine.llm.elias_fano import EliasFano, PackedInts
-from reelmine.llm.ngram_layout import END_WORD, UNKNOWN_ID, Layout
+from reelmine.llm.ngram_layout import UNKNOWN_ID, Layout
 from reelmine.llm.ngram_model import DISCOUNTS, NgramModel
 from reelmine.llm.ngram_trie import Trie, encode_trie
 from tests.helpers import assert_rows
@@ -91,11 +91,9 @@ def test_scores_are_kneser_ney_up_to_quantisation(spark, tmp_path, any_corpus_si
         assert row.score == pytest.approx(plain.score(SCORED[row.doc_id]), abs=tolerance)
 
 
-@pytest.mark.parametrize("own_ids", [1, 50])
-def test_words_that_are_not_broadcast_keep_their_own_contexts(
-    spark, tmp_path, any_corpus_size, monkeypatch, own_ids
-):
-    monkeypatch.setattr("reelmine.llm.ngram_layout.OWN_IDS", own_ids)
+@pytest.mark.parametrize("n_ids", [1, 50])
+def test_rare_words_keep_their_own_contexts(spark, tmp_path, any_corpus_size, monkeypatch, n_ids):
+    monkeypatch.setattr("reelmine.llm.ngram_layout.TABLED_IDS", n_ids)
     training = [*TRAINING, *(" ".join(f"r{n}x{m} la" for m in range(100)) for n in range(20))]
     texts = [*training, *SCORED, " ".join(f"unseen{n} la" for n in range(500))]
     model = NgramModel.fit(documents(spark, enumerate(training)), str(tmp_path), bits=24)
@@ -118,9 +116,9 @@ def test_fitting_to_some_rows_and_scoring_all_in_one_go(spark, tmp_path, any_cor
 
 @pytest.mark.parametrize("wave_tokens", [1, 70, 333, 10**6])
 def test_waves_cover_all_words_and_share_no_shard(wave_tokens):
-    tiers = {"n": [500, 90, 40, 7, 1], "n_words": [1, 2, 1, 9, 200]}
-    sizes = {"shard_tokens": [30] * 5, "wave_tokens": [wave_tokens] * 5}
-    layout = Layout(pa.table({"word": [END_WORD], "n": [40], "id": [7]}), pa.table(tiers | sizes))
+    tiers = pa.table({"n": [500, 90, 40, 7, 1], "n_words": [1, 2, 1, 9, 200]}).to_pylist()
+    sizes = {"n_texts": 40, "n_buckets": 1, "shard_tokens": 30, "wave_tokens": wave_tokens}
+    layout = Layout(pa.Table.from_pylist([{"tiers": tiers} | sizes]))
     waves = layout.waves()
     assert [word for wave in waves for word in wave] == list(range(UNKNOWN_ID + 1, layout.n_ids))
     assert (len(waves) > 1) == (wave_tokens < layout.n_tokens)
@@ -142,7 +140,7 @@ def test_a_trie_gives_the_same_gains_for_ids_of_any_width():
 
 
 def test_rare_words_keep_exact_counts(spark, tmp_path, beyond_limits, monkeypatch):
-    monkeypatch.setattr("reelmine.llm.ngram_layout.OWN_IDS", 50)
+    monkeypatch.setattr("reelmine.llm.ngram_layout.TABLED_IDS", 50)
     texts = [*SCORED, prose(7, 200_000)]
     model = NgramModel.fit(documents(spark, enumerate(TRAINING)), str(tmp_path))
     scored = {row.doc_id: row for row in model.score(documents(spark, enumerate(texts))).collect()}
