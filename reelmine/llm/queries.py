@@ -12,6 +12,7 @@ quality can be judged. Tokenizer files are looked for in ``$TOKENIZER_DIR``.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,18 +57,19 @@ def _held_out(folds: int, fold: int) -> Column:
     return (checksum % folds).eqNullSafe(fold).alias("held_out")
 
 
-def _checksums(id_lists: pa.Array) -> pa.Array:
-    ids, offsets = from_lists(id_lists)
-    return pa.array(map(zlib.crc32, np.split(ids.astype("<u4"), offsets[1:])[:-1]), pa.int64())
+def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, offsets = from_lists(batch["ids"])
+        checksums = map(zlib.crc32, np.split(ids.astype("<u4"), offsets[1:])[:-1])
+        yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(checksums, pa.int64()))
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents as token ids, and reads back each one's place, length and checksum."""
     store = scratch_path(spark, "tokens")
     write_tokens(read_table(spark, data_dir, "documents"), store, BYTE_TOKENIZER, END_ID)
-    checksum = F.arrow_udf(_checksums, "BIGINT")("ids")
-    stored = read_tokens(spark, store)
-    return stored.select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+    schema = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGINT"
+    return outcome_of(spark, lambda: read_tokens(spark, store).mapInArrow(_with_checksums, schema))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

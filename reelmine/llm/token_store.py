@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.llm.arrays import to_lists
+from reelmine.llm.steps import passing_steps
 from reelmine.llm.texts import chunks, id_and_text
 from reelmine.llm.token_ids import Encoder
 from reelmine.llm.tokenizer_files import read_tokenizer_file
@@ -70,7 +71,8 @@ def write_tokens(
         "orc.bloom.filter.fpp": bloom_error,
     }
     encoded = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode_shard, _TOKENS)
-    encoded.write.options(**layout).orc(f"{path}/tokens", compression="zstd")
+    with passing_steps(docs.sparkSession):
+        encoded.write.options(**layout).orc(f"{path}/tokens", compression="zstd")
     _summarise(_token_rows(docs.sparkSession, path)).write.orc(f"{path}/shards")
 
 
@@ -97,8 +99,7 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: Sequence[int] | None =
     tokens = _token_rows(spark, path)
     if doc_ids is not None:
         tokens = tokens.where(F.col("doc_id").isin(list(doc_ids)))
-    # Two numbers per file, which is less than Spark holds to list the files.
-    starts = F.broadcast(spark.read.orc(f"{path}/shards").select("shard", "start"))
+    starts = spark.read.orc(f"{path}/shards").select("shard", "start")
     return tokens.join(starts, "shard").selectExpr(
         "doc_id", "start + offset AS start", "n_tokens", "ids"
     )
