@@ -137,7 +137,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _held_out(3, 1)
     model = fit_toxicity_model(docs.where(~held_out), labels.where(~held_out))
     scored = docs.select("doc_id", held_out, model.score("text").alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return outcome_of(spark, lambda: scored).withColumn("predicted", predicted)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

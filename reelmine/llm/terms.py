@@ -29,6 +29,8 @@ MIN_EVIDENCE = 7.0
 MIN_ATTESTATIONS = 3
 # The largest share of a stem's cases that may come from one word.
 MAX_WORD_SHARE = 0.75
+# Up to this many terms are sent to the tasks as they are, and more as a Bloom filter.
+LISTED_TERMS = 50_000
 
 Labeller = Callable[[pa.RecordBatch, Words], np.ndarray]
 
@@ -48,33 +50,37 @@ def _phrases_at(words: Words, starts: np.ndarray) -> pa.Array:
     return pc.binary_join_element_wise(*halves, " ")
 
 
-def _single_forms(words: Words) -> list[pa.Array]:
-    """The distinct words, and their stems of each length; null where a word is too short."""
-    spelled = words.distinct.cast(pa.string())
-    lengths, forms = pc.utf8_length(spelled), [spelled]
-    for letters in STEM_LETTERS:
-        stems = pc.utf8_replace_slice(spelled, letters, 2**31 - 1, "*")
-        forms.append(pc.if_else(pc.greater_equal(lengths, letters), stems, None))
-    return forms
+def _stems(spelled: pa.Array, letters: int) -> pa.DictionaryArray:
+    """Each word's stem of that many letters, which is null if the word is too short."""
+    beginnings = pc.utf8_slice_codeunits(spelled, 0, letters).dictionary_encode()
+    starred = pc.binary_join_element_wise(beginnings.dictionary, "*", "")
+    stems = pc.if_else(pc.equal(pc.utf8_length(starred), letters + 1), starred, None)
+    return pa.DictionaryArray.from_arrays(beginnings.indices, stems, safe=False)
 
 
 def term_hits(words: Words, terms: Sequence[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each match of one of the distinct terms: its place among the words, and which it is."""
-    if not len(terms):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    terms, places, hits = pa.array(terms, pa.string()), [], []
-    forms = _single_forms(words)
-    matches = np.stack([pc.index_in(form, terms).fill_null(-1).to_numpy() for form in forms])
+    terms, spelled = pa.array(terms, pa.string()), words.distinct.cast(pa.string())
+
+    def which(forms: pa.Array) -> np.ndarray:
+        return pc.index_in(forms, terms).fill_null(-1).to_numpy()
+
+    # Only the words that begin like some term are looked at more closely.
+    heads = (pc.binary_slice(own.cast(pa.binary()), 0, STEM_LETTERS[0]) for own in (spelled, terms))
+    alike = np.flatnonzero(pc.is_in(*heads).to_numpy(False))
+    matches, chosen = np.full((1 + len(STEM_LETTERS), len(spelled)), -1), spelled.take(alike)
+    matches[0, alike] = which(chosen)
+    for found, letters in zip(matches[1:], STEM_LETTERS):
+        stems = _stems(chosen, letters)
+        found[alike] = which(stems.dictionary)[stems.indices.to_numpy()]
     matching = np.flatnonzero((matches >= 0).any(0)[words.codes])
-    for found in matches:
-        places.append(matching)
-        hits.append(found[words.codes[matching]])
+    places, hits = np.tile(matching, len(matches)), matches[:, words.codes[matching]].ravel()
+
     halves = pc.split_pattern(terms.filter(pc.match_substring(terms, " ")), " ").flatten()
     if len(halves):
-        starts, is_half = _phrase_starts(words), pc.is_in(forms[0], halves).to_numpy(False)
-        places.append(starts[is_half[words.codes[starts]] & is_half[words.codes[starts + 1]]])
-        hits.append(pc.index_in(_phrases_at(words, places[-1]), terms).fill_null(-1).to_numpy())
-    places, hits = np.concatenate(places), np.concatenate(hits)
+        starts, is_half = _phrase_starts(words), pc.is_in(spelled, halves).to_numpy(False)
+        starts = starts[is_half[words.codes[starts]] & is_half[words.codes[starts + 1]]]
+        places, hits = np.append(places, starts), np.append(hits, which(_phrases_at(words, starts)))
     return places[hits >= 0], hits[hits >= 0]
 
 
@@ -86,20 +92,26 @@ def term_counts(words: Words, terms: Sequence[str] | pa.Array) -> tuple[np.ndarr
 
 
 class TermFilter:
-    """Recognises the ``term`` of every row of a stored table of any size, and few others."""
+    """Recognises the distinct ``term`` values of a stored table of any size, and few others."""
 
     def __init__(self, terms: DataFrame):
-        first, last = (f"xxhash64(substring_index(term, ' ', {side}))" for side in (1, -1))
-        key = f"if(contains(term, ' '), {first} ^ ({last} << 1), xxhash64(term))"
-        self._filter = HashFilter(terms.selectExpr(key))
+        self._listed = terms.select("term").limit(LISTED_TERMS + 1).toArrow()[0].combine_chunks()
+        if len(self._listed) > LISTED_TERMS:
+            first, last = (f"xxhash64(substring_index(term, ' ', {side}))" for side in (1, -1))
+            key = f"if(contains(term, ' '), {first} ^ ({last} << 1), xxhash64(term))"
+            self._listed, self._filter = None, HashFilter(terms.selectExpr(key))
 
     def among(self, words: Words) -> pa.Array:
-        """The distinct terms of these texts that may be in the table."""
-        singles = pa.concat_arrays(_single_forms(words)).drop_null().unique()
-        singles = singles.take(self._filter.passing(hash_words(singles.cast(pa.binary()))))
+        """Distinct terms that include all those of the table that these texts hold."""
+        if self._listed is not None:
+            return self._listed
+        spelled = words.distinct.cast(pa.string())
+        forms = pa.concat_arrays([spelled, *(_stems(spelled, n).dictionary for n in STEM_LETTERS)])
+        forms = forms.drop_null()
+        forms = forms.take(self._filter.passing(hash_words(forms.cast(pa.binary()))))
         starts, hashes = _phrase_starts(words), hash_words(words.distinct)[words.codes]
         starts = starts[self._filter.passing(hashes[starts] ^ hashes[starts + 1] << 1)]
-        return pa.concat_arrays([singles, _phrases_at(words, starts).unique()])
+        return pa.concat_arrays([forms, _phrases_at(words, starts).unique()])
 
 
 def _tallies(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.hashing import scramble
 from reelmine.llm.arrays import from_binary, offsets_of, ranges, to_binary
+from reelmine.llm.workers import release_memory
 
 # Text that a task works on at a time. A longer text is a chunk of its own and is never cut.
 CHUNK_BYTES = 3 << 20
@@ -53,6 +54,7 @@ def chunks(
     for batch in batches:
         for rows in _slices(batch[column], share):
             yield batch[rows]
+    release_memory()
 
 
 def map_chunks(
@@ -73,6 +75,7 @@ def per_text(text: Column | str, function: Callable[[pa.Array], pa.Array], kind:
         for texts in batches:
             for rows in _slices(texts):
                 yield function(texts[rows])
+        release_memory()
 
     return F.arrow_udf(run, kind)(whole_text(text))
 

@@ -23,6 +23,7 @@ TINY_LIMITS = {
     "ngram_trie.UNSUMMED_KEYS": 60,
     "packets.PORTION_KEYS": 40,
     "packets.COMPRESSED_FROM": 8,
+    "terms.LISTED_TERMS": 5,
     "hash_filter.MAX_BITS": 1 << 10,
     "decontamination.ALIGNED_PAIRS": 3,
     "seeds.LISTED_PARTS": 2,
