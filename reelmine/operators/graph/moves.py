@@ -51,6 +51,14 @@ def first_lot(vertex: str, seed: int) -> str:
     return f"1 + pmod(xxhash64({seed}L, {vertex}), {_LOTS - 1})"
 
 
+def _strongest(pull: np.ndarray, seniority: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """In each run of choices, the index of the one that pulls most, the most senior of equals."""
+    sizes = np.diff(starts, append=len(pull))
+    is_best = pull == np.maximum.reduceat(pull, starts).repeat(sizes)
+    ranks = np.where(is_best, seniority, np.iinfo(np.int64).max)
+    return np.flatnonzero(ranks == np.minimum.reduceat(ranks, starts).repeat(sizes))
+
+
 @dataclass
 class _Standing:
     """Inside a task: four arrays by vertex, in the order of the ids, and two by community.
@@ -69,22 +77,26 @@ class _Standing:
         self, tails: np.ndarray, heads: np.ndarray, weights: np.ndarray, total_degree: int
     ) -> None:
         """Sweeps the tails of these arcs, each of which has one of weight 0 to itself."""
-        while len(tails):
-            stays_in = self._sweep(tails, heads, weights, total_degree)
-            tails, heads, weights = tails[stays_in], heads[stays_in], weights[stays_in]
+        arcs = np.argsort(tails)
+        while len(arcs):
+            tails, heads, weights = tails[arcs], heads[arcs], weights[arcs]
+            arcs = np.flatnonzero(self._sweep(tails, heads, weights, total_degree))
 
     def _sweep(
         self, tails: np.ndarray, heads: np.ndarray, weights: np.ndarray, total_degree: int
     ) -> np.ndarray:
-        """Makes the moves, and marks the arcs to go on with."""
+        """Makes the moves for arcs that are sorted by tail, and marks those to go on with."""
         n = len(self.volume)
-        choices, choice_of = np.unique(tails * n + self.community[heads], return_inverse=True)
-        (chooser, option), tie = np.divmod(choices, n), np.bincount(choice_of, weights)
+        choices = tails * n + self.community[heads]
+        order = np.argsort(choices)
+        firsts = run_starts(choices[order])
+        chooser, tie = tails[firsts], np.add.reduceat(weights[order], firsts).astype(float)
+        option = choices[order[firsts]] - chooser * n
         is_own, seniority = option == self.community[chooser], self.seniority[option]
         others = self.volume[option] - is_own * self.degree[chooser]
         pull = tie * total_degree - self.degree[chooser].astype(float) * others
         own, starts = np.flatnonzero(is_own), run_starts(chooser)
-        rival = np.lexsort((seniority, -pull, is_own, chooser))[starts]
+        rival = _strongest(np.where(is_own, -np.inf, pull), seniority, starts)
         leaves = is_own[rival] | (pull[rival] < 0)
         lure = np.where(leaves, 0, pull[rival])
         vertex, willing = chooser[own], lure > pull[own]
@@ -96,7 +108,7 @@ class _Standing:
         self.lot[vertex[willing]] = self.lot[vertex[willing]] * _MULTIPLIER % _LOTS
         self._move(vertex[moving], option[rival[moving]], leaves[moving])
         wavering = (lure > _WAVERING * pull[own]) & willing.any()
-        return np.repeat(wavering, np.diff(starts, append=len(choices)))[choice_of]
+        return np.repeat(wavering, np.diff(firsts[starts], append=len(tails)))
 
     def _move(self, movers: np.ndarray, targets: np.ndarray, alone: np.ndarray) -> None:
         self.n_moves[movers] += 1
