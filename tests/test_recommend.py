@@ -16,6 +16,7 @@ from reelmine.operators.recommend import (
     taste_buckets,
     user_based,
 )
+from reelmine.operators.recommend.normal_equations import solve, sum_up
 from reelmine.operators.recommend.top_movies import recommend_top_movies, score_within
 from reelmine.plans.skew import tiled_join
 from reelmine.plans.staging import stage
@@ -253,6 +254,16 @@ def test_one_seed_gives_one_model_at_any_size(planted, request):
         assert np.allclose(vectors["user", user], brute_force.ridge(movies, rated.values(), 0.05))
 
 
+@pytest.mark.parametrize("n_factors", [1, 2, 10])
+def test_equations_are_solved_as_by_lapack(n_factors):
+    rng = np.random.default_rng(0)
+    factors, ratings = rng.normal(size=(5_000, 3, n_factors)), rng.random((5_000, 3, 1))
+    sums = sum_up(factors.reshape(-1, n_factors).T, ratings.ravel(), np.arange(0, 15_000, 3))
+    grams = factors.mT @ factors + 3 * 0.01 * np.eye(n_factors)
+    expected = np.linalg.solve(grams, factors.mT @ ratings)
+    assert np.allclose(solve(sums, n_factors, 0.01), expected[..., 0], rtol=0, atol=1e-11)
+
+
 def test_grids_grow_in_both_directions():
     block = alternation.BLOCK_RATINGS
     grids = alternation.plan_grids({0: 900 * block, 1: 40 * block, 3: block, 9: 7 * block})
