@@ -3,7 +3,7 @@
 Terms and votes only ever add to a score, and length does not dilute them, so one abusive line makes
 a long document toxic. Two things shape the weights besides the data:
 
-- Every voter comes with one imagined text on which it alone fires, toxic with an even chance. A
+- A trusted voter comes with an imagined text on which it alone fires, toxic with an even chance. A
   voter that the corpus never triggers thus keeps a say: one such vote makes a text doubtful, and
   two make it toxic. Real texts overrule this.
 - Every text is learned from twice, with and without its votes. Posterior labels follow from the
@@ -113,7 +113,7 @@ class _Sample:
         votes, lone = from_patterns(patterns, len(voters)), np.eye(len(voters) + 1, len(voters))
         self._votes = np.nonzero(np.vstack([votes, np.zeros_like(votes), lone]))
         self._labels = np.r_[labels, labels, [LONE_VOTE_LABEL] * len(voters), PLAIN_LABEL]
-        self._counts = np.r_[n / 2, n / 2, np.ones(len(voters) + 1)]
+        self._counts = np.r_[n / 2, n / 2, [voter.trust for voter in voters], 1]
 
     def _entries(self, terms: pa.Table) -> Entries:
         chosen = F.broadcast(self._uses.sparkSession.createDataFrame(terms.select(["term"])))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -94,11 +95,13 @@ def _learned_voters(labelled: DataFrame, sample_rows: int) -> list[Voter]:
         learned = fit_classifier(labelled, _known_labels, [], singles.union(phrases), sample_rows)
     is_heavy = learned.term_weights >= MIN_LEXICON_WEIGHT
     terms, is_sure = [*compress(learned.terms, is_heavy)], learned.shares >= UNAMBIGUOUS_SHARE
+    # These come from the data, so trusting them beforehand would count it twice.
+    lexicon = partial(Lexicon, trust=0.0)
     return [
-        Lexicon("learned_abuse", [*compress(learned.terms, is_heavy & is_sure)]),
-        Lexicon("learned_hints", [*compress(learned.terms, is_heavy & ~is_sure)]),
-        Lexicon("learned_twice", terms, min_hits=2),
-        Lexicon("learned_densely", terms, min_share=DENSE_SHARE),
+        lexicon("learned_abuse", [*compress(learned.terms, is_heavy & is_sure)]),
+        lexicon("learned_hints", [*compress(learned.terms, is_heavy & ~is_sure)]),
+        lexicon("learned_twice", terms, min_hits=2),
+        lexicon("learned_densely", terms, min_share=DENSE_SHARE),
     ]
 
 

@@ -1,4 +1,7 @@
-"""Lexicons of `terms`, and patterns, that each vote, unreliably, that a text is toxic."""
+"""Lexicons of `terms`, and patterns, that each vote, unreliably, that a text is toxic.
+
+A voter's ``trust`` is the number of texts that its say is worth before any have been seen.
+"""
 
 from __future__ import annotations
 
@@ -21,6 +24,7 @@ class Lexicon:
     terms: Sequence[str]
     min_hits: int = 1
     min_share: float = 0.0
+    trust: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -29,16 +33,21 @@ class Pattern:
 
     name: str
     regex: str
+    trust: float = 1.0
 
 
 Voter = Lexicon | Pattern
 
-# Everyday abuse in English, German, French and Spanish, and common shapes of hostile messages.
-# Words that also have a harmless sense vote only if two of them occur.
+# Everyday insults in English. The last have a harmless sense too, so they never vote alone.
+_STUPIDITY = "idiot* moron* stupid imbeci* cretin* dumbass dimwit".split()
+_CONTEMPT = "loser losers pathetic despicable scum scumbag subhuman".split()
+_AMBIGUOUS = "clown disgusting dumb filth jerk trash vermin worthless".split()
+
+# Those, more abuse in English, German, French and Spanish, and common shapes of hostile messages.
 COMMON_VOTERS: tuple[Voter, ...] = (
-    Lexicon("stupidity", "idiot* moron* stupid imbeci* cretin* dumbass dimwit".split()),
-    Lexicon("contempt", "loser losers pathetic despicable scum scumbag subhuman".split()),
-    Lexicon("two_faced", "clown disgusting dumb filth jerk trash vermin worthless".split(), 2),
+    Lexicon("stupidity", _STUPIDITY),
+    Lexicon("contempt", _CONTEMPT),
+    Lexicon("piling_on", [*_STUPIDITY, *_CONTEMPT, *_AMBIGUOUS], min_hits=2),
     Lexicon("profanity", "fuck* shit shitty bullshit asshol* bitch* bastar* dickhead".split()),
     Lexicon("german", "arschloch dummkopf vollidiot abschaum mistkerl wichser trottel".split()),
     Lexicon("french", "connard connasse abruti crétin imbécile salaud salope".split()),
