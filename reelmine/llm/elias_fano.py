@@ -110,10 +110,16 @@ class EliasFano:
     def __getitem__(self, indexes: np.ndarray) -> np.ndarray:
         return (self._nth_one(indexes) - indexes) << self._low.width | self._low[indexes]
 
-    def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The index of the first value that is at least the wanted one, and whether it is equal."""
+    def successor(
+        self, wanted: np.ndarray, begins: np.ndarray | int = 0, ends: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The index of the first value that is at least the wanted one, and whether it is equal.
+
+        Only the indexes from ``begins`` up to ``ends`` are searched.
+        """
         wanted = np.minimum(wanted, self._largest + 1)
         high, low = wanted >> self._low.width, wanted & ((1 << self._low.width) - 1)
         before, after = self._nth_zero(np.stack([np.maximum(high - 1, 0), high])) - high
-        found = self._low.search(np.where(high > 0, before + 1, 0), after, low)
+        first, after = np.clip([np.where(high > 0, before + 1, 0), after], begins, ends)
+        found = self._low.search(first, after, low)
         return found, (found < after) & (self._low[found] == low)

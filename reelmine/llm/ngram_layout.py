@@ -29,7 +29,7 @@ TABLED_IDS = 1 << 20
 # Training tokens per shard. A shard of words that are not spread has at most twice as many.
 SHARD_TOKENS = 1_000_000
 # The most waves, and the shards that are worth a wave of their own.
-WAVES = 3
+WAVES = 2
 WAVE_SHARDS = 8
 
 UNKNOWN_ID, _BEGIN_ID, FIRST_WORD_ID = range(FIRST_FREE_ID, FIRST_FREE_ID + 3)

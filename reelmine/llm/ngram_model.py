@@ -54,7 +54,7 @@ from reelmine.plans.staging import stage, write_table
 from reelmine.sources.filesystem import qualified_path
 
 # Lookups for this many neighbouring shards travel together and come back as one sum per text.
-BUNDLE_SHARDS = 4
+BUNDLE_SHARDS = 2
 # Taken off counts of one, of two, and of three or more.
 DISCOUNTS = (0.9, 1.4, 1.7)
 

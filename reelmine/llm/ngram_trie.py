@@ -183,9 +183,10 @@ class Trie:
         nodes, asked = np.full(len(parents), -1), np.flatnonzero(parents >= 0)
         families = run_offsets(parents[asked])
         distinct, sizes = parents[asked[families[:-1]]], np.diff(families)
-        begins, ends = pointers[np.stack([distinct, distinct + 1])]
-        places, equal = labels.successor(np.repeat(labels[begins], sizes) + words[asked] + 1)
-        nodes[asked] = np.where(equal & (places <= np.repeat(ends, sizes)), places - 1, -1)
+        bounds = pointers[np.stack([distinct, distinct + 1])]
+        wanted = np.repeat(labels[bounds[0]], sizes) + words[asked] + 1
+        places, equal = labels.successor(wanted, *np.repeat(bounds + 1, sizes, axis=1))
+        nodes[asked] = np.where(equal, places - 1, -1)
         return nodes
 
     def _logs(self, contexts: np.ndarray, leaves: np.ndarray, shorter: np.ndarray) -> np.ndarray:

@@ -67,6 +67,10 @@ def test_elias_fano_reads_and_searches_like_an_array(length, largest):
     places, equal = sequence.successor(wanted)
     assert places.tolist() == np.searchsorted(values, wanted).tolist()
     assert equal.tolist() == np.isin(wanted, values).tolist()
+    begin, end = length // 4, length // 2
+    within, equal = sequence.successor(wanted, begin, end)
+    assert within.tolist() == places.clip(begin, end).tolist()
+    assert equal.tolist() == np.isin(wanted, values[begin:end]).tolist()
     one_by_one = [sequence.successor(value)[0].item() for value in wanted[:, None]]
     assert one_by_one == places.tolist()
     assert [sequence[np.array([index])].item() for index in range(length)] == values.tolist()
