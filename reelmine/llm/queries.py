@@ -60,7 +60,7 @@ def _held_out(folds: int, fold: int) -> Column:
 def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, offsets = from_lists(batch["ids"])
-        checksums = map(zlib.crc32, np.split(ids.astype("<u4"), offsets[1:])[:-1])
+        checksums = map(zlib.crc32, np.split(ids.astype("<i4", copy=False), offsets[1:])[:-1])
         yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(checksums, pa.int64()))
 
 

@@ -54,7 +54,6 @@ def chunks(
     for batch in batches:
         for rows in _slices(batch[column], share):
             yield batch[rows]
-    release_memory()
 
 
 def map_chunks(
@@ -169,10 +168,11 @@ def script_words(texts: pa.Array) -> Words:
     return plain_words(pc.replace_substring_regex(texts, rf"{UNSPACED}\pM*", r" \0 "))
 
 
-def leading_space_words(texts: pa.Array, signs: bytes = b"") -> Words:
+def leading_space_words(texts: pa.Array, signs: bytes = b"", at_lines: bool = False) -> Words:
     """Texts cut, with nothing lost, before spaces that follow anything but white space.
 
-    They are also cut before any of the ``signs`` that follows an ASCII letter.
+    They are also cut before any of the ``signs`` that follows an ASCII letter. With ``at_lines``
+    they are cut after a line break between a visible ASCII character and an ASCII letter.
     """
     data, bounds = from_binary(texts)
     spaces = np.flatnonzero(data == 0x20)
@@ -184,6 +184,11 @@ def leading_space_words(texts: pa.Array, signs: bytes = b"") -> Words:
     if signs:
         marks = np.flatnonzero(_bytes_among(data, signs))
         is_cut[marks[_bytes_among(data[marks - 1], ascii_letters.encode())]] = True
+    if at_lines:
+        breaks = 1 + np.flatnonzero(data[1:-1] == 0x0A)
+        is_single = (data[breaks - 1] > 0x20) & (data[breaks - 1] < 0x7F)
+        starts = breaks[is_single] + 1
+        is_cut[starts[_bytes_among(data[starts], ascii_letters.encode())]] = True
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return Words.of(to_binary(data, cuts), np.searchsorted(cuts, bounds))

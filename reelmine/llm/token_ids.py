@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import partial
 from itertools import batched, chain, pairwise
 
 import numpy as np
@@ -93,7 +94,8 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         config = json.loads(content) | {"truncation": None, "padding": None}
         self._tokenizer = Tokenizer.from_str(json.dumps(config))
-        self._by_word = encodes_word_by_word(config)
+        into_words = partial(leading_space_words, signs=PIECE_STARTERS, at_lines=True)
+        self._cut = into_words if encodes_word_by_word(config) else uncut
         self._bare_model = None
         if _BareModel.suits(config):
             drops_spaces = not self._tokenizer.pre_tokenizer.pre_tokenize_str(" ")
@@ -110,6 +112,6 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by ``end_id``, and their offsets."""
-        words = leading_space_words(texts, PIECE_STARTERS) if self._by_word else uncut(texts)
+        words = self._cut(texts)
         ids, offsets = words.expand(self._memo.results(words.distinct, self._packed_ids), np.int32)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))

@@ -1,5 +1,5 @@
 import json
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 
 import pytest
@@ -29,6 +29,7 @@ def expected_store(rows, tokenizer_file):
 @pytest.mark.parametrize("tokenizer_file", [BYTE_TOKENIZER, WORD_TOKENIZER])
 def test_stored_ids_are_the_librarys(spark, tmp_path, any_corpus_size, tokenizer_file):
     texts = [*ODD_TEXTS, *scrambled_texts(1, 1_500), prose(1, 100_000), "a" * 50_000]
+    texts += map("".join, product(["\n", " ", "a", ".", "'s"], repeat=4))
     rows = [(None, "no id"), *((7 * number - 50, text) for number, text in enumerate(texts))]
     write_tokens(documents(spark, rows[::-1]), str(tmp_path), tokenizer_file, end_id=2)
     assert_rows(read_tokens(spark, str(tmp_path)), expected_store(rows, tokenizer_file))
