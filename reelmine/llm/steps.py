@@ -13,6 +13,8 @@ from reelmine.plans.staging import scratch_path, scratch_scope, write_table
 # Input that Spark hands to Python at a time. Several copies of a batch are held outside the heap,
 # where nothing can spill. A batch ends with the row that fills it, so no row is ever cut.
 BATCH_BYTES = 6_000_000
+# Rows of ORC that are decoded at a time, each of which may be a whole document.
+ORC_BATCH_ROWS = 64
 
 _SWITCHING = Lock()
 # For each session in which steps are under way: how many, and its settings from before the first.
@@ -25,6 +27,7 @@ def _frugal_settings(spark: SparkSession) -> Iterator[None]:
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+        "spark.sql.orc.columnarReaderBatchSize": str(ORC_BATCH_ROWS),
     }
 
     def count(change: int) -> None:
