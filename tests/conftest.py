@@ -30,6 +30,9 @@ TINY_LIMITS = {
     "operators.itemsets.support.COMMON_PER_CHUNK": 2,
     "operators.recommend.alternation.BLOCK_RATINGS": 100,
     "operators.recommend.alternation.PART_RATINGS": 22,
+    "operators.recommend.correlation.BLOCK_PROBES": 300,
+    "operators.recommend.correlation.USER_PROBES": 40,
+    "operators.recommend.correlation.BATCH_PROBES": 25,
     "operators.recommend.user_based.CROWD": 3,
     "operators.recommend.top_movies.BLOCK_SIZE": 6,
     "operators.graph.components.BLOCK_EDGES": 12,

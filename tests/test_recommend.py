@@ -10,6 +10,7 @@ from reelmine.operators.ratings import HoldOut
 from reelmine.operators.recommend import (
     als,
     alternation,
+    correlation,
     evaluation,
     item_based,
     ranking,
@@ -18,6 +19,7 @@ from reelmine.operators.recommend import (
 )
 from reelmine.operators.recommend.normal_equations import solve, sum_up
 from reelmine.operators.recommend.top_movies import recommend_top_movies, score_within
+from reelmine.operators.set_table import SetTable
 from reelmine.plans.skew import tiled_join
 from reelmine.plans.staging import stage
 from tests import brute_force
@@ -87,19 +89,20 @@ def test_user_based_predictions(spark, training, any_size):
 
 
 def test_askers_meet_only_the_raters_of_a_hit_with_whom_they_share_movies(spark, monkeypatch):
-    n_joined, n_correlated, correlate = [], [], user_based._correlate
+    n_joined, n_correlated, pearson = [], [], correlation._pearson
 
     def counting_join(left, right, *keys):
         n_joined.append(left.join(right, list(keys)).count())
         return tiled_join(left, right, *keys)
 
-    def counting_pairs(pairs, users):
-        n_correlated.append(pairs.count())
-        return correlate(pairs, users)
+    def counting_pairs(histories, x, y):
+        n_correlated[-1].add(len(x))
+        return pearson(histories, x, y)
 
     monkeypatch.setattr(user_based, "tiled_join", counting_join)
-    monkeypatch.setattr(user_based, "_correlate", counting_pairs)
+    monkeypatch.setattr(correlation, "_pearson", counting_pairs)
     for n in (300, 600):
+        n_correlated.append(spark.sparkContext.accumulator(0))
         # Everybody rated movie 0. Asker -u shares two niche movies with rater u of hits 1 and 2.
         rows = [
             (user, movie, stars)
@@ -111,7 +114,35 @@ def test_askers_meet_only_the_raters_of_a_hit_with_whom_they_share_movies(spark,
         training = frame(spark, rows + [(-user, hit, 4.0) for user, hit in asked], RATINGS)
         predicted = user_based.predict_user_based(training, frame(spark, asked, PAIRS))
         assert_rows(predicted, [(*pair, 3.5) for pair in asked])
-    assert n_joined == [4 * 300, 4 * 600] and n_correlated == [300, 600]
+    assert n_joined == [4 * 300, 4 * 600]
+    assert [counted.value for counted in n_correlated] == [300, 600]
+
+
+def test_a_user_in_every_pair_is_spread_over_blocks(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(0, movie, rng.choice([1.0, 2.5, 5.0])) for movie in range(50)]
+    rows += [(u, (u + n) % 60, rng.choice([1.0, 10 / 3])) for u in range(1, 901) for n in range(3)]
+    users, table = brute_force.by_user(rows), frame(spark, rows, RATINGS)
+    pairs = [(user, 0, 3, 50) for user in range(1, 901)] * 2
+    correlate_block = correlation._correlate_block
+
+    def bounded(some_pairs, sets):
+        assert len(some_pairs) < 200 and len(sets) == len(some_pairs) / 2 + 1
+        return correlate_block(some_pairs, sets)
+
+    monkeypatch.setattr(correlation, "BLOCK_PROBES", 300)
+    monkeypatch.setattr(correlation, "USER_PROBES", 75)
+    monkeypatch.setattr(correlation, "_correlate_block", bounded)
+    expected = [
+        (*pair, n_common, brute_force.pearson(users[pair[0]], users[0]))
+        for pair in pairs
+        if (n_common := len(users[pair[0]].keys() & users[0]))
+    ]
+    asked = frame(spark, pairs, "x BIGINT, y BIGINT, size_x BIGINT, size_y BIGINT")
+    histories = SetTable.of(table, "user_id", "movie_id", "rating")
+    assert_rows(correlation.correlate(asked, histories), expected)
+    assert_rows(correlation.correlate(asked.where("x = 52"), histories), [])
+    assert_rows(correlation.correlate(asked.where("x < 0"), histories), [])
 
 
 @pytest.mark.parametrize("fallback", [0.0, "user_mean"])
@@ -286,7 +317,7 @@ def test_a_vector_goes_once_to_all_hits_and_few_packets_are_stored(spark, monkey
         assert len(received) == 12 and sorted(np.concatenate(received)) == list(range(200))
         monkeypatch.setattr(alternation, "stage", counting)
         assert_rows(alternation.alternate(sides, settings), unsplit)
-    assert stored.count(["block", "ids", "values"]) == 2
+    assert stored.count(["block", "id", "values", "bundle"]) == 2
 
 
 def test_folding_in_solves_only_users_with_new_ratings(spark, any_size):
