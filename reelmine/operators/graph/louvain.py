@@ -21,8 +21,9 @@ from reelmine.plans.blocks import as_lists, block_count, map_blocks
 from reelmine.plans.skew import lookup_join
 from reelmine.plans.staging import stage, stage_measured
 
-# A component of up to this many edges is optimised inside a task, a larger one with joins.
-TASK_EDGES = 20_000
+# A component of up to this many edges is optimised inside a task, a larger one with joins. A level
+# by joins takes dozens of Spark jobs, which only pays where a task would run short of memory.
+TASK_EDGES = 500_000
 # The edges of all the components that a task works on together.
 BLOCK_EDGES = 200_000
 
