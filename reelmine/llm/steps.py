@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmine.plans.settings import PASSING_SHUFFLES, held_settings
 from reelmine.plans.staging import scratch_path, scratch_scope, write_table
 
 # Input that Spark hands to Python at a time. Several copies of a batch are held outside the heap,
@@ -16,40 +16,15 @@ BATCH_BYTES = 6_000_000
 # Rows of ORC that are decoded at a time, each of which may be a whole document.
 ORC_BATCH_ROWS = 64
 
-_SWITCHING = Lock()
-# For each session in which steps are under way: how many, and its settings from before the first.
-_under_way: dict[SparkSession, tuple[int, dict[str, str]]] = {}
-
 
 @contextmanager
-def _frugal_settings(spark: SparkSession) -> Iterator[None]:
-    """Threads share a session's settings, so the last block to end is the one to restore them."""
-    settings = {
-        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+def passing_steps(spark: SparkSession) -> Iterator[None]:
+    """A `scratch_scope` with small Arrow batches, in which a step's shuffle files go as it ends."""
+    batches = {
         "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
         "spark.sql.orc.columnarReaderBatchSize": str(ORC_BATCH_ROWS),
     }
-
-    def count(change: int) -> None:
-        with _SWITCHING:
-            current = {name: spark.conf.get(name) for name in settings}
-            n_blocks, before = _under_way.pop(spark, (0, current))
-            if n_blocks := n_blocks + change:
-                _under_way[spark] = n_blocks, before
-            for name, value in (settings if n_blocks else before).items():
-                spark.conf.set(name, value)
-
-    count(1)
-    try:
-        yield
-    finally:
-        count(-1)
-
-
-@contextmanager
-def passing_steps(spark: SparkSession) -> Iterator[None]:
-    """A `scratch_scope` with small Arrow batches, in which a step's shuffle files go as it ends."""
-    with _frugal_settings(spark), scratch_scope(spark):
+    with held_settings(spark, PASSING_SHUFFLES | batches), scratch_scope(spark):
         yield
 
 
