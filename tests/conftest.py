@@ -14,6 +14,7 @@ TINY_LIMITS = {
     "plans.ordering.UNSLICED_BYTES": -1,
     "plans.blocks.BLOCK_ROWS": 20,
     "plans.chains.TASK_NODES": 80,
+    "plans.locality.BLOCK_LOAD": 20,
     "operators.set_table.CENSUS_SHARE": 1,
     "operators.set_table.POPULAR_ABOVE": 3,
     "operators.set_table.PART_ROWS": 10,
@@ -34,6 +35,7 @@ TINY_LIMITS = {
     "operators.recommend.correlation.USER_PROBES": 40,
     "operators.recommend.correlation.BATCH_PROBES": 25,
     "operators.recommend.user_based.CROWD": 3,
+    "operators.recommend.user_based.LIGHT_MOVIES": 7,
     "operators.recommend.top_movies.BLOCK_SIZE": 6,
     "operators.graph.components.BLOCK_EDGES": 12,
     "operators.graph.paths.TASK_EDGES": 10,
