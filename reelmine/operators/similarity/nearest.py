@@ -1,8 +1,8 @@
 """Each set's nearest neighbours by Jaccard similarity, exactly and without pairing all sets.
 
-The ``k``-th best neighbour known so far is a set's *bar*. Cheap offers set the first bars. The sets
-that share a rare element, and the smallest holders of each popular one, then raise them. Last, a
-set walks on through the holders of its popular elements, by ascending size, and stops where a
+The ``k``-th best neighbour known so far is a set's *bar*. The sets that share a rare element, and
+cheap offers from the popular ones, set the first bars. The smallest holders of each popular element
+then raise them. Last, a set walks on through those holders, by ascending size, and stops where a
 holder is too large to reach its bar.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelmine.operators.set_table import MASKS, POPULAR_BOUND, SetTable, overlap_bound
 from reelmine.operators.sets import both_directions
 from reelmine.operators.similarity.copies import Copies
+from reelmine.operators.similarity.nearby import rare_neighbours
 from reelmine.operators.similarity.overlap import qualifying
 from reelmine.operators.similarity.pairing import BAR, Requirement, meetings
 from reelmine.plans.blocks import block_count, dense_codes, map_blocks
@@ -29,9 +30,10 @@ from reelmine.plans.staging import stage, stage_counted
 
 # A list of holders is cut into slices of 1, 2, 4 ... sets. This many serve to raise the bars.
 FIRST_SLICES = 4
+# A set of up to this many elements is sent the holders of its rare ones. Larger sets are joined.
+SMALL_SIZE = 1_000
 
-# The offers cover all neighbours with a single common element.
-_TWO_SHARED = Requirement.of_overlap(2)
+_OVERLAP = Requirement.of_overlap(1)
 _DESCRIBED = ("set_id", "size", "popular", *MASKS)
 
 
@@ -54,41 +56,44 @@ def nearest_sets(table: SetTable, k: int = 5) -> DataFrame:
 
 
 def _search(table: SetTable, k: int) -> DataFrame:
-    offered = stage(_smallest_neighbours(table, k))
-    sets = stage(_with_first_bars(table.at_least(2), offered, k))
-    members = sets.selectExpr("*", "posexplode(elements) AS (place, element)")
-    rare = members.where("place >= n_popular").selectExpr(
-        *_DESCRIBED, *BAR, "element", "true AS as_x", "true AS counts"
-    )
+    near = stage(rare_neighbours(table, k, SMALL_SIZE))
+    at_least = near.selectExpr("a", "b", "weight / (size_a + size_b - weight) AS similarity")
+    known = stage(_best(at_least.union(_smallest_neighbours(table, k)), k))
+    unsure = near.where("least(popular_a, popular_b) > 0")
+    unsure = _as_meetings(unsure.withColumnsRenamed({"a": "set_id_a", "b": "set_id_b"}), "ab")
+
+    sets = table.parts.withColumn("popular", F.expr(POPULAR_BOUND))
+    members = "posexplode(elements) AS (place, element)"
     # A pair has to meet only under the rarest element that it shares, and ``most`` is all that it
     # can share then.
-    most = "if(is_split, size, least(n_shareable, place + 1)) AS most"
-    popular = members.where("place < n_popular").selectExpr(*_DESCRIBED, *BAR, "element", most)
-    popular = popular.where("most >= 2")
-
+    popular = (
+        sets.selectExpr("*", members)
+        .where("place < n_popular")
+        .selectExpr(*_DESCRIBED, "element", "if(is_split, size, place + 1) AS most")
+        .where("most >= 2")
+    )
     heads = stage(top_per_group(popular, "element", "size, set_id", 2**FIRST_SLICES - 1))
-    met = meetings(rare, ["element"], table.n_members, _TWO_SHARED)
-    best = stage(_improved(offered, met.union(_visits(popular, heads, "element")), table, k))
+    met = unsure.union(_visits(_with_bars(popular, known, k), heads, "element"))
+    if table.largest > SMALL_SIZE or table.has_split_sets:
+        rare = (
+            _with_bars(sets.where(f"size > {SMALL_SIZE} OR is_split"), known, k)
+            .selectExpr("*", "size AS n_shareable", members)
+            .where("place >= n_popular")
+            .selectExpr(*_DESCRIBED, *BAR, "element", "true AS as_x", "true AS counts")
+        )
+        met = met.union(meetings(rare, ["element"], table.n_members, _OVERLAP))
+    best = stage(_improved(known, met, table, k))
 
-    raised = best.where(f"rank = {k}").selectExpr("a AS set_id", "similarity AS bar", "b AS bar_id")
-    barred = lookup_join(popular.drop(*BAR), "left", set_id=raised).fillna(0, "bar")
-    later, n_later = stage_counted(_visits(*_walks(barred, table.largest), "element", "slice"))
+    walks = _walks(_with_bars(popular, best, k), table.largest)
+    later, n_later = stage_counted(_visits(*walks, "element", "slice"))
     return _improved(best, later, table, k) if n_later else best
 
 
-def _with_first_bars(table: SetTable, offered: DataFrame, k: int) -> DataFrame:
-    bars = offered.groupBy(F.col("a").alias("set_id")).agg(
-        F.expr("max(n_shareable) AS n_counted"),
-        F.expr(f"if(count(*) >= {k}, max(struct(-similarity AS lack, b)), NULL) AS last"),
-    )
-    # The offers to a set that is split were counted part by part, so it gets no bar.
-    return table.parts.join(bars, "set_id").selectExpr(
-        *table.parts.columns,
-        f"{POPULAR_BOUND} AS popular",
-        "if(is_split, size, n_counted) AS n_shareable",
-        "if(is_split, 0, coalesce(-last.lack, 0)) AS bar",
-        "coalesce(last.b, set_id) AS bar_id",
-    )
+def _with_bars(rows: DataFrame, known: DataFrame, k: int) -> DataFrame:
+    """Adds the ``bar`` of the row's set, 0 while it lacks neighbours, and its ``bar_id``."""
+    bars = known.where(f"rank = {k}").selectExpr("a AS set_id", "similarity AS bar", "b AS bar_id")
+    barred = lookup_join(rows, "left", set_id=bars).fillna(0, "bar")
+    return barred.withColumn("bar_id", F.coalesce("bar_id", "set_id"))
 
 
 def _walks(entries: DataFrame, largest: int) -> tuple[DataFrame, DataFrame]:
@@ -122,34 +127,38 @@ def _visits(searchers: DataFrame, holders: DataFrame, *keys: str) -> DataFrame:
         return entries.selectExpr(*keys, *others, *renamed)
 
     most = f"least(most_s, most_h, {overlap_bound('s', 'h')}, {overlap_bound('h', 's')})"
-    ends = ", ".join(f"struct(size_{s} size, set_id_{s} id, popular_{s} popular)" for s in "sh")
-    return (
+    promising = (
         tiled_join(side(searchers, "s", "bar", "bar_id"), side(holders, "h"), *keys)
         .selectExpr("*", f"{most} AS most", "most / (size_s + size_h - most) AS best")
         .where("set_id_s != set_id_h AND most >= 2")
         .where("best > bar OR best = bar AND set_id_h <= bar_id")
-        .selectExpr(f"least({ends}) AS small", f"greatest({ends}) AS large")
-        .selectExpr(
-            *("small.id AS x", "large.id AS y", "small.size AS size_x", "large.size AS size_y"),
-            *("small.popular AS popular_x", "large.popular AS popular_y", "0L AS weight"),
-        )
+    )
+    return _as_meetings(promising.selectExpr("*", "0L AS weight"), "sh")
+
+
+def _as_meetings(pairs: DataFrame, sides: str) -> DataFrame:
+    """Puts the smaller set first, given columns that end in the two letters of ``sides``."""
+    ends = ", ".join(f"struct(size_{s} size, set_id_{s} id, popular_{s} popular)" for s in sides)
+    ordered = pairs.selectExpr(f"least({ends}) AS small", f"greatest({ends}) AS large", "weight")
+    return ordered.selectExpr(
+        *("small.id AS x", "large.id AS y", "small.size AS size_x", "large.size AS size_y"),
+        *("small.popular AS popular_x", "large.popular AS popular_y", "weight"),
     )
 
 
 def _improved(known: DataFrame, met: DataFrame, table: SetTable, k: int) -> DataFrame:
     """The best ``k`` of the known ``a, b, similarity`` rows and of the pairs that have ``met``."""
-    pairs = met.groupBy(*met.drop("weight").columns).agg(F.expr("sum(weight) AS weight"))
-    pairs = pairs.where("weight + least(popular_x, popular_y) >= 2")
-    counted = table.at_least(2).popular_only().count_shared(pairs, "popular_y")
-    scored = both_directions(qualifying(counted, "weight + n_shared", _TWO_SHARED).drop("n_common"))
-    known = known.select("a", "b", "similarity")
-    if table.has_split_sets:
-        known = known.groupBy("a", "b").agg(F.expr("max(similarity) AS similarity"))
-    # A pair can come from both sources with different scores, so twice k places are kept at first.
+    pairs = met.groupBy(*met.drop("weight").columns).agg(F.expr("max(weight) AS weight"))
+    counted = table.popular_only().count_shared(pairs, "popular_y")
+    scored = both_directions(qualifying(counted, "weight + n_shared", _OVERLAP).drop("n_common"))
+    return _best(known.select("a", "b", "similarity").union(scored), k)
+
+
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    """``a, rank, b, similarity`` by the higher of the one or two scores that each pair has."""
     place = "dense_rank() OVER (PARTITION BY a ORDER BY similarity DESC, b)"
     candidates = (
-        known.union(scored)
-        .selectExpr("*", f"{place} AS place")
+        scored.selectExpr("*", f"{place} AS place")
         .where(f"place <= {2 * k}")
         .groupBy("a", "b")
         .agg(F.expr("max(similarity) AS similarity"))
@@ -159,25 +168,31 @@ def _improved(known: DataFrame, met: DataFrame, table: SetTable, k: int) -> Data
 
 
 def _smallest_neighbours(table: SetTable, k: int) -> DataFrame:
-    """``a, b, similarity, n_shareable``: the best ``k`` of the sets that are offered to ``a``.
+    """``a, b, similarity``: the best ``k`` of the sets that are offered to ``a``.
 
-    Each element offers its ``k + 1`` smallest holders, so nothing is paired up. Counting a set's
-    offers as its overlap gives a lower bound on the similarity. That is exact for a neighbour with
-    just one common element, and such a neighbour is always offered.
+    Each popular element offers its ``k + 1`` smallest holders, so nothing is paired up. Counting a
+    set's offers as its overlap gives a lower bound on the similarity. That is exact for a neighbour
+    whose one common element is popular, and such a neighbour is always offered.
     """
+    members = table.parts.selectExpr(
+        "set_id", "size", "part", "explode(slice(elements, 1, n_popular)) AS element"
+    )
     holders = (
-        top_per_group(table.members("size"), "element", "size, set_id", k + 1)
+        top_per_group(members, "element", "size, set_id", k + 1)
         .groupBy("element")
         .agg(F.expr("collect_list(struct(size, set_id)) AS holders"))
         .where("size(holders) > 1")
     )
     n_blocks = block_count(holders.sparkSession, table.n_members * k)
-    offers = lookup_join(table.members("size", "part"), element=stage(holders)).selectExpr(
+    offers = lookup_join(members, element=stage(holders)).selectExpr(
         "set_id", "size", "holders", f"pmod(hash(set_id, part), {n_blocks}) AS block"
     )
     id_type = dict(offers.dtypes)["set_id"]
-    schema = f"a {id_type}, b {id_type}, similarity DOUBLE, n_shareable BIGINT"
-    return map_blocks(offers, partial(_keep_best, k), schema)
+    schema = f"a {id_type}, b {id_type}, similarity DOUBLE"
+    best = map_blocks(offers, partial(_keep_best, k), schema)
+    if not table.has_split_sets:
+        return best
+    return best.groupBy("a", "b").agg(F.expr("max(similarity) AS similarity"))
 
 
 def _keep_best(k: int, offers: pa.Table) -> Iterator[pa.Table]:
@@ -197,6 +212,5 @@ def _keep_best(k: int, offers: pa.Table) -> Iterator[pa.Table]:
             "a": owners["set_id"].take(a[kept]),
             "b": holders["set_id"].take(b[kept]),
             "similarity": similarity[kept],
-            "n_shareable": np.bincount(owner)[a[kept]],
         }
     )
