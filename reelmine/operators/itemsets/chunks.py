@@ -35,6 +35,8 @@ CHUNK_ROWS = 500_000
 CHUNK_CANDIDATES = 100_000
 # A chunk is scanned in slabs of this many baskets, which bounds the bitmap of a node of the trie.
 SLAB_BASKETS = 4_096
+# Words of bitmaps that are turned into rows at a time.
+_LISTED_WORDS = 4_096
 
 Scan = Callable[[pa.RecordBatch, Iterator[Slab]], Iterator[pa.RecordBatch]]
 
@@ -152,3 +154,24 @@ def count_in_chunks(
     schema = StructType([*candidates.schema.toNullable(), StructField("support", LongType())])
     counts = scan_chunks(baskets, n_rows, candidates, n_candidates, _count, schema)
     return counts.groupBy(*candidates.columns).agg(F.expr("sum(support) AS support"))
+
+
+def _locate(candidates: pa.RecordBatch, slabs: Iterator[Slab]) -> Iterator[pa.RecordBatch]:
+    trie = PrefixTrie(candidates["items"])
+    for slab in slabs:
+        for held, bitmaps in trie.holders(slab):
+            filled = np.flatnonzero(bitmaps)
+            for start in range(0, len(filled), _LISTED_WORDS):
+                sets, words = np.divmod(filled[start : start + _LISTED_WORDS], bitmaps.shape[1])
+                raised = np.unpackbits(bitmaps[sets, words].view("u1"), bitorder="little")
+                bits = np.flatnonzero(raised)
+                baskets = slab.basket_ids.take(words[bits >> 6] << 6 | bits & 63)
+                yield candidates.take(held[sets[bits >> 6]]).append_column("basket", baskets)
+
+
+def locate_in_chunks(
+    baskets: DataFrame, n_rows: int, candidates: DataFrame, n_candidates: int
+) -> DataFrame:
+    """Like `count_in_chunks`, but repeats a candidate with each ``basket`` that holds it."""
+    schema = StructType([*candidates.schema, baskets.schema["basket"]]).toNullable()
+    return scan_chunks(baskets, n_rows, candidates, n_candidates, _locate, schema, with_ids=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count, islice
@@ -19,7 +19,12 @@ from pyspark.sql.types import StructType
 from reelmine.operators.itemsets import chunks, search
 from reelmine.operators.itemsets.chunks import item_bitsets
 from reelmine.operators.itemsets.search import Goal, depth_first, in_batches
-from reelmine.operators.itemsets.support import basket_rows, baskets_holding, frequent_items
+from reelmine.operators.itemsets.support import (
+    basket_rows,
+    baskets_holding,
+    common_support,
+    frequent_items,
+)
 from reelmine.operators.set_table import SetTable
 from reelmine.operators.similarity.overlap import counted_meetings
 from reelmine.operators.similarity.pairing import Requirement
@@ -232,10 +237,30 @@ def _open_branches(level: DataFrame) -> DataFrame:
     return lookup_join(split, prefix=branches).select("items", "n_rows")
 
 
-def _occurrences(first: _FirstLevel, itemsets: DataFrame) -> DataFrame:
-    anchors = itemsets.selectExpr("items AS set_id", "size(items) AS size", "items[0].item AS item")
-    wanted = itemsets.selectExpr("items AS set_id", "explode(items.item) AS item")
-    return baskets_holding(first.items, anchors, wanted).toDF("items", "basket")
+def _occurrences(
+    first: _FirstLevel, itemsets: DataFrame, in_chunks: Callable[..., DataFrame], column: str
+) -> DataFrame:
+    """``items`` and what ``in_chunks`` adds to them; ``column`` is SQL for that from a ``basket``.
+
+    Looking a set up costs a row per item and basket of its rarest item, whether the basket holds
+    the set or not. So that is left to sets with a rare item, and the others meet bitsets.
+    """
+    common_from = common_support(first.n_rows)
+    is_common = f"items[0].support >= {common_from}"
+    itemsets, measured = stage_measured(
+        itemsets.select("items"), n_sets="count(*)", n_common=f"count_if({is_common})"
+    )
+    rare = itemsets.where(f"NOT {is_common}")
+    anchors = rare.selectExpr("items AS set_id", "size(items) AS size", "items[0].item AS item")
+    wanted = rare.selectExpr("items AS set_id", "explode(items.item) AS item")
+    found = []
+    if n_common := measured["n_common"]:
+        common = itemsets.where(is_common).selectExpr("items AS set_id", "items.item AS items")
+        rows = basket_rows(first.items, common_from)
+        found.append(in_chunks(rows, first.n_rows, common, n_common).drop("items"))
+    if not n_common or n_common < measured["n_sets"]:
+        found.append(baskets_holding(first.items, anchors, wanted).selectExpr("set_id", column))
+    return reduce(DataFrame.union, found).withColumnRenamed("set_id", "items")
 
 
 def _finish_branches(first: _FirstLevel, branches: DataFrame) -> DataFrame:
@@ -251,7 +276,7 @@ def _finish_branches(first: _FirstLevel, branches: DataFrame) -> DataFrame:
         return in_batches(new, arrow_schema)
 
     begun = (
-        _split_last(_occurrences(first, branches))
+        _split_last(_occurrences(first, branches, chunks.locate_in_chunks, "basket"))
         .selectExpr("prefix.item AS prefix", "last.item AS item", "basket")
         .repartition(parallelism(branches.sparkSession), "prefix")
         .groupBy("prefix")
@@ -268,9 +293,9 @@ def _next_level(first: _FirstLevel, level: DataFrame, pairs: DataFrame) -> DataF
         .join(pairs.selectExpr("items AS new_pair"), "new_pair", "left_semi")
     )
     return stage(
-        _occurrences(first, stage(candidates.select("items")))
+        _occurrences(first, candidates, chunks.count_in_chunks, "1L AS support")
         .groupBy("items")
-        .agg(F.expr("count(*) AS support"))
+        .agg(F.expr("sum(support) AS support"))
         .where(f"support >= {first.min_support}")
     )
 

@@ -50,6 +50,11 @@ def frequent_items(items: SetTable, min_support: int) -> DataFrame:
     return items.at_least(min_support).sets.selectExpr("set_id AS item", "size AS support")
 
 
+def common_support(n_rows: int) -> int:
+    """The support from which an item is common among so many basket rows."""
+    return COMMON_PER_CHUNK * max(1, math.ceil(n_rows / chunks.CHUNK_ROWS))
+
+
 def baskets_holding(items: SetTable, anchors: DataFrame, wanted: DataFrame) -> DataFrame:
     """``set_id, basket`` for every basket that holds all the items of a set.
 
@@ -96,7 +101,7 @@ def itemset_support(items: SetTable, wanted: DataFrame) -> DataFrame:
     all baskets that way, and is counted with bitsets instead.
     """
     wanted = wanted.select("set_id", "item").dropna().distinct()
-    common_from = COMMON_PER_CHUNK * max(1, math.ceil(items.n_members / chunks.CHUNK_ROWS))
+    common_from = common_support(items.n_members)
     is_common = f"item_support >= {common_from}"
     sets, measured = stage_measured(
         _describe_sets(wanted, frequent_items(items, 1)), n_common=f"count_if({is_common})"

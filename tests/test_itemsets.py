@@ -197,3 +197,14 @@ def test_a_sample_estimates_the_frequent_sets(spark):
     assert all(exact[items] >= 1500 for items in estimates)
     assert all(abs(estimate / exact[items] - 1) < 0.25 for items, estimate in estimates.items())
     assert any(estimate != exact[items] for items, estimate in estimates.items())
+
+
+def test_sets_of_common_items_are_not_looked_up_basket_by_basket(spark, monkeypatch):
+    monkeypatch.delattr(mining, "baskets_holding")
+    monkeypatch.setattr("reelmine.operators.itemsets.chunks.CHUNK_ROWS", 1_000)
+    # A basket holds the items whose bits are raised in its number.
+    rows = spark.range(1_280).selectExpr("id", "explode(sequence(0L, 4L)) AS item")
+    items = SetTable.of(rows.where("getbit(id, int(item)) = 1"), "item", "id")
+    subsets = ([item for item in range(5) if number >> item & 1] for number in range(1, 32))
+    expected = [(subset, 1_280 >> len(subset)) for subset in subsets]
+    assert_rows(mining.frequent_itemsets(items, 40, "apriori"), expected)
