@@ -216,3 +216,11 @@ def test_sketches_estimate_large_sets_and_know_small_ones(spark, monkeypatch, pa
     assert sorted(errors) == pairs[:-1]
     assert errors[0, 20] == errors[21, 22] == 0
     assert max(errors.values()) < 0.15 and statistics.fmean(errors.values()) < 0.04
+
+
+def test_candidates_of_a_full_bucket_are_not_gathered(spark):
+    signatures = spark.range(300).selectExpr("id AS set_id", "array(id % 2, 7L, id) AS signature")
+    candidates = minhash.lsh_candidates(signatures, bands=3, rows=1)
+    assert_rows(candidates, [(a, b, 2 - (b - a) % 2) for b in range(300) for a in range(b)])
+    plan = candidates._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan.split("FlatMapGroupsInArrow")[0]
