@@ -390,3 +390,19 @@ def test_buckets_find_most_top_movies_from_few_pairs(spark, monkeypatch):
     assert np.allclose([row.score for row in rows], [scores[u, m] for u, _, m, _ in rows])
     assert statistics.fmean(scores[u, m] >= tenth[u] for u, _, m, _ in rows) >= 0.95
     assert n_scored[0] < 0.1 * scores.size
+
+
+def test_only_the_ratings_of_equal_audiences_are_stored_again(spark, monkeypatch):
+    rows = [(user, movie, 2.0) for movie in range(100) for user in (1, 2)]
+    others = [(user, user, 4.0) for user in range(100, 400)]
+    n_stored = []
+
+    def counting(df):
+        n_stored.append((stored := stage(df)).count())
+        return stored
+
+    monkeypatch.setattr(item_based, "stage", counting)
+    model = item_based.AudienceModel.of(stage(frame(spark, rows + others, RATINGS)), exact=True)
+    merged = [(user, 0, 200.0, 100) for user in (1, 2)]
+    assert_rows(model.ratings, [*merged, *((*row, 1) for row in others)])
+    assert sum(n_stored) == 2
