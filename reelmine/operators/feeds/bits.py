@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,25 +79,21 @@ def cut_segments(numbered: DataFrame, window: int) -> DataFrame:
 def sliding_counts(lines: DataFrame, window: int = WINDOW) -> DataFrame:
     """``feed_id, seq, actual``: the ones among the last ``window`` bits, at every position.
 
-    From the count at the start of its segment, each step adds the bit that enters the window and
-    takes away the one that leaves.
+    A count is the difference of two running sums over the bits of a segment. Segments are summed
+    one at a time, so positions are never sorted.
     """
-    steps = f"arrays_zip(split(substr(bits, {window + 1}), ''), split(bits, ''))"
-    so_far = "PARTITION BY feed_id, segment ORDER BY seq ROWS UNBOUNDED PRECEDING"
-    return (
-        cut_segments(number_runs(bit_runs(lines)), window)
-        .withColumn("at_start", count_ones(f"left(bits, {window})"))
-        .selectExpr("*", f"posexplode({steps}) AS (index, step)")
-        .selectExpr(
-            "feed_id",
-            "segment",
-            "at_start",
-            "start + index + 1 AS seq",
-            "int(step.`0` = '1') - int(step.`1` = '1') AS change",
-        )
-        .where("change IS NOT NULL")
-        .selectExpr("feed_id", "seq", f"at_start + sum(change) OVER ({so_far}) AS actual")
-    )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for feed_id, start, bits in (row for batch in batches for row in zip(*batch.columns)):
+            ones = np.cumsum(np.frombuffer(bits.as_buffer(), np.uint8) == ord("1"))
+            actual = ones[window:] - ones[:-window]
+            seq = start.as_py() + np.arange(1, len(actual) + 1)
+            columns = {"feed_id": pa.repeat(feed_id, len(seq)), "seq": seq, "actual": actual}
+            yield pa.record_batch(columns)
+
+    segments = cut_segments(number_runs(bit_runs(lines)), window)
+    schema = f"feed_id {dict(lines.dtypes)['feed_id']}, seq BIGINT, actual BIGINT"
+    return segments.select("feed_id", "start", "bits").mapInArrow(count, schema)
 
 
 def last_window(runs: DataFrame, window: int = WINDOW) -> DataFrame:

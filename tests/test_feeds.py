@@ -109,3 +109,11 @@ def test_a_window_longer_than_a_segment(spark):
     assert all(row.actual == ones[row.seq] - ones[max(row.seq - window, 0)] for row in rows)
     last = bits.count_runs(bits.last_window(bits.bit_runs(lines), window))
     assert_rows(last, [(1, 149, window, ones[-1] - ones[-1 - window])])
+
+
+def test_the_positions_of_a_long_line_are_counted_without_sorting_them(spark):
+    schema = "feed_id BIGINT, line_no BIGINT, raw_line STRING"
+    counts = bits.sliding_counts(frame(spark, [(1, 1, " ".join("10" * 40_000))], schema), 6)
+    assert_rows(counts, [(1, seq, min(3, (seq + 1) // 2)) for seq in range(1, 80_001)])
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan.split("Aggregate")[0]
