@@ -80,13 +80,14 @@ def meetings(
     Nor, if the entries have a `BAR`, do pairs that can reach the bar of neither side.
     """
     blocked = assign_blocks(entries, keys, n_entries)
+    n_blocks = block_count(entries.sparkSession, n_entries)
     id_type = dict(entries.dtypes)["set_id"]
     described = [f"{name}_{side}" for name in _DESCRIPTION for side in "xy"]
     numbers = ", ".join(f"{name} BIGINT" for name in (*described, "weight"))
     schema = f"x {id_type}, y {id_type}, {numbers}"
     # Each block has already added up its own meetings, so they are shuffled as they are.
     return (
-        map_blocks(blocked, partial(_screen, keys, required), schema)
+        map_blocks(blocked, partial(_screen, keys, required), schema, n_blocks)
         .repartition("x", "y")
         .groupBy("x", "y", *described)
         .agg(F.expr("sum(weight) AS weight"))
