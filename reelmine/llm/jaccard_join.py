@@ -21,7 +21,7 @@ other than ``doc_id`` and ``text`` play no part, and no rows give no rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -61,6 +61,8 @@ BUCKET_SHINGLES = 1_000_000
 _SHARED = -1
 # Cutting sets into subsets takes many times their memory, so it is done on smaller chunks.
 _CHUNK_SHARE = 0.4
+# So does merging, so a bucket of the census is kept in pieces that start at these signatures.
+_PIECE_STARTS = np.arange(-7, 8) << 60
 _OWNED = f"{PACKET}, values ARRAY<BIGINT>"
 
 
@@ -142,17 +144,25 @@ def _classes(texts: DataFrame, shingling: _Shingling) -> DataFrame:
     )
 
 
+def _private_owners(portions: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The owner of each signature that has only one, from portions of signatures and owners."""
+    pieces = [(np.zeros(0, np.int64),) * 2] * (len(_PIECE_STARTS) + 1)
+    for portion in portions:
+        portion = _sole_owners(*portion)
+        cuts = np.searchsorted(portion[0], _PIECE_STARTS)
+        for n, added in enumerate(zip(*(np.split(own, cuts) for own in portion))):
+            pieces[n] = _sole_owners(*map(np.append, pieces[n], added))
+    pieces = [owners for _, owners in pieces]
+    return np.concatenate([owners[owners != _SHARED] for owners in pieces])
+
+
 def _count_private(packets: DataFrame) -> DataFrame:
     """``id, total``: how many keys of the `_OWNED` packets each owner has for itself."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
         for _, portions in by_destination(batches):
-            signatures = owners = np.zeros(0, np.int64)
-            for part in portions:
-                signatures, owners = _sole_owners(
-                    np.append(signatures, unpack(part)), np.append(owners, part["values"].flatten())
-                )
-            owners, counts = tally(owners[owners != _SHARED])
+            owned = ((unpack(part), part["values"].flatten().to_numpy()) for part in portions)
+            owners, counts = tally(_private_owners(owned))
             yield pa.array(owners), counts
 
     return add_up_replies(deliver(packets), count)

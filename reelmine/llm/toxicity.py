@@ -90,7 +90,8 @@ def _learned_voters(labelled: DataFrame, sample_rows: int) -> list[Voter]:
     singles = statistics.terms()
     learned = fit_classifier(labelled, _known_labels, [], singles, sample_rows)
     missed = labelled.where("label = 1").where(per_text("text", learned, "DOUBLE") < 0.5)
-    phrases, n_phrases = stage_counted(statistics.phrases(missed))
+    # Two Python steps in one task would double the workers that an executor keeps from then on.
+    phrases, n_phrases = stage_counted(statistics.phrases(stage(missed)))
     if n_phrases:
         learned = fit_classifier(labelled, _known_labels, [], singles.union(phrases), sample_rows)
     is_heavy = learned.term_weights >= MIN_LEXICON_WEIGHT
