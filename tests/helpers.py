@@ -5,6 +5,7 @@ import random
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -91,6 +92,12 @@ def part_files(folder):
     return sorted(Path(folder).glob("part-*"))
 
 
+def stored_columns(folder):
+    """The column names of each Parquet table under a folder."""
+    tables = {file.parent: file for file in Path(folder).rglob("part-*.parquet")}
+    return sorted(pq.read_schema(file).names for file in tables.values())
+
+
 def written_text(folder):
     return "".join(part.read_text() for part in part_files(folder))
 
