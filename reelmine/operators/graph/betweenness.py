@@ -6,11 +6,13 @@ Roots are independent, so they are what the work is divided by.
 A costly component is first taken apart into its blocks (Puzis et al., 2012). A path between two
 vertices crosses a block between the members that they are behind. So each block is searched on its
 own, with a member weighing as many targets and roots as it has behind it, and a bridge needs no
-search at all.
+search at all. Finding the blocks costs more than one short search, though, so a few roots are first
+tried on the whole component.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import reduce
 
@@ -27,7 +29,7 @@ from reelmine.operators.graph.components import Graph, per_component
 from reelmine.operators.graph.paths import Search
 from reelmine.operators.sets import both_directions
 from reelmine.plans.ordering import running_totals, top_per_group
-from reelmine.plans.skew import lookup_join, parallelism, repeated_joins
+from reelmine.plans.skew import hot_keys, lookup_join, parallelism, repeated_joins, salted_join
 from reelmine.plans.staging import Generations, scratch_scope, stage, stage_counted, stage_measured
 
 # A component with more roots times edges, or too large for a task, is taken apart into blocks.
@@ -39,14 +41,15 @@ TASK_WORK = 1_000_000
 MAX_COPIES = 128
 # Roots times edges that a task searches in one vectorised batch; small enough for its caches.
 BATCH_WORK = 250_000
-# In the search with joins: the roots that share a row, and the rows of roots times edges per
-# shuffle partition in one batch.
+# In the search with joins: the roots that share a row, at most 64, and the rows of roots times
+# edges per shuffle partition in one batch.
 ROW_ROOTS = 32
 JOIN_BATCH_WORK = 2_000_000
+# Each depth takes several Spark jobs, so a deeper search of whole components gives way to blocks.
+UNDIVIDED_DEPTH = 24
 
 _EDGE = ["a", "b", "n_vertices"]
-_STATE = ["vertex", "team", "component", "weight"]
-_SQUAD = "struct(component, team) AS squad"
+_SQUAD = "struct(component, state.team AS team) AS squad"
 _Join = Callable[[DataFrame], DataFrame]
 
 
@@ -60,7 +63,7 @@ def rooted_betweenness(graph: Graph, n_roots: int, seed: int = 0) -> DataFrame:
     drawn = graph.vertices.orderBy(sampling_priority("vertex", seed)).limit(n_roots)
     roots, n_drawn = stage_counted(drawn.selectExpr("vertex AS root"))
     scale = graph.n_vertices / max(n_drawn, 1)
-    credits = _credits(graph, roots, f"least(n_vertices, {n_roots})")
+    credits = _credits(graph, roots, f"least(n_vertices, {n_roots})", are_few=n_drawn <= ROW_ROOTS)
     return credits.selectExpr("a", "b", f"credit / 2 * {scale}D AS betweenness")
 
 
@@ -76,18 +79,29 @@ def sampled_betweenness(graph: Graph, roots_per_component: int = 100, seed: int
     return credits.selectExpr("a", "b", f"credit / 2 * (n_vertices / {n_roots}) AS betweenness")
 
 
-def _credits(graph: Graph, roots: DataFrame | None, most_roots: str) -> DataFrame:
+def _credits(
+    graph: Graph, roots: DataFrame | None, most_roots: str, are_few: bool = False
+) -> DataFrame:
     """``a, b, n_vertices, credit`` for every edge; ``most_roots`` bounds a component's roots."""
     is_costly = f"n_edges > least({paths.TASK_EDGES}, {UNDIVIDED_WORK} / greatest({most_roots}, 1))"
-    whole = paths.mark_roots(graph.edges.where(f"NOT {is_costly}"), roots).selectExpr(
-        *("component", "a", "b", "n_vertices", "n_edges", f"{most_roots} AS n_roots"),
-        *(f"1D AS weight_{end}" for end in "ab"),
-        *(f"double({end}_is_root) AS roots_{end}" for end in "ab"),
-    )
-    shares, costly = _credit_in_tasks(whole, graph.n_edges), graph.edges.where(is_costly)
+
+    def whole(edges: DataFrame) -> DataFrame:
+        return paths.mark_roots(edges, roots).selectExpr(
+            *("component", "a", "b", "n_vertices", "n_edges", f"{most_roots} AS n_roots"),
+            *(f"1D AS weight_{end}" for end in "ab"),
+            *(f"double({end}_is_root) AS roots_{end}" for end in "ab"),
+        )
+
+    cheap, costly = graph.edges.where(f"NOT {is_costly}"), graph.edges.where(is_costly)
+    shares, rest = _credit_in_tasks(whole(cheap), graph.n_edges), None
     surely_cheap = graph.largest <= min(paths.TASK_EDGES, UNDIVIDED_WORK / (graph.largest + 1))
     if not (surely_cheap or costly.isEmpty()):
-        shares = shares.union(_credit_by_blocks(BlockCutTree.of(costly, roots), graph.n_edges))
+        if are_few:
+            undivided = stage(whole(costly).selectExpr("*", "a AS member_a", "b AS member_b"))
+            rest = _credit_with_joins(undivided, graph.n_edges, UNDIVIDED_DEPTH)
+        if rest is None:
+            rest = _credit_by_blocks(BlockCutTree.of(costly, roots), graph.n_edges)
+        shares = shares.union(rest)
     return shares.groupBy(*_EDGE).agg(F.expr("sum(credit) AS credit"))
 
 
@@ -143,11 +157,15 @@ def _credit_shard(edges: pa.Table) -> pa.Table:
     return edges.select(_EDGE).append_column("credit", pa.array(credit))
 
 
-def _credit_with_joins(edges: DataFrame, n_edges: int) -> DataFrame:
-    """The credits in blocks of any size, whose members serve as the vertices.
+def _credit_with_joins(
+    edges: DataFrame, n_edges: int, most_depth: float = math.inf
+) -> DataFrame | None:
+    """The credits in blocks of any size, whose members serve as the vertices; None if too deep.
 
-    A block's roots are cut into teams, and a `_STATE` row has one of its ``values`` for each root
-    of the team. Teams go in batches, and only the latest totals outlast a batch.
+    A block's roots are cut into teams. A ``state`` is a vertex and a team, and has one of its
+    ``values`` and one bit of its ``mask`` for each root of the team. Only masks cross all arcs;
+    values cross those that lie on a shortest path. Teams go in batches, and only the latest totals
+    outlast a batch.
     """
     spark = edges.sparkSession
     arcs = edges.selectExpr(
@@ -156,14 +174,14 @@ def _credit_with_joins(edges: DataFrame, n_edges: int) -> DataFrame:
            AS (vertex, neighbour, weight, roots)""",
     )
     roots = stage(arcs.where("roots > 0").drop("vertex").distinct())
-    own_slot = f"slot -> double(slot = (n - 1) % {ROW_ROOTS})"
+    slot = f"int((n - 1) % {ROW_ROOTS})"
     starts, measured = stage_measured(
         running_totals(roots, "component", "neighbour", n="1").selectExpr(
-            *("neighbour AS vertex", "component", "weight", "roots"),
-            f"(n - 1) DIV {ROW_ROOTS} AS team",
-            f"transform(sequence(0, {ROW_ROOTS - 1}), {own_slot}) AS values",
+            f"struct(neighbour AS vertex, (n - 1) DIV {ROW_ROOTS} AS team) AS state",
+            *("component", "weight", "roots", f"shiftleft(1L, {slot}) AS mask"),
+            f"transform(sequence(0, {ROW_ROOTS - 1}), slot -> double(slot = {slot})) AS values",
         ),
-        n_teams="coalesce(max(team) + 1, 0)",
+        n_teams="coalesce(max(state.team) + 1, 0)",
     )
     teams = stage(starts.groupBy(F.expr(_SQUAD)).agg(_slot_sums("roots * ").alias("n_roots")))
     batch_teams = max(1, JOIN_BATCH_WORK * parallelism(spark) // n_edges)
@@ -174,70 +192,89 @@ def _credit_with_joins(edges: DataFrame, n_edges: int) -> DataFrame:
     with repeated_joins(arcs.drop("roots"), "vertex") as join_arcs:
         for first in range(0, measured["n_teams"], batch_teams):
             with scratch_scope(spark):
-                own = starts.where(f"team BETWEEN {first} AND {first + batch_teams - 1}")
-                levels = _search_levels(join_arcs, own.select(*_STATE, "values"))
-                shares = total.union(_pass_back(join_arcs, levels, teams)).groupBy("low", "high")
+                own = starts.where(f"state.team BETWEEN {first} AND {first + batch_teams - 1}")
+                levels, steps = _search_levels(join_arcs, own, most_depth + 1)
+                if len(steps) > most_depth:
+                    return None
+                shares = total.union(_pass_back(levels, steps, teams)).groupBy("low", "high")
                 with totals.next():
                     total = stage(shares.agg(F.expr("sum(credit) AS credit")))
     return linked.join(total, ["low", "high"]).select(*_EDGE, "credit")
 
 
-def _to_neighbours(join_arcs: _Join, rows: DataFrame) -> DataFrame:
-    stepped = join_arcs(rows.drop("component", "weight")).withColumn("vertex", F.col("neighbour"))
-    return stepped.select(*_STATE, "values")
-
-
 def _slot_sums(factor: str = "") -> Column:
     sums = ", ".join(f"sum({factor}values[{slot}])" for slot in range(ROW_ROOTS))
     return F.expr(f"array({sums})")
 
 
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_STATE).agg(_slot_sums().alias("sums"))
+def _per_slot(value: str) -> str:
+    return f"array({', '.join(value.format(slot=slot) for slot in range(ROW_ROOTS))})"
 
 
-def _search_levels(join_arcs: _Join, starts: DataFrame) -> list[DataFrame]:
-    """Per depth, the number of shortest paths from each root at that distance, else 0."""
-    levels = [starts]
-    while True:
-        # In an undirected graph, a neighbour that is not new lies in one of the last two levels.
-        visited = reduce(DataFrame.union, levels[-2:]).selectExpr(
-            *_STATE, "transform(values, n -> if(n > 0, double('-inf'), 0))"
-        )
-        frontier, n_rows = stage_counted(
-            _summed(_to_neighbours(join_arcs, levels[-1]).union(visited))
-            .where("array_max(sums) > 0")
-            .selectExpr(*_STATE, "transform(sums, n -> greatest(n, 0)) AS values")
-        )
-        if not n_rows:
-            return levels
-        levels.append(frontier)
+def _with_values(steps: DataFrame, states: DataFrame, end: str) -> DataFrame:
+    """Never by broadcast: the values compress so well that their stored size says nothing."""
+    hubs = hot_keys(steps.groupBy(end).agg(F.expr("count(*) AS _load")), end)
+    return salted_join(steps, states, end, hubs, strategy="merge")
 
 
-def _pass_back(join_arcs: _Join, levels: list[DataFrame], teams: DataFrame) -> DataFrame:
-    """``low, high, credit`` rows. From the deepest level up, a vertex gets its credit per path."""
-    per_path = "(n, below) -> if(n > 0, weight / n + coalesce(below, 0), 0)"
-    shares = [levels[-1].withColumn("values", F.expr(f"zip_with(values, array(0D), {per_path})"))]
-    for level in reversed(levels[1:-1]):
-        below = _summed(_to_neighbours(join_arcs, shares[0])).hint("shuffle_hash")
-        own = level.join(below, _STATE, "left").selectExpr(
-            *_STATE, f"zip_with(values, coalesce(sums, array(0D)), {per_path}) AS values"
-        )
-        shares.insert(0, stage(own))
-
-    def by_depth(tables: list[DataFrame]) -> DataFrame:
-        marked = (own.selectExpr("*", f"{depth} AS depth") for depth, own in enumerate(tables))
-        return reduce(DataFrame.union, marked)
+def _steps_on(join_arcs: _Join, levels: list[DataFrame]) -> DataFrame:
+    """The arcs by which the last level is the first to reach a vertex, from the roots in ``mask``.
 
-    flows = "zip_with(values, n_roots, (x, y) -> x * y) AS flows"
-    parents = lookup_join(by_depth(levels).selectExpr("*", _SQUAD), squad=teams).selectExpr(
-        "vertex AS neighbour", "team", "depth", flows
+    In an undirected graph, a neighbour that is not new lies in one of the last two levels.
+    """
+    visited = reduce(DataFrame.union, (level.select("state", "mask") for level in levels[-2:]))
+    visited = visited.groupBy(F.expr("state AS child")).agg(F.expr("bit_or(mask) AS visited"))
+    arcs = join_arcs(levels[-1].select("state.*", "mask")).selectExpr(
+        "vertex", "component", "weight", "mask", "struct(neighbour AS vertex, team) AS child"
     )
-    crossings = join_arcs(by_depth(shares).drop("component", "weight")).join(
-        parents.hint("merge"), ["neighbour", "team", "depth"]
+    return (
+        lookup_join(arcs, "left", child=visited)
+        .withColumn("mask", F.expr("mask & ~coalesce(visited, 0)"))
+        .where("mask != 0")
+        .selectExpr("struct(vertex, child.team AS team) AS parent", "* EXCEPT (vertex, visited)")
     )
-    return crossings.select(
-        F.least("vertex", "neighbour"),
-        F.greatest("vertex", "neighbour"),
-        dot_product("values", "flows", ROW_ROOTS),
+
+
+def _search_levels(
+    join_arcs: _Join, starts: DataFrame, most_depth: float
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Per depth, the shortest paths from each root at that distance, else 0; and the steps on."""
+    levels, steps = [starts], []
+    while len(steps) < most_depth:
+        taken, n_taken = stage_counted(_steps_on(join_arcs, levels))
+        if not n_taken:
+            break
+        parents = levels[-1].selectExpr("state AS parent", "values")
+        reached = (
+            _with_values(taken, parents, "parent")
+            .groupBy(F.expr("child AS state"), "component", "weight")
+            .agg(F.expr("bit_or(mask) AS mask"), _slot_sums().alias("sums"))
+        )
+        values = _per_slot("if(bit_get(mask, {slot}) = 1, sums[{slot}], 0)")
+        levels.append(stage(reached.selectExpr("* EXCEPT (sums)", f"{values} AS values")))
+        steps.append(taken)
+    return levels, steps
+
+
+def _pass_back(levels: list[DataFrame], steps: list[DataFrame], teams: DataFrame) -> DataFrame:
+    """``low, high, credit`` rows. From the deepest level up, a vertex gets its credit per path."""
+    per_path = _per_slot(
+        "if(values[{slot}] > 0, weight / values[{slot}] + coalesce(below[{slot}], 0), 0)"
     )
+    children, credits = levels[-1].selectExpr("*", "CAST(NULL AS ARRAY<DOUBLE>) AS below"), []
+    for level, taken in reversed(list(zip(levels, steps))):
+        shares = children.selectExpr("state AS child", f"{per_path} AS values")
+        owed = stage(_with_values(taken.select("parent", "child"), shares, "child"))
+        flows = lookup_join(level.selectExpr("*", _SQUAD), squad=teams).selectExpr(
+            "state AS parent", _per_slot("values[{slot}] * n_roots[{slot}]") + " AS flows"
+        )
+        credits.append(
+            _with_values(owed, flows, "parent").select(
+                F.least("parent.vertex", "child.vertex"),
+                F.greatest("parent.vertex", "child.vertex"),
+                dot_product("values", "flows", ROW_ROOTS),
+            )
+        )
+        below = owed.groupBy(F.expr("parent AS state")).agg(_slot_sums().alias("below"))
+        children = level.join(below.hint("merge"), "state", "left")
+    return reduce(DataFrame.union, credits)
