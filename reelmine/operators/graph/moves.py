@@ -27,11 +27,20 @@ from pyspark.sql import functions as F
 
 from reelmine.operators.sets import both_directions
 from reelmine.plans.blocks import block_count, map_blocks, run_starts
-from reelmine.plans.skew import fits_broadcast, hot_keys, lookup_join, repeated_joins, salted_join
+from reelmine.plans.skew import (
+    broadcasts_within,
+    fits_broadcast,
+    hot_keys,
+    lookup_join,
+    repeated_joins,
+    salted_join,
+)
 from reelmine.plans.staging import Generations, stage, stage_measured
 
 # Once the wavering vertices of a component have no more arcs than this, a task ends their round.
 TASK_ARCS = 400_000
+# A level has dozens of sweeps with several joins each, so they broadcast no larger table than this.
+SWEEP_BROADCAST_BYTES = 512 << 10
 
 # A vertex wavers if something pulls it more than this share of what its own community does.
 _WAVERING = 0.5
@@ -164,7 +173,10 @@ def move_with_joins(edges: DataFrame, total_degree: int, seed: int) -> DataFrame
     # An arc of weight 0 to itself puts a vertex's own community among its choices.
     arcs = arcs.where("vertex != neighbour").drop("component")
     arcs = arcs.union(labels.selectExpr("vertex", "vertex", "0L"))
-    with repeated_joins(arcs, "vertex") as join_arcs:
+    with (
+        repeated_joins(arcs, "vertex") as join_arcs,
+        broadcasts_within(edges.sparkSession, SWEEP_BROADCAST_BYTES),
+    ):
         level, is_full = _Level(join_arcs, labels, total_degree), True
         while (any_moved := level.play_round(is_full)) or not is_full:
             is_full = not any_moved
