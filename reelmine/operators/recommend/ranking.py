@@ -12,19 +12,55 @@ from pyspark.sql import functions as F
 from reelmine.operators.ratings import PAIR, HoldOut
 from reelmine.operators.recommend.item_based import AudienceModel
 from reelmine.plans.concurrency import concurrently
-from reelmine.plans.ordering import running_totals
+from reelmine.plans.ordering import running_totals, top_rows
 from reelmine.plans.skew import lookup_join
-from reelmine.plans.staging import stage, stage_counted
+from reelmine.plans.staging import stage, stage_counted, stage_measured
+
+# The places at the head of the chart, for each of which a user has one bit of a number.
+HEAD_PLACES = 64
 
 
 def recommend_popular(rated: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
     """``user_id, rank, movie_id``: the most rated movies that each of some raters has not rated.
 
+    Nearly everyone finds enough unseen movies at the head of the chart. Only the ratings of the
+    other users are joined to the whole chart and sorted.
+    """
+    standing = F.expr("struct(-count(*), movie_id) AS standing")
+    audiences = stage(rated.groupBy("movie_id").agg(standing))
+    head = stage(top_rows(audiences, ["standing"], HEAD_PLACES, "place").drop("standing"))
+    masks = (
+        rated.select(*PAIR)
+        .join(F.broadcast(head), "movie_id", "left")
+        .groupBy("user_id")
+        .agg(F.expr("bit_or(coalesce(shiftleft(1L, place - 1), 0)) AS seen"))
+    )
+    goes_deeper = f"bit_count(seen) > {HEAD_PLACES - k}"
+    masks, measured = stage_measured(
+        masks.join(users, "user_id", "left_semi"), n_deeper=f"count_if({goes_deeper})"
+    )
+    unseen = f"filter(sequence(1, {k} + bit_count(seen)), place -> bit_get(seen, place - 1) = 0)"
+    lists = (
+        masks.where(f"NOT {goes_deeper}")
+        .selectExpr("user_id", f"posexplode(slice({unseen}, 1, {k})) AS (index, place)")
+        .join(F.broadcast(head), "place")
+        .selectExpr("user_id", "index + 1 AS rank", "movie_id")
+    )
+    if not measured["n_deeper"]:
+        return lists
+    deeper = stage(masks.where(goes_deeper).select("user_id"))
+    return lists.union(_from_whole_chart(rated, audiences, deeper, k))
+
+
+def _from_whole_chart(
+    rated: DataFrame, audiences: DataFrame, users: DataFrame, k: int
+) -> DataFrame:
+    """`recommend_popular`, however many movies the users have seen.
+
     A user's ``j``-th unseen movie has place ``j`` in the chart, plus one for each of their own
     movies with fewer than ``j`` unseen ones ahead of it. So no user meets the whole chart.
     """
-    audiences = rated.groupBy("movie_id").agg(F.expr("struct(-count(*), movie_id) AS standing"))
-    chart = running_totals(stage(audiences), None, "standing", place="1")
+    chart = running_totals(audiences, None, "standing", place="1")
     chart = stage(chart.select("movie_id", "place"))
     seen = stage(lookup_join(rated.select(*PAIR), user_id=users, movie_id=chart))
     unseen = ", ".join(f"{j} + count_if(place - nth < {j})" for j in range(1, k + 1))
