@@ -27,7 +27,6 @@ from reelmine.llm.logistic import Entries, fit_logistic, sigmoid
 from reelmine.llm.terms import Labeller, TermFilter, term_counts
 from reelmine.llm.texts import map_chunks, plain_words
 from reelmine.llm.voters import Voter, cast_votes, from_patterns, to_patterns
-from reelmine.llm.workers import release_memory
 from reelmine.plans.ordering import draw_rows
 from reelmine.plans.staging import stage, stage_counted
 
@@ -86,16 +85,13 @@ class _Sample:
             texts, found, counts = term_counts(words, terms)
             values = np.minimum(counts, MAX_OCCURRENCES)
             uses = pa.StructArray.from_arrays([terms.take(found), values], ["term", "value"])
-            described = {
+            return {
                 "lot": chunk["lot"],
                 "uses": to_lists(uses, np.searchsorted(texts, np.arange(len(chunk) + 1))),
                 "pattern": to_patterns(cast_votes(voters, chunk["text"], words)),
                 "weight": chunk["weight"],
                 "label": label(chunk, words),
             }
-            # Scoring comes next, and Spark runs that in other workers.
-            release_memory()
-            return described
 
         lot = F.xxhash64("doc_id", "text")
         schema = """lot BIGINT, uses ARRAY<STRUCT<term: STRING, value: BIGINT>>, pattern BIGINT,

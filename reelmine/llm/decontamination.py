@@ -38,6 +38,7 @@ from reelmine.llm.arrays import (
 from reelmine.llm.seeds import NgramFinder, Seeds, hashed_words
 from reelmine.llm.steps import outcome_of
 from reelmine.llm.texts import UNSPACED, hash_words, map_chunks, script_words, whole_text
+from reelmine.plans.memory import releasing
 from reelmine.plans.skew import lookup_join, parallelism, tiled_join
 from reelmine.plans.staging import stage
 
@@ -186,7 +187,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     def steps() -> DataFrame:
         parts = _parts(benchmark, rule)
         aligned = _candidates(docs, parts, rule).mapInArrow(
-            _align_pairs,
+            releasing(_align_pairs),
             f"""{_SOURCE}, part BIGINT, part_words BIGINT,
                 score BIGINT, first_word BIGINT, n_words BIGINT, needed DOUBLE""",
         )

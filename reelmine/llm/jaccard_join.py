@@ -48,6 +48,7 @@ from reelmine.llm.texts import chunks, id_and_text, map_chunks, spaced_words
 from reelmine.llm.verification import all_links, spanning_links
 from reelmine.llm.workers import PerWorker
 from reelmine.operators.graph.components import connected_components
+from reelmine.plans.memory import releasing
 from reelmine.plans.skew import hot_keys, lookup_join, salted_join
 from reelmine.plans.staging import stage, stage_measured
 
@@ -208,7 +209,7 @@ def _slacks(sets: DataFrame, n_shingles: int, threshold: Fraction) -> DataFrame:
         return pa.record_batch(pack_values(hashes % n_buckets, hashes, owners))
 
     packets = sets.select("set_no", "shingles").mapInArrow(
-        lambda batches: map(shingles, chunks(batches, "shingles")), _OWNED
+        releasing(lambda batches: map(shingles, chunks(batches, "shingles"))), _OWNED
     )
     needed, of = threshold.as_integer_ratio()
     return stage(
@@ -229,7 +230,7 @@ def _entries(sets: DataFrame, bands: Bands, lengths: PerWorker | None = None) ->
         return pa.record_batch({"signature": signatures, "set_no": chunk["set_no"].take(rows)})
 
     return sets.select("set_no", "shingles").mapInArrow(
-        lambda batches: map(entries, chunks(batches, "shingles", _CHUNK_SHARE)),
+        releasing(lambda batches: map(entries, chunks(batches, "shingles", _CHUNK_SHARE))),
         "signature BIGINT, set_no BIGINT",
     )
 

@@ -24,6 +24,7 @@ from reelmine.llm.steps import passing_steps
 from reelmine.llm.texts import map_chunks, per_text, plain_words, whole_text
 from reelmine.llm.tokenizer_files import read_tokenizer_file
 from reelmine.llm.workers import PerWorker, WordMemo
+from reelmine.plans.memory import releasing
 from reelmine.plans.skew import parallelism
 from reelmine.plans.staging import stage
 
@@ -144,7 +145,7 @@ def _refit(word_counts: DataFrame, models: LanguageModels) -> LanguageModels:
         cells = np.flatnonzero(uses)
         yield pa.record_batch({"cell": cells, "uses": uses.ravel()[cells]})
 
-    expected = word_counts.mapInArrow(expect, "cell BIGINT, uses DOUBLE")
+    expected = word_counts.mapInArrow(releasing(expect), "cell BIGINT, uses DOUBLE")
     totals = expected.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     uses = np.zeros(models.probabilities.shape)
     uses.ravel()[totals["cell"].to_numpy()] = totals["uses"].to_numpy()

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.hashing import scramble
 from reelmine.llm.arrays import by_cases, from_binary, offsets_of, run_offsets, to_binary, to_lists
-from reelmine.llm.workers import release_memory, use_small_pages
+from reelmine.llm.workers import use_small_pages
+from reelmine.plans.memory import release_memory, releasing
 from reelmine.plans.skew import parallelism
 
 PACKET = "destination BIGINT, n_keys BIGINT, keys BINARY"
@@ -133,7 +134,7 @@ def add_up_replies(packets: DataFrame, reply: _Amounts) -> DataFrame:
             sums = parts.group_by("id", use_threads=False).aggregate([("amount", "sum")])
             yield from sums.to_batches()
 
-    sent = packets.mapInArrow(send, "reader INT, ids ARRAY<BIGINT>, amounts ARRAY<BIGINT>")
-    arrived = sent.repartitionById(n_readers, "reader")
-    sums = arrived.mapInArrow(receive, "id BIGINT, amount_sum BIGINT")
+    schema = "reader INT, ids ARRAY<BIGINT>, amounts ARRAY<BIGINT>"
+    arrived = packets.mapInArrow(releasing(send), schema).repartitionById(n_readers, "reader")
+    sums = arrived.mapInArrow(releasing(receive), "id BIGINT, amount_sum BIGINT")
     return sums.groupBy("id").agg(F.sum("amount_sum").alias("total"))

@@ -20,6 +20,9 @@ from reelmine.llm.texts import leading_space_words, per_text, uncut
 from reelmine.llm.tokenizer_files import read_tokenizer_file
 from reelmine.llm.workers import PerWorker, WordMemo
 
+# Every byte has an origin and every piece an id and an offset, so less text is encoded at a time.
+_CHUNK_SHARE = 0.3
+
 
 class _Codec:
     def __init__(self, content: bytes):
@@ -97,7 +100,7 @@ def encode_pieces(
         columns = codec.get().encode(texts, add_bos, add_eos)
         return pa.StructArray.from_arrays(columns, ["ids", "offsets"])
 
-    return per_text(text, encode, "STRUCT<ids: ARRAY<INT>, offsets: ARRAY<INT>>")
+    return per_text(text, encode, "STRUCT<ids: ARRAY<INT>, offsets: ARRAY<INT>>", _CHUNK_SHARE)
 
 
 def decode_pieces(ids: Column | str, model_file: str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.hashing import scramble
 from reelmine.llm.arrays import from_binary, offsets_of, ranges, to_binary
-from reelmine.llm.workers import release_memory
+from reelmine.plans.memory import release_memory, releasing
 
 # Text that a task works on at a time. A longer text is a chunk of its own and is never cut.
 CHUNK_BYTES = 3 << 20
@@ -64,15 +64,17 @@ def map_chunks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(function(chunk)) for chunk in chunks(batches, "text", share))
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(releasing(run), schema)
 
 
-def per_text(text: Column | str, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:
-    """A column of the SQL type ``kind`` that ``function`` computes from chunks of whole texts."""
+def per_text(
+    text: Column | str, function: Callable[[pa.Array], pa.Array], kind: str, share: float = 1
+) -> Column:
+    """A column of the SQL type ``kind`` that ``function`` computes from `chunks` of whole texts."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in _slices(texts):
+            for rows in _slices(texts, share):
                 yield function(texts[rows])
         release_memory()
 

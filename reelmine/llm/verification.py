@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelmine.llm.arrays import row_numbers, run_offsets
 from reelmine.llm.texts import chunks
 from reelmine.operators.graph.components import connected_components, smallest_reachable
+from reelmine.plans.memory import releasing
 from reelmine.plans.skew import lookup_join, parallelism
 from reelmine.plans.staging import stage, stage_measured
 
@@ -103,7 +104,7 @@ def _compare(gridded: DataFrame, sets: DataFrame, threshold: Fraction, spanning:
     )
     dealt = members.repartition(parallelism(sets.sparkSession), "team", "tile")
     schema = "a BIGINT, b BIGINT" if spanning else "a BIGINT, b BIGINT, similarity DOUBLE"
-    return dealt.sortWithinPartitions("team", "tile").mapInArrow(compare_tiles, schema)
+    return dealt.sortWithinPartitions("team", "tile").mapInArrow(releasing(compare_tiles), schema)
 
 
 def all_links(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

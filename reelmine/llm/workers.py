@@ -15,11 +15,6 @@ MEMO_WORDS = 300_000
 MEMO_WORD_BYTES = 48
 
 
-def release_memory() -> None:
-    """Gives back what Arrow has freed. Neither NumPy nor another worker could use it otherwise."""
-    pa.default_memory_pool().release_unused()
-
-
 def use_small_pages() -> None:
     """Stops NumPy from asking for huge pages in this worker, as NUMPY_MADVISE_HUGEPAGE=0 would.
 

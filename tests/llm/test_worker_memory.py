@@ -4,9 +4,10 @@ import tracemalloc
 
 import numpy as np
 
-from reelmine.llm import jaccard_join, toxicity
+from reelmine.llm import decontamination, jaccard_join, toxicity
 from reelmine.llm.terms import TermStatistics
 from tests.helpers import frame
+from tests.litter import LITTER_MB, litter_in
 
 
 def test_phrases_are_counted_without_a_second_python_step_in_the_task(spark, monkeypatch):
@@ -38,3 +39,12 @@ def test_a_bucket_of_the_census_takes_little_more_than_its_own_size():
         tracemalloc.stop()
     assert np.bincount(found).tolist() == [50, 99, *[100] * 3_997, 50]
     assert peak < 2 * (signatures.nbytes + owners.nbytes)
+
+
+def test_an_idle_worker_keeps_little_of_what_the_search_for_leaks_freed(spark, monkeypatch):
+    kept_mb = litter_in(spark, monkeypatch, decontamination, "_cut_passages")
+    # These texts are made up for the test.
+    docs = frame(spark, [(1, "so a b c d e f"), (2, "g h")], "doc_id BIGINT, text STRING")
+    items = frame(spark, [(1, "a b c d e f")], "item_id BIGINT, text STRING")
+    assert [row.doc_id for row in decontamination.drop_contaminated(docs, items).collect()] == [2]
+    assert kept_mb() < LITTER_MB / 2
