@@ -37,6 +37,7 @@ TINY_LIMITS = {
     "operators.recommend.item_based.FEW_NEIGHBOURS": 2,
     "operators.recommend.ranking.HEAD_PLACES": 8,
     "operators.recommend.user_based.CROWD": 3,
+    "operators.recommend.user_based.VOTES_PER_RATING": 0,
     "operators.recommend.user_based.LIGHT_MOVIES": 7,
     "operators.recommend.top_movies.BLOCK_SIZE": 6,
     "operators.graph.components.BLOCK_EDGES": 12,
