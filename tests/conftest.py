@@ -34,6 +34,7 @@ TINY_LIMITS = {
     "operators.recommend.correlation.BLOCK_PROBES": 300,
     "operators.recommend.correlation.USER_PROBES": 40,
     "operators.recommend.correlation.BATCH_PROBES": 25,
+    "operators.recommend.correlation.INDEXED_RATINGS": 60,
     "operators.recommend.item_based.FEW_NEIGHBOURS": 2,
     "operators.recommend.ranking.HEAD_PLACES": 8,
     "operators.recommend.user_based.CROWD": 3,
