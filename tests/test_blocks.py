@@ -1,6 +1,9 @@
 """How much of a table one worker holds at a time."""
 
 from reelmine.operators import set_table
+from reelmine.operators.similarity import overlap, pairing
+from tests.helpers import assert_rows
+from tests.litter import LITTER_MB, litter_in
 
 
 def test_a_large_table_is_collected_a_few_megabytes_at_a_time(spark, monkeypatch):
@@ -13,3 +16,11 @@ def test_a_large_table_is_collected_a_few_megabytes_at_a_time(spark, monkeypatch
     monkeypatch.setattr(set_table, "_collect_block", bounded)
     members = spark.range(1_200_000).selectExpr("id DIV 30 AS set_id", "id % 30 AS element")
     assert set_table.SetTable.of(members, "set_id", "element").n_members == 1_200_000
+
+
+def test_a_worker_gives_back_what_a_block_of_meetings_freed(spark, monkeypatch):
+    kept_mb = litter_in(spark, monkeypatch, pairing, "_screen")
+    members = spark.range(6).selectExpr("id DIV 3 AS set_id", "id % 3 AS element")
+    table = set_table.SetTable.of(members, "set_id", "element")
+    assert_rows(overlap.cooccurrence_graph(table, 3), [(0, 1, 3)])
+    assert kept_mb() < LITTER_MB / 2
