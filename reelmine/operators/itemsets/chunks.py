@@ -27,6 +27,7 @@ from reelmine.plans.blocks import (
     run_starts,
     sorted_groups,
 )
+from reelmine.plans.memory import releasing
 from reelmine.plans.skew import tiled_join
 from reelmine.plans.staging import stage
 
@@ -136,7 +137,8 @@ def scan_chunks(
         for _, block in groupby(groups, lambda rows: rows["block"][0].as_py()):
             yield from scan(next(block).select(columns), map(_unpack_slab, block))
 
-    return by_block(streams).sortWithinPartitions("block", "slab").mapInArrow(run, schema)
+    dealt = by_block(streams).sortWithinPartitions("block", "slab")
+    return dealt.mapInArrow(releasing(run), schema)
 
 
 def _count(candidates: pa.RecordBatch, slabs: Iterator[Slab]) -> Iterator[pa.RecordBatch]:
