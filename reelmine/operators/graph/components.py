@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmine.operators.graph.partitions import degrees
 from reelmine.plans.blocks import by_block
+from reelmine.plans.memory import releasing
 from reelmine.plans.skew import lookup_join, parallelism
 from reelmine.plans.staging import stage, stage_counted, stage_measured
 
@@ -63,7 +64,7 @@ def _local_trees(edges: DataFrame) -> DataFrame:
         if block:
             yield from trees(block)
 
-    return edges.mapInArrow(shrink, "layer INT, vertex BIGINT, root BIGINT, degree BIGINT")
+    return edges.mapInArrow(releasing(shrink), "layer INT, vertex BIGINT, root BIGINT, degree BIGINT")
 
 
 def _components(edges: DataFrame, depth: int) -> DataFrame:
