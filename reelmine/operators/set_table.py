@@ -38,6 +38,7 @@ MASKS = tuple(f"mask_{word}" for word in range(4))
 # SQL for the most popular elements that the whole set of a part can have.
 POPULAR_BOUND = "if(is_split, size, n_popular)"
 
+_WHOLE = ("0 AS part", "false AS is_split")
 _Step = Callable[[DataFrame], DataFrame]
 
 
@@ -80,7 +81,7 @@ class SetTable:
         if len(large):
             parts = _collect_and_split(rows, n_rows, popular, large)
         else:
-            parts = _collect(rows.selectExpr("*", "0 AS part"), n_rows, popular)
+            parts = _collect(rows.selectExpr("*", *_WHOLE), n_rows, popular)
             parts = parts.selectExpr("*", "false AS is_split", "true AS is_first")
         stored, measured = stage_measured(
             parts,
@@ -207,11 +208,8 @@ def _collect_and_split(
     is_large = F.expr("xxhash64(set_id) = digest")
     large_rows = stage(rows.join(digests, is_large, "left_semi").distinct())
     wholes = F.broadcast(stage(_describe_wholes(large_rows)))
-    parted = (
-        rows.join(digests, is_large, "left_anti")
-        .selectExpr("*", "0 AS part")
-        .union(large_rows.join(wholes, "set_id").selectExpr(*rows.columns, part_of("element")))
-    )
+    split = large_rows.join(wholes, "set_id").selectExpr(*rows.columns, part_of("element"), "true")
+    parted = rows.join(digests, is_large, "left_anti").selectExpr("*", *_WHOLE).union(split)
     parts = _collect(parted, n_rows, popular)
     of_whole_set = [name for name in parts.columns if f"whole_{name}" in wholes.columns]
     return (
@@ -235,6 +233,7 @@ def _describe_wholes(rows: DataFrame) -> DataFrame:
 
 
 def _collect(rows: DataFrame, n_rows: int, popular: pa.ChunkedArray) -> DataFrame:
+    """Whole sets share blocks. A few parts would overfill one, so each is a block of its own."""
     types = dict(rows.dtypes)
     schema = ", ".join(
         [
@@ -245,7 +244,9 @@ def _collect(rows: DataFrame, n_rows: int, popular: pa.ChunkedArray) -> DataFram
         ]
     )
     n_blocks, digest = block_count(rows.sparkSession, n_rows), "xxhash64(element) AS digest"
-    blocked = rows.selectExpr("*", f"pmod(hash(set_id, part), {n_blocks}) AS block")
+    place = "hash(set_id, part)"
+    block = f"if(is_split, {place}, pmod({place}, {n_blocks})) AS block"
+    blocked = rows.selectExpr("* EXCEPT (is_split)", block)
     return map_blocks(blocked, lambda own: _collect_block(own, popular), schema, n_blocks, [digest])
 
 

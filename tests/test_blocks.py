@@ -18,6 +18,22 @@ def test_a_large_table_is_collected_a_few_megabytes_at_a_time(spark, monkeypatch
     assert set_table.SetTable.of(members, "set_id", "element").n_members == 1_200_000
 
 
+def test_the_parts_of_a_huge_set_do_not_pile_up_in_a_block(spark, monkeypatch):
+    collect_block = set_table._collect_block
+
+    def bounded(rows, popular):
+        assert len(rows) <= 250
+        return collect_block(rows, popular)
+
+    monkeypatch.setattr(set_table, "_collect_block", bounded)
+    monkeypatch.setattr(set_table, "PART_ROWS", 100)
+    monkeypatch.setattr("reelmine.plans.blocks.BLOCK_ROWS", 250)
+    members = spark.range(12_000).selectExpr("if(id < 10000, 0, id) AS set_id", "id AS element")
+    table = set_table.SetTable.of(members, "set_id", "element")
+    assert_rows(table.members(), members.collect())
+    assert_rows(table.sets.where("is_split").select("set_id", "size"), [(0, 10_000)])
+
+
 def test_a_worker_gives_back_what_a_block_of_meetings_freed(spark, monkeypatch):
     kept_mb = litter_in(spark, monkeypatch, pairing, "_screen")
     members = spark.range(6).selectExpr("id DIV 3 AS set_id", "id % 3 AS element")
