@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -143,7 +144,8 @@ class EntryBlock:
         """Yields batches of meetings as the row of the entry of ``x`` and the ranks of ``x, y``.
 
         Sorted by tile and rank, the partners of an entry are one range, which ends at the first
-        set that is too large to reach ``min_jaccard`` with it.
+        set that is too large to reach ``min_jaccard`` with it. A batch is not kept here, so its
+        memory is free as soon as the caller lets go of it.
         """
         n_sets, size = len(self.sets), self.sets["size"].to_numpy()
         listed = np.sort((self._tile * n_sets + self._rank)[self._entries["as_y"].to_numpy()])
@@ -155,12 +157,14 @@ class EntryBlock:
         first = np.searchsorted(listed, tiles + ranks, side="right")
         n_partners = np.searchsorted(listed, tiles + too_large[ranks]) - first
 
-        batch_starts = run_starts(np.cumsum(n_partners) // BATCH_MEETINGS)
-        for batch in np.split(np.arange(len(askers)), batch_starts[1:]):
+        def expand(batch: np.ndarray) -> tuple[np.ndarray, ...]:
             fan_out = n_partners[batch]
             rows = np.repeat(askers[batch], fan_out)
             offsets = np.repeat(first[batch] + fan_out - np.cumsum(fan_out), fan_out)
-            yield rows, self._rank[rows], listed[offsets + np.arange(len(rows))] % n_sets
+            return rows, self._rank[rows], listed[offsets + np.arange(len(rows))] % n_sets
+
+        batch_starts = run_starts(np.cumsum(n_partners) // BATCH_MEETINGS)
+        return map(expand, np.split(np.arange(len(askers)), batch_starts[1:]))
 
 
 def _may_reach_a_bar(sets: pa.Table, x: np.ndarray, y: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -175,11 +179,15 @@ def _may_reach_a_bar(sets: pa.Table, x: np.ndarray, y: np.ndarray, most: np.ndar
 
 
 def _screen(keys: Sequence[str], required: Requirement, entries: pa.Table) -> Iterator[pa.Table]:
-    """The meetings in one block that pass the bitmap filter, added up per pair."""
+    """The meetings in one block that pass the bitmap filter, added up per pair.
+
+    Each step is a function of its own, so that its arrays are gone before the next one starts.
+    """
     block = EntryBlock(entries, keys)
     sets, counts = block.sets, entries["counts"].to_numpy()
     size, *masks = (sets[name].to_numpy() for name in ("size", *MASKS))
-    for rows, x, y in block.meetings(required.min_jaccard):
+
+    def passing(rows: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         most = size[x]
         for mask in masks:
             most -= np.bitwise_count((mask[x] & ~mask[y]).view(np.uint64))
@@ -187,10 +195,14 @@ def _screen(keys: Sequence[str], required: Requirement, entries: pa.Table) -> It
         if set(BAR) <= set(sets.column_names):
             possible &= _may_reach_a_bar(sets, x, y, most)
         # The lowest bit of a meeting says whether it counts, and the others name the pair.
-        met = np.sort((2 * (x * len(sets) + y) + counts[rows])[possible])
+        return np.sort((2 * (x * len(sets) + y) + counts[rows])[possible])
+
+    def add_up(met: np.ndarray) -> pa.Table:
         starts = run_starts(met >> 1)
         ends = dict(zip("xy", np.divmod(met[starts] >> 1, len(sets))))
         columns = {side: sets["set_id"].take(end) for side, end in ends.items()}
         for name in _DESCRIPTION:
             columns |= {f"{name}_{side}": sets[name].take(end) for side, end in ends.items()}
-        yield pa.table({**columns, "weight": np.add.reduceat(met & 1, starts)})
+        return pa.table({**columns, "weight": np.add.reduceat(met & 1, starts)})
+
+    return map(add_up, starmap(passing, block.meetings(required.min_jaccard)))
