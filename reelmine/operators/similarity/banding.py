@@ -7,20 +7,25 @@ in turn, so that inclusion and exclusion can take out the pairs that were counte
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import starmap
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.operators.similarity.pairing import EntryBlock, assign_blocks
-from reelmine.plans.blocks import as_matrix, map_blocks
+from reelmine.plans.blocks import as_matrix, block_count, map_blocks
 from reelmine.plans.skew import lookup_join
 from reelmine.plans.staging import stage, stage_counted, stage_measured
 
 # Buckets are split until a signature is compared with no more than this many others on average.
 LARGE_BUCKET = 500
+# This many values of a signature take as much of a block as an ordinary row does.
+_ROW_VALUES = 4
 
 # A bucket holds the members of its parent bucket that have one value at a further position.
 _BUCKET = ("value", "parent", "fixed")
@@ -36,26 +41,31 @@ def _split(rows: DataFrame) -> DataFrame:
     )
 
 
-def _compare_within(rows: DataFrame, n_rows: int) -> DataFrame:
+def _compare_within(rows: DataFrame, load: int) -> DataFrame:
+    """Compares the signatures in each bucket. Together they are as large as ``load`` plain rows."""
     entries = rows.selectExpr(*_BUCKET, *_MEMBER, "0 AS size", "true AS as_x")
-    blocked = assign_blocks(entries, _BUCKET, n_rows)
-    return map_blocks(blocked, _compare_block, "fixed BIGINT, earlier BIGINT, n_pairs BIGINT")
+    blocked, n_blocks = assign_blocks(entries, _BUCKET, load), block_count(rows.sparkSession, load)
+    schema = "fixed BIGINT, earlier BIGINT, n_pairs BIGINT"
+    return map_blocks(blocked, _compare_block, schema, n_blocks)
 
 
 def _compare_block(entries: pa.Table) -> Iterator[pa.Table]:
     block = EntryBlock(entries, _BUCKET)
     positions = as_matrix(block.sets["signature"]).T.copy()
     copies, fixed_by_row = block.sets["copies"].to_numpy(), entries["fixed"].to_numpy()
-    for rows, x, y in block.meetings():
+
+    def tally(rows: np.ndarray, x: np.ndarray, y: np.ndarray) -> pa.Table:
         fixed = fixed_by_row[rows]
         agreeing = sum((values[x] == values[y]) << n for n, values in enumerate(positions))
         earlier = agreeing & ((fixed & -fixed) - 1)
         pairs = pa.table({"fixed": fixed, "earlier": earlier, "n_pairs": copies[x] * copies[y]})
         totals = pairs.group_by(["fixed", "earlier"], use_threads=False)
-        yield totals.aggregate([("n_pairs", "sum")]).rename_columns(pairs.column_names)
+        return totals.aggregate([("n_pairs", "sum")]).rename_columns(pairs.column_names)
+
+    return starmap(tally, block.meetings())
 
 
-def _pair_counts(distinct: DataFrame) -> DataFrame:
+def _pair_counts(distinct: DataFrame, length: int) -> DataFrame:
     """``fixed, earlier, n_pairs``: pairs of different signatures that share a bucket.
 
     ``fixed`` masks the positions that define the bucket, and ``earlier`` the positions before
@@ -66,6 +76,7 @@ def _pair_counts(distinct: DataFrame) -> DataFrame:
     rows = distinct.selectExpr("*", "0L AS parent", "0L AS fixed")
     while True:
         rows, n_rows = stage_counted(_split(rows))
+        load = n_rows * math.ceil(length / _ROW_VALUES)
         large, measured = stage_measured(
             rows.groupBy(*_BUCKET)
             .agg(
@@ -77,9 +88,9 @@ def _pair_counts(distinct: DataFrame) -> DataFrame:
             comparisons="coalesce(sum(pow(n_signatures, 2)), 0)",
         )
         if measured["comparisons"] <= LARGE_BUCKET * n_rows:
-            return reduce(DataFrame.union, [*counts, _compare_within(rows, n_rows)])
+            return reduce(DataFrame.union, [*counts, _compare_within(rows, load)])
         named = lookup_join(rows.select("*", bucket), "left", bucket=large.select(bucket, "name"))
-        counts.append(_compare_within(stage(named.where("name IS NULL")), n_rows))
+        counts.append(_compare_within(stage(named.where("name IS NULL")), load))
         counts.append(large.selectExpr("fixed", "0L AS earlier", "n_pairs"))
         rows = named.where("name IS NOT NULL").withColumn("parent", F.col("name"))
 
@@ -106,7 +117,7 @@ def sweep_bands(
     )
     agreeing = (f"if(signature_a[{n}] = signature_b[{n}], {1 << n}L, 0L)" for n in range(length))
     tallies = (
-        _pair_counts(distinct)
+        _pair_counts(distinct, length)
         .selectExpr("'bucket' AS kind", "fixed", "earlier", "n_pairs")
         .union(distinct.selectExpr("'equal'", "0L", "0L", "copies * (copies - 1) DIV 2"))
         .union(true_pairs.selectExpr("'similar'", " | ".join(agreeing), "0L", "n_pairs"))
